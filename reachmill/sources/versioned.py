@@ -1,0 +1,118 @@
+"""A partitioned Parquet table that loads and stream batches can change safely."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reachmill.sources.files import Location
+from reachmill.sources.schemas import column_types, empty_table
+
+# Partition value, as in its folder's name, to the versions that hold its rows.
+Contents = dict[str, list[int]]
+
+
+def id_bucket(name: str, block: int = 1 << 20, buckets: int = 1024) -> Column:
+    """A partition for an id that keeps neighbours together, so that new ids touch few of them."""
+    return F.expr(f"CAST(pmod({name} div {block}, {buckets}) AS int)")
+
+
+class VersionedTable:
+    """Keeps each change in a folder of its own, ``data/version=<n>/<partition>=<value>``.
+
+    A change counts once ``commits/<n>.json`` exists, which lists the folders that make up the
+    table from then on. Committed files are never touched, so a stop in mid-write leaves the
+    previous table readable. Versions must rise; offering one again does nothing, which makes a
+    replayed load or batch harmless. One job writes at a time. It can commit a few ``notes``
+    with a change, to find them again in the next.
+
+    The partition column is a date or an integer, never null, with a bounded number of values.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.partition = partition
+        self.columns = list(column_types(schema))
+        names = Location(spark, f"{path}/commits").children()
+        self.version = max((int(n[:-5]) for n in names if n.endswith(".json")), default=None)
+        self._contents: Contents = {}
+        self.notes: dict = {}
+        if self.version is not None:
+            commit = self._commit_file(self.version).read_json()
+            self._contents, self.notes = commit["partitions"], commit["notes"]
+
+    def has(self, version: int) -> bool:
+        return self.version is not None and version <= self.version
+
+    def partitions(self) -> list[str]:
+        return sorted(self._contents)
+
+    def written_in(self, version: int) -> list[str]:
+        """The partitions that got rows from this version, which is the latest."""
+        return [value for value in self.partitions() if version in self._contents[value]]
+
+    def touched_by(self, rows: DataFrame) -> list[str]:
+        """The existing partitions that these rows fall in."""
+        if not self._contents:
+            return []
+        values = {str(value) for (value,) in rows.select(self.partition).distinct().collect()}
+        return sorted(values & self._contents.keys())
+
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The committed rows, or those of some partitions. Later changes do not affect them."""
+        wanted = self._contents if partitions is None else sorted(set(map(str, partitions)))
+        folders = [
+            f"{self._version_folder(version)}/{self.partition}={value}"
+            for value in wanted
+            for version in self._contents.get(value, [])
+        ]
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*folders).select(*self.columns)
+
+    def append(self, version: int, rows: DataFrame, notes: dict | None = None) -> None:
+        self.replace(version, rows, (), notes)
+
+    def replace(
+        self, version: int, rows: DataFrame, partitions: Iterable[object], notes: dict | None = None
+    ) -> None:
+        """Empties ``partitions`` and adds ``rows``, as one change."""
+        if self.has(version):
+            return
+        folder = self._version_folder(version)
+        sized = rows.select(*self.columns).hint("rebalance", self.partition)
+        sized.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+            folder, partitionBy=self.partition
+        )
+        emptied = set(map(str, partitions))
+        contents = {key: held for key, held in self._contents.items() if key not in emptied}
+        for name in Location(self.spark, folder).children():
+            column, _, value = name.partition("=")
+            if column == self.partition:
+                contents[value] = [*contents.get(value, []), version]
+        notes = self.notes | (notes or {})
+        self._commit_file(version).publish_json({"partitions": contents, "notes": notes})
+        self.version, self._contents, self.notes = version, contents, notes
+
+    def merge(
+        self, version: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Upserts ``rows``, rewriting only the partitions that they fall in.
+
+        ``combine`` reduces the saved and the new rows of those partitions to one row per key.
+        """
+        if not self.has(version):
+            touched = self.touched_by(rows)
+            together = rows.select(*self.columns).unionByName(self.read(touched))
+            self.replace(version, combine(together), touched)
+
+    def _version_folder(self, version: int) -> str:
+        return f"{self.path}/data/version={version}"
+
+    def _commit_file(self, version: int) -> Location:
+        return Location(self.spark, f"{self.path}/commits/{version}.json")
