@@ -137,7 +137,7 @@ def reads_around(recipients: DataFrame, views: DataFrame) -> DataFrame:
     probes = join_skewed(recipients, reads.select(*reader).distinct(), reader, "left_semi").select(
         "campaign_id", *reader, marks.alias("mark", "occurred_at"), F.expr("0 AS reads")
     )
-    timeline = stack([probes, reads.withColumn("reads", F.lit(1))])
+    timeline = materialize(stack([probes, reads.withColumn("reads", F.lit(1))]))
     slices = time_slice("occurred_at", SLICE_WIDTH)
     counted = complete(running_sum(timeline, reader, "occurred_at", slices, "reads"), "mark")
     start, send, end = (f"max(sum_before) FILTER (WHERE mark = {mark})" for mark in range(3))

@@ -196,11 +196,12 @@ def template_ranking(
 
 def judge_templates(outcomes: DataFrame, templates: DataFrame) -> DataFrame:
     placeholder = F.col("template_content").isin(campaigns.NO_TEXT, campaigns.NO_TEMPLATE_KIND)
+    written = templates.select("campaign_id", "template_content").where(~placeholder)
     texts = (
         outcomes.where(NOT_REJECTED)
         .groupBy("campaign_id", "channel_name")
         .agg(F.expr("count(*) AS messages"), F.expr("sum(clicked) AS clicked"))
-        .join(templates.select("campaign_id", "template_content").where(~placeholder), "campaign_id")
+        .join(written, "campaign_id")
         .groupBy("channel_name", "template_content")
         .agg(F.expr("sum(messages) AS messages"), F.expr("sum(clicked) AS clicked"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reachmill.functions.times import midnight, within
 from reachmill.operators.graphs import page_rank
+from reachmill.operators.hot_keys import without_hot_copies
 from reachmill.operators.joins import join_skewed, with_names
 from reachmill.operators.ordered import close_successions
 from reachmill.operators.rows import complete, top_per_group
@@ -90,10 +91,10 @@ def content_rank(spark: SparkSession, source: SourceLike, iterations: int = 20)
 
 def count_moves(item_reads: DataFrame) -> DataFrame:
     """Per pair of different items, how often a user read the second right after the first."""
-    timed = complete(item_reads, "occurred_at").distinct()
-    steps = close_successions(timed, "uid", ["occurred_at", *ITEM], MOVE_GAP).selectExpr(
-        "previous.content_type",
-        "previous.content_id",
+    timed = without_hot_copies(complete(item_reads, "occurred_at"), "uid")
+    steps = close_successions(timed, "uid", "occurred_at", ITEM, MOVE_GAP).selectExpr(
+        "previous_content_type AS content_type",
+        "previous_content_id AS content_id",
         "content_type AS next_type",
         "content_id AS next_id",
     )

@@ -21,6 +21,8 @@ _READERS_SKETCH = "hll_sketch_agg(uid, 13) AS readers"
 # Quantiles are off by at most one part in this many, by rank.
 _QUANTILE_ACCURACY = 2_000
 
+_MERGE_GROUPS = 256
+
 
 def approx_content_reach(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Exact views and estimated distinct readers per item, per content type and overall.
@@ -110,8 +112,14 @@ def approx_heavy_links(spark: SparkSession, source: SourceLike, share: float = 0
     """
     visits = complete(Sources.of(spark, source)["short_url_visits"], "short_url_id")
     most, counters = int(1 / (0.8 * share)) + 1, int(50 / share)
-    summary = visits.selectExpr(
-        f"approx_top_k(short_url_id, {most}, {counters}) AS top", "count(*) AS total_visits"
+    # The tasks' sketches are merged in two steps, so that no single task has to read them all.
+    partial = visits.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+        F.expr(f"approx_top_k_accumulate(short_url_id, {counters}) AS sketch"),
+        F.expr("count(*) AS visits"),
+    )
+    summary = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most}) AS top"),
+        F.expr("sum(visits) AS total_visits"),
     )
     links = summary.selectExpr("inline(top) AS (short_url_id, visits_estimate)", "total_visits")
     return links.where(F.expr("visits_estimate / total_visits") >= 0.9 * share)

@@ -35,12 +35,14 @@ def campaign_drop_reasons(
 
     sent = plan.all_campaigns.where(in_month)
     finalised = campaigns.finalised_this_year(plan.month).alias("finalised")
+    linked = clicks.with_link_counts(covered, plan.distinct_links)
+    listed = transactions.listed(covered)
     evidence = stack(
         [
             sent.select("campaign_id", finalised),
             covered.selectExpr("campaign_id", "true AS traceable"),
-            clicks.with_link_counts(covered, plan.distinct_links).select("campaign_id", "link_rows"),
-            having_messages(transactions.listed(covered)).selectExpr("campaign_id", "true AS lists"),
+            linked.select("campaign_id", "link_rows"),
+            having_messages(listed).selectExpr("campaign_id", "true AS lists"),
             having_messages(owned).selectExpr("campaign_id", "true AS owns"),
             plan.deliveries_of(owned).select("campaign_id", "listings"),
             plan.month_campaigns.selectExpr("campaign_id", "true AS on_channel"),
@@ -73,16 +75,17 @@ def late_click_restatement(
     """
     now = MonthPlan(spark, source, month, settings)
     then = MonthPlan(spark, now.sources.as_of(now.month.run_date), now.month, settings)
-    owned = now.owned_by(now.reported_campaigns)
+    scope = now.reported_campaigns
+    owned = now.owned_by(scope)
     versions = stack(
-        plan.exposure_of(owned, now.window)
+        plan.exposure_of(scope, owned)
         .groupBy("campaign_id")
         .agg(F.expr(f"sum(fact_rows) AS rows_{name}"), F.expr(f"sum(clicks) AS clicks_{name}"))
         for name, plan in (("then", then), ("now", now))
     )
     figures = ["rows_then", "rows_now", "clicks_then", "clicks_now"]
     return (
-        versions.join(now.reported_campaigns, "campaign_id")
+        versions.join(scope, "campaign_id")
         .groupBy("service_name", "campaign_content_id")
         .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in figures))
         .withColumn("restated", F.expr("rows_then != rows_now OR clicks_then != clicks_now"))

@@ -11,7 +11,7 @@ from reachmill.operators.rows import complete
 from reachmill.plans.messages import attempts
 from reachmill.sources.parquet_files import replace_table
 from reachmill.sources.tables import SourceLike, Sources
-from reachmill.sources.workspace import output_folder
+from reachmill.sources.workspace import materialize, output_folder
 
 
 def contact_cap_breaches(
@@ -22,7 +22,7 @@ def contact_cap_breaches(
     Every message that takes a user over the cap is one breach.
     """
     logs = complete(Sources.of(spark, source)["notification_logs"], "temp_id", "logged_at")
-    contacts = (
+    contacts = materialize(
         logs.where("uid != 0")
         .groupBy("uid", "temp_id")
         .agg(F.expr("min(logged_at) AS contacted_at"))

@@ -12,6 +12,7 @@ from reachmill.plans.clicks import user_visits
 from reachmill.plans.month import MonthPlan
 from reachmill.settings import DEFAULTS, Settings
 from reachmill.sources.tables import SourceLike, Sources
+from reachmill.sources.workspace import materialize
 
 
 def link_visitor_mix(
@@ -60,9 +61,9 @@ def visit_bursts(
 
     People do not click like that, but link scanners do. ``peak_at`` is in UTC.
     """
-    visits = user_visits(Sources.of(spark, source)["short_url_visits"]).withColumn("one", F.lit(1))
-    pair = ["short_url_id", "uid"]
-    loads = trailing_sum(visits, pair, "visited_at", "one", timedelta(seconds=seconds))
+    visits = materialize(user_visits(Sources.of(spark, source)["short_url_visits"]))
+    pair, span = ["short_url_id", "uid"], timedelta(seconds=seconds)
+    loads = trailing_sum(visits.selectExpr("*", "1 AS one"), pair, "visited_at", "one", span)
     per_load = loads.groupBy(*pair, "in_span").agg(
         F.expr("min(visited_at) AS first_at"), F.expr("count(*) AS visits")
     )

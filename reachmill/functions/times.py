@@ -16,8 +16,12 @@ def midnight(day: date) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{day.isoformat()} 00:00:00'")
 
 
+def interval_sql(span: timedelta) -> str:
+    return f"INTERVAL '{span.total_seconds():f}' SECOND"
+
+
 def interval(span: timedelta) -> Column:
-    return F.expr(f"INTERVAL '{span.total_seconds():f}' SECOND")
+    return F.expr(interval_sql(span))
 
 
 def within(name: str, start: date, end: date) -> Column:
@@ -71,7 +75,15 @@ def exact_seconds(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return (as_column(later) - as_column(earlier)).cast("decimal(18, 6)").cast("double")
 
 
+def elapsed(time: ColumnOrName) -> Column:
+    """The time as an interval since the calendar began, on which arithmetic is much cheaper."""
+    return as_column(time) - midnight(date.min)
+
+
+def slice_number(since_start: Column, width: timedelta) -> Column:
+    return F.call_function("div", since_start, interval(width))
+
+
 def time_slice(time: ColumnOrName, width: timedelta) -> Column:
     """Numbers consecutive stretches of time of equal width, in time order."""
-    elapsed = whole_seconds(midnight(date.min), time)
-    return F.call_function("div", elapsed, F.lit(int(width.total_seconds())))
+    return slice_number(elapsed(time), width)

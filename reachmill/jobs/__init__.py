@@ -12,6 +12,7 @@ from reachmill.jobs.extracts import (
 from reachmill.jobs.fact_table import publish_click_fact, refresh_click_fact_month
 from reachmill.jobs.incremental import content_reach_incremental, last_clicks_upsert
 from reachmill.jobs.monthly import monthly_run
+from reachmill.jobs.snapshot import source_snapshot
 from reachmill.jobs.tables import (
     age_report,
     age_report_corrected,
@@ -69,6 +70,7 @@ __all__ = [
     "reporting_calendar",
     "resolve_messages",
     "shortlinks_page_by_offset",
+    "source_snapshot",
     "template_report",
     "transaction_ids",
     "user_profiles",

@@ -61,12 +61,13 @@ def age_reports(sources: Sources, months: list[Month], settings: Settings) -> Da
     named = campaigns.with_service_and_channel(
         sent.where("array_contains(targets, target)"), sources["lookups"]
     )
-    reported = reports.with_dated_content(
+    dated = reports.with_dated_content(
         named.where(reports.on_report_channel(settings)),
         reports.item_dates(sources["content_items"], settings),
         settings,
     )
+    reported = plan.scope(dated, "publication_date", "target")
     keys = ["campaign_id", "target"]
     owned = join_skewed(transactions.owners(listed, "target"), reported, keys, "left_semi")
     specialities = audience.profiles_of(sources, "speciality")
-    return reports.age_report(reported, plan.exposure_of(owned, candidates), specialities)
+    return reports.age_report(reported, plan.exposure_of(reported, owned), specialities)

@@ -85,8 +85,8 @@ def reload_catalog(spark: SparkSession, path: str) -> DataFrame:
     """
     numbers = ["status", "reach", "popularity"]
     texts = ["title", "specialities"]
-    fields = read_csv_columns(spark, path, ["type", "type_id", *texts, "publication_date", *numbers])
-    return fields.select(
+    needed = ["type", "type_id", *texts, "publication_date", *numbers]
+    return read_csv_columns(spark, path, needed).select(
         "type",
         lenient_long("type_id").alias("type_id"),
         *(F.nullif(name, F.lit(NOT_FOUND)).alias(name) for name in texts),

@@ -42,7 +42,8 @@ def last_clicks_upsert(
     A pair's time only moves forward, and ``changed_in`` is the load that last moved it.
     """
     visits = Sources.of(spark, source)["short_url_visits"]
-    table = VersionedTable(spark, f"{output_folder(spark, out)}/last_clicks", _LAST_CLICKS, "bucket")
+    out = output_folder(spark, out)
+    table = VersionedTable(spark, f"{out}/last_clicks", _LAST_CLICKS, "bucket")
     clicked_at = to_local("visited_at", settings.utc_offset_minutes).alias("last_clicked_at")
     for month, load in _pending_loads(visits, table, through):
         clicks = complete(load, "short_url_id", "uid", "visited_at").select(

@@ -49,6 +49,14 @@ def _last_clicks(plan: MonthPlan, campaign_links: DataFrame) -> DataFrame:
     return clicks.last_clicks(plan.sources["short_url_visits"], campaign_links, plan.settings)
 
 
+def _message_keys(plan: MonthPlan, resolved: DataFrame) -> DataFrame:
+    return messages.message_keys(resolved)
+
+
+def _best_delivery(plan: MonthPlan, log: DataFrame) -> DataFrame:
+    return messages.best_delivery(log, plan.settings)
+
+
 def _click_fact(
     plan: MonthPlan,
     base: DataFrame,
@@ -102,8 +110,8 @@ STAGES = (
     Stage("content_catalog", lambda plan: plan.content_catalog, total="popularity"),
     Stage("user_profiles", lambda plan: plan.user_profiles),
     Stage("last_clicks", _last_clicks, ("campaign_links",)),
-    Stage("message_keys", lambda plan, rows: messages.message_keys(rows), ("resolve_messages",)),
-    Stage("best_delivery", lambda plan, log: messages.best_delivery(log), ("delivery_log",)),
+    Stage("message_keys", _message_keys, ("resolve_messages",)),
+    Stage("best_delivery", _best_delivery, ("delivery_log",)),
     Stage(
         "click_fact",
         _click_fact,

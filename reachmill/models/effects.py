@@ -173,7 +173,8 @@ def _trials(sent: DataFrame, items: DataFrame, views: DataFrame) -> DataFrame:
     recipients = materialize(
         available.select("campaign_id", "uid", "sent_at", *content.ITEM).distinct()
     )
-    return recipients.join(reads_around(recipients, views), ["campaign_id", "uid"], "left").selectExpr(
+    around = reads_around(recipients, views)
+    return recipients.join(around, ["campaign_id", "uid"], "left").selectExpr(
         "uid",
         "sent_at",
         "IF(before > 0, 1, 0) AS read_before",

@@ -54,7 +54,7 @@ def _cluster(readers: DataFrame, segments: int, seed: int) -> DataFrame:
     # Among few points, the usual two seeding steps may find fewer seeds than there are segments.
     seeding = 2 if different > 20 * segments else segments
     k_means = KMeans(
-        k=segments,
+        k=min(segments, different),
         seed=seed,
         initSteps=seeding,
         maxIter=50,

@@ -29,9 +29,10 @@ def speciality_inference(
     """
     sources = Sources.of(spark, source)
     folder = f"{output_folder(spark, out)}/speciality_inference"
-    users = materialize(_reading_habits(sources).join(audience.profiles_of(sources, "speciality"), "uid"))
+    profiles = audience.profiles_of(sources, "speciality")
+    users = materialize(_reading_habits(sources).join(profiles, "uid"))
     teaches = F.isnotnull("speciality") & ~_held_out("uid")
-    predicted = predict_class(users.where(teaches), users.where(~teaches), "speciality", [], folder)
+    predicted = predict_class(users.where(teaches), users.where(~teaches), "speciality", folder)
     named = predicted.selectExpr(
         "uid", "speciality AS known_speciality", "predicted AS predicted_speciality", "confidence"
     )
@@ -50,8 +51,8 @@ def content_speciality_suggest(
     sources = Sources.of(spark, source)
     folder = f"{output_folder(spark, out)}/content_speciality_suggest"
     labels = materialize(content.speciality_sets(sources["content_terms"], sources["lookups"]))
-    texts = sources["content_items"].selectExpr(*content.ITEM, "concat_ws(' ', title, body) AS text")
-    items = texts.join(labels, content.ITEM, "left")
+    text = F.concat_ws(" ", "title", "body").alias("text")
+    items = sources["content_items"].select(*content.ITEM, text).join(labels, content.ITEM, "left")
     teaches = F.isnotnull("specialities") & ~_held_out("content_id")
     examples = items.where(teaches).withColumn("speciality", F.explode("specialities"))
     # A word counts once per item and every item has the same length, so long bodies do not
@@ -61,7 +62,9 @@ def content_speciality_suggest(
         HashingTF(inputCol="words", outputCol="seen", numFeatures=1 << 15, binary=True),
         Normalizer(inputCol="seen", outputCol="features"),
     ]
-    predicted = predict_class(examples, items.where(~teaches), "speciality", encoders, folder)
+    # Complement naive Bayes does not favour the specialities that have the most text.
+    others = items.where(~teaches)
+    predicted = predict_class(examples, others, "speciality", folder, encoders, "complement")
     named = predicted.selectExpr(
         *content.ITEM,
         "CAST(coalesce(array_size(specialities), 0) AS bigint) AS label_count",

@@ -39,12 +39,20 @@ def predict_chance(
     regression = LogisticRegression(labelCol=label, weightCol="count", regParam=1e-3, tol=1e-4)
     model = Pipeline(stages=[hasher, regression]).fit(cells)
     _save_model(rows.sparkSession, model, folder, features=names)
+    # The saved copy scores. A freshly fitted regression holds on to its session through its
+    # training summary, and cannot be sent to executors once that session has observed metrics.
+    model = PipelineModel.load(f"{folder}/model")
     chance = vector_to_array(F.col("probability"))[1].alias("chance")
     return model.transform(rows).select(*rows.columns, chance)
 
 
 def predict_class(
-    training: DataFrame, rows: DataFrame, label: str, encoders: Sequence[Transformer], folder: str
+    training: DataFrame,
+    rows: DataFrame,
+    label: str,
+    folder: str,
+    encoders: Sequence[Transformer] = (),
+    variant: str = "multinomial",
 ) -> DataFrame:
     """Adds the ``predicted`` label and its ``confidence`` by naive Bayes, and saves the model.
 
@@ -64,7 +72,8 @@ def predict_class(
 
     index = translate(label, {name: float(place) for place, name in enumerate(labels)})
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    stages = [*encoders, NaiveBayes(labelCol="label_index", smoothing=0.01), naming]
+    bayes = NaiveBayes(labelCol="label_index", smoothing=0.01, modelType=variant)
+    stages = [*encoders, bayes, naming]
     model = Pipeline(stages=stages).fit(training.withColumn("label_index", index))
     _save_model(rows.sparkSession, model, folder, labels=labels)
     confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")

@@ -61,8 +61,8 @@ def page_rank(
     """
     edges = materialize(edges.select(*source, *target, weight))
     as_node = [F.col(column).alias(name) for column, name in zip(target, source)]
-    leaving = edges.select(*source, F.lit(0).alias("weight_in"), F.col(weight).alias("weight_out"))
-    entering = edges.select(*as_node, F.col(weight).alias("weight_in"), F.lit(0).alias("weight_out"))
+    leaving = edges.selectExpr(*source, "0 AS weight_in", f"{weight} AS weight_out")
+    entering = edges.select(*as_node, F.expr(f"{weight} AS weight_in"), F.expr("0 AS weight_out"))
     nodes = materialize(
         leaving.unionByName(entering)
         .groupBy(*source)

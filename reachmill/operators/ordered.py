@@ -1,8 +1,10 @@
-"""Order-dependent work per key, without ever sending all rows of a key to one task.
+"""Order-dependent work per key, without ever sending all rows of a large key to one task.
 
 A window partitioned by user puts a crawler's whole history on one executor. These operators
-partition by key *and* a slice of the order, and give each slice what it needs of the others in
-one of two ways: a summary of one row per earlier slice, or copies of the rows near its border.
+partition such a key by *slices* of the order too, and give each slice what it needs of the
+others in one of two ways. Where only nearby rows matter, it gets copies of those beyond its
+border. Otherwise it gets a summary of the earlier slices; that takes two more shuffles, so it is
+done for hot keys only.
 """
 
 from collections.abc import Sequence
@@ -11,8 +13,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reachmill.functions.times import interval, time_slice
+from reachmill.functions.times import elapsed, interval, interval_sql, slice_number, time_slice
 from reachmill.operators import Names, as_names
+from reachmill.operators.hot_keys import split_hot
 from reachmill.operators.rows import stack
 
 SLICE_WIDTH = timedelta(hours=6)
@@ -27,25 +30,13 @@ def running_sum(
     the row and its ties, and ``sum_total`` all rows. ``slice_of`` must never fall as the order
     rises.
     """
-    keys = as_names(keys)
-    sliced = rows.withColumn("_slice", slice_of)
-    subtotals = sliced.groupBy(*keys, "_slice").agg(F.sum(value).alias("_subtotal"))
-    by_key = f"PARTITION BY {', '.join(keys)}"
-    carried = subtotals.selectExpr(
-        *keys,
-        "_slice",
-        f"sum(_subtotal) OVER ({by_key} ORDER BY _slice) - _subtotal AS _carried",
-        f"sum(_subtotal) OVER ({by_key}) AS sum_total",
-    )
-    in_slice = f"{by_key}, _slice ORDER BY {', '.join(as_names(order))}"
-    through = f"_carried + sum({value}) OVER ({in_slice})"
-    ties = f"sum({value}) OVER ({in_slice} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
-    return sliced.join(carried, [*keys, "_slice"]).selectExpr(
-        *rows.columns,
-        f"{through} - {ties} AS sum_before",
-        f"{through} AS sum_through",
-        "sum_total",
-    )
+    keys, order = as_names(keys), as_names(order)
+    ordinary, hot = split_hot(rows, keys)
+    total = f"sum({value}) OVER ({_window(keys)}) AS sum_total"
+    parts = [_add_sums(ordinary.selectExpr("*", "0 AS _carried", total), keys, order, value)]
+    if hot is not None:
+        parts.append(_add_sliced_sums(hot, keys, order, slice_of, value))
+    return stack(parts).select(*rows.columns, "sum_before", "sum_through", "sum_total")
 
 
 def trailing_sum(
@@ -54,59 +45,68 @@ def trailing_sum(
     """Adds ``in_span``: the sum of ``value`` over the key's rows in the preceding ``span``.
 
     The span includes the row's own time and excludes its far end; with ``own_time`` off it is
-    the other way about. Each row enters a running sum at its time and leaves it a span later,
-    so the cost does not depend on how many rows a span holds.
+    the other way about. It is a difference of running sums, so the cost does not depend on how
+    many rows a span holds.
     """
     keys = as_names(keys)
-    changes = F.array(
-        F.expr(f"struct({time} AS _at, {value} AS _change, true AS _enters)"),
-        F.struct(
-            (F.col(time) + interval(span)).alias("_at"),
-            F.expr(f"-{value} AS _change"),
-            F.expr("false AS _enters"),
-        ),
-    )
-    events = rows.select("*", F.inline(changes))
-    summed = running_sum(events, keys, "_at", time_slice("_at", SLICE_WIDTH), "_change")
-    result = "sum_through" if own_time else "sum_before"
-    return summed.where("_enters").selectExpr(*rows.columns, f"{result} AS in_span")
+    ordinary, hot = split_hot(rows, keys)
 
+    def up_to(back: timedelta) -> str:
+        edge = interval_sql(back if own_time else back + timedelta(microseconds=1))
+        frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {edge} PRECEDING"
+        return f"coalesce(sum({value}) OVER ({_window(keys, [time])} {frame}), 0)"
 
-def previous_value(
-    rows: DataFrame, keys: Names, order: Sequence[str], value: Column
-) -> DataFrame:
+    parts = [ordinary.selectExpr("*", f"{up_to(timedelta())} - {up_to(span)} AS in_span")]
+    if hot is not None:
+        # Each row enters one running sum at its time, and leaves it a span later.
+        enters, leaves = f"{time}, {value}, true", f"{time} + {interval_sql(span)}, -{value}, false"
+        changes = hot.selectExpr("*", f"stack(2, {enters}, {leaves}) AS (_at, _change, _enters)")
+        summed = _add_sliced_sums(changes, keys, ["_at"], time_slice("_at", SLICE_WIDTH), "_change")
+        result = "sum_through" if own_time else "sum_before"
+        parts.append(summed.where("_enters").selectExpr(*rows.columns, f"{result} AS in_span"))
+    return stack(parts)
+
+
+def previous_value(rows: DataFrame, keys: Names, order: Sequence[str], value: Column) -> DataFrame:
     """Adds ``previous``: the non-null ``value`` of the key's row before, however long ago.
 
     The first column of ``order`` is a timestamp, and the order is unique within a key.
     """
     keys = as_names(keys)
-    sliced = rows.withColumns({"_slice": time_slice(order[0], SLICE_WIDTH), "_value": value})
-    lasts = sliced.groupBy(*keys, "_slice").agg(F.max_by("_value", F.struct(*order)).alias("_last"))
-    carried = lasts.withColumn(
-        "_last", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_slice"))
-    )
-    in_slice = F.lag("_value").over(Window.partitionBy(*keys, "_slice").orderBy(*order))
-    return sliced.join(carried, [*keys, "_slice"]).select(
-        *rows.columns, F.coalesce(in_slice, "_last").alias("previous")
-    )
+    ordinary, hot = split_hot(rows, keys)
+
+    def before(*partition: str) -> Column:
+        return F.lag(value).over(Window.partitionBy(*partition).orderBy(*order))
+
+    parts = [ordinary.withColumn("previous", before(*keys))]
+    if hot is not None:
+        sliced = hot.withColumn("_slice", time_slice(order[0], SLICE_WIDTH))
+        ends = sliced.groupBy(*keys, "_slice").agg(F.max_by(value, F.struct(*order)).alias("_end"))
+        carried = ends.withColumn("_end", F.expr(f"lag(_end) OVER ({_window(keys, ['_slice'])})"))
+        previous = F.coalesce(before(*keys, "_slice"), "_end").alias("previous")
+        parts.append(sliced.join(carried, [*keys, "_slice"]).select(*rows.columns, previous))
+    return stack(parts)
 
 
 def close_successions(
-    rows: DataFrame, keys: Names, order: Sequence[str], gap: timedelta
+    rows: DataFrame, keys: Names, time: str, details: Sequence[str], gap: timedelta
 ) -> DataFrame:
     """The rows that follow another of their key by at most ``gap``.
 
-    ``previous`` holds the ``order`` columns of that other row; the first is a timestamp.
+    Rows of equal time are ordered by ``details``. The other row's details are added as columns
+    ``previous_<name>``.
     """
-    time = F.col(order[0])
-    own_slice = time_slice(time, SLICE_WIDTH)
-    copies = rows.select("*", _slices_between(time, time + interval(gap), SLICE_WIDTH))
-    in_slice = Window.partitionBy(*as_names(keys), "_slice").orderBy(*order)
+    at = F.col("_at")
+    copies = rows.withColumn("_at", elapsed(time)).select(
+        "*", _slices_between(at, at + interval(gap), SLICE_WIDTH)
+    )
+    in_slice = f"OVER ({_window([*as_names(keys), '_slice'], ['_at', *details])})"
+    earlier = [f"lag({name}) {in_slice} AS previous_{name}" for name in details]
     return (
-        copies.withColumn("previous", F.lag(F.struct(*order)).over(in_slice))
-        .where(F.col("_slice") == own_slice)
-        .where(time <= F.col(f"previous.{order[0]}") + interval(gap))
-        .drop("_slice")
+        copies.selectExpr("*", f"_at - lag(_at) {in_slice} AS _pause", *earlier)
+        .where(f"_pause <= {interval_sql(gap)}")
+        .where(F.col("_slice") == slice_number(at, SLICE_WIDTH))
+        .drop("_at", "_slice", "_pause")
     )
 
 
@@ -131,9 +131,9 @@ def asof_join(
     at, span = F.col("_at"), interval(reach)
     served = (at - span, at) if forward else (at, at + span)
     offered = events.select(
-        *keys, F.col(event_time).alias("_at"), F.struct(event_time, *details).alias("_event")
+        *keys, elapsed(event_time).alias("_at"), F.struct(event_time, *details).alias("_event")
     ).select("*", _slices_between(*served, width))
-    asking = probes.withColumns({"_at": F.col(probe_time), "_slice": time_slice(probe_time, width)})
+    asking = probes.withColumn("_at", elapsed(probe_time))
 
     # The event to choose is the last one that sorts before the probe.
     so_far = (
@@ -141,9 +141,9 @@ def asof_join(
         .orderBy(at.desc() if forward else at.asc(), F.desc_nulls_last("_event"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    in_reach = F.col(f"_nearest.{event_time}").between(at - span, at + span)
+    in_reach = F.abs(elapsed(f"_nearest.{event_time}") - at) <= span
     return (
-        stack([asking, offered])
+        stack([asking.withColumn("_slice", slice_number(at, width)), offered])
         .withColumn("_nearest", F.last("_event", ignorenulls=True).over(so_far))
         .where("_event IS NULL")
         .withColumn("_nearest", F.when(in_reach, F.col("_nearest")))
@@ -151,5 +151,31 @@ def asof_join(
     )
 
 
+def _add_sums(rows: DataFrame, partition: list[str], order: list[str], value: str) -> DataFrame:
+    in_order = _window(partition, order)
+    through = f"_carried + sum({value}) OVER ({in_order})"
+    ties = f"sum({value}) OVER ({in_order} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
+    return rows.selectExpr("*", f"{through} - {ties} AS sum_before", f"{through} AS sum_through")
+
+
+def _add_sliced_sums(
+    rows: DataFrame, keys: list[str], order: list[str], slice_of: Column, value: str
+) -> DataFrame:
+    sliced, partition = rows.withColumn("_slice", slice_of), [*keys, "_slice"]
+    subtotals = sliced.groupBy(*partition).agg(F.sum(value).alias("_subtotal"))
+    carried = subtotals.selectExpr(
+        *partition,
+        f"sum(_subtotal) OVER ({_window(keys, ['_slice'])}) - _subtotal AS _carried",
+        f"sum(_subtotal) OVER ({_window(keys)}) AS sum_total",
+    )
+    return _add_sums(sliced.join(carried, partition), partition, order, value)
+
+
+def _window(partition: Sequence[str], order: Sequence[str] = ()) -> str:
+    ordering = f" ORDER BY {', '.join(order)}" if order else ""
+    return f"PARTITION BY {', '.join(partition)}{ordering}"
+
+
 def _slices_between(first: Column, last: Column, width: timedelta) -> Column:
-    return F.explode(F.sequence(time_slice(first, width), time_slice(last, width))).alias("_slice")
+    numbers = F.sequence(slice_number(first, width), slice_number(last, width))
+    return F.explode(numbers).alias("_slice")

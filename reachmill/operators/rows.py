@@ -42,8 +42,8 @@ def first_per_key(rows: DataFrame, keys: Names, order: Sequence[str]) -> DataFra
     This is an aggregation, so every task passes on one row per key, however hot the key.
     """
     keys = as_names(keys)
-    rest = [column for column in rows.columns if column not in (*keys, *order)]
-    lowest = F.expr(f"min(struct({', '.join([*order, *rest])})) AS _lowest")
+    compared = [column for column in dict.fromkeys([*order, *rows.columns]) if column not in keys]
+    lowest = F.expr(f"min(struct({', '.join(compared)})) AS _lowest")
     return rows.groupBy(*keys).agg(lowest).select(*keys, "_lowest.*")
 
 

@@ -2,23 +2,38 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reachmill.functions.times import interval, time_slice
+from reachmill.operators.hot_keys import split_hot
 
 
-def with_session_start(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
-    """Adds ``started_at``, the time of the first event in each event's session.
+def sessionize(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
+    """The distinct events, each with ``started_at``: the time of its session's first event.
 
-    Time is cut into slots as long as the gap, so that a slot's events are all in one session.
-    Only the slots are put in order, and a key has no more of them than the calendar allows,
-    however many events it has.
+    A hot key's time is cut into slots as long as the gap, so that a slot's events are all in
+    one session. Only its slots are put in order, and the calendar bounds their number.
     """
-    slotted = events.withColumn("_slot", time_slice(time, gap))
-    slots = slotted.groupBy(key, "_slot").agg(F.min(time).alias("first"), F.max(time).alias("last"))
-    in_order = Window.partitionBy(key).orderBy("_slot")
-    continues = F.col("first") <= F.lag("last").over(in_order) + interval(gap)
-    opened = slots.withColumn("opened_at", F.when(continues, None).otherwise(F.col("first")))
-    starts = opened.select(key, "_slot", F.max("opened_at").over(in_order).alias("started_at"))
-    return slotted.join(starts, [key, "_slot"]).drop("_slot")
+    ordinary, hot = split_hot(events, key)
+    order = [time, *(column for column in events.columns if column not in (key, time))]
+    by_event = Window.partitionBy(key).orderBy(*order)
+    is_copy = F.row_number().over(by_event) > F.rank().over(by_event)
+    marked = ordinary.withColumn("_is_copy", is_copy)
+    placed = _with_start(marked, by_event, time, time, gap).where("NOT _is_copy").drop("_is_copy")
+    if hot is None:
+        return placed
+
+    slotted = hot.distinct().withColumn("_slot", time_slice(time, gap))
+    slots = slotted.groupBy(key, "_slot").agg(F.min(time).alias("_from"), F.max(time).alias("_to"))
+    starts = _with_start(slots, Window.partitionBy(key).orderBy("_slot"), "_from", "_to", gap)
+    return placed.unionByName(slotted.join(starts, [key, "_slot"]).select(*placed.columns))
+
+
+def _with_start(
+    spans: DataFrame, in_order: WindowSpec, first: str, last: str, gap: timedelta
+) -> DataFrame:
+    continues = F.col(first) <= F.lag(last).over(in_order) + interval(gap)
+    opened = spans.withColumn("started_at", F.when(continues, None).otherwise(F.col(first)))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return opened.withColumn("started_at", F.max("started_at").over(so_far))

@@ -30,7 +30,8 @@ def similar_sets(
     leaders = signed.groupBy(*identity).agg(F.expr("min(id) AS leader"), F.expr("count(*) AS sets"))
 
     distinct = signed.join(leaders.selectExpr("leader AS id"), "id", "left_semi")
-    similar = _overlaps(_candidates(distinct, threshold), rows).where(F.col("similarity") >= threshold)
+    counted = _overlaps(_candidates(distinct, threshold), rows)
+    similar = counted.where(F.col("similarity") >= threshold)
     equal = leaders.where("sets > 1").selectExpr(
         "leader AS small", "leader AS large", "size AS shared", "1.0D AS similarity"
     )
@@ -61,12 +62,14 @@ def _signatures(rows: DataFrame) -> DataFrame:
     # common member. Similar sets rarely depend on such a band, so it is left out.
     varied = f"band -> exists(band, value -> ((value ^ band[0]) & {_MEMBER_BITS}) != 0)"
     tagged = rows.selectExpr("*", f"xxhash64(member) & {_MEMBER_BITS} AS tag")
-    return tagged.groupBy("id").agg(
+    signed = tagged.groupBy("id").agg(
         F.expr("count(*) AS size"),
         F.expr("bit_xor(xxhash64(-1, member)) AS digest_a"),
         F.expr("bit_xor(xxhash64(-2, member)) AS digest_b"),
         F.expr(f"array({bands}) AS bands"),
-    ).withColumn("bands", F.expr(f"transform(filter(bands, {varied}), band -> xxhash64(band))"))
+    )
+    keys = F.expr(f"transform(filter(bands, {varied}), band -> xxhash64(band))")
+    return signed.withColumn("bands", keys)
 
 
 def _candidates(signed: DataFrame, threshold: float) -> DataFrame:

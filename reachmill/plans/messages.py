@@ -14,9 +14,11 @@ from reachmill.functions.codes import (
     decode,
     status_priority,
 )
+from reachmill.operators import Names
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.rows import complete, first_per_key
 from reachmill.operators.tiers import FALLBACK, PRIMARY, prefer_primary
+from reachmill.settings import Settings
 from reachmill.sources.schemas import stage_columns
 
 _RECEIPT = ("temp_id", "status", "uid", "channel", "store")
@@ -62,12 +64,13 @@ def message_keys(messages: DataFrame) -> DataFrame:
     )
 
 
-def best_delivery(log: DataFrame) -> DataFrame:
+def best_delivery(log: DataFrame, settings: Settings) -> DataFrame:
     """The row of the delivery log that shows how far each message got."""
     columns = stage_columns("best_delivery")
     ranked = log.select(*columns, (-status_priority("status")).alias("standing"))
     order = ["standing", "uid", "channel", "status", "campaign_id", "transaction_id", "created_at"]
-    return first_per_key(ranked, "id", order).select(*columns)
+    keys = ["id", "uid"] if settings.receipt_per_recipient else ["id"]
+    return first_per_key(ranked, keys, order).select(*columns)
 
 
 def ranked_receipts(logs: DataFrame) -> DataFrame:
@@ -87,18 +90,22 @@ def ranked_receipts(logs: DataFrame) -> DataFrame:
     )
 
 
-def leading_receipts(ranked: DataFrame) -> DataFrame:
+def leading_receipts(ranked: DataFrame, keys: Names = "temp_id") -> DataFrame:
     """Each message's first receipt by standing; incomplete if its store has no complete one."""
-    return first_per_key(ranked, "temp_id", ["standing", "uid", "channel", "status"])
+    return first_per_key(ranked, keys, ["standing", "uid", "channel", "status"])
 
 
 def usable(leading: DataFrame) -> DataFrame:
     return complete(leading, "status", "uid", "channel").drop("standing")
 
 
-def best_receipts(logs: DataFrame) -> DataFrame:
+def best_receipts(logs: DataFrame, settings: Settings) -> DataFrame:
     """Status, recipient and channel of each message, straight from the receipts."""
-    return usable(leading_receipts(ranked_receipts(logs).drop("store")))
+    keys = ["temp_id"]
+    if settings.receipt_per_recipient:
+        # The store is still chosen per message, which a recipient's own rows cannot do.
+        logs, keys = prefer_primary(logs, "temp_id"), ["temp_id", "uid"]
+    return usable(leading_receipts(ranked_receipts(logs).drop("store"), keys))
 
 
 def attempts(logs: DataFrame) -> DataFrame:

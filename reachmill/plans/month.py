@@ -23,6 +23,7 @@ from reachmill.plans import (
 from reachmill.settings import DEFAULTS, Settings
 from reachmill.sources.schemas import stage_columns
 from reachmill.sources.tables import SourceLike, Sources
+from reachmill.sources.workspace import materialize
 
 
 class MonthPlan:
@@ -105,7 +106,7 @@ class MonthPlan:
 
     @cached_property
     def best_receipts(self) -> DataFrame:
-        return messages.best_receipts(self.sources["notification_logs"])
+        return messages.best_receipts(self.sources["notification_logs"], self.settings)
 
     @cached_property
     def best_delivery(self) -> DataFrame:
@@ -115,10 +116,14 @@ class MonthPlan:
         return best.select(*stage_columns("best_delivery"))
 
     @cached_property
-    def last_clicks(self) -> DataFrame:
+    def used_links(self) -> DataFrame:
+        """The links that some campaign of the window has, without pairing them with it."""
         used = self.window.select("campaign_utmsource").distinct()
-        sent_links = join_skewed(self.real_links, used, "campaign_utmsource", "left_semi")
-        return clicks.last_clicks(self.sources["short_url_visits"], sent_links, self.settings)
+        return join_skewed(self.real_links, used, "campaign_utmsource", "left_semi")
+
+    @cached_property
+    def last_clicks(self) -> DataFrame:
+        return clicks.last_clicks(self.sources["short_url_visits"], self.used_links, self.settings)
 
     @cached_property
     def latest_visits(self) -> DataFrame:
@@ -160,7 +165,8 @@ class MonthPlan:
     def reported_campaigns(self) -> DataFrame:
         """The campaigns that the engagement reports cover, with their content's date."""
         dates = reports.item_dates(self.sources["content_items"], self.settings)
-        return reports.with_dated_content(self.month_campaigns, dates, self.settings)
+        dated = reports.with_dated_content(self.month_campaigns, dates, self.settings)
+        return self.scope(dated, "publication_date", "campaign_channel_code", "template_id")
 
     @cached_property
     def reported_templates(self) -> DataFrame:
@@ -168,23 +174,25 @@ class MonthPlan:
 
     @cached_property
     def reported_exposure(self) -> DataFrame:
-        return self.exposure_of(self.owned_by(self.reported_campaigns), self.window)
+        return self.exposure_of(self.reported_campaigns)
 
     @cached_property
     def report_base(self) -> DataFrame:
-        deliveries = self.deliveries_of(self.owned_by(self.reported_campaigns))
-        pairs = join_skewed(self.window, self.distinct_links, "campaign_utmsource")
+        scope = self.reported_campaigns
+        pairs = join_skewed(scope, self.distinct_links, "campaign_utmsource")
         rows = clicks.link_clicks(
-            deliveries, pairs.select("campaign_id", "shorturl_id", "copies"), self.latest_visits
+            self.deliveries_of(self.owned_by(scope)),
+            pairs.select("campaign_id", "shorturl_id", "copies"),
+            self.latest_visits,
         )
         fact = repeat_rows(rows.withColumn("copies", F.expr("copies * listings")), "copies")
         return reports.report_base(self.reported_templates, fact, self.audience)
 
     @cached_property
     def click_rate_summary(self) -> DataFrame:
-        covered = self.month_campaigns
-        exposure = self.exposure_of(self.owned_by(covered), self.window)
-        return reports.click_rate_summary(covered, exposure, self.audience, self.settings)
+        scope = self.scope(self.month_campaigns)
+        exposure = self.exposure_of(scope)
+        return reports.click_rate_summary(scope, exposure, self.audience, self.settings)
 
     @cached_property
     def age_report(self) -> DataFrame:
@@ -195,6 +203,18 @@ class MonthPlan:
     def template_report(self) -> DataFrame:
         return reports.template_report(self.reported_templates, self.reported_exposure)
 
+    def scope(self, some_campaigns: DataFrame, *columns: str) -> DataFrame:
+        """Saves those of the campaigns that have links, with their link counts and ``columns``.
+
+        A report consults its campaigns at several points. As a small table they are worked out
+        once, and Spark knows that they are few.
+        """
+        kept = some_campaigns.select(
+            *("campaign_id", "campaign_utmsource", "service_name", "campaign_content_id"),
+            *("channel_name", "final_datetime", *columns),
+        )
+        return materialize(clicks.with_link_counts(kept, self.distinct_links))
+
     def owned_by(self, some_campaigns: DataFrame) -> DataFrame:
         """The transactions that these campaigns own among all campaigns of the window."""
         ids = some_campaigns.select("campaign_id")
@@ -211,13 +231,15 @@ class MonthPlan:
         """The rows of the click fact that stem from these transactions."""
         return clicks.click_fact(self.campaign_links, self.deliveries_of(owned), self.latest_visits)
 
-    def exposure_of(self, owned: DataFrame, owners: DataFrame) -> DataFrame:
-        """What ``fact_of`` would add up to, per message. ``owners`` has the UTM sources."""
-        sources = owners.select("campaign_id", "campaign_utmsource")
-        linked = clicks.with_link_counts(sources, self.distinct_links)
-        sent = join_skewed(self.deliveries_of(owned), linked, "campaign_id")
-        visits = self.sources["short_url_visits"]
-        counted = clicks.with_clicked_rows(sent, self.distinct_links, visits)
+    def exposure_of(self, scope: DataFrame, owned: DataFrame | None = None) -> DataFrame:
+        """What the fact rows of a ``scope`` add up to, per message.
+
+        ``owned`` gives the scope's transactions where this month's window does not decide them.
+        """
+        deliveries = self.deliveries_of(self.owned_by(scope) if owned is None else owned)
+        sent = join_skewed(deliveries, scope, "campaign_id")
+        its_links = join_skewed(self.distinct_links, scope, "campaign_utmsource", "left_semi")
+        counted = clicks.with_clicked_rows(sent, its_links, self.sources["short_url_visits"])
         return counted.selectExpr(
             "campaign_id",
             "uid",

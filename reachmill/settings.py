@@ -37,6 +37,8 @@ class Settings:
             character may stand for the underscore, which also catches names like ``rehab``.
         strict_transaction_lists: fail on a malformed transaction list instead of taking its
             whole text as one id.
+        receipt_per_recipient: keep the best receipt of each recipient that a message was logged
+            for. By default a message keeps one receipt, and so one recipient.
         report_channels: campaign channels that the summary and the reports cover.
         summary_user_types: account types that the click-rate summary covers.
         services_in_scope: campaign services that the engagement reports cover.
@@ -48,6 +50,7 @@ class Settings:
     include_january: bool = False
     literal_test_suffixes: bool = False
     strict_transaction_lists: bool = False
+    receipt_per_recipient: bool = False
     report_channels: tuple[str, ...] = ("whatsapp", "sms")
     summary_user_types: tuple[str, ...] = ("doctor", "Medical Student")
     services_in_scope: tuple[str, ...] = SERVICES_IN_SCOPE

@@ -19,9 +19,11 @@ _DIALECT = {
 }
 
 
-def write_csv(frame: DataFrame, path: str, compressed: bool = False) -> None:
-    """Replaces a folder of CSV parts, each with a header. The parts keep the rows' order."""
-    writer = frame.write.mode("overwrite").options(**_DIALECT, emptyValue="", lineSep="\n")
+def write_csv(
+    frame: DataFrame, path: str, compressed: bool = False, mode: str = "overwrite"
+) -> None:
+    """Writes a folder of CSV parts, each with a header. The parts keep the rows' order."""
+    writer = frame.write.mode(mode).options(**_DIALECT, emptyValue="", lineSep="\n")
     writer.csv(path, compression="gzip" if compressed else "none")
 
 

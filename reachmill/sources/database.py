@@ -8,8 +8,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from reachmill.operators.joins import join_skewed
-
 
 @dataclass(frozen=True)
 class Database:
@@ -48,28 +46,20 @@ class DatabaseQuery:
     key: str | None = None
     partitions: int = 32
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The whole result. The outer ranges are open, so every row arrives exactly once."""
+    def read(self, spark: SparkSession, wanted: DataFrame | None = None) -> DataFrame:
+        """The result, each row exactly once however the keys are spread.
+
+        If ``wanted`` has the key column, the database is asked only for the range that it
+        spans. The keys themselves never leave Spark, so the caller still joins with them.
+        """
         if self.key is None:
             return self.database.reader(spark, self.sql).load()
+        if wanted is not None and self.key in wanted.columns:
+            low, high = wanted.agg(F.min(self.key), F.max(self.key)).first()
+            return self._read_ranges(spark, low, high).where(F.col(self.key).between(low, high))
         bounds = f"SELECT MIN({self.key}) AS low, MAX({self.key}) AS high FROM ({self.sql}) keyed"
         return self._read_ranges(spark, *self.database.reader(spark, bounds).load().first())
 
-    def read_matching(self, keys: DataFrame) -> DataFrame:
-        """Only the rows whose value occurs in ``keys``, a table of one integer or text column.
-
-        The keys themselves never leave Spark. For the query's own integer key, the database is
-        asked only for the range that they span.
-        """
-        spark = keys.sparkSession
-        (name,) = keys.columns
-        if name == self.key:
-            low, high = keys.agg(F.min(name), F.max(name)).first()
-            rows = self._read_ranges(spark, low, high).where(F.col(name).between(low, high))
-        else:
-            rows = self.read(spark)
-        return join_skewed(rows, keys, name, "left_semi")
-
     def _read_ranges(self, spark: SparkSession, low: int | None, high: int | None) -> DataFrame:
         reader = self.database.reader(spark, self.sql)
         if low is None or high is None:

@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reachmill.errors import SettingsError, SourceError
+from reachmill.operators.joins import join_skewed
+from reachmill.operators.rows import stack
 from reachmill.sources.database import DatabaseQuery
 from reachmill.sources.files import Location
 from reachmill.sources.schemas import SOURCE_SCHEMAS, column_types
@@ -51,6 +52,11 @@ class Sources:
                 self._opened[name] = reader.parquet(self._locate(name).path)
         return self._opened[name]
 
+    def matching(self, name: str, keys: DataFrame) -> DataFrame:
+        """The table's rows whose value is in ``keys``, a table with one of its columns."""
+        rows = self._stack(name, keys) if name in self._bound else self[name]
+        return join_skewed(rows, keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream: those that are there, then those that arrive."""
         if name in self._bound:
@@ -83,16 +89,16 @@ class Sources:
             require_columns(name, found, column_types(SOURCE_SCHEMAS[name]))
         return location
 
-    def _stack(self, name: str) -> DataFrame:
+    def _stack(self, name: str, keys: DataFrame | None = None) -> DataFrame:
         bound = self._bound[name]
         declared = column_types(SOURCE_SCHEMAS[name])
         casts = [f"CAST({column} AS {kind}) AS {column}" for column, kind in declared.items()]
         frames = []
         for part in bound if isinstance(bound, Sequence) else [bound]:
-            frame = part.read(self.spark) if isinstance(part, DatabaseQuery) else part
+            frame = part.read(self.spark, keys) if isinstance(part, DatabaseQuery) else part
             require_columns(name, frame.columns, declared)
             frames.append(frame.selectExpr(*casts))
-        return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
+        return stack(frames)
 
 
 SourceLike = Sources | str | os.PathLike

@@ -76,28 +76,15 @@ class VersionedTable:
         return reader.parquet(*folders).select(*self.columns)
 
     def append(self, version: int, rows: DataFrame, notes: dict | None = None) -> None:
-        self.replace(version, rows, (), notes)
+        """Adds ``rows`` without shuffling them: each task writes a file per partition it has."""
+        self._commit(version, rows, (), notes)
 
     def replace(
         self, version: int, rows: DataFrame, partitions: Iterable[object], notes: dict | None = None
     ) -> None:
-        """Empties ``partitions`` and adds ``rows``, as one change."""
-        if self.has(version):
-            return
-        folder = self._version_folder(version)
+        """Empties ``partitions`` and adds ``rows`` in files of even size, as one change."""
         sized = rows.select(*self.columns).hint("rebalance", self.partition)
-        sized.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-            folder, partitionBy=self.partition
-        )
-        emptied = set(map(str, partitions))
-        contents = {key: held for key, held in self._contents.items() if key not in emptied}
-        for name in Location(self.spark, folder).children():
-            column, _, value = name.partition("=")
-            if column == self.partition:
-                contents[value] = [*contents.get(value, []), version]
-        notes = self.notes | (notes or {})
-        self._commit_file(version).publish_json({"partitions": contents, "notes": notes})
-        self.version, self._contents, self.notes = version, contents, notes
+        self._commit(version, sized, partitions, notes)
 
     def merge(
         self, version: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -111,6 +98,24 @@ class VersionedTable:
             together = rows.select(*self.columns).unionByName(self.read(touched))
             self.replace(version, combine(together), touched)
 
+    def _commit(
+        self, version: int, rows: DataFrame, partitions: Iterable[object], notes: dict | None
+    ) -> None:
+        if self.has(version):
+            return
+        folder = self._version_folder(version)
+        writer = rows.select(*self.columns).write.partitionBy(self.partition)
+        writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
+        emptied = set(map(str, partitions))
+        contents = {key: held for key, held in self._contents.items() if key not in emptied}
+        for name in Location(self.spark, folder).children():
+            column, _, value = name.partition("=")
+            if column == self.partition:
+                contents[value] = [*contents.get(value, []), version]
+        notes = self.notes | (notes or {})
+        self._commit_file(version).publish_json({"partitions": contents, "notes": notes})
+        self.version, self._contents, self.notes = version, contents, notes
+
     def _version_folder(self, version: int) -> str:
         return f"{self.path}/data/version={version}"
 

@@ -7,23 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmill.functions.times import interval, midnight, to_local, week_start
+from reachmill.operators.hot_keys import without_hot_copies
 from reachmill.operators.ordered import asof_join
 from reachmill.operators.rows import complete, stack, top_per_group
-from reachmill.operators.sessions import with_session_start
+from reachmill.operators.sessions import sessionize
 from reachmill.plans import content
 from reachmill.settings import DEFAULTS, Settings
 from reachmill.sources.tables import SourceLike, Sources
 from reachmill.sources.versioned import VersionedTable
 from reachmill.sources.workspace import materialize, output_folder
-from reachmill.streaming.runner import (
-    CATCH_UP,
-    WEEK,
-    Pace,
-    append_new,
-    on_time,
-    run,
-    with_neighbours,
-)
+from reachmill.streaming.runner import CATCH_UP, WEEK, Pace, on_time, run, with_neighbours
 
 log = logging.getLogger(__name__)
 
@@ -99,14 +92,14 @@ def stream_reading_sessions(
     """Keeps each user's sessions current in ``<out>/reading/sessions``, open ones included.
 
     A session ends after 30 idle minutes. A late view can extend or unite sessions, so those
-    near a batch's views are formed again from the distinct views that are kept.
+    near a batch's views are formed again from the views that are kept.
     """
     folder = f"{output_folder(spark, out)}/reading"
     views = VersionedTable(spark, f"{folder}/views", _VIEWS, "week")
     sessions = VersionedTable(spark, f"{folder}/sessions", _SESSIONS, "week")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        append_new(views, batch_id, batch)
+        views.append(batch_id, batch)
         if changed := views.written_in(batch_id):
             first, last = date.fromisoformat(changed[0]), date.fromisoformat(changed[-1])
             _form_again(sessions, batch_id, views, first, last)
@@ -117,8 +110,8 @@ def stream_reading_sessions(
 
 
 def form_sessions(views: DataFrame) -> DataFrame:
-    """The sessions of distinct views."""
-    placed = with_session_start(views, "uid", "viewed_at", SESSION_GAP)
+    """One row per session. Equal views count once."""
+    placed = sessionize(views, "uid", "viewed_at", SESSION_GAP)
     return placed.groupBy("uid", "started_at").agg(
         F.expr("max(viewed_at) AS ended_at"),
         F.expr("count(*) AS views"),
@@ -166,13 +159,13 @@ def stream_click_to_read(
     matches = VersionedTable(spark, f"{folder}/matches", _MATCHES, "week")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        append_new(clicks, batch_id, complete(batch, "clicked_at"))
-        append_new(views, batch_id, complete(batch, "viewed_at"))
+        clicks.append(batch_id, complete(batch, "clicked_at"))
+        views.append(batch_id, complete(batch, "viewed_at"))
         weeks = {*clicks.written_in(batch_id), *with_neighbours(views.written_in(batch_id), -1)}
-        later = views.read(with_neighbours(weeks, 1)).drop("week")
-        matched = asof_join(
-            clicks.read(weeks), later, "uid", "clicked_at", "viewed_at", VIEW_WITHIN, forward=True
-        )
+        asked = clicks.read(weeks).distinct()
+        later = without_hot_copies(views.read(with_neighbours(weeks, 1)).drop("week"), "uid")
+        times = ("clicked_at", "viewed_at")
+        matched = asof_join(asked, later, "uid", *times, VIEW_WITHIN, forward=True)
         matches.replace(batch_id, matched, weeks)
 
     visits = _timely_clicks(sources.stream("short_url_visits", pace.files_per_batch), settings)

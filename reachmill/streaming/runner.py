@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reachmill.functions import ColumnOrName
-from reachmill.sources.versioned import VersionedTable
 
 # A row that is loaded more than this many days after it happened is too late for live tables.
 LATE_AFTER_DAYS = 7
@@ -68,12 +67,6 @@ def on_time(local_time: ColumnOrName) -> Column:
     return F.datediff("loaded_on", F.to_date(local_time)).between(0, LATE_AFTER_DAYS)
 
 
-def append_new(table: VersionedTable, version: int, rows: DataFrame) -> None:
-    """Adds the rows that the table lacks, once each. They have no nulls."""
-    offered, held = rows.select(*table.columns).distinct(), table.read(table.touched_by(rows))
-    table.append(version, offered.join(held, table.columns, "left_anti"))
-
-
 def with_neighbours(weeks: Iterable[str], *offsets: int) -> list[str]:
     """The weeks, named by their Mondays, and those that lie ``offsets`` weeks from them."""
     mondays = [date.fromisoformat(week) for week in weeks]

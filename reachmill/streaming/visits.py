@@ -12,13 +12,13 @@ from reachmill.settings import DEFAULTS, Settings
 from reachmill.sources.tables import SourceLike, Sources
 from reachmill.sources.versioned import VersionedTable
 from reachmill.sources.workspace import materialize, output_folder
-from reachmill.streaming.runner import CATCH_UP, Pace, append_new, run
+from reachmill.streaming.runner import CATCH_UP, Pace, run
 
 _VISIT = ("short_url_id", "uid", "visited_at")
 
 LANDED_SCHEMA = """
     short_url_id bigint, uid bigint, visited_at timestamp_ntz, click_date date, click_time string"""
-_SEEN = "short_url_id bigint, uid bigint, has_uid boolean, clicked_at timestamp_ntz, week date"
+_SEEN = "short_url_id bigint, uid bigint, clicked_at timestamp_ntz, week date"
 _HOURLY = "campaign_id bigint, hour_start timestamp_ntz, visits bigint, visitors bigint, week date"
 
 
@@ -46,7 +46,9 @@ def stream_visit_landing(
         visits = complete(batch, *_VISIT).withColumns(
             {"click_date": F.to_date(clicked_at), "click_time": time_of_day(clicked_at)}
         )
-        append_new(landed, batch_id, visits)
+        held = landed.read(landed.touched_by(visits))
+        fresh = visits.select(*landed.columns).distinct().join(held, landed.columns, "left_anti")
+        landed.append(batch_id, fresh.hint("rebalance", "click_date"))
 
     stream = Sources.of(spark, source).stream("short_url_visits", pace.files_per_batch)
     run(stream, folder, apply, pace)
@@ -64,7 +66,7 @@ def stream_campaign_clicks_hourly(
     """Keeps visits and exact known visitors per campaign and local hour current.
 
     The month's campaign links are fixed when the job starts. A late visit always counts: the
-    weeks that a batch touches are counted again from the distinct visits kept for them.
+    weeks that a batch touches are counted again from the visits that are kept for them.
     """
     plan = MonthPlan(spark, source, month, settings)
     folder = f"{output_folder(spark, out)}/{plan.month}/campaign_clicks"
@@ -75,17 +77,11 @@ def stream_campaign_clicks_hourly(
     clicked_at = to_local("visited_at", settings.utc_offset_minutes)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        visits = complete(batch, "short_url_id", "visited_at").select(
-            "short_url_id",
-            F.expr("coalesce(uid, 0) AS uid"),
-            F.expr("uid IS NOT NULL AS has_uid"),
-            clicked_at.alias("clicked_at"),
-            week_start(clicked_at).alias("week"),
-        )
-        append_new(seen, batch_id, visits)
+        visits = complete(batch, "short_url_id", "visited_at").withColumn("clicked_at", clicked_at)
+        seen.append(batch_id, visits.withColumn("week", week_start("clicked_at")))
         weeks = seen.written_in(batch_id)
         per_source = (
-            join_skewed(seen.read(weeks), links, "short_url_id")
+            join_skewed(seen.read(weeks).distinct(), links, "short_url_id")
             .groupBy("campaign_utmsource", "week", hour_start("clicked_at").alias("hour_start"))
             .agg(F.expr("count(*) AS visits"), F.expr("count(DISTINCT nullif(uid, 0)) AS visitors"))
         )
