@@ -13,12 +13,14 @@ from reachmill.analytics.campaigns import (
     engagement_rollup,
     message_fatigue,
     message_outcomes,
+    repeated_promotions,
     send_time_response,
     speciality_targeting,
     template_ranking,
 )
 from reachmill.analytics.content import (
     content_rank,
+    content_shelf_life,
     next_content,
     top_content_by_speciality,
     unpromoted_content,
@@ -47,12 +49,14 @@ __all__ = [
     "channel_trend_monthly",
     "click_attribution",
     "content_rank",
+    "content_shelf_life",
     "control_group_sample",
     "engagement_rollup",
     "message_fatigue",
     "message_outcomes",
     "next_content",
     "reader_retention",
+    "repeated_promotions",
     "rolling_active_readers",
     "send_time_response",
     "similar_campaign_audiences",

@@ -227,7 +227,7 @@ def speciality_targeting(
     """Per campaign, the messages and clicks inside and outside its content's specialities."""
     plan = MonthPlan(spark, source, month, settings)
     sources = plan.sources
-    promoted = content.with_item_key(plan.campaigns)
+    promoted = content.with_item_key(plan.named_campaigns)
     meant_for = content.speciality_sets(sources["content_terms"], sources["lookups"])
     aims = join_skewed(
         promoted, content.of_known_items(meant_for, sources["content_items"]), content.ITEM
@@ -283,6 +283,42 @@ def fatigue(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def repeated_promotions(
+    spark: SparkSession,
+    source: SourceLike,
+    month: MonthLike = DEFAULT_MONTH,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The content that was sent to the same users again, and how the repeats were clicked.
+
+    A message is a repeat if its user had already got that content at an earlier time.
+    """
+    return repeats(MonthPlan(spark, source, month, settings).message_outcomes)
+
+
+def repeats(outcomes: DataFrame) -> DataFrame:
+    item = ["service_name", "campaign_content_id"]
+    per_user = (
+        outcomes.where(f"uid != 0 AND campaign_content_id != 0 AND {NOT_REJECTED}")
+        .groupBy(*item, "uid", "sent_at")
+        .agg(F.expr("count(*) AS messages"), F.expr("sum(clicked) AS clicked"))
+        .groupBy(*item, "uid")
+        .agg(
+            F.expr("min_by(messages, sent_at) AS first_messages"),
+            F.expr("min_by(clicked, sent_at) AS first_clicked"),
+            F.expr("sum(messages) - min_by(messages, sent_at) AS repeat_messages"),
+            F.expr("sum(clicked) - min_by(clicked, sent_at) AS repeat_clicked"),
+        )
+    )
+    counts = ("first_messages", "first_clicked", "repeat_messages", "repeat_clicked")
+    per_item = per_user.groupBy(*item).agg(
+        F.expr("count(*) AS recipients"),
+        F.expr("count_if(repeat_messages > 0) AS repeat_recipients"),
+        *(F.sum(name).alias(name) for name in counts),
+    )
+    return per_item.where("repeat_recipients > 0")
+
+
 def _with_channel_share(groups: DataFrame) -> DataFrame:
     """A channel has no more groups than a week has hours, or the lookups have templates."""
     by_channel = "OVER (PARTITION BY channel_name)"

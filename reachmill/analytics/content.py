@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachmill.functions.times import midnight, within
+from reachmill.functions.times import midnight, months_apart, within
 from reachmill.operators.graphs import page_rank
 from reachmill.operators.hot_keys import without_hot_copies
 from reachmill.operators.joins import join_skewed, with_names
@@ -72,6 +72,29 @@ def unpromoted_content(
     )
 
 
+def content_shelf_life(
+    spark: SparkSession, source: SourceLike, month: MonthLike = DEFAULT_MONTH
+) -> DataFrame:
+    """The month's reads per item by content type and months since publication, 12 or more as 12.
+
+    Unread items count too, so it shows how fast each type's content stops being read.
+    """
+    sources, month = Sources.of(spark, source), Month.parse(month)
+    age = F.least(months_apart("published_at", midnight(month.start)), F.lit(12))
+    return (
+        sources["content_items"]
+        .where(F.col("published_at") < midnight(month.end))
+        .join(_views_in(sources, month).groupBy(*ITEM).count(), ITEM, "left")
+        .groupBy("content_type", age.alias("age_months"))
+        .agg(
+            F.expr("count(*) AS items"),
+            F.expr("count(count) AS items_read"),
+            F.expr("coalesce(sum(count), 0) AS views"),
+            F.expr("median(coalesce(count, 0)) AS median_views"),
+        )
+    )
+
+
 def next_content(spark: SparkSession, source: SourceLike, size: int = 5) -> DataFrame:
     """For each item, those that readers most often open next, with their share of all moves."""
     moves = materialize(_moves_of(Sources.of(spark, source)))

@@ -6,9 +6,14 @@ from reachmill.audits.campaigns import (
     late_click_restatement,
 )
 from reachmill.audits.contacts import contact_cap_breaches, unreachable_recipients
-from reachmill.audits.stores import broken_references, store_reconciliation, user_type_conflicts
+from reachmill.audits.stores import (
+    broken_references,
+    load_delays,
+    store_reconciliation,
+    user_type_conflicts,
+)
 from reachmill.audits.transactions import transaction_list_check, unresolved_transactions
-from reachmill.audits.visits import link_visitor_mix, visit_bursts
+from reachmill.audits.visits import link_target_mismatches, link_visitor_mix, visit_bursts
 
 __all__ = [
     "broken_references",
@@ -16,7 +21,9 @@ __all__ = [
     "campaign_families",
     "contact_cap_breaches",
     "late_click_restatement",
+    "link_target_mismatches",
     "link_visitor_mix",
+    "load_delays",
     "store_reconciliation",
     "transaction_list_check",
     "unreachable_recipients",

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from reachmill.functions.codes import DELIVERY_STATUSES, STATUS_PRIORITY, translate
 from reachmill.functions.text import NOT_FOUND, or_default
+from reachmill.functions.times import to_local
 from reachmill.operators.rows import complete, stack
 from reachmill.operators.tiers import FALLBACK, PRIMARY
 from reachmill.plans import audience
+from reachmill.settings import DEFAULTS, Settings
 from reachmill.sources.tables import SourceLike, Sources
 
 # Each column that points at another table, and the key that it points at.
@@ -55,6 +57,33 @@ def store_reconciliation(spark: SparkSession, source: SourceLike) -> DataFrame:
     )
 
 
+def load_delays(
+    spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """For each event table, its rows by the days from happening to being loaded.
+
+    ``share_loaded`` is the share of rows that are in after that many days, which tells how long
+    a monthly run should wait. A negative delay points to a wrong clock.
+    """
+    sources = Sources.of(spark, source)
+    happened = {
+        "notification_logs": F.col("logged_at"),
+        "short_url_visits": to_local("visited_at", settings.utc_offset_minutes),
+        "user_activities": F.col("occurred_at"),
+    }
+    delays = stack(
+        sources[name].select(
+            F.lit(name).alias("source_table"),
+            F.datediff("loaded_on", F.to_date(time)).alias("days_late"),
+        )
+        for name, time in happened.items()
+    )
+    so_far = "sum(count) OVER (PARTITION BY source_table ORDER BY days_late)"
+    share = f"{so_far} / sum(count) OVER (PARTITION BY source_table) AS share_loaded"
+    counts = complete(delays, "days_late").groupBy("source_table", "days_late").count()
+    return counts.selectExpr("source_table", "days_late", "count AS row_count", share)
+
+
 def broken_references(spark: SparkSession, source: SourceLike) -> DataFrame:
     """For each foreign key, how many rows leave it null or point at nothing."""
     sources = Sources.of(spark, source)

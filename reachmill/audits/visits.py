@@ -54,6 +54,41 @@ def visitor_mix(recipients: DataFrame, visits: DataFrame) -> DataFrame:
     return links.where("was_sent").drop("was_sent")
 
 
+def link_target_mismatches(
+    spark: SparkSession,
+    source: SourceLike,
+    month: MonthLike = DEFAULT_MONTH,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The campaigns with links that lead to another page than the content they promote.
+
+    The reports credit every click to the promoted content, so ``stray_visits`` are credited to
+    an item that the visitor never reached.
+    """
+    plan = MonthPlan(spark, source, month, settings)
+    visits = plan.sources["short_url_visits"].groupBy(F.expr("short_url_id AS shorturl_id")).count()
+
+    def totals(prefix: str, *keys: str) -> DataFrame:
+        links = plan.real_links.withColumnRenamed("page_id", "campaign_content_id")
+        distinct = links.select(*keys, "shorturl_id").distinct()
+        visited = join_skewed(distinct, visits, "shorturl_id", "left")
+        return visited.groupBy(*keys).agg(
+            F.expr(f"count(*) AS {prefix}links"),
+            F.expr(f"coalesce(sum(count), 0) AS {prefix}visits"),
+        )
+
+    target = ["campaign_utmsource", "campaign_content_id"]
+    promoting = plan.window.where("campaign_content_id != 0")
+    linked = join_skewed(promoting, totals("", target[0]), target[0])
+    compared = join_skewed(linked, totals("right_", *target), target, "left").selectExpr(
+        *("campaign_id", "campaign_content_id", "links"),
+        "links - coalesce(right_links, 0) AS stray_links",
+        "visits",
+        "visits - coalesce(right_visits, 0) AS stray_visits",
+    )
+    return compared.where("stray_links > 0")
+
+
 def visit_bursts(
     spark: SparkSession, source: SourceLike, min_visits: int = 10, seconds: int = 60
 ) -> DataFrame:

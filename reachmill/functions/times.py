@@ -75,6 +75,11 @@ def exact_seconds(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return (as_column(later) - as_column(earlier)).cast("decimal(18, 6)").cast("double")
 
 
+def as_instant(time: ColumnOrName) -> Column:
+    """The wall-clock time read as UTC, to the second, for watermarks, which need an instant."""
+    return F.timestamp_seconds(whole_seconds(midnight(date(1970, 1, 1)), time))
+
+
 def elapsed(time: ColumnOrName) -> Column:
     """The time as an interval since the calendar began, on which arithmetic is much cheaper."""
     return as_column(time) - midnight(date.min)

@@ -14,7 +14,7 @@ from reachmill.period import DEFAULT_MONTH, MonthLike
 from reachmill.plans import campaigns, content, transactions
 from reachmill.plans.audience import audience_of
 from reachmill.plans.month import MonthPlan
-from reachmill.settings import CORRECTED, DEFAULTS, Settings
+from reachmill.settings import DEFAULTS, Settings
 from reachmill.sources.stage_store import StageStore
 from reachmill.sources.tables import SourceLike, Sources
 
@@ -127,7 +127,10 @@ def click_fact(
     out: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """One row per campaign, link and message of the year to date, and whether it was clicked."""
+    """One row per campaign, link and message of the year to date, and whether it was clicked.
+
+    To build it from the saved stages instead, give ``monthly_run`` this stage as its only one.
+    """
     return _save("click_fact", MonthPlan(spark, source, month, settings), out)
 
 
@@ -168,13 +171,15 @@ def age_report_corrected(
     spark: SparkSession,
     source: SourceLike,
     month: MonthLike = DEFAULT_MONTH,
-    corrections: Settings = CORRECTED,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The age report with SPQs and January included, and test suffixes taken literally.
 
-    It is not saved, so it cannot displace the official report.
+    Each correction is a setting of its own, which ``age_report`` takes too. This report is not
+    saved, so it cannot displace the official one.
     """
-    return MonthPlan(spark, source, month, corrections).age_report
+    fixed = replace(settings, include_spqs=True, include_january=True, literal_test_suffixes=True)
+    return MonthPlan(spark, source, month, fixed).age_report
 
 
 def report_base(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reachmill.functions.times import midnight
 from reachmill.models.training import report_quality
+from reachmill.operators.hot_keys import salt_for_hot
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.ordered import running_sum
 from reachmill.operators.rows import complete, top_per_group
@@ -119,9 +120,12 @@ def _circles(history: DataFrame, seed: int, folder: str) -> DataFrame:
     if circles < 2:
         return readers.withColumn("circle", F.lit(0))
 
-    # ALS takes 32-bit ids. Two readers whose hashes collide merely land in the same circle.
-    ratings = history.selectExpr(
-        "hash(uid) AS user", "hash(content_type, content_id) AS item", "1.0F AS rating"
+    # ALS gathers all ratings of a user or an item in one task, so hot ones enter it as many
+    # smaller ones. It takes 32-bit ids; readers whose hashes collide merely share a circle.
+    ratings = history.select(
+        F.hash("uid", salt_for_hot(history, "uid", by=ITEM)).alias("user"),
+        F.hash(*ITEM, salt_for_hot(history, ITEM, by="uid")).alias("item"),
+        F.expr("1.0F AS rating"),
     )
     blocks = max(history.sparkSession.sparkContext.defaultParallelism, reads // _READS_PER_BLOCK)
     als = ALS(rank=16, maxIter=5, implicitPrefs=True, alpha=5.0, regParam=0.1, seed=seed)
@@ -135,4 +139,5 @@ def _circles(history: DataFrame, seed: int, folder: str) -> DataFrame:
     factors.write().overwrite().save(f"{folder}/model/factors")
     grouping.write().overwrite().save(f"{folder}/model/circles")
     placed = grouping.transform(tastes).select("id", "circle")
-    return readers.withColumn("id", F.hash("uid")).join(placed, "id").drop("id")
+    found = readers.withColumn("id", F.expr("hash(uid, 0)")).join(placed, "id", "left")
+    return found.fillna({"circle": 0}).drop("id")

@@ -77,7 +77,7 @@ def click_features(plan: MonthPlan) -> DataFrame:
     items = sources["content_items"].join(
         content.speciality_sets(sources["content_terms"], sources["lookups"]), content.ITEM, "left"
     )
-    promoted = join_skewed(content.with_item_key(plan.campaigns), items, content.ITEM, "left")
+    promoted = join_skewed(content.with_item_key(plan.named_campaigns), items, content.ITEM, "left")
     campaigns = promoted.select(
         *("campaign_id", "channel_name", "service_name", "specialities"),
         F.expr("hour(final_datetime) div 3 AS part_of_day"),

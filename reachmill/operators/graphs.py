@@ -1,13 +1,16 @@
-"""Graph algorithms as repeated joins. Each step is saved, so lineage stays one step long."""
+"""Graph algorithms as repeated joins. Steps are saved as they go, so lineage stays short."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachmill.operators.joins import join_skewed
 from reachmill.sources.workspace import materialize
 
+_HUB = -1
+_STEPS_PER_SAVE = 5
+
 
 def connected_components(members: DataFrame, node: str, group: str) -> DataFrame:
     """Labels each node that shares a group with another by the lowest node connected to it.
@@ -56,33 +59,50 @@ def page_rank(
 ) -> DataFrame:
     """Weighted PageRank. Returns the ``source`` columns, ``weight_in`` and ``score`` per node.
 
-    Only the score that flows along edges is kept as a table. The rest, from restarts and from
-    nodes without outgoing edges, is the same for all nodes: whatever the flow leaves of 1.
+    Restarts and the score of dead ends reach all nodes through one extra node, the hub. A step is
+    then just a join and a sum, and needs no total to be fetched in between.
     """
     edges = materialize(edges.select(*source, *target, weight))
-    as_node = [F.col(column).alias(name) for column, name in zip(target, source)]
+    as_source = [f"{column} AS {name}" for column, name in zip(target, source)]
     leaving = edges.selectExpr(*source, "0 AS weight_in", f"{weight} AS weight_out")
-    entering = edges.select(*as_node, F.expr(f"{weight} AS weight_in"), F.expr("0 AS weight_out"))
+    entering = edges.selectExpr(*as_source, f"{weight} AS weight_in", "0 AS weight_out")
     nodes = materialize(
         leaving.unionByName(entering)
         .groupBy(*source)
         .agg(F.expr("sum(weight_in) AS weight_in"), F.expr("sum(weight_out) AS weight_out"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    count, dead_ends = nodes.selectExpr("greatest(count(*), 1)", "count_if(weight_out = 0)").first()
+
+    origins = nodes.selectExpr(*source, "node AS origin", "weight_out")
+    ends = nodes.selectExpr(*source, "node", "weight_out = 0").toDF(*target, "node", "dead_end")
+    along_edges = join_skewed(join_skewed(edges, origins, source), ends, target).selectExpr(
+        "origin", "node", "dead_end", f"{damping}D * {weight} / weight_out AS share"
+    )
+    from_hub = ends.selectExpr(
+        f"{_HUB}L AS origin", "node", "dead_end", f"{damping / count}D AS share"
+    )
+    shares = _with_edges_to_hub(materialize(along_edges.unionByName(from_hub)))
+
+    hub = edges.sparkSession.range(_HUB, _HUB + 1).select("id", F.lit(dead_ends / count))
+    scores = nodes.select("node", F.lit(1 / count).alias("score")).union(hub)
+    restart = f"IF(origin = {_HUB}, {(1 - damping) / damping}D, 0)"
+    for step in range(1, iterations + 1):
+        passed = join_skewed(shares, scores.withColumnRenamed("node", "origin"), "origin")
+        scores = passed.groupBy("node").agg(F.expr(f"sum(share * (score + {restart})) AS score"))
+        if step % _STEPS_PER_SAVE == 0:
+            scores = materialize(scores)
+    return nodes.join(scores, "node").select(*source, "weight_in", "score")
+
+
+def _with_edges_to_hub(shares: DataFrame) -> DataFrame:
+    """Gives the hub whatever flows into dead ends, so that it always holds their total score."""
+    to_hub = (
+        shares.where(f"dead_end OR origin = {_HUB}")
+        .groupBy("origin")
+        .agg(F.expr(f"{_HUB}L AS node"), F.expr("sum(IF(dead_end, share, 0)) AS share"))
     )
-    count = nodes.count()
-    if count == 0:
-        return nodes.select(*source, "weight_in", F.lit(0.0).alias("score"))
-
-    share = F.expr(f"{damping}D * {weight} / weight_out AS share")
-    shares = materialize(join_skewed(edges, nodes, source).select(*source, *target, share))
-    flow, even = nodes.limit(0).select(*source, F.lit(0.0).alias("flow")), 1 / count
-    for _ in range(iterations):
-        passed = F.expr(f"sum(share * (coalesce(flow, 0) + {even!r}D)) AS flow")
-        received = join_skewed(shares, flow, source, "left").groupBy(*as_node).agg(passed)
-        total = Observation()
-        flow = materialize(received.observe(total, F.expr("sum(flow) AS flow")))
-        even = (1 - total.get["flow"]) / count
-    score = F.expr(f"coalesce(flow, 0) + {even!r}D AS score")
-    return nodes.join(flow, list(source), "left").select(*source, "weight_in", score)
+    return materialize(shares.drop("dead_end").unionByName(to_hub))
 
 
 def communities(members: DataFrame, node: str, group: Sequence[str], passes: int = 6) -> DataFrame:

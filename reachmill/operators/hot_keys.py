@@ -1,6 +1,6 @@
 """Telling the few keys that are too large for one task from the many that are not."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachmill.operators import Names, as_names
@@ -14,23 +14,32 @@ _MOST_HOT_KEYS = 1_000
 _SAMPLED_PER_HOT_KEY = 100
 
 
-def split_hot(rows: DataFrame, keys: Names) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of hot keys, or None if no key is hot.
+def has_hot_key(rows: DataFrame, keys: Names) -> Column | None:
+    """A condition that holds for the rows of hot keys, or None if no key is hot.
 
-    Every row is in exactly one of the two. Key sizes are estimated in one extra pass over
-    ``rows``, so materialize them first if they are costly. An error in the estimate only sends
-    a key down the other path.
+    Key sizes are estimated in one extra pass over ``rows``, so materialize them first if they
+    are costly. The estimate only chooses how a key is processed; it never changes a result.
     """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / limit)
     digest = f"xxhash64({', '.join(as_names(keys))})"
     sizes = rows.selectExpr(f"{digest} AS key").sample(fraction, seed=0).groupBy("key").count()
-    largest = sizes.where(f"count >= {limit * fraction}").orderBy(F.expr("-count"))
+    largest = sizes.where(f"count >= {limit * fraction}").orderBy(F.desc("count"))
     hot = [f"{key}L" for key, _ in largest.take(_MOST_HOT_KEYS)]
-    if not hot:
-        return rows, None
-    is_hot = f"{digest} IN ({', '.join(hot)})"
-    return rows.where(f"NOT {is_hot}"), rows.where(is_hot)
+    return F.expr(f"{digest} IN ({', '.join(hot)})") if hot else None
+
+
+def split_hot(rows: DataFrame, keys: Names) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of hot keys if there are any."""
+    is_hot = has_hot_key(rows, keys)
+    return (rows, None) if is_hot is None else (rows.where(~is_hot), rows.where(is_hot))
+
+
+def salt_for_hot(rows: DataFrame, keys: Names, by: Names, parts: int = 1024) -> Column:
+    """A number that divides each hot key into ``parts`` by other columns, and is 0 elsewhere."""
+    is_hot = has_hot_key(rows, keys)
+    salt = F.pmod(F.hash(*as_names(by)), F.lit(parts))
+    return F.lit(0) if is_hot is None else F.when(is_hot, salt).otherwise(0)
 
 
 def without_hot_copies(rows: DataFrame, keys: Names) -> DataFrame:

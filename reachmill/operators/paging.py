@@ -6,17 +6,19 @@ from pyspark.sql import functions as F
 from reachmill.errors import SettingsError
 from reachmill.operators import Names, as_names
 
+_PROBES = 400
+
 
 def page_by_offset(rows: DataFrame, order: Names, offset: int, size: int) -> DataFrame:
     """Skips ``offset`` rows and takes ``size``; ``row_no`` is the place in the whole order.
 
-    ``order`` must be unique, or pages could overlap. Each task keeps only its first
-    ``offset + size`` rows, so the table is never sorted whole. For deep pages, page by key.
+    ``order`` must be unique, or pages could overlap. Only about twice ``offset + size`` rows
+    are brought together and sorted, never the table. For deep pages, page by key.
     """
     if offset < 0 or size < 1:
         raise SettingsError("a page needs an offset of 0 or more and a size of 1 or more")
     order = as_names(order)
-    page = rows.orderBy(*order).offset(offset).limit(size)
+    page = _front(rows, order, offset + size).orderBy(*order).offset(offset).limit(size)
     place = F.row_number().over(Window.orderBy(*order)).cast("bigint") + offset
     return page.select(place.alias("row_no"), "*")
 
@@ -24,3 +26,19 @@ def page_by_offset(rows: DataFrame, order: Names, offset: int, size: int) -> Dat
 def page_after_key(rows: DataFrame, key: str, last_key: int, size: int) -> DataFrame:
     """The ``size`` rows with the smallest keys above ``last_key``, numbered within the page."""
     return page_by_offset(rows.where(F.col(key) > last_key), key, 0, size)
+
+
+def _front(rows: DataFrame, order: list[str], needed: int) -> DataFrame:
+    """The rows up to a point in the order that has at least ``needed`` rows before it.
+
+    Without such a bound, every task would send its own first rows to the one that merges them.
+    The point is guessed from a sample and then checked by counting, so no row can be lost.
+    """
+    sampled = rows.select(*order).sample(min(1.0, _PROBES / (2 * needed)), seed=0)
+    firsts = sampled.orderBy(*order).limit(_PROBES)
+    probes = firsts.selectExpr(*(f"CAST({name} AS string)" for name in order)).collect()
+    if len(probes) < _PROBES:
+        return rows
+    point = [F.lit(text).cast(rows.schema[name].dataType) for name, text in zip(order, probes[-1])]
+    front = rows.where(F.struct(*order) <= F.struct(*point))
+    return front if front.count() >= needed else rows

@@ -20,7 +20,7 @@ PROFILE_NAMES = {
 }
 
 
-def user_profiles(user_index: DataFrame, lookups: DataFrame) -> DataFrame:
+def resolve_profiles(user_index: DataFrame, lookups: DataFrame) -> DataFrame:
     """Every profile with all its names resolved and its CRM status decoded."""
     return (
         with_names(user_index.where("uid > 0"), lookups, PROFILE_NAMES)

@@ -10,16 +10,8 @@ from pyspark.sql import functions as F
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.rows import first_per_key, repeat_rows
 from reachmill.period import Month, MonthLike
-from reachmill.plans import (
-    audience,
-    campaigns,
-    clicks,
-    content,
-    links,
-    messages,
-    reports,
-    transactions,
-)
+from reachmill.plans import campaigns, clicks, content, links, messages, reports, transactions
+from reachmill.plans.audience import audience_of, profiles_of, resolve_profiles
 from reachmill.settings import DEFAULTS, Settings
 from reachmill.sources.schemas import stage_columns
 from reachmill.sources.tables import SourceLike, Sources
@@ -60,7 +52,7 @@ class MonthPlan:
         return campaigns.traceable(self.all_campaigns).where(covered)
 
     @cached_property
-    def campaigns(self) -> DataFrame:
+    def named_campaigns(self) -> DataFrame:
         """The window with the two names that most plans group or filter by."""
         return campaigns.with_service_and_channel(self.window, self.sources["lookups"])
 
@@ -150,16 +142,16 @@ class MonthPlan:
 
     @cached_property
     def user_profiles(self) -> DataFrame:
-        return audience.user_profiles(self.sources["user_data_index"], self.sources["lookups"])
+        return resolve_profiles(self.sources["user_data_index"], self.sources["lookups"])
 
     @cached_property
     def audience(self) -> DataFrame:
-        return audience.audience_of(self.sources)
+        return audience_of(self.sources)
 
     @cached_property
     def month_campaigns(self) -> DataFrame:
         """The campaigns that the click-rate summary covers."""
-        return reports.sent_in(self.campaigns, self.month, self.settings)
+        return reports.sent_in(self.named_campaigns, self.month, self.settings)
 
     @cached_property
     def reported_campaigns(self) -> DataFrame:
@@ -196,7 +188,7 @@ class MonthPlan:
 
     @cached_property
     def age_report(self) -> DataFrame:
-        specialities = audience.profiles_of(self.sources, "speciality")
+        specialities = profiles_of(self.sources, "speciality")
         return reports.age_report(self.reported_campaigns, self.reported_exposure, specialities)
 
     @cached_property
@@ -253,7 +245,7 @@ class MonthPlan:
 
     def _sent(self, owned: DataFrame) -> DataFrame:
         pairs = self._messages_of(owned).selectExpr("campaign_id", "id AS temp_id").distinct()
-        linked = clicks.with_link_counts(self.campaigns, self.distinct_links).selectExpr(
+        linked = clicks.with_link_counts(self.named_campaigns, self.distinct_links).selectExpr(
             *("campaign_id", "final_datetime AS sent_at", "channel_name", "service_name"),
             *("campaign_content_id", "campaign_utmsource", "links"),
         )

@@ -62,7 +62,7 @@ def with_dated_content(campaigns: DataFrame, dates: DataFrame, settings: Setting
     dated = (
         dates.where("type_id != 0 AND publication_date IS NOT NULL")
         .select(
-            decode("type", settings.type_to_service).alias("service_name"),
+            decode("type", settings.service_of_type).alias("service_name"),
             F.expr("type_id AS campaign_content_id"),
             "publication_date",
         )

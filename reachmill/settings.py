@@ -32,6 +32,7 @@ class Settings:
 
     Attributes:
         utc_offset_minutes: local time minus UTC. Only link visits are stored in UTC.
+        include_spqs: look SPQs up under their real service name, so that they are reported.
         include_january: keep January sends in the year-to-date window of later months.
         literal_test_suffixes: only ``_self`` and ``_ab`` mark a test link. By default any
             character may stand for the underscore, which also catches names like ``rehab``.
@@ -47,6 +48,7 @@ class Settings:
     """
 
     utc_offset_minutes: int = 330
+    include_spqs: bool = False
     include_january: bool = False
     literal_test_suffixes: bool = False
     strict_transaction_lists: bool = False
@@ -57,12 +59,9 @@ class Settings:
     type_to_service: Mapping[str, str] = field(default_factory=TYPE_TO_SERVICE.copy)
     content_types: tuple[ContentType, ...] = STANDARD_TYPES
 
+    @property
+    def service_of_type(self) -> dict[str, str]:
+        return {**self.type_to_service, **({"SPQs": "SPQs"} if self.include_spqs else {})}
 
-DEFAULTS = Settings()
 
-# The defaults with their three known quirks switched off.
-CORRECTED = Settings(
-    include_january=True,
-    literal_test_suffixes=True,
-    type_to_service={**TYPE_TO_SERVICE, "SPQs": "SPQs"},
-)
+DEFAULTS = Settings()

@@ -56,19 +56,23 @@ class VersionedTable:
         return [value for value in self.partitions() if version in self._contents[value]]
 
     def touched_by(self, rows: DataFrame) -> list[str]:
-        """The existing partitions that these rows fall in."""
-        if not self._contents:
-            return []
+        """The existing partitions that these rows may fall in."""
+        if len(self._contents) < 2:
+            return self.partitions()
         values = {str(value) for (value,) in rows.select(self.partition).distinct().collect()}
         return sorted(values & self._contents.keys())
 
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The committed rows, or those of some partitions. Later changes do not affect them."""
+    def read(self, partitions: Iterable[object] | None = None, since: int = 0) -> DataFrame:
+        """The committed rows, or those of some partitions, or those written from a version on.
+
+        Later changes do not affect the result.
+        """
         wanted = self._contents if partitions is None else sorted(set(map(str, partitions)))
         folders = [
             f"{self._version_folder(version)}/{self.partition}={value}"
             for value in wanted
             for version in self._contents.get(value, [])
+            if version >= since
         ]
         if not folders:
             return empty_table(self.spark, self.schema)

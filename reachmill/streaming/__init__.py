@@ -10,7 +10,11 @@ from reachmill.streaming.activity import (
     stream_reading_sessions,
     stream_trending_content,
 )
-from reachmill.streaming.receipts import stream_best_status, stream_undelivered_alerts
+from reachmill.streaming.receipts import (
+    stream_best_status,
+    stream_store_outages,
+    stream_undelivered_alerts,
+)
 from reachmill.streaming.runner import Pace
 from reachmill.streaming.visits import stream_campaign_clicks_hourly, stream_visit_landing
 
@@ -20,6 +24,7 @@ __all__ = [
     "stream_campaign_clicks_hourly",
     "stream_click_to_read",
     "stream_reading_sessions",
+    "stream_store_outages",
     "stream_trending_content",
     "stream_undelivered_alerts",
     "stream_visit_landing",

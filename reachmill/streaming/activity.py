@@ -15,7 +15,7 @@ from reachmill.plans import content
 from reachmill.settings import DEFAULTS, Settings
 from reachmill.sources.tables import SourceLike, Sources
 from reachmill.sources.versioned import VersionedTable
-from reachmill.sources.workspace import materialize, output_folder
+from reachmill.sources.workspace import output_folder
 from reachmill.streaming.runner import CATCH_UP, WEEK, Pace, on_time, run, with_neighbours
 
 log = logging.getLogger(__name__)
@@ -31,7 +31,7 @@ _MATCHES = f"{_CLICKS}, viewed_at timestamp_ntz, {_PAGE_COLUMNS}"
 _SESSIONS = """
     uid bigint, started_at timestamp_ntz, ended_at timestamp_ntz, views bigint,
     distinct_pages bigint, week date"""
-_DAILY = "day date, content_type bigint, content_id bigint, views bigint, week date"
+_DAILY = "day date, content_type bigint, content_id bigint, views bigint, late bigint, week date"
 _TRENDING = """
     window_start date, content_type bigint, place int, content_id bigint, views bigint,
     week date"""
@@ -57,16 +57,14 @@ def stream_trending_content(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         views = complete(content.page_views(batch, carried=["loaded_on"]), "occurred_at")
+        timely = on_time("occurred_at")
         per_day = views.groupBy(F.to_date("occurred_at").alias("day"), *content.ITEM).agg(
-            F.count_if(on_time("occurred_at")).alias("views"), F.expr("count(*) AS offered")
+            F.count_if(timely).alias("views"), F.count_if(~timely).alias("late")
         )
-        counts = materialize(
-            content.of_known_items(per_day, items).withColumn("week", week_start("day"))
-        )
-        (late,) = counts.selectExpr("coalesce(sum(offered - views), 0)").first()
-        notes = {"late_rows": daily.notes.get("late_rows", 0) + late}
-        daily.append(batch_id, counts.where("views > 0"), notes)
-        log.info("%d reads came too late, %d since the start", late, daily.notes["late_rows"])
+        counts = content.of_known_items(per_day, items)
+        daily.append(batch_id, counts.withColumn("week", week_start("day")))
+        (late,) = daily.read(since=batch_id).selectExpr("coalesce(sum(late), 0)").first()
+        log.info("batch %d: %d reads came too late to count", batch_id, late)
 
         starts = with_neighbours(daily.written_in(batch_id), -1)
         ranked = rank_windows(daily.read(with_neighbours(starts, 1)), size)
@@ -78,7 +76,7 @@ def stream_trending_content(
 
 
 def rank_windows(daily_views: DataFrame, size: int) -> DataFrame:
-    windows = daily_views.withColumn("ago", F.expr("explode(sequence(0, 6))"))
+    windows = daily_views.where("views > 0").withColumn("ago", F.expr("explode(sequence(0, 6))"))
     totals = windows.groupBy(F.expr("day - ago AS window_start"), *content.ITEM).agg(
         F.expr("sum(views) AS views")
     )

@@ -5,14 +5,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reachmill.errors import SourceError
 from reachmill.functions.codes import DELIVERED, REJECTED, SEEN, SENT
-from reachmill.functions.times import interval
+from reachmill.functions.times import as_instant, hour_start, interval, week_start
 from reachmill.operators.rows import complete
+from reachmill.operators.tiers import FALLBACK, PRIMARY
 from reachmill.plans import messages
 from reachmill.sources.tables import SourceLike, Sources
 from reachmill.sources.versioned import VersionedTable, id_bucket
 from reachmill.sources.workspace import output_folder
-from reachmill.streaming.runner import CATCH_UP, Pace, on_time, run
+from reachmill.streaming.runner import CATCH_UP, LATE_AFTER_DAYS, Pace, on_time, run
 
 ANSWER_WITHIN = timedelta(hours=24)
 
@@ -23,6 +25,7 @@ _TIMES = """
     temp_id bigint, sent_at timestamp_ntz, answered_at timestamp_ntz, logged_at timestamp_ntz,
     bucket int"""
 _ALERTS = "temp_id bigint, sent_at timestamp_ntz, due_at timestamp_ntz, bucket int"
+_HOURS = "hour_start timestamp_ntz, primary_receipts bigint, fallback_receipts bigint, week date"
 
 
 def stream_best_status(
@@ -75,6 +78,54 @@ def stream_undelivered_alerts(
     return alerts.read().drop("bucket")
 
 
+def stream_store_outages(
+    spark: SparkSession,
+    source: SourceLike,
+    out: str | None = None,
+    min_receipts: int = 5,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Keeps each store's receipts per hour current, and flags hours when the primary was silent.
+
+    An hour is an outage if only the fallback logged anything, and at least ``min_receipts``.
+    Open hours are few, so they live in Spark's state behind a watermark. That expects loads to
+    arrive in the order of their days; the job fails if one came so late that it lost rows.
+    """
+    folder = f"{output_folder(spark, out)}/store_outages"
+    hours = VersionedTable(spark, f"{folder}/hours", _HOURS, "week")
+    receipts = Sources.of(spark, source).stream("notification_logs", pace.files_per_batch)
+    counts = (
+        receipts.where(on_time("logged_at"))
+        .withColumn("instant", as_instant("logged_at"))
+        .withWatermark("instant", f"{LATE_AFTER_DAYS + 1} days")
+        .groupBy(F.window("instant", "1 hour"), hour_start("logged_at").alias("hour_start"))
+        .agg(*(F.expr(f"count_if(store = '{s}') AS {s}_receipts") for s in (PRIMARY, FALLBACK)))
+        .withColumn("week", week_start("hour_start"))
+    )
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            # Spark commits the state as the batch is read, also when the table already has it.
+            batch.count()
+            hours.merge(batch_id, batch, _latest_counts)
+        finally:
+            batch.unpersist()
+
+    query = run(counts, folder, apply, pace, output_mode="update")
+    states = [state for progress in query.recentProgress for state in progress.stateOperators]
+    if any(state.numRowsDroppedByWatermark for state in states):
+        raise SourceError(f"a load came out of order, so {folder} is short; rebuild it elsewhere")
+    outage = F.expr(f"primary_receipts = 0 AND fallback_receipts >= {min_receipts}")
+    return hours.read().drop("week").withColumn("outage", outage)
+
+
+def _latest_counts(counts: DataFrame) -> DataFrame:
+    """Counts only grow, so the highest is the latest."""
+    highest = [F.max(name).alias(name) for name in ("primary_receipts", "fallback_receipts")]
+    return counts.groupBy("hour_start", "week").agg(*highest)
+
+
 def _message_times(receipts: DataFrame) -> DataFrame:
     return receipts.groupBy("temp_id", "bucket").agg(
         F.expr("min(sent_at) AS sent_at"),

@@ -36,6 +36,7 @@ def stream_visit_landing(
     """
     folder = f"{output_folder(spark, out)}/visit_landing"
     landed = VersionedTable(spark, f"{folder}/visits", LANDED_SCHEMA, "click_date")
+    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
     faults = ", ".join(f"IF({name} IS NULL, 'no {name}', NULL)" for name in _VISIT)
     clicked_at = to_local("visited_at", settings.utc_offset_minutes)
 
@@ -48,7 +49,8 @@ def stream_visit_landing(
         )
         held = landed.read(landed.touched_by(visits))
         fresh = visits.select(*landed.columns).distinct().join(held, landed.columns, "left_anti")
-        landed.append(batch_id, fresh.hint("rebalance", "click_date"))
+        # Each task gets one stretch of time, so files are few and a busy day is shared out.
+        landed.append(batch_id, fresh.repartitionByRange(writers, "visited_at", "uid"))
 
     stream = Sources.of(spark, source).stream("short_url_visits", pace.files_per_batch)
     run(stream, folder, apply, pace)

@@ -47,6 +47,8 @@ JOBS = [
     audits.user_type_conflicts,
     audits.link_visitor_mix,
     audits.visit_bursts,
+    audits.link_target_mismatches,
+    audits.load_delays,
     audits.contact_cap_breaches,
     audits.unreachable_recipients,
     analytics.message_outcomes,
@@ -64,6 +66,8 @@ JOBS = [
     analytics.tag_reach,
     analytics.unpromoted_content,
     analytics.next_content,
+    analytics.content_shelf_life,
+    analytics.repeated_promotions,
     analytics.reader_retention,
     analytics.rolling_active_readers,
     analytics.user_engagement_profile,

@@ -64,8 +64,9 @@ def test_components_of_a_long_shuffled_chain_and_a_large_group(spark):
     assert_same_rows(found.collect(), expected)
 
 
-def test_page_rank_with_a_source_and_a_dead_end(spark):
-    edges = [(1, 2, 3), (1, 3, 1), (2, 3, 2), (3, 2, 1), (3, 4, 5)]
+@pytest.mark.parametrize("dead_ends", [[], [(3, 4, 5), (1, 5, 1)]])
+def test_page_rank(spark, dead_ends):
+    edges = [(1, 2, 3), (1, 3, 1), (2, 3, 2), (3, 2, 1), *dead_ends]
     ranks = page_rank(table(spark, "a bigint, b bigint, n bigint", edges), ["a"], ["b"], "n", 3)
     assert_same_rows(ranks.collect(), brute_page_rank(edges, 3))
 

@@ -1,12 +1,12 @@
 """Loads and streams give the batch result however their input is cut, ordered or interrupted."""
 
-import json
 from datetime import timedelta
 
 import pyarrow.compute as pc
 import pytest
 
 from reachmill import jobs, streaming
+from reachmill.errors import SourceError
 from reachmill.sources.files import Location
 from reachmill.sqlspec import statement
 from reachmill.streaming import Pace
@@ -62,12 +62,25 @@ def test_stream_matches_its_sql_across_a_restart(spark, untidy_tables, tmp_path,
     assert assert_matches_sql(result, sources, statement(STREAMS[name])) > 0
 
 
+def test_store_outages_follow_loads_in_order_and_refuse_a_stale_one(spark, untidy_tables, tmp_path):
+    logs, sources = untidy_tables["notification_logs"], write_sources(tmp_path / "in")
+    for first, last in (("2024-03-01", "2024-03-14"), ("2024-03-15", "2024-03-31")):
+        add_file(sources, "notification_logs", loaded(logs, first, last))
+        hours = streaming.stream_store_outages(spark, sources, tmp_path)
+    assert assert_matches_sql(hours, sources, statement("stream_store_outages")) > 0
+
+    add_file(sources, "notification_logs", loaded(logs, "2024-02-01", "2024-02-29"))
+    with pytest.raises(SourceError, match="out of order"):
+        streaming.stream_store_outages(spark, sources, tmp_path)
+
+
 def test_stream_reads_a_table_that_is_one_file(spark, sample):
     best = streaming.stream_best_status(spark, sample)
     assert assert_matches_sql(best, sample, statement("best_receipts")) > 0
 
 
-def test_half_applied_batch_is_not_counted_twice(spark, tmp_path, stop_at_commit):
+def test_half_applied_batch_is_not_counted_twice(spark, tmp_path, stop_at_commit, caplog):
+    caplog.set_level("INFO", "reachmill")
     view = {"activity_service_type_id": 2, "activity_page_id": 1, "user_data_id": 1}
     loads = ["2024-06-03", "2024-06-10", "2024-06-11"]
     sources = write_sources(
@@ -79,8 +92,7 @@ def test_half_applied_batch_is_not_counted_twice(spark, tmp_path, stop_at_commit
     with pytest.raises(Exception, match="stopped"):
         streaming.stream_trending_content(spark, sources, tmp_path)
     assert rows(streaming.stream_trending_content(spark, sources, tmp_path), "views") == [(2,)] * 7
-    commit = json.loads((tmp_path / "trending/daily_views/commits/0.json").read_text())
-    assert commit["notes"] == {"late_rows": 1}
+    assert "batch 0: 1 reads came too late" in caplog.text
 
 
 def test_incomplete_visits_are_set_aside_with_a_reason(spark, tmp_path):

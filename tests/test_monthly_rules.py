@@ -1,6 +1,5 @@
 """The rules of the monthly dataflow, on a few rows whose results were worked out by hand."""
 
-from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -8,7 +7,7 @@ import pytest
 from reachmill import ContentType, MonthPlan, Settings, audits, jobs
 from reachmill.errors import SourceError
 from reachmill.plans import messages
-from reachmill.settings import CORRECTED, DEFAULTS
+from reachmill.settings import DEFAULTS
 from tests.support import rows, write_sources
 
 LOOKUPS = [
@@ -225,8 +224,7 @@ def test_reports_by_age_and_template(spark, sources):
     # User 2 has no speciality, and their transaction is listed twice.
     assert rows(plan.template_report)[0] == ("MedWiki", 1, "sms", "text", 3, 2, 0, 2, "01-06-2024")
 
-    with_spqs = replace(DEFAULTS, type_to_service=CORRECTED.type_to_service)
-    report = MonthPlan(spark, folder, "2024-06", with_spqs).age_report
+    report = MonthPlan(spark, folder, "2024-06", Settings(include_spqs=True)).age_report
     assert rows(report, *columns) == [*by_age, ("SPQs", 1, "1", 1)]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reachmill.functions.times import time_slice
 from reachmill.operators import ordered
-from reachmill.operators.hot_keys import split_hot, without_hot_copies
+from reachmill.operators.hot_keys import salt_for_hot, split_hot, without_hot_copies
 from reachmill.operators.sessions import sessionize
 from tests.support import assert_same_rows, at, rows, table
 
@@ -43,6 +43,11 @@ def test_only_the_large_key_is_hot(events):
     assert split_hot(ordinary, "key")[1] is None
 
 
+def test_only_hot_keys_are_salted(events):
+    salted = events.select("key", salt_for_hot(events, "key", by="n", parts=3)).distinct()
+    assert rows(salted) == [(0, 0), (0, 1), (0, 2), *((key, 0) for key in range(1, 12))]
+
+
 def test_copies_of_hot_keys_are_removed(spark):
     copies = table(spark, "key bigint", [(1,)] * 100 + [(None,)] * 2)
     assert rows(without_hot_copies(copies, "key")) == [(None,), (None,), (1,)]

@@ -9,6 +9,7 @@ import pytest
 from reachmill import Database, DatabaseQuery, Sources, jobs
 from reachmill.errors import SettingsError, SourceError
 from reachmill.jobs.extracts import land
+from reachmill.operators.paging import page_by_offset
 from reachmill.sources.csv_files import read_csv, write_csv
 from reachmill.sources.versioned import VersionedTable
 from reachmill.sources.workspace import materialize, scratch_folder
@@ -105,6 +106,14 @@ def test_pages_neither_overlap_nor_leave_gaps(spark, tmp_path):
     assert rows(page, "row_no", "uid") == [(1, 50), (2, 51)]
 
 
+def test_page_of_a_large_table_with_one_crowded_time(spark):
+    times = ["2024-03-10 02:30:00.5", "2024-03-10 02:30:00.5", "2024-03-11"]
+    records = [(times[n % 3], n * 7919 % 10_007) for n in range(10_000)] + [(None, 1)]
+    frame = table(spark, "time timestamp_ntz, id bigint", records).repartition(3)
+    expected = [(place, *row) for place, row in enumerate(rows(frame), 1)]
+    assert rows(page_by_offset(frame, ["time", "id"], 20, 900)) == expected[20:920]
+
+
 @pytest.mark.parametrize("compressed", [False, True])
 def test_csv_gives_awkward_text_back(spark, tmp_path, compressed):
     texts = [' "a", b\n', "a\r\nb", "a\rb", "\r", "\\", '\\"', '"', '""', "#a", " ", "\t🩺", "text"]
