@@ -78,11 +78,11 @@ def monthly_sketches(activities: DataFrame, profiles: DataFrame) -> DataFrame:
 def reach_to_date(sketches: DataFrame) -> DataFrame:
     """Merges each month's sketch with the earlier ones. A sketch given twice adds no users."""
     earlier = "OVER (PARTITION BY speciality, activity_service_type_id ORDER BY activity_month)"
-    return sketches.selectExpr(
+    return sketches.distinct().selectExpr(
         *("speciality", "activity_service_type_id", "activity_month", "views"),
         "hll_sketch_estimate(readers) AS reach_month",
         f"hll_sketch_estimate(hll_union_agg(readers) {earlier}) AS reach_to_date",
-    ).distinct()
+    )
 
 
 def approx_delivery_latency(spark: SparkSession, source: SourceLike) -> DataFrame:

@@ -16,6 +16,7 @@ from reachmill.plans.month import MonthPlan
 from reachmill.settings import DEFAULTS, Settings
 from reachmill.sources.stage_store import StageStore
 from reachmill.sources.tables import SourceLike
+from reachmill.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -98,8 +99,10 @@ def _exposure(plan: MonthPlan, fact: DataFrame) -> DataFrame:
 
 
 def _reported(plan: MonthPlan, base: DataFrame, catalog: DataFrame) -> DataFrame:
-    sent = reports.sent_in(base, plan.month, plan.settings)
-    return reports.with_dated_content(sent, reports.catalog_dates(catalog), plan.settings)
+    """Saved first: Spark overrates the size of a join, and could broadcast the fact instead."""
+    sent = reports.sent_in(base.drop("transaction_id"), plan.month, plan.settings)
+    dates = reports.catalog_dates(catalog)
+    return materialize(reports.with_dated_content(sent, dates, plan.settings))
 
 
 STAGES = (

@@ -52,7 +52,9 @@ def content_speciality_suggest(
     folder = f"{output_folder(spark, out)}/content_speciality_suggest"
     labels = materialize(content.speciality_sets(sources["content_terms"], sources["lookups"]))
     text = F.concat_ws(" ", "title", "body").alias("text")
-    items = sources["content_items"].select(*content.ITEM, text).join(labels, content.ITEM, "left")
+    # Splitting text into words is the costly step, so it should not follow the file sizes.
+    texts = sources["content_items"].select(*content.ITEM, text).repartition(*content.ITEM)
+    items = texts.join(labels, content.ITEM, "left")
     teaches = F.isnotnull("specialities") & ~_held_out("content_id")
     examples = items.where(teaches).withColumn("speciality", F.explode("specialities"))
     # A word counts once per item and every item has the same length, so long bodies do not
@@ -84,9 +86,11 @@ def _reading_habits(sources: Sources) -> DataFrame:
     meant_for = content.speciality_sets(sources["content_terms"], sources["lookups"])
     items = sources["content_items"].select(*content.ITEM).join(meant_for, content.ITEM, "left")
     read = content.page_views(sources["user_activities"]).select(*content.ITEM, "uid").distinct()
-    counts = [F.count_if(F.array_contains("specialities", name)) for name in names]
-    features = array_to_vector(F.array(*counts, F.count_if(F.isnull("specialities"))))
-    return join_skewed(read, items, content.ITEM).groupBy("uid").agg(features.alias("features"))
+    tests = [*(F.array_contains("specialities", name) for name in names), F.isnull("specialities")]
+    flags = {f"flag_{place}": test for place, test in enumerate(tests)}
+    flagged = items.withColumns(flags).drop("specialities")
+    features = array_to_vector(F.array(*map(F.count_if, flags))).alias("features")
+    return join_skewed(read, flagged, content.ITEM).groupBy("uid").agg(features)
 
 
 def _held_out(id_column: str) -> Column:

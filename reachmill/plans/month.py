@@ -155,14 +155,11 @@ class MonthPlan:
 
     @cached_property
     def reported_campaigns(self) -> DataFrame:
-        """The campaigns that the engagement reports cover, with their content's date."""
+        """The campaigns that the engagement reports cover, with content date and template."""
         dates = reports.item_dates(self.sources["content_items"], self.settings)
         dated = reports.with_dated_content(self.month_campaigns, dates, self.settings)
-        return self.scope(dated, "publication_date", "campaign_channel_code", "template_id")
-
-    @cached_property
-    def reported_templates(self) -> DataFrame:
-        return campaigns.with_templates(self.reported_campaigns, self.sources["lookups"])
+        described = campaigns.with_templates(dated, self.sources["lookups"])
+        return self.scope(described, "publication_date", "template_content")
 
     @cached_property
     def reported_exposure(self) -> DataFrame:
@@ -178,7 +175,7 @@ class MonthPlan:
             self.latest_visits,
         )
         fact = repeat_rows(rows.withColumn("copies", F.expr("copies * listings")), "copies")
-        return reports.report_base(self.reported_templates, fact, self.audience)
+        return reports.report_base(self.reported_campaigns, fact, self.audience)
 
     @cached_property
     def click_rate_summary(self) -> DataFrame:
@@ -193,7 +190,7 @@ class MonthPlan:
 
     @cached_property
     def template_report(self) -> DataFrame:
-        return reports.template_report(self.reported_templates, self.reported_exposure)
+        return reports.template_report(self.reported_campaigns, self.reported_exposure)
 
     def scope(self, some_campaigns: DataFrame, *columns: str) -> DataFrame:
         """Saves those of the campaigns that have links, with their link counts and ``columns``.

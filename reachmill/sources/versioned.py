@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reachmill.errors import OutputError
 from reachmill.sources.files import Location
 from reachmill.sources.schemas import column_types, empty_table
 
@@ -24,9 +25,9 @@ class VersionedTable:
 
     A change counts once ``commits/<n>.json`` exists, which lists the folders that make up the
     table from then on. Committed files are never touched, so a stop in mid-write leaves the
-    previous table readable. Versions must rise; offering one again does nothing, which makes a
-    replayed load or batch harmless. One job writes at a time. It can commit a few ``notes``
-    with a change, to find them again in the next.
+    previous table readable. Versions must rise; offering the latest again does nothing, which
+    makes a replayed load or batch harmless. One job writes at a time. It can commit a few
+    ``notes`` with a change, to find them again in the next.
 
     The partition column is a date or an integer, never null, with a bounded number of values.
     """
@@ -38,7 +39,8 @@ class VersionedTable:
         self.partition = partition
         self.columns = list(column_types(schema))
         names = Location(spark, f"{path}/commits").children()
-        self.version = max((int(n[:-5]) for n in names if n.endswith(".json")), default=None)
+        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        self.version = max(versions, default=None)
         self._contents: Contents = {}
         self.notes: dict = {}
         if self.version is not None:
@@ -46,7 +48,10 @@ class VersionedTable:
             self._contents, self.notes = commit["partitions"], commit["notes"]
 
     def has(self, version: int) -> bool:
-        return self.version is not None and version <= self.version
+        """Whether this version is the latest. An older one means that progress was lost."""
+        if self.version is not None and version < self.version:
+            raise OutputError(f"{self.path} is at version {self.version}, ahead of {version}")
+        return version == self.version
 
     def partitions(self) -> list[str]:
         return sorted(self._contents)
@@ -79,9 +84,9 @@ class VersionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*folders).select(*self.columns)
 
-    def append(self, version: int, rows: DataFrame, notes: dict | None = None) -> None:
+    def append(self, version: int, rows: DataFrame) -> None:
         """Adds ``rows`` without shuffling them: each task writes a file per partition it has."""
-        self._commit(version, rows, (), notes)
+        self._commit(version, rows, (), None)
 
     def replace(
         self, version: int, rows: DataFrame, partitions: Iterable[object], notes: dict | None = None

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reachmill.functions.times import interval, midnight, to_local, week_start
 from reachmill.operators.hot_keys import without_hot_copies
 from reachmill.operators.ordered import asof_join
-from reachmill.operators.rows import complete, stack, top_per_group
+from reachmill.operators.rows import complete, small_table, stack, top_per_group
 from reachmill.operators.sessions import sessionize
 from reachmill.plans import content
 from reachmill.settings import DEFAULTS, Settings
@@ -76,12 +76,43 @@ def stream_trending_content(
 
 
 def rank_windows(daily_views: DataFrame, size: int) -> DataFrame:
-    windows = daily_views.where("views > 0").withColumn("ago", F.expr("explode(sequence(0, 6))"))
-    totals = windows.groupBy(F.expr("day - ago AS window_start"), *content.ITEM).agg(
-        F.expr("sum(views) AS views")
+    """The ``size`` most viewed items per content type and run of seven days.
+
+    The seven windows that start in one week are summed side by side, so a day's count is
+    shuffled twice rather than seven times. Totals that cannot make the list are not sorted.
+    """
+    counted = daily_views.where("views > 0")
+    sums = [f"sum(IF(datediff(day, monday) BETWEEN {n} AND {n + 6}, views, 0))" for n in range(7)]
+    totals = (
+        counted.withColumn("monday", F.expr("explode(array(week, week - 7))"))
+        .groupBy("monday", *content.ITEM)
+        .agg(F.expr(f"array({', '.join(sums)}) AS windows"))
+        .selectExpr("*", "posexplode(windows) AS (start, views)")
+        .selectExpr("monday + start AS window_start", *content.ITEM, "views")
+    )
+    window = ["window_start", "content_type"]
+    contenders = totals.join(_entry_levels(counted, size), window).where("views >= entry_level")
+    return top_per_group(contenders, window, [F.desc("views"), "content_id"], size)
+
+
+def _entry_levels(daily_views: DataFrame, size: int) -> DataFrame:
+    """Per window and type, a number of views that ``size`` items are known to reach, or 1.
+
+    Items are dealt into ``size`` lots. The leaders of a day's lots are that many different
+    items, and each has at least the weakest one's views in every window that holds the day.
+    """
+    leaders = daily_views.groupBy("day", "content_type", F.pmod(F.hash("content_id"), F.lit(size)))
+    per_day = (
+        leaders.agg(F.expr("max(views) AS views"))
+        .groupBy("day", "content_type")
+        .agg(F.expr(f"IF(count(*) = {size}, min(views), 1)"))
     )
-    order = [F.desc("views"), "content_id"]
-    return top_per_group(totals, ["window_start", "content_type"], order, size)
+    levels: dict[tuple[date, int], int] = {}
+    # This is one row per day and content type.
+    for day, content_type, level in sorted(per_day.collect(), key=lambda row: row[2]):
+        levels |= {(day - timedelta(ago), content_type): level for ago in range(7)}
+    schema = "window_start date, content_type bigint, entry_level bigint"
+    return small_table(daily_views.sparkSession, [(*k, v) for k, v in levels.items()], schema)
 
 
 def stream_reading_sessions(

@@ -90,7 +90,7 @@ def test_tag_communities_are_modular(spark, untidy):
     tagged = """
         SELECT list(DISTINCT term_id) FROM content_terms
         WHERE bridge = 'tag' AND tag_status IN (1, 2)
-            AND term_id + content_type + content_id IS NOT NULL
+            AND term_id IS NOT NULL AND content_type IS NOT NULL AND content_id IS NOT NULL
         GROUP BY content_type, content_id"""
     ties = [pair for (tags,) in query(untidy, tagged) for pair in permutations(tags, 2)]
     found = analytics.tag_communities(spark, untidy).collect()

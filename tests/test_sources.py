@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from reachmill import Database, DatabaseQuery, Sources, jobs
-from reachmill.errors import SettingsError, SourceError
+from reachmill.errors import OutputError, SettingsError, SourceError
 from reachmill.jobs.extracts import land
 from reachmill.operators.paging import page_by_offset
 from reachmill.sources.csv_files import read_csv, write_csv
@@ -158,6 +158,8 @@ def test_versioned_table_survives_failures_and_replays(spark, tmp_path):
     assert rows(opened().read()) == [(2, 2), (5, 1)] and opened().written_in(1) == ["1"]
     opened().replace(2, table(spark, schema, []), [2], notes={"emptied": 2})
     assert rows(opened().read()) == [(5, 1)] and opened().notes == {"emptied": 2}
+    with pytest.raises(OutputError, match="ahead of 0"):
+        opened().append(0, table(spark, schema, [(7, 1)]))
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark, configure, tmp_path):
