@@ -23,9 +23,10 @@ def publish_click_fact(
     as_of: date | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Replaces the whole table with the month's year-to-date fact.
+    """Publishes the year-to-date click fact in ``<out>/click_fact``, divided by send month.
 
-    With ``as_of``, only receipts and visits that were loaded before that day count.
+    It replaces the whole table. With ``as_of``, only receipts and visits that were loaded before
+    that day count.
     """
     sources = Sources.of(spark, source)
     plan = MonthPlan(spark, sources if as_of is None else sources.as_of(as_of), month, settings)
