@@ -7,13 +7,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachmill.analytics.campaigns import NOT_REJECTED
 from reachmill.functions.times import interval, time_slice, to_local, whole_seconds
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.ordered import SLICE_WIDTH, asof_join, previous_value, running_sum
 from reachmill.operators.rows import complete, first_per_key, small_table, stack
 from reachmill.period import DEFAULT_MONTH, MonthLike
 from reachmill.plans import clicks, content
+from reachmill.plans.messages import NOT_REJECTED
 from reachmill.plans.month import MonthPlan
 from reachmill.settings import DEFAULTS, Settings
 from reachmill.sources.tables import SourceLike

@@ -16,13 +16,12 @@ from reachmill.operators.joins import join_skewed, with_names
 from reachmill.operators.ordered import trailing_sum
 from reachmill.period import DEFAULT_MONTH, MonthLike
 from reachmill.plans import audience, campaigns, content
+from reachmill.plans.messages import NOT_REJECTED
 from reachmill.plans.month import MonthPlan
 from reachmill.settings import DEFAULTS, Settings
 from reachmill.sources.tables import SourceLike
 from reachmill.sources.workspace import materialize
 
-NOT_REJECTED = "status != 'Rejected'"
-
 FATIGUE_SPAN = timedelta(days=30)
 FATIGUE_TOP_GROUP = 10
 

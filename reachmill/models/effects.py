@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmill.analytics.attribution import RESPONSE_SPAN, reads_around
-from reachmill.analytics.campaigns import NOT_REJECTED
 from reachmill.functions.text import NOT_FOUND
 from reachmill.functions.times import interval, midnight, within
 from reachmill.models.training import report_quality
@@ -15,6 +14,7 @@ from reachmill.operators.joins import join_skewed
 from reachmill.operators.rows import small_table
 from reachmill.period import DEFAULT_MONTH, MonthLike
 from reachmill.plans import content, reports
+from reachmill.plans.messages import NOT_REJECTED
 from reachmill.plans.month import MonthPlan
 from reachmill.settings import DEFAULTS, Settings
 from reachmill.sources.parquet_files import replace_table

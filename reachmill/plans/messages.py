@@ -21,6 +21,9 @@ from reachmill.operators.tiers import FALLBACK, PRIMARY, prefer_primary
 from reachmill.settings import Settings
 from reachmill.sources.schemas import stage_columns
 
+# Holds for the messages that may have reached their recipient.
+NOT_REJECTED = f"status != '{DELIVERY_STATUSES[REJECTED]}'"
+
 _RECEIPT = ("temp_id", "status", "uid", "channel", "store")
 
 # A receipt's standing is the sum of these penalties less its status priority; the lowest wins.

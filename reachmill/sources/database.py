@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -22,23 +23,27 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     fetch_size: int = 50_000
 
-    def reader(self, spark: SparkSession, sql: str) -> DataFrameReader:
-        login = {"user": self.user, "password": self.password}
-        return (
-            spark.read.format("jdbc")
-            .options(url=self.url, dbtable=f"({sql}) source_rows")
-            .options(fetchsize=self.fetch_size, preferTimestampNTZ=True)
-            .options(**{name: value for name, value in login.items() if value is not None})
-            .options(**self.options)
-        )
+    def load(self, spark: SparkSession, sql: str, parts: list[str] | None = None) -> DataFrame:
+        """The result of a query, read by one task per condition in ``parts``, or by one task."""
+        options = {
+            "user": self.user,
+            "password": self.password,
+            "fetchsize": self.fetch_size,
+            "preferTimestampNTZ": "true",
+            **self.options,
+        }
+        properties = {name: str(value) for name, value in options.items() if value is not None}
+        table = f"({sql}) source_rows"
+        return spark.read.jdbc(self.url, table, predicates=parts, properties=properties)
 
 
 @dataclass(frozen=True)
 class DatabaseQuery:
     """A query that the database runs, joins and aggregates included.
 
-    With an integer ``key`` the result is read in ``partitions`` ranges of that key at once,
-    which is also the most connections it opens. Without one, a single task reads it.
+    With an integer ``key``, which should be indexed, the result is read in up to ``partitions``
+    ranges of that key at once. That is also the most connections it opens. Without a key, a
+    single task reads it.
     """
 
     database: Database
@@ -53,20 +58,48 @@ class DatabaseQuery:
         spans. The keys themselves never leave Spark, so the caller still joins with them.
         """
         if self.key is None:
-            return self.database.reader(spark, self.sql).load()
+            return self.database.load(spark, self.sql)
         if wanted is not None and self.key in wanted.columns:
             low, high = wanted.agg(F.min(self.key), F.max(self.key)).first()
-            return self._read_ranges(spark, low, high).where(F.col(self.key).between(low, high))
-        bounds = f"SELECT MIN({self.key}) AS low, MAX({self.key}) AS high FROM ({self.sql}) keyed"
-        return self._read_ranges(spark, *self.database.reader(spark, bounds).load().first())
-
-    def _read_ranges(self, spark: SparkSession, low: int | None, high: int | None) -> DataFrame:
-        reader = self.database.reader(spark, self.sql)
-        if low is None or high is None:
-            return reader.load()
-        return reader.options(
-            partitionColumn=self.key,
-            lowerBound=int(low),
-            upperBound=int(high),
-            numPartitions=self.partitions,
-        ).load()
+            if low is None:
+                return self.database.load(spark, self.sql).limit(0)
+            in_range = f"{self.key} BETWEEN {low} AND {high}"
+        else:
+            in_range = "1 = 1"
+        parts = [f"{in_range} AND ({part})" for part in self._parts(self._cuts(spark, in_range))]
+        return self.database.load(spark, self.sql, parts)
+
+    def _cuts(self, spark: SparkSession, in_range: str) -> list[int]:
+        """The keys at which a new part begins.
+
+        The widest range is halved again and again, and both halves shrink to the keys that
+        exist. Ranges of equal width would put everything in one part if a key lay far out.
+        """
+        ranges = [ends] if (ends := self._ends(spark, in_range, in_range)) else []
+        while 0 < len(ranges) < self.partitions:
+            low, high = widest = max(ranges, key=lambda ends: ends[1] - ends[0])
+            if low >= high:
+                break
+            middle = (low + high) // 2
+            gap = self._ends(spark, f"{self.key} > {middle}", f"{self.key} <= {middle}")
+            below, above = gap or (middle, middle + 1)
+            ranges.remove(widest)
+            ranges += [(low, below), (above, high)]
+        return sorted({low for low, _ in ranges})[1:]
+
+    def _ends(self, spark: SparkSession, lowest_of: str, highest_of: str) -> tuple[int, int] | None:
+        """The lowest key under one condition and the highest under another, in rising order."""
+        seeks = " UNION ALL ".join(
+            f"SELECT {end}({self.key}) AS found_key FROM ({self.sql}) keyed WHERE {condition}"
+            for end, condition in (("MIN", lowest_of), ("MAX", highest_of))
+        )
+        keys = [key for (key,) in self.database.load(spark, seeks).collect()]
+        return None if None in keys else (int(min(keys)), int(max(keys)))
+
+    def _parts(self, cuts: list[int]) -> list[str]:
+        """Conditions of which every row meets exactly one, even a row added meanwhile."""
+        if not cuts:
+            return ["1 = 1"]
+        inner = [f"{self.key} >= {low} AND {self.key} < {high}" for low, high in pairwise(cuts)]
+        first, last = f"{self.key} < {cuts[0]} OR {self.key} IS NULL", f"{self.key} >= {cuts[-1]}"
+        return [first, *inner, last]

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from reachmill.operators.hot_keys import HOT_KEY_ROWS
 from reachmill.sources.schemas import SOURCE_SCHEMAS
+from tests.dense_tables import dense_tables
 from tests.support import write_sources
 
 # The columns that are never null. Rows may repeat unless the table is one of KEYED.
@@ -110,3 +111,14 @@ def untidy_tables(sample) -> dict[str, pa.Table]:
 @pytest.fixture(scope="session")
 def untidy(untidy_tables, tmp_path_factory) -> Path:
     return write_sources(tmp_path_factory.mktemp("untidy"), **untidy_tables)
+
+
+@pytest.fixture(scope="session")
+def dense(tmp_path_factory) -> Path:
+    return write_sources(tmp_path_factory.mktemp("dense"), **dense_tables(seed=1))
+
+
+@pytest.fixture(params=["untidy", "dense"])
+def folder(request) -> Path:
+    """Runs a test on realistic tables, and on small ones full of edge cases."""
+    return request.getfixturevalue(request.param)

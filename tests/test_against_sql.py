@@ -5,7 +5,7 @@ The monthly run, the streams and the incremental loads meet their SQL in their o
 
 import pytest
 
-from reachmill import analytics, audits, jobs
+from reachmill import analytics, audits, jobs, streaming
 from reachmill.sqlspec import statement
 from tests.support import assert_matches_sql
 
@@ -73,8 +73,34 @@ JOBS = [
     analytics.user_engagement_profile,
 ]
 
+JOBS_WITH_FINE_RULES = [
+    jobs.best_delivery,
+    jobs.click_fact,
+    jobs.age_report,
+    jobs.report_bundle,
+    jobs.catalog_new_content_type,
+    audits.campaign_drop_reasons,
+    audits.visit_bursts,
+    audits.contact_cap_breaches,
+    audits.unreachable_recipients,
+    analytics.message_fatigue,
+    analytics.click_attribution,
+    analytics.campaign_read_lift,
+    analytics.tag_reach,
+    analytics.next_content,
+    streaming.stream_click_to_read,
+    streaming.stream_trending_content,
+    streaming.stream_undelivered_alerts,
+]
+
 
 @pytest.mark.usefixtures("small_hot_keys")
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_job_matches_its_sql(spark, untidy, job):
     assert assert_matches_sql(job(spark, untidy), untidy, statement(job.__name__)) > 0
+
+
+@pytest.mark.usefixtures("small_hot_keys")
+@pytest.mark.parametrize("job", JOBS_WITH_FINE_RULES, ids=lambda job: job.__name__)
+def test_job_gets_ties_and_limits_right(spark, dense, job):
+    assert assert_matches_sql(job(spark, dense), dense, statement(job.__name__)) > 0

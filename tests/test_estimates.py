@@ -19,16 +19,16 @@ def assert_close(estimates, exact):
     assert sum(error <= max(0.05 * true, 2) for error, true in errors) >= 0.95 * len(errors)
 
 
-def test_content_reach(spark, untidy):
+def test_content_reach(spark, folder):
     sql = f"""
         SELECT content_type, content_id, count(*), count(DISTINCT uid)
         FROM ({statement("item_reads")}) GROUP BY ROLLUP (content_type, content_id)"""
-    exact, found = in_order(query(untidy, sql)), rows(analytics.approx_content_reach(spark, untidy))
+    exact, found = in_order(query(folder, sql)), rows(analytics.approx_content_reach(spark, folder))
     assert [row[:3] for row in found] == [row[:3] for row in exact]
     assert_close([row[3] for row in found], [row[3] for row in exact])
 
 
-def test_reach_to_date_from_saved_sketches(spark, untidy, tmp_path):
+def test_reach_to_date_from_saved_sketches(spark, folder, tmp_path):
     sql = f"""
         SELECT DISTINCT speciality, kind, first_day, count(*) OVER one_month,
             count(DISTINCT uid) OVER one_month,
@@ -41,8 +41,8 @@ def test_reach_to_date_from_saved_sketches(spark, untidy, tmp_path):
         )
         WHERE uid <> 0 AND kind IS NOT NULL AND first_day IS NOT NULL
         WINDOW one_month AS (PARTITION BY speciality, kind, first_day)"""
-    exact = in_order(query(untidy, sql))
-    found = rows(analytics.approx_reach_to_date(spark, untidy, tmp_path))
+    exact = in_order(query(folder, sql))
+    found = rows(analytics.approx_reach_to_date(spark, folder, tmp_path))
     assert [row[:4] for row in found] == [row[:4] for row in exact]
     for column in (4, 5):
         assert_close([row[column] for row in found], [row[column] for row in exact])
@@ -51,7 +51,7 @@ def test_reach_to_date_from_saved_sketches(spark, untidy, tmp_path):
     assert rows(reach_to_date(saved.unionByName(saved))) == found
 
 
-def test_delivery_latency(spark, untidy):
+def test_delivery_latency(spark, folder):
     sql = """
         SELECT channel, date_trunc('month', sent)::DATE, list_sort(list(epoch(delivered - sent)))
         FROM (
@@ -61,8 +61,8 @@ def test_delivery_latency(spark, untidy):
             GROUP BY temp_id, channel
         )
         WHERE delivered >= sent GROUP BY ALL"""
-    exact = {(channel, month): latencies for channel, month, latencies in query(untidy, sql)}
-    found = rows(analytics.approx_delivery_latency(spark, untidy))
+    exact = {(channel, month): latencies for channel, month, latencies in query(folder, sql)}
+    found = rows(analytics.approx_delivery_latency(spark, folder))
     for channel, month, messages, *quantiles in found:
         latencies = exact.pop((channel, month))
         assert messages == len(latencies) and set(quantiles) <= set(latencies)
@@ -82,12 +82,12 @@ def test_heavy_links_among_more_links_than_counters(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("small_hot_keys")
-def test_control_group_is_a_tenth_of_each_stratum(spark, untidy):
+def test_control_group_is_a_tenth_of_each_stratum(spark, folder):
     eligible = f"""
         SELECT uid, speciality, state, count(*) OVER (PARTITION BY speciality, state)
         FROM ({statement("audience")}) WHERE usertype IN ('doctor', 'Medical Student')"""
-    found = rows(analytics.control_group_sample(spark, untidy))
-    assert [row[:4] for row in found] == in_order(query(untidy, eligible))
+    found = rows(analytics.control_group_sample(spark, folder))
+    assert [row[:4] for row in found] == in_order(query(folder, eligible))
     chosen = Counter(row[1:3] for row in found if row[4])
     assert all(chosen[row[1:3]] == (row[3] + 5) // 10 for row in found)
 

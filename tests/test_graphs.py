@@ -145,9 +145,9 @@ def test_removal_effects_with_several_messages_of_one_campaign(spark):
     assert rows(unclicked, "base_probability", "removal_effect") == [(0.0, None)] * 2
 
 
-def test_channel_removal_effect(spark, untidy):
+def test_channel_removal_effect(spark, folder):
     arrived = f"""
         SELECT uid, sent_at, campaign_id, temp_id, channel_name, clicked
         FROM ({statement("message_outcomes")}) WHERE uid <> 0 AND status <> 'Rejected'"""
-    expected = brute_removal_effects(query(untidy, arrived))
-    assert_same_rows(analytics.channel_removal_effect(spark, untidy).collect(), expected)
+    expected = brute_removal_effects(query(folder, arrived))
+    assert_same_rows(analytics.channel_removal_effect(spark, folder).collect(), expected)

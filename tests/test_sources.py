@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from reachmill import Database, DatabaseQuery, Sources, jobs
 from reachmill.errors import OutputError, SettingsError, SourceError
@@ -53,6 +54,14 @@ def test_database_extract_has_each_account_once(spark, database, key, partitions
     assert rows(jobs.database_extract(spark, source)) == expected
 
 
+def test_a_far_key_does_not_put_all_rows_in_one_task(spark, database):
+    keys = [(n,) for n in (*range(1, 101), 2**62, None)]
+    table(spark, "N bigint", keys).coalesce(1).write.jdbc(database.url, "SPREAD")
+    numbers = DatabaseQuery(database, "SELECT n FROM spread", "n", partitions=5).read(spark)
+    sizes = numbers.groupBy(F.spark_partition_id()).count()
+    assert rows(sizes, "count") == [(1,), (25,), (25,), (25,), (26,)]
+
+
 def test_empty_database_result_keeps_its_columns(spark, database):
     sql = "SELECT id AS uid, 'x' AS usertype FROM accounts WHERE id IS NULL"
     landed = jobs.database_extract(spark, DatabaseQuery(database, sql, "uid"))
