@@ -27,7 +27,7 @@ def similar_campaign_audiences(
     """Pairs of campaigns that went to nearly the same people, by Jaccard similarity.
 
     The figures are exact and equal audiences are always found. Of the pairs at 0.6, about one
-    in 250 is missed; more below that, and fewer above.
+    in 300 is missed; more below that, and fewer above.
     """
     sent = MonthPlan(spark, source, month, settings).sent_messages.where("uid != 0")
     pairs = similar_sets(sent, "campaign_id", "uid", min_similarity, min_users)

@@ -4,34 +4,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachmill.operators.joins import join_skewed
+from reachmill.operators.rows import stack
 from reachmill.sources.workspace import materialize
 
-# A pair with Jaccard similarity s shares a band with a chance of about 1 - (1 - s^3)^24: 99.6%
-# at 0.6, 95% at 0.5 and 2% at 0.1.
+# A pair with Jaccard similarity s shares a band with a chance of about 1 - (1 - s^3)^24: 99.7%
+# at 0.6, 96% at 0.5 and 2% at 0.1.
 BANDS = 24
 HASHES_PER_BAND = 3
 
-# The low bits of each MinHash value identify the member that it came from.
-_MEMBER_BITS = (1 << 24) - 1
-
 
 def similar_sets(
-    members: DataFrame, set_id: str, member: str, threshold: float, min_size: int
+    members: DataFrame, set_id: str, member: str, threshold: float, min_size: int, crowd: int = 200
 ) -> DataFrame:
     """Pairs ``set_a < set_b`` with their exact ``shared`` members and Jaccard ``similarity``.
 
     Equal sets are merged first, so copies neither crowd the search nor get missed. MinHash
-    bands propose the other pairs, and only those are counted. Sets are never collected into
-    arrays, so one set may be as large as the table.
+    buckets propose the other pairs, and only those are counted. A bucket of more than ``crowd``
+    sets is divided in a way that loses no pair. Sets are never collected into arrays, so one
+    set may be as large as the table.
     """
     rows = materialize(members.selectExpr(f"{set_id} AS id", f"{member} AS member").distinct())
     signed = materialize(_signatures(rows).where(F.col("size") >= min_size))
     identity = ["size", "digest_a", "digest_b"]
     leaders = signed.groupBy(*identity).agg(F.expr("min(id) AS leader"), F.expr("count(*) AS sets"))
 
-    distinct = signed.join(leaders.selectExpr("leader AS id"), "id", "left_semi")
-    counted = _overlaps(_candidates(distinct, threshold), rows)
-    similar = counted.where(F.col("similarity") >= threshold)
+    different = signed.join(leaders.selectExpr("leader AS id"), "id", "left_semi")
+    entries = different.selectExpr("explode(buckets) AS bucket", "id", "size")
+    candidates = _candidates(divide_crowded(entries, rows, threshold, crowd), threshold)
+    similar = _overlaps(candidates, rows).where(F.col("similarity") >= threshold)
     equal = leaders.where("sets > 1").selectExpr(
         "leader AS small", "leader AS large", "size AS shared", "1.0D AS similarity"
     )
@@ -48,41 +48,54 @@ def similar_sets(
     )
 
 
+def divide_crowded(entries: DataFrame, rows: DataFrame, threshold: float, crowd: int) -> DataFrame:
+    """Divides large buckets so that any two similar sets of one still meet.
+
+    Buckets grow large through common members, such as staff who get every campaign. Two similar
+    sets either share an uncommon member, or both consist of common ones to at least the
+    threshold. So a set goes into one part per uncommon member, each of at most ``crowd`` sets,
+    and in the second case into one more.
+    """
+    crowded = entries.groupBy("bucket").count().where(f"count > {crowd}").select("bucket")
+    if crowded.isEmpty():
+        return entries
+    usage = rows.groupBy("member").agg(F.expr(f"count(*) > {crowd} AS common"))
+    marked = join_skewed(rows, usage, "member")
+    shares = marked.groupBy("id").agg(F.expr("count_if(common) / count(*) AS share"))
+    parts = stack([marked.where("NOT common"), shares.where(F.col("share") >= threshold)])
+    divided = join_skewed(parts, join_skewed(entries, crowded, "bucket", "left_semi"), "id")
+    return join_skewed(entries, crowded, "bucket", "left_anti").unionByName(
+        divided.selectExpr("xxhash64(bucket, member) AS bucket", "id", "size")
+    )
+
+
 def _signatures(rows: DataFrame) -> DataFrame:
-    """Per set its size, a 128-bit digest of its members, and its band keys."""
+    """Per set its size, a 128-bit digest of its members, and its bucket in each band."""
 
-    def minimum(index: int) -> str:
-        return f"min((xxhash64({index}, member) & ~{_MEMBER_BITS}L) | tag)"
+    def bucket(band: int) -> str:
+        seeds = range(band * HASHES_PER_BAND, (band + 1) * HASHES_PER_BAND)
+        minima = ", ".join(f"min(xxhash64({seed}, member))" for seed in seeds)
+        return f"xxhash64({minima})"
 
-    bands = ", ".join(
-        f"array({', '.join(minimum(band * HASHES_PER_BAND + k) for k in range(HASHES_PER_BAND))})"
-        for band in range(BANDS)
-    )
-    # A band whose values all come from one member would unite every small set that holds a very
-    # common member. Similar sets rarely depend on such a band, so it is left out.
-    varied = f"band -> exists(band, value -> ((value ^ band[0]) & {_MEMBER_BITS}) != 0)"
-    tagged = rows.selectExpr("*", f"xxhash64(member) & {_MEMBER_BITS} AS tag")
-    signed = tagged.groupBy("id").agg(
+    return rows.groupBy("id").agg(
         F.expr("count(*) AS size"),
         F.expr("bit_xor(xxhash64(-1, member)) AS digest_a"),
         F.expr("bit_xor(xxhash64(-2, member)) AS digest_b"),
-        F.expr(f"array({bands}) AS bands"),
+        F.expr(f"array({', '.join(map(bucket, range(BANDS)))}) AS buckets"),
     )
-    keys = F.expr(f"transform(filter(bands, {varied}), band -> xxhash64(band))")
-    return signed.withColumn("bands", keys)
 
 
-def _candidates(signed: DataFrame, threshold: float) -> DataFrame:
-    """The pairs that share a band and are close enough in size to reach the threshold."""
+def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that share a bucket and are close enough in size to reach the threshold."""
     small, large = (
-        signed.selectExpr("explode(bands) AS band", f"id AS {side}", f"size AS {side}_size")
+        entries.selectExpr("bucket", f"id AS {side}", f"size AS {side}_size")
         for side in ("small", "large")
     )
     return (
-        join_skewed(small, large, "band")
+        join_skewed(small, large, "bucket")
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where(F.expr("small_size / large_size") >= threshold)
-        .drop("band")
+        .drop("bucket")
         .distinct()
     )
 

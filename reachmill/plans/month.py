@@ -221,12 +221,13 @@ class MonthPlan:
         return clicks.click_fact(self.campaign_links, self.deliveries_of(owned), self.latest_visits)
 
     def exposure_of(self, scope: DataFrame, owned: DataFrame | None = None) -> DataFrame:
-        """What the fact rows of a ``scope`` add up to, per message.
+        """What the fact rows of a ``scope`` add up to, per campaign and user.
 
         ``owned`` gives the scope's transactions where this month's window does not decide them.
         """
         deliveries = self.deliveries_of(self.owned_by(scope) if owned is None else owned)
-        sent = join_skewed(deliveries, scope, "campaign_id")
+        per_user = deliveries.groupBy("campaign_id", "uid").agg(F.expr("sum(listings) AS listings"))
+        sent = join_skewed(per_user, scope, "campaign_id")
         its_links = join_skewed(self.distinct_links, scope, "campaign_utmsource", "left_semi")
         counted = clicks.with_clicked_rows(sent, its_links, self.sources["short_url_visits"])
         return counted.selectExpr(

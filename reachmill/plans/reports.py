@@ -1,8 +1,7 @@
 """The click-rate summary and the two engagement reports.
 
-Each takes the campaigns to report on, and their *exposure*: narrow rows of ``campaign_id``,
-``uid``, ``fact_rows`` and ``clicks``, each of which stands for that many rows of the click fact
-and that many clicks. A user may have several such rows for one campaign.
+Each takes the campaigns to report on, and their *exposure*: the click fact summed to one row per
+``campaign_id`` and ``uid``, with its ``fact_rows`` and ``clicks``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -38,7 +37,9 @@ def sent_in(rows: DataFrame, month: Month, settings: Settings) -> DataFrame:
 
 
 def exposure_of_fact(fact: DataFrame) -> DataFrame:
-    return fact.selectExpr("campaign_id", "uid", "1L AS fact_rows", "user_clicked AS clicks")
+    return fact.groupBy("campaign_id", "uid").agg(
+        F.expr("count(*) AS fact_rows"), F.expr("sum(user_clicked) AS clicks")
+    )
 
 
 def item_dates(items: DataFrame, settings: Settings) -> DataFrame:
@@ -91,10 +92,7 @@ def click_rate_summary(
     counts = (
         join_skewed(exposure, covered, "uid")
         .groupBy("campaign_id", "speciality", "usertype")
-        .agg(
-            F.expr("count(DISTINCT uid) AS uid_count"),
-            F.expr("sum(clicks) AS user_clicked_count"),
-        )
+        .agg(F.expr("count(*) AS uid_count"), F.expr("sum(clicks) AS user_clicked_count"))
     )
     return (
         counts.join(campaigns.select("campaign_id", *_CONTENT), "campaign_id")

@@ -9,7 +9,7 @@ import pytest
 from reachmill import analytics
 from reachmill.analytics.attribution import removal_effects
 from reachmill.operators.graphs import communities, connected_components, page_rank
-from reachmill.operators.similarity import similar_sets
+from reachmill.operators.similarity import divide_crowded, similar_sets
 from reachmill.sqlspec import statement
 from tests.support import assert_same_rows, query, rows, table
 
@@ -105,21 +105,31 @@ def test_tag_communities_are_modular(spark, untidy):
     assert inside - by_chance > 0.45
 
 
-def test_similar_sets_with_copies_and_a_member_of_every_set(spark):
+@pytest.mark.parametrize("crowd", [3, 1000])
+def test_similar_sets_with_copies_and_members_of_every_set(spark, crowd):
     draw = random.Random(5)
-    sets = {number: {0, *draw.sample(range(1, 5000), 6)} for number in range(200)}
+    sets = {number: {0, -1, -2, -3, *draw.sample(range(1, 5000), 6)} for number in range(200)}
     sets |= {200 + copy: sets[0] for copy in range(3)}
     sets |= {300: sets[0] | {6000}, 301: sets[1] | {6001}, 400: {1, 2}, 401: {1, 2}}
+    sets |= {500 + n: {0, -1, -2, -3, 7000 + n} for n in range(3)}
     members = [(number, member) for number, held in sets.items() for member in [*held, min(held)]]
     expected = [
         (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
         for a, b in combinations(sorted(sets), 2)
         if len(sets[a]) >= 5 and 2 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b])
     ]
-    found = similar_sets(table(spark, "s bigint, m bigint", members), "s", "m", 0.5, min_size=5)
+    found = similar_sets(table(spark, "s bigint, m bigint", members), "s", "m", 0.5, 5, crowd)
     assert_same_rows(found.collect(), expected)
 
 
+def test_sets_that_share_only_a_few_common_members_are_parted(spark):
+    held = [(n, member) for n in range(50) for member in (-1, -2, n, 100 + n, 200 + n // 2)]
+    members = table(spark, "id bigint, member bigint", held)
+    entries = table(spark, "bucket bigint, id bigint, size bigint", [(7, n, 5) for n in range(50)])
+    sizes = divide_crowded(entries, members, 0.5, crowd=10).groupBy("bucket").count()
+    assert max(rows(sizes, "count")) == (2,)
+
+
 def test_similar_campaign_audiences(spark, untidy):
     exact = set(query(untidy, statement("audience_overlaps")))
     found = set(rows(analytics.similar_campaign_audiences(spark, untidy)))
