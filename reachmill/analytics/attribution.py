@@ -108,6 +108,7 @@ def campaign_read_lift(
 
 
 def read_lift(sent: DataFrame, views: DataFrame) -> DataFrame:
+    """The lift for messages that carry their promoted item, given the page views."""
     reader = ["uid", *content.ITEM]
     recipients = materialize(sent.select("campaign_id", "sent_at", *reader).distinct())
     around = reads_around(recipients, views)
@@ -161,6 +162,7 @@ def channel_removal_effect(
 
 
 def removal_effects(outcomes: DataFrame) -> DataFrame:
+    """Counts the steps of all paths on the cluster, and solves the small chain that they give."""
     # Channel names come from the lookups, so this is a few dozen rows whatever the volume.
     counted = path_steps(outcomes).collect()
     steps = {(row.origin, row.channel_name): row.steps for row in counted}

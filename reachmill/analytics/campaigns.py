@@ -50,6 +50,7 @@ def campaign_funnel(
 
 
 def funnel(outcomes: DataFrame, departments: DataFrame) -> DataFrame:
+    """The funnel of message outcomes; ``departments`` has each campaign's department name."""
     counts = outcomes.groupBy("campaign_id").agg(
         F.expr("count(*) AS messages"),
         F.expr("count(DISTINCT uid) AS recipients"),
@@ -83,6 +84,7 @@ def channel_trend_monthly(
 
 
 def monthly_trend(outcomes: DataFrame) -> DataFrame:
+    """The trend of message outcomes. Its windows run over one row per month."""
     series = ["channel_name", "service_name"]
     first_month = "min(send_month) OVER (PARTITION BY channel_name, service_name, uid)"
     months = (
@@ -158,6 +160,7 @@ def send_time_response(
 
 
 def response_by_time(outcomes: DataFrame) -> DataFrame:
+    """The response to message outcomes by time of sending."""
     slots = (
         outcomes.where(NOT_REJECTED)
         .groupBy(
@@ -194,6 +197,7 @@ def template_ranking(
 
 
 def judge_templates(outcomes: DataFrame, templates: DataFrame) -> DataFrame:
+    """The verdicts for message outcomes; ``templates`` has each campaign's template text."""
     placeholder = F.col("template_content").isin(campaigns.NO_TEXT, campaigns.NO_TEMPLATE_KIND)
     written = templates.select("campaign_id", "template_content").where(~placeholder)
     texts = (
@@ -264,6 +268,7 @@ def message_fatigue(
 
 
 def fatigue(outcomes: DataFrame) -> DataFrame:
+    """Fatigue in message outcomes. Messages of the same moment do not count for each other."""
     sends = materialize(
         outcomes.where(f"uid != 0 AND {NOT_REJECTED}")
         .groupBy("uid", "sent_at", "channel_name")
@@ -296,6 +301,7 @@ def repeated_promotions(
 
 
 def repeats(outcomes: DataFrame) -> DataFrame:
+    """The repeats among message outcomes, found by aggregation alone."""
     item = ["service_name", "campaign_content_id"]
     per_user = (
         outcomes.where(f"uid != 0 AND campaign_content_id != 0 AND {NOT_REJECTED}")

@@ -75,6 +75,7 @@ def user_engagement_profile(
 
 
 def engagement_by_user(users: DataFrame, outcomes: DataFrame, views: DataFrame) -> DataFrame:
+    """One row per user; outcomes and views are summed per user before they are joined."""
     best_channel = "min_by(channel_name, struct(-clicks, channel_name)) FILTER (WHERE clicks > 0)"
     messaged = (
         outcomes.groupBy("uid", "channel_name")

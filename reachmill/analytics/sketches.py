@@ -61,6 +61,7 @@ def approx_reach_to_date(
 
 
 def monthly_sketches(activities: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The views and a sketch of the users per speciality, activity type and month."""
     kind = "activity_service_type_id"
     per_user = (
         complete(signed_in(activities), kind)

@@ -102,6 +102,7 @@ def campaign_families(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def families(all_campaigns: DataFrame) -> DataFrame:
+    """The family of each campaign; one without ties is a family of its own."""
     by_transaction = transactions.listed(all_campaigns).selectExpr(
         "campaign_id", "concat('transaction ', transaction_id) AS tie"
     )

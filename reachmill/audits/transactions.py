@@ -48,6 +48,7 @@ def unresolved_transactions(
 
 
 def primary_gaps(listed: DataFrame, message_rows: DataFrame) -> DataFrame:
+    """The gaps for pairs of campaign and transaction, given the rows of both stores."""
     per_message = message_rows.groupBy("transaction_id", "id").agg(
         F.expr(f"bool_or(store = '{PRIMARY}' AND created_at IS NOT NULL) AS in_primary"),
         F.expr(f"bool_or(store = '{PRIMARY}' AND created_at IS NULL) AS undated"),

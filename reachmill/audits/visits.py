@@ -32,6 +32,7 @@ def link_visitor_mix(
 
 
 def visitor_mix(recipients: DataFrame, visits: DataFrame) -> DataFrame:
+    """The mix for pairs of link and recipient. They are stacked with the visits, not joined."""
     sent = recipients.selectExpr("shorturl_id", "uid", "true AS sent", "0L AS visits")
     visited = visits.selectExpr(
         "short_url_id AS shorturl_id", "coalesce(uid, 0) AS uid", "false AS sent", "1L AS visits"

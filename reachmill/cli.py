@@ -65,6 +65,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--sources", dest=name, help="the folder of the source tables")
     elif name == "month":
         command.add_argument(flag, help="YYYY-MM; by default the month before today")
+    elif name == "through":
+        closed = str(Month.parse(None))
+        command.add_argument(flag, default=closed, help="the last load month; default: %(default)s")
     elif name == "out":
         command.add_argument(flag, required=True, help="the folder for what the job saves")
     elif name == "pace":

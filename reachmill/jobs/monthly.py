@@ -179,6 +179,7 @@ def monthly_run(
 
 
 def choose_stages(first: str | None, last: str | None, only: str | None) -> tuple[Stage, ...]:
+    """The stages from ``first`` to ``last``, each of which may be left open, or ``only`` one."""
     names = [stage.name for stage in STAGES]
     for name in (first, last, only):
         if name is not None and name not in names:

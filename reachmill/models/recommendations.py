@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmill.functions.times import midnight
-from reachmill.models.training import report_quality
+from reachmill.models.training import K_MEANS_SOLVER, report_quality
 from reachmill.operators.hot_keys import salt_for_hot
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.ordered import running_sum
@@ -131,11 +131,9 @@ def _circles(history: DataFrame, seed: int, folder: str) -> DataFrame:
     als = ALS(rank=16, maxIter=5, implicitPrefs=True, alpha=5.0, regParam=0.1, seed=seed)
     factors = als.setNumBlocks(blocks).fit(ratings)
     tastes = factors.userFactors.select("id", array_to_vector(F.col("features")).alias("taste"))
-    stages = [
-        Normalizer(inputCol="taste", outputCol="features"),
-        KMeans(k=circles, initMode="random", maxIter=8, seed=seed, predictionCol="circle"),
-    ]
-    grouping = Pipeline(stages=stages).fit(tastes)
+    direction = Normalizer(inputCol="taste", outputCol="features")
+    k_means = KMeans(k=circles, solver=K_MEANS_SOLVER, initMode="random", maxIter=8, seed=seed)
+    grouping = Pipeline(stages=[direction, k_means.setPredictionCol("circle")]).fit(tastes)
     factors.write().overwrite().save(f"{folder}/model/factors")
     grouping.write().overwrite().save(f"{folder}/model/circles")
     placed = grouping.transform(tastes).select("id", "circle")

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reachmill.models.training import K_MEANS_SOLVER
 from reachmill.plans import content
 from reachmill.settings import DEFAULTS, Settings
 from reachmill.sources.parquet_files import replace_table
@@ -54,7 +55,8 @@ def _cluster(readers: DataFrame, segments: int, seed: int) -> DataFrame:
     # Among few points, the usual two seeding steps may find fewer seeds than there are segments.
     seeding = 2 if different > 20 * segments else segments
     k_means = KMeans(
-        k=min(segments, different),
+        k=segments,
+        solver=K_MEANS_SOLVER,
         seed=seed,
         initSteps=seeding,
         maxIter=50,

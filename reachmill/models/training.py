@@ -16,6 +16,9 @@ from reachmill.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+# Spark's other k-means solver fails when equal points leave it with fewer seeds than clusters.
+K_MEANS_SOLVER = "row"
+
 
 def predict_chance(
     training: DataFrame, rows: DataFrame, features: Sequence[str], label: str, folder: str
@@ -101,6 +104,7 @@ def ranking_quality(scored: DataFrame, score: str, label: str) -> dict[str, floa
 
 
 def report_quality(spark: SparkSession, folder: str, quality: dict) -> None:
+    """Logs the figures and saves them as ``quality.json``."""
     Location(spark, f"{folder}/quality.json").write_json(quality)
     log.info("held-out quality of %s: %s", folder, quality)
 

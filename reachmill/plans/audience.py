@@ -51,5 +51,6 @@ def profiles_of(sources: Sources, *attributes: str) -> DataFrame:
 
 
 def audience_of(sources: Sources) -> DataFrame:
+    """The audience straight from the sources."""
     accounts = account_types(sources["user_master"], sources["lookups"])
     return audience(profiles_of(sources, "speciality", "state"), accounts)

@@ -74,6 +74,7 @@ def page_views(
 
 
 def of_known_items(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows whose content type and id name an existing item."""
     return join_skewed(rows, items.select(*ITEM), ITEM, "left_semi")
 
 

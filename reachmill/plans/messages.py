@@ -99,6 +99,7 @@ def leading_receipts(ranked: DataFrame, keys: Names = "temp_id") -> DataFrame:
 
 
 def usable(leading: DataFrame) -> DataFrame:
+    """The leading receipts that are complete; the other messages have no best receipt."""
     return complete(leading, "status", "uid", "channel").drop("standing")
 
 

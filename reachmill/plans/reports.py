@@ -37,6 +37,7 @@ def sent_in(rows: DataFrame, month: Month, settings: Settings) -> DataFrame:
 
 
 def exposure_of_fact(fact: DataFrame) -> DataFrame:
+    """The exposure of fact rows that already exist, such as a saved stage."""
     return fact.groupBy("campaign_id", "uid").agg(
         F.expr("count(*) AS fact_rows"), F.expr("sum(user_clicked) AS clicks")
     )

@@ -89,7 +89,8 @@ def stream_store_outages(
 
     An hour is an outage if only the fallback logged anything, and at least ``min_receipts``.
     Open hours are few, so they live in Spark's state behind a watermark. That expects loads to
-    arrive in the order of their days; the job fails if one came so late that it lost rows.
+    arrive in the order of their days. A run that catches up fails if its last batches lost rows
+    to the watermark; for one that keeps running, watch ``numRowsDroppedByWatermark``.
     """
     folder = f"{output_folder(spark, out)}/store_outages"
     hours = VersionedTable(spark, f"{folder}/hours", _HOURS, "week")
