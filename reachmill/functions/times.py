@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from reachmill.functions import ColumnOrName, as_column
 
 
+def date_literal(day: date) -> Column:
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def midnight(day: date) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{day.isoformat()} 00:00:00'")
 
@@ -76,8 +80,11 @@ def exact_seconds(earlier: ColumnOrName, later: ColumnOrName) -> Column:
 
 
 def as_instant(time: ColumnOrName) -> Column:
-    """The wall-clock time read as UTC, to the second, for watermarks, which need an instant."""
-    return F.timestamp_seconds(whole_seconds(midnight(date(1970, 1, 1)), time))
+    """An instant that keeps step with the wall-clock time, for watermarks, which need one.
+
+    It counts from the calendar's start, because a new watermark drops all that is before 1970.
+    """
+    return F.timestamp_seconds(whole_seconds(midnight(date.min), time))
 
 
 def elapsed(time: ColumnOrName) -> Column:

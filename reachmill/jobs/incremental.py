@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachmill.functions.times import month_start, to_local
+from reachmill.functions.times import date_literal, month_start, to_local
 from reachmill.operators.rows import complete
 from reachmill.period import Month
 from reachmill.settings import DEFAULTS, Settings
@@ -50,7 +50,7 @@ def last_clicks_upsert(
             "short_url_id",
             "uid",
             clicked_at,
-            F.lit(month.start).alias("changed_in"),
+            date_literal(month.start).alias("changed_in"),
             id_bucket("short_url_id").alias("bucket"),
         )
         table.merge(_version(month), clicks, _latest_click)
@@ -70,7 +70,7 @@ def content_reach_incremental(
     readers = VersionedTable(spark, f"{out}/page_readers", _READERS, "load_month")
     reach = VersionedTable(spark, f"{out}/page_reach", _REACH, "load_month")
     for month, load in _pending_loads(activities, reach, through):
-        version, label = _version(month), F.lit(month.start)
+        version, label = _version(month), date_literal(month.start)
         readers.append(version, _readers_of(load, readers.read()).withColumn("load_month", label))
         totals = _totals_after(readers.read([month.start]), reach.read())
         reach.append(version, totals.withColumn("load_month", label))
@@ -87,8 +87,8 @@ def _pending_loads(
         events = events.where(f"loaded_on >= DATE '{Month(*divmod(table.version, 100)).end}'")
     starts = complete(events, "loaded_on").select(month_start("loaded_on")).distinct().collect()
     for month in sorted(Month.of(start) for (start,) in starts):
-        in_month = f"loaded_on >= DATE '{month.start}' AND loaded_on < DATE '{month.end}'"
-        yield month, events.where(in_month)
+        first_day = date_literal(month.start)
+        yield month, events.where(F.col("loaded_on").between(first_day, F.last_day(first_day)))
         log.info("applied the load of %s to %s", month, table.path)
 
 

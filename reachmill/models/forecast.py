@@ -34,10 +34,12 @@ def daily_reads_forecast(
     folder = f"{output_folder(spark, out)}/daily_reads_forecast/{month}"
     reads = content.reads(sources["user_activities"], sources["content_items"])
     specialists = complete(audience.profiles_of(sources, "speciality"), "speciality")
+    day = F.to_date("occurred_at").alias("day")
+    per_user = complete(reads, "occurred_at").groupBy("uid", "content_type", day).count()
     daily = (
-        join_skewed(complete(reads, "occurred_at"), specialists, "uid")
-        .groupBy("speciality", "content_type", F.to_date("occurred_at").alias("day"))
-        .agg(F.expr("count(*) AS reads"))
+        join_skewed(per_user, specialists, "uid")
+        .groupBy("speciality", "content_type", "day")
+        .agg(F.expr("sum(count) AS reads"))
     )
     saved = replace_table(forecast(daily, month.end, days), f"{folder}/forecast")
     errors = saved.selectExpr(

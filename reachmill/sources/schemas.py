@@ -39,6 +39,13 @@ SOURCE_SCHEMAS = {
         occurred_at timestamp_ntz, loaded_on date""",
 }
 
+# The columns of a stacked table that only some of its parts have.
+OPTIONAL_IN_PARTS = {
+    "lookups": {"content", "email_subject"},
+    "content_items": {"body", "category_id", "category_text"},
+    "content_terms": {"tag_status"},
+}
+
 _CAMPAIGN_NAMES = """
     campaign_id bigint, name string, campaign_utmsource string, department_name string,
     service_name string, campaign_content_id bigint, campaign_type string, channel_name string"""

@@ -13,7 +13,7 @@ from reachmill.operators.joins import join_skewed
 from reachmill.operators.rows import stack
 from reachmill.sources.database import DatabaseQuery
 from reachmill.sources.files import Location
-from reachmill.sources.schemas import SOURCE_SCHEMAS, column_types
+from reachmill.sources.schemas import OPTIONAL_IN_PARTS, SOURCE_SCHEMAS, column_types
 
 Part = DataFrame | DatabaseQuery
 
@@ -23,7 +23,7 @@ class Sources:
 
     A table is the Parquet file or folder ``<folder>/<name>.parquet``, unless ``bound`` gives a
     DataFrame or database query for it. Several of those are stacked, which is how a primary and
-    a fallback store on different servers become one table.
+    a fallback store on different servers, or the tables of several content types, become one.
     """
 
     def __init__(
@@ -91,14 +91,11 @@ class Sources:
 
     def _stack(self, name: str, keys: DataFrame | None = None) -> DataFrame:
         bound = self._bound[name]
-        declared = column_types(SOURCE_SCHEMAS[name])
-        casts = [f"CAST({column} AS {kind}) AS {column}" for column, kind in declared.items()]
-        frames = []
-        for part in bound if isinstance(bound, Sequence) else [bound]:
-            frame = part.read(self.spark, keys) if isinstance(part, DatabaseQuery) else part
-            require_columns(name, frame.columns, declared)
-            frames.append(frame.selectExpr(*casts))
-        return stack(frames)
+        frames = (
+            part.read(self.spark, keys) if isinstance(part, DatabaseQuery) else part
+            for part in (bound if isinstance(bound, Sequence) else [bound])
+        )
+        return stack(_conform(frame, name) for frame in frames)
 
 
 SourceLike = Sources | str | os.PathLike
@@ -108,3 +105,12 @@ def require_columns(table: str, found: Iterable[str], needed: Iterable[str]) ->
     present = {column.lower() for column in found}
     if missing := [column for column in needed if column.lower() not in present]:
         raise SourceError(f"{table} lacks the columns {', '.join(missing)}")
+
+
+def _conform(part: DataFrame, table: str) -> DataFrame:
+    """One part of a source table, cast to the declared schema."""
+    declared = column_types(SOURCE_SCHEMAS[table])
+    absent = OPTIONAL_IN_PARTS.get(table, set()) - {column.lower() for column in part.columns}
+    require_columns(table, [*part.columns, *absent], declared)
+    values = {column: "NULL" if column in absent else column for column in declared}
+    return part.selectExpr(*(f"CAST({values[c]} AS {kind}) AS {c}" for c, kind in declared.items()))

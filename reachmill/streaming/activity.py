@@ -58,7 +58,9 @@ def stream_trending_content(
     def apply(batch: DataFrame, batch_id: int) -> None:
         views = complete(content.page_views(batch, carried=["loaded_on"]), "occurred_at")
         timely = on_time("occurred_at")
-        per_day = views.groupBy(F.to_date("occurred_at").alias("day"), *content.ITEM).agg(
+        # Late reads are filed under their load day, so that they do not reopen old weeks.
+        day = F.when(timely, F.to_date("occurred_at")).otherwise(F.col("loaded_on"))
+        per_day = views.groupBy(day.alias("day"), *content.ITEM).agg(
             F.count_if(timely).alias("views"), F.count_if(~timely).alias("late")
         )
         counts = content.of_known_items(per_day, items)

@@ -86,6 +86,18 @@ def test_bound_parts_are_stacked_and_key_ranges_reach_the_database(spark, databa
     assert sources.matching("user_master", keys.limit(0)).isEmpty()
 
 
+def test_content_tables_of_different_shapes_are_stacked(spark):
+    common = "1 AS content_id, 'title' AS title, DATE '2024-05-01' AS published_at, 3 AS status"
+    articles = spark.sql(f"SELECT {common}, 1 AS content_type, 'text' AS body, 4 AS category_id")
+    papers = spark.sql(f"SELECT {common}, 6 AS content_type, 'author' AS category_text")
+    assert rows(Sources(spark, bound={"content_items": [articles, papers]})["content_items"]) == [
+        (1, 1, "title", "text", 4, None, at("2024-05-01"), 3),
+        (1, 6, "title", None, None, "author", at("2024-05-01"), 3),
+    ]
+    with pytest.raises(SourceError, match="lacks the columns title"):
+        Sources(spark, bound={"content_items": [articles, papers.drop("title")]})["content_items"]
+
+
 def test_secrets_are_not_shown():
     # These credentials are made up for the test.
     database = Database("jdbc:x://host?token=secret", "secret", "secret", {"key": "secret"})
