@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmill.functions.times import interval, time_slice, to_local, whole_seconds
+from reachmill.operators.hot_keys import has_hot_key
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.ordered import SLICE_WIDTH, asof_join, previous_value, running_sum
 from reachmill.operators.rows import complete, first_per_key, small_table, stack
@@ -102,8 +103,9 @@ def campaign_read_lift(
 ) -> DataFrame:
     """How much a campaign's recipients read its item in the weeks before and after the send."""
     plan = MonthPlan(spark, source, month, settings)
-    promoted = content.with_item_key(plan.sent_messages)
-    sent = content.of_known_items(promoted, plan.sources["content_items"])
+    keyed = content.with_item_key(plan.named_campaigns)
+    promoting = content.of_known_items(keyed, plan.sources["content_items"])
+    sent = content.with_item_key(plan.sent_by(promoting))
     return read_lift(sent, content.page_views(plan.sources["user_activities"]))
 
 
@@ -130,8 +132,9 @@ def reads_around(recipients: DataFrame, views: DataFrame) -> DataFrame:
     """
     reader = ["uid", *content.ITEM]
     addressed = recipients.select(*reader).distinct()
+    timed, hot = complete(views, "occurred_at"), has_hot_key(views, reader)
     reads = materialize(
-        join_skewed(complete(views, "occurred_at"), addressed, reader, "left_semi").distinct()
+        join_skewed(timed, addressed, reader, "left_semi", hot, by="occurred_at").distinct()
     )
     sent_at, span = F.col("sent_at"), interval(RESPONSE_SPAN)
     marks = F.posexplode(F.array(sent_at - span, sent_at, sent_at + span))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reachmill.functions.rates import wilson_interval
 from reachmill.functions.text import NOT_FOUND
 from reachmill.functions.times import month_start, within
+from reachmill.operators.hot_keys import Hot
 from reachmill.operators.joins import join_skewed, with_names
 from reachmill.operators.ordered import trailing_sum
 from reachmill.period import DEFAULT_MONTH, MonthLike
@@ -119,13 +120,15 @@ def engagement_rollup(
     """The month's engagement by zone, state and speciality, with subtotals and a grand total."""
     plan = MonthPlan(spark, source, month, settings)
     sent = plan.outcomes_of(plan.window.where(within("final_datetime", *plan.month.bounds)))
-    return regional_rollup(sent, audience.profiles_of(plan.sources, "zone", "state", "speciality"))
+    profiles = audience.profiles_of(plan.sources, "zone", "state", "speciality")
+    return regional_rollup(sent, profiles, plan.hot_users)
 
 
-def regional_rollup(outcomes: DataFrame, profiles: DataFrame) -> DataFrame:
+def regional_rollup(outcomes: DataFrame, profiles: DataFrame, hot_users: Hot = None) -> DataFrame:
     """A user belongs to one finest group, so user counts add up; only campaigns do not."""
     levels = ["zone", "state", "speciality"]
-    located = join_skewed(outcomes, profiles, "uid", "left").fillna(NOT_FOUND, levels)
+    profiled = join_skewed(outcomes, profiles, "uid", "left", hot_users, by="temp_id")
+    located = profiled.fillna(NOT_FOUND, levels)
     sets = [[*levels, "uid"], [*levels, "campaign_id"]]
     users_and_campaigns = located.groupingSets(sets, *levels, "uid", "campaign_id").agg(
         F.expr("count(*) AS sent"), F.expr("sum(clicked) AS clicks")
@@ -235,13 +238,16 @@ def speciality_targeting(
     aims = join_skewed(
         promoted, content.of_known_items(meant_for, sources["content_items"]), content.ITEM
     )
-    return targeting(plan.message_outcomes, audience.profiles_of(sources, "speciality"), aims)
+    profiles = audience.profiles_of(sources, "speciality")
+    return targeting(plan.message_outcomes, profiles, aims, plan.hot_users)
 
 
-def targeting(outcomes: DataFrame, profiles: DataFrame, aims: DataFrame) -> DataFrame:
+def targeting(
+    outcomes: DataFrame, profiles: DataFrame, aims: DataFrame, hot_users: Hot = None
+) -> DataFrame:
     """``aims`` has each campaign's intended ``specialities`` as an array of names."""
     return (
-        join_skewed(outcomes, profiles, "uid", "left")
+        join_skewed(outcomes, profiles, "uid", "left", hot_users, by="temp_id")
         .groupBy("campaign_id", "speciality")
         .agg(F.expr("count(*) AS messages"), F.expr("sum(clicked) AS clicked"))
         .join(aims.select("campaign_id", "specialities"), "campaign_id")

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from reachmill.functions.times import midnight, months_apart, within
 from reachmill.operators.graphs import page_rank
-from reachmill.operators.hot_keys import without_hot_copies
+from reachmill.operators.hot_keys import has_hot_key, without_hot_copies
 from reachmill.operators.joins import join_skewed, with_names
 from reachmill.operators.ordered import close_successions
 from reachmill.operators.rows import complete, top_per_group
 from reachmill.period import DEFAULT_MONTH, Month, MonthLike
 from reachmill.plans import audience, campaigns
-from reachmill.plans.content import ITEM, of_known_items, page_views, reads, with_item_key
+from reachmill.plans.content import ITEM, of_known_items, page_views, with_item_key
 from reachmill.sources.tables import SourceLike, Sources
 from reachmill.sources.workspace import materialize
 
@@ -112,10 +112,11 @@ def content_rank(spark: SparkSession, source: SourceLike, iterations: int = 20)
     return ranks.withColumnRenamed("weight_in", "moves_in")
 
 
-def count_moves(item_reads: DataFrame) -> DataFrame:
+def count_moves(views: DataFrame, items: DataFrame) -> DataFrame:
     """Per pair of different items, how often a user read the second right after the first."""
-    timed = without_hot_copies(complete(item_reads, "occurred_at"), "uid")
-    steps = close_successions(timed, "uid", "occurred_at", ITEM, MOVE_GAP).selectExpr(
+    timed = without_hot_copies(complete(views, "occurred_at"), "uid")
+    reads = of_known_items(timed, items, has_hot_key(views, ITEM), by=["uid", "occurred_at"])
+    steps = close_successions(reads, "uid", "occurred_at", ITEM, MOVE_GAP).selectExpr(
         "previous_content_type AS content_type",
         "previous_content_id AS content_id",
         "content_type AS next_type",
@@ -126,7 +127,7 @@ def count_moves(item_reads: DataFrame) -> DataFrame:
 
 
 def _moves_of(sources: Sources) -> DataFrame:
-    return count_moves(reads(sources["user_activities"], sources["content_items"]))
+    return count_moves(page_views(sources["user_activities"]), sources["content_items"])
 
 
 def _views_in(sources: Sources, month: Month) -> DataFrame:

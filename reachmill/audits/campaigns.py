@@ -28,10 +28,11 @@ def campaign_drop_reasons(
     in_month = within("final_datetime", *plan.month.bounds)
     covered = plan.window.where(in_month)
     owned = plan.owned_by(covered)
-    filled = messages.stored_messages(plan.sources["notification_temp"]).select("transaction_id")
+    stored = messages.stored_messages(plan.sources["notification_temp"], plan.hot_transactions)
+    filled = stored.select("transaction_id").distinct()
 
     def having_messages(listing: DataFrame) -> DataFrame:
-        return join_skewed(listing, filled.distinct(), "transaction_id", "left_semi")
+        return join_skewed(listing, filled, "transaction_id", "left_semi")
 
     sent = plan.all_campaigns.where(in_month)
     finalised = campaigns.finalised_this_year(plan.month).alias("finalised")

@@ -26,8 +26,9 @@ def link_visitor_mix(
     Many visits by others mean that the link was forwarded; the reports do not count them.
     """
     plan = MonthPlan(spark, source, month, settings)
-    addressed = plan.sent_messages.select("campaign_utmsource", "uid").distinct()
-    recipients = join_skewed(addressed, plan.distinct_links, "campaign_utmsource")
+    addressed = plan.deliveries_of(plan.owned_transactions)
+    links = plan.links_of(plan.window)
+    recipients = join_skewed(addressed, links, "campaign_id", hot=plan.hot_campaigns, by="temp_id")
     return visitor_mix(recipients, plan.sources["short_url_visits"])
 
 

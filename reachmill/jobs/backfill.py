@@ -69,5 +69,5 @@ def age_reports(sources: Sources, months: list[Month], settings: Settings) -> Da
     reported = plan.scope(dated, "publication_date", "target")
     keys = ["campaign_id", "target"]
     owned = join_skewed(transactions.owners(listed, "target"), reported, keys, "left_semi")
-    specialities = audience.profiles_of(sources, "speciality")
-    return reports.age_report(reported, plan.exposure_of(reported, owned), specialities)
+    exposure, users = plan.exposure_of(reported, owned), audience.profiles_of(sources, "speciality")
+    return reports.age_report(reported, exposure, users, plan.hot_campaigns)

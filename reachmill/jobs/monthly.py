@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reachmill.errors import SettingsError
 from reachmill.jobs.deliverables import hand_over, require_reports
 from reachmill.jobs.outputs import REPORTS, save_stage
+from reachmill.operators.hot_keys import has_hot_key
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.rows import stack
 from reachmill.period import DEFAULT_MONTH, MonthLike
@@ -39,7 +40,8 @@ def _campaign_links(plan: MonthPlan, base: DataFrame) -> DataFrame:
 def _resolve_messages(plan: MonthPlan, base: DataFrame) -> DataFrame:
     if plan.settings.strict_transaction_lists:
         transactions.require_well_formed(base)
-    return messages.resolve(transactions.listed(base), plan.sources["notification_temp"])
+    stored = plan.sources["notification_temp"]
+    return messages.resolve(transactions.listed(base), stored, plan.hot_transactions)
 
 
 def _delivery_log(plan: MonthPlan, resolved: DataFrame) -> DataFrame:
@@ -67,9 +69,10 @@ def _click_fact(
     last_clicks: DataFrame,
 ) -> DataFrame:
     listings = transactions.count_listings(transactions.listed(base))
-    owned = join_skewed(keys, listings, ["campaign_id", "transaction_id"])
+    hot = has_hot_key(keys, "campaign_id")
+    owned = join_skewed(keys, listings, ["campaign_id", "transaction_id"], hot=hot, by="temp_id")
     deliveries = owned.join(best.select("temp_id", "status", "uid", "channel"), "temp_id")
-    return clicks.click_fact(campaign_links, deliveries, last_clicks)
+    return clicks.click_fact(campaign_links, deliveries, last_clicks, hot)
 
 
 def _click_rate_summary(
@@ -85,13 +88,15 @@ def _age_report(
     plan: MonthPlan, base: DataFrame, fact: DataFrame, catalog: DataFrame, profiles: DataFrame
 ) -> DataFrame:
     users = profiles.withColumnRenamed("user_master_id", "uid")
-    return reports.age_report(_reported(plan, base, catalog), _exposure(plan, fact), users)
+    hot = has_hot_key(fact, "campaign_id")
+    return reports.age_report(_reported(plan, base, catalog), _exposure(plan, fact), users, hot)
 
 
 def _template_report(
     plan: MonthPlan, base: DataFrame, fact: DataFrame, catalog: DataFrame
 ) -> DataFrame:
-    return reports.template_report(_reported(plan, base, catalog), _exposure(plan, fact))
+    hot = has_hot_key(fact, "campaign_id")
+    return reports.template_report(_reported(plan, base, catalog), _exposure(plan, fact), hot)
 
 
 def _exposure(plan: MonthPlan, fact: DataFrame) -> DataFrame:

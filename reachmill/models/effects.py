@@ -106,7 +106,7 @@ def campaign_uplift(
     plan = MonthPlan(spark, source, month, settings)
     folder = f"{output_folder(spark, out)}/campaign_uplift/{plan.month}"
     views = content.page_views(plan.sources["user_activities"])
-    trials = materialize(_trials(plan.sent_messages, plan.sources["content_items"], views))
+    trials = materialize(_trials(plan, views))
     start = midnight(plan.month.start)
     estimates = estimate_uplift(
         plan.audience,
@@ -165,14 +165,14 @@ def estimate_uplift(users: DataFrame, trials: DataFrame, views: DataFrame) -> Da
     )
 
 
-def _trials(sent: DataFrame, items: DataFrame, views: DataFrame) -> DataFrame:
+def _trials(plan: MonthPlan, views: DataFrame) -> DataFrame:
     """Per campaign and reached user, whether they read its item before and after the send."""
-    arrived = content.with_item_key(sent.where(f"uid != 0 AND {NOT_REJECTED}"))
-    dated = join_skewed(arrived, items.select(*content.ITEM, "published_at"), content.ITEM)
-    available = dated.where(F.col("published_at") + interval(RESPONSE_SPAN) <= F.col("sent_at"))
-    recipients = materialize(
-        available.select("campaign_id", "uid", "sent_at", *content.ITEM).distinct()
-    )
+    dates = plan.sources["content_items"].select(*content.ITEM, "published_at")
+    dated = join_skewed(content.with_item_key(plan.named_campaigns), dates, content.ITEM)
+    was_out = F.col("published_at") + interval(RESPONSE_SPAN) <= F.col("final_datetime")
+    arrived = plan.sent_by(dated.where(was_out)).where(f"uid != 0 AND {NOT_REJECTED}")
+    keyed = content.with_item_key(arrived).select("campaign_id", "uid", "sent_at", *content.ITEM)
+    recipients = materialize(keyed.distinct())
     around = reads_around(recipients, views)
     return recipients.join(around, ["campaign_id", "uid"], "left").selectExpr(
         "uid",

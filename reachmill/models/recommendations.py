@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reachmill.functions.times import midnight
 from reachmill.models.training import K_MEANS_SOLVER, report_quality
-from reachmill.operators.hot_keys import salt_for_hot
+from reachmill.operators.hot_keys import has_hot_key, salt
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.ordered import running_sum
 from reachmill.operators.rows import complete, top_per_group
@@ -52,12 +52,12 @@ def content_recommendations(
     folder = f"{output_folder(spark, out)}/content_recommendations/{month}"
     earlier = F.col("occurred_at") < midnight(month.start)
     days_ago = F.datediff(F.lit(month.start), F.max(F.when(earlier, F.to_date("occurred_at"))))
-    per_pair = (
-        complete(page_views(sources["user_activities"]), "occurred_at")
-        .groupBy("uid", *ITEM)
-        .agg(days_ago.alias("days_ago"), F.bool_or(~earlier).alias("read_later"))
+    views = complete(page_views(sources["user_activities"]), "occurred_at")
+    per_pair = views.groupBy("uid", *ITEM).agg(
+        days_ago.alias("days_ago"), F.bool_or(~earlier).alias("read_later")
     )
-    pairs = materialize(of_known_items(per_pair, sources["content_items"]))
+    hot = has_hot_key(views, ITEM)
+    pairs = materialize(of_known_items(per_pair, sources["content_items"], hot, by="uid"))
     history = complete(pairs, "days_ago")
 
     readers = replace_table(_circles(history, seed, folder), f"{folder}/model/readers")
@@ -72,7 +72,7 @@ def reading_lists(history: DataFrame, readers: DataFrame) -> DataFrame:
     """Every item that a circle has read, with its ``points`` and its ``rank`` from 1."""
     points = F.expr(f"sum(ceil(16 * pow(0.5, days_ago / {HALF_LIFE_DAYS}))) AS points")
     totals = materialize(
-        join_skewed(history, readers, "uid")
+        join_skewed(history, readers, "uid", hot=has_hot_key(history, "uid"), by=ITEM)
         .withColumn("circle", F.expr(f"explode(array(circle, {EVERYONE}))"))
         .groupBy("circle", *ITEM)
         .agg(points)
@@ -123,8 +123,8 @@ def _circles(history: DataFrame, seed: int, folder: str) -> DataFrame:
     # ALS gathers all ratings of a user or an item in one task, so hot ones enter it as many
     # smaller ones. It takes 32-bit ids; readers whose hashes collide merely share a circle.
     ratings = history.select(
-        F.hash("uid", salt_for_hot(history, "uid", by=ITEM)).alias("user"),
-        F.hash(*ITEM, salt_for_hot(history, ITEM, by="uid")).alias("item"),
+        F.hash("uid", salt(has_hot_key(history, "uid"), by=ITEM)).alias("user"),
+        F.hash(*ITEM, salt(has_hot_key(history, ITEM), by="uid")).alias("item"),
         F.expr("1.0F AS rating"),
     )
     blocks = max(history.sparkSession.sparkContext.defaultParallelism, reads // _READS_PER_BLOCK)

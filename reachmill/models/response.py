@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reachmill.functions.times import midnight, month_start, months_apart, to_local, week_start
 from reachmill.models.training import predict_chance, ranking_quality, report_quality
+from reachmill.operators.hot_keys import has_hot_key
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.rows import complete, stack
 from reachmill.period import DEFAULT_MONTH, Month, MonthLike
@@ -84,8 +85,9 @@ def click_features(plan: MonthPlan) -> DataFrame:
         months_apart("published_at", "final_datetime").alias("age"),
     )
 
-    rows = join_skewed(outcomes, habits, ["uid", "period"])
-    rows = join_skewed(join_skewed(rows, plan.audience, "uid", "left"), campaigns, "campaign_id")
+    rows = join_skewed(outcomes, habits, ["uid", "period"], hot=plan.hot_users, by="temp_id")
+    rows = join_skewed(rows, plan.audience, "uid", "left", plan.hot_users, by="temp_id")
+    rows = join_skewed(rows, campaigns, "campaign_id", hot=plan.hot_campaigns, by="temp_id")
     derived = {
         "content_age": F.expr("width_bucket(age, 0, 12, 4)"),
         "on_target": F.expr("CAST(array_contains(specialities, speciality) AS string)"),
@@ -133,8 +135,9 @@ def rejection_features(logs: DataFrame, month: Month) -> DataFrame:
     events = attempts.selectExpr(*address, "period", "1 AS tries", "rejected AS failures")
     history = earlier_totals(events, address, ["tries", "failures"])
     record = F.expr("concat(least(tries, 4), '/', 4 * failures div greatest(tries, 1))")
-    rows = join_skewed(attempts, history, [*address, "period"]).withColumn("record", record)
-    return materialize(rows.drop("tries", "failures", "period"))
+    hot = has_hot_key(attempts, address)
+    rows = join_skewed(attempts, history, [*address, "period"], hot=hot, by="temp_id")
+    return materialize(rows.withColumn("record", record).drop("tries", "failures", "period"))
 
 
 def earlier_totals(events: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmill.models.training import predict_class, report_quality
+from reachmill.operators.hot_keys import has_hot_key
 from reachmill.operators.joins import join_skewed, lookup_names
 from reachmill.operators.rows import complete
 from reachmill.plans import audience, content
@@ -85,12 +86,13 @@ def _reading_habits(sources: Sources) -> DataFrame:
     names = sorted({row.name for row in known.collect()})
     meant_for = content.speciality_sets(sources["content_terms"], sources["lookups"])
     items = sources["content_items"].select(*content.ITEM).join(meant_for, content.ITEM, "left")
-    read = content.page_views(sources["user_activities"]).select(*content.ITEM, "uid").distinct()
+    views = content.page_views(sources["user_activities"])
+    read, hot = views.select(*content.ITEM, "uid").distinct(), has_hot_key(views, content.ITEM)
     tests = [*(F.array_contains("specialities", name) for name in names), F.isnull("specialities")]
     flags = {f"flag_{place}": test for place, test in enumerate(tests)}
     flagged = items.withColumns(flags).drop("specialities")
     features = array_to_vector(F.array(*map(F.count_if, flags))).alias("features")
-    return join_skewed(read, flagged, content.ITEM).groupBy("uid").agg(features)
+    return join_skewed(read, flagged, content.ITEM, hot=hot, by="uid").groupBy("uid").agg(features)
 
 
 def _held_out(id_column: str) -> Column:

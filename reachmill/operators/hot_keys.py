@@ -1,45 +1,61 @@
-"""Telling the few keys that are too large for one task from the many that are not."""
+"""Telling the few keys that are too large for one task from the many that are not.
+
+What is found here only chooses how a key is processed. It never changes a result.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachmill.operators import Names, as_names
 
+# A condition on key columns, by name, that holds for the hot keys; None if no key is hot.
+Hot = Column | None
+
 # The session setting for the number of rows from which a key is split, and its default.
 HOT_KEY_ROWS = "spark.reachmill.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
 
+# The parts that salting divides a hot key into.
+SALTS = 256
+
 # Any key beyond the largest thousand holds under a thousandth of the rows.
 _MOST_HOT_KEYS = 1_000
 _SAMPLED_PER_HOT_KEY = 100
 
+# A table of under this many bytes per row of a hot key is small enough for one task as a whole.
+_BYTES_PER_ROW = 64
 
-def has_hot_key(rows: DataFrame, keys: Names) -> Column | None:
-    """A condition that holds for the rows of hot keys, or None if no key is hot.
 
-    Key sizes are estimated in one extra pass over ``rows``, so materialize them first if they
-    are costly. The estimate only chooses how a key is processed; it never changes a result.
+def has_hot_key(rows: DataFrame, keys: Names) -> Hot:
+    """Finds the hot keys of a large table from a sample of its key columns.
+
+    That is one more pass over ``rows``, so they should be a table or a filter of one.
     """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / limit)
+    if _estimated_bytes(rows) < limit * _BYTES_PER_ROW:
+        return None
+    keys, fraction = as_names(keys), min(1.0, _SAMPLED_PER_HOT_KEY / limit)
+    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    return as_hot(sizes.where(f"count >= {limit * fraction}").orderBy(F.desc("count")), keys)
+
+
+def as_hot(few_rows: DataFrame, keys: Names) -> Hot:
+    """Declares the keys of these rows hot, as when they are known to own other hot keys."""
     digest = f"xxhash64({', '.join(as_names(keys))})"
-    sizes = rows.selectExpr(f"{digest} AS key").sample(fraction, seed=0).groupBy("key").count()
-    largest = sizes.where(f"count >= {limit * fraction}").orderBy(F.desc("count"))
-    hot = [f"{key}L" for key, _ in largest.take(_MOST_HOT_KEYS)]
-    return F.expr(f"{digest} IN ({', '.join(hot)})") if hot else None
+    found = [f"{value}L" for (value,) in few_rows.selectExpr(digest).take(_MOST_HOT_KEYS)]
+    return F.expr(f"{digest} IN ({', '.join(found)})") if found else None
 
 
-def split_hot(rows: DataFrame, keys: Names) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of hot keys if there are any."""
-    is_hot = has_hot_key(rows, keys)
-    return (rows, None) if is_hot is None else (rows.where(~is_hot), rows.where(is_hot))
+def salt(hot: Hot, by: Names) -> Column:
+    """A number that divides each hot key evenly by other columns, and is 0 for all other keys."""
+    part = F.pmod(F.hash(*as_names(by)), F.lit(SALTS))
+    return F.lit(0) if hot is None else F.when(hot, part).otherwise(0)
 
 
-def salt_for_hot(rows: DataFrame, keys: Names, by: Names, parts: int = 1024) -> Column:
-    """A number that divides each hot key into ``parts`` by other columns, and is 0 elsewhere."""
-    is_hot = has_hot_key(rows, keys)
-    salt = F.pmod(F.hash(*as_names(by)), F.lit(parts))
-    return F.lit(0) if is_hot is None else F.when(is_hot, salt).otherwise(0)
+def split_hot(rows: DataFrame, keys: Names) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of hot keys if there are any."""
+    hot = has_hot_key(rows, keys)
+    return (rows, None) if hot is None else (rows.where(~hot), rows.where(hot))
 
 
 def without_hot_copies(rows: DataFrame, keys: Names) -> DataFrame:
@@ -50,3 +66,7 @@ def without_hot_copies(rows: DataFrame, keys: Names) -> DataFrame:
     """
     ordinary, hot = split_hot(rows, keys)
     return ordinary if hot is None else ordinary.unionByName(hot.distinct())
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))

@@ -6,18 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachmill.operators import Names, as_names
+from reachmill.operators.hot_keys import SALTS, Hot, salt
 
 
-def join_skewed(many: DataFrame, few: DataFrame, on: Names, how: str = "inner") -> DataFrame:
-    """An equi-join in which one key may hold a large share of ``many``.
+def join_skewed(
+    many: DataFrame, few: DataFrame, on: Names, how: str = "inner", hot: Hot = None, by: Names = ()
+) -> DataFrame:
+    """An inner, left, semi or anti equi-join in which one key may hold much of ``many``.
+
+    The keys that are known to be ``hot`` are salted: their rows in ``many`` are spread by the
+    columns ``by``, and only their rows in ``few`` are copied to every part.
 
-    Adaptive execution splits a hot key's partition over many tasks, but only if both sides come
-    straight from a shuffle of their own and nothing after the join counts on its partitioning.
-    An aggregation on the same key, on either side or afterwards, silently rules that out. Here
-    the key is computed anew around the join, so the split is always possible. A side that is
-    small enough is still broadcast, at no extra cost.
+    Any other large key is left to adaptive execution. That splits a partition only if both sides
+    come straight from a shuffle of their own and nothing after the join counts on its
+    partitioning, which an aggregation on the same key silently rules out. So the key is computed
+    anew around the join. A side that is small enough is still broadcast, at no extra cost.
     """
     on = as_names(on)
+    if hot is not None:
+        every_part = F.explode(F.sequence(F.lit(0), F.when(hot, SALTS - 1).otherwise(0)))
+        spread = many.withColumn("_salt", salt(hot, by))
+        copied = few.withColumn("_salt", every_part)
+        return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+
     same_value = F.expr(f"coalesce(`{on[0]}`, `{on[0]}`)")
 
     def detached(frame: DataFrame) -> DataFrame:

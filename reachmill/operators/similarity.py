@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reachmill.operators.hot_keys import has_hot_key
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.rows import stack
 from reachmill.sources.workspace import materialize
@@ -102,7 +103,8 @@ def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
 
 def _overlaps(candidates: DataFrame, rows: DataFrame) -> DataFrame:
     """Looks up each member of a pair's smaller set in the larger."""
-    probes = join_skewed(rows.toDF("small", "member"), candidates, "small")
+    held = rows.toDF("small", "member")
+    probes = join_skewed(held, candidates, "small", hot=has_hot_key(held, "small"), by="member")
     found = join_skewed(probes, rows.toDF("large", "member"), ["large", "member"], "left_semi")
     return (
         found.groupBy(*candidates.columns)

@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reachmill.operators.hot_keys import Hot
 from reachmill.operators.joins import join_skewed
 
 # The values of a two-store table's ``store`` column.
 PRIMARY, FALLBACK = "primary", "fallback"
 
 
-def prefer_primary(rows: DataFrame, key: str, intact: Column | None = None) -> DataFrame:
+def prefer_primary(
+    rows: DataFrame, key: str, intact: Column | None = None, hot: Hot = None
+) -> DataFrame:
     """All primary rows, and the fallback rows of the keys that the primary does not settle.
 
     The primary settles a key if it has rows for it and, where ``intact`` is given, all of them
@@ -21,5 +24,5 @@ def prefer_primary(rows: DataFrame, key: str, intact: Column | None = None) -> D
     else:
         verdicts = primary.groupBy(key).agg(F.bool_and(intact).alias("intact"))
         settled = verdicts.where("intact").select(key)
-    recovered = join_skewed(rows.where(f"store = '{FALLBACK}'"), settled, key, "left_anti")
-    return primary.unionByName(recovered)
+    fallback = rows.where(f"store = '{FALLBACK}'")
+    return primary.unionByName(join_skewed(fallback, settled, key, "left_anti", hot, rows.columns))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachmill.functions.times import time_of_day, to_local
+from reachmill.operators.hot_keys import Hot, has_hot_key
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.rows import complete, repeat_rows
 from reachmill.plans.links import links_per_source
@@ -38,21 +39,26 @@ def last_clicks(visits: DataFrame, links: DataFrame, settings: Settings) -> Data
     """The latest visits to the given links."""
     wanted = links.selectExpr("shorturl_id AS short_url_id").distinct()
     latest = latest_visits(complete(visits, "short_url_id"), settings)
-    return join_skewed(latest, wanted, "short_url_id", "left_semi")
+    hot = has_hot_key(visits, "short_url_id")
+    return join_skewed(latest, wanted, "short_url_id", "left_semi", hot, by="uid")
 
 
-def link_clicks(deliveries: DataFrame, pairs: DataFrame, clicks: DataFrame) -> DataFrame:
+def link_clicks(
+    deliveries: DataFrame, pairs: DataFrame, clicks: DataFrame, hot_campaigns: Hot = None
+) -> DataFrame:
     """Each delivery with each link of its campaign and the recipient's last click on it.
 
     ``pairs`` has one row per campaign and link. A click counts whenever it happened.
     """
-    sent = join_skewed(deliveries, pairs, "campaign_id")
+    sent = join_skewed(deliveries, pairs, "campaign_id", hot=hot_campaigns, by="temp_id")
     clicks = clicks.withColumnRenamed("short_url_id", "shorturl_id")
     matched = join_skewed(sent, clicks, ["shorturl_id", "uid"], "left")
     return matched.withColumn("user_clicked", F.expr("CAST(click_date IS NOT NULL AS bigint)"))
 
 
-def click_fact(campaign_links: DataFrame, deliveries: DataFrame, clicks: DataFrame) -> DataFrame:
+def click_fact(
+    campaign_links: DataFrame, deliveries: DataFrame, clicks: DataFrame, hot_campaigns: Hot = None
+) -> DataFrame:
     """Every link row of a campaign with every message it owns, once per listing.
 
     Clicks are matched on ids alone. Names and template texts join last, so they never pass
@@ -60,7 +66,8 @@ def click_fact(campaign_links: DataFrame, deliveries: DataFrame, clicks: DataFra
     """
     pairs = campaign_links.select("campaign_id", "shorturl_id").distinct()
     texts = campaign_links.drop("transaction_id")
-    fact = join_skewed(link_clicks(deliveries, pairs, clicks), texts, pairs.columns)
+    rows = link_clicks(deliveries, pairs, clicks, hot_campaigns)
+    fact = join_skewed(rows, texts, pairs.columns, hot=hot_campaigns, by="temp_id")
     return repeat_rows(fact, "listings").select(*stage_columns("click_fact"))
 
 
@@ -76,9 +83,10 @@ def with_clicked_rows(messages: DataFrame, links: DataFrame, visits: DataFrame)
     per source, so neither messages nor campaigns are ever multiplied by links.
     """
     visited = complete(visits, "short_url_id", "uid", "visited_at")
-    visitors = visited.selectExpr("short_url_id AS shorturl_id", "uid").distinct()
+    visitors = visited.selectExpr("short_url_id AS shorturl_id", "uid")
+    hot = has_hot_key(visitors, "shorturl_id")
     clicked = (
-        join_skewed(visitors, links, "shorturl_id")
+        join_skewed(visitors.distinct(), links, "shorturl_id", hot=hot, by="uid")
         .groupBy("uid", "campaign_utmsource")
         .agg(F.expr("sum(copies) AS clicked_rows"))
     )

@@ -12,6 +12,8 @@ from reachmill.content_types import ALL_TYPES, ContentType
 from reachmill.functions.codes import translate
 from reachmill.functions.text import NOT_FOUND, or_default
 from reachmill.functions.times import timestamp_text
+from reachmill.operators import Names
+from reachmill.operators.hot_keys import Hot, has_hot_key
 from reachmill.operators.joins import join_skewed, lookup_names
 from reachmill.operators.rows import complete
 from reachmill.sources.schemas import stage_columns
@@ -73,14 +75,15 @@ def page_views(
     )
 
 
-def of_known_items(rows: DataFrame, items: DataFrame) -> DataFrame:
+def of_known_items(rows: DataFrame, items: DataFrame, hot: Hot = None, by: Names = ()) -> DataFrame:
     """The rows whose content type and id name an existing item."""
-    return join_skewed(rows, items.select(*ITEM), ITEM, "left_semi")
+    return join_skewed(rows, items.select(*ITEM), ITEM, "left_semi", hot, by)
 
 
 def reads(activities: DataFrame, items: DataFrame, types: Types = ALL_TYPES) -> DataFrame:
     """The page views of items that exist."""
-    return of_known_items(page_views(activities, types), items)
+    views = page_views(activities, types)
+    return of_known_items(views, items, has_hot_key(views, ITEM), by=["uid", "occurred_at"])
 
 
 def with_item_key(campaigns: DataFrame, types: Types = ALL_TYPES) -> DataFrame:

@@ -15,6 +15,7 @@ from reachmill.functions.codes import (
     status_priority,
 )
 from reachmill.operators import Names
+from reachmill.operators.hot_keys import Hot, has_hot_key
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.rows import complete, first_per_key
 from reachmill.operators.tiers import FALLBACK, PRIMARY, prefer_primary
@@ -31,19 +32,22 @@ _FALLBACK_PENALTY = 100
 _INCOMPLETE_PENALTY = 10
 
 
-def stored_messages(message_rows: DataFrame) -> DataFrame:
+def stored_messages(message_rows: DataFrame, hot_transactions: Hot = None) -> DataFrame:
     """The dated messages of every transaction.
 
     The fallback store adds its rows where the primary has none, or has an undated one.
     """
     dated = F.expr("created_at IS NOT NULL")
     rows = complete(message_rows, "transaction_id")
-    return prefer_primary(rows, "transaction_id", intact=dated).where(dated)
+    return prefer_primary(rows, "transaction_id", dated, hot_transactions).where(dated)
 
 
-def resolve(transactions: DataFrame, message_rows: DataFrame) -> DataFrame:
+def resolve(
+    transactions: DataFrame, message_rows: DataFrame, hot_transactions: Hot = None
+) -> DataFrame:
     """One row per row of ``transactions`` and stored message of that transaction."""
-    return join_skewed(stored_messages(message_rows), transactions, "transaction_id")
+    stored = stored_messages(message_rows, hot_transactions)
+    return join_skewed(stored, transactions, "transaction_id", hot=hot_transactions, by="id")
 
 
 def delivery_log(messages: DataFrame, logs: DataFrame) -> DataFrame:
@@ -52,11 +56,12 @@ def delivery_log(messages: DataFrame, logs: DataFrame) -> DataFrame:
     The fallback store speaks only for messages of which the primary has no row at all, so an
     incomplete primary row hides it too.
     """
-    chosen = prefer_primary(complete(logs, "temp_id").select(*_RECEIPT), "temp_id")
-    receipts = complete(chosen, "status", "uid", "channel").withColumnRenamed("temp_id", "id")
-    return join_skewed(receipts, messages.drop("store"), "id").withColumns(
-        {"temp_id": F.col("id"), "status": decode("status", DELIVERY_STATUSES)}
-    )
+    hot = has_hot_key(logs, "temp_id")
+    chosen = prefer_primary(complete(logs, "temp_id").select(*_RECEIPT), "temp_id", hot=hot)
+    receipts = complete(chosen, "status", "uid", "channel")
+    keyed = messages.drop("store").withColumn("temp_id", F.col("id"))
+    joined = join_skewed(receipts, keyed, "temp_id", hot=hot, by="uid")
+    return joined.withColumn("status", decode("status", DELIVERY_STATUSES))
 
 
 def message_keys(messages: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reachmill.operators.hot_keys import Hot, as_hot, has_hot_key
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.rows import first_per_key, repeat_rows
 from reachmill.period import Month, MonthLike
@@ -84,9 +85,26 @@ class MonthPlan:
     def owned_transactions(self) -> DataFrame:
         return transactions.owners(self.listed_transactions)
 
+    @cached_property
+    def hot_transactions(self) -> Hot:
+        return has_hot_key(self.sources["notification_temp"], "transaction_id")
+
+    @cached_property
+    def hot_campaigns(self) -> Hot:
+        """The campaigns that list a hot transaction."""
+        if self.hot_transactions is None:
+            return None
+        this_year = self.all_campaigns.where(campaigns.finalised_this_year(self.month))
+        listing = transactions.listed(this_year).where(self.hot_transactions)
+        return as_hot(listing.orderBy("campaign_id"), "campaign_id")
+
+    @cached_property
+    def hot_users(self) -> Hot:
+        return has_hot_key(self.sources["notification_logs"], "uid")
+
     @cached_property
     def resolve_messages(self) -> DataFrame:
-        return messages.resolve(self.listed_transactions, self.sources["notification_temp"])
+        return self._messages_of(self.listed_transactions)
 
     @cached_property
     def delivery_log(self) -> DataFrame:
@@ -168,14 +186,10 @@ class MonthPlan:
     @cached_property
     def report_base(self) -> DataFrame:
         scope = self.reported_campaigns
-        pairs = join_skewed(scope, self.distinct_links, "campaign_utmsource")
-        rows = clicks.link_clicks(
-            self.deliveries_of(self.owned_by(scope)),
-            pairs.select("campaign_id", "shorturl_id", "copies"),
-            self.latest_visits,
-        )
+        deliveries, pairs = self.deliveries_of(self.owned_by(scope)), self.links_of(scope)
+        rows = clicks.link_clicks(deliveries, pairs, self.latest_visits, self.hot_campaigns)
         fact = repeat_rows(rows.withColumn("copies", F.expr("copies * listings")), "copies")
-        return reports.report_base(self.reported_campaigns, fact, self.audience)
+        return reports.report_base(scope, fact, self.audience, self.hot_campaigns, self.hot_users)
 
     @cached_property
     def click_rate_summary(self) -> DataFrame:
@@ -185,12 +199,13 @@ class MonthPlan:
 
     @cached_property
     def age_report(self) -> DataFrame:
-        specialities = profiles_of(self.sources, "speciality")
-        return reports.age_report(self.reported_campaigns, self.reported_exposure, specialities)
+        scope, users = self.reported_campaigns, profiles_of(self.sources, "speciality")
+        return reports.age_report(scope, self.reported_exposure, users, self.hot_campaigns)
 
     @cached_property
     def template_report(self) -> DataFrame:
-        return reports.template_report(self.reported_campaigns, self.reported_exposure)
+        scope = self.reported_campaigns
+        return reports.template_report(scope, self.reported_exposure, self.hot_campaigns)
 
     def scope(self, some_campaigns: DataFrame, *columns: str) -> DataFrame:
         """Saves those of the campaigns that have links, with their link counts and ``columns``.
@@ -209,6 +224,11 @@ class MonthPlan:
         ids = some_campaigns.select("campaign_id")
         return join_skewed(self.owned_transactions, ids, "campaign_id", "left_semi")
 
+    def links_of(self, some_campaigns: DataFrame) -> DataFrame:
+        """One row per campaign and link, with the link's ``copies``."""
+        pairs = join_skewed(some_campaigns, self.distinct_links, "campaign_utmsource")
+        return pairs.select("campaign_id", "shorturl_id", "copies")
+
     def deliveries_of(self, owned: DataFrame) -> DataFrame:
         """One row per owned transaction and message with a usable receipt."""
         keys = self._messages_of(owned).selectExpr(
@@ -218,7 +238,8 @@ class MonthPlan:
 
     def fact_of(self, owned: DataFrame) -> DataFrame:
         """The rows of the click fact that stem from these transactions."""
-        return clicks.click_fact(self.campaign_links, self.deliveries_of(owned), self.latest_visits)
+        deliveries, visits = self.deliveries_of(owned), self.latest_visits
+        return clicks.click_fact(self.campaign_links, deliveries, visits, self.hot_campaigns)
 
     def exposure_of(self, scope: DataFrame, owned: DataFrame | None = None) -> DataFrame:
         """What the fact rows of a ``scope`` add up to, per campaign and user.
@@ -227,7 +248,7 @@ class MonthPlan:
         """
         deliveries = self.deliveries_of(self.owned_by(scope) if owned is None else owned)
         per_user = deliveries.groupBy("campaign_id", "uid").agg(F.expr("sum(listings) AS listings"))
-        sent = join_skewed(per_user, scope, "campaign_id")
+        sent = join_skewed(per_user, scope, "campaign_id", hot=self.hot_campaigns, by="uid")
         its_links = join_skewed(self.distinct_links, scope, "campaign_utmsource", "left_semi")
         counted = clicks.with_clicked_rows(sent, its_links, self.sources["short_url_visits"])
         return counted.selectExpr(
@@ -237,9 +258,13 @@ class MonthPlan:
             "listings * clicked_rows AS clicks",
         )
 
+    def sent_by(self, some_campaigns: DataFrame) -> DataFrame:
+        """The sent messages of these campaigns only."""
+        return self._sent(self.owned_by(some_campaigns))
+
     def outcomes_of(self, some_campaigns: DataFrame) -> DataFrame:
         """The message outcomes of these campaigns only."""
-        return self._outcomes(self._sent(self.owned_by(some_campaigns)))
+        return self._outcomes(self.sent_by(some_campaigns))
 
     def _sent(self, owned: DataFrame) -> DataFrame:
         pairs = self._messages_of(owned).selectExpr("campaign_id", "id AS temp_id").distinct()
@@ -247,7 +272,8 @@ class MonthPlan:
             *("campaign_id", "final_datetime AS sent_at", "channel_name", "service_name"),
             *("campaign_content_id", "campaign_utmsource", "links"),
         )
-        return join_skewed(pairs.join(self.best_receipts, "temp_id"), linked, "campaign_id")
+        received = pairs.join(self.best_receipts, "temp_id")
+        return join_skewed(received, linked, "campaign_id", hot=self.hot_campaigns, by="temp_id")
 
     def _outcomes(self, sent: DataFrame) -> DataFrame:
         visits = self.sources["short_url_visits"]
@@ -257,5 +283,5 @@ class MonthPlan:
             "CAST(clicked_rows > 0 AS bigint) AS clicked",
         )
 
-    def _messages_of(self, owned: DataFrame) -> DataFrame:
-        return messages.resolve(owned, self.sources["notification_temp"])
+    def _messages_of(self, listed: DataFrame) -> DataFrame:
+        return messages.resolve(listed, self.sources["notification_temp"], self.hot_transactions)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reachmill.functions.codes import decode
 from reachmill.functions.rates import percent
 from reachmill.functions.times import lenient_timestamp, month_start, months_apart, within
+from reachmill.operators.hot_keys import Hot
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.rows import complete
 from reachmill.period import Month
@@ -73,11 +74,18 @@ def with_dated_content(campaigns: DataFrame, dates: DataFrame, settings: Setting
     return join_skewed(campaigns, dated, _CONTENT)
 
 
-def report_base(campaigns: DataFrame, fact: DataFrame, audience: DataFrame) -> DataFrame:
+def report_base(
+    campaigns: DataFrame,
+    fact: DataFrame,
+    audience: DataFrame,
+    hot_campaigns: Hot = None,
+    hot_users: Hot = None,
+) -> DataFrame:
     """The fact rows of these campaigns, with what is known of recipient and content."""
     rows = fact.select("campaign_id", "shorturl_id", "temp_id", "uid", "user_clicked")
-    profiled = join_skewed(rows, audience, "uid", "left")
-    return join_skewed(profiled, campaigns, "campaign_id").select(*REPORT_BASE_COLUMNS)
+    profiled = join_skewed(rows, audience, "uid", "left", hot_users, by="temp_id")
+    described = join_skewed(profiled, campaigns, "campaign_id", hot=hot_campaigns, by="temp_id")
+    return described.select(*REPORT_BASE_COLUMNS)
 
 
 def click_rate_summary(
@@ -107,7 +115,9 @@ def content_age() -> Column:
     return months_apart("publication_date", "final_datetime")
 
 
-def age_report(campaigns: DataFrame, exposure: DataFrame, audience: DataFrame) -> DataFrame:
+def age_report(
+    campaigns: DataFrame, exposure: DataFrame, audience: DataFrame, hot_campaigns: Hot = None
+) -> DataFrame:
     """Engagement by content, speciality and age of the content, per month of sending.
 
     The age groups are ``1`` for one month or less, ``2``, ``3``, and ``3+`` for more than three.
@@ -117,18 +127,22 @@ def age_report(campaigns: DataFrame, exposure: DataFrame, audience: DataFrame) -
     group = F.when(age > 3, "3+").otherwise(F.greatest(age, F.lit(1)).cast("string"))
     labels = campaigns.select("campaign_id", *_CONTENT, group.alias("month_diff"), _report_date())
     specialists = complete(audience, "speciality").select("uid", "speciality")
-    rows = join_skewed(join_skewed(exposure, specialists, "uid"), labels, "campaign_id")
+    profiled = join_skewed(exposure, specialists, "uid")
+    rows = join_skewed(profiled, labels, "campaign_id", hot=hot_campaigns, by="uid")
     report = _engagement(rows, *_CONTENT, "speciality", "month_diff", "report_date")
     return report.select(*stage_columns("age_report"))
 
 
-def template_report(campaigns: DataFrame, exposure: DataFrame) -> DataFrame:
+def template_report(
+    campaigns: DataFrame, exposure: DataFrame, hot_campaigns: Hot = None
+) -> DataFrame:
     """Engagement by content, channel and exact template text, per month of sending."""
     keys = [*_CONTENT, "channel_name", "template_content", "report_date"]
     # A digest stands in for the group, so that template texts stay out of the large shuffles.
     digest = F.unhex(F.sha2(F.to_json(F.struct(*keys)), 256)).alias("digest")
     labels = campaigns.select("*", _report_date()).select("campaign_id", digest, *keys)
-    rows = join_skewed(exposure, labels.select("campaign_id", "digest"), "campaign_id")
+    digests = labels.select("campaign_id", "digest")
+    rows = join_skewed(exposure, digests, "campaign_id", hot=hot_campaigns, by="uid")
     report = _engagement(rows, "digest").join(labels.drop("campaign_id").distinct(), "digest")
     return report.select(*stage_columns("template_report"))
 

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from reachmill.errors import SettingsError, SourceError
+from reachmill.operators.hot_keys import has_hot_key
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.rows import stack
 from reachmill.sources.database import DatabaseQuery
@@ -55,7 +56,9 @@ class Sources:
     def matching(self, name: str, keys: DataFrame) -> DataFrame:
         """The table's rows whose value is in ``keys``, a table with one of its columns."""
         rows = self._stack(name, keys) if name in self._bound else self[name]
-        return join_skewed(rows, keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
+        hot = None if name in self._bound else has_hot_key(rows, keys.columns)
+        found = join_skewed(rows, keys.distinct(), keys.columns, "left_semi", hot, by=rows.columns)
+        return found.select(*rows.columns)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream: those that are there, then those that arrive."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmill.functions.times import hour_start, time_of_day, to_local, week_start
+from reachmill.operators.hot_keys import has_hot_key
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.rows import complete
 from reachmill.period import DEFAULT_MONTH, MonthLike
@@ -82,8 +83,10 @@ def stream_campaign_clicks_hourly(
         visits = complete(batch, "short_url_id", "visited_at").withColumn("clicked_at", clicked_at)
         seen.append(batch_id, visits.withColumn("week", week_start("clicked_at")))
         weeks = seen.written_in(batch_id)
+        kept = seen.read(weeks)
+        hot = has_hot_key(kept, "short_url_id")
         per_source = (
-            join_skewed(seen.read(weeks).distinct(), links, "short_url_id")
+            join_skewed(kept.distinct(), links, "short_url_id", hot=hot, by="clicked_at")
             .groupBy("campaign_utmsource", "week", hour_start("clicked_at").alias("hour_start"))
             .agg(F.expr("count(*) AS visits"), F.expr("count(DISTINCT nullif(uid, 0)) AS visitors"))
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reachmill.functions.times import time_slice
 from reachmill.operators import ordered
-from reachmill.operators.hot_keys import salt_for_hot, split_hot, without_hot_copies
+from reachmill.operators.hot_keys import has_hot_key, salt, split_hot, without_hot_copies
 from reachmill.operators.sessions import sessionize
 from tests.support import assert_same_rows, at, rows, table
 
@@ -44,8 +44,9 @@ def test_only_the_large_key_is_hot(events):
 
 
 def test_only_hot_keys_are_salted(events):
-    salted = events.select("key", salt_for_hot(events, "key", by="n", parts=3)).distinct()
-    assert rows(salted) == [(0, 0), (0, 1), (0, 2), *((key, 0) for key in range(1, 12))]
+    salted = events.select("key", salt(has_hot_key(events, "key"), by="n")).distinct()
+    assert rows(salted.where("key != 0")) == [(key, 0) for key in range(1, 12)]
+    assert salted.where("key = 0").count() > 100
 
 
 def test_copies_of_hot_keys_are_removed(spark):

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reachmill import MonthPlan, analytics, jobs
+from reachmill.operators.hot_keys import has_hot_key
 from reachmill.operators.joins import join_skewed
+from tests.support import rows
 
 
 @pytest.fixture
@@ -57,3 +59,17 @@ def test_hot_key_is_split_between_aggregations(spark, configure, explain, how):
     plain_rows, plain_is_split = run(many.join(few, "key", how))
     assert run(join_skewed(many, few, "key", how)) == (plain_rows, True)
     assert not plain_is_split
+
+
+@pytest.mark.usefixtures("small_hot_keys")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_is_even_and_gives_the_same_rows(spark, configure, how):
+    configure("spark.sql.shuffle.partitions", 16)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    key = "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id % 1000 END AS key"
+    many = spark.range(8000).selectExpr(key, "id")
+    few = spark.range(1000).selectExpr("id div 2 AS key", "id AS partner")
+    salted = join_skewed(many, few, "key", how, has_hot_key(many, "key"), by="id")
+    assert rows(salted) == rows(many.join(few, "key", how))
+    sizes = [size for _, size in salted.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 8
