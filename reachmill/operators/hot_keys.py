@@ -22,21 +22,17 @@ SALTS = 256
 _MOST_HOT_KEYS = 1_000
 _SAMPLED_PER_HOT_KEY = 100
 
-# A table of under this many bytes per row of a hot key is small enough for one task as a whole.
+# A table counts as small below this many bytes for each row that makes a key hot.
 _BYTES_PER_ROW = 64
 
 
 def has_hot_key(rows: DataFrame, keys: Names) -> Hot:
-    """Finds the hot keys of a large table from a sample of its key columns.
+    """The hot keys to salt in a join. Small tables are not searched.
 
-    That is one more pass over ``rows``, so they should be a table or a filter of one.
+    The search is one more pass over ``rows``, so they should be a table or a filter of one.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    if _estimated_bytes(rows) < limit * _BYTES_PER_ROW:
-        return None
-    keys, fraction = as_names(keys), min(1.0, _SAMPLED_PER_HOT_KEY / limit)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    return as_hot(sizes.where(f"count >= {limit * fraction}").orderBy(F.desc("count")), keys)
+    small = _estimated_bytes(rows) < _hot_key_rows(rows) * _BYTES_PER_ROW
+    return None if small else _search(rows, keys)
 
 
 def as_hot(few_rows: DataFrame, keys: Names) -> Hot:
@@ -53,8 +49,12 @@ def salt(hot: Hot, by: Names) -> Column:
 
 
 def split_hot(rows: DataFrame, keys: Names) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of hot keys if there are any."""
-    hot = has_hot_key(rows, keys)
+    """The rows of ordinary keys, and those of hot keys if there are any.
+
+    This always searches. Copies take almost no bytes, and unlike a join, a window has no
+    adaptive splitting to fall back on.
+    """
+    hot = _search(rows, keys)
     return (rows, None) if hot is None else (rows.where(~hot), rows.where(hot))
 
 
@@ -68,5 +68,16 @@ def without_hot_copies(rows: DataFrame, keys: Names) -> DataFrame:
     return ordinary if hot is None else ordinary.unionByName(hot.distinct())
 
 
+def _search(rows: DataFrame, keys: Names) -> Hot:
+    keys, limit = as_names(keys), _hot_key_rows(rows)
+    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / limit)
+    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    return as_hot(sizes.where(f"count >= {limit * fraction}").orderBy(F.desc("count")), keys)
+
+
+def _hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))

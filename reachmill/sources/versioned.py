@@ -14,6 +14,9 @@ from reachmill.sources.schemas import column_types, empty_table
 # Partition value, as in its folder's name, to the versions that hold its rows.
 Contents = dict[str, list[int]]
 
+# A partition can be written by this many tasks, and by more once Spark finds it too large.
+_LANES = 16
+
 
 def id_bucket(name: str, block: int = 1 << 20, buckets: int = 1024) -> Column:
     """A partition for an id that keeps neighbours together, so that new ids touch few of them."""
@@ -92,7 +95,8 @@ class VersionedTable:
         self, version: int, rows: DataFrame, partitions: Iterable[object], notes: dict | None = None
     ) -> None:
         """Empties ``partitions`` and adds ``rows`` in files of even size, as one change."""
-        sized = rows.select(*self.columns).hint("rebalance", self.partition)
+        lane = F.expr(f"pmod(hash({', '.join(self.columns)}), {_LANES}) AS _lane")
+        sized = rows.select(*self.columns, lane).hint("rebalance", self.partition, "_lane")
         self._commit(version, sized, partitions, notes)
 
     def merge(

@@ -91,6 +91,14 @@ def test_resume_replaces_the_unfinished_stage_only(spark, copy_of_run, untidy):
     assert_matches_sql(resumed, untidy, statement("age_report"))
 
 
+@pytest.mark.usefixtures("small_hot_keys")
+@pytest.mark.parametrize("stage", ["click_fact", "template_report"])
+def test_stage_from_saved_inputs_is_the_same_when_salted(spark, copy_of_run, untidy, stage):
+    out = copy_of_run(without=stage)
+    jobs.monthly_run(spark, untidy, JUNE, out, only_stage=stage)
+    assert_matches_sql(StageStore(spark, out, JUNE).read(stage), untidy, statement(stage))
+
+
 def test_single_stage_leaves_all_else_alone(spark, copy_of_run, untidy, caplog):
     out = copy_of_run()
     before = files(out)
