@@ -50,9 +50,15 @@ def age_reports(sources: Sources, months: list[Month], settings: Settings) -> Da
     month, all months can go through the large joins together.
     """
     plan = MonthPlan(sources.spark, sources, months[-1], settings)
-    candidates = campaigns.traceable(plan.all_campaigns)
     windows = [F.when(campaigns.in_window(m, settings), F.lit(m.start)) for m in months]
-    covered = candidates.withColumn("targets", F.array_compact(F.array(*windows)))
+    covered = (
+        campaigns.traceable(plan.all_campaigns)
+        .where(campaigns.finalised_this_year(plan.month))
+        .withColumn("targets", F.array_compact(F.array(*windows)))
+        .where("size(targets) > 0")
+    )
+    if settings.strict_transaction_lists:
+        transactions.require_well_formed(covered)
 
     listed = transactions.listed(covered, "targets").selectExpr(
         "campaign_id", "transaction_id", "explode(targets) AS target"

@@ -123,8 +123,8 @@ def _circles(history: DataFrame, seed: int, folder: str) -> DataFrame:
     # ALS gathers all ratings of a user or an item in one task, so hot ones enter it as many
     # smaller ones. It takes 32-bit ids; readers whose hashes collide merely share a circle.
     ratings = history.select(
-        F.hash("uid", salt(has_hot_key(history, "uid"), by=ITEM)).alias("user"),
-        F.hash(*ITEM, salt(has_hot_key(history, ITEM), by="uid")).alias("item"),
+        F.hash("uid", salt(has_hot_key(history, "uid"), *ITEM)).alias("user"),
+        F.hash(*ITEM, salt(has_hot_key(history, ITEM), "uid")).alias("item"),
         F.expr("1.0F AS rating"),
     )
     blocks = max(history.sparkSession.sparkContext.defaultParallelism, reads // _READS_PER_BLOCK)

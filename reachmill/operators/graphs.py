@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reachmill.operators.hot_keys import has_hot_key
 from reachmill.operators.joins import join_skewed
 from reachmill.sources.workspace import materialize
 
@@ -19,9 +20,10 @@ def connected_components(members: DataFrame, node: str, group: str) -> DataFrame
     small-star steps (Kiveris et al., 2014) then flatten the graph in a number of steps that
     grows with the logarithm of the longest chain. Returns ``node`` and ``component``.
     """
+    members = materialize(members.select(node, group))
     lowest = members.groupBy(group).agg(F.min(node).alias("low"))
-    stars = join_skewed(members, lowest, group).selectExpr(f"{node} AS high", "low")
-    edges = materialize(stars.where("high > low").distinct())
+    stars = join_skewed(members, lowest, group, hot=has_hot_key(members, group))
+    edges = materialize(stars.selectExpr(f"{node} AS high", "low").where("high > low").distinct())
     while not _is_star_forest(edges):
         edges = materialize(_small_star(_large_star(edges)))
     roots = edges.selectExpr("low AS high", "low").distinct()
@@ -31,7 +33,7 @@ def connected_components(members: DataFrame, node: str, group: str) -> DataFrame
 def _large_star(edges: DataFrame) -> DataFrame:
     """Moves the low end of each edge on to its own lowest neighbour."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest")).toDF("low", "lowest")
-    moved = join_skewed(edges, lowest, "low", "left")
+    moved = join_skewed(edges, lowest, "low", "left", has_hot_key(edges, "low"))
     return moved.selectExpr("high", "coalesce(lowest, low) AS low")
 
 

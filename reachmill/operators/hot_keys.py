@@ -6,6 +6,7 @@ What is found here only chooses how a key is processed. It never changes a resul
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reachmill.functions import ColumnOrName
 from reachmill.operators import Names, as_names
 
 # A condition on key columns, by name, that holds for the hot keys; None if no key is hot.
@@ -42,9 +43,9 @@ def as_hot(few_rows: DataFrame, keys: Names) -> Hot:
     return F.expr(f"{digest} IN ({', '.join(found)})") if found else None
 
 
-def salt(hot: Hot, by: Names) -> Column:
+def salt(hot: Hot, *by: ColumnOrName) -> Column:
     """A number that divides each hot key evenly by other columns, and is 0 for all other keys."""
-    part = F.pmod(F.hash(*as_names(by)), F.lit(SALTS))
+    part = F.pmod(F.hash(*by), F.lit(SALTS))
     return F.lit(0) if hot is None else F.when(hot, part).otherwise(0)
 
 

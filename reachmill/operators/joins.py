@@ -15,7 +15,7 @@ def join_skewed(
     """An inner, left, semi or anti equi-join in which one key may hold much of ``many``.
 
     The keys that are known to be ``hot`` are salted: their rows in ``many`` are spread by the
-    columns ``by``, and only their rows in ``few`` are copied to every part.
+    columns ``by``, or else by all, and only their rows in ``few`` are copied to every part.
 
     Any other large key is left to adaptive execution. That splits a partition only if both sides
     come straight from a shuffle of their own and nothing after the join counts on its
@@ -23,11 +23,13 @@ def join_skewed(
     anew around the join. A side that is small enough is still broadcast, at no extra cost.
     """
     on = as_names(on)
-    if hot is not None:
+    # A hot key is recognised by its hash, which depends on its type.
+    if hot is not None and all(many.schema[c].dataType == few.schema[c].dataType for c in on):
+        # The partition number spreads exact copies too, and is the same when a task is retried.
+        spread_by = [*as_names(by or many.columns), F.spark_partition_id()]
         every_part = F.explode(F.sequence(F.lit(0), F.when(hot, SALTS - 1).otherwise(0)))
-        spread = many.withColumn("_salt", salt(hot, by))
-        copied = few.withColumn("_salt", every_part)
-        return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+        spread = many.withColumn("_salt", salt(hot, *spread_by))
+        return spread.join(few.withColumn("_salt", every_part), [*on, "_salt"], how).drop("_salt")
 
     same_value = F.expr(f"coalesce(`{on[0]}`, `{on[0]}`)")
 

@@ -25,4 +25,4 @@ def prefer_primary(
         verdicts = primary.groupBy(key).agg(F.bool_and(intact).alias("intact"))
         settled = verdicts.where("intact").select(key)
     fallback = rows.where(f"store = '{FALLBACK}'")
-    return primary.unionByName(join_skewed(fallback, settled, key, "left_anti", hot, rows.columns))
+    return primary.unionByName(join_skewed(fallback, settled, key, "left_anti", hot))

@@ -24,6 +24,8 @@ def write_csv(
 ) -> None:
     """Writes a folder of CSV parts, each with a header. The parts keep the rows' order."""
     writer = frame.write.mode(mode).options(**_DIALECT, emptyValue="", lineSep="\n")
+    # The hand-over tells a finished report by its marker, which some clusters switch off.
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.csv(path, compression="gzip" if compressed else "none")
 
 

@@ -57,7 +57,7 @@ class Sources:
         """The table's rows whose value is in ``keys``, a table with one of its columns."""
         rows = self._stack(name, keys) if name in self._bound else self[name]
         hot = None if name in self._bound else has_hot_key(rows, keys.columns)
-        found = join_skewed(rows, keys.distinct(), keys.columns, "left_semi", hot, by=rows.columns)
+        found = join_skewed(rows, keys.distinct(), keys.columns, "left_semi", hot)
         return found.select(*rows.columns)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:

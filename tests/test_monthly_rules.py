@@ -141,7 +141,7 @@ def test_strict_mode_names_a_malformed_list_in_the_window(spark, sources):
         ]
     )
     strict = Settings(strict_transaction_lists=True)
-    for job in (jobs.resolve_messages, audits.transaction_list_check):
+    for job in (jobs.resolve_messages, jobs.backfill_months, audits.transaction_list_check):
         with pytest.raises(SourceError, match="campaign 2 "):
             job(spark, folder, settings=strict)
     assert audits.transaction_list_check(spark, folder, "2024-05", strict).count() == 2

@@ -44,7 +44,7 @@ def test_only_the_large_key_is_hot(events):
 
 
 def test_only_hot_keys_are_salted(events):
-    salted = events.select("key", salt(has_hot_key(events, "key"), by="n")).distinct()
+    salted = events.select("key", salt(has_hot_key(events, "key"), "n")).distinct()
     assert rows(salted.where("key != 0")) == [(key, 0) for key in range(1, 12)]
     assert salted.where("key = 0").count() > 100
 

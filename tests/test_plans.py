@@ -73,3 +73,20 @@ def test_salted_join_is_even_and_gives_the_same_rows(spark, configure, how):
     assert rows(salted) == rows(many.join(few, "key", how))
     sizes = [size for _, size in salted.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 8
+
+
+@pytest.mark.usefixtures("small_hot_keys")
+def test_salted_join_spreads_exact_copies(spark, configure):
+    configure("spark.sql.shuffle.partitions", 16)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    many = spark.range(0, 3200, numPartitions=32).selectExpr("id div 3200 AS key")
+    salted = join_skewed(many, spark.range(5).toDF("key"), "key", hot=has_hot_key(many, "key"))
+    sizes = [size for _, size in salted.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3200 and max(sizes) < 800
+
+
+@pytest.mark.usefixtures("small_hot_keys")
+def test_hot_key_of_another_type_loses_no_rows(spark):
+    many = spark.range(1000).selectExpr("id % 2 AS key", "id")
+    few = spark.range(2).selectExpr("CAST(id AS int) AS key")
+    assert join_skewed(many, few, "key", hot=has_hot_key(many, "key")).count() == 1000
