@@ -16,18 +16,26 @@ _STEPS_PER_SAVE = 5
 def connected_components(members: DataFrame, node: str, group: str) -> DataFrame:
     """Labels each node that shares a group with another by the lowest node connected to it.
 
-    A group is first reduced to one edge per member, to its lowest. Alternating large-star and
-    small-star steps (Kiveris et al., 2014) then flatten the graph in a number of steps that
-    grows with the logarithm of the longest chain. Returns ``node`` and ``component``.
+    A group is reduced to one edge per member, to its lowest. Returns ``node`` and ``component``.
     """
     members = materialize(members.select(node, group))
     lowest = members.groupBy(group).agg(F.min(node).alias("low"))
     stars = join_skewed(members, lowest, group, hot=has_hot_key(members, group))
-    edges = materialize(stars.selectExpr(f"{node} AS high", "low").where("high > low").distinct())
+    return linked_components(stars.selectExpr(f"{node} AS high", "low")).toDF(node, "component")
+
+
+def linked_components(edges: DataFrame) -> DataFrame:
+    """Labels the ends of edges from ``high`` to ``low`` by the lowest node connected to them.
+
+    Alternating large-star and small-star steps (Kiveris et al., 2014) flatten the graph in a
+    number of steps that grows with the logarithm of the longest chain. Returns ``node`` and
+    ``component``.
+    """
+    edges = materialize(edges.where("high > low").distinct())
     while not _is_star_forest(edges):
         edges = materialize(_small_star(_large_star(edges)))
     roots = edges.selectExpr("low AS high", "low").distinct()
-    return edges.unionByName(roots).selectExpr(f"high AS {node}", "low AS component")
+    return edges.unionByName(roots).selectExpr("high AS node", "low AS component")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
