@@ -82,10 +82,9 @@ def write_sources(folder: Path, **tables: pa.Table | Iterable[Mapping]) -> Path:
 
 def connect(folder: Path | str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in SOURCE_SCHEMAS:
-        path = Path(folder) / f"{name}.parquet"
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 
