@@ -22,9 +22,9 @@ from reachmill.errors import SettingsError
 # The pattern that the library's ByteLevel step has built in.
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# Latin letters and common punctuation. They are already composed, and every Unicode version and
+# Latin letters and common punctuation. They are composed and stay Latin in lower case, and every
 # regex engine classes them alike, so Python's much faster ``re`` may cut the texts made of them.
-_PLAIN = [*range(0x1C), *range(0x20, 0x250), *range(0x2010, 0x2028), 0x20AC]
+_PLAIN = [*range(0x1C), *range(0x20, 0x180), *range(0x2010, 0x2028), 0x20AC]
 _NOT_PLAIN = re.compile(f"[^{re.escape(''.join(map(chr, _PLAIN)))}]")
 _COMPOSE, _LOWER_CASE = {"type": "NFC"}, {"type": "Lowercase"}
 _COLLAPSE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
