@@ -25,6 +25,7 @@ from reachmill.analytics.content import (
     top_content_by_speciality,
     unpromoted_content,
 )
+from reachmill.analytics.planning import send_plan
 from reachmill.analytics.readers import (
     reader_retention,
     rolling_active_readers,
@@ -58,6 +59,7 @@ __all__ = [
     "reader_retention",
     "repeated_promotions",
     "rolling_active_readers",
+    "send_plan",
     "send_time_response",
     "similar_campaign_audiences",
     "speciality_targeting",

@@ -12,7 +12,7 @@ from reachmill.operators.hot_keys import has_hot_key
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.ordered import SLICE_WIDTH, asof_join, previous_value, running_sum
 from reachmill.operators.rows import complete, first_per_key, small_table, stack
-from reachmill.period import DEFAULT_MONTH, MonthLike
+from reachmill.period import MonthLike
 from reachmill.plans import clicks, content
 from reachmill.plans.messages import NOT_REJECTED
 from reachmill.plans.month import MonthPlan
@@ -30,7 +30,7 @@ _REMOVAL_SCHEMA = """
 def click_attribution(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Credits each recipient's visit to the latest message that sent them the link that week.
@@ -64,7 +64,7 @@ def attribute(visits: DataFrame, sent: DataFrame, links: DataFrame) -> DataFrame
 def time_to_click(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Per campaign, the exact distribution of the seconds from a send to its first click."""
@@ -98,15 +98,15 @@ def delay_distribution(attributed: DataFrame) -> DataFrame:
 def campaign_read_lift(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """How much a campaign's recipients read its item in the weeks before and after the send."""
     plan = MonthPlan(spark, source, month, settings)
-    keyed = content.with_item_key(plan.named_campaigns)
+    keyed = content.with_item_key(plan.named_campaigns, settings.all_types)
     promoting = content.of_known_items(keyed, plan.sources["content_items"])
-    sent = content.with_item_key(plan.sent_by(promoting))
-    return read_lift(sent, content.page_views(plan.sources["user_activities"]))
+    sent = content.with_item_key(plan.sent_by(promoting), settings.all_types)
+    return read_lift(sent, content.page_views(plan.sources["user_activities"], settings.all_types))
 
 
 def read_lift(sent: DataFrame, views: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ def reads_around(recipients: DataFrame, views: DataFrame) -> DataFrame:
 def channel_removal_effect(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """How much of the chance of a click is lost when a channel is taken out of users' paths.

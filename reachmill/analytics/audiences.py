@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reachmill.operators.ordered import running_sum
 from reachmill.operators.similarity import similar_sets
-from reachmill.period import DEFAULT_MONTH, MonthLike
+from reachmill.period import MonthLike
 from reachmill.plans.audience import audience_of
 from reachmill.plans.month import MonthPlan
 from reachmill.settings import DEFAULTS, Settings
@@ -19,7 +19,7 @@ _SLICE_BITS = 10
 def similar_campaign_audiences(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     settings: Settings = DEFAULTS,
     min_similarity: float = 0.5,
     min_users: int = 5,

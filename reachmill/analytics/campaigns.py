@@ -15,7 +15,7 @@ from reachmill.functions.times import month_start, within
 from reachmill.operators.hot_keys import Hot
 from reachmill.operators.joins import join_skewed, with_names
 from reachmill.operators.ordered import trailing_sum
-from reachmill.period import DEFAULT_MONTH, MonthLike
+from reachmill.period import MonthLike
 from reachmill.plans import audience, campaigns, content
 from reachmill.plans.messages import NOT_REJECTED
 from reachmill.plans.month import MonthPlan
@@ -30,7 +30,7 @@ FATIGUE_TOP_GROUP = 10
 def message_outcomes(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """One row per campaign and message, with its status and whether any link was clicked."""
@@ -40,7 +40,7 @@ def message_outcomes(
 def campaign_funnel(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Each campaign's way from messages to clicks, and its rank by clicks in its department."""
@@ -76,7 +76,7 @@ def funnel(outcomes: DataFrame, departments: DataFrame) -> DataFrame:
 def channel_trend_monthly(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Volume, new recipients and click share per channel and service, month by month."""
@@ -114,7 +114,7 @@ def monthly_trend(outcomes: DataFrame) -> DataFrame:
 def engagement_rollup(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The month's engagement by zone, state and speciality, with subtotals and a grand total."""
@@ -152,7 +152,7 @@ def regional_rollup(outcomes: DataFrame, profiles: DataFrame, hot_users: Hot = N
 def send_time_response(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Click share by channel, weekday (1 is Monday) and hour of sending.
@@ -187,7 +187,7 @@ def response_by_time(outcomes: DataFrame) -> DataFrame:
 def template_ranking(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Whether each template text does better or worse than its channel, beyond luck.
@@ -227,13 +227,13 @@ def judge_templates(outcomes: DataFrame, templates: DataFrame) -> DataFrame:
 def speciality_targeting(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Per campaign, the messages and clicks inside and outside its content's specialities."""
     plan = MonthPlan(spark, source, month, settings)
     sources = plan.sources
-    promoted = content.with_item_key(plan.named_campaigns)
+    promoted = content.with_item_key(plan.named_campaigns, settings.all_types)
     meant_for = content.speciality_sets(sources["content_terms"], sources["lookups"])
     aims = join_skewed(
         promoted, content.of_known_items(meant_for, sources["content_items"]), content.ITEM
@@ -266,7 +266,7 @@ def targeting(
 def message_fatigue(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Click share by how many messages the user got in the 30 days before; 10 means 10 or more."""
@@ -296,7 +296,7 @@ def fatigue(outcomes: DataFrame) -> DataFrame:
 def repeated_promotions(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The content that was sent to the same users again, and how the repeats were clicked.

@@ -11,9 +11,10 @@ from reachmill.operators.hot_keys import has_hot_key, without_hot_copies
 from reachmill.operators.joins import join_skewed, with_names
 from reachmill.operators.ordered import close_successions
 from reachmill.operators.rows import complete, top_per_group
-from reachmill.period import DEFAULT_MONTH, Month, MonthLike
+from reachmill.period import Month, MonthLike
 from reachmill.plans import audience, campaigns
 from reachmill.plans.content import ITEM, of_known_items, page_views, with_item_key
+from reachmill.settings import DEFAULTS, Settings
 from reachmill.sources.tables import SourceLike, Sources
 from reachmill.sources.workspace import materialize
 
@@ -24,11 +25,15 @@ _NEXT = ["next_type", "next_id"]
 
 
 def top_content_by_speciality(
-    spark: SparkSession, source: SourceLike, month: MonthLike = DEFAULT_MONTH, size: int = 10
+    spark: SparkSession,
+    source: SourceLike,
+    month: MonthLike = None,
+    size: int = 10,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The items that the most users of each speciality read in the month."""
     sources = Sources.of(spark, source)
-    per_user = _views_in(sources, Month.parse(month)).groupBy("uid", *ITEM).count()
+    per_user = _views_in(sources, Month.parse(month), settings).groupBy("uid", *ITEM).count()
     specialists = complete(audience.profiles_of(sources, "speciality"), "speciality")
     per_item = (
         join_skewed(per_user, specialists, "uid")
@@ -41,7 +46,11 @@ def top_content_by_speciality(
 
 
 def unpromoted_content(
-    spark: SparkSession, source: SourceLike, month: MonthLike = DEFAULT_MONTH, quiet_months: int = 3
+    spark: SparkSession,
+    source: SourceLike,
+    month: MonthLike = None,
+    quiet_months: int = 3,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Candidates for campaigns: items read more than their type's median, yet not promoted.
 
@@ -49,7 +58,8 @@ def unpromoted_content(
     the month.
     """
     sources, month = Sources.of(spark, source), Month.parse(month)
-    counted = _views_in(sources, month).groupBy(*ITEM).agg(F.expr("count(DISTINCT uid) AS readers"))
+    views = _views_in(sources, month, settings)
+    counted = views.groupBy(*ITEM).agg(F.expr("count(DISTINCT uid) AS readers"))
     items = materialize(of_known_items(counted, sources["content_items"]))
     # The exact median keeps one counter per different number of readers, and those are few.
     medians = items.groupBy("content_type").agg(F.expr("median(readers) AS type_median"))
@@ -59,7 +69,7 @@ def unpromoted_content(
     )
     service = {"service_name": ("campaign_service_id", "services")}
     promotions = (
-        with_item_key(with_names(sent, sources["lookups"], service))
+        with_item_key(with_names(sent, sources["lookups"], service), settings.all_types)
         .groupBy(*ITEM)
         .agg(F.expr("max(final_datetime) AS last_promoted_at"))
     )
@@ -73,7 +83,7 @@ def unpromoted_content(
 
 
 def content_shelf_life(
-    spark: SparkSession, source: SourceLike, month: MonthLike = DEFAULT_MONTH
+    spark: SparkSession, source: SourceLike, month: MonthLike = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The month's reads per item by content type and months since publication, 12 or more as 12.
 
@@ -84,7 +94,7 @@ def content_shelf_life(
     return (
         sources["content_items"]
         .where(F.col("published_at") < midnight(month.end))
-        .join(_views_in(sources, month).groupBy(*ITEM).count(), ITEM, "left")
+        .join(_views_in(sources, month, settings).groupBy(*ITEM).count(), ITEM, "left")
         .groupBy("content_type", age.alias("age_months"))
         .agg(
             F.expr("count(*) AS items"),
@@ -95,9 +105,11 @@ def content_shelf_life(
     )
 
 
-def next_content(spark: SparkSession, source: SourceLike, size: int = 5) -> DataFrame:
+def next_content(
+    spark: SparkSession, source: SourceLike, size: int = 5, settings: Settings = DEFAULTS
+) -> DataFrame:
     """For each item, those that readers most often open next, with their share of all moves."""
-    moves = materialize(_moves_of(Sources.of(spark, source)))
+    moves = materialize(_moves_of(Sources.of(spark, source), settings))
     leaving = moves.groupBy(*ITEM).agg(F.expr("sum(moves) AS leaving"))
     top = top_per_group(moves, ITEM, [F.desc("moves"), *_NEXT], size)
     return top.join(leaving, ITEM).selectExpr(
@@ -105,9 +117,11 @@ def next_content(spark: SparkSession, source: SourceLike, size: int = 5) -> Data
     )
 
 
-def content_rank(spark: SparkSession, source: SourceLike, iterations: int = 20) -> DataFrame:
+def content_rank(
+    spark: SparkSession, source: SourceLike, iterations: int = 20, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Ranks items by PageRank over readers' moves: high where well-visited paths lead."""
-    moves = _moves_of(Sources.of(spark, source))
+    moves = _moves_of(Sources.of(spark, source), settings)
     ranks = page_rank(moves, ITEM, _NEXT, "moves", iterations)
     return ranks.withColumnRenamed("weight_in", "moves_in")
 
@@ -126,9 +140,11 @@ def count_moves(views: DataFrame, items: DataFrame) -> DataFrame:
     return moved.groupBy(*ITEM, *_NEXT).agg(F.expr("count(*) AS moves"))
 
 
-def _moves_of(sources: Sources) -> DataFrame:
-    return count_moves(page_views(sources["user_activities"]), sources["content_items"])
+def _moves_of(sources: Sources, settings: Settings) -> DataFrame:
+    views = page_views(sources["user_activities"], settings.all_types)
+    return count_moves(views, sources["content_items"])
 
 
-def _views_in(sources: Sources, month: Month) -> DataFrame:
-    return page_views(sources["user_activities"]).where(within("occurred_at", *month.bounds))
+def _views_in(sources: Sources, month: Month, settings: Settings) -> DataFrame:
+    views = page_views(sources["user_activities"], settings.all_types)
+    return views.where(within("occurred_at", *month.bounds))

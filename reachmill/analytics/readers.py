@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reachmill.functions.times import midnight, month_start
 from reachmill.operators.rows import complete
-from reachmill.period import DEFAULT_MONTH, MonthLike
+from reachmill.period import MonthLike
 from reachmill.plans.month import MonthPlan
 from reachmill.settings import DEFAULTS, Settings
 from reachmill.sources.tables import SourceLike, Sources
@@ -64,7 +64,7 @@ def rolling_active_readers(spark: SparkSession, source: SourceLike) -> DataFrame
 def user_engagement_profile(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """For each profiled user their messages, clicks, best channel and activity up to the month."""

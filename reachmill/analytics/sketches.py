@@ -11,6 +11,7 @@ from reachmill.operators.joins import join_skewed
 from reachmill.operators.rows import complete
 from reachmill.plans import audience
 from reachmill.plans.content import ITEM, of_known_items, page_views
+from reachmill.settings import DEFAULTS, Settings
 from reachmill.sources.parquet_files import replace_table
 from reachmill.sources.tables import SourceLike, Sources
 from reachmill.sources.workspace import output_folder
@@ -24,14 +25,16 @@ _QUANTILE_ACCURACY = 2_000
 _MERGE_GROUPS = 256
 
 
-def approx_content_reach(spark: SparkSession, source: SourceLike) -> DataFrame:
+def approx_content_reach(
+    spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Exact views and estimated distinct readers per item, per content type and overall.
 
     The views are read once; the totals come from merging the items' sketches.
     """
     sources = Sources.of(spark, source)
     per_page = (
-        page_views(sources["user_activities"])
+        page_views(sources["user_activities"], settings.all_types)
         .groupBy(*ITEM)
         .agg(F.expr("count(*) AS views"), F.expr(_READERS_SKETCH))
     )

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmill.operators.graphs import communities
+from reachmill.operators.hot_keys import has_hot_key
 from reachmill.operators.joins import join_skewed, lookup_names
 from reachmill.plans.content import ITEM, of_known_items, page_views, tag_links
+from reachmill.settings import DEFAULTS, Settings
 from reachmill.sources.tables import SourceLike, Sources
 from reachmill.sources.workspace import materialize
 
 
-def tag_reach(spark: SparkSession, source: SourceLike) -> DataFrame:
+def tag_reach(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
     """The exact distinct readers and the views of each tag, over all items that carry it.
 
     Readers travel as bits, 64 neighbouring users to a row, which shrinks a much-read item
@@ -19,16 +21,13 @@ def tag_reach(spark: SparkSession, source: SourceLike) -> DataFrame:
     sources = Sources.of(spark, source)
     carried = tag_links(sources["content_terms"]).select(*ITEM, "term_id").distinct()
     tags = materialize(of_known_items(carried, sources["content_items"]))
-    blocks = (
-        page_views(sources["user_activities"])
-        .groupBy(*ITEM, F.expr("shiftright(uid, 6) AS block"))
-        .agg(
-            F.expr("bit_or(shiftleft(1L, CAST(uid & 63 AS int))) AS users"),
-            F.expr("count(*) AS views"),
-        )
+    views = page_views(sources["user_activities"], settings.all_types)
+    blocks = views.groupBy(*ITEM, F.expr("shiftright(uid, 6) AS block")).agg(
+        F.expr("bit_or(shiftleft(1L, CAST(uid & 63 AS int))) AS users"),
+        F.expr("count(*) AS views"),
     )
     reached = (
-        join_skewed(blocks, tags, ITEM)
+        join_skewed(blocks, tags, ITEM, hot=has_hot_key(views, ITEM), by="block")
         .groupBy("term_id", "block")
         .agg(F.expr("bit_or(users) AS users"), F.expr("sum(views) AS views"))
         .groupBy("term_id")

@@ -7,7 +7,7 @@ from reachmill.functions.times import within
 from reachmill.operators.graphs import connected_components
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.rows import stack
-from reachmill.period import DEFAULT_MONTH, MonthLike
+from reachmill.period import MonthLike
 from reachmill.plans import campaigns, clicks, messages, transactions
 from reachmill.plans.month import MonthPlan
 from reachmill.settings import DEFAULTS, Settings
@@ -17,7 +17,7 @@ from reachmill.sources.tables import SourceLike, Sources
 def campaign_drop_reasons(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """For each campaign sent in the month, the first rule that keeps it out of the reports.
@@ -67,7 +67,7 @@ def campaign_drop_reasons(
 def late_click_restatement(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Per content item, the month's rows and clicks at the scheduled run and with all late data.

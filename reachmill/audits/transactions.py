@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmill.operators.tiers import FALLBACK, PRIMARY
-from reachmill.period import DEFAULT_MONTH, MonthLike
+from reachmill.period import MonthLike
 from reachmill.plans import campaigns, transactions
 from reachmill.plans.month import MonthPlan
 from reachmill.settings import DEFAULTS, Settings
@@ -14,7 +14,7 @@ from reachmill.sources.tables import SourceLike
 def transaction_list_check(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The campaigns whose transaction list is not valid JSON.
@@ -36,7 +36,7 @@ def transaction_list_check(
 def unresolved_transactions(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The listed transactions that are absent from the primary store or incomplete in it.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.ordered import trailing_sum
-from reachmill.period import DEFAULT_MONTH, MonthLike
+from reachmill.period import MonthLike
 from reachmill.plans.clicks import user_visits
 from reachmill.plans.month import MonthPlan
 from reachmill.settings import DEFAULTS, Settings
@@ -18,7 +18,7 @@ from reachmill.sources.workspace import materialize
 def link_visitor_mix(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Splits each sent link's visits into those of recipients, other users and unknown visitors.
@@ -59,7 +59,7 @@ def visitor_mix(recipients: DataFrame, visits: DataFrame) -> DataFrame:
 def link_target_mismatches(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The campaigns with links that lead to another page than the content they promote.

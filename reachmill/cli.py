@@ -63,11 +63,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     kinds = get_args(parameter.annotation) or (parameter.annotation,)
     if name == "source":
         command.add_argument("--sources", dest=name, help="the folder of the source tables")
+    elif name == "origin":
+        command.add_argument(flag, required=True, help="a folder, or a database of the --config")
     elif name == "month":
         command.add_argument(flag, help="YYYY-MM; by default the month before today")
-    elif name == "through":
-        closed = str(Month.parse(None))
-        command.add_argument(flag, default=closed, help="the last load month; default: %(default)s")
     elif name == "out":
         command.add_argument(flag, required=True, help="the folder for what the job saves")
     elif name == "pace":
@@ -90,6 +89,8 @@ def _run(job: Job, options: dict) -> None:
         options["month"] = Month.parse(options["month"])
     if "settings" in parameters:
         options["settings"] = configuration.settings
+    if "origin" in parameters:
+        options["origin"] = configuration.databases.get(options["origin"], options["origin"])
     if "pace" in parameters:
         options["pace"] = streaming.Pace(options.pop("files_per_batch"), options.pop("every"))
 

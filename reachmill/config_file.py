@@ -5,7 +5,7 @@ import tomllib
 from dataclasses import dataclass, field, replace
 from pathlib import Path
 
-from reachmill.content_types import ContentType
+from reachmill.content_types import ContentType, OwnTable
 from reachmill.errors import SettingsError
 from reachmill.settings import Settings
 from reachmill.sources.database import Database, DatabaseQuery
@@ -17,6 +17,7 @@ _SECTIONS = ("settings", "content_types", "databases", "tables")
 class Configuration:
     settings: Settings = field(default_factory=Settings)
     tables: dict[str, list[DatabaseQuery]] = field(default_factory=dict)
+    databases: dict[str, Database] = field(default_factory=dict)
 
 
 def load_configuration(path: str | os.PathLike) -> Configuration:
@@ -30,7 +31,7 @@ def load_configuration(path: str | os.PathLike) -> Configuration:
             name: [_query(databases, **part) for part in parts]
             for name, parts in sections.get("tables", {}).items()
         }
-        return Configuration(_settings(sections), tables)
+        return Configuration(_settings(sections), tables, databases)
     except (OSError, TypeError, tomllib.TOMLDecodeError) as error:
         raise SettingsError(f"cannot use {path}: {error}") from error
 
@@ -38,10 +39,15 @@ def load_configuration(path: str | os.PathLike) -> Configuration:
 def _settings(sections: dict) -> Settings:
     given = sections.get("settings", {})
     settings = Settings(**{k: tuple(v) if isinstance(v, list) else v for k, v in given.items()})
-    added = (ContentType(**entry) for entry in sections.get("content_types", []))
+    added = (_content_type(**entry) for entry in sections.get("content_types", []))
     return replace(settings, content_types=(*settings.content_types, *added))
 
 
+def _content_type(**entry) -> ContentType:
+    own = {name: OwnTable(**entry[name]) for name in ("items", "specialities") if name in entry}
+    return ContentType(**entry | own)
+
+
 def _database(password_variable: str | None = None, **connection) -> Database:
     if password_variable is not None and password_variable not in os.environ:
         raise SettingsError(f"the environment variable {password_variable} is not set")

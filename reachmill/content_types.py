@@ -1,6 +1,15 @@
 """The kinds of content on the platform. A new kind needs one entry and no other change."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+
+@dataclass(frozen=True)
+class OwnTable:
+    """A content type's table in its own system, and the columns that are named otherwise there."""
+
+    table: str
+    columns: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -18,6 +27,8 @@ class ContentType:
         has_description: whether the catalog shows the opening of the item's body.
         positive_ids_only: whether ids of 0 and below are placeholders to leave out.
         unnamed_specialities: what an item shows whose linked specialities all lack a name.
+        items: the table from which ``content_source_import`` lands its items.
+        specialities: the same for the links from its items to specialities.
     """
 
     code: int
@@ -29,6 +40,8 @@ class ContentType:
     has_description: bool = False
     positive_ids_only: bool = False
     unnamed_specialities: str | None = None
+    items: OwnTable | None = None
+    specialities: OwnTable | None = None
 
 
 # Articles, videos and sessions come from the editorial system and share its conventions.
@@ -47,7 +60,5 @@ STANDARD_TYPES = (
     ContentType(7, "Training", "Training", 15, category_constant="none"),
 )
 
+# Podcasts can be read and promoted, although the standard catalog does not list them.
 PODCAST = ContentType(8, "Podcast", "Podcasts", 17, has_description=True)
-
-# Everything that can be read or promoted, whether or not the standard catalog lists it.
-ALL_TYPES = (*STANDARD_TYPES, PODCAST)

@@ -57,6 +57,11 @@ def month_start(time: ColumnOrName) -> Column:
     return F.trunc(F.to_date(time), "month")
 
 
+def month_text(time: ColumnOrName) -> Column:
+    """``yyyy-MM``."""
+    return F.date_format(F.to_date(time), "yyyy-MM")
+
+
 def week_start(time: ColumnOrName) -> Column:
     """The Monday on or before the time's date."""
     return F.trunc(F.to_date(time), "week")
@@ -79,14 +84,6 @@ def exact_seconds(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return (as_column(later) - as_column(earlier)).cast("decimal(18, 6)").cast("double")
 
 
-def as_instant(time: ColumnOrName) -> Column:
-    """An instant that keeps step with the wall-clock time, for watermarks, which need one.
-
-    It counts from the calendar's start, because a new watermark drops all that is before 1970.
-    """
-    return F.timestamp_seconds(whole_seconds(midnight(date.min), time))
-
-
 def elapsed(time: ColumnOrName) -> Column:
     """The time as an interval since the calendar began, on which arithmetic is much cheaper."""
     return as_column(time) - midnight(date.min)

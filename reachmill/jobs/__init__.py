@@ -11,6 +11,7 @@ from reachmill.jobs.extracts import (
 )
 from reachmill.jobs.fact_table import publish_click_fact, refresh_click_fact_month
 from reachmill.jobs.incremental import content_reach_incremental, last_clicks_upsert
+from reachmill.jobs.intake import campaign_intake, content_source_import
 from reachmill.jobs.monthly import monthly_run
 from reachmill.jobs.snapshot import source_snapshot
 from reachmill.jobs.tables import (
@@ -45,6 +46,7 @@ __all__ = [
     "backfill_months",
     "best_delivery",
     "campaign_base",
+    "campaign_intake",
     "campaign_links",
     "campaign_templates",
     "catalog_new_content_type",
@@ -53,6 +55,7 @@ __all__ = [
     "content_catalog",
     "content_reach",
     "content_reach_incremental",
+    "content_source_import",
     "content_specialities",
     "content_tags",
     "database_extract",

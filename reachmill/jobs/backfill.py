@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reachmill.jobs.outputs import save_stage
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.rows import stack
-from reachmill.period import DEFAULT_MONTH, Month, MonthLike
+from reachmill.period import Month, MonthLike
 from reachmill.plans import audience, campaigns, reports, transactions
 from reachmill.plans.month import MonthPlan
 from reachmill.settings import DEFAULTS, Settings
@@ -20,7 +20,7 @@ from reachmill.sources.workspace import materialize, output_folder
 def backfill_months(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     first_month: str | None = None,
     out: str | None = None,
     settings: Settings = DEFAULTS,

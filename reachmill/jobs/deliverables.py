@@ -11,7 +11,7 @@ from reachmill.functions.text import NOT_FOUND, lenient_long
 from reachmill.functions.times import lenient_timestamp
 from reachmill.jobs.outputs import REPORTS, report_path, save_stage
 from reachmill.operators.rows import stack
-from reachmill.period import DEFAULT_MONTH, MonthLike
+from reachmill.period import MonthLike
 from reachmill.plans.month import MonthPlan
 from reachmill.settings import DEFAULTS, Settings
 from reachmill.sources.csv_files import read_csv, read_csv_columns
@@ -34,7 +34,7 @@ DELIVERABLES = {
 def report_bundle(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     out: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:

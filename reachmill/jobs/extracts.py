@@ -15,7 +15,7 @@ from reachmill.functions.text import WHITESPACE
 from reachmill.functions.times import midnight
 from reachmill.operators.joins import with_names
 from reachmill.operators.paging import page_after_key, page_by_offset
-from reachmill.period import DEFAULT_MONTH, Month, MonthLike
+from reachmill.period import Month, MonthLike
 from reachmill.plans.audience import PROFILE_NAMES, account_types
 from reachmill.sources.database import DatabaseQuery
 from reachmill.sources.parquet_files import write_counted
@@ -85,7 +85,7 @@ def ingest_with_transform(
 def shortlinks_page_by_offset(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     offset: int = 25,
     size: int = 100_000,
 ) -> DataFrame:

@@ -1,13 +1,14 @@
 """The click fact as a published table, divided by send month, in ``<out>/click_fact``."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmill.errors import OutputError
-from reachmill.functions.times import within
-from reachmill.period import DEFAULT_MONTH, MonthLike
+from reachmill.functions.times import month_text, within
+from reachmill.period import MonthLike
 from reachmill.plans.month import MonthPlan
 from reachmill.settings import DEFAULTS, Settings
 from reachmill.sources.files import Location
@@ -19,7 +20,7 @@ def publish_click_fact(
     spark: SparkSession,
     source: SourceLike,
     out: str,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     as_of: date | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -30,7 +31,7 @@ def publish_click_fact(
     """
     sources = Sources.of(spark, source)
     plan = MonthPlan(spark, sources if as_of is None else sources.as_of(as_of), month, settings)
-    send_month = F.date_format(F.to_date("final_datetime"), "yyyy-MM")
+    send_month = month_text("final_datetime")
     writer = plan.click_fact.withColumn("send_month", send_month).write.mode("overwrite")
     writer.option("partitionOverwriteMode", "static").parquet(_path(out), partitionBy="send_month")
     return read_click_fact(spark, out)
@@ -40,19 +41,24 @@ def refresh_click_fact_month(
     spark: SparkSession,
     source: SourceLike,
     out: str,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Brings one send month of the published fact up to date; other months' files stay.
 
-    The month's folder is replaced by name, so it empties even if the month now has no rows.
+    The new rows are written beside the table and then take the month's place, even if there are
+    none, so a failed refresh leaves the month as it was. The rows that they replace are kept in
+    ``<out>/click_fact_refreshes``.
     """
     plan = MonthPlan(spark, source, month, settings)
     if not Location(spark, _path(out)).exists():
         raise OutputError(f"there is no published click fact at {_path(out)} to refresh")
     sent = plan.window.where(within("final_datetime", *plan.month.bounds))
     rows = plan.fact_of(plan.owned_by(sent))
-    rows.write.mode("overwrite").parquet(f"{_path(out)}/send_month={plan.month}")
+    refresh = f"{out}/click_fact_refreshes/{plan.month}-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{refresh}/new")
+    places = f"{refresh}/new", f"{_path(out)}/send_month={plan.month}", f"{refresh}/replaced"
+    _swap(*(Location(spark, path) for path in places))
     return read_click_fact(spark, out)
 
 
@@ -70,5 +76,15 @@ def totals_by_campaign(fact: DataFrame) -> DataFrame:
     )
 
 
+def _swap(new: Location, published: Location, replaced: Location) -> None:
+    if published.exists():
+        published.move_to(replaced)
+    try:
+        new.move_to(published)
+    finally:
+        if replaced.exists() and not published.exists():
+            replaced.move_to(published)
+
+
 def _path(out: str) -> str:
     return f"{out}/click_fact"

@@ -1,33 +1,40 @@
 """Tables that follow the event stores load by load, without reading earlier loads again.
 
-A load is the rows of one calendar month of ``loaded_on``. It is applied once, as the table
-version ``yyyymm``, so a month should be offered only when it is complete: pass ``through`` to
-hold back one that is still filling.
+A load is the rows of one calendar month of ``loaded_on``. Each table records how many rows of
+each load day it has seen. A day that is new or has grown is applied, whatever its month, so a
+month may come in parts and out of order. To find those days, only ``loaded_on`` is read. A day
+must be offered whole or not at all; one that has shrunk counts as applied.
 """
 
 import logging
 from collections.abc import Iterator
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachmill.functions.times import date_literal, month_start, to_local
-from reachmill.operators.rows import complete
+from reachmill.functions.times import month_start, to_local
+from reachmill.operators.rows import complete, stack
 from reachmill.period import Month
 from reachmill.settings import DEFAULTS, Settings
+from reachmill.sources.ledger import Ledger
 from reachmill.sources.tables import SourceLike, Sources
 from reachmill.sources.versioned import VersionedTable, id_bucket
-from reachmill.sources.workspace import output_folder
+from reachmill.sources.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
 _LAST_CLICKS = """
     short_url_id bigint, uid bigint, last_clicked_at timestamp_ntz, changed_in date, bucket int"""
 
-_PAGE = ["activity_service_type_id", "activity_page_id"]
-_PAGE_COLUMNS = "activity_service_type_id bigint, activity_page_id bigint"
-_READERS = f"{_PAGE_COLUMNS}, user_data_id bigint, views bigint, is_new boolean, load_month date"
-_REACH = f"{_PAGE_COLUMNS}, load_month date, new_readers bigint, reach bigint, popularity bigint"
+_PAGE = ["activity_page_id", "activity_service_type_id"]
+_READER = [*_PAGE, "user_data_id", "bucket"]
+_PAGE_COLUMNS = "activity_page_id bigint, activity_service_type_id bigint"
+_READERS = f"{_PAGE_COLUMNS}, user_data_id bigint, first_day date, replaces date, bucket int"
+_GAINS = f"{_PAGE_COLUMNS}, loaded_on date, new_readers bigint, views bigint, load_month date"
+
+# Links and pages have many users each, so few of them fill a partition.
+_IDS_PER_BUCKET = 4_096
 
 
 def last_clicks_upsert(
@@ -39,21 +46,21 @@ def last_clicks_upsert(
 ) -> DataFrame:
     """Keeps each user's last click on each link current, in ``<out>/last_clicks``.
 
-    A pair's time only moves forward, and ``changed_in`` is the load that last moved it.
+    A pair's time only moves forward, and ``changed_in`` is the load that last moved it. Only the
+    pairs that change are written. ``through`` names the last load month to apply.
     """
     visits = Sources.of(spark, source)["short_url_visits"]
-    out = output_folder(spark, out)
-    table = VersionedTable(spark, f"{out}/last_clicks", _LAST_CLICKS, "bucket")
-    clicked_at = to_local("visited_at", settings.utc_offset_minutes).alias("last_clicked_at")
-    for month, load in _pending_loads(visits, table, through):
+    table = Ledger(spark, f"{output_folder(spark, out)}/last_clicks", _LAST_CLICKS, "bucket")
+    for load, days in _pending_loads(visits, table.entries, through):
         clicks = complete(load, "short_url_id", "uid", "visited_at").select(
             "short_url_id",
             "uid",
-            clicked_at,
-            date_literal(month.start).alias("changed_in"),
-            id_bucket("short_url_id").alias("bucket"),
+            to_local("visited_at", settings.utc_offset_minutes).alias("last_clicked_at"),
+            month_start("loaded_on").alias("changed_in"),
+            id_bucket("short_url_id", _IDS_PER_BUCKET).alias("bucket"),
         )
-        table.merge(_version(month), clicks, _latest_click)
+        version = table.entries.next_version
+        table.merge(version, clicks, ["short_url_id", "uid"], _latest_click, days)
     return table.read().drop("bucket")
 
 
@@ -62,38 +69,43 @@ def content_reach_incremental(
 ) -> DataFrame:
     """Keeps each page's all-time reach and popularity current, in ``<out>/page_reach``.
 
-    The table has a row for every load in which a page was viewed. Reach is exact, because the
-    pages' known readers are kept beside it. Both tables only ever grow.
+    That table holds what each load day added to a page; the result has the running totals for
+    every load in which the page was viewed. Reach is exact, because the pages' known readers are
+    kept beside it. Both tables only ever grow. ``through`` names the last load month to apply.
     """
     activities = Sources.of(spark, source)["user_activities"]
     out = output_folder(spark, out)
-    readers = VersionedTable(spark, f"{out}/page_readers", _READERS, "load_month")
-    reach = VersionedTable(spark, f"{out}/page_reach", _REACH, "load_month")
-    for month, load in _pending_loads(activities, reach, through):
-        version, label = _version(month), date_literal(month.start)
-        readers.append(version, _readers_of(load, readers.read()).withColumn("load_month", label))
-        totals = _totals_after(readers.read([month.start]), reach.read())
-        reach.append(version, totals.withColumn("load_month", label))
-    return reach.read()
+    readers = VersionedTable(spark, f"{out}/page_readers", _READERS, "bucket")
+    gains = VersionedTable(spark, f"{out}/page_reach", _GAINS, "load_month")
+    for load, days in _pending_loads(activities, gains, through):
+        views = complete(load, *_PAGE).where("user_data_id != 0")
+        readers.append(readers.next_version, _first_reads(views, readers))
+        # After a stop, the readers may be several versions ahead of the gains.
+        added = _gains(views, readers.read(since=gains.next_version), gains, list(days))
+        gains.append(readers.version, added, days)
+
+    so_far = f"OVER (PARTITION BY {', '.join(_PAGE)} ORDER BY load_month)"
+    monthly = gains.read().groupBy(*_PAGE, "load_month").sum("new_readers", "views")
+    return monthly.toDF(*_PAGE, "load_month", "new_readers", "views").selectExpr(
+        *("activity_service_type_id", "activity_page_id", "load_month", "new_readers"),
+        f"sum(new_readers) {so_far} AS reach",
+        f"sum(views) {so_far} AS popularity",
+    )
 
 
 def _pending_loads(
     events: DataFrame, table: VersionedTable, through: str | None
-) -> Iterator[tuple[Month, DataFrame]]:
-    """The loads after the last one that the table holds, oldest first."""
+) -> Iterator[tuple[DataFrame, dict[str, int]]]:
+    """Month by month, the rows of the days that the table has not seen whole, and their counts."""
     if through is not None:
         events = events.where(f"loaded_on < DATE '{Month.parse(through).end}'")
-    if table.version is not None:
-        events = events.where(f"loaded_on >= DATE '{Month(*divmod(table.version, 100)).end}'")
-    starts = complete(events, "loaded_on").select(month_start("loaded_on")).distinct().collect()
-    for month in sorted(Month.of(start) for (start,) in starts):
-        first_day = date_literal(month.start)
-        yield month, events.where(F.col("loaded_on").between(first_day, F.last_day(first_day)))
-        log.info("applied the load of %s to %s", month, table.path)
-
-
-def _version(month: Month) -> int:
-    return month.year * 100 + month.number
+    sizes = sorted(complete(events, "loaded_on").groupBy("loaded_on").count().collect())
+    pending = [(day, rows) for day, rows in sizes if rows > table.notes.get(str(day), 0)]
+    for month, entries in groupby(pending, key=lambda entry: Month.of(entry[0])):
+        days = dict(entries)
+        load = events.where(F.col("loaded_on").isin(list(days)))
+        yield load, {str(day): rows for day, rows in days.items()}
+        log.info("applied %d load days of %s to %s", len(days), month, table.path)
 
 
 def _latest_click(clicks: DataFrame) -> DataFrame:
@@ -103,21 +115,29 @@ def _latest_click(clicks: DataFrame) -> DataFrame:
     return pairs.select("*", "latest.last_clicked_at", "latest.changed_in")
 
 
-def _readers_of(load: DataFrame, saved: DataFrame) -> DataFrame:
-    """The load's views per page and user, and whether the page is new to that user."""
-    keys = [*_PAGE, "user_data_id"]
-    views = complete(load, *_PAGE).where("user_data_id != 0").groupBy(*keys).count()
-    known = saved.where("is_new").selectExpr(*keys, "true AS known")
-    return views.join(known, keys, "left").selectExpr(
-        *keys, "count AS views", "known IS NULL AS is_new"
-    )
+def _first_reads(views: DataFrame, readers: VersionedTable) -> DataFrame:
+    """The readers that are new to a page, or came earlier than the day that this ``replaces``."""
+    bucketed = views.withColumn("bucket", id_bucket("activity_page_id", _IDS_PER_BUCKET))
+    offered = materialize(bucketed.groupBy(*_READER).agg(F.min("loaded_on").alias("first_day")))
+    saved = readers.matching(offered.select(*_READER))
+    known = saved.groupBy(*_READER).agg(F.min("first_day").alias("replaces"))
+    return offered.join(known, _READER, "left").where("replaces IS NULL OR first_day < replaces")
 
 
-def _totals_after(readers: DataFrame, history: DataFrame) -> DataFrame:
-    """The running totals of the load's pages. Totals never fall, so the highest is the latest."""
-    pages = readers.unionByName(history, allowMissingColumns=True).groupBy(*_PAGE)
-    return pages.agg(
-        F.expr("count_if(is_new) AS new_readers"),
-        F.expr("count_if(is_new) + coalesce(max(reach), 0) AS reach"),
-        F.expr("sum(views) + coalesce(max(popularity), 0) AS popularity"),
-    ).where("popularity IS NOT NULL")
+def _gains(
+    views: DataFrame, first_reads: DataFrame, gains: VersionedTable, days: list[str]
+) -> DataFrame:
+    """What to add per page and day. Views that an earlier part of a day gave are taken off."""
+    counted = gains.read({f"{day[:7]}-01" for day in days}).where(F.col("loaded_on").isin(days))
+    moves = "stack(2, first_day, 1, replaces, -1) AS (loaded_on, new_readers)"
+    parts = [
+        views.selectExpr(*_PAGE, "loaded_on", "0 AS new_readers", "1 AS views"),
+        counted.selectExpr(*_PAGE, "loaded_on", "0 AS new_readers", "-views AS views"),
+        complete(first_reads.selectExpr(*_PAGE, moves, "0 AS views"), "loaded_on"),
+    ]
+    return (
+        stack(parts)
+        .groupBy(*_PAGE, "loaded_on", month_start("loaded_on").alias("load_month"))
+        .agg(F.sum("new_readers").alias("new_readers"), F.sum("views").alias("views"))
+        .where("new_readers != 0 OR views != 0")
+    )

@@ -1,17 +1,20 @@
 """The monthly run: thirteen stages, each saved before the next reads it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cached_property
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from reachmill.errors import SettingsError
 from reachmill.jobs.deliverables import hand_over, require_reports
 from reachmill.jobs.outputs import REPORTS, save_stage
-from reachmill.operators.hot_keys import has_hot_key
+from reachmill.operators.hot_keys import Hot, has_hot_key
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.rows import stack
-from reachmill.period import DEFAULT_MONTH, MonthLike
+from reachmill.period import MonthLike
 from reachmill.plans import audience, clicks, links, messages, reports, transactions
 from reachmill.plans.month import MonthPlan
 from reachmill.settings import DEFAULTS, Settings
@@ -20,48 +23,85 @@ from reachmill.sources.tables import SourceLike
 from reachmill.sources.workspace import materialize
 
 
+class RunPlan(MonthPlan):
+    """A month's plan with its saved stages, and what the three reports share of the saved fact."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: SourceLike,
+        month: MonthLike,
+        settings: Settings,
+        out: str | None,
+    ):
+        super().__init__(spark, source, month, settings)
+        self.store = StageStore(spark, out, self.month)
+
+    @cached_property
+    def saved_exposure(self) -> DataFrame:
+        sent = reports.sent_in(self.store.fact_of_month(), self.month, self.settings)
+        return materialize(reports.exposure_of_fact(sent))
+
+    @cached_property
+    def hot_in_exposure(self) -> Hot:
+        return has_hot_key(self.saved_exposure, "campaign_id")
+
+    @cached_property
+    def saved_reported(self) -> DataFrame:
+        """Saved first: Spark overrates the size of a join, and could broadcast the fact instead."""
+        base = self.store.read("campaign_base").drop("transaction_id")
+        dates = reports.catalog_dates(self.store.read("content_catalog"))
+        sent = reports.sent_in(base, self.month, self.settings)
+        return materialize(reports.with_dated_content(sent, dates, self.settings))
+
+
 @dataclass(frozen=True)
 class Stage:
-    """``build`` gets the month's plan and the saved tables that ``needs`` names, in that order.
+    """``build`` gets the month's plan and the saved tables that ``takes`` names, in that order.
 
-    ``total`` is the column whose sum the run reports as a control figure.
+    ``shares`` names those that it reads through the plan. ``total`` is the column whose sum the
+    run reports as a control figure.
     """
 
     name: str
     build: Callable[..., DataFrame]
-    needs: tuple[str, ...] = ()
+    takes: tuple[str, ...] = ()
+    shares: tuple[str, ...] = ()
     total: str | None = None
 
+    @property
+    def needs(self) -> tuple[str, ...]:
+        return self.takes + self.shares
 
-def _campaign_links(plan: MonthPlan, base: DataFrame) -> DataFrame:
-    return links.campaign_links(base, plan.real_links)
 
+def _campaign_links(plan: RunPlan, base: DataFrame) -> DataFrame:
+    return links.campaign_links(base, plan.real_links, links.hot_sources(base, plan.real_links))
 
-def _resolve_messages(plan: MonthPlan, base: DataFrame) -> DataFrame:
+
+def _resolve_messages(plan: RunPlan, base: DataFrame) -> DataFrame:
     if plan.settings.strict_transaction_lists:
         transactions.require_well_formed(base)
-    stored = plan.sources["notification_temp"]
-    return messages.resolve(transactions.listed(base), stored, plan.hot_transactions)
+    return plan.messages_of(transactions.listed(base))[0]
 
 
-def _delivery_log(plan: MonthPlan, resolved: DataFrame) -> DataFrame:
-    return messages.delivery_log(resolved, plan.sources["notification_logs"])
+def _delivery_log(plan: RunPlan, resolved: DataFrame) -> DataFrame:
+    return messages.delivery_log(resolved, materialize(plan.receipts_of(resolved)))
 
 
-def _last_clicks(plan: MonthPlan, campaign_links: DataFrame) -> DataFrame:
-    return clicks.last_clicks(plan.sources["short_url_visits"], campaign_links, plan.settings)
+def _last_clicks(plan: RunPlan, campaign_links: DataFrame) -> DataFrame:
+    return plan.last_clicks_on(campaign_links)
 
 
-def _message_keys(plan: MonthPlan, resolved: DataFrame) -> DataFrame:
+def _message_keys(plan: RunPlan, resolved: DataFrame) -> DataFrame:
     return messages.message_keys(resolved)
 
 
-def _best_delivery(plan: MonthPlan, log: DataFrame) -> DataFrame:
+def _best_delivery(plan: RunPlan, log: DataFrame) -> DataFrame:
     return messages.best_delivery(log, plan.settings)
 
 
 def _click_fact(
-    plan: MonthPlan,
+    plan: RunPlan,
     base: DataFrame,
     campaign_links: DataFrame,
     keys: DataFrame,
@@ -72,43 +112,26 @@ def _click_fact(
     hot = has_hot_key(keys, "campaign_id")
     owned = join_skewed(keys, listings, ["campaign_id", "transaction_id"], hot=hot, by="temp_id")
     deliveries = owned.join(best.select("temp_id", "status", "uid", "channel"), "temp_id")
-    return clicks.click_fact(campaign_links, deliveries, last_clicks, hot)
+    return clicks.click_fact(campaign_links, deliveries, last_clicks, hot, has_hot_key(best, "uid"))
 
 
-def _click_rate_summary(
-    plan: MonthPlan, base: DataFrame, fact: DataFrame, profiles: DataFrame
-) -> DataFrame:
+def _click_rate_summary(plan: RunPlan, base: DataFrame, profiles: DataFrame) -> DataFrame:
     accounts = audience.account_types(plan.sources["user_master"], plan.sources["lookups"])
     users = audience.audience(profiles.withColumnRenamed("user_master_id", "uid"), accounts)
     covered = reports.sent_in(base, plan.month, plan.settings)
-    return reports.click_rate_summary(covered, _exposure(plan, fact), users, plan.settings)
+    return reports.click_rate_summary(covered, plan.saved_exposure, users, plan.settings)
 
 
-def _age_report(
-    plan: MonthPlan, base: DataFrame, fact: DataFrame, catalog: DataFrame, profiles: DataFrame
-) -> DataFrame:
+def _age_report(plan: RunPlan, profiles: DataFrame) -> DataFrame:
     users = profiles.withColumnRenamed("user_master_id", "uid")
-    hot = has_hot_key(fact, "campaign_id")
-    return reports.age_report(_reported(plan, base, catalog), _exposure(plan, fact), users, hot)
+    return reports.age_report(plan.saved_reported, plan.saved_exposure, users, plan.hot_in_exposure)
 
 
-def _template_report(
-    plan: MonthPlan, base: DataFrame, fact: DataFrame, catalog: DataFrame
-) -> DataFrame:
-    hot = has_hot_key(fact, "campaign_id")
-    return reports.template_report(_reported(plan, base, catalog), _exposure(plan, fact), hot)
-
+def _template_report(plan: RunPlan) -> DataFrame:
+    return reports.template_report(plan.saved_reported, plan.saved_exposure, plan.hot_in_exposure)
 
-def _exposure(plan: MonthPlan, fact: DataFrame) -> DataFrame:
-    return reports.exposure_of_fact(reports.sent_in(fact, plan.month, plan.settings))
-
-
-def _reported(plan: MonthPlan, base: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Saved first: Spark overrates the size of a join, and could broadcast the fact instead."""
-    sent = reports.sent_in(base.drop("transaction_id"), plan.month, plan.settings)
-    dates = reports.catalog_dates(catalog)
-    return materialize(reports.with_dated_content(sent, dates, plan.settings))
 
+_BEHIND_REPORTS = ("campaign_base", "click_fact", "content_catalog")
 
 STAGES = (
     Stage("campaign_base", lambda plan: plan.campaign_base),
@@ -129,28 +152,19 @@ STAGES = (
     Stage(
         "click_rate_summary",
         _click_rate_summary,
-        ("campaign_base", "click_fact", "user_profiles"),
+        ("campaign_base", "user_profiles"),
+        shares=("click_fact",),
         total="user_clicked_count",
     ),
-    Stage(
-        "age_report",
-        _age_report,
-        ("campaign_base", "click_fact", "content_catalog", "user_profiles"),
-        total="count_uid",
-    ),
-    Stage(
-        "template_report",
-        _template_report,
-        ("campaign_base", "click_fact", "content_catalog"),
-        total="count_uid",
-    ),
+    Stage("age_report", _age_report, ("user_profiles",), _BEHIND_REPORTS, total="count_uid"),
+    Stage("template_report", _template_report, shares=_BEHIND_REPORTS, total="count_uid"),
 )
 
 
 def monthly_run(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     out: str | None = None,
     settings: Settings = DEFAULTS,
     from_stage: str | None = None,
@@ -165,17 +179,22 @@ def monthly_run(
 
     Returns the row count and control total of each stage that ran, measured on its files.
     """
-    plan = MonthPlan(spark, source, month, settings)
-    stages = choose_stages(from_stage, to_stage, only_stage)
-    store = StageStore(spark, out, plan.month)
+    plan = RunPlan(spark, source, month, settings, out)
+    stages, store = choose_stages(from_stage, to_stage, only_stage), plan.store
     running = {stage.name for stage in stages}
     for needed in dict.fromkeys(name for stage in stages for name in stage.needs):
         if needed not in running:
             store.require(needed)
 
-    for stage in stages:
-        rows = stage.build(plan, *map(store.read, stage.needs))
-        save_stage(store, stage.name, rows, settings)
+    for wave in _waves(stages):
+        with ThreadPoolExecutor(len(wave)) as pool:
+            saving = []
+            for stage in wave:
+                rows = stage.build(plan, *map(store.read, stage.takes))
+                save = inheritable_thread_target(spark)(save_stage)
+                saving.append(pool.submit(save, store, stage.name, rows, settings))
+        for outcome in saving:
+            outcome.result()
 
     if only_stage is None and to_stage is None:
         require_reports(store, REPORTS)
@@ -197,6 +216,17 @@ def choose_stages(first: str | None, last: str | None, only: str | None) -> tupl
     return STAGES[start : stop + 1]
 
 
+def _waves(stages: Sequence[Stage]) -> Iterator[list[Stage]]:
+    """Runs of consecutive stages of which none needs another, so they can be saved together."""
+    wave: list[Stage] = []
+    for stage in stages:
+        if any(earlier.name in stage.needs for earlier in wave):
+            yield wave
+            wave = []
+        wave.append(stage)
+    yield wave
+
+
 def _measure(store: StageStore, stage: Stage) -> DataFrame:
     total = f"coalesce(sum({stage.total}), 0)" if stage.total else "CAST(NULL AS bigint)"
     return store.read(stage.name).selectExpr(

@@ -5,18 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from reachmill.errors import SettingsError
 from reachmill.jobs.extracts import land
 from reachmill.operators.rows import small_table
-from reachmill.period import DEFAULT_MONTH, Month, MonthLike
+from reachmill.period import Month, MonthLike
 from reachmill.plans.month import MonthPlan
 from reachmill.settings import DEFAULTS, Settings
 from reachmill.sources.schemas import SOURCE_SCHEMAS
 from reachmill.sources.tables import SourceLike, Sources
-from reachmill.sources.workspace import output_folder
+from reachmill.sources.workspace import materialize, output_folder
 
 
 def source_snapshot(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     out: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -34,7 +34,7 @@ def source_snapshot(
     counts = []
 
     def copy(name: str, keys: DataFrame | None = None) -> DataFrame:
-        wanted = live[name] if keys is None else live.matching(name, keys)
+        wanted = live[name] if keys is None else live.matching(name, materialize(keys))
         rows, count = land(wanted, f"{folder}/{name}.parquet")
         counts.append((name, count))
         return rows

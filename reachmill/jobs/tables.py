@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reachmill.content_types import PODCAST, ContentType
 from reachmill.jobs.outputs import save_stage
-from reachmill.period import DEFAULT_MONTH, MonthLike
+from reachmill.period import MonthLike
 from reachmill.plans import campaigns, content, transactions
 from reachmill.plans.audience import audience_of
 from reachmill.plans.month import MonthPlan
@@ -22,7 +22,7 @@ from reachmill.sources.tables import SourceLike, Sources
 def campaign_base(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     out: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -33,7 +33,7 @@ def campaign_base(
 def campaign_links(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     out: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -44,7 +44,7 @@ def campaign_links(
 def resolve_messages(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     out: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -55,7 +55,7 @@ def resolve_messages(
 def delivery_log(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     out: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -66,7 +66,7 @@ def delivery_log(
 def content_catalog(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     out: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -80,7 +80,7 @@ def content_catalog(
 def user_profiles(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     out: str | None = None,
 ) -> DataFrame:
     """Every user profile with its eight lookups resolved and its CRM status decoded."""
@@ -90,7 +90,7 @@ def user_profiles(
 def last_clicks(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     out: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -101,7 +101,7 @@ def last_clicks(
 def message_keys(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     out: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -112,7 +112,7 @@ def message_keys(
 def best_delivery(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     out: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -123,7 +123,7 @@ def best_delivery(
 def click_fact(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     out: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -137,7 +137,7 @@ def click_fact(
 def click_rate_summary(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     out: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -148,7 +148,7 @@ def click_rate_summary(
 def age_report(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     out: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -159,7 +159,7 @@ def age_report(
 def template_report(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     out: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -170,7 +170,7 @@ def template_report(
 def age_report_corrected(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The age report with SPQs and January included, and test suffixes taken literally.
@@ -185,7 +185,7 @@ def age_report_corrected(
 def report_base(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The fact rows behind the two engagement reports, for drilling into their figures."""

@@ -12,7 +12,7 @@ from reachmill.functions.times import interval, midnight, within
 from reachmill.models.training import report_quality
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.rows import small_table
-from reachmill.period import DEFAULT_MONTH, MonthLike
+from reachmill.period import MonthLike
 from reachmill.plans import content, reports
 from reachmill.plans.messages import NOT_REJECTED
 from reachmill.plans.month import MonthPlan
@@ -33,7 +33,7 @@ _EFFECT_SCHEMA = """
 def content_age_effect(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Per channel, a logistic regression of the month's clicks on content age in months.
@@ -90,7 +90,7 @@ def fit_logistic(
 def campaign_uplift(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     out: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -105,7 +105,7 @@ def campaign_uplift(
     """
     plan = MonthPlan(spark, source, month, settings)
     folder = f"{output_folder(spark, out)}/campaign_uplift/{plan.month}"
-    views = content.page_views(plan.sources["user_activities"])
+    views = content.page_views(plan.sources["user_activities"], settings.all_types)
     trials = materialize(_trials(plan, views))
     start = midnight(plan.month.start)
     estimates = estimate_uplift(
@@ -168,11 +168,13 @@ def estimate_uplift(users: DataFrame, trials: DataFrame, views: DataFrame) -> Da
 def _trials(plan: MonthPlan, views: DataFrame) -> DataFrame:
     """Per campaign and reached user, whether they read its item before and after the send."""
     dates = plan.sources["content_items"].select(*content.ITEM, "published_at")
-    dated = join_skewed(content.with_item_key(plan.named_campaigns), dates, content.ITEM)
+    types = plan.settings.all_types
+    dated = join_skewed(content.with_item_key(plan.named_campaigns, types), dates, content.ITEM)
     was_out = F.col("published_at") + interval(RESPONSE_SPAN) <= F.col("final_datetime")
     arrived = plan.sent_by(dated.where(was_out)).where(f"uid != 0 AND {NOT_REJECTED}")
-    keyed = content.with_item_key(arrived).select("campaign_id", "uid", "sent_at", *content.ITEM)
-    recipients = materialize(keyed.distinct())
+    keyed = content.with_item_key(arrived, types)
+    addressed = keyed.select("campaign_id", "uid", "sent_at", *content.ITEM)
+    recipients = materialize(addressed.distinct())
     around = reads_around(recipients, views)
     return recipients.join(around, ["campaign_id", "uid"], "left").selectExpr(
         "uid",

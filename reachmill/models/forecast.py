@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from reachmill.models.training import report_quality
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.rows import complete
-from reachmill.period import DEFAULT_MONTH, Month, MonthLike
+from reachmill.period import Month, MonthLike
 from reachmill.plans import audience, content
+from reachmill.settings import DEFAULTS, Settings
 from reachmill.sources.parquet_files import replace_table
 from reachmill.sources.tables import SourceLike, Sources
 from reachmill.sources.workspace import output_folder
@@ -21,9 +22,10 @@ WEEKLY_DECAY = 0.7
 def daily_reads_forecast(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     out: str | None = None,
     days: int = 14,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Forecasts the reads per speciality and content type for the days after the month.
 
@@ -32,7 +34,7 @@ def daily_reads_forecast(
     """
     sources, month = Sources.of(spark, source), Month.parse(month)
     folder = f"{output_folder(spark, out)}/daily_reads_forecast/{month}"
-    reads = content.reads(sources["user_activities"], sources["content_items"])
+    reads = content.reads(sources["user_activities"], sources["content_items"], settings.all_types)
     specialists = complete(audience.profiles_of(sources, "speciality"), "speciality")
     day = F.to_date("occurred_at").alias("day")
     per_user = complete(reads, "occurred_at").groupBy("uid", "content_type", day).count()

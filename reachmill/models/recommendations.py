@@ -1,48 +1,46 @@
 """What to suggest to each reader.
 
-Scoring every item for every user would be a cross join. Instead, matrix factorisation places
-readers by taste, k-means gathers them into circles, and a reader is offered what their circle
-has read most, lately above all. Every step is linear in the reads.
+Scoring every item for every user would be a cross join, and pairing the items of a reader is
+quadratic too. Instead, readers gather in *circles*: one around each of the few items that they
+read last. A circle lists what its members have read, lately above all, and a reader is offered
+what the lists of their circles agree on. Every step is linear in the reads, the circles multiply
+with the catalog, and all sums are whole numbers, so the result does not depend on the cluster.
 """
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmill.functions.times import midnight
-from reachmill.models.training import K_MEANS_SOLVER, report_quality
-from reachmill.operators.hot_keys import has_hot_key, salt
+from reachmill.models.training import report_quality
+from reachmill.operators.hot_keys import has_hot_key
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.ordered import running_sum
 from reachmill.operators.rows import complete, top_per_group
-from reachmill.period import DEFAULT_MONTH, Month, MonthLike
+from reachmill.period import Month, MonthLike
 from reachmill.plans.content import ITEM, of_known_items, page_views
+from reachmill.settings import DEFAULTS, Settings
 from reachmill.sources.parquet_files import replace_table
 from reachmill.sources.tables import SourceLike, Sources
 from reachmill.sources.workspace import materialize, output_folder
 
-MAX_CIRCLES = 48
-READERS_PER_CIRCLE = 40
+CIRCLES_PER_READER = 8
 HALF_LIFE_DAYS = 30
+# A circle counts as if it had this many more members who read nothing, which damps small ones.
+SILENT_MEMBERS = 10
 
-# The circle that all readers form. Its list completes that of a circle which runs short.
-EVERYONE = -1
+# The circle that all readers form. Its list settles ties and completes lists that run short.
+EVERYONE = "everyone"
 
-_READS_PER_BLOCK = 2_000_000
 _RANKS_PER_PAGE = 16
 
 
 def content_recommendations(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     out: str | None = None,
     size: int = 10,
-    seed: int = 42,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Recommends unread items to each reader, learning only from reads before the month.
 
@@ -52,7 +50,7 @@ def content_recommendations(
     folder = f"{output_folder(spark, out)}/content_recommendations/{month}"
     earlier = F.col("occurred_at") < midnight(month.start)
     days_ago = F.datediff(F.lit(month.start), F.max(F.when(earlier, F.to_date("occurred_at"))))
-    views = complete(page_views(sources["user_activities"]), "occurred_at")
+    views = complete(page_views(sources["user_activities"], settings.all_types), "occurred_at")
     per_pair = views.groupBy("uid", *ITEM).agg(
         days_ago.alias("days_ago"), F.bool_or(~earlier).alias("read_later")
     )
@@ -60,20 +58,29 @@ def content_recommendations(
     pairs = materialize(of_known_items(per_pair, sources["content_items"], hot, by="uid"))
     history = complete(pairs, "days_ago")
 
-    readers = replace_table(_circles(history, seed, folder), f"{folder}/model/readers")
-    lists = replace_table(reading_lists(history, readers), f"{folder}/model/lists")
-    saved = replace_table(recommend(readers, lists, history, size), f"{folder}/recommendations")
+    members = replace_table(circles(history), f"{folder}/model/members")
+    lists = replace_table(reading_lists(history, members), f"{folder}/model/lists")
+    saved = replace_table(recommend(members, lists, history, size), f"{folder}/recommendations")
     hits = saved.join(pairs.where("read_later"), ["uid", *ITEM], "left_semi").count()
     report_quality(spark, folder, {"hits": hits})
     return saved
 
 
-def reading_lists(history: DataFrame, readers: DataFrame) -> DataFrame:
-    """Every item that a circle has read, with its ``points`` and its ``rank`` from 1."""
+def circles(history: DataFrame) -> DataFrame:
+    """One row for each reader and ``circle`` of theirs, with their number of ``items``."""
+    readers = history.groupBy("uid").agg(F.expr("count(*) AS items"))
+    latest = top_per_group(history, "uid", ["days_ago", *ITEM], CIRCLES_PER_READER)
+    circle = F.concat_ws("/", *ITEM).alias("circle")
+    return latest.join(readers, "uid").select("uid", "items", circle)
+
+
+def reading_lists(history: DataFrame, members: DataFrame) -> DataFrame:
+    """Every item that a circle has read, with its ``points`` per member and its ``rank`` from 1."""
+    members = _with_everyone(members)
+    sizes = members.groupBy("circle").agg(F.expr("count(*) AS members"))
     points = F.expr(f"sum(ceil(16 * pow(0.5, days_ago / {HALF_LIFE_DAYS}))) AS points")
     totals = materialize(
-        join_skewed(history, readers, "uid", hot=has_hot_key(history, "uid"), by=ITEM)
-        .withColumn("circle", F.expr(f"explode(array(circle, {EVERYONE}))"))
+        join_skewed(history, members, "uid", hot=has_hot_key(history, "uid"), by=ITEM)
         .groupBy("circle", *ITEM)
         .agg(points)
     )
@@ -82,60 +89,39 @@ def reading_lists(history: DataFrame, readers: DataFrame) -> DataFrame:
     ranked = running_sum(
         ordered.withColumn("one", F.lit(1)), "circle", ["behind", "lot", *ITEM], slices, "one"
     )
-    return ranked.selectExpr("circle", *ITEM, "points", "sum_through AS rank")
+    large = has_hot_key(totals, "circle")
+    return join_skewed(ranked, sizes, "circle", hot=large, by=ITEM).selectExpr(
+        "circle",
+        *ITEM,
+        f"1 + 1000000 * points div (members + {SILENT_MEMBERS}) AS points",
+        "sum_through AS rank",
+    )
 
 
-def recommend(readers: DataFrame, lists: DataFrame, history: DataFrame, size: int) -> DataFrame:
-    """The first ``size`` unread items of each reader's list.
+def recommend(members: DataFrame, lists: DataFrame, history: DataFrame, size: int) -> DataFrame:
+    """The ``size`` unread items with most points at the top of each reader's lists.
 
-    A reader of n items finds them among the list's first n + ``size``, so only those are read.
+    A reader of n items finds enough among a list's first n + ``size``, so only those are read.
     """
-    lengths = lists.groupBy("circle").agg(F.expr("count(*) AS listed"))
-    circles = f"explode(IF(listed < depth, array(circle, {EVERYONE}), array(circle))) AS circle"
     pages = (
-        readers.withColumn("depth", F.col("items") + size)
-        .join(lengths, "circle")
-        .selectExpr("uid", "depth", circles)
+        _with_everyone(members)
+        .withColumn("depth", F.col("items") + size)
         .withColumn("page", F.expr(f"explode(sequence(0, depth div {_RANKS_PER_PAGE}))"))
     )
     paged = lists.withColumn("page", F.expr(f"rank div {_RANKS_PER_PAGE}"))
-    # Scores from everyone's list stay below 1, and so below any of the reader's own circle.
-    score = F.expr(f"max(IF(circle = {EVERYONE}, points / (points + 1), points)) AS score")
+    page = ["circle", "page"]
+    own, general = (f"sum(IF(circle {test} '{EVERYONE}', points, 0))" for test in ("!=", "="))
     unread = (
-        join_skewed(pages, paged, ["circle", "page"])
+        join_skewed(pages, paged, page, hot=has_hot_key(pages, page), by="uid")
         .where("rank <= depth")
         .groupBy("uid", *ITEM)
-        .agg(score)
+        # The share of everyone's list stays below 1, and so below any point of an own circle.
+        .agg(F.expr(f"{own} + {general} / ({general} + 1) AS score"))
         .join(history, ["uid", *ITEM], "left_anti")
     )
     top = top_per_group(unread, "uid", [F.desc("score"), *ITEM], size)
     return top.select("uid", "place", *ITEM, "score")
 
 
-def _circles(history: DataFrame, seed: int, folder: str) -> DataFrame:
-    """Each reader with their number of ``items`` and their ``circle``."""
-    readers = materialize(history.groupBy("uid").agg(F.expr("count(*) AS items")))
-    count, reads = readers.selectExpr("count(*)", "sum(items)").first()
-    circles = min(MAX_CIRCLES, count // READERS_PER_CIRCLE)
-    if circles < 2:
-        return readers.withColumn("circle", F.lit(0))
-
-    # ALS gathers all ratings of a user or an item in one task, so hot ones enter it as many
-    # smaller ones. It takes 32-bit ids; readers whose hashes collide merely share a circle.
-    ratings = history.select(
-        F.hash("uid", salt(has_hot_key(history, "uid"), *ITEM)).alias("user"),
-        F.hash(*ITEM, salt(has_hot_key(history, ITEM), "uid")).alias("item"),
-        F.expr("1.0F AS rating"),
-    )
-    blocks = max(history.sparkSession.sparkContext.defaultParallelism, reads // _READS_PER_BLOCK)
-    als = ALS(rank=16, maxIter=5, implicitPrefs=True, alpha=5.0, regParam=0.1, seed=seed)
-    factors = als.setNumBlocks(blocks).fit(ratings)
-    tastes = factors.userFactors.select("id", array_to_vector(F.col("features")).alias("taste"))
-    direction = Normalizer(inputCol="taste", outputCol="features")
-    k_means = KMeans(k=circles, solver=K_MEANS_SOLVER, initMode="random", maxIter=8, seed=seed)
-    grouping = Pipeline(stages=[direction, k_means.setPredictionCol("circle")]).fit(tastes)
-    factors.write().overwrite().save(f"{folder}/model/factors")
-    grouping.write().overwrite().save(f"{folder}/model/circles")
-    placed = grouping.transform(tastes).select("id", "circle")
-    found = readers.withColumn("id", F.expr("hash(uid, 0)")).join(placed, "id", "left")
-    return found.fillna({"circle": 0}).drop("id")
+def _with_everyone(members: DataFrame) -> DataFrame:
+    return members.unionByName(members.withColumn("circle", F.lit(EVERYONE)).distinct())

@@ -14,7 +14,7 @@ from reachmill.models.training import predict_chance, ranking_quality, report_qu
 from reachmill.operators.hot_keys import has_hot_key
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.rows import complete, stack
-from reachmill.period import DEFAULT_MONTH, Month, MonthLike
+from reachmill.period import Month, MonthLike
 from reachmill.plans import content, messages
 from reachmill.plans.month import MonthPlan
 from reachmill.settings import DEFAULTS, Settings
@@ -37,7 +37,7 @@ REJECTION_FEATURES = ("channel", "record")
 def click_propensity(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     out: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -78,7 +78,8 @@ def click_features(plan: MonthPlan) -> DataFrame:
     items = sources["content_items"].join(
         content.speciality_sets(sources["content_terms"], sources["lookups"]), content.ITEM, "left"
     )
-    promoted = join_skewed(content.with_item_key(plan.named_campaigns), items, content.ITEM, "left")
+    keyed = content.with_item_key(plan.named_campaigns, plan.settings.all_types)
+    promoted = join_skewed(keyed, items, content.ITEM, "left")
     campaigns = promoted.select(
         *("campaign_id", "channel_name", "service_name", "specialities"),
         F.expr("hour(final_datetime) div 3 AS part_of_day"),
@@ -99,7 +100,7 @@ def click_features(plan: MonthPlan) -> DataFrame:
 def rejection_risk(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     out: str | None = None,
 ) -> DataFrame:
     """Scores the delivery attempts from the month on with their chance of being rejected.

@@ -49,16 +49,14 @@ def _cluster(readers: DataFrame, segments: int, seed: int) -> DataFrame:
     """K-means over the different mixes, each weighted by the readers who have it."""
     features = array_to_vector(F.col("mix"))
     points = materialize(readers.groupBy("mix").count())
-    different = points.count()
-    if different < 2:
+    if points.count() < 2:
         return readers.withColumn("segment", F.lit(0))
-    # Among few points, the usual two seeding steps may find fewer seeds than there are segments.
-    seeding = 2 if different > 20 * segments else segments
+    # One seeding step per segment: the usual two may find too few seeds among few mixes.
     k_means = KMeans(
         k=segments,
         solver=K_MEANS_SOLVER,
         seed=seed,
-        initSteps=seeding,
+        initSteps=segments,
         maxIter=50,
         tol=1e-3,
         weightCol="count",

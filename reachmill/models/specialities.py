@@ -14,6 +14,7 @@ from reachmill.operators.hot_keys import has_hot_key
 from reachmill.operators.joins import join_skewed, lookup_names
 from reachmill.operators.rows import complete
 from reachmill.plans import audience, content
+from reachmill.settings import DEFAULTS, Settings
 from reachmill.sources.parquet_files import replace_table
 from reachmill.sources.tables import SourceLike, Sources
 from reachmill.sources.workspace import materialize, output_folder
@@ -22,7 +23,7 @@ HELD_OUT_EVERY = 5
 
 
 def speciality_inference(
-    spark: SparkSession, source: SourceLike, out: str | None = None
+    spark: SparkSession, source: SourceLike, out: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Infers a reader's speciality from the specialities of the different items they read.
 
@@ -31,7 +32,7 @@ def speciality_inference(
     sources = Sources.of(spark, source)
     folder = f"{output_folder(spark, out)}/speciality_inference"
     profiles = audience.profiles_of(sources, "speciality")
-    users = materialize(_reading_habits(sources).join(profiles, "uid"))
+    users = materialize(_reading_habits(sources, settings).join(profiles, "uid"))
     teaches = F.isnotnull("speciality") & ~_held_out("uid")
     predicted = predict_class(users.where(teaches), users.where(~teaches), "speciality", folder)
     named = predicted.selectExpr(
@@ -80,13 +81,13 @@ def content_speciality_suggest(
     return saved.drop("among_labels")
 
 
-def _reading_habits(sources: Sources) -> DataFrame:
+def _reading_habits(sources: Sources, settings: Settings) -> DataFrame:
     """Per reader, ``features`` that count their items for each speciality, in order of name."""
     known = complete(lookup_names(sources["lookups"], "content_specialities", "id", "name"), "name")
     names = sorted({row.name for row in known.collect()})
     meant_for = content.speciality_sets(sources["content_terms"], sources["lookups"])
     items = sources["content_items"].select(*content.ITEM).join(meant_for, content.ITEM, "left")
-    views = content.page_views(sources["user_activities"])
+    views = content.page_views(sources["user_activities"], settings.all_types)
     read, hot = views.select(*content.ITEM, "uid").distinct(), has_hot_key(views, content.ITEM)
     tests = [*(F.array_contains("specialities", name) for name in names), F.isnull("specialities")]
     flags = {f"flag_{place}": test for place, test in enumerate(tests)}

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachmill.operators.hot_keys import has_hot_key
+from reachmill.operators.hot_keys import Hot, has_hot_key
 from reachmill.operators.joins import join_skewed
-from reachmill.sources.workspace import materialize
+from reachmill.sources.workspace import Steps, materialize
 
 _HUB = -1
 _STEPS_PER_SAVE = 5
@@ -31,9 +31,10 @@ def linked_components(edges: DataFrame) -> DataFrame:
     number of steps that grows with the logarithm of the longest chain. Returns ``node`` and
     ``component``.
     """
-    edges = materialize(edges.where("high > low").distinct())
+    steps = Steps()
+    edges = steps.save(edges.where("high > low").distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = steps.save(_small_star(_large_star(edges)))
     roots = edges.selectExpr("low AS high", "low").distinct()
     return edges.unionByName(roots).selectExpr("high AS node", "low AS component")
 
@@ -97,11 +98,12 @@ def page_rank(
     hub = edges.sparkSession.range(_HUB, _HUB + 1).select("id", F.lit(dead_ends / count))
     scores = nodes.select("node", F.lit(1 / count).alias("score")).union(hub)
     restart = f"IF(origin = {_HUB}, {(1 - damping) / damping}D, 0)"
+    steps, hubs = Steps(), has_hot_key(shares, "origin")
     for step in range(1, iterations + 1):
-        passed = join_skewed(shares, scores.withColumnRenamed("node", "origin"), "origin")
+        passed = join_skewed(shares, scores.toDF("origin", "score"), "origin", hot=hubs, by="node")
         scores = passed.groupBy("node").agg(F.expr(f"sum(share * (score + {restart})) AS score"))
         if step % _STEPS_PER_SAVE == 0:
-            scores = materialize(scores)
+            scores = steps.save(scores)
     return nodes.join(scores, "node").select(*source, "weight_in", "score")
 
 
@@ -115,12 +117,14 @@ def _with_edges_to_hub(shares: DataFrame) -> DataFrame:
     return materialize(shares.drop("dead_end").unionByName(to_hub))
 
 
-def communities(members: DataFrame, node: str, group: Sequence[str], passes: int = 6) -> DataFrame:
+def communities(members: DataFrame, node: str, group: Sequence[str]) -> DataFrame:
     """Clusters nodes by how many groups they share, without listing the pairs in any group.
 
     In each pass every group nominates the community that most of its members are in. Each node
     then joins the nominee of its groups that adds most to modularity: its ties to the nominee
-    through those groups, less what chance would give. Every pass is linear in the memberships.
+    through those groups, less what chance would give. Every pass is linear in the memberships,
+    and they end with the first that does not raise the modularity.
+
     Returns each node that shares a group, with ``strength`` (its ties) and ``community``.
     """
     rows = members.select(*group, F.col(node).alias("node")).distinct()
@@ -128,16 +132,37 @@ def communities(members: DataFrame, node: str, group: Sequence[str], passes: int
     rows = materialize(join_skewed(rows, sizes, group))
     (total,) = rows.selectExpr("coalesce(sum(ties), 0)").first()
     labels = rows.groupBy("node").agg(F.expr("sum(ties) AS strength"), F.expr("node AS community"))
-    for _ in range(passes if total else 0):
-        labels = materialize(_join_best_nominee(rows.drop("ties"), group, labels, total))
+    steps, hot_nodes = Steps(), has_hot_key(rows, "node")
+    labels = steps.save(labels)
+    quality = _modularity(rows, group, labels, total, hot_nodes)
+    while total:
+        moved = steps.save(_join_best_nominee(rows.drop("ties"), group, labels, total, hot_nodes))
+        if (reached := _modularity(rows, group, moved, total, hot_nodes)) <= quality:
+            break
+        labels, quality = moved, reached
     return labels.withColumnRenamed("node", node)
 
 
+def _modularity(
+    rows: DataFrame, group: Sequence[str], labels: DataFrame, total: int, hot_nodes: Hot
+) -> int:
+    """Modularity times the square of all ties, a whole number, so that passes compare exactly."""
+    placed = join_skewed(rows, labels, "node", hot=hot_nodes, by=group)
+    together = placed.groupBy(*group, "community")
+    (inside,) = together.count().selectExpr("coalesce(sum(count * (count - 1)), 0)").first()
+    volume = F.expr("CAST(sum(strength) AS decimal(18)) AS volume")
+    volumes = labels.groupBy("community").agg(volume)
+    (by_chance,) = volumes.selectExpr("coalesce(sum(volume * volume), 0)").first()
+    return inside * total - int(by_chance)
+
+
 def _join_best_nominee(
-    rows: DataFrame, group: Sequence[str], labels: DataFrame, total: int
+    rows: DataFrame, group: Sequence[str], labels: DataFrame, total: int, hot_nodes: Hot
 ) -> DataFrame:
     volumes = labels.groupBy("community").agg(F.expr("sum(strength) AS volume"))
-    placed = join_skewed(rows, join_skewed(labels, volumes, "community"), "node")
+    large = has_hot_key(labels, "community")
+    weighed = join_skewed(labels, volumes, "community", hot=large, by="node")
+    placed = join_skewed(rows, weighed, "node", hot=hot_nodes, by=group)
     nominees = (
         placed.groupBy(*group, "community", "volume")
         .agg(F.expr("count(*) AS members"))

@@ -19,27 +19,33 @@ _DEFAULT_HOT_KEY_ROWS = 100_000
 # The parts that salting divides a hot key into.
 SALTS = 256
 
-# Any key beyond the largest thousand holds under a thousandth of the rows.
+# The condition lists at most this many keys, the largest. Any other holds under a thousandth of
+# the rows, and takes the ordinary way.
 _MOST_HOT_KEYS = 1_000
 _SAMPLED_PER_HOT_KEY = 100
 
-# A table counts as small below this many bytes for each row that makes a key hot.
-_BYTES_PER_ROW = 64
-
 
 def has_hot_key(rows: DataFrame, keys: Names) -> Hot:
-    """The hot keys to salt in a join. Small tables are not searched.
+    """The hot keys to salt in a join.
 
     The search is one more pass over ``rows``, so they should be a table or a filter of one.
     """
-    small = _estimated_bytes(rows) < _hot_key_rows(rows) * _BYTES_PER_ROW
-    return None if small else _search(rows, keys)
+    return largest_keys(key_sizes(rows, keys), keys)
+
+
+def key_sizes(rows: DataFrame, keys: Names) -> DataFrame:
+    """The keys of a sample, with their estimated number of ``rows`` in the whole table."""
+    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / _hot_key_rows(rows))
+    sample = rows.select(*as_names(keys)).sample(fraction, seed=0)
+    return sample.groupBy(*as_names(keys)).agg((F.count("*") / fraction).alias("rows"))
 
 
-def as_hot(few_rows: DataFrame, keys: Names) -> Hot:
-    """Declares the keys of these rows hot, as when they are known to own other hot keys."""
-    digest = f"xxhash64({', '.join(as_names(keys))})"
-    found = [f"{value}L" for (value,) in few_rows.selectExpr(digest).take(_MOST_HOT_KEYS)]
+def largest_keys(sizes: DataFrame, keys: Names) -> Hot:
+    """The hot ones among distinct keys that have a number of ``rows``; the lowest win a tie."""
+    keys = as_names(keys)
+    hot = sizes.where(F.col("rows") >= _hot_key_rows(sizes)).orderBy(F.desc("rows"), *keys)
+    digest = f"xxhash64({', '.join(keys)})"
+    found = [f"{value}L" for (value,) in hot.selectExpr(digest).take(_MOST_HOT_KEYS)]
     return F.expr(f"{digest} IN ({', '.join(found)})") if found else None
 
 
@@ -50,12 +56,8 @@ def salt(hot: Hot, *by: ColumnOrName) -> Column:
 
 
 def split_hot(rows: DataFrame, keys: Names) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of hot keys if there are any.
-
-    This always searches. Copies take almost no bytes, and unlike a join, a window has no
-    adaptive splitting to fall back on.
-    """
-    hot = _search(rows, keys)
+    """The rows of ordinary keys, and those of hot keys if there are any."""
+    hot = has_hot_key(rows, keys)
     return (rows, None) if hot is None else (rows.where(~hot), rows.where(hot))
 
 
@@ -69,16 +71,5 @@ def without_hot_copies(rows: DataFrame, keys: Names) -> DataFrame:
     return ordinary if hot is None else ordinary.unionByName(hot.distinct())
 
 
-def _search(rows: DataFrame, keys: Names) -> Hot:
-    keys, limit = as_names(keys), _hot_key_rows(rows)
-    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / limit)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    return as_hot(sizes.where(f"count >= {limit * fraction}").orderBy(F.desc("count")), keys)
-
-
 def _hot_key_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))

@@ -1,6 +1,6 @@
 """Single pages of an ordered table, for exports. Whole tables are scanned, never paged."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachmill.errors import SettingsError
@@ -12,13 +12,14 @@ _PROBES = 400
 def page_by_offset(rows: DataFrame, order: Names, offset: int, size: int) -> DataFrame:
     """Skips ``offset`` rows and takes ``size``; ``row_no`` is the place in the whole order.
 
-    ``order`` must be unique, or pages could overlap. Only about twice ``offset + size`` rows
-    are brought together and sorted, never the table. For deep pages, page by key.
+    ``order`` must be unique, or pages could overlap. Most skipped rows are only counted, so what
+    is brought together and sorted is a few times the size of a page, however deep that lies.
     """
     if offset < 0 or size < 1:
         raise SettingsError("a page needs an offset of 0 or more and a size of 1 or more")
     order = as_names(order)
-    page = _front(rows, order, offset + size).orderBy(*order).offset(offset).limit(size)
+    rows, left = _skip(rows, order, offset, max(size, _PROBES))
+    page = _front(rows, order, left + size).orderBy(*order).offset(left).limit(size)
     place = F.row_number().over(Window.orderBy(*order)).cast("bigint") + offset
     return page.select(place.alias("row_no"), "*")
 
@@ -28,17 +29,33 @@ def page_after_key(rows: DataFrame, key: str, last_key: int, size: int) -> DataF
     return page_by_offset(rows.where(F.col(key) > last_key), key, 0, size)
 
 
+def _skip(rows: DataFrame, order: list[str], offset: int, few: int) -> tuple[DataFrame, int]:
+    """Drops rows from the front until ``few`` are left to skip; returns the rest and that count."""
+    if offset > few and rows.count() <= offset:
+        return rows.limit(0), 0
+    while offset > few and (early := _about_first(rows, order, offset * 3 // 4)) is not None:
+        if not 0 < (skipped := rows.where(early).count()) <= offset:
+            break
+        rows, offset = rows.where(~early), offset - skipped
+    return rows, offset
+
+
 def _front(rows: DataFrame, order: list[str], needed: int) -> DataFrame:
     """The rows up to a point in the order that has at least ``needed`` rows before it.
 
     Without such a bound, every task would send its own first rows to the one that merges them.
     The point is guessed from a sample and then checked by counting, so no row can be lost.
     """
-    sampled = rows.select(*order).sample(min(1.0, _PROBES / (2 * needed)), seed=0)
+    early = _about_first(rows, order, 2 * needed)
+    return rows if early is None or rows.where(early).count() < needed else rows.where(early)
+
+
+def _about_first(rows: DataFrame, order: list[str], count: int) -> Column | None:
+    """A condition that about the first ``count`` rows meet, judged by a sample; None if all do."""
+    sampled = rows.select(*order).sample(min(1.0, _PROBES / count), seed=0)
     firsts = sampled.orderBy(*order).limit(_PROBES)
     probes = firsts.selectExpr(*(f"CAST({name} AS string)" for name in order)).collect()
     if len(probes) < _PROBES:
-        return rows
+        return None
     point = [F.lit(text).cast(rows.schema[name].dataType) for name, text in zip(order, probes[-1])]
-    front = rows.where(F.struct(*order) <= F.struct(*point))
-    return front if front.count() >= needed else rows
+    return F.struct(*order) <= F.struct(*point)

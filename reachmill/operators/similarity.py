@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reachmill.operators.hot_keys import has_hot_key
 from reachmill.operators.joins import join_skewed
-from reachmill.operators.rows import stack
+from reachmill.operators.ordered import running_sum
 from reachmill.sources.workspace import materialize
 
 # A pair with Jaccard similarity s shares a band with a chance of about 1 - (1 - s^3)^24: 99.7%
@@ -31,7 +31,7 @@ def similar_sets(
 
     different = signed.join(leaders.selectExpr("leader AS id"), "id", "left_semi")
     entries = different.selectExpr("explode(buckets) AS bucket", "id", "size")
-    candidates = _candidates(divide_crowded(entries, rows, threshold, crowd), threshold)
+    candidates = candidate_pairs(entries, rows, threshold, crowd)
     similar = _overlaps(candidates, rows).where(F.col("similarity") >= threshold)
     equal = leaders.where("sets > 1").selectExpr(
         "leader AS small", "leader AS large", "size AS shared", "1.0D AS similarity"
@@ -49,25 +49,49 @@ def similar_sets(
     )
 
 
-def divide_crowded(entries: DataFrame, rows: DataFrame, threshold: float, crowd: int) -> DataFrame:
-    """Divides large buckets so that any two similar sets of one still meet.
+def candidate_pairs(entries: DataFrame, rows: DataFrame, threshold: float, crowd: int) -> DataFrame:
+    """The pairs ``small`` and ``large`` of one bucket that could reach the threshold.
 
-    Buckets grow large through common members, such as staff who get every campaign. Two similar
-    sets either share an uncommon member, or both consist of common ones to at least the
-    threshold. So a set goes into one part per uncommon member, each of at most ``crowd`` sets,
-    and in the second case into one more.
+    Buckets grow large through common members, such as staff who get every campaign. In those, a
+    set's members are put in order, rarest first (Xiao et al., 2008). Two sets can overlap by no
+    more than what follows the first member that they share, so they meet only on members that
+    leave enough. Common members come last and so pair no sets that differ in their rare ones.
     """
-    crowded = entries.groupBy("bucket").count().where(f"count > {crowd}").select("bucket")
-    if crowded.isEmpty():
-        return entries
-    usage = rows.groupBy("member").agg(F.expr(f"count(*) > {crowd} AS common"))
-    marked = join_skewed(rows, usage, "member")
-    shares = marked.groupBy("id").agg(F.expr("count_if(common) / count(*) AS share"))
-    parts = stack([marked.where("NOT common"), shares.where(F.col("share") >= threshold)])
-    divided = join_skewed(parts, join_skewed(entries, crowded, "bucket", "left_semi"), "id")
-    return join_skewed(entries, crowded, "bucket", "left_anti").unionByName(
-        divided.selectExpr("xxhash64(bucket, member) AS bucket", "id", "size")
+    crowded = materialize(entries.groupBy("bucket").count().where(f"count > {crowd}").drop("count"))
+    places = join_skewed(entries, crowded, "bucket", "left_anti").withColumn("rest", F.col("size"))
+    if not crowded.isEmpty():
+        inside = join_skewed(entries, crowded, "bucket", "left_semi")
+        ordered = _rarest_first(rows, inside.select("id").distinct())
+        prefixes = join_skewed(ordered, inside, "id").where(F.expr("rest / size") >= threshold)
+        places = places.unionByName(
+            prefixes.selectExpr("xxhash64(bucket, member) AS bucket", "id", "size", "rest")
+        )
+
+    small, large = (
+        places.selectExpr("bucket", f"id AS {side}", f"size AS {side}_size", f"rest AS {side}_rest")
+        for side in ("small", "large")
     )
+    # The other set is at least as large, which bounds the similarity before any pair is formed.
+    hopeful = small.where(F.expr("small_rest / (2 * small_size - small_rest)") >= threshold)
+    most_shared = "least(small_rest, large_rest)"
+    return (
+        join_skewed(hopeful, large, "bucket")
+        .where("small_size < large_size OR (small_size = large_size AND small < large)")
+        .where(F.expr(f"{most_shared} / (small_size + large_size - {most_shared})") >= threshold)
+        .select("small", "small_size", "large", "large_size")
+        .distinct()
+    )
+
+
+def _rarest_first(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The members of the wanted sets; ``rest`` counts a member and the commoner ones of its set."""
+    usage = rows.groupBy("member").agg(F.expr("count(*) AS uses"))
+    held = join_skewed(rows, wanted, "id", "left_semi")
+    used = materialize(join_skewed(held, usage, "member", hot=has_hot_key(rows, "member"), by="id"))
+    lots = used.selectExpr("*", "hash(member) AS lot", "1 AS one")
+    slices = F.expr("struct(uses, shiftright(lot, 24))")
+    ranked = running_sum(lots, "id", ["uses", "lot", "member"], slices, "one")
+    return ranked.selectExpr("id", "member", "sum_total - sum_before AS rest")
 
 
 def _signatures(rows: DataFrame) -> DataFrame:
@@ -86,21 +110,6 @@ def _signatures(rows: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
-    """The pairs that share a bucket and are close enough in size to reach the threshold."""
-    small, large = (
-        entries.selectExpr("bucket", f"id AS {side}", f"size AS {side}_size")
-        for side in ("small", "large")
-    )
-    return (
-        join_skewed(small, large, "bucket")
-        .where("small_size < large_size OR (small_size = large_size AND small < large)")
-        .where(F.expr("small_size / large_size") >= threshold)
-        .drop("bucket")
-        .distinct()
-    )
-
-
 def _overlaps(candidates: DataFrame, rows: DataFrame) -> DataFrame:
     """Looks up each member of a pair's smaller set in the larger."""
     held = rows.toDF("small", "member")

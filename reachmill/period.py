@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import re
 from dataclasses import dataclass
 from datetime import date
 
 from reachmill.errors import SettingsError
 
-# The month that jobs report on when Python code names none. The command line uses the month
-# before the run date instead, as does passing ``month=None``.
-DEFAULT_MONTH = "2024-06"
+# The environment variable with which a scheduler names the month for all jobs of a run.
+MONTH_VARIABLE = "REACHMILL_MONTH"
 
 # Deliverables are named in English whatever the machine's locale.
 MONTH_NAMES = (
@@ -27,10 +27,10 @@ class Month:
 
     @classmethod
     def parse(cls, value: Month | str | None) -> Month:
-        """Reads ``YYYY-MM``; ``None`` stands for the month that closed last."""
+        """Reads ``YYYY-MM``; ``None`` is that of ``REACHMILL_MONTH``, or else the last closed."""
         if isinstance(value, Month):
             return value
-        if value is None:
+        if value is None and not (value := os.environ.get(MONTH_VARIABLE)):
             return cls.of(date.today()).plus(-1)
         match = re.fullmatch(r"([1-9][0-9]{3})-(0[1-9]|1[0-2])", value.strip())
         if match is None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachmill.functions.times import time_of_day, to_local
-from reachmill.operators.hot_keys import Hot, has_hot_key
+from reachmill.operators.hot_keys import Hot
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.rows import complete, repeat_rows
 from reachmill.plans.links import links_per_source
@@ -35,16 +35,12 @@ def latest_visits(visits: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def last_clicks(visits: DataFrame, links: DataFrame, settings: Settings) -> DataFrame:
-    """The latest visits to the given links."""
-    wanted = links.selectExpr("shorturl_id AS short_url_id").distinct()
-    latest = latest_visits(complete(visits, "short_url_id"), settings)
-    hot = has_hot_key(visits, "short_url_id")
-    return join_skewed(latest, wanted, "short_url_id", "left_semi", hot, by="uid")
-
-
 def link_clicks(
-    deliveries: DataFrame, pairs: DataFrame, clicks: DataFrame, hot_campaigns: Hot = None
+    deliveries: DataFrame,
+    pairs: DataFrame,
+    clicks: DataFrame,
+    hot_campaigns: Hot = None,
+    hot_users: Hot = None,
 ) -> DataFrame:
     """Each delivery with each link of its campaign and the recipient's last click on it.
 
@@ -52,21 +48,25 @@ def link_clicks(
     """
     sent = join_skewed(deliveries, pairs, "campaign_id", hot=hot_campaigns, by="temp_id")
     clicks = clicks.withColumnRenamed("short_url_id", "shorturl_id")
-    matched = join_skewed(sent, clicks, ["shorturl_id", "uid"], "left")
+    matched = join_skewed(sent, clicks, ["shorturl_id", "uid"], "left", hot_users, by="temp_id")
     return matched.withColumn("user_clicked", F.expr("CAST(click_date IS NOT NULL AS bigint)"))
 
 
 def click_fact(
-    campaign_links: DataFrame, deliveries: DataFrame, clicks: DataFrame, hot_campaigns: Hot = None
+    campaign_links: DataFrame,
+    deliveries: DataFrame,
+    clicks: DataFrame,
+    hot_campaigns: Hot = None,
+    hot_users: Hot = None,
 ) -> DataFrame:
     """Every link row of a campaign with every message it owns, once per listing.
 
     Clicks are matched on ids alone. Names and template texts join last, so they never pass
-    through a shuffle once per fact row.
+    through a shuffle once per fact row. ``campaign_links`` is read twice and should be saved.
     """
     pairs = campaign_links.select("campaign_id", "shorturl_id").distinct()
     texts = campaign_links.drop("transaction_id")
-    rows = link_clicks(deliveries, pairs, clicks, hot_campaigns)
+    rows = link_clicks(deliveries, pairs, clicks, hot_campaigns, hot_users)
     fact = join_skewed(rows, texts, pairs.columns, hot=hot_campaigns, by="temp_id")
     return repeat_rows(fact, "listings").select(*stage_columns("click_fact"))
 
@@ -76,19 +76,25 @@ def with_link_counts(campaigns: DataFrame, links: DataFrame) -> DataFrame:
     return join_skewed(campaigns, links_per_source(links), "campaign_utmsource")
 
 
-def with_clicked_rows(messages: DataFrame, links: DataFrame, visits: DataFrame) -> DataFrame:
+def with_clicked_rows(
+    messages: DataFrame,
+    links: DataFrame,
+    visits: DataFrame,
+    hot_links: Hot = None,
+    hot_users: Hot = None,
+) -> DataFrame:
     """Adds ``clicked_rows``: how many link rows of the message's UTM source its user visited.
 
     Together with ``link_rows``, that is all that sums over the click fact need. It is counted
     per source, so neither messages nor campaigns are ever multiplied by links.
     """
     visited = complete(visits, "short_url_id", "uid", "visited_at")
-    visitors = visited.selectExpr("short_url_id AS shorturl_id", "uid")
-    hot = has_hot_key(visitors, "shorturl_id")
+    visitors = visited.select("short_url_id", "uid").distinct()
+    sources = links.withColumnRenamed("shorturl_id", "short_url_id")
     clicked = (
-        join_skewed(visitors.distinct(), links, "shorturl_id", hot=hot, by="uid")
+        join_skewed(visitors, sources, "short_url_id", hot=hot_links, by="uid")
         .groupBy("uid", "campaign_utmsource")
         .agg(F.expr("sum(copies) AS clicked_rows"))
     )
-    counted = join_skewed(messages, clicked, ["uid", "campaign_utmsource"], "left")
+    counted = join_skewed(messages, clicked, ["uid", "campaign_utmsource"], "left", hot_users)
     return counted.withColumn("clicked_rows", F.expr("coalesce(clicked_rows, 0)"))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachmill.content_types import ALL_TYPES, ContentType
+from reachmill.content_types import ContentType
 from reachmill.functions.codes import translate
 from reachmill.functions.text import NOT_FOUND, or_default
 from reachmill.functions.times import timestamp_text
@@ -57,9 +57,7 @@ def tag_links(terms: DataFrame) -> DataFrame:
     return complete(links, *ITEM, "term_id").select(*ITEM, "term_id", "tag_status")
 
 
-def page_views(
-    activities: DataFrame, types: Types = ALL_TYPES, carried: Sequence[str] = ()
-) -> DataFrame:
+def page_views(activities: DataFrame, types: Types, carried: Sequence[str] = ()) -> DataFrame:
     """Signed-in users' views of content pages, as item, ``uid`` and ``occurred_at``.
 
     The item need not exist. Plans that aggregate do that first and check afterwards.
@@ -80,13 +78,13 @@ def of_known_items(rows: DataFrame, items: DataFrame, hot: Hot = None, by: Names
     return join_skewed(rows, items.select(*ITEM), ITEM, "left_semi", hot, by)
 
 
-def reads(activities: DataFrame, items: DataFrame, types: Types = ALL_TYPES) -> DataFrame:
+def reads(activities: DataFrame, items: DataFrame, types: Types) -> DataFrame:
     """The page views of items that exist."""
     views = page_views(activities, types)
     return of_known_items(views, items, has_hot_key(views, ITEM), by=["uid", "occurred_at"])
 
 
-def with_item_key(campaigns: DataFrame, types: Types = ALL_TYPES) -> DataFrame:
+def with_item_key(campaigns: DataFrame, types: Types) -> DataFrame:
     """Adds type and id of the item that a campaign promotes; one is null if it names none."""
     code = translate("service_name", {entry.service: entry.code for entry in types})
     promoted = F.expr("nullif(campaign_content_id, 0)")

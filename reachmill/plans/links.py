@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reachmill.functions.text import remove_suffix
 from reachmill.functions.times import midnight
+from reachmill.operators.hot_keys import Hot, largest_keys
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.rows import complete
 from reachmill.period import Month
@@ -32,9 +33,16 @@ def real_links(
     return join_skewed(entries, urls, "url_key")
 
 
-def campaign_links(campaign_base: DataFrame, links: DataFrame) -> DataFrame:
+def hot_sources(campaigns: DataFrame, links: DataFrame) -> Hot:
+    """The UTM sources whose campaigns times links are many, although neither need be."""
+    left, right = (rows.groupBy("campaign_utmsource").count() for rows in (campaigns, links))
+    pairs = left.join(right.withColumnRenamed("count", "links"), "campaign_utmsource")
+    return largest_keys(pairs.withColumn("rows", F.expr("count * links")), "campaign_utmsource")
+
+
+def campaign_links(campaign_base: DataFrame, links: DataFrame, hot: Hot = None) -> DataFrame:
     """One row per campaign and link of its source; campaigns without a link drop out."""
-    linked = join_skewed(campaign_base, links, "campaign_utmsource")
+    linked = join_skewed(campaign_base, links, "campaign_utmsource", hot=hot, by="campaign_id")
     return linked.select(*stage_columns("campaign_links"))
 
 

@@ -54,7 +54,8 @@ def delivery_log(messages: DataFrame, logs: DataFrame) -> DataFrame:
     """One row per message row and complete receipt.
 
     The fallback store speaks only for messages of which the primary has no row at all, so an
-    incomplete primary row hides it too.
+    incomplete primary row hides it too. ``logs`` is read several times, so it should be narrowed
+    to the messages and saved.
     """
     hot = has_hot_key(logs, "temp_id")
     chosen = prefer_primary(complete(logs, "temp_id").select(*_RECEIPT), "temp_id", hot=hot)

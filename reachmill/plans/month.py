@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachmill.operators.hot_keys import Hot, as_hot, has_hot_key
+from reachmill.operators.hot_keys import Hot, key_sizes, largest_keys
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.rows import first_per_key, repeat_rows
 from reachmill.period import Month, MonthLike
@@ -23,10 +23,12 @@ class MonthPlan:
     """The tables of a month as DataFrames over the sources.
 
     The monthly run builds each stage from the saved stages before it. A single table does not
-    need them, and three shortcuts give the same rows for much less work:
+    need them, and four shortcuts give the same rows for much less work:
 
     * Ownership is settled per transaction, before any message is read. A report then narrows to
       its month's campaigns, which would be wrong any earlier.
+    * Messages, receipts and visits are narrowed to the keys in use before anything reduces them,
+      so the cost follows the month and not the whole history.
     * The best receipt of a message comes from one aggregation, without the delivery log.
     * Sums over the click fact are taken from link counts, without the fact.
     """
@@ -65,7 +67,7 @@ class MonthPlan:
     def real_links(self) -> DataFrame:
         dictionary = self.sources["shortlink_dictionaries"]
         short_urls = self.sources["shortlink_short_urls"]
-        return links.real_links(dictionary, short_urls, self.month, self.settings)
+        return materialize(links.real_links(dictionary, short_urls, self.month, self.settings))
 
     @cached_property
     def distinct_links(self) -> DataFrame:
@@ -73,7 +75,7 @@ class MonthPlan:
 
     @cached_property
     def campaign_links(self) -> DataFrame:
-        return links.campaign_links(self.campaign_base, self.real_links)
+        return links.campaign_links(self.campaign_base, self.real_links, self.hot_sources)
 
     @cached_property
     def listed_transactions(self) -> DataFrame:
@@ -86,43 +88,47 @@ class MonthPlan:
         return transactions.owners(self.listed_transactions)
 
     @cached_property
+    def hot_sources(self) -> Hot:
+        return links.hot_sources(self.window, self.real_links)
+
+    @property
     def hot_transactions(self) -> Hot:
-        return has_hot_key(self.sources["notification_temp"], "transaction_id")
+        return self.sources.hot_keys("notification_temp", "transaction_id")
 
     @cached_property
     def hot_campaigns(self) -> Hot:
-        """The campaigns that list a hot transaction."""
+        """The campaigns with the most messages, where any transaction is hot."""
         if self.hot_transactions is None:
             return None
         this_year = self.all_campaigns.where(campaigns.finalised_this_year(self.month))
-        listing = transactions.listed(this_year).where(self.hot_transactions)
-        return as_hot(listing.orderBy("campaign_id"), "campaign_id")
+        sizes = key_sizes(self.sources["notification_temp"], "transaction_id")
+        listed = join_skewed(transactions.listed(this_year).distinct(), sizes, "transaction_id")
+        totals = listed.groupBy("campaign_id").agg(F.sum("rows").alias("rows"))
+        return largest_keys(totals, "campaign_id")
 
-    @cached_property
+    @property
     def hot_users(self) -> Hot:
-        return has_hot_key(self.sources["notification_logs"], "uid")
+        return self.sources.hot_keys("notification_logs", "uid")
 
     @cached_property
     def resolve_messages(self) -> DataFrame:
-        return self._messages_of(self.listed_transactions)
+        return self.messages_of(self.listed_transactions)[0]
 
     @cached_property
     def delivery_log(self) -> DataFrame:
-        return messages.delivery_log(self.resolve_messages, self.sources["notification_logs"])
+        resolved, stored = self.messages_of(self.listed_transactions)
+        return messages.delivery_log(resolved, materialize(self.receipts_of(stored)))
 
     @cached_property
     def message_keys(self) -> DataFrame:
-        return messages.message_keys(self._messages_of(self.owned_transactions))
-
-    @cached_property
-    def best_receipts(self) -> DataFrame:
-        return messages.best_receipts(self.sources["notification_logs"], self.settings)
+        return messages.message_keys(self.messages_of(self.owned_transactions)[0])
 
     @cached_property
     def best_delivery(self) -> DataFrame:
-        rows = self._messages_of(self.owned_transactions).select(*stage_columns("resolve_messages"))
+        resolved, stored = self.messages_of(self.owned_transactions)
+        rows = resolved.select(*stage_columns("resolve_messages"))
         firsts = first_per_key(rows, "id", ["campaign_id", "transaction_id", "created_at"])
-        best = firsts.join(self.best_receipts, F.expr("id = temp_id"))
+        best = firsts.join(self._best_receipts(stored), F.expr("id = temp_id"))
         return best.select(*stage_columns("best_delivery"))
 
     @cached_property
@@ -133,11 +139,7 @@ class MonthPlan:
 
     @cached_property
     def last_clicks(self) -> DataFrame:
-        return clicks.last_clicks(self.sources["short_url_visits"], self.used_links, self.settings)
-
-    @cached_property
-    def latest_visits(self) -> DataFrame:
-        return clicks.latest_visits(self.sources["short_url_visits"], self.settings)
+        return self.last_clicks_on(materialize(self.used_links.select("shorturl_id")))
 
     @cached_property
     def click_fact(self) -> DataFrame:
@@ -151,7 +153,7 @@ class MonthPlan:
     @cached_property
     def message_outcomes(self) -> DataFrame:
         """The click fact reduced to one row per campaign and message."""
-        return self._outcomes(self.sent_messages)
+        return self._outcomes(self.sent_messages, self.window)
 
     @cached_property
     def content_catalog(self) -> DataFrame:
@@ -186,10 +188,11 @@ class MonthPlan:
     @cached_property
     def report_base(self) -> DataFrame:
         scope = self.reported_campaigns
-        deliveries, pairs = self.deliveries_of(self.owned_by(scope)), self.links_of(scope)
-        rows = clicks.link_clicks(deliveries, pairs, self.latest_visits, self.hot_campaigns)
+        deliveries = self.deliveries_of(self.owned_by(scope))
+        pairs, hot = materialize(self.links_of(scope)), (self.hot_campaigns, self.hot_users)
+        rows = clicks.link_clicks(deliveries, pairs, self.last_clicks_on(pairs), *hot)
         fact = repeat_rows(rows.withColumn("copies", F.expr("copies * listings")), "copies")
-        return reports.report_base(scope, fact, self.audience, self.hot_campaigns, self.hot_users)
+        return reports.report_base(scope, fact, self.audience, *hot)
 
     @cached_property
     def click_rate_summary(self) -> DataFrame:
@@ -226,20 +229,37 @@ class MonthPlan:
 
     def links_of(self, some_campaigns: DataFrame) -> DataFrame:
         """One row per campaign and link, with the link's ``copies``."""
-        pairs = join_skewed(some_campaigns, self.distinct_links, "campaign_utmsource")
+        pairs = join_skewed(
+            some_campaigns, self.distinct_links, "campaign_utmsource", hot=self.hot_sources
+        )
         return pairs.select("campaign_id", "shorturl_id", "copies")
 
+    def messages_of(self, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The messages of each listed transaction, and the saved source rows behind them."""
+        listed = materialize(listed)
+        stored = materialize(self.sources.matching("notification_temp", listed[["transaction_id"]]))
+        return messages.resolve(listed, stored, self.hot_transactions), stored
+
+    def receipts_of(self, saved_messages: DataFrame) -> DataFrame:
+        ids = saved_messages.selectExpr("id AS temp_id")
+        return self.sources.matching("notification_logs", ids).drop("logged_at", "loaded_on")
+
+    def visits_to(self, saved_links: DataFrame) -> DataFrame:
+        ids = saved_links.selectExpr("shorturl_id AS short_url_id")
+        return self.sources.matching("short_url_visits", ids)
+
+    def last_clicks_on(self, saved_links: DataFrame) -> DataFrame:
+        return clicks.latest_visits(self.visits_to(saved_links), self.settings)
+
     def deliveries_of(self, owned: DataFrame) -> DataFrame:
         """One row per owned transaction and message with a usable receipt."""
-        keys = self._messages_of(owned).selectExpr(
-            "campaign_id", "transaction_id", "listings", "id AS temp_id"
-        )
-        return keys.distinct().join(self.best_receipts, "temp_id")
+        return self._received(owned, "transaction_id", "listings")
 
     def fact_of(self, owned: DataFrame) -> DataFrame:
         """The rows of the click fact that stem from these transactions."""
-        deliveries, visits = self.deliveries_of(owned), self.latest_visits
-        return clicks.click_fact(self.campaign_links, deliveries, visits, self.hot_campaigns)
+        linked, hot = materialize(self.campaign_links), (self.hot_campaigns, self.hot_users)
+        deliveries, visits = self.deliveries_of(owned), self.last_clicks_on(linked)
+        return clicks.click_fact(linked, deliveries, visits, *hot)
 
     def exposure_of(self, scope: DataFrame, owned: DataFrame | None = None) -> DataFrame:
         """What the fact rows of a ``scope`` add up to, per campaign and user.
@@ -249,9 +269,7 @@ class MonthPlan:
         deliveries = self.deliveries_of(self.owned_by(scope) if owned is None else owned)
         per_user = deliveries.groupBy("campaign_id", "uid").agg(F.expr("sum(listings) AS listings"))
         sent = join_skewed(per_user, scope, "campaign_id", hot=self.hot_campaigns, by="uid")
-        its_links = join_skewed(self.distinct_links, scope, "campaign_utmsource", "left_semi")
-        counted = clicks.with_clicked_rows(sent, its_links, self.sources["short_url_visits"])
-        return counted.selectExpr(
+        return self._with_clicked_rows(sent, scope).selectExpr(
             "campaign_id",
             "uid",
             "listings * link_rows AS fact_rows",
@@ -264,24 +282,33 @@ class MonthPlan:
 
     def outcomes_of(self, some_campaigns: DataFrame) -> DataFrame:
         """The message outcomes of these campaigns only."""
-        return self._outcomes(self.sent_by(some_campaigns))
+        return self._outcomes(self.sent_by(some_campaigns), some_campaigns)
 
     def _sent(self, owned: DataFrame) -> DataFrame:
-        pairs = self._messages_of(owned).selectExpr("campaign_id", "id AS temp_id").distinct()
         linked = clicks.with_link_counts(self.named_campaigns, self.distinct_links).selectExpr(
             *("campaign_id", "final_datetime AS sent_at", "channel_name", "service_name"),
             *("campaign_content_id", "campaign_utmsource", "links"),
         )
-        received = pairs.join(self.best_receipts, "temp_id")
+        received = self._received(owned)
         return join_skewed(received, linked, "campaign_id", hot=self.hot_campaigns, by="temp_id")
 
-    def _outcomes(self, sent: DataFrame) -> DataFrame:
-        visits = self.sources["short_url_visits"]
-        return clicks.with_clicked_rows(sent, self.distinct_links, visits).selectExpr(
+    def _outcomes(self, sent: DataFrame, senders: DataFrame) -> DataFrame:
+        return self._with_clicked_rows(sent, senders).selectExpr(
             *("campaign_id", "temp_id", "uid", "sent_at", "channel_name", "service_name"),
             *("campaign_content_id", "status", "links"),
             "CAST(clicked_rows > 0 AS bigint) AS clicked",
         )
 
-    def _messages_of(self, listed: DataFrame) -> DataFrame:
-        return messages.resolve(listed, self.sources["notification_temp"], self.hot_transactions)
+    def _received(self, owned: DataFrame, *carried: str) -> DataFrame:
+        resolved, stored = self.messages_of(owned)
+        keys = resolved.selectExpr("campaign_id", *carried, "id AS temp_id").distinct()
+        return keys.join(self._best_receipts(stored), "temp_id")
+
+    def _best_receipts(self, saved_messages: DataFrame) -> DataFrame:
+        return messages.best_receipts(self.receipts_of(saved_messages), self.settings)
+
+    def _with_clicked_rows(self, sent: DataFrame, senders: DataFrame) -> DataFrame:
+        used = senders.select("campaign_utmsource").distinct()
+        its_links = materialize(self.distinct_links.join(used, "campaign_utmsource", "left_semi"))
+        hot = self.sources.hot_keys("short_url_visits", "short_url_id"), self.hot_users
+        return clicks.with_clicked_rows(sent, its_links, self.visits_to(its_links), *hot)

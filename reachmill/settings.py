@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from reachmill.content_types import STANDARD_TYPES, ContentType
+from reachmill.content_types import PODCAST, STANDARD_TYPES, ContentType
 
 # Campaign services whose content appears in the engagement reports.
 SERVICES_IN_SCOPE = (
@@ -42,6 +42,7 @@ class Settings:
             for. By default a message keeps one receipt, and so one recipient.
         report_channels: campaign channels that the summary and the reports cover.
         summary_user_types: account types that the click-rate summary covers.
+        send_channels: the channels that a send plan may use, the preferred one first.
         services_in_scope: campaign services that the engagement reports cover.
         type_to_service: service name per catalog type, where it is not the type's label.
         content_types: the types that the catalog lists.
@@ -55,10 +56,16 @@ class Settings:
     receipt_per_recipient: bool = False
     report_channels: tuple[str, ...] = ("whatsapp", "sms")
     summary_user_types: tuple[str, ...] = ("doctor", "Medical Student")
+    send_channels: tuple[str, ...] = ("whatsapp", "sms")
     services_in_scope: tuple[str, ...] = SERVICES_IN_SCOPE
     type_to_service: Mapping[str, str] = field(default_factory=TYPE_TO_SERVICE.copy)
     content_types: tuple[ContentType, ...] = STANDARD_TYPES
 
+    @property
+    def all_types(self) -> tuple[ContentType, ...]:
+        """Everything that can be read or promoted: the catalog's types, and podcasts."""
+        return tuple({entry.code: entry for entry in (PODCAST, *self.content_types)}.values())
+
     @property
     def service_of_type(self) -> dict[str, str]:
         return {**self.type_to_service, **({"SPQs": "SPQs"} if self.include_spqs else {})}

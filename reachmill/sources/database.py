@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructField
+
+from reachmill.operators.rows import small_table
+
+_KEYS_PER_QUERY = 1_000
+# The characters that mean the same inside a text literal in every SQL dialect.
+_UNSAFE = re.compile(r"[^A-Za-z0-9 .,:_-]")
 
 
 @dataclass(frozen=True)
@@ -43,32 +51,49 @@ class DatabaseQuery:
 
     With an integer ``key``, which should be indexed, the result is read in up to ``partitions``
     ranges of that key at once. That is also the most connections it opens. Without a key, a
-    single task reads it.
+    single task reads it. Up to ``most_listed`` wanted values are named to the database.
     """
 
     database: Database
     sql: str
     key: str | None = None
     partitions: int = 32
+    most_listed: int = 200_000
 
     def read(self, spark: SparkSession, wanted: DataFrame | None = None) -> DataFrame:
         """The result, each row exactly once however the keys are spread.
 
-        If ``wanted`` has the key column, the database is asked only for the range that it
-        spans. The keys themselves never leave Spark, so the caller still joins with them.
+        ``wanted`` has distinct values of one of its columns, and the database is asked only for
+        those. If there are too many to list, it is asked for the range of integers, and for all
+        texts. So the caller still joins with them.
         """
-        if self.key is None:
-            return self.database.load(spark, self.sql)
-        if wanted is not None and self.key in wanted.columns:
-            low, high = wanted.agg(F.min(self.key), F.max(self.key)).first()
-            if low is None:
-                return self.database.load(spark, self.sql).limit(0)
-            in_range = f"{self.key} BETWEEN {low} AND {high}"
-        else:
-            in_range = "1 = 1"
-        parts = [f"{in_range} AND ({part})" for part in self._parts(self._cuts(spark, in_range))]
+        in_range = "1 = 1"
+        if wanted is not None:
+            (column,) = wanted.schema
+            values = [value for (value,) in wanted.dropna().take(self.most_listed + 1)]
+            if len(values) <= self.most_listed:
+                return self._read_listed(spark, column, sorted(set(values)))
+            if isinstance(column.dataType, IntegralType):
+                low, high = wanted.agg(F.min(column.name), F.max(column.name)).first()
+                in_range = f"{column.name} BETWEEN {low} AND {high}"
+        cuts = [] if self.key is None else self._cuts(spark, in_range)
+        parts = [f"{in_range} AND ({part})" for part in self._parts(cuts)]
         return self.database.load(spark, self.sql, parts)
 
+    def _read_listed(self, spark: SparkSession, column: StructField, values: list) -> DataFrame:
+        """Asks for the values in lists, and keeps of each answer the rows of its own list.
+
+        A database that ignores case or padding may return one row for several lists.
+        """
+        lists = [values[at : at + _KEYS_PER_QUERY] for at in range(0, len(values), _KEYS_PER_QUERY)]
+        conditions = [_one_of(column.name, listed) for listed in lists] or ["1 = 0"]
+        rows = self.database.load(spark, self.sql, conditions)
+        asked = [(value, number) for number, listed in enumerate(lists) for value in listed]
+        schema = f"{column.name} {column.dataType.simpleString()}, _list int"
+        numbered = rows.withColumn("_list", F.spark_partition_id()).coalesce(self.partitions)
+        own = numbered.join(small_table(spark, asked, schema), [column.name, "_list"], "left_semi")
+        return own.select(*rows.columns)
+
     def _cuts(self, spark: SparkSession, in_range: str) -> list[int]:
         """The keys at which a new part begins.
 
@@ -103,3 +128,11 @@ class DatabaseQuery:
         inner = [f"{self.key} >= {low} AND {self.key} < {high}" for low, high in pairwise(cuts)]
         first, last = f"{self.key} < {cuts[0]} OR {self.key} IS NULL", f"{self.key} >= {cuts[-1]}"
         return [first, *inner, last]
+
+
+def _one_of(column: str, values: list[int] | list[str]) -> str:
+    """A condition that at least these values meet. Unsafe characters become wildcards."""
+    patterns = {value: _UNSAFE.sub("%", str(value)) for value in values}
+    plain = [repr(value) for value, pattern in patterns.items() if "%" not in pattern]
+    tests = [f"{column} LIKE '{pattern}'" for pattern in patterns.values() if "%" in pattern]
+    return " OR ".join([f"{column} IN ({', '.join(plain)})", *tests] if plain else tests)

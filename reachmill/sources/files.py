@@ -15,9 +15,8 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._spark = spark
-        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = self._java("org.apache.hadoop.fs.Path")(self.path)
-        self._fs = self._path.getFileSystem(self._conf)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -58,31 +57,12 @@ class Location:
             raise FileExistsError(f"cannot create the new folder {self.path}")
         self._fs.deleteOnExit(self._path)
 
-    def parquet_columns(self) -> list[str] | None:
-        """The columns of this Parquet table, or None if it has no data file.
+    def remove_temporary_folder(self) -> None:
+        """Removes this folder now, if ``create_temporary_folder`` made it in this application."""
+        if self._fs.cancelDeleteOnExit(self._path):
+            self._fs.delete(self._path, True)
 
-        Reads one footer, which spares the Spark job that schema inference would start.
-        """
-        root = self._fs.makeQualified(self._path).toString()
-        files = self._fs.listFiles(self._path, True)
-        while files.hasNext():
-            file = files.next()
-            parts = file.getPath().toString().removeprefix(root).split("/")[1:]
-            if not any(part.startswith(("_", ".")) for part in parts):
-                folders = [part.split("=")[0] for part in parts[:-1] if "=" in part]
-                return self._footer_columns(file) + folders
-        return None
-
-    def _footer_columns(self, file: Any) -> list[str]:
-        opener = self._java("org.apache.parquet.hadoop.util.HadoopInputFile")
-        reader = self._java("org.apache.parquet.hadoop.ParquetFileReader").open(
-            opener.fromStatus(file, self._conf)
-        )
-        try:
-            schema = reader.getFileMetaData().getSchema()
-            return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
-        finally:
-            reader.close()
-
-    def _java(self, class_name: str) -> Any:
-        return getattr(self._spark._jvm, class_name)
+    def move_to(self, target: Location) -> None:
+        """Renames this folder to one that does not exist yet."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"cannot move {self.path} to {target.path}")

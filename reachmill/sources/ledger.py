@@ -1,0 +1,73 @@
+"""A table whose rows change one by one, at a cost that follows the change and not the table."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reachmill.operators import Names, as_names
+from reachmill.operators.rows import stack
+from reachmill.sources.schemas import column_types
+from reachmill.sources.versioned import VersionedTable
+from reachmill.sources.workspace import materialize
+
+
+class Ledger:
+    """A set of rows, saved as entries that add a row (``change`` 1) or withdraw it (-1).
+
+    A revision writes only the rows that differ. Once a partition has ``fold_after`` revisions,
+    the next revision folds them into one; with None, all entries are kept for good.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: str,
+        fold_after: int | None = 256,
+    ):
+        self.entries = VersionedTable(spark, path, f"{schema}, change bigint", partition)
+        self.columns = list(column_types(schema))
+        self._fold_after = fold_after
+
+    def read(self) -> DataFrame:
+        return self.standing(self.entries.read())
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that have one of these keys; see ``VersionedTable.matching``."""
+        return self.standing(self.entries.matching(keys))
+
+    def standing(self, entries: DataFrame) -> DataFrame:
+        """The rows that some of the entries, chosen by their values, add up to."""
+        return self._net(entries).drop("change")
+
+    def revise(
+        self, version: int, old: DataFrame, new: DataFrame, notes: dict | None = None
+    ) -> None:
+        """Replaces the standing rows ``old`` by ``new``, as one change."""
+        if self.entries.has(version):
+            return
+        entries = [old.withColumn("change", F.lit(-1)), new.withColumn("change", F.lit(1))]
+        folded = [] if self._fold_after is None else self.entries.written_often(self._fold_after)
+        entries.append(self.entries.read(folded))
+        changes = self._net(stack(part.select(*self.entries.columns) for part in entries))
+        self.entries.replace(version, changes, folded, notes)
+
+    def merge(
+        self,
+        version: int,
+        rows: DataFrame,
+        key: Names,
+        combine: Callable[[DataFrame], DataFrame],
+        notes: dict | None = None,
+    ) -> None:
+        """Upserts ``rows``. ``combine`` reduces any rows, saved or new, to one for each key."""
+        if not self.entries.has(version):
+            offered = materialize(combine(rows).select(*self.columns))
+            saved = self.matching(offered.select(*as_names(key), self.entries.partition))
+            self.revise(version, saved, combine(offered.unionByName(saved)), notes)
+
+    def _net(self, entries: DataFrame) -> DataFrame:
+        summed = entries.groupBy(*self.columns).agg(F.sum("change").alias("change"))
+        return summed.where("change != 0")

@@ -14,16 +14,20 @@ def write_counted(
     path: str,
     columns: Sequence[str] | None = None,
     tallies: Mapping[str, Column] | None = None,
+    partitions: Mapping[str, Column] | None = None,
 ) -> dict[str, int]:
     """Replaces a Parquet table and counts its rows in the same pass.
 
     Returns the count under ``rows``, and under each name in ``tallies`` the rows that meet its
     condition. A condition may use columns that ``columns`` leaves out of the table.
+    ``partitions`` gives further columns, by which the table is divided into folders.
     """
     counts = [F.count_if(condition).alias(name) for name, condition in (tallies or {}).items()]
     observation = Observation()
     observed = frame.observe(observation, F.expr("count(*) AS rows"), *counts)
-    observed.select(*(columns or frame.columns)).write.mode("overwrite").parquet(path)
+    table = observed.select(*(columns or frame.columns)).withColumns(dict(partitions or {}))
+    writer = table.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=list(partitions or ()))
     return observation.get
 
 

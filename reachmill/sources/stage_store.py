@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from reachmill.errors import OutputError
+from reachmill.functions.times import month_text
 from reachmill.period import Month
 from reachmill.sources.files import Location
 from reachmill.sources.parquet_files import write_counted
@@ -20,7 +21,7 @@ class StageStore:
 
     A stage is finished once its folder holds a seal that names stage, month and row count.
     Replacing a stage drops the seal first and writes it last, so a stopped run leaves nothing
-    that could be taken for a result.
+    that could be taken for a result. The click fact is divided into folders by ``send_month``.
     """
 
     def __init__(self, spark: SparkSession, out: str | None, month: Month):
@@ -38,7 +39,8 @@ class StageStore:
         self, stage: str, rows: DataFrame, tallies: Mapping[str, Column] | None = None
     ) -> DataFrame:
         """Replaces the stage, logs its row count and any tallies, and returns the saved rows."""
-        counts = write_counted(rows, self.stage_path(stage), stage_columns(stage), tallies)
+        folders = {"send_month": month_text("final_datetime")} if stage == "click_fact" else None
+        counts = write_counted(rows, self.stage_path(stage), stage_columns(stage), tallies, folders)
         self._seal(stage).publish_json({"stage": stage, "month": str(self.month), **counts})
         summary = ", ".join(f"{count} {name}" for name, count in counts.items())
         log.info("%s %s: %s", self.month, stage, summary)
@@ -48,6 +50,13 @@ class StageStore:
         self.require(stage)
         return self._rows(stage)
 
+    def fact_of_month(self) -> DataFrame:
+        """The rows of the click fact that were sent in the month, without reading the others."""
+        self.require("click_fact")
+        schema = f"{STAGE_SCHEMAS['click_fact']}, send_month string"
+        fact = self.spark.read.schema(schema).parquet(self.stage_path("click_fact"))
+        return fact.where(f"send_month = '{self.month}'")
+
     def require(self, stage: str) -> int:
         """Fails unless the stage is finished for this month; returns its row count."""
         path, seal = self.stage_path(stage), self._seal(stage)
@@ -62,7 +71,8 @@ class StageStore:
         return sealed["rows"]
 
     def _rows(self, stage: str) -> DataFrame:
-        return self.spark.read.schema(STAGE_SCHEMAS[stage]).parquet(self.stage_path(stage))
+        rows = self.spark.read.schema(STAGE_SCHEMAS[stage]).parquet(self.stage_path(stage))
+        return rows.select(*stage_columns(stage))
 
     def _seal(self, stage: str) -> Location:
         return Location(self.spark, f"{self.stage_path(stage)}/_stage.json")

@@ -6,18 +6,24 @@ import os
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reachmill.errors import SettingsError, SourceError
-from reachmill.operators.hot_keys import has_hot_key
-from reachmill.operators.joins import join_skewed
+from reachmill.functions.text import lenient_long
+from reachmill.operators.hot_keys import Hot, has_hot_key
+from reachmill.operators.joins import restrict
 from reachmill.operators.rows import stack
 from reachmill.sources.database import DatabaseQuery
 from reachmill.sources.files import Location
-from reachmill.sources.schemas import OPTIONAL_IN_PARTS, SOURCE_SCHEMAS, column_types
+from reachmill.sources.schemas import OPTIONAL_IN_PARTS, SOURCE_SCHEMAS, column_types, empty_table
+from reachmill.sources.workspace import materialize
 
 Part = DataFrame | DatabaseQuery
 
+_CAMPAIGN_IDS = ("id", "campaign_content_id")
+
 
 class Sources:
     """Hands out each source table with its declared schema, as ``sources["campaigns"]``.
@@ -25,6 +31,7 @@ class Sources:
     A table is the Parquet file or folder ``<folder>/<name>.parquet``, unless ``bound`` gives a
     DataFrame or database query for it. Several of those are stacked, which is how a primary and
     a fallback store on different servers, or the tables of several content types, become one.
+    Campaign ids may be text; a campaign is left out if its id or content id is no whole number.
     """
 
     def __init__(
@@ -37,6 +44,7 @@ class Sources:
         self.folder = None if folder is None else str(folder).rstrip("/")
         self._bound = dict(bound or {})
         self._opened: dict[str, DataFrame] = {}
+        self._hot: dict[tuple[str, str], Hot] = {}
         if unknown := sorted(self._bound.keys() - SOURCE_SCHEMAS.keys()):
             raise SettingsError(f"unknown source tables: {', '.join(unknown)}")
 
@@ -46,26 +54,39 @@ class Sources:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            if name in self._bound:
-                self._opened[name] = self._stack(name)
-            else:
-                reader = self.spark.read.schema(SOURCE_SCHEMAS[name])
-                self._opened[name] = reader.parquet(self._locate(name).path)
+            self._opened[name] = stack(conform(part, name) for part in self._parts(name))
         return self._opened[name]
 
+    def as_stored(self, name: str) -> DataFrame:
+        """All the table's rows, with the columns and types that they come in."""
+        return stack(self._parts(name))
+
+    def replacing(self, **tables: Part) -> Sources:
+        return Sources(self.spark, self.folder, self._bound | tables)
+
     def matching(self, name: str, keys: DataFrame) -> DataFrame:
-        """The table's rows whose value is in ``keys``, a table with one of its columns."""
-        rows = self._stack(name, keys) if name in self._bound else self[name]
-        hot = None if name in self._bound else has_hot_key(rows, keys.columns)
-        found = join_skewed(rows, keys.distinct(), keys.columns, "left_semi", hot)
-        return found.select(*rows.columns)
+        """The table's rows whose value is in ``keys``, which has one of its columns.
+
+        The keys are read more than once, so they should be saved. A database is asked for just
+        those rows, and once.
+        """
+        keys = keys.distinct()
+        if not self._in_database(name):
+            return restrict(self[name], keys)
+        return materialize(restrict(stack(conform(p, name) for p in self._parts(name, keys)), keys))
+
+    def hot_keys(self, name: str, column: str) -> Hot:
+        """The hot values of a column. A database is not read just to find them."""
+        if (name, column) not in self._hot and not self._in_database(name):
+            self._hot[name, column] = has_hot_key(self[name], column)
+        return self._hot.get((name, column))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream: those that are there, then those that arrive."""
         if name in self._bound:
             raise SourceError(f"{name} is not kept in files, so it cannot be read as a stream")
         location = self._locate(name)
-        reader = self.spark.readStream.schema(SOURCE_SCHEMAS[name])
+        reader = self.spark.readStream.schema(self[name].schema)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a folder or a pattern, so a lone file is written as a pattern.
@@ -74,12 +95,8 @@ class Sources:
 
     def as_of(self, day: date) -> Sources:
         """The same sources, with receipts and visits as they stood when ``day`` began."""
-        earlier = Sources(self.spark, self.folder, self._bound)
-        earlier._opened = self._opened | {
-            name: self[name].where(f"loaded_on < DATE '{day}'")
-            for name in ("notification_logs", "short_url_visits")
-        }
-        return earlier
+        events = ("notification_logs", "short_url_visits")
+        return self.replacing(**{n: self[n].where(f"loaded_on < DATE '{day}'") for n in events})
 
     def _locate(self, name: str) -> Location:
         if self.folder is None:
@@ -87,18 +104,25 @@ class Sources:
         location = Location(self.spark, f"{self.folder}/{name}.parquet")
         if not location.exists():
             raise SourceError(f"the source table {name} is missing from {self.folder}")
-        # Spark would fill a declared column that the files lack with nulls.
-        if (found := location.parquet_columns()) is not None:
-            require_columns(name, found, column_types(SOURCE_SCHEMAS[name]))
         return location
 
-    def _stack(self, name: str, keys: DataFrame | None = None) -> DataFrame:
-        bound = self._bound[name]
-        frames = (
-            part.read(self.spark, keys) if isinstance(part, DatabaseQuery) else part
-            for part in (bound if isinstance(bound, Sequence) else [bound])
-        )
-        return stack(_conform(frame, name) for frame in frames)
+    def _bound_parts(self, name: str) -> Sequence[Part]:
+        bound = self._bound.get(name, [])
+        return bound if isinstance(bound, Sequence) else [bound]
+
+    def _in_database(self, name: str) -> bool:
+        return any(isinstance(part, DatabaseQuery) for part in self._bound_parts(name))
+
+    def _parts(self, name: str, keys: DataFrame | None = None) -> list[DataFrame]:
+        if name in self._bound:
+            parts = self._bound_parts(name)
+            return [p.read(self.spark, keys) if isinstance(p, DatabaseQuery) else p for p in parts]
+        try:
+            return [self.spark.read.parquet(self._locate(name).path)]
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return [empty_table(self.spark, SOURCE_SCHEMAS[name])]
 
 
 SourceLike = Sources | str | os.PathLike
@@ -110,10 +134,21 @@ def require_columns(table: str, found: Iterable[str], needed: Iterable[str]) ->
         raise SourceError(f"{table} lacks the columns {', '.join(missing)}")
 
 
-def _conform(part: DataFrame, table: str) -> DataFrame:
+def with_read_ids(campaigns: DataFrame) -> DataFrame:
+    """Reads both ids as numbers, or null. ``bad_content_id`` tells unreadable from missing."""
+    read = {name: lenient_long(F.col(name).cast("string")) for name in _CAMPAIGN_IDS}
+    bad = F.isnotnull("campaign_content_id") & F.isnull(read["campaign_content_id"])
+    return campaigns.withColumns({**read, "bad_content_id": bad})
+
+
+def conform(part: DataFrame, table: str) -> DataFrame:
     """One part of a source table, cast to the declared schema."""
     declared = column_types(SOURCE_SCHEMAS[table])
     absent = OPTIONAL_IN_PARTS.get(table, set()) - {column.lower() for column in part.columns}
     require_columns(table, [*part.columns, *absent], declared)
+    if part.dtypes == list(declared.items()):
+        return part
+    if table == "campaigns":
+        part = with_read_ids(part).where("id IS NOT NULL AND NOT bad_content_id")
     values = {column: "NULL" if column in absent else column for column in declared}
     return part.selectExpr(*(f"CAST({values[c]} AS {kind}) AS {c}" for c, kind in declared.items()))

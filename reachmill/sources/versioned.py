@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmill.errors import OutputError
+from reachmill.operators.joins import restrict
 from reachmill.sources.files import Location
 from reachmill.sources.schemas import column_types, empty_table
 
@@ -50,6 +51,10 @@ class VersionedTable:
             commit = self._commit_file(self.version).read_json()
             self._contents, self.notes = commit["partitions"], commit["notes"]
 
+    @property
+    def next_version(self) -> int:
+        return 0 if self.version is None else self.version + 1
+
     def has(self, version: int) -> bool:
         """Whether this version is the latest. An older one means that progress was lost."""
         if self.version is not None and version < self.version:
@@ -59,9 +64,9 @@ class VersionedTable:
     def partitions(self) -> list[str]:
         return sorted(self._contents)
 
-    def written_in(self, version: int) -> list[str]:
-        """The partitions that got rows from this version, which is the latest."""
-        return [value for value in self.partitions() if version in self._contents[value]]
+    def written_often(self, times: int) -> list[str]:
+        """The partitions that have rows from at least this many versions."""
+        return [value for value in self.partitions() if len(self._contents[value]) >= times]
 
     def touched_by(self, rows: DataFrame) -> list[str]:
         """The existing partitions that these rows may fall in."""
@@ -87,7 +92,16 @@ class VersionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*folders).select(*self.columns)
 
-    def append(self, version: int, rows: DataFrame) -> None:
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows with one of these keys, which are saved and include the partition column."""
+        touched = self.touched_by(keys)
+        return restrict(self.read(touched), keys) if touched else self.read([])
+
+    def append(self, version: int, rows: DataFrame, notes: dict | None = None) -> None:
+        """Adds ``rows`` in files of even size."""
+        self.replace(version, rows, [], notes)
+
+    def append_as_divided(self, version: int, rows: DataFrame) -> None:
         """Adds ``rows`` without shuffling them: each task writes a file per partition it has."""
         self._commit(version, rows, (), None)
 
@@ -99,18 +113,6 @@ class VersionedTable:
         sized = rows.select(*self.columns, lane).hint("rebalance", self.partition, "_lane")
         self._commit(version, sized, partitions, notes)
 
-    def merge(
-        self, version: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Upserts ``rows``, rewriting only the partitions that they fall in.
-
-        ``combine`` reduces the saved and the new rows of those partitions to one row per key.
-        """
-        if not self.has(version):
-            touched = self.touched_by(rows)
-            together = rows.select(*self.columns).unionByName(self.read(touched))
-            self.replace(version, combine(together), touched)
-
     def _commit(
         self, version: int, rows: DataFrame, partitions: Iterable[object], notes: dict | None
     ) -> None:

@@ -14,7 +14,7 @@ from reachmill.sources.files import Location
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder that all executors can reach and that lasts as long as the application."""
-    folder = Location(spark, f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}")
+    folder = Location(spark, f"{_shared_root(spark)}/reachmill-{purpose}-{uuid.uuid4().hex}")
     folder.create_temporary_folder()
     return folder.path
 
@@ -30,18 +30,32 @@ def materialize(frame: DataFrame) -> DataFrame:
     That also cuts the lineage between the steps of an iteration. Unlike a checkpoint, the table
     can be read by column, and Spark knows its true size when it chooses what to broadcast.
     """
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _saved_in(scratch_folder(frame.sparkSession, "table"), frame)
+
+
+class Steps:
+    """Materializes the steps of an iteration, and removes all but the latest two."""
+
+    def __init__(self):
+        self._folders: list[str] = []
+
+    def save(self, frame: DataFrame) -> DataFrame:
+        self._folders.append(scratch_folder(frame.sparkSession, "step"))
+        saved = _saved_in(self._folders[-1], frame)
+        if len(self._folders) > 2:
+            Location(frame.sparkSession, self._folders.pop(0)).remove_temporary_folder()
+        return saved
+
+
+def _saved_in(folder: str, frame: DataFrame) -> DataFrame:
+    frame.write.parquet(f"{folder}/rows")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """Where the session names no folder, only a single local process may use the temporary one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root is None:
-        if context.master.split("[")[0] != "local":
-            raise SettingsError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="reachmill-"))
-        root = context.getCheckpointDir()
-    return root.rstrip("/")
+    if root is None and context.master.split("[")[0] != "local":
+        raise SettingsError("set spark.checkpoint.dir to a folder that all executors share")
+    return (root or tempfile.gettempdir()).rstrip("/")

@@ -3,38 +3,39 @@
 import logging
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachmill.functions.times import interval, midnight, to_local, week_start
-from reachmill.operators.hot_keys import without_hot_copies
+from reachmill.functions.times import interval, to_local, week_start
+from reachmill.operators.hot_keys import has_hot_key, without_hot_copies
+from reachmill.operators.joins import join_skewed
 from reachmill.operators.ordered import asof_join
 from reachmill.operators.rows import complete, small_table, stack, top_per_group
 from reachmill.operators.sessions import sessionize
 from reachmill.plans import content
 from reachmill.settings import DEFAULTS, Settings
+from reachmill.sources.ledger import Ledger
 from reachmill.sources.tables import SourceLike, Sources
 from reachmill.sources.versioned import VersionedTable
-from reachmill.sources.workspace import output_folder
-from reachmill.streaming.runner import CATCH_UP, WEEK, Pace, on_time, run, with_neighbours
+from reachmill.sources.workspace import materialize, output_folder
+from reachmill.streaming.runner import CATCH_UP, Pace, days_around, on_time, run
 
 log = logging.getLogger(__name__)
 
 SESSION_GAP = timedelta(minutes=30)
 VIEW_WITHIN = timedelta(minutes=30)
 
+_WINDOW = ["window_start", "content_type"]
 _PAGE = ["activity_service_type_id", "activity_page_id"]
 _PAGE_COLUMNS = "activity_service_type_id bigint, activity_page_id bigint"
-_VIEWS = f"uid bigint, viewed_at timestamp_ntz, {_PAGE_COLUMNS}, week date"
-_CLICKS = "short_url_id bigint, uid bigint, clicked_at timestamp_ntz, week date"
+_VIEWS = f"uid bigint, viewed_at timestamp_ntz, {_PAGE_COLUMNS}, day date"
+_CLICKS = "short_url_id bigint, uid bigint, clicked_at timestamp_ntz, day date"
 _MATCHES = f"{_CLICKS}, viewed_at timestamp_ntz, {_PAGE_COLUMNS}"
 _SESSIONS = """
     uid bigint, started_at timestamp_ntz, ended_at timestamp_ntz, views bigint,
-    distinct_pages bigint, week date"""
-_DAILY = "day date, content_type bigint, content_id bigint, views bigint, late bigint, week date"
-_TRENDING = """
-    window_start date, content_type bigint, place int, content_id bigint, views bigint,
-    week date"""
+    distinct_pages bigint, day date"""
+_DAILY = "day date, content_type bigint, content_id bigint, views bigint, late bigint"
+_TRENDING = "window_start date, content_type bigint, content_id bigint, views bigint"
 
 
 def stream_trending_content(
@@ -42,39 +43,45 @@ def stream_trending_content(
     source: SourceLike,
     out: str | None = None,
     size: int = 10,
+    settings: Settings = DEFAULTS,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keeps the most viewed items per content type current, for every run of seven days.
 
     Views are counted per day first, and only those counts are spread over the seven windows
-    that hold the day. The number of reads that came too late is logged and kept with the counts.
+    that hold the day. Counts only grow, so a batch needs to weigh just its own items against the
+    standing lists. The number of reads that came too late is logged and kept with the counts.
     """
     sources = Sources.of(spark, source)
     folder = f"{output_folder(spark, out)}/trending"
-    daily = VersionedTable(spark, f"{folder}/daily_views", _DAILY, "week")
-    trending = VersionedTable(spark, f"{folder}/top", _TRENDING, "week")
+    daily = VersionedTable(spark, f"{folder}/daily_views", _DAILY, "day")
+    trending = Ledger(spark, f"{folder}/top", _TRENDING, "window_start")
     items = sources["content_items"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        views = complete(content.page_views(batch, carried=["loaded_on"]), "occurred_at")
+        reads = content.page_views(batch, settings.all_types, ["loaded_on"])
+        views = complete(reads, "occurred_at")
         timely = on_time("occurred_at")
-        # Late reads are filed under their load day, so that they do not reopen old weeks.
+        # Late reads are filed under their load day, so that they do not reopen old windows.
         day = F.when(timely, F.to_date("occurred_at")).otherwise(F.col("loaded_on"))
         per_day = views.groupBy(day.alias("day"), *content.ITEM).agg(
             F.count_if(timely).alias("views"), F.count_if(~timely).alias("late")
         )
-        counts = content.of_known_items(per_day, items)
-        daily.append(batch_id, counts.withColumn("week", week_start("day")))
-        (late,) = daily.read(since=batch_id).selectExpr("coalesce(sum(late), 0)").first()
-        log.info("batch %d: %d reads came too late to count", batch_id, late)
-
-        starts = with_neighbours(daily.written_in(batch_id), -1)
-        ranked = rank_windows(daily.read(with_neighbours(starts, 1)), size)
-        ranked = ranked.withColumn("week", week_start("window_start"))
-        trending.replace(batch_id, ranked.where(F.col("week").isin(starts)), starts)
+        counts = materialize(content.of_known_items(per_day, items))
+        daily.append(batch_id, counts)
+        late_by_day = dict(counts.groupBy(F.col("day").cast("string")).sum("late").collect())
+        log.info("batch %d: %d reads came too late to count", batch_id, sum(late_by_day.values()))
+
+        starts = days_around(late_by_day, before=6)
+        viewed = materialize(counts.select(*content.ITEM).distinct())
+        history = daily.read(days_around(starts, after=6)).join(viewed, content.ITEM, "left_semi")
+        rising = rank_windows(materialize(history), size).where(F.col("window_start").isin(starts))
+        listed = trending.standing(trending.entries.read(starts))
+        best = stack([listed, rising]).groupBy("window_start", *content.ITEM)
+        trending.revise(batch_id, listed, _top(best.agg(F.max("views").alias("views")), size))
 
     run(sources.stream("user_activities", pace.files_per_batch), folder, apply, pace)
-    return trending.read().drop("week")
+    return _top(trending.read(), size).select(*_WINDOW, "place", "content_id", "views")
 
 
 def rank_windows(daily_views: DataFrame, size: int) -> DataFrame:
@@ -83,7 +90,7 @@ def rank_windows(daily_views: DataFrame, size: int) -> DataFrame:
     The seven windows that start in one week are summed side by side, so a day's count is
     shuffled twice rather than seven times. Totals that cannot make the list are not sorted.
     """
-    counted = daily_views.where("views > 0")
+    counted = daily_views.where("views > 0").withColumn("week", week_start("day"))
     sums = [f"sum(IF(datediff(day, monday) BETWEEN {n} AND {n + 6}, views, 0))" for n in range(7)]
     totals = (
         counted.withColumn("monday", F.expr("explode(array(week, week - 7))"))
@@ -92,9 +99,12 @@ def rank_windows(daily_views: DataFrame, size: int) -> DataFrame:
         .selectExpr("*", "posexplode(windows) AS (start, views)")
         .selectExpr("monday + start AS window_start", *content.ITEM, "views")
     )
-    window = ["window_start", "content_type"]
-    contenders = totals.join(_entry_levels(counted, size), window).where("views >= entry_level")
-    return top_per_group(contenders, window, [F.desc("views"), "content_id"], size)
+    levels = _entry_levels(counted, size)
+    return _top(totals.join(levels, _WINDOW).where("views >= entry_level"), size)
+
+
+def _top(totals: DataFrame, size: int) -> DataFrame:
+    return top_per_group(totals, _WINDOW, [F.desc("views"), "content_id"], size)
 
 
 def _entry_levels(daily_views: DataFrame, size: int) -> DataFrame:
@@ -122,22 +132,20 @@ def stream_reading_sessions(
 ) -> DataFrame:
     """Keeps each user's sessions current in ``<out>/reading/sessions``, open ones included.
 
-    A session ends after 30 idle minutes. A late view can extend or unite sessions, so those
-    near a batch's views are formed again from the views that are kept.
+    A session ends after 30 idle minutes. A late view can extend or unite sessions, so a user's
+    sessions near their new views are formed again from the views that are kept.
     """
     folder = f"{output_folder(spark, out)}/reading"
-    views = VersionedTable(spark, f"{folder}/views", _VIEWS, "week")
-    sessions = VersionedTable(spark, f"{folder}/sessions", _SESSIONS, "week")
+    views = VersionedTable(spark, f"{folder}/views", _VIEWS, "day")
+    sessions = Ledger(spark, f"{folder}/sessions", _SESSIONS, "day")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         views.append(batch_id, batch)
-        if changed := views.written_in(batch_id):
-            first, last = date.fromisoformat(changed[0]), date.fromisoformat(changed[-1])
-            _form_again(sessions, batch_id, views, first, last)
+        _form_again(sessions, batch_id, views, batch)
 
     stream = Sources.of(spark, source).stream("user_activities", pace.files_per_batch)
     run(_timely_views(stream), folder, apply, pace)
-    return sessions.read().drop("week")
+    return sessions.read().drop("day")
 
 
 def form_sessions(views: DataFrame) -> DataFrame:
@@ -150,25 +158,34 @@ def form_sessions(views: DataFrame) -> DataFrame:
     )
 
 
-def _form_again(
-    sessions: VersionedTable, version: int, views: VersionedTable, first: date, last: date
-) -> None:
-    """Replaces the sessions that come within a gap of the weeks from ``first`` to ``last``.
+def _form_again(sessions: Ledger, version: int, views: VersionedTable, new: DataFrame) -> None:
+    """Replaces each user's sessions that come within a gap of the time that their new views span.
 
     Those may run on for any time in both directions, so views are read as far as they reach.
-    Sessions are filed under the week in which they end, which spares looking at older weeks.
+    Sessions are filed under the day on which they end, which spares looking at older days.
     """
-    gap = interval(SESSION_GAP)
-    near = (F.col("ended_at") >= midnight(first) - gap) & (
-        F.col("started_at") <= midnight(last + WEEK) + gap
-    )
-    if recent := [week for week in sessions.partitions() if week >= str(first - WEEK)]:
-        reopened = sessions.read(recent).where(near)
-        earliest, latest = reopened.agg(week_start(F.min("started_at")), F.max("week")).first()
-        first, last = min(first, earliest or first), max(last, latest or last)
-    weeks = [week for week in views.partitions() if str(first) <= week <= str(last)]
-    formed = form_sessions(views.read(weeks)).where(near).withColumn("week", week_start("ended_at"))
-    sessions.replace(version, formed.unionByName(sessions.read(weeks).where(~near)), weeks)
+
+    def spans(periods: DataFrame) -> tuple[DataFrame, date | None, date | None]:
+        ends = F.min("started_at").alias("earliest"), F.max("ended_at").alias("latest")
+        per_user = materialize(periods.groupBy("uid").agg(*ends))
+        return per_user, *per_user.selectExpr("date(min(earliest))", "date(max(latest))").first()
+
+    moments = new.selectExpr("uid", "viewed_at AS started_at", "viewed_at AS ended_at")
+    users, first, _ = spans(moments)
+    if first is None:
+        return
+    gap, eve = interval(SESSION_GAP), str(first - timedelta(days=1))
+    starts_in_time = F.col("started_at") - gap <= F.col("latest")
+    near = starts_in_time & (F.col("ended_at") + gap >= F.col("earliest"))
+    recent = sessions.entries.read(day for day in sessions.entries.partitions() if day >= eve)
+    reopened = sessions.standing(recent.join(users, "uid").where(near))
+
+    users, first, last = spans(stack([moments, reopened]))
+    kept = views.read(day for day in views.partitions() if str(first) <= day <= str(last))
+    theirs = join_skewed(kept, users, "uid", hot=has_hot_key(new, "uid"), by="viewed_at")
+    in_reach = theirs.where("viewed_at BETWEEN earliest AND latest")[["uid", "viewed_at", *_PAGE]]
+    formed = form_sessions(materialize(in_reach)).withColumn("day", F.to_date("ended_at"))
+    sessions.revise(version, reopened, formed)
 
 
 def stream_click_to_read(
@@ -181,37 +198,43 @@ def stream_click_to_read(
     """Matches each click with its user's first page view in the next 30 minutes, if any.
 
     Visits and views are two streams in one query, and either may be ahead of the other. A click
-    appears in ``<out>/click_to_read/matches`` at once, and gets its view when that arrives.
+    appears in ``<out>/click_to_read/matches`` at once, and gets its view when that arrives. A
+    batch matches again only the clicks of the users and days that it touches.
     """
     sources = Sources.of(spark, source)
     folder = f"{output_folder(spark, out)}/click_to_read"
-    clicks = VersionedTable(spark, f"{folder}/clicks", _CLICKS, "week")
-    views = VersionedTable(spark, f"{folder}/views", _VIEWS, "week")
-    matches = VersionedTable(spark, f"{folder}/matches", _MATCHES, "week")
+    clicks = VersionedTable(spark, f"{folder}/clicks", _CLICKS, "day")
+    views = VersionedTable(spark, f"{folder}/views", _VIEWS, "day")
+    matches = Ledger(spark, f"{folder}/matches", _MATCHES, "day")
+
+    def user_days(rows: DataFrame, reach: Column) -> DataFrame:
+        days = F.explode(F.array_compact(F.array("day", F.to_date(reach))))
+        return materialize(rows.select("uid", days.alias("day")).distinct())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         clicks.append(batch_id, complete(batch, "clicked_at"))
         views.append(batch_id, complete(batch, "viewed_at"))
-        weeks = {*clicks.written_in(batch_id), *with_neighbours(views.written_in(batch_id), -1)}
-        asked = clicks.read(weeks).distinct()
-        later = without_hot_copies(views.read(with_neighbours(weeks, 1)).drop("week"), "uid")
+        touched = user_days(batch, F.col("viewed_at") - interval(VIEW_WITHIN))
+        asked = materialize(clicks.matching(touched).distinct())
+        later = views.matching(user_days(asked, F.col("clicked_at") + interval(VIEW_WITHIN)))
+        offered = without_hot_copies(materialize(later.drop("day")), "uid")
         times = ("clicked_at", "viewed_at")
-        matched = asof_join(asked, later, "uid", *times, VIEW_WITHIN, forward=True)
-        matches.replace(batch_id, matched, weeks)
+        matched = asof_join(asked, offered, "uid", *times, VIEW_WITHIN, forward=True)
+        matches.revise(batch_id, matches.matching(touched), matched)
 
     visits = _timely_clicks(sources.stream("short_url_visits", pace.files_per_batch), settings)
     activity = _timely_views(sources.stream("user_activities", pace.files_per_batch))
     run(stack([visits, activity]), folder, apply, pace)
-    return matches.read().drop("week")
+    return matches.read().drop("day")
 
 
 def _timely_views(activities: DataFrame) -> DataFrame:
     rows = complete(activities, *_PAGE).where("user_data_id != 0").where(on_time("occurred_at"))
     views = rows.selectExpr("user_data_id AS uid", "occurred_at AS viewed_at", *_PAGE)
-    return views.withColumn("week", week_start("viewed_at"))
+    return views.withColumn("day", F.to_date("viewed_at"))
 
 
 def _timely_clicks(visits: DataFrame, settings: Settings) -> DataFrame:
     local = visits.withColumn("clicked_at", to_local("visited_at", settings.utc_offset_minutes))
     rows = complete(local, "short_url_id").where("uid != 0").where(on_time("clicked_at"))
-    return rows.select("short_url_id", "uid", "clicked_at", week_start("clicked_at").alias("week"))
+    return rows.select("short_url_id", "uid", "clicked_at", F.to_date("clicked_at").alias("day"))

@@ -5,27 +5,26 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachmill.errors import SourceError
 from reachmill.functions.codes import DELIVERED, REJECTED, SEEN, SENT
-from reachmill.functions.times import as_instant, hour_start, interval, week_start
-from reachmill.operators.rows import complete
+from reachmill.functions.times import hour_start, interval, month_start
+from reachmill.operators.rows import complete, stack
 from reachmill.operators.tiers import FALLBACK, PRIMARY
 from reachmill.plans import messages
+from reachmill.sources.ledger import Ledger
 from reachmill.sources.tables import SourceLike, Sources
 from reachmill.sources.versioned import VersionedTable, id_bucket
-from reachmill.sources.workspace import output_folder
-from reachmill.streaming.runner import CATCH_UP, LATE_AFTER_DAYS, Pace, on_time, run
+from reachmill.sources.workspace import materialize, output_folder
+from reachmill.streaming.runner import CATCH_UP, Pace, on_time, run
 
 ANSWER_WITHIN = timedelta(hours=24)
 
 _STATUS = """
     temp_id bigint, status string, uid bigint, channel string, store string, standing int,
     bucket int"""
-_TIMES = """
-    temp_id bigint, sent_at timestamp_ntz, answered_at timestamp_ntz, logged_at timestamp_ntz,
-    bucket int"""
+_TIMES = "temp_id bigint, sent_at timestamp_ntz, answered_at timestamp_ntz, bucket int"
+_DEADLINES = "temp_id bigint, due_at timestamp_ntz, day date"
 _ALERTS = "temp_id bigint, sent_at timestamp_ntz, due_at timestamp_ntz, bucket int"
-_HOURS = "hour_start timestamp_ntz, primary_receipts bigint, fallback_receipts bigint, week date"
+_HOURS = "hour_start timestamp_ntz, primary_receipts bigint, fallback_receipts bigint, month date"
 
 
 def stream_best_status(
@@ -33,15 +32,16 @@ def stream_best_status(
 ) -> DataFrame:
     """Keeps each message's best receipt current in ``<out>/best_status``.
 
-    It follows the monthly run's rules in whatever order receipts arrive. The table holds one
-    row per message. An incomplete primary receipt stays in it, unseen, to hold off the fallback.
+    It follows the monthly run's rules in whatever order receipts arrive. A batch writes only the
+    messages whose best receipt changed. An incomplete primary receipt stays in the table, unseen,
+    to hold off the fallback.
     """
     folder = f"{output_folder(spark, out)}/best_status"
-    table = VersionedTable(spark, f"{folder}/status", _STATUS, "bucket")
+    table = Ledger(spark, f"{folder}/status", _STATUS, "bucket")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         ranked = messages.ranked_receipts(batch).withColumn("bucket", id_bucket("temp_id"))
-        table.merge(batch_id, ranked, messages.leading_receipts)
+        table.merge(batch_id, ranked, "temp_id", messages.leading_receipts)
 
     stream = Sources.of(spark, source).stream("notification_logs", pace.files_per_batch)
     run(stream, folder, apply, pace)
@@ -53,25 +53,42 @@ def stream_undelivered_alerts(
 ) -> DataFrame:
     """Lists, once each, the sent messages that got no delivery answer within 24 hours.
 
-    The clock is the latest receipt time seen, so a stalled feed raises no false alarm. Alerts
-    appear in ``<out>/undelivered/alerts`` as soon as they fall due, and one is withdrawn if an
-    answer that was given in time is loaded afterwards.
+    The clock is the latest receipt time seen, so a stalled feed raises no false alarm. An alert
+    is written to ``<out>/undelivered/alerts`` once, when it falls due. If a receipt that is loaded
+    afterwards lifts or moves it, its withdrawal is written once too, as a record of its own.
+    Receipts count if they are loaded within seven days.
     """
     folder = f"{output_folder(spark, out)}/undelivered"
-    times = VersionedTable(spark, f"{folder}/messages", _TIMES, "bucket")
-    alerts = VersionedTable(spark, f"{folder}/alerts", _ALERTS, "bucket")
+    times = Ledger(spark, f"{folder}/messages", _TIMES, "bucket")
+    deadlines = VersionedTable(spark, f"{folder}/deadlines", _DEADLINES, "day")
+    alerts = Ledger(spark, f"{folder}/alerts", _ALERTS, "bucket", fold_after=None)
+    due_at = F.col("sent_at") + interval(ANSWER_WITHIN)
+    bucket = id_bucket("temp_id").alias("bucket")
+
+    def unanswered(known: DataFrame) -> DataFrame:
+        dated = complete(known, "sent_at").withColumn("due_at", due_at)
+        return dated.where("answered_at IS NULL OR answered_at > due_at")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         counting = complete(batch, "temp_id", "status").where(on_time("logged_at"))
         receipts = counting.select(
             "temp_id",
-            "logged_at",
             F.expr(f"IF(status = {SENT}, logged_at, NULL) AS sent_at"),
             F.expr(f"IF(status IN {DELIVERED, REJECTED, SEEN}, logged_at, NULL) AS answered_at"),
-            id_bucket("temp_id").alias("bucket"),
+            bucket,
         )
-        times.merge(batch_id, receipts, _message_times)
-        _raise_alerts(alerts, batch_id, times)
+        times.merge(batch_id, receipts, "temp_id", _message_times)
+        waiting = unanswered(_message_times(receipts)).withColumn("day", F.to_date("due_at"))
+        deadlines.append(batch_id, waiting)
+
+        # The notes are JSON, so the clock is kept as text, which sorts as times do.
+        before = alerts.entries.notes.get("clock", "0001-01-01")
+        clock = max(before, counting.selectExpr("CAST(max(logged_at) AS string)").first()[0] or "")
+        days = [day for day in deadlines.partitions() if before[:10] <= day <= clock]
+        fell_due = deadlines.read(days).where(F.col("due_at").between(before, clock))
+        ids = materialize(stack([receipts, fell_due]).select("temp_id", bucket).distinct())
+        overdue = unanswered(times.matching(ids)).where(F.col("due_at") <= clock)
+        alerts.revise(batch_id, alerts.matching(ids), overdue, {"clock": clock})
 
     stream = Sources.of(spark, source).stream("notification_logs", pace.files_per_batch)
     run(stream, folder, apply, pace)
@@ -88,70 +105,28 @@ def stream_store_outages(
     """Keeps each store's receipts per hour current, and flags hours when the primary was silent.
 
     An hour is an outage if only the fallback logged anything, and at least ``min_receipts``.
-    Open hours are few, so they live in Spark's state behind a watermark. That expects loads to
-    arrive in the order of their days. A run that catches up fails if its last batches lost rows
-    to the watermark; for one that keeps running, watch ``numRowsDroppedByWatermark``.
+    Every receipt that has a time counts, however late and in whatever order it is loaded.
     """
     folder = f"{output_folder(spark, out)}/store_outages"
-    hours = VersionedTable(spark, f"{folder}/hours", _HOURS, "week")
-    receipts = Sources.of(spark, source).stream("notification_logs", pace.files_per_batch)
-    counts = (
-        receipts.where(on_time("logged_at"))
-        .withColumn("instant", as_instant("logged_at"))
-        .withWatermark("instant", f"{LATE_AFTER_DAYS + 1} days")
-        .groupBy(F.window("instant", "1 hour"), hour_start("logged_at").alias("hour_start"))
-        .agg(*(F.expr(f"count_if(store = '{s}') AS {s}_receipts") for s in (PRIMARY, FALLBACK)))
-        .withColumn("week", week_start("hour_start"))
-    )
+    hours = Ledger(spark, f"{folder}/hours", _HOURS, "month")
+    tallies = {f"{name}_receipts": F.col("store").eqNullSafe(name) for name in (PRIMARY, FALLBACK)}
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # Spark commits the state as the batch is read, also when the table already has it.
-            batch.count()
-            hours.merge(batch_id, batch, _latest_counts)
-        finally:
-            batch.unpersist()
-
-    query = run(counts, folder, apply, pace, output_mode="update")
-    states = [state for progress in query.recentProgress for state in progress.stateOperators]
-    if any(state.numRowsDroppedByWatermark for state in states):
-        raise SourceError(f"a load came out of order, so {folder} is short; rebuild it elsewhere")
-    outage = F.expr(f"primary_receipts = 0 AND fallback_receipts >= {min_receipts}")
-    return hours.read().drop("week").withColumn("outage", outage)
+    def add_up(counts: DataFrame) -> DataFrame:
+        sums = (F.sum(F.col(name).cast("bigint")).alias(name) for name in tallies)
+        return counts.groupBy("hour_start", "month").agg(*sums)
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        when = {"hour_start": hour_start("logged_at"), "month": month_start("logged_at")}
+        receipts = complete(batch, "logged_at").withColumns(when | tallies)
+        hours.merge(batch_id, receipts, "hour_start", add_up)
 
-def _latest_counts(counts: DataFrame) -> DataFrame:
-    """Counts only grow, so the highest is the latest."""
-    highest = [F.max(name).alias(name) for name in ("primary_receipts", "fallback_receipts")]
-    return counts.groupBy("hour_start", "week").agg(*highest)
+    stream = Sources.of(spark, source).stream("notification_logs", pace.files_per_batch)
+    run(stream, folder, apply, pace)
+    outage = F.expr(f"primary_receipts = 0 AND fallback_receipts >= {min_receipts}")
+    return hours.read().drop("month").withColumn("outage", outage)
 
 
 def _message_times(receipts: DataFrame) -> DataFrame:
     return receipts.groupBy("temp_id", "bucket").agg(
-        F.expr("min(sent_at) AS sent_at"),
-        F.expr("min(answered_at) AS answered_at"),
-        F.expr("max(logged_at) AS logged_at"),
-    )
-
-
-def _raise_alerts(alerts: VersionedTable, version: int, times: VersionedTable) -> None:
-    """Revisits the changed buckets and those in which a message was still waiting.
-
-    The table's notes carry the clock and the waiting buckets from one batch to the next.
-    """
-    buckets = sorted({*times.written_in(version), *alerts.notes.get("waiting", [])})
-    known = times.read(buckets).withColumn("due_at", F.col("sent_at") + interval(ANSWER_WITHIN))
-    unanswered = "answered_at IS NULL OR answered_at > due_at"
-    # The notes are JSON, so times are handled as text, which sorts as they do.
-    per_bucket = known.groupBy("bucket").agg(
-        F.expr("CAST(max(logged_at) AS string) AS latest"),
-        F.expr(f"coalesce(CAST(max(due_at) FILTER (WHERE {unanswered}) AS string), '') AS due"),
+        F.expr("min(sent_at) AS sent_at"), F.expr("min(answered_at) AS answered_at")
     )
-    summaries = per_bucket.collect()
-    if not summaries:
-        return
-    clock = max(alerts.notes.get("clock", ""), *(row.latest for row in summaries))
-    waiting = [str(row.bucket) for row in summaries if row.due > clock]
-    overdue = known.where(unanswered).where(F.col("due_at") <= F.lit(clock).cast("timestamp_ntz"))
-    alerts.replace(version, overdue, buckets, notes={"clock": clock, "waiting": waiting})

@@ -1,9 +1,9 @@
 """What the streaming jobs share.
 
 Rows arrive days or weeks late, and readers want open windows and sessions as well as closed
-ones. So most state lives in versioned tables rather than behind a watermark: each batch merges
-into the partitions that it touches, under its batch id. After a stop, Spark offers the same
-batch again, and the tables that already have it skip it.
+ones. So the state lives in versioned tables rather than behind a watermark: each batch works out
+anew only the keys that it touches, and writes what changed under its batch id. After a stop,
+Spark offers the same batch again, and the tables that already have it skip it.
 """
 
 from collections.abc import Callable, Iterable
@@ -12,15 +12,12 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from reachmill.functions import ColumnOrName
 
 # A row that is loaded more than this many days after it happened is too late for live tables.
 LATE_AFTER_DAYS = 7
 
-WEEK = timedelta(days=7)
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -40,17 +37,12 @@ CATCH_UP = Pace()
 
 
 def run(
-    stream: DataFrame,
-    folder: str,
-    apply: Callable[[DataFrame, int], None],
-    pace: Pace,
-    output_mode: str = "append",
-) -> StreamingQuery:
+    stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], pace: Pace
+) -> None:
     """Hands each batch and its id to ``apply``, saving progress in ``<folder>/progress``."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(apply)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{folder}/progress")
         .trigger(**trigger)
         .start()
@@ -59,7 +51,6 @@ def run(
         query.awaitTermination()
     finally:
         query.stop()
-    return query
 
 
 def on_time(local_time: ColumnOrName) -> Column:
@@ -67,7 +58,7 @@ def on_time(local_time: ColumnOrName) -> Column:
     return F.datediff("loaded_on", F.to_date(local_time)).between(0, LATE_AFTER_DAYS)
 
 
-def with_neighbours(weeks: Iterable[str], *offsets: int) -> list[str]:
-    """The weeks, named by their Mondays, and those that lie ``offsets`` weeks from them."""
-    mondays = [date.fromisoformat(week) for week in weeks]
-    return sorted({str(monday + offset * WEEK) for monday in mondays for offset in (0, *offsets)})
+def days_around(days: Iterable[str], before: int = 0, after: int = 0) -> list[str]:
+    """The days, in ISO form, and those up to so many days before and after any of them."""
+    offsets = [timedelta(offset) for offset in range(-before, after + 1)]
+    return sorted({str(date.fromisoformat(day) + offset) for day in days for offset in offsets})

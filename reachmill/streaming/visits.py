@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachmill.functions.times import hour_start, time_of_day, to_local, week_start
+from reachmill.functions.times import hour_start, time_of_day, to_local
 from reachmill.operators.hot_keys import has_hot_key
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.rows import complete
-from reachmill.period import DEFAULT_MONTH, MonthLike
+from reachmill.period import MonthLike
 from reachmill.plans.month import MonthPlan
 from reachmill.settings import DEFAULTS, Settings
+from reachmill.sources.ledger import Ledger
 from reachmill.sources.tables import SourceLike, Sources
 from reachmill.sources.versioned import VersionedTable
 from reachmill.sources.workspace import materialize, output_folder
@@ -19,8 +20,9 @@ _VISIT = ("short_url_id", "uid", "visited_at")
 
 LANDED_SCHEMA = """
     short_url_id bigint, uid bigint, visited_at timestamp_ntz, click_date date, click_time string"""
-_SEEN = "short_url_id bigint, uid bigint, clicked_at timestamp_ntz, week date"
-_HOURLY = "campaign_id bigint, hour_start timestamp_ntz, visits bigint, visitors bigint, week date"
+_HOUR = "hour_start timestamp_ntz, day date"
+_SEEN = f"short_url_id bigint, uid bigint, visited_at timestamp_ntz, {_HOUR}"
+_HOURLY = f"campaign_utmsource string, {_HOUR}, visits bigint, visitors bigint"
 
 
 def stream_visit_landing(
@@ -51,7 +53,7 @@ def stream_visit_landing(
         held = landed.read(landed.touched_by(visits))
         fresh = visits.select(*landed.columns).distinct().join(held, landed.columns, "left_anti")
         # Each task gets one stretch of time, so files are few and a busy day is shared out.
-        landed.append(batch_id, fresh.repartitionByRange(writers, "visited_at", "uid"))
+        landed.append_as_divided(batch_id, fresh.repartitionByRange(writers, "visited_at", "uid"))
 
     stream = Sources.of(spark, source).stream("short_url_visits", pace.files_per_batch)
     run(stream, folder, apply, pace)
@@ -61,7 +63,7 @@ def stream_visit_landing(
 def stream_campaign_clicks_hourly(
     spark: SparkSession,
     source: SourceLike,
-    month: MonthLike = DEFAULT_MONTH,
+    month: MonthLike = None,
     out: str | None = None,
     settings: Settings = DEFAULTS,
     pace: Pace = CATCH_UP,
@@ -69,28 +71,33 @@ def stream_campaign_clicks_hourly(
     """Keeps visits and exact known visitors per campaign and local hour current.
 
     The month's campaign links are fixed when the job starts. A late visit always counts: the
-    weeks that a batch touches are counted again from the visits that are kept for them.
+    UTM sources and hours that a batch touches are counted again from the visits that are kept.
     """
     plan = MonthPlan(spark, source, month, settings)
     folder = f"{output_folder(spark, out)}/{plan.month}/campaign_clicks"
-    seen = VersionedTable(spark, f"{folder}/visits", _SEEN, "week")
-    hourly = VersionedTable(spark, f"{folder}/hourly", _HOURLY, "week")
+    seen = VersionedTable(spark, f"{folder}/visits", _SEEN, "day")
+    hourly = Ledger(spark, f"{folder}/hourly", _HOURLY, "day")
     links = materialize(plan.distinct_links.withColumnRenamed("shorturl_id", "short_url_id"))
-    campaigns = materialize(plan.window.select("campaign_id", "campaign_utmsource"))
     clicked_at = to_local("visited_at", settings.utc_offset_minutes)
+    hour = {"hour_start": hour_start(clicked_at), "day": F.to_date(clicked_at)}
+    cell = ["campaign_utmsource", *hour]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        visits = complete(batch, "short_url_id", "visited_at").withColumn("clicked_at", clicked_at)
-        seen.append(batch_id, visits.withColumn("week", week_start("clicked_at")))
-        weeks = seen.written_in(batch_id)
-        kept = seen.read(weeks)
+        visits = complete(batch, "short_url_id", "visited_at").withColumns(hour)
+        seen.append(batch_id, visits)
+        link_hours = visits.select("short_url_id", *hour).distinct()
+        visited = join_skewed(link_hours, links, "short_url_id")
+        cells = materialize(visited.select(*cell).distinct())
+        their_links = materialize(join_skewed(links, cells, "campaign_utmsource"))
+        kept = materialize(seen.matching(their_links.select("short_url_id", *hour)).distinct())
         hot = has_hot_key(kept, "short_url_id")
-        per_source = (
-            join_skewed(kept.distinct(), links, "short_url_id", hot=hot, by="clicked_at")
-            .groupBy("campaign_utmsource", "week", hour_start("clicked_at").alias("hour_start"))
+        counted = (
+            join_skewed(kept, links, "short_url_id", hot=hot, by="visited_at")
+            .groupBy(*cell)
             .agg(F.expr("count(*) AS visits"), F.expr("count(DISTINCT nullif(uid, 0)) AS visitors"))
         )
-        hourly.replace(batch_id, join_skewed(per_source, campaigns, "campaign_utmsource"), weeks)
+        hourly.revise(batch_id, hourly.matching(cells), counted)
 
     run(plan.sources.stream("short_url_visits", pace.files_per_batch), folder, apply, pace)
-    return hourly.read().drop("week")
+    per_campaign = join_skewed(hourly.read(), plan.window, "campaign_utmsource")
+    return per_campaign.select("campaign_id", "hour_start", "visits", "visitors")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from reachmill.operators.hot_keys import HOT_KEY_ROWS
+from reachmill.period import MONTH_VARIABLE
 from reachmill.sources.schemas import SOURCE_SCHEMAS
 from tests.dense_tables import dense_tables
 from tests.support import write_sources
@@ -54,6 +55,7 @@ def spark(tmp_path_factory):
             .config("spark.sql.adaptive.enabled", "false")
             .config("spark.sql.session.timeZone", "America/New_York")
             .config("spark.sql.warehouse.dir", str(home / "warehouse"))
+            .config("spark.checkpoint.dir", str(home / "shared"))
             .config("spark.sql.codegen.cache.maxEntries", "5000")
             .config("spark.python.sql.dataFrameDebugging.enabled", "false")
             .getOrCreate()
@@ -63,6 +65,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def sample_month():
+    """Jobs that are given no month report on the one that the sample tables are about."""
+    with pytest.MonkeyPatch.context() as environment:
+        environment.setenv(MONTH_VARIABLE, "2024-06")
+        yield
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings for one test."""

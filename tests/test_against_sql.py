@@ -71,6 +71,7 @@ JOBS = [
     analytics.reader_retention,
     analytics.rolling_active_readers,
     analytics.user_engagement_profile,
+    analytics.send_plan,
 ]
 
 JOBS_WITH_FINE_RULES = [
@@ -104,3 +105,13 @@ def test_job_matches_its_sql(spark, untidy, job):
 @pytest.mark.parametrize("job", JOBS_WITH_FINE_RULES, ids=lambda job: job.__name__)
 def test_job_gets_ties_and_limits_right(spark, dense, job):
     assert assert_matches_sql(job(spark, dense), dense, statement(job.__name__)) > 0
+
+
+@pytest.mark.parametrize(
+    "job",
+    [jobs.monthly_run, jobs.click_fact, jobs.age_report, jobs.template_report],
+    ids=lambda job: job.__name__,
+)
+def test_job_matches_its_sql_under_adaptive_execution(spark, untidy, configure, job):
+    configure("spark.sql.adaptive.enabled", True)
+    assert assert_matches_sql(job(spark, untidy), untidy, statement(job.__name__)) > 0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reachmill.errors import SettingsError
 from reachmill.functions import codes, rates, text, times
 from reachmill.functions.json_lists import is_json_value, parse_id_list
-from reachmill.period import Month
+from reachmill.period import MONTH_VARIABLE, Month
 from reachmill.plans import transactions
 from tests.support import at, rows, table
 
@@ -144,11 +144,14 @@ def test_wilson_interval(spark):
     assert half == pytest.approx((0.23659, 0.76341), abs=1e-5)
 
 
-def test_month_bounds_and_labels():
+def test_month_bounds_and_labels(monkeypatch):
     december = Month.parse("2023-12")
     assert december.bounds == (date(2023, 12, 1), date(2024, 1, 1))
     assert (december.label, december.run_date) == ("December 2023", date(2024, 1, 2))
     assert [str(month) for month in december.through(Month(2024, 1))] == ["2023-12", "2024-01"]
+    monkeypatch.setenv(MONTH_VARIABLE, "2021-03")
+    assert Month.parse(None) == Month(2021, 3)
+    monkeypatch.delenv(MONTH_VARIABLE)
     assert Month.parse(None).end == date.today().replace(day=1)
 
 

@@ -9,7 +9,7 @@ import pytest
 from reachmill import analytics
 from reachmill.analytics.attribution import removal_effects
 from reachmill.operators.graphs import communities, connected_components, page_rank
-from reachmill.operators.similarity import divide_crowded, similar_sets
+from reachmill.operators.similarity import candidate_pairs, similar_sets
 from reachmill.sqlspec import statement
 from tests.support import assert_same_rows, query, rows, table
 
@@ -80,7 +80,7 @@ def test_content_rank(spark, untidy):
 def test_communities_stay_within_connected_tags(spark):
     items = [[1, 2, 3], [1, 2], [2, 3, 3], [7, 8], [7, 8], [9]]
     members = [(item, tag) for item, tags in enumerate(items) for tag in tags]
-    found = rows(communities(table(spark, "item int, tag int", members), "tag", ["item"], passes=2))
+    found = rows(communities(table(spark, "item int, tag int", members), "tag", ["item"]))
     assert [row[:2] for row in found] == [(1, 3), (2, 4), (3, 3), (7, 2), (8, 2)]
     labels = [row[2] for row in found]
     assert labels[0] == labels[1] == labels[2] != labels[3] == labels[4]
@@ -122,12 +122,14 @@ def test_similar_sets_with_copies_and_members_of_every_set(spark, crowd):
     assert_same_rows(found.collect(), expected)
 
 
-def test_sets_that_share_only_a_few_common_members_are_parted(spark):
-    held = [(n, member) for n in range(50) for member in (-1, -2, n, 100 + n, 200 + n // 2)]
-    members = table(spark, "id bigint, member bigint", held)
-    entries = table(spark, "bucket bigint, id bigint, size bigint", [(7, n, 5) for n in range(50)])
-    sizes = divide_crowded(entries, members, 0.5, crowd=10).groupBy("bucket").count()
-    assert max(rows(sizes, "count")) == (2,)
+@pytest.mark.parametrize("sets", [100, 2_000])
+def test_sets_that_share_only_their_common_half_are_not_paired(spark, sets):
+    # Every set has the same five members and five of its own, which sets 0 and 1 also share.
+    own = "IF(id < 10, id + 10, id)"
+    members = spark.range(10 * sets).selectExpr("id div 10", f"IF(id % 10 < 5, -(id % 10), {own})")
+    entries = spark.range(sets).selectExpr("7L AS bucket", "id", "10L AS size")
+    pairs = candidate_pairs(entries, members.toDF("id", "member"), 0.5, crowd=10)
+    assert rows(pairs, "small", "large") == [(0, 1)]
 
 
 def test_similar_campaign_audiences(spark, untidy):

@@ -3,10 +3,10 @@
 from datetime import timedelta
 
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from reachmill import jobs, streaming
-from reachmill.errors import SourceError
 from reachmill.sources.files import Location
 from reachmill.sqlspec import statement
 from reachmill.streaming import Pace
@@ -19,6 +19,7 @@ STREAMS = {
     "stream_campaign_clicks_hourly": "stream_campaign_clicks_hourly",
     "stream_best_status": "best_receipts",
     "stream_undelivered_alerts": "stream_undelivered_alerts",
+    "stream_store_outages": "stream_store_outages",
     "stream_trending_content": "stream_trending_content",
     "stream_reading_sessions": "stream_reading_sessions",
     "stream_click_to_read": "stream_click_to_read",
@@ -30,6 +31,10 @@ def loaded(events, first: str, last: str):
     return events.filter((day >= at(first).date()) & (day <= at(last).date()))
 
 
+def rows_written(folder) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
+
+
 @pytest.fixture
 def stop_at_commit(monkeypatch):
     """Makes the next commit to a table fail after its files are written."""
@@ -62,16 +67,35 @@ def test_stream_matches_its_sql_across_a_restart(spark, untidy_tables, tmp_path,
     assert assert_matches_sql(result, sources, statement(STREAMS[name])) > 0
 
 
-def test_store_outages_follow_loads_in_order_and_refuse_a_stale_one(spark, untidy_tables, tmp_path):
-    logs, sources = untidy_tables["notification_logs"], write_sources(tmp_path / "in")
-    for first, last in (("2024-03-01", "2024-03-14"), ("2024-03-15", "2024-03-31")):
-        add_file(sources, "notification_logs", loaded(logs, first, last))
-        hours = streaming.stream_store_outages(spark, sources, tmp_path)
-    assert assert_matches_sql(hours, sources, statement("stream_store_outages")) > 0
+def test_store_outages_count_late_receipts_and_loads_out_of_order(spark, tmp_path):
+    def receipts(count, store, logged_at, loaded_on):
+        return [{"store": store, "logged_at": logged_at, "loaded_on": loaded_on}] * count
+
+    def hours_after(load):
+        add_file(tmp_path / "in", "notification_logs", load)
+        hours = streaming.stream_store_outages(spark, tmp_path / "in", tmp_path / "out")
+        assert_matches_sql(hours, tmp_path / "in", statement("stream_store_outages"))
+        return [row[1:] for row in rows(hours)]
 
-    add_file(sources, "notification_logs", loaded(logs, "2024-02-01", "2024-02-29"))
-    with pytest.raises(SourceError, match="out of order"):
-        streaming.stream_store_outages(spark, sources, tmp_path)
+    assert hours_after(receipts(5, "fallback", "2024-06-01 10:15", "2024-06-01")) == [(0, 5, True)]
+    late = receipts(50, "primary", "2024-06-01 10:45", "2024-06-12")
+    assert hours_after(late) == [(50, 5, False)]
+    assert hours_after(receipts(6, "fallback", "2024-02-01", "2024-02-01"))[0] == (0, 6, True)
+
+
+@pytest.mark.parametrize("name", [*STREAMS, "last_clicks_upsert", "content_reach_incremental"])
+def test_one_more_row_writes_few_rows(spark, untidy_tables, tmp_path, name):
+    recent = {t: loaded(untidy_tables[t], "2024-06-10", "2024-06-17") for t in EVENT_TABLES}
+    sources, out = write_sources(tmp_path / "in", **untidy_tables | recent), tmp_path / "out"
+    job = getattr(streaming if name in STREAMS else jobs, name)
+    job(spark, sources, out=out)
+    before = rows_written(out)
+
+    for t, events in recent.items():
+        row = events.drop_null().sort_by("loaded_on").to_pylist()[-1]
+        add_file(sources, t, [row | {c: -9 for c in ("uid", "user_data_id") if c in row}])
+    assert_matches_sql(job(spark, sources, out=out), sources, statement(STREAMS.get(name, name)))
+    assert rows_written(out) - before <= 20 < before / 5
 
 
 def test_stream_reads_a_table_that_is_one_file(spark, sample):
@@ -115,7 +139,7 @@ def test_late_view_unites_sessions_that_span_weeks(spark, tmp_path):
     assert rows(sessions) == [(1, view(0)["occurred_at"], view(2000)["occurred_at"], 2001, 3)]
 
 
-def test_alerts_fall_due_without_news_and_are_withdrawn(spark, tmp_path):
+def test_alerts_fall_due_without_news_and_are_written_and_withdrawn_once(spark, tmp_path):
     def receipt(temp_id, status, day):
         return {"temp_id": temp_id, "status": status, "logged_at": day, "loaded_on": "2024-06-05"}
 
@@ -126,7 +150,26 @@ def test_alerts_fall_due_without_news_and_are_withdrawn(spark, tmp_path):
 
     assert alerts_after(receipt(1, 1, "2024-06-01")) == []
     assert alerts_after(receipt(10**7, 1, "2024-06-02")) == [(1,)]
-    assert alerts_after(receipt(1, 2, "2024-06-02")) == []
+    too_late = receipt(1, 2, "2024-06-04")
+    assert alerts_after(too_late, receipt(2, 1, "2024-06-04")) == [(1,), (10**7,)]
+    assert alerts_after(receipt(1, 2, "2024-06-02")) == [(10**7,)]
+    written = spark.read.parquet(f"{tmp_path}/out/undelivered/alerts/data")
+    assert rows(written, "version", "temp_id", "change") == [(1, 1, 1), (2, 10**7, 1), (3, 1, -1)]
+
+
+@pytest.mark.parametrize(
+    "name, events",
+    [("last_clicks_upsert", "short_url_visits"), ("content_reach_incremental", "user_activities")],
+)
+def test_loads_may_come_in_parts_and_out_of_order(spark, untidy_tables, tmp_path, name, events):
+    june = loaded(untidy_tables[events], "2024-06-01", "2024-06-19")
+    rest = [june.slice(len(june) // 2), loaded(untidy_tables[events], "2024-06-20", "2024-06-30")]
+    may = loaded(untidy_tables[events], "2024-05-01", "2024-05-31")
+    for parts in ([june.slice(0, len(june) // 2)], rest, [may]):
+        for part in parts:
+            add_file(tmp_path / "in", events, part)
+        result = getattr(jobs, name)(spark, tmp_path / "in", tmp_path / "out")
+        assert assert_matches_sql(result, tmp_path / "in", statement(name)) > 0
 
 
 @pytest.mark.parametrize(

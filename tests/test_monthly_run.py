@@ -180,13 +180,22 @@ def test_snapshot_gives_the_same_fact(spark, untidy, tmp_path):
     assert_same_rows(query(tmp_path / "2024-06" / "sources", fact), query(untidy, fact))
 
 
-def test_refreshing_a_month_of_the_published_fact(spark, untidy, tmp_path):
+def test_refreshing_a_month_of_the_published_fact(spark, untidy, tmp_path, monkeypatch):
     out, figures = tmp_path / "out", "campaign_id, temp_id, user_clicked"
     with pytest.raises(OutputError):
         jobs.refresh_click_fact_month(spark, untidy, out)
     jobs.publish_click_fact(spark, untidy, out, as_of=date(2024, 7, 2))
     may = files(out / "click_fact" / "send_month=2024-05")
 
+    def failing(plan, owned):
+        return spark.range(4).selectExpr("IF(id = 3, raise_error('stop'), id) AS campaign_id")
+
+    published = files(out / "click_fact")
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stop"):
+        patched.setattr(MonthPlan, "fact_of", failing)
+        jobs.refresh_click_fact_month(spark, untidy, out)
+    assert files(out / "click_fact") == published
+
     def expected(fact: str, comparison: str) -> list[tuple]:
         month = f"strftime(final_datetime, '%Y-%m') {comparison} '2024-06'"
         return query(untidy, f"SELECT {figures} FROM ({statement(fact)}) WHERE {month}")

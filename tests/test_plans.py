@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reachmill import MonthPlan, analytics, jobs
+from reachmill import MonthPlan, Sources, analytics, jobs
 from reachmill.operators.hot_keys import has_hot_key
 from reachmill.operators.joins import join_skewed
-from tests.support import rows
+from reachmill.plans import clicks, links
+from tests.support import rows, write_sources
+from tests.test_monthly_rules import campaign, message
 
 
 @pytest.fixture
@@ -18,6 +20,11 @@ def explain(capsys):
     return plan_text
 
 
+def largest_share(frame) -> float:
+    sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 @pytest.mark.parametrize("name", ["click_fact", "message_outcomes", "content_catalog"])
 def test_dataflow_stays_in_the_jvm_and_forces_no_broadcast(spark, sample, configure, explain, name):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -35,6 +42,51 @@ def test_filters_and_columns_reach_the_scan(spark, sample, explain):
     assert "occurred_at" not in reach and "body" not in reach
 
 
+def test_unrelated_history_is_cut_off_at_the_scan(spark, sample, explain, tmp_path):
+    sources, earlier = Sources(spark, sample), F.explode(F.sequence(F.lit(0), F.lit(10)))
+    logs = sources["notification_logs"].withColumn("age", earlier)
+    history = logs.withColumn("temp_id", F.expr("temp_id - age * 1000000000L"))
+    history.write.parquet(f"{tmp_path}/all")
+    longer = sources.replacing(notification_logs=spark.read.parquet(f"{tmp_path}/all"))
+
+    def ranked_receipts(plan: MonthPlan) -> int:
+        owned = plan.owned_by(plan.month_campaigns)
+        steps = explain(plan.deliveries_of(owned))
+        assert "GreaterThanOrEqual(temp_id," in steps
+        assert steps.rindex("LeftSemi", 0, steps.index("(1) ")) > steps.index("SortAggregate")
+        return plan.receipts_of(plan.messages_of(owned)[1]).count()
+
+    needed = ranked_receipts(MonthPlan(spark, sources, "2024-06"))
+    assert ranked_receipts(MonthPlan(spark, longer, "2024-06")) == needed
+    assert 0 < needed < sources["notification_logs"].count() / 2
+
+
+@pytest.mark.usefixtures("small_hot_keys")
+def test_the_largest_of_very_many_hot_campaigns_is_salted(spark, tmp_path):
+    repeated = campaign(0, final_request_id=str([0] * 1_000))
+    small = [campaign(number, final_request_id="[0]") for number in range(1, 1_200)]
+    stored = [message(number, "0" if number < 50 else "t9999") for number in range(500)]
+    write_sources(tmp_path, campaigns=[repeated, *small, campaign(9999)], notification_temp=stored)
+    plan = MonthPlan(spark, tmp_path, "2024-06")
+    assert {(0,), (9999,)} <= set(rows(plan.window.where(plan.hot_campaigns), "campaign_id"))
+
+
+@pytest.mark.usefixtures("small_hot_keys")
+def test_unknown_recipients_and_a_shared_source_give_even_tasks(spark, sample, configure):
+    configure("spark.sql.shuffle.partitions", 16)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan, shared = MonthPlan(spark, sample, "2024-06"), F.expr("left(campaign_utmsource, 0)")
+    tables = plan.campaign_base, plan.real_links
+    base, real = (table.withColumn("campaign_utmsource", shared) for table in tables)
+    assert largest_share(links.campaign_links(base, real, links.hot_sources(base, real))) < 1 / 6
+
+    mostly_unknown = "id div 3900 * id AS uid"
+    sent = spark.range(4_000).selectExpr("id % 1 AS campaign_id", "id AS temp_id", mostly_unknown)
+    pairs = spark.range(2).selectExpr("id % 1 AS campaign_id", "id AS shorturl_id")
+    hot = has_hot_key(sent, "campaign_id"), has_hot_key(sent, "uid")
+    assert largest_share(clicks.link_clicks(sent, pairs, plan.last_clicks, *hot)) < 1 / 6
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, sample, explain):
     plan = explain(analytics.top_content_by_speciality(spark, sample))
     assert "row_number(), 10, Partial" in plan

@@ -1,5 +1,6 @@
 """Reading and writing: files, databases, CSV, versioned tables and the shared folder."""
 
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pandas as pd
@@ -12,8 +13,9 @@ from reachmill.errors import OutputError, SettingsError, SourceError
 from reachmill.jobs.extracts import land
 from reachmill.operators.paging import page_by_offset
 from reachmill.sources.csv_files import read_csv, write_csv
+from reachmill.sources.ledger import Ledger
 from reachmill.sources.versioned import VersionedTable
-from reachmill.sources.workspace import materialize, scratch_folder
+from reachmill.sources.workspace import Steps, materialize, scratch_folder
 from reachmill.sqlspec import statement
 from tests.support import add_file, assert_matches_sql, at, in_order, rows, table, write_sources
 
@@ -82,7 +84,8 @@ def test_bound_parts_are_stacked_and_key_ranges_reach_the_database(spark, databa
     keys = table(spark, "user_master_id bigint", [(1,), (3,), (3,), (None,)])
     matching = sources.matching("user_master", keys)
     assert rows(matching) == [(1, 1), (3, 4), (3, 9)]
-    assert [row[0] for row in rows(parts[0].read(spark, keys))] == [1, 2, 3]
+    assert [row[0] for row in rows(parts[0].read(spark, keys))] == [1, 3]
+    assert [row[0] for row in rows(replace(parts[0], most_listed=1).read(spark, keys))] == [1, 2, 3]
     assert sources.matching("user_master", keys.limit(0)).isEmpty()
 
 
@@ -133,6 +136,8 @@ def test_page_of_a_large_table_with_one_crowded_time(spark):
     frame = table(spark, "time timestamp_ntz, id bigint", records).repartition(3)
     expected = [(place, *row) for place, row in enumerate(rows(frame), 1)]
     assert rows(page_by_offset(frame, ["time", "id"], 20, 900)) == expected[20:920]
+    assert rows(page_by_offset(frame, ["time", "id"], 9_000, 5)) == expected[9_000:9_005]
+    assert page_by_offset(frame, ["time", "id"], 20_000, 5).isEmpty()
 
 
 @pytest.mark.parametrize("compressed", [False, True])
@@ -164,9 +169,6 @@ def test_versioned_table_survives_failures_and_replays(spark, tmp_path):
     def opened():
         return VersionedTable(spark, str(tmp_path), schema, "part")
 
-    def highest(both):
-        return both.groupBy("part").max("n").toDF("part", "n")
-
     assert opened().read().isEmpty()
     opened().append(0, table(spark, schema, [(1, 1), (2, 2)]))
     failing = spark.range(4).selectExpr("IF(id = 3, raise_error('stop'), id) AS n", "1 AS part")
@@ -174,15 +176,41 @@ def test_versioned_table_survives_failures_and_replays(spark, tmp_path):
         opened().append(1, failing)
     assert rows(opened().read()) == [(1, 1), (2, 2)]
 
-    opened().merge(1, table(spark, schema, [(5, 1)]), highest)
+    opened().replace(1, table(spark, schema, [(5, 1)]), [1])
     opened().append(1, table(spark, schema, [(5, 1)]))
-    assert rows(opened().read()) == [(2, 2), (5, 1)] and opened().written_in(1) == ["1"]
+    assert rows(opened().read()) == [(2, 2), (5, 1)] and rows(opened().read(since=1)) == [(5, 1)]
     opened().replace(2, table(spark, schema, []), [2], notes={"emptied": 2})
     assert rows(opened().read()) == [(5, 1)] and opened().notes == {"emptied": 2}
     with pytest.raises(OutputError, match="ahead of 0"):
         opened().append(0, table(spark, schema, [(7, 1)]))
 
 
+def test_ledger_writes_only_changes_and_folds_old_ones(spark, tmp_path):
+    schema = "key bigint, part int, n bigint"
+    ledger = Ledger(spark, str(tmp_path), schema, "part", fold_after=2)
+
+    def entries_after(version, *records):
+        def highest(both):
+            return both.groupBy("key", "part").agg(F.max("n").alias("n"))
+
+        ledger.merge(version, table(spark, schema, records), "key", highest)
+        return rows(ledger.entries.read(since=version), "key", "n", "change")
+
+    assert entries_after(0, (1, 0, 5), (2, 0, None)) == [(1, 5, 1), (2, None, 1)]
+    assert entries_after(1, (1, 0, 4), (2, 0, 7)) == [(2, None, -1), (2, 7, 1)]
+    assert entries_after(2, (1, 0, 6)) == [(1, 6, 1), (2, 7, 1)]
+    assert rows(ledger.read()) == [(1, 0, 6), (2, 0, 7)] and ledger.entries.read().count() == 2
+
+
+def test_an_iteration_keeps_only_its_latest_steps(spark, configure, tmp_path):
+    configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    configure("spark.checkpoint.dir", str(tmp_path))
+    steps, numbers = Steps(), spark.range(1)
+    for _ in range(4):
+        numbers = steps.save(numbers.selectExpr("id + 1 AS id"))
+    assert rows(numbers) == [(4,)] and len(list(tmp_path.iterdir())) == 2
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark, configure, tmp_path):
     configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
     configure("spark.checkpoint.dir", str(tmp_path))
