@@ -46,13 +46,25 @@ class LetterSpace:
         first, second, third = places.reshape(-1, 3).T
         return np.roll(signs, 2, axis=1)[first] * np.roll(signs, 1, axis=1)[second] * signs[third]
 
-    def bundle(self, weights: np.ndarray, trigrams: np.ndarray) -> np.ndarray:
-        """One profile for each row of ``weights``, which has a column for each trigram."""
-        profiles = np.zeros((len(weights), self._dimensions), weights.dtype)
-        for start in range(0, len(trigrams), _TRIGRAMS_PER_TILE):
-            tile = slice(start, start + _TRIGRAMS_PER_TILE)
-            profiles += weights[:, tile] @ self.bind(trigrams[tile]).astype(weights.dtype)
-        return profiles
+    def bundle(
+        self,
+        profiles: np.ndarray,
+        trigrams: np.ndarray,
+        rows: np.ndarray,
+        columns: np.ndarray,
+        counts: np.ndarray,
+    ) -> None:
+        """Adds to the ``profiles`` the trigrams that a sparse matrix of counts gives each.
+
+        Weights are whole numbers, so their sums are exact however the rows are divided.
+        """
+        weights = np.rint(8 * np.sqrt(counts))
+        tiles, places = np.divmod(columns, _TRIGRAMS_PER_TILE)
+        for tile, start in enumerate(range(0, len(trigrams), _TRIGRAMS_PER_TILE)):
+            vectors = self.bind(trigrams[start : start + _TRIGRAMS_PER_TILE]).astype(profiles.dtype)
+            dense, inside = np.zeros((len(profiles), len(vectors)), profiles.dtype), tiles == tile
+            dense[rows[inside], places[inside]] = weights[inside]
+            profiles += dense @ vectors
 
     def _letter(self, point: int) -> np.ndarray:
         random = np.random.default_rng([self._seed, point])
@@ -70,11 +82,12 @@ def learn_languages(docs: DataFrame, dimensions: int = 2_048, seed: int = 0) ->
     def bundle_share(batches: Batches) -> Iterator[Columns]:
         sums = defaultdict(lambda: np.zeros(dimensions))
         for batch in batches:
-            labels = np.array(batch["label"].to_pylist(), object)
+            labels = batch["label"].dictionary_encode()
             trigrams, counts = batch["trigram"].to_numpy(), batch["count"].to_numpy()
-            for label in set(labels):
-                own = labels == label
-                sums[label] += space.bundle(_damped(counts[own])[None], trigrams[own])[0]
+            shares = np.zeros((len(labels.dictionary), dimensions))
+            space.bundle(shares, trigrams, labels.indices.to_numpy(), np.arange(len(batch)), counts)
+            for label, share in zip(labels.dictionary.to_pylist(), shares):
+                sums[label] += share
         yield list(sums), [vector.astype(np.int64) for vector in sums.values()]
 
     counts = letters.count_trigrams(docs.where("lang IS NOT NULL"), F.col("lang"))
@@ -103,17 +116,26 @@ def identify_language(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
     return _identified(docs.select(doc_id(), whole_text()), prototypes)
 
 
-def drop_unidentified(docs: DataFrame, prototypes: Prototypes, min_score: float = 0.0) -> DataFrame:
-    """The rows, with all their columns, that are in a learned language by at least this score."""
-    judged = _identified(boxed(docs, whole_text()), prototypes)
-    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
-    return judged.where(known).select("row.*")
+def drop_unidentified(
+    docs: DataFrame, prototypes: Prototypes, min_score: float = 0.1, min_chars: int = 200
+) -> DataFrame:
+    """The rows, with all their columns, that have a letter and resemble a learned language.
+
+    A few words score low in any language, so ``min_score`` applies from ``min_chars`` on. If no
+    language was learned, there is nothing to compare with and only texts without a letter go.
+    """
+    if not prototypes.languages:
+        return docs.where(whole_text().rlike(r"\p{L}"))
+    short = (F.length(whole_text()) < min_chars).alias("short")
+    judged = _identified(boxed(docs, short, whole_text()), prototypes)
+    resembles = F.col("short") | (F.col("score") >= min_score)
+    return judged.where((F.col("lang_pred") != UNDETERMINED) & resembles).select("row.*")
 
 
 def _identified(rows: DataFrame, prototypes: Prototypes) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(prototypes.vectors)
-    languages = prototypes.languages
-    space = LetterSpace(prototypes.vectors.shape[1], prototypes.seed)
+    languages, dimensions = prototypes.languages, prototypes.vectors.shape[1]
+    space = LetterSpace(dimensions, prototypes.seed)
 
     def nearest(profile: np.ndarray) -> tuple[str, float]:
         if not languages or not profile.any():
@@ -124,19 +146,13 @@ def _identified(rows: DataFrame, prototypes: Prototypes) -> DataFrame:
     def predict(texts: list[str]) -> Columns:
         found = []
         for block in letters.blocks(texts):
-            trigrams, texts_at, columns, counts = letters.trigram_counts(block)
-            weights = np.zeros((len(block), len(trigrams)), np.float32)
-            weights[texts_at, columns] = _damped(counts)
-            found += map(nearest, _unit(space.bundle(weights, trigrams).astype(float)))
+            profiles = np.zeros((len(block), dimensions), np.float32)
+            space.bundle(profiles, *letters.trigram_counts(block))
+            found += map(nearest, _unit(profiles.astype(float)))
         return [language for language, _ in found], [score for _, score in found]
 
     return map_texts(rows, predict, "lang_pred string, score double")
 
 
-def _damped(counts: np.ndarray) -> np.ndarray:
-    """Weights are whole numbers, so their sums are exact however the rows are divided."""
-    return np.rint(8 * np.sqrt(counts))
-
-
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)

@@ -61,18 +61,28 @@ def test_only_texts_without_a_letter_are_undetermined(docs, records, prototypes)
     assert in_order((row.doc_id, row.lang_pred != "und") for row in found) == in_order(lettered)
     assert all(0 <= row.score <= (row.lang_pred != "und") for row in found)
 
-    kept = drop_unidentified(docs, prototypes)
+    kept = drop_unidentified(docs, prototypes, min_score=0)
     assert kept.dtypes == docs.dtypes
     assert rows(kept, "doc_id", "score") == in_order((own, "score") for own, has in lettered if has)
 
 
+def test_a_long_text_in_no_learned_language_is_dropped(spark, prototypes):
+    texts = [prose(1, 100, SYLLABLES["open"]), prose(1, 100, "κα νε ρι σο λυ"), "κα"]
+    kept = drop_unidentified(documents(spark, enumerate(texts)), prototypes)
+    assert rows(kept, "doc_id") == [(0,), (2,)]
+
+
 def test_nothing_is_identified_without_training_text(docs, records):
-    found = identify_language(docs, learn_languages(docs))
+    nothing = learn_languages(docs)
+    lettered = sum(any(map(str.isalpha, text or "")) for _, text in records)
+    assert drop_unidentified(docs, nothing).count() == lettered
+    found = identify_language(docs, nothing)
     assert rows(found, "lang_pred", "score") == [("und", 0.0)] * len(records)
 
 
 def test_job_is_accurate_and_blind_to_held_out_languages(spark, sample, tmp_path):
-    found, truth = rows(queries.document_languages(spark, sample)), column(sample, "documents", "lang")
+    found = rows(queries.document_languages(spark, sample))
+    truth = column(sample, "documents", "lang")
     assert np.mean([truth[own] == lang for own, held_out, lang, _ in found if held_out]) > 0.98
 
     hidden = F.when(in_fold(2, 4), "xx").otherwise(F.col("lang"))
