@@ -38,9 +38,7 @@ def map_batches(
     return rows.mapInArrow(run, declared)
 
 
-def map_texts(
-    rows: DataFrame, function: Callable[[list[str]], Columns], added: str
-) -> DataFrame:
+def map_texts(rows: DataFrame, function: Callable[[list[str]], Columns], added: str) -> DataFrame:
     """Replaces the column ``text`` by the ``added`` columns that ``function`` makes of texts.
 
     Every task has its own copy of ``function``, so it may keep a cache.

@@ -153,13 +153,14 @@ def _spans(segments: DataFrame, budget: int, history: int) -> DataFrame:
 def _rendered(spans: DataFrame) -> DataFrame:
     start = f"done.chars + length(t.role) + {len(_OPEN + _BODY)}"
     end = f"{start} + length(t.text)"
+    is_target = "t.role = 'assistant' AND t.before >= first_token"
     with_target = f"array_append(done.spans, struct({start} AS start, {end} AS end))"
     loss_spans = f"""aggregate(
         shown,
         struct(0 AS chars, CAST(array() AS array<struct<start int, end int>>) AS spans),
         (done, t) -> struct(
             {end} + {len(_CLOSE)} AS chars,
-            IF(t.role = 'assistant' AND t.before >= first_token, {with_target}, done.spans) AS spans),
+            IF({is_target}, {with_target}, done.spans) AS spans),
         done -> done.spans)"""
     written = f"concat('{_OPEN}', t.role, '{_BODY}', t.text, '{_CLOSE}')"
     return spans.selectExpr(

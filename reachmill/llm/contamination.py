@@ -11,7 +11,7 @@ only spares the join the shingles that cannot match. A word is a run of ASCII le
 and non-ASCII characters, with A to Z lower-cased.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -21,7 +21,8 @@ from xxhash import xxh64_intdigest
 
 from reachmill.errors import SettingsError
 from reachmill.llm.batches import Batches, Columns, map_batches
-from reachmill.llm.corpus import identity, whole_text, without
+from reachmill.llm.corpus import identity, row_number, whole_text, without
+from reachmill.operators.hot_keys import has_hot_key
 from reachmill.operators.joins import join_skewed
 from reachmill.sources.workspace import materialize
 
@@ -75,7 +76,9 @@ def _judge(
     windows = item_windows.select("words", "shingles").distinct()
     prefixes = materialize(_prefixes(windows, docs, containment))
     sightings = materialize(_sightings(docs, _Sieve(prefixes), window_words))
-    occurrences = materialize(_verified(join_skewed(sightings, prefixes, "shingle")))
+    seen = sightings.where("shingle IS NOT NULL")
+    candidates = join_skewed(seen, prefixes, "shingle", hot=has_hot_key(seen, "shingle"), by="row")
+    occurrences = materialize(_verified(candidates))
 
     earlier = Window.partitionBy("row").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     fresh = F.col("end") - F.greatest("start", F.max("end").over(earlier))
@@ -84,8 +87,9 @@ def _judge(
         .groupBy("row")
         .agg(F.sum("fresh").alias("n_hit"))
     )
+    occurring, common = occurrences[["row", "words"]].distinct(), has_hot_key(occurrences, "words")
     items = (
-        join_skewed(occurrences.select("row", "words").distinct(), item_windows, "words")
+        join_skewed(occurring, item_windows, "words", hot=common, by="row")
         .groupBy("row")
         .agg(F.expr("sort_array(collect_set(item_id)) AS item_ids"))
     )
@@ -111,7 +115,8 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
                 if words := _words(text):
                     size = min(window_words, len(words))
                     width = min(_SHINGLE_WORDS, size)
-                    shingles, starts = _shingles(_hashes(words), width), range(len(words) - size + 1)
+                    shingles = _shingles(_hashes(words), width)
+                    starts = range(len(words) - size + 1)
                     yield (
                         batch["item_id"].take([place] * len(starts)),
                         [words[start : start + size] for start in starts],
@@ -141,7 +146,7 @@ def _prefixes(windows: DataFrame, docs: DataFrame, containment: float) -> DataFr
 
     partial = map_batches(docs.select(whole_text()), count, "shingle long, uses long")
     in_corpus = partial.groupBy("shingle").agg(F.sum("uses").alias("uses"))
-    rarest_first = Window.partitionBy("words").orderBy(F.asc_nulls_first("uses"), "shingle", "offset")
+    rarest_first = Window.partitionBy("words").orderBy(F.asc_nulls_first("uses"), "offset")
     return (
         join_skewed(members, in_corpus, "shingle", "left")
         .withColumn("rarity", F.row_number().over(rarest_first))
@@ -163,13 +168,13 @@ def _sightings(docs: DataFrame, sieve: "_Sieve", window_words: int) -> DataFrame
             yield *keys.columns, sizes, *[[None] * len(texts)] * 4
             found = sieve.passing(texts)
             for begin in range(0, len(found[0]), _SIGHTINGS_PER_BATCH):
-                owners, positions, shingles = (x[begin : begin + _SIGHTINGS_PER_BATCH] for x in found)
+                owners, positions, shingles = found[:, begin : begin + _SIGHTINGS_PER_BATCH]
                 firsts = np.maximum(positions - window_words + 1, 0)
                 reaches = zip(owners.tolist(), firsts.tolist(), (positions + window_words).tolist())
                 around = [b" ".join(texts[owner][first:end]) for owner, first, end in reaches]
                 yield *keys.take(owners).columns, sizes[owners], shingles, positions, firsts, around
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), identity(), whole_text())
+    rows = docs.select(row_number(), identity(), whole_text())
     schema = (
         "row long, identity struct<doc_id long, text_hash long>, n_words long, "
         "shingle long, position int, first int, around string"
@@ -178,13 +183,14 @@ def _sightings(docs: DataFrame, sieve: "_Sieve", window_words: int) -> DataFrame
 
 
 def _verified(candidates: DataFrame) -> DataFrame:
+    stretch = "slice(split(around, ' '), greatest(start - first, 0) + 1, size(words))"
     in_place = "i -> slice(stretch, i, width) = slice(words, i, width)"
     contained = f"needed < shingles AND size(filter(sequence(1, shingles), {in_place})) >= needed"
     return (
         candidates.withColumn("start", F.expr("position - offset"))
         .where("n_words >= size(words)")
         .where("start BETWEEN 0 AND n_words - size(words)")
-        .withColumn("stretch", F.expr("slice(split(around, ' '), greatest(start - first, 0) + 1, size(words))"))
+        .withColumn("stretch", F.expr(stretch))
         .where(f"stretch = words OR {contained}")
         .selectExpr("row", "start", "start + size(words) AS end", "words")
     )
@@ -235,7 +241,7 @@ def _words(text: str) -> list[bytes]:
     return text.encode().translate(_WORD_BYTES).split()
 
 
-def _hashes(words: Iterator[bytes] | list[bytes]) -> np.ndarray:
+def _hashes(words: Iterable[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, words), np.uint64)
 
 

@@ -19,6 +19,11 @@ def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
 
+def row_number() -> Column:
+    """Tells even equal rows apart. It must be saved with its row before anything joins on it."""
+    return F.monotonically_increasing_id().alias("row")
+
+
 def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 

@@ -33,7 +33,7 @@ class FirstFit:
         self._capacity, self._leaves, self._room = capacity, 1, [0, capacity]
 
     def place(self, size: int) -> tuple[int, int]:
-        """Puts an item into the first bin with room for it; returns the bin and the offset there."""
+        """Puts an item into the first bin with room for it; returns the bin and the offset."""
         if self._room[1] < size:
             self._double()
         room, node = self._room, 1

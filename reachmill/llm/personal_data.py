@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reachmill.llm.corpus import doc_id, whole_text
+from reachmill.llm.corpus import doc_id, row_number, whole_text
 from reachmill.llm.span_kinds import KINDS, Kind, digit_count, labelers, passes_check
 from reachmill.llm.weak_labels import train_on_votes
 from reachmill.sources.workspace import materialize
@@ -43,7 +43,8 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
     names = [kind.name for kind in KINDS] + [f"{name}_like" for name in BASE_KINDS]
     failed = F.col("kind").isin(BASE_KINDS) & ~F.col("base")
     span = F.struct("kind", "start", "end", "base", "probability").alias("span")
-    in_order = F.sort_array(F.collect_list(F.struct(F.array_position(F.lit(names), F.col("kind")), span)))
+    place = F.array_position(F.lit(names), F.col("kind"))
+    in_order = F.sort_array(F.collect_list(F.struct(place, span)))
     found = (
         candidates.withColumns({"probability": classifier.probability(), "covered": _meets_base()})
         .where(F.col("base") | (F.col("probability") >= threshold) & ~F.col("covered"))
@@ -82,7 +83,7 @@ def _matches(docs: DataFrame) -> DataFrame:
         return F.when(F.size(f"spans_{kind.name}") > 0, F.split(text, kind.pattern))
 
     return (
-        docs.select(F.monotonically_increasing_id().alias("row"), doc_id(), whole_text())
+        docs.select(row_number(), doc_id(), whole_text())
         .withColumns({name: text.rlike(hint) for hint, name in hints.items()})
         .withColumns({f"spans_{kind.name}": spans(kind) for kind in KINDS})
         .withColumns({f"gaps_{kind.name}": gaps(kind) for kind in KINDS})

@@ -1,12 +1,14 @@
 """The corpus operators as jobs over a folder of Parquet tables, with their production settings.
 
-The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic) and ``benchmark``
-(item_id, text). Each job reports on every document, with digests in place of bulky results.
+The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic), ``benchmark``
+(item_id, text) and ``conversations`` (conv_id, turn, role, text). The jobs on documents report
+on every one, with digests in place of bulky results.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reachmill.llm.chat import chat_windows
 from reachmill.llm.contamination import find_contamination
 from reachmill.llm.corpus import Folder, doc_id, in_fold, read_table, whole_text
 from reachmill.llm.deobfuscation import Restorer
@@ -44,6 +46,11 @@ def document_token_counts(
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def training_windows(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Every conversation as formatted windows of 1,024 tokens, with their loss masks."""
+    return chat_windows(read_table(spark, folder, "conversations"))
+
+
 def packed_pieces(spark: SparkSession, folder: Folder, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the sequences, with the CRC-32 of its ids."""
     return pack_for_training(read_table(spark, folder, "documents"), tokenizers).drop("ids")
@@ -127,7 +134,8 @@ def personal_data_spans(spark: SparkSession, folder: Folder) -> DataFrame:
     """Every document's counts and digest of base spans, and all its spans as ``kind:start:end``."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")

@@ -32,7 +32,8 @@ def group_links(rows: DataFrame, group: str) -> DataFrame:
     """Links each ``doc_id`` to the lowest of its group, its ``neighbour``. Null is no group."""
     members = rows.select(doc_id(), F.col(group).alias("group"))
     lowest = members.groupBy("group").agg(F.min("doc_id").alias("neighbour"))
-    return join_skewed(members, lowest, "group").where("doc_id != neighbour").drop("group")
+    linked = join_skewed(members, lowest, "group", hot=has_hot_key(members, "group"), by="doc_id")
+    return linked.where("doc_id != neighbour").drop("group")
 
 
 def assign_shards(
@@ -61,9 +62,8 @@ def assign_shards(
 
     taken = dict(placed.groupBy("shard").count().collect())
     rooms = (each + (shard < larger) - taken.get(shard, 0) for shard in range(shards))
-    ends = F.from_json(F.lit(str(list(itertools.accumulate(rooms)))), "array<bigint>")
     unlinked = _ranked(nodes.join(placed, "doc_id", "left_anti"), [], _lot(seed, "fill"))
-    shard = F.size(F.filter(ends, lambda end: end <= F.col("before"))).alias("shard")
+    shard = _bisect(list(itertools.accumulate(rooms)), F.col("before")).alias("shard")
     everything = materialize(placed.unionByName(unlinked.select("doc_id", shard)))
     slots = _ranked(everything, ["shard"], _lot(seed, "slot"))
     return slots.selectExpr("doc_id", "shard", "before AS slot")
@@ -132,12 +132,12 @@ def _unopposed(wishes: DataFrame, arcs: DataFrame, hubs: Hot) -> DataFrame:
 def _within_quotas(wishes: DataFrame) -> DataFrame:
     """For each pair of shards, the wishes of highest gain that leave no shard over capacity."""
     pair = "OVER (PARTITION BY least(shard, target), greatest(shard, target))"
-    earlier = "OVER (PARTITION BY target ORDER BY shard ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    so_far = "OVER (PARTITION BY target ORDER BY shard)"
     quotas = (
         wishes.groupBy("shard", "target", "room")
         .count()
         .withColumn("swaps", F.expr(f"IF(count(*) {pair} = 2, min(count) {pair}, 0)"))
-        .withColumn("claimed", F.expr(f"coalesce(sum(count - swaps) {earlier}, 0)"))
+        .withColumn("claimed", F.expr(f"sum(count - swaps) {so_far} - (count - swaps)"))
         .selectExpr("shard", "target", "swaps + greatest(room - claimed, 0) AS quota")
     )
     queued = _ranked(wishes, ["shard", "target"], F.col("lot"), -F.col("gain"))
@@ -145,6 +145,17 @@ def _within_quotas(wishes: DataFrame) -> DataFrame:
     return admitted.select("doc_id", "target", "gain")
 
 
+def _bisect(ends: list[int], value: Column) -> Column:
+    """How many of the rising ``ends`` are at most the value, by binary search."""
+    listed = F.from_json(F.lit(str(ends)), "array<bigint>")
+    strides = F.lit([2**power for power in reversed(range(len(ends).bit_length()))])
+
+    def advance(count: Column, stride: Column) -> Column:
+        return F.when(F.get(listed, count + stride - 1) <= value, count + stride).otherwise(count)
+
+    return F.aggregate(strides, F.lit(0), advance)
+
+
 def _lot(seed: int, purpose: str) -> Column:
     """A random number for each document, which a repeated task draws alike."""
     return F.xxhash64(F.lit(seed), F.lit(purpose), "doc_id")

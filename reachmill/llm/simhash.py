@@ -20,6 +20,7 @@ from reachmill.errors import SettingsError
 from reachmill.llm.batches import Batches, Columns, map_batches, map_texts
 from reachmill.llm.corpus import identity, keep_once, whole_text
 from reachmill.operators.graphs import linked_components
+from reachmill.operators.hot_keys import has_hot_key
 from reachmill.operators.joins import join_skewed
 from reachmill.sources.workspace import materialize
 
@@ -165,11 +166,12 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int, tree_size: int) -
     components = linked_components(near_links(distinct, radius, tree_size))
     linked = materialize(distinct.join(components.toDF("fingerprint", "component"), "fingerprint"))
     firsts = linked.groupBy("component").agg(first).toDF("component", "first")
-    led = join_skewed(linked.drop("identity"), firsts, "component")
+    large = has_hot_key(linked, "component")
+    led = join_skewed(linked.drop("identity"), firsts, "component", hot=large, by="fingerprint")
     leaders = distinct.join(led, "fingerprint", "left").selectExpr(
         "fingerprint", "coalesce(first, identity) AS first"
     )
-    return join_skewed(rows, leaders, "fingerprint")
+    return join_skewed(rows, leaders, "fingerprint", hot=has_hot_key(rows, "fingerprint"))
 
 
 def _shard_trees(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFrame:

@@ -56,6 +56,10 @@ def _one_of(words: str) -> str:
     return rf"\b(?:{'|'.join(words.split())})\b"
 
 
+def _spelled(sign: str) -> str:
+    return rf"(?: ?[\[(]{sign}[\])] ?| {sign} )"
+
+
 def _digits(span: Column) -> Column:
     return F.regexp_replace(span, "[^0-9]", "")
 
@@ -65,7 +69,8 @@ def digit_count(span: Column) -> Column:
 
 
 def _is_address(span: Column) -> Column:
-    return F.forall(F.split(span, r"\."), lambda part: part.rlike(r"^0*(25[0-5]|(2[0-4]|1?\d)?\d)$"))
+    at_most_255 = r"^0*(25[0-5]|(2[0-4]|1?\d)?\d)$"
+    return F.forall(F.split(span, r"\."), lambda part: part.rlike(at_most_255))
 
 
 def _is_card(span: Column) -> Column:
@@ -78,6 +83,7 @@ def _is_card(span: Column) -> Column:
     return digit_count(span).between(16, 19) & luhn
 
 
+_WORD_START = r"(?=\p{Lu})(?<!\p{L})"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
 _SALUTATIONS = "ask call contact dear dr hello hi mr mrs ms prof"
 _PHONE_CUES = "call cell fax mobile phone tel telephone"
@@ -144,14 +150,14 @@ KINDS = [
     ),
     Kind(
         "spelled_email",
-        r"(?<![\w.])[\w.]++(?: ?[\[(]at[\])] ?| at )[\w-]++(?:(?: ?[\[(]dot[\])] ?| dot )[\w-]++)++",
+        rf"(?<![\w.])[\w.]++{_spelled('at')}[\w-]++(?:{_spelled('dot')}[\w-]++)++",
         hint=r"dot[ \])]",
         cues="contact email mail write",
         known_end=_one_of(TOP_LEVEL_DOMAINS),
     ),
     Kind(
         "name",
-        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?i){_one_of(_SALUTATIONS)}){_CAPITALISED}(?: {_CAPITALISED}){{1,2}}",
+        rf"{_WORD_START}(?!(?i){_one_of(_SALUTATIONS)}){_CAPITALISED}(?: {_CAPITALISED}){{1,2}}",
         hint=r"\p{Ll} \p{Lu}",
         cues=f"{_SALUTATIONS} name patient regards signed sincerely",
         known_start=_one_of(GIVEN_NAMES),
@@ -167,7 +173,7 @@ def passes_check() -> Column:
 
 
 def labelers() -> dict[str, Column]:
-    """Votes of 1, -1 or 0 on the columns ``kind`` and ``span`` and the text ``left`` and ``right``."""
+    """Votes of 1, -1 or 0 on a ``span`` of some ``kind``, given the text ``left`` and ``right``."""
     span, left = F.lower("span"), F.lower("left")
 
     def matches(pattern: Callable[[Kind], str | None]) -> Column:
@@ -193,7 +199,7 @@ def labelers() -> dict[str, Column]:
 
 def _by_kind(test: Callable[[Kind], Column | None]) -> Column:
     tests = {kind.name: test(kind) for kind in KINDS}
-    cases = (F.when(F.col("kind") == name, held) for name, held in tests.items() if held is not None)
+    cases = (F.when(F.col("kind") == name, met) for name, met in tests.items() if met is not None)
     return F.coalesce(*cases)
 
 

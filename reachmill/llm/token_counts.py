@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachmill.llm.batches import Batches, Columns, map_batches, map_texts
-from reachmill.llm.corpus import doc_id, whole_text
+from reachmill.llm.corpus import doc_id, row_number, whole_text
 from reachmill.llm.vocabulary import Vocabulary, load_vocabulary
 from reachmill.operators.joins import join_skewed
 from reachmill.sources.workspace import materialize
@@ -51,7 +51,7 @@ def count_tokens(
         return sums, others
 
     n_bytes = F.octet_length(whole_text()).cast("long").alias("n_bytes")
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), doc_id(), n_bytes, whole_text())
+    texts = docs.select(row_number(), doc_id(), n_bytes, whole_text())
     added = "common_tokens long, rare array<struct<pre_token string, frequency int>>"
     rows = materialize(map_texts(texts, join_common, added))
 

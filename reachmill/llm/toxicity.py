@@ -32,7 +32,7 @@ _EXAMPLES_PER_TASK = 5_000
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A cue is written with the space before it, and with the one after it if it is a whole word."""
+    """A cue is written with the space before it, and a whole word also with the one after it."""
 
     weights: dict[str, float]
     length_weight: float
@@ -66,7 +66,8 @@ def learn_toxicity(
     counted = CountVectorizerModel.from_vocabulary(cues, "cues", "counts").transform(described)
     rows = VectorAssembler(inputCols=["counts", "length"], outputCol="features").transform(counted)
     # Both classes weigh the same, so the scores do not depend on how far either was sampled.
-    balanced = rows.withColumn("weight", F.expr(f"IF(toxic = 1, {clean}, {toxic}) / {toxic + clean}"))
+    weight = F.when(F.col("toxic") == 1, clean).otherwise(toxic) / (toxic + clean)
+    balanced = rows.withColumn("weight", weight)
     fitted = LogisticRegression(
         labelCol="toxic",
         weightCol="weight",

@@ -43,7 +43,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 @dataclass
 class Vocabulary:
-    """What ``load_vocabulary`` sends to the tasks. The library's tokenizer is built on first use."""
+    """What ``load_vocabulary`` sends to the tasks, which build the library's tokenizer from it."""
 
     definition: Broadcast
     special_ids: dict[str, int]

@@ -73,7 +73,8 @@ def _logistic_regression(design: np.ndarray, labels: np.ndarray, counts: np.ndar
 
     def loss(weights: np.ndarray) -> float:
         log_odds = design @ weights
-        return counts @ (np.logaddexp(0, log_odds) - labels * log_odds) + _RIDGE * weights @ weights / 2
+        surprise = np.logaddexp(0, log_odds) - labels * log_odds
+        return counts @ surprise + _RIDGE * weights @ weights / 2
 
     weights = np.zeros(design.shape[1])
     while True:

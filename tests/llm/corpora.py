@@ -49,4 +49,5 @@ def documents(spark: SparkSession, records: Iterable[tuple]) -> DataFrame:
 
 
 def column(folder: Path, table: str, name: str, key: str = "doc_id") -> dict:
-    return dict(zip(*pq.read_table(folder / f"{table}.parquet", columns=[key, name]).to_pydict().values()))
+    values = pq.read_table(folder / f"{table}.parquet", columns=[key, name]).to_pydict()
+    return dict(zip(values[key], values[name]))

@@ -54,7 +54,7 @@ def assert_round_trip(windows, records):
 
 
 def test_windows_keep_the_system_turn_and_mask_repeated_answers(spark):
-    said = [("system", "S"), ("user", "u1"), ("assistant", "a1"), ("user", "u2"), ("assistant", "a")]
+    said = list(zip(["system", *["user", "assistant"] * 2], ["S", "u1", "a1", "u2", "a"]))
     frame = turns(spark, [(1, number, *turn) for number, turn in enumerate(said)])
     windows = read_back(chat_windows(frame, budget=6, history=2, tokens=F.length("text")))
     written = [f"<turn>{role}<text>{text}</turn>\n" for role, text in said]
@@ -72,7 +72,8 @@ def test_odd_turns_read_back_exactly(spark, records, budget):
 
 def test_long_conversation_stays_in_budget_across_slices_and_segments(spark):
     draw, roles = random.Random(1), ("assistant", "user")
-    records = [(1, n, roles[n % 2] if n else "system", "x" * draw.randint(1, 9)) for n in range(3_000)]
+    records = [(1, n, roles[n % 2], "x" * draw.randint(1, 9)) for n in range(3_000)]
+    records[0] = (1, 0, "system", "xxx")
     windows = chat_windows(turns(spark, records), 40, 10, tokens=F.length("text"))
     assert_round_trip(windows, records)
     for window in read_back(windows).where("first_token > 0").collect():
@@ -83,9 +84,11 @@ def test_long_conversation_stays_in_budget_across_slices_and_segments(spark):
 
 def test_escaping_is_reversible_and_leaves_no_control_string(spark):
     draw, parts = random.Random(2), ["<", "\\", "/", "turn>", "text>", "$1"]
-    texts = small_table(spark, [("".join(draw.choices(parts, k=8)),) for _ in range(3_000)], "t string")
+    drawn = ["".join(draw.choices(parts, k=8)) for _ in range(3_000)]
+    texts = small_table(spark, zip(drawn), "t string")
     escaped = escape(F.col("t"))
-    assert texts.where((unescape(escaped) != F.col("t")) | escaped.rlike("<(/?turn|text)>")).isEmpty()
+    assert texts.where(unescape(escaped) != F.col("t")).isEmpty()
+    assert texts.where(escaped.rlike("<(/?turn|text)>")).isEmpty()
 
 
 def test_sample_conversations_read_back_exactly(spark, sample):

@@ -55,7 +55,8 @@ def test_hits_match_brute_force(spark, docs, records, items):
 def test_clean_rows_stay_whole(spark, docs, records):
     kept = drop_contaminated(docs, benchmark(spark, ODD_ITEMS))
     assert kept.dtypes == docs.dtypes
-    assert rows(kept, "doc_id") == in_order(r[:1] for r in brute_force(records, ODD_ITEMS) if not r[4])
+    clean = ((own,) for own, *_, dirty in brute_force(records, ODD_ITEMS) if not dirty)
+    assert rows(kept, "doc_id") == in_order(clean)
 
 
 def test_limits_of_window_and_share(spark):

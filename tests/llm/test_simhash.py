@@ -56,7 +56,7 @@ def test_chains_and_crowded_shards_lose_no_link(spark, broadcast_nodes):
     draw, values = random.Random(1), [0]
 
     def flipped(value: int, bits: int) -> int:
-        return value ^ sum(-(2**63) if bit == 63 else 2**bit for bit in draw.sample(range(64), bits))
+        return value ^ sum(draw.sample([-(2**63), *(2**bit for bit in range(63))], bits))
 
     for step in range(60):
         values.append(flipped(values[-1], 5 if step % 20 == 19 else 4))

@@ -80,7 +80,9 @@ def test_every_id_lies_in_exactly_one_piece(docs, records):
     for (own, _), ids in zip(records, library_ids(WORD_BPE, (text for _, text in records))):
         ids = [*ids, 2]
         expected.update((own, at, len(ids), *ids[at : at + 100]) for at in range(0, len(ids), 100))
-    found = ((p.doc_id, p.start, p.doc_tokens, *struct.unpack(f"<{p.length}I", p.ids)) for p in pieces)
+    found = (
+        (p.doc_id, p.start, p.doc_tokens, *struct.unpack(f"<{p.length}I", p.ids)) for p in pieces
+    )
     assert Counter(found) == expected
     assert_gapless(pieces, 100)
 

@@ -60,7 +60,8 @@ def test_viterbi_finds_the_cheapest_of_all_paths(written):
         return sum(channel for _, channel in path) + sum(SMALL_MODEL.costs[g] for g in grams)
 
     steps = lattice(written)
-    assert viterbi(steps, SMALL_MODEL)[1] == pytest.approx(min(map(cost, itertools.product(*steps))))
+    cheapest = min(map(cost, itertools.product(*steps)))
+    assert viterbi(steps, SMALL_MODEL)[1] == pytest.approx(cheapest)
 
 
 def test_disguises_are_undone(spark, restorer):
