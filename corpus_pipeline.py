@@ -18,7 +18,7 @@ from reachmill.sources.workspace import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFrame:
-    """Learns the languages from the documents that name theirs, and drops those given none."""
+    """Learns the languages from the documents that name theirs, and drops texts like none."""
     return drop_unidentified(docs, learn_languages(docs))
 
 
