@@ -4,6 +4,7 @@ from reachmill.analytics.attribution import (
     campaign_read_lift,
     channel_removal_effect,
     click_attribution,
+    holdout_lift,
     time_to_click,
 )
 from reachmill.analytics.audiences import control_group_sample, similar_campaign_audiences
@@ -53,6 +54,7 @@ __all__ = [
     "content_shelf_life",
     "control_group_sample",
     "engagement_rollup",
+    "holdout_lift",
     "message_fatigue",
     "message_outcomes",
     "next_content",

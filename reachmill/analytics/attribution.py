@@ -124,6 +124,45 @@ def read_lift(sent: DataFrame, views: DataFrame) -> DataFrame:
     )
 
 
+def holdout_lift(
+    spark: SparkSession,
+    source: SourceLike,
+    month: MonthLike = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """How much likelier a campaign's recipients were to read its item than the users held back.
+
+    Users are held back at random, so ``lift``, the difference between the shares that read the
+    item within a week of the send, is the campaign's own effect. A listed user who was messaged
+    anyway is a recipient. Campaigns without recipients or without controls are left out.
+    """
+    plan, types = MonthPlan(spark, source, month, settings), settings.all_types
+    listed = plan.sources["campaign_holdouts"].where("uid != 0").distinct()
+    keyed = content.with_item_key(plan.named_campaigns, types)
+    tested = keyed.join(listed.select("campaign_id").distinct(), "campaign_id")
+    sent = plan.sent_by(content.of_known_items(tested, plan.sources["content_items"]))
+    send, member = ["campaign_id", "sent_at", *content.ITEM], ["campaign_id", "uid"]
+    known = content.with_item_key(sent, types).where("uid != 0")
+    recipients = materialize(known.select(*send, "uid").distinct())
+
+    spared = listed.join(recipients, member, "left_anti").withColumn("held_back", F.lit(True))
+    controls = join_skewed(spared, recipients.select(*send).distinct(), "campaign_id")
+    arms = materialize(stack([recipients.withColumn("held_back", F.lit(False)), controls]))
+    around = reads_around(arms, content.page_views(plan.sources["user_activities"], types))
+    return (
+        arms.join(around, member, "left")
+        .groupBy("campaign_id")
+        .agg(
+            F.expr("count_if(NOT held_back) AS recipients"),
+            F.expr("count_if(NOT held_back AND after > 0) AS recipient_readers"),
+            F.expr("count_if(held_back) AS controls"),
+            F.expr("count_if(held_back AND after > 0) AS control_readers"),
+        )
+        .where("controls > 0")
+        .withColumn("lift", F.expr("recipient_readers / recipients - control_readers / controls"))
+    )
+
+
 def reads_around(recipients: DataFrame, views: DataFrame) -> DataFrame:
     """Per campaign and recipient who ever read its item, the reads ``before`` and ``after``.
 

@@ -12,6 +12,8 @@ from reachmill.sources.schemas import SOURCE_SCHEMAS
 from reachmill.sources.tables import SourceLike, Sources
 from reachmill.sources.workspace import materialize, output_folder
 
+_BY_KEY = ("notification_temp", "notification_logs", "short_url_visits")
+
 
 def source_snapshot(
     spark: SparkSession,
@@ -40,7 +42,7 @@ def source_snapshot(
         return rows
 
     for name in SOURCE_SCHEMAS:
-        if name not in ("notification_temp", "notification_logs", "short_url_visits"):
+        if name not in (*_BY_KEY, "campaign_holdouts"):
             copy(name)
     messages = copy("notification_temp", landed.listed_transactions.select("transaction_id"))
     copy("notification_logs", messages.selectExpr("id AS temp_id"))

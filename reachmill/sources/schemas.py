@@ -37,6 +37,7 @@ SOURCE_SCHEMAS = {
     "user_activities": """
         activity_page_id bigint, activity_service_type_id bigint, user_data_id bigint,
         occurred_at timestamp_ntz, loaded_on date""",
+    "campaign_holdouts": "campaign_id bigint, uid bigint",
 }
 
 # The columns of a stacked table that only some of its parts have.

@@ -1,4 +1,4 @@
-"""The twelve source tables, wherever they are kept."""
+"""The source tables, wherever they are kept."""
 
 from __future__ import annotations
 

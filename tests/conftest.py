@@ -28,6 +28,7 @@ FILLED = {
     "content_items": {"content_id", "content_type"},
     "content_terms": {"bridge"},
     "user_activities": {"loaded_on"},
+    "campaign_holdouts": {"campaign_id"},
 }
 KEYED = {
     "campaigns",

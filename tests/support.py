@@ -73,7 +73,7 @@ def add_file(folder: Path, name: str, records: pa.Table | Iterable[Mapping]) ->
 
 
 def write_sources(folder: Path, **tables: pa.Table | Iterable[Mapping]) -> Path:
-    """Writes all twelve source tables; those that are not given are empty."""
+    """Writes all source tables; those that are not given are empty."""
     for name in SOURCE_SCHEMAS:
         add_file(folder, name, tables.pop(name, []))
     assert not tables, f"unknown tables {list(tables)}"

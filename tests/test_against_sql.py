@@ -72,6 +72,7 @@ JOBS = [
     analytics.rolling_active_readers,
     analytics.user_engagement_profile,
     analytics.send_plan,
+    analytics.holdout_lift,
 ]
 
 JOBS_WITH_FINE_RULES = [

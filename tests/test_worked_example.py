@@ -94,6 +94,7 @@ TABLES = {
         *(dict(uid=n, primary_specialty=n, user_type_id=n, zone_id=1, state_id=1) for n in (1, 2)),
         {"uid": 3},
     ],
+    "campaign_holdouts": [{"campaign_id": 1, "uid": uid} for uid in (2, 3, 3, 0, None)],
     "user_master": [{"user_master_id": n, "master_user_type_id": 1} for n in (1, 2, 4)],
     "content_items": [
         item(number, published_at=day)
@@ -218,6 +219,10 @@ EXPECTED = {
         (1, 2, 1, 1, 1, 1),
         (2, 3, 0, 1, 0, 1),
     ),
+    analytics.holdout_lift: (
+        "campaign_id recipients recipient_readers controls control_readers lift",
+        (1, 2, 1, 1, 0, 0.5),
+    ),
     analytics.repeated_promotions: (
         "recipients repeat_recipients first_messages first_clicked repeat_messages repeat_clicked",
         (3, 1, 3, 2, 1, 1),
