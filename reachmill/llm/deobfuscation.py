@@ -40,14 +40,16 @@ LOOK_ALIKES = {
     "|": "il",
 }
 
-_SWAP_COST = 1.0
-_SEPARATOR_COST = 1.0
-_REPEAT_COST = 4.0
+# Writing a letter as a look-alike or as an asterisk, and putting a separator after it.
+_SWAP_COST, _MASK_COST, _SEPARATOR_COST = 1.0, 5.0, 1.0
+# Writing a letter twice, which plain spelling does too, and stretching it further.
+_DOUBLING_COST, _STRETCH_COST = 6.0, 4.0
 # Reading a character as a mere boundary: a space, a symbol that ends a word, or any other.
-_SPACE_COST, _CLOSING_COST, _SYMBOL_COST = 4.0, 4.0, 8.0
+_SPACE_COST, _CLOSING_COST, _SYMBOL_COST = 6.0, 4.0, 8.0
 
 _SPACED_OUT = re.compile(r"(?<!\S)([\w@$!](?: [\w@$!](?!\w)){2,})")
-# One word between punctuation, without a letter three times in a row: its lattice has one path.
+# One word between punctuation, without a letter three times in a row. It is taken as written,
+# unless it doubles a letter that the language hardly ever doubles.
 _PLAIN_WORD = re.compile(r"[^\w@$!]*+(?!.*([^\W\d_])\1\1)([^\W\d_]++)[^\w@$]*+")
 
 Arc = tuple[str, float]
@@ -65,6 +67,11 @@ class CharacterModel:
             self._followers[gram[:-1]] += 1
         self.costs = Memo(lambda gram: -math.log(self._probability(gram)), capacity=200_000)
 
+    def rarely_doubled(self) -> list[str]:
+        """The letters whose doubling is likelier the work of the channel than of the language."""
+        known = (gram for gram in self._counts if len(gram) == 1 and gram != " ")
+        return [letter for letter in known if self.costs[2 * letter] > _DOUBLING_COST]
+
     def _probability(self, gram: str) -> float:
         if not gram:
             return 1 / (self._followers[""] + 1)
@@ -79,9 +86,11 @@ def lattice(written: str) -> list[list[Arc]]:
     runs = [(char, len(list(run))) for char, run in groupby(written)]
     steps = []
     for place, (char, length) in enumerate(runs, 1):
-        readings, swap = (char, 0.0) if char.isalpha() else (LOOK_ALIKES.get(char, ""), _SWAP_COST)
+        readings = char if char.isalpha() else LOOK_ALIKES.get(char, "")
+        swap = 0.0 if char.isalpha() else _MASK_COST if char == "*" else _SWAP_COST
+        repeat = _DOUBLING_COST if length == 2 else _STRETCH_COST
         arcs = [
-            (letter * kept, swap + (_REPEAT_COST if kept < length else 0.0))
+            (letter * kept, swap + (repeat if kept < length else 0.0))
             for letter in readings
             for kept in range(1, min(length, 3) + 1)
         ]
@@ -142,9 +151,10 @@ class Restorer:
     @cached_property
     def _readings(self) -> Memo:
         model = CharacterModel(self._trigrams.value)
+        odd_double = re.compile(rf"([ {''.join(model.rarely_doubled())}])\1")
 
         def read(span: str) -> str:
-            if plain := _PLAIN_WORD.fullmatch(span):
+            if (plain := _PLAIN_WORD.fullmatch(span)) and not odd_double.search(span):
                 return plain[2]
             return viterbi(lattice(span), model)[0] if any(map(str.isalpha, span)) else ""
 

@@ -27,6 +27,7 @@ DISGUISES = {
     "the i d i o t was": "the idiot was",
     "t.r.a.s.h and c-l-o-w-n.": "trash and clown",
     "stuuuuupid   looooser": "stupid loser",
+    "scuum and cllowwn": "scum and clown",
     "p 4 t h 3 t i c": "pathetic",
     "the&&& 2024 | it": "the it",
 }
