@@ -7,10 +7,12 @@ fits. A piece is placed as it streams by, so a task holds one tree and never a g
 """
 
 import os
-import struct
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from reachmill.llm.vocabulary import Vocabulary, load_vocabulary
 
 _PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long"
 _ID_BYTES = 4
-_REMEMBERED_PRE_TOKENS = 500_000
+_REMEMBERED_WORDS = 500_000
 # A sequence's id is its group's number, shifted by these bits, plus its number in the group.
 _SEQUENCE_BITS = 32
 
@@ -120,16 +122,12 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4_096) ->
 def _cut(
     docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int, seed: int
 ) -> DataFrame:
-    def as_bytes(ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}I", *ids)
-
     def cut(batches: Batches) -> Iterator[Columns]:
-        encoded = Memo(lambda word: as_bytes(vocabulary.ids(word)), _REMEMBERED_PRE_TOKENS)
+        known = Memo(lambda word: array("I", vocabulary.ids(word)).tobytes(), _REMEMBERED_WORDS)
         for batch in batches:
-            pieces = []
-            for document, text, lot in zip(*batch.to_pydict().values()):
-                words = map(encoded.__getitem__, vocabulary.pre_tokens(text))
-                ids = b"".join(words) + as_bytes([end_id])
+            pieces, (documents, texts, lots) = [], batch.to_pydict().values()
+            for document, ids, lot in zip(documents, _encode(texts, vocabulary, known), lots):
+                ids += end_id.to_bytes(_ID_BYTES, "little")
                 total = len(ids) // _ID_BYTES
                 for start in range(0, total, capacity):
                     piece = ids[start * _ID_BYTES : (start + capacity) * _ID_BYTES]
@@ -138,3 +136,12 @@ def _cut(
 
     lot = F.xxhash64(doc_id(), whole_text(), F.lit(seed)).alias("lot")
     return map_batches(docs.select(doc_id(), whole_text(), lot), cut, f"{_PIECE}, lot long")
+
+
+def _encode(texts: list[str], vocabulary: Vocabulary, known: Memo) -> list[bytes]:
+    """The ids of each text. Only the distinct pre-tokens are looked up in Python."""
+    words = pa.array(list(map(vocabulary.pre_tokens, texts)), pa.list_(pa.string()))
+    coded = words.values.dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    ids = pa.array(list(map(known.__getitem__, distinct)), pa.binary()).take(coded.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()

@@ -9,6 +9,8 @@ import json
 import os
 import re
 import unicodedata
+from codecs import charmap_decode
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -31,7 +33,7 @@ _COLLAPSE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content":
 
 # Byte-level vocabularies spell the bytes that do not print with the characters from U+0100 on.
 _UNPRINTED = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_SPELLING = {byte: 0x100 + place for place, byte in enumerate(_UNPRINTED)}
+_SPELLING = "".join(chr(0x100 + _UNPRINTED.index(b) if b in _UNPRINTED else b) for b in range(256))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -74,7 +76,9 @@ class Vocabulary:
         return [text[start:end] for _, (start, end) in spans]
 
     def _pieces(self, pre_token: str) -> list:
-        return self._model.tokenize(pre_token.encode().decode("latin-1").translate(_SPELLING))
+        if not (pre_token.isascii() and pre_token.isalpha()):
+            pre_token = charmap_decode(pre_token.encode(), "strict", _SPELLING)[0]
+        return self._merge(pre_token)
 
     @cached_property
     def _special(self) -> re.Pattern:
@@ -86,8 +90,8 @@ class Vocabulary:
         return Tokenizer.from_str(self.definition.value)
 
     @cached_property
-    def _model(self):
-        return self._library.model
+    def _merge(self) -> Callable[[str], list]:
+        return self._library.model.tokenize
 
 
 def load_vocabulary(spark: SparkSession, path: str | os.PathLike) -> Vocabulary:
