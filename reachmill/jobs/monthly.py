@@ -2,8 +2,10 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import cached_property
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -186,14 +188,17 @@ def monthly_run(
         if needed not in running:
             store.require(needed)
 
+    sharing = Lock()
+
+    def run(stage: Stage) -> None:
+        with sharing if stage.shares else nullcontext():
+            rows = stage.build(plan, *map(store.read, stage.takes))
+        save_stage(store, stage.name, rows, settings)
+
     for wave in _waves(stages):
         with ThreadPoolExecutor(len(wave)) as pool:
-            saving = []
-            for stage in wave:
-                rows = stage.build(plan, *map(store.read, stage.takes))
-                save = inheritable_thread_target(spark)(save_stage)
-                saving.append(pool.submit(save, store, stage.name, rows, settings))
-        for outcome in saving:
+            outcomes = [pool.submit(inheritable_thread_target(spark)(run), stage) for stage in wave]
+        for outcome in outcomes:
             outcome.result()
 
     if only_stage is None and to_stage is None:
@@ -217,7 +222,7 @@ def choose_stages(first: str | None, last: str | None, only: str | None) -> tupl
 
 
 def _waves(stages: Sequence[Stage]) -> Iterator[list[Stage]]:
-    """Runs of consecutive stages of which none needs another, so they can be saved together."""
+    """Runs of consecutive stages of which none needs another, so they can run side by side."""
     wave: list[Stage] = []
     for stage in stages:
         if any(earlier.name in stage.needs for earlier in wave):

@@ -89,10 +89,11 @@ def with_clicked_rows(
     per source, so neither messages nor campaigns are ever multiplied by links.
     """
     visited = complete(visits, "short_url_id", "uid", "visited_at")
-    visitors = visited.select("short_url_id", "uid").distinct()
+    visitors = visited.select("short_url_id", "uid")
     sources = links.withColumnRenamed("shorturl_id", "short_url_id")
     clicked = (
         join_skewed(visitors, sources, "short_url_id", hot=hot_links, by="uid")
+        .distinct()
         .groupBy("uid", "campaign_utmsource")
         .agg(F.expr("sum(copies) AS clicked_rows"))
     )

@@ -42,12 +42,11 @@ def stored_messages(message_rows: DataFrame, hot_transactions: Hot = None) -> Da
     return prefer_primary(rows, "transaction_id", dated, hot_transactions).where(dated)
 
 
-def resolve(
+def of_transactions(
     transactions: DataFrame, message_rows: DataFrame, hot_transactions: Hot = None
 ) -> DataFrame:
-    """One row per row of ``transactions`` and stored message of that transaction."""
-    stored = stored_messages(message_rows, hot_transactions)
-    return join_skewed(stored, transactions, "transaction_id", hot=hot_transactions, by="id")
+    """One row per row of ``transactions`` and row of that transaction in either store."""
+    return join_skewed(message_rows, transactions, "transaction_id", hot=hot_transactions, by="id")
 
 
 def delivery_log(messages: DataFrame, logs: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ class MonthPlan:
     def real_links(self) -> DataFrame:
         dictionary = self.sources["shortlink_dictionaries"]
         short_urls = self.sources["shortlink_short_urls"]
-        return materialize(links.real_links(dictionary, short_urls, self.month, self.settings))
+        return links.real_links(dictionary, short_urls, self.month, self.settings)
 
     @cached_property
     def distinct_links(self) -> DataFrame:
@@ -225,7 +225,7 @@ class MonthPlan:
     def owned_by(self, some_campaigns: DataFrame) -> DataFrame:
         """The transactions that these campaigns own among all campaigns of the window."""
         ids = some_campaigns.select("campaign_id")
-        return join_skewed(self.owned_transactions, ids, "campaign_id", "left_semi")
+        return self.owned_transactions.join(ids, "campaign_id", "left_semi")
 
     def links_of(self, some_campaigns: DataFrame) -> DataFrame:
         """One row per campaign and link, with the link's ``copies``."""
@@ -236,9 +236,9 @@ class MonthPlan:
 
     def messages_of(self, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The messages of each listed transaction, and the saved source rows behind them."""
-        listed = materialize(listed)
-        stored = materialize(self.sources.matching("notification_temp", listed[["transaction_id"]]))
-        return messages.resolve(listed, stored, self.hot_transactions), stored
+        rows = self.sources.covering("notification_temp", listed.select("transaction_id"))
+        stored = materialize(messages.of_transactions(listed, rows, self.hot_transactions))
+        return messages.stored_messages(stored, self.hot_transactions), stored
 
     def receipts_of(self, saved_messages: DataFrame) -> DataFrame:
         ids = saved_messages.selectExpr("id AS temp_id")
@@ -293,7 +293,7 @@ class MonthPlan:
         return join_skewed(received, linked, "campaign_id", hot=self.hot_campaigns, by="temp_id")
 
     def _outcomes(self, sent: DataFrame, senders: DataFrame) -> DataFrame:
-        return self._with_clicked_rows(sent, senders).selectExpr(
+        return self._with_clicked_rows(sent, senders, self.hot_users).selectExpr(
             *("campaign_id", "temp_id", "uid", "sent_at", "channel_name", "service_name"),
             *("campaign_content_id", "status", "links"),
             "CAST(clicked_rows > 0 AS bigint) AS clicked",
@@ -307,8 +307,11 @@ class MonthPlan:
     def _best_receipts(self, saved_messages: DataFrame) -> DataFrame:
         return messages.best_receipts(self.receipts_of(saved_messages), self.settings)
 
-    def _with_clicked_rows(self, sent: DataFrame, senders: DataFrame) -> DataFrame:
-        used = senders.select("campaign_utmsource").distinct()
-        its_links = materialize(self.distinct_links.join(used, "campaign_utmsource", "left_semi"))
-        hot = self.sources.hot_keys("short_url_visits", "short_url_id"), self.hot_users
-        return clicks.with_clicked_rows(sent, its_links, self.visits_to(its_links), *hot)
+    def _with_clicked_rows(
+        self, sent: DataFrame, senders: DataFrame, hot_users: Hot = None
+    ) -> DataFrame:
+        its_links = join_skewed(self.distinct_links, senders, "campaign_utmsource", "left_semi")
+        ids = its_links.selectExpr("shorturl_id AS short_url_id")
+        visits = self.sources.covering("short_url_visits", ids)
+        hot_links = self.sources.hot_keys("short_url_visits", "short_url_id")
+        return clicks.with_clicked_rows(sent, its_links, visits, hot_links, hot_users)

@@ -24,6 +24,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.getFileStatus(self._path).isFile()
 
+    def modified_at(self) -> int:
+        """Milliseconds since 1970, or 0 where the file system keeps no such time."""
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
     def children(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self.exists():

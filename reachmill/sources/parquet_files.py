@@ -1,14 +1,30 @@
-"""Writing Parquet tables."""
+"""Reading and writing Parquet tables."""
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from reachmill.sources.files import Location
 
 log = logging.getLogger(__name__)
 
 
+def read_parquet(spark: SparkSession, table: Location) -> DataFrame:
+    """The table in its own schema. Finding that takes a job, so it is done once per change."""
+    if not (modified_at := table.modified_at()):
+        return spark.read.parquet(table.path)
+    return spark.read.schema(_schema(spark, table.path, modified_at)).parquet(table.path)
+
+
+@lru_cache(maxsize=256)
+def _schema(spark: SparkSession, path: str, modified_at: int) -> StructType:
+    return spark.read.parquet(path).schema
+
+
 def write_counted(
     frame: DataFrame,
     path: str,

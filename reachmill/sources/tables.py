@@ -17,6 +17,7 @@ from reachmill.operators.joins import restrict
 from reachmill.operators.rows import stack
 from reachmill.sources.database import DatabaseQuery
 from reachmill.sources.files import Location
+from reachmill.sources.parquet_files import read_parquet
 from reachmill.sources.schemas import OPTIONAL_IN_PARTS, SOURCE_SCHEMAS, column_types, empty_table
 from reachmill.sources.workspace import materialize
 
@@ -67,13 +68,19 @@ class Sources:
     def matching(self, name: str, keys: DataFrame) -> DataFrame:
         """The table's rows whose value is in ``keys``, which has one of its columns.
 
-        The keys are read more than once, so they should be saved. A database is asked for just
-        those rows, and once.
+        The keys are read more than once, so they should be saved.
+        """
+        return restrict(self.covering(name, keys), keys.distinct())
+
+    def covering(self, name: str, keys: DataFrame) -> DataFrame:
+        """At least the rows that ``matching`` gives, for a caller that joins with the keys anyway.
+
+        A database is asked for just those rows, and once.
         """
-        keys = keys.distinct()
         if not self._in_database(name):
-            return restrict(self[name], keys)
-        return materialize(restrict(stack(conform(p, name) for p in self._parts(name, keys)), keys))
+            return self[name]
+        parts = self._parts(name, materialize(keys.distinct()))
+        return materialize(stack(conform(part, name) for part in parts))
 
     def hot_keys(self, name: str, column: str) -> Hot:
         """The hot values of a column. A database is not read just to find them."""
@@ -118,7 +125,7 @@ class Sources:
             parts = self._bound_parts(name)
             return [p.read(self.spark, keys) if isinstance(p, DatabaseQuery) else p for p in parts]
         try:
-            return [self.spark.read.parquet(self._locate(name).path)]
+            return [read_parquet(self.spark, self._locate(name))]
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise

@@ -44,10 +44,10 @@ def test_run_asks_each_event_table_once_and_only_for_its_keys(spark, tmp_path, m
     monkeypatch.setattr(Database, "load", watched)
     result = jobs.monthly_run(spark, files.replacing(**{n: store(files[n], n) for n in events}))
     assert_matches_sql(result, folder, statement("monthly_run"))
-    assert asked == [
-        "transaction_id IN ('t1', 't2', 't3', 't4', 't6')",
-        "temp_id IN (1, 2, 3, 4, 5, 6)",
+    assert sorted(asked) == [
         "short_url_id IN (1, 2, 3)",
+        "temp_id IN (1, 2, 3, 4, 5, 6)",
+        "transaction_id IN ('t1', 't2', 't3', 't4', 't6')",
     ]
 
 
