@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -54,7 +54,10 @@ def map_texts(rows: DataFrame, function: Callable[[list[str]], Columns], added:
 
 
 class Memo(dict):
-    """The results of a function by argument. It starts anew when it holds ``capacity`` of them."""
+    """At most ``capacity`` results of a function, by argument.
+
+    When it is full it forgets the newer half, as common arguments tend to have come first.
+    """
 
     def __init__(self, function: Callable, capacity: int):
         super().__init__()
@@ -62,10 +65,26 @@ class Memo(dict):
 
     def __missing__(self, argument):
         if len(self) >= self._capacity:
-            self.clear()
+            while len(self) > self._capacity // 2:
+                self.popitem()
         result = self[argument] = self._function(argument)
         return result
 
 
+def per_worker(spark: SparkSession, make: Callable[[], Memo]) -> Callable[[], Memo]:
+    """Gives the tasks that one Python worker runs one after the other the same cache.
+
+    A worker keeps the value of a broadcast between tasks, so an empty one serves as its shelf.
+    """
+    shelf = spark.sparkContext.broadcast([])
+
+    def cache() -> Memo:
+        if not shelf.value:
+            shelf.value.append(make())
+        return shelf.value[0]
+
+    return cache
+
+
 def _as_array(values: Sequence, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

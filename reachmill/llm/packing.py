@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachmill.errors import SettingsError
-from reachmill.llm.batches import Batches, Columns, Memo, map_batches
+from reachmill.llm.batches import Batches, Columns, Memo, map_batches, per_worker
 from reachmill.llm.corpus import doc_id, whole_text
 from reachmill.llm.vocabulary import Vocabulary, load_vocabulary
 
 _PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long"
 _ID_BYTES = 4
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 600_000
 # A sequence's id is its group's number, shifted by these bits, plus its number in the group.
 _SEQUENCE_BITS = 32
 
@@ -122,11 +122,15 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4_096) ->
 def _cut(
     docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int, seed: int
 ) -> DataFrame:
+    def as_bytes(pre_token: str) -> bytes:
+        return array("I", vocabulary.ids(pre_token)).tobytes()
+
+    known = per_worker(docs.sparkSession, lambda: Memo(as_bytes, _REMEMBERED_WORDS))
+
     def cut(batches: Batches) -> Iterator[Columns]:
-        known = Memo(lambda word: array("I", vocabulary.ids(word)).tobytes(), _REMEMBERED_WORDS)
         for batch in batches:
             pieces, (documents, texts, lots) = [], batch.to_pydict().values()
-            for document, ids, lot in zip(documents, _encode(texts, vocabulary, known), lots):
+            for document, ids, lot in zip(documents, _encode(texts, vocabulary, known()), lots):
                 ids += end_id.to_bytes(_ID_BYTES, "little")
                 total = len(ids) // _ID_BYTES
                 for start in range(0, total, capacity):
