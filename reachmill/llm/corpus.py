@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmill.operators.rows import top_per_group
+from reachmill.sources.workspace import materialize
 
 Folder = str | os.PathLike
 
@@ -54,10 +55,19 @@ def first_row_per(rows: DataFrame, key: str, *order: Column) -> DataFrame:
     return top_per_group(rows, key, [*order, F.xxhash64(F.col("row").cast("string"))], 1)
 
 
-def keep_once(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``identity`` that is chosen."""
-    rows = first_row_per(boxed(docs, identity()), "identity")
-    return rows.join(chosen.select("identity"), "identity", "left_semi").select("row.*")
+def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row for each ``identity`` that ``stays``, given a verdict for every row of ``docs``.
+
+    Only the exceptions, rows that go or are repeated, are joined back. Where they are few, Spark
+    broadcasts them and no text is shuffled.
+    """
+    counted = verdicts.groupBy("identity", "stays").count()
+    exceptions = materialize(counted.where("NOT stays OR count > 1"))
+    kept, repeated = without(docs, exceptions), exceptions.where("stays")
+    if repeated.isEmpty():
+        return kept
+    copies = boxed(docs, identity()).join(repeated, "identity", "left_semi")
+    return kept.union(first_row_per(copies, "identity").select("row.*"))
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

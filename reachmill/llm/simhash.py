@@ -100,7 +100,7 @@ def drop_near_copies(
 ) -> DataFrame:
     """One row of each component with all its columns: that of the smallest id, null last."""
     rows = _grouped(docs, shingle_words, radius, tree_size)
-    return keep_once(docs, rows.where("identity = first"))
+    return keep_once(docs, rows.selectExpr("identity", "identity = first AS stays"))
 
 
 def near_links(
