@@ -6,18 +6,22 @@ if the conversation does, and repeats a limited history. The loss mask covers th
 texts where they are new, so each is a target exactly once.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachmill.errors import SettingsError
 from reachmill.llm.corpus import whole_text
 from reachmill.llm.prefix_sums import with_prefix_sum
+from reachmill.operators.joins import join_skewed
+from reachmill.operators.rows import stack
+from reachmill.sources.workspace import materialize
 
 _OPEN, _BODY, _CLOSE = "<turn>", "<text>", "</turn>\n"
 # What follows the "<" of a control string, or of one that is already escaped.
 _CONTROL_AHEAD = r"(?=\\*+(?:/?turn|text)>)"
 _MARKER_TOKENS = 4
 _BYTES_PER_TOKEN = 4
+_TURN_ORDER = ("turn", "role", "text", "tokens")
 
 # A long conversation is summed in slices of turn numbers, and cut in segments of tokens.
 _TURNS_PER_SLICE = 1_024
@@ -52,16 +56,14 @@ def chat_windows(
         raise SettingsError("the history must be smaller than the budget")
     estimate = _MARKER_TOKENS + F.ceil(F.octet_length(whole_text()) / _BYTES_PER_TOKEN)
     rows = turns.select(
-        F.struct("conv_id").alias("conversation"),
+        "conv_id",
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         whole_text(),
         F.greatest(estimate if tokens is None else tokens, F.lit(1)).cast("long").alias("tokens"),
     )
-    slice_of = F.struct(F.isnull("turn"), F.floor(F.col("turn") / _TURNS_PER_SLICE))
-    order = ["turn", "role", "text", "tokens"]
-    summed = with_prefix_sum(rows, ["conversation"], slice_of, order, F.col("tokens"))
-    return _rendered(_spans(_segments(summed, budget, history), budget, history))
+    segments = stack(_segments(summed, budget, history) for summed in _with_token_sums(rows))
+    return _rendered(_spans(segments, budget, history))
 
 
 def read_back(windows: DataFrame) -> DataFrame:
@@ -107,6 +109,33 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     )
 
 
+def _with_token_sums(rows: DataFrame) -> list[DataFrame]:
+    """Adds the tokens ``before`` each turn and in ``total``; long conversations come separately.
+
+    A conversation that fits in one slice is shuffled once, and all later steps find it in place.
+    Only longer ones pay for being spread over tasks.
+    """
+    keyed = rows.withColumn("conversation", F.struct("conv_id"))
+    sizes = keyed.groupBy("conversation").count()
+    long_ones = materialize(sizes.where(F.col("count") > _TURNS_PER_SLICE))
+    if long_ones.isEmpty():
+        return [_summed_whole(rows)]
+    short = join_skewed(keyed, long_ones, "conversation", "left_anti")
+    long = join_skewed(keyed, long_ones, "conversation", "left_semi")
+    slice_of = F.struct(F.isnull("turn"), F.floor(F.col("turn") / _TURNS_PER_SLICE))
+    sliced = with_prefix_sum(long, ["conversation"], slice_of, _TURN_ORDER, F.col("tokens"))
+    return [_summed_whole(short), sliced]
+
+
+def _summed_whole(rows: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, _TURN_ORDER))
+    so_far, total = (
+        F.sum("tokens").over(in_order.rowsBetween(Window.unboundedPreceding, end))
+        for end in (Window.currentRow, Window.unboundedFollowing)
+    )
+    return rows.withColumns({"before": so_far - F.col("tokens"), "total": total})
+
+
 def _segments(summed: DataFrame, budget: int, history: int) -> DataFrame:
     """The turns that begin in each segment, after copies of the system turn and the history."""
     length = _BUDGETS_PER_SEGMENT * budget
@@ -123,7 +152,7 @@ def _segments(summed: DataFrame, budget: int, history: int) -> DataFrame:
     )
     return (
         summed.withColumn("segment", F.expr(segments))
-        .groupBy("conversation", "segment")
+        .groupBy("conv_id", "segment")
         .agg(
             F.sort_array(F.collect_list(turn)).alias("turns"),
             F.expr(f"sum(IF({pinned}, tokens, 0)) AS system_tokens"),
@@ -145,7 +174,7 @@ def _spans(segments: DataFrame, budget: int, history: int) -> DataFrame:
     history_start = f"least(s, greatest(s - {history}, {end} - {budget} + system_tokens))"
     shown = f"filter(turns, t -> t.pinned OR t.before >= {history_start} AND t.before < {end})"
     return segments.withColumn("starts", F.expr(starts)).selectExpr(
-        "conversation.conv_id",
+        "conv_id",
         f"inline(transform(starts, (s, i) -> struct(s AS first_token, {shown} AS shown)))",
     )
 

@@ -82,6 +82,19 @@ def test_long_conversation_stays_in_budget_across_slices_and_segments(spark):
         assert 0 < repeated - len(records[0][3]) <= 10
 
 
+def test_short_conversations_are_shuffled_once(spark, sample, capsys):
+    conversation_digests(chat_windows(read_table(spark, sample, "conversations"))).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_long_conversations_with_odd_turns_leave_the_short_ones_alone(spark):
+    filler = [(conv_id, n, "user", "more") for conv_id in (1, None) for n in range(3, 1_500)]
+    windows = chat_windows(turns(spark, ODD_TURNS + filler))
+    assert_round_trip(windows, ODD_TURNS + filler)
+    alone = chat_windows(turns(spark, ODD_TURNS))
+    assert rows(windows.where("conv_id > 1")) == rows(alone.where("conv_id > 1"))
+
+
 def test_escaping_is_reversible_and_leaves_no_control_string(spark):
     draw, parts = random.Random(2), ["<", "\\", "/", "turn>", "text>", "$1"]
     drawn = ["".join(draw.choices(parts, k=8)) for _ in range(3_000)]
