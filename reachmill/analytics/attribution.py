@@ -56,7 +56,8 @@ def attribute(visits: DataFrame, sent: DataFrame, links: DataFrame) -> DataFrame
 
     by_recipients = join_skewed(visits, offers.select(*pair).distinct(), pair, "left_semi")
     arrived = offers.where("NOT rejected").select(*pair, "sent_at", *winner)
-    credited = asof_join(by_recipients, arrived, pair, "clicked_at", "sent_at", RESPONSE_SPAN)
+    probes = materialize(by_recipients)
+    credited = asof_join(probes, arrived, pair, "clicked_at", "sent_at", RESPONSE_SPAN)
     delay = whole_seconds("sent_at", "clicked_at").alias("delay_seconds")
     return credited.select(*pair, "clicked_at", *winner, delay)
 

@@ -4,13 +4,13 @@ A window partitioned by user puts a crawler's whole history on one executor. The
 partition such a key by *slices* of the order too, and give each slice what it needs of the
 others in one of two ways. Where only nearby rows matter, it gets copies of those beyond its
 border. Otherwise it gets a summary of the earlier slices; that takes two more shuffles, so it is
-done for hot keys only.
+done for hot keys only. Successions and as-of joins also cut a burst, a hot slice, into seconds.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reachmill.functions.times import elapsed, interval, interval_sql, slice_number, time_slice
@@ -19,6 +19,7 @@ from reachmill.operators.hot_keys import split_hot
 from reachmill.operators.rows import stack
 
 SLICE_WIDTH = timedelta(hours=6)
+_BURST_WIDTH = timedelta(seconds=1)
 
 
 def running_sum(
@@ -98,15 +99,15 @@ def close_successions(
     """
     at = F.col("_at")
     copies = rows.withColumn("_at", elapsed(time)).select(
-        "*", _slices_between(at, at + interval(gap), SLICE_WIDTH)
+        "*",
+        F.struct("_at", *details).alias("_event"),
+        _slices_between(at, at + interval(gap), SLICE_WIDTH),
     )
-    in_slice = f"OVER ({_window([*as_names(keys), '_slice'], ['_at', *details])})"
-    earlier = [f"lag({name}) {in_slice} AS previous_{name}" for name in details]
     return (
-        copies.selectExpr("*", f"_at - lag(_at) {in_slice} AS _pause", *earlier)
-        .where(f"_pause <= {interval_sql(gap)}")
+        _with_nearest(copies, as_names(keys), [F.col(name) for name in details])
+        .where(f"_at - _nearest._at <= {interval_sql(gap)}")
         .where(F.col("_slice") == slice_number(at, SLICE_WIDTH))
-        .drop("_at", "_slice", "_pause")
+        .selectExpr(*rows.columns, *(f"_nearest.{name} AS previous_{name}" for name in details))
     )
 
 
@@ -134,23 +135,51 @@ def asof_join(
         *keys, elapsed(event_time).alias("_at"), F.struct(event_time, *details).alias("_event")
     ).select("*", _slices_between(*served, width))
     asking = probes.withColumn("_at", elapsed(probe_time))
-
-    # The event to choose is the last one that sorts before the probe.
-    so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(at.desc() if forward else at.asc(), F.desc_nulls_last("_event"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    timeline = stack([asking.withColumn("_slice", slice_number(at, width)), offered])
     in_reach = F.abs(elapsed(f"_nearest.{event_time}") - at) <= span
     return (
-        stack([asking.withColumn("_slice", slice_number(at, width)), offered])
-        .withColumn("_nearest", F.last("_event", ignorenulls=True).over(so_far))
+        _with_nearest(timeline, keys, [F.desc_nulls_last("_event")], latest_first=forward)
         .where("_event IS NULL")
         .withColumn("_nearest", F.when(in_reach, F.col("_nearest")))
         .select(*probes.columns, "_nearest.*")
     )
 
 
+def _with_nearest(
+    rows: DataFrame, keys: list[str], ties: list[Column], latest_first: bool = False
+) -> DataFrame:
+    """Adds ``_nearest``: the last ``_event`` that sorts before the row in its key's ``_slice``.
+
+    Rows sort by ``_at`` and then by ``ties``. Each second of a burst is sorted on its own, and
+    gets the last event of the seconds before it.
+    """
+    partition, at = [*keys, "_slice"], -F.col("_at") if latest_first else F.col("_at")
+    ordinary, burst = split_hot(rows, partition)
+
+    def last_before(name: str, in_order: WindowSpec) -> Column:
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(name, ignorenulls=True).over(earlier)
+
+    def sorted_within(part: DataFrame, *by: str) -> DataFrame:
+        in_order = Window.partitionBy(*by).orderBy(at, *ties)
+        return part.withColumns(
+            {"_nearest": last_before("_event", in_order), "_place": F.row_number().over(in_order)}
+        )
+
+    parts = [sorted_within(ordinary, *partition)]
+    if burst is not None:
+        # As a struct, the second joins even where a key or the time is null.
+        second = F.struct(*partition, slice_number(at, _BURST_WIDTH))
+        seconds = sorted_within(burst.withColumn("_second", second), "_second")
+        last_event = F.expr("max_by(coalesce(_event, _nearest), _place) AS _end")
+        ends = seconds.groupBy(*partition, "_second").agg(last_event)
+        by_second = Window.partitionBy(*partition).orderBy("_second")
+        carried = ends.select("_second", last_before("_end", by_second).alias("_carried"))
+        joined = seconds.join(carried, "_second")
+        parts.append(joined.withColumn("_nearest", F.coalesce("_nearest", "_carried")))
+    return stack(part.select(*rows.columns, "_nearest") for part in parts)
+
+
 def _add_sums(rows: DataFrame, partition: list[str], order: list[str], value: str) -> DataFrame:
     in_order = _window(partition, order)
     through = f"_carried + sum({value}) OVER ({in_order})"

@@ -1,6 +1,7 @@
 """The order-dependent operators against brute force, with one hot key and many small ones."""
 
 import random
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -113,6 +114,37 @@ def test_asof_join(spark, events, reach, forward):
     assert_same_rows(joined.collect(), expected)
 
 
+def make_burst(seed: int) -> list[tuple]:
+    """One key's events, many to a second, in the minute around the border of two slices."""
+    draw, start = random.Random(seed), at("2024-03-09") - timedelta(seconds=30)
+    return [(0, start + timedelta(seconds=draw.randrange(240) / 4), n) for n in range(300)]
+
+
+def test_successions_in_a_burst_are_exact_and_spread_over_tasks(spark, configure):
+    configure("spark.sql.shuffle.partitions", 16)
+    in_order = sorted(make_burst(1))
+    burst = table(spark, "key bigint, time timestamp_ntz, n bigint", make_burst(1))
+    found = ordered.close_successions(burst, "key", "time", ["n"], HALF_HOUR)
+    placed = found.withColumn("task", F.spark_partition_id()).collect()
+    expected = [(*row, before[2]) for before, row in zip(in_order, in_order[1:])]
+    assert_same_rows([row[:-1] for row in placed], expected)
+    assert max(Counter(row.task for row in placed).values()) < len(placed) / 4
+
+
+@pytest.mark.parametrize("forward", [False, True])
+def test_asof_join_in_a_burst_reaches_across_seconds_without_events(spark, forward):
+    few, probes = make_burst(1)[:25], [row[:2] for row in make_burst(2)]
+    expected = []
+    for key, asked in probes:
+        away = [(t - asked if forward else asked - t, t, n) for _, t, n in few]
+        in_reach = [event for event in away if event[0] >= timedelta()]
+        expected.append((key, asked, *min(in_reach, default=(None,) * 3)[1:]))
+    asking = table(spark, "key bigint, asked timestamp_ntz", probes)
+    offered = table(spark, "key bigint, time timestamp_ntz, n bigint", few)
+    joined = ordered.asof_join(asking, offered, "key", "asked", "time", HALF_HOUR, forward)
+    assert_same_rows(joined.collect(), expected)
+
+
 def test_sessions_ignore_copies(events):
     expected, before = [], (None, None)
     for row in sorted(EVENTS):
