@@ -4,7 +4,10 @@ The distinct fingerprints are cut into blocks of bits. Two that differ in at mos
 agree in all but ``radius`` blocks, so they meet in the shard that is named by some choice of the
 other blocks (Manku et al., 2007). Each shard is indexed by BK-trees of bounded size, whose
 children hang under their Hamming distance to the parent. A search follows only the edges that
-the triangle inequality leaves within the radius. No link is lost at any size.
+the triangle inequality leaves within the radius.
+
+A huge family of near copies crowds its shards, and trees prune next to nothing there. Its
+fingerprints are linked through their midpoints instead. No link is lost at any size.
 """
 
 from collections.abc import Iterator
@@ -32,6 +35,9 @@ _MOST_CUTS = 128
 # Trees are broadcast up to this many nodes in all, which take 12 bytes each. Beyond that, each
 # tree is sent only to the tasks that search it.
 _MOST_BROADCAST_NODES = 250_000
+# A shard is crowded beyond this many fingerprints for each midpoint that one fingerprint has.
+_CROWD_PER_MIDPOINT = 16
+_MIDPOINT_ROWS_PER_TASK = 2_000
 
 
 def fingerprint(text: str, shingle_words: int) -> int:
@@ -108,34 +114,26 @@ def near_links(
     radius: int,
     tree_size: int = 256,
     broadcast_nodes: int = _MOST_BROADCAST_NODES,
+    crowd: int | None = None,
 ) -> DataFrame:
     """Edges ``high`` and ``low`` that connect what links within the radius connect.
 
     ``fingerprints`` is a saved table with distinct values in a column ``fingerprint``. Tasks
     reduce the links that they find to stars, so a tight cluster never yields all its pairs.
+
+    Shards of more than ``crowd`` fingerprints, by default about 33,000 at radius 4, are linked
+    through midpoints. That bounds the work per fingerprint, and never changes the components.
     """
     trees = materialize(_shard_trees(fingerprints, radius, tree_size))
-    (nodes,) = trees.selectExpr("coalesce(sum(size(nodes)), 0)").first()
-    # A tree's fingerprints search their own tree and those before it in the same shard.
-    probes = trees.selectExpr(
-        "mask", "bits", "nodes AS probes", "explode(sequence(0, part)) AS part"
-    )
-    searches = probes.join(
-        F.broadcast(trees) if nodes <= broadcast_nodes else trees, ["mask", "bits", "part"]
-    )
-
-    def search(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            groups = _Groups()
-            for probing, *stored in zip(*batch.to_pydict().values()):
-                tree = BKTree(*stored)
-                for probe in probing:
-                    for near in tree.within(probe, radius):
-                        groups.unite(probe, near)
-            yield groups.stars()
-
-    found = searches.select("probes", "nodes", "parents")
-    return map_batches(found, search, "high long, low long")
+    if crowd is None:
+        crowd = _CROWD_PER_MIDPOINT * sum(comb(64, n) for n in range(_half_way(radius) + 1))
+    searched, crowded = (trees.where(f"shard_size {side} {crowd}") for side in ("<=", ">"))
+    nodes, largest = trees.selectExpr("sum(size(nodes))", "max(shard_size)").first()
+    links = _tree_links(searched, radius, broadcast=(nodes or 0) <= broadcast_nodes)
+    if (largest or 0) <= crowd:
+        return links
+    members = crowded.selectExpr("explode(nodes) AS fingerprint").distinct()
+    return links.unionByName(_midpoint_links(materialize(members), radius))
 
 
 def shard_masks(fingerprints: int, radius: int) -> list[int]:
@@ -175,7 +173,7 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int, tree_size: int) -
 
 
 def _shard_trees(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFrame:
-    """The trees of every shard. A crowded shard is dealt into parts of about ``tree_size``."""
+    """The trees of every shard. A large shard is dealt into parts of about ``tree_size``."""
     masks = F.array(*(F.lit(m).cast("long") for m in shard_masks(fingerprints.count(), radius)))
     routed = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
     routed = routed.withColumn("bits", F.expr("fingerprint & mask"))
@@ -183,7 +181,7 @@ def _shard_trees(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFr
     part = F.expr(f"CAST(pmod(xxhash64(fingerprint), ceil(count / {tree_size})) AS int) AS part")
     shards = (
         join_skewed(routed, sizes, ["mask", "bits"])
-        .groupBy("mask", "bits", part)
+        .groupBy("mask", "bits", "count", part)
         .agg(F.expr("sort_array(collect_list(fingerprint)) AS nodes"))
     )
 
@@ -191,8 +189,61 @@ def _shard_trees(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFr
         for batch in batches:
             yield *batch.columns, [BKTree.of(nodes).parents for nodes in batch["nodes"].to_pylist()]
 
-    stored = "mask long, bits long, part int, nodes array<long>, parents array<int>"
-    return map_batches(shards, plant, stored)
+    place = "mask long, bits long, shard_size long, part int"
+    return map_batches(shards, plant, f"{place}, nodes array<long>, parents array<int>")
+
+
+def _tree_links(trees: DataFrame, radius: int, broadcast: bool) -> DataFrame:
+    """A tree's fingerprints search their own tree and those before it in the same shard."""
+    probes = trees.selectExpr(
+        "mask", "bits", "nodes AS probes", "explode(sequence(0, part)) AS part"
+    )
+    searches = probes.join(F.broadcast(trees) if broadcast else trees, ["mask", "bits", "part"])
+
+    def search(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            groups = _Groups()
+            for probing, *stored in zip(*batch.to_pydict().values()):
+                tree = BKTree(*stored)
+                for probe in probing:
+                    for near in tree.within(probe, radius):
+                        groups.unite(probe, near)
+            yield groups.stars()
+
+    found = searches.select("probes", "nodes", "parents")
+    return map_batches(found, search, "high long, low long")
+
+
+def _midpoint_links(fingerprints: DataFrame, radius: int) -> DataFrame:
+    """Two fingerprints are within the radius just if some point lies half way between them.
+
+    Each fingerprint names the points up to half the radius away, 2,081 at radius 4. No point is
+    named by more fingerprints than that, so the work is linear and has no hot key. Those that
+    name a point are tied to one of them that is near enough to it to reach all the others.
+    """
+    tasks = 1 + fingerprints.count() // _MIDPOINT_ROWS_PER_TASK
+    points = fingerprints.repartition(tasks, "fingerprint").selectExpr(
+        "fingerprint", "fingerprint AS point", "64 AS bit"
+    )
+    for _ in range(_half_way(radius)):
+        # Bits are flipped in falling order, so each point comes once; -1 flips no further bit.
+        lower = points.withColumn("bit", F.expr("explode(sequence(-1, greatest(bit - 1, -1)))"))
+        points = lower.withColumn("point", F.expr("point ^ IF(bit < 0, 0, shiftleft(1L, bit))"))
+    near = f"bit_count(fingerprint ^ point) <= {radius // 2}"
+    return (
+        points.groupBy("point")
+        .agg(
+            F.expr(f"min(fingerprint) FILTER (WHERE {near}) AS hub"),
+            F.collect_list("fingerprint").alias("members"),
+        )
+        .selectExpr("hub", "explode(members) AS member")
+        .where("member != hub")
+        .selectExpr("greatest(member, hub) AS high", "least(member, hub) AS low")
+    )
+
+
+def _half_way(radius: int) -> int:
+    return (radius + 1) // 2
 
 
 class _Groups:

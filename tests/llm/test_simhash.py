@@ -51,8 +51,12 @@ def test_one_whole_row_of_each_component_stays(docs, records):
     assert rows(kept, "doc_id") == in_order({(first,) for _, _, first in brute_force(records)})
 
 
-@pytest.mark.parametrize("broadcast_nodes", [0, 10**6])
-def test_chains_and_crowded_shards_lose_no_link(spark, broadcast_nodes):
+@pytest.mark.parametrize(
+    ("radius", "broadcast_nodes", "crowd"),
+    [(4, 0, None), (4, 10**6, None), (4, 10**6, 50), (4, 0, 0), (3, 0, 0)],
+    ids=["shuffled trees", "broadcast trees", "both ways", "midpoints", "odd radius"],
+)
+def test_chains_and_crowded_shards_lose_no_link(spark, radius, broadcast_nodes, crowd):
     draw, values = random.Random(1), [0]
 
     def flipped(value: int, bits: int) -> int:
@@ -62,8 +66,9 @@ def test_chains_and_crowded_shards_lose_no_link(spark, broadcast_nodes):
         values.append(flipped(values[-1], 5 if step % 20 == 19 else 4))
     values = set(values) | {flipped(-1, draw.randint(1, 5)) for _ in range(500)}
     prints = small_table(spark, zip(values), "fingerprint long")
-    links = near_links(prints, radius=4, tree_size=16, broadcast_nodes=broadcast_nodes)
-    expected = [(v, min(group)) for v, group in components(values, 4).items() if len(group) > 1]
+    links = near_links(prints, radius, tree_size=16, broadcast_nodes=broadcast_nodes, crowd=crowd)
+    groups = components(values, radius)
+    expected = [(value, min(group)) for value, group in groups.items() if len(group) > 1]
     assert rows(linked_components(links)) == sorted(expected)
 
 
