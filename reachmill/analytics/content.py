@@ -129,7 +129,8 @@ def content_rank(
 def count_moves(views: DataFrame, items: DataFrame) -> DataFrame:
     """Per pair of different items, how often a user read the second right after the first."""
     timed = without_hot_copies(complete(views, "occurred_at"), "uid")
-    reads = of_known_items(timed, items, has_hot_key(views, ITEM), by=["uid", "occurred_at"])
+    known = of_known_items(timed, items, has_hot_key(views, ITEM), by=["uid", "occurred_at"])
+    reads = materialize(known.select("uid", "occurred_at", *ITEM))
     steps = close_successions(reads, "uid", "occurred_at", ITEM, MOVE_GAP).selectExpr(
         "previous_content_type AS content_type",
         "previous_content_id AS content_id",
