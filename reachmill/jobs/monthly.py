@@ -1,13 +1,11 @@
 """The monthly run: thirteen stages, each saved before the next reads it."""
 
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from threading import Lock
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from reachmill.errors import SettingsError
@@ -15,6 +13,7 @@ from reachmill.jobs.deliverables import hand_over, require_reports
 from reachmill.jobs.outputs import REPORTS, save_stage
 from reachmill.operators.hot_keys import Hot, has_hot_key
 from reachmill.operators.joins import join_skewed
+from reachmill.operators.parallel import side_by_side
 from reachmill.operators.rows import stack
 from reachmill.period import MonthLike
 from reachmill.plans import audience, clicks, links, messages, reports, transactions
@@ -111,10 +110,12 @@ def _click_fact(
     last_clicks: DataFrame,
 ) -> DataFrame:
     listings = transactions.count_listings(transactions.listed(base))
-    hot = has_hot_key(keys, "campaign_id")
+    hot, hot_users = plan.together(
+        lambda: has_hot_key(keys, "campaign_id"), lambda: has_hot_key(best, "uid")
+    )
     owned = join_skewed(keys, listings, ["campaign_id", "transaction_id"], hot=hot, by="temp_id")
     deliveries = owned.join(best.select("temp_id", "status", "uid", "channel"), "temp_id")
-    return clicks.click_fact(campaign_links, deliveries, last_clicks, hot, has_hot_key(best, "uid"))
+    return clicks.click_fact(campaign_links, deliveries, last_clicks, hot, hot_users)
 
 
 def _click_rate_summary(plan: RunPlan, base: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -196,10 +197,7 @@ def monthly_run(
         save_stage(store, stage.name, rows, settings)
 
     for wave in _waves(stages):
-        with ThreadPoolExecutor(len(wave)) as pool:
-            outcomes = [pool.submit(inheritable_thread_target(spark)(run), stage) for stage in wave]
-        for outcome in outcomes:
-            outcome.result()
+        side_by_side(spark, *(partial(run, stage) for stage in wave))
 
     if only_stage is None and to_stage is None:
         require_reports(store, REPORTS)

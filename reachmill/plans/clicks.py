@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reachmill.functions.times import time_of_day, to_local
 from reachmill.operators.hot_keys import Hot
 from reachmill.operators.joins import join_skewed
+from reachmill.operators.parallel import spread
 from reachmill.operators.rows import complete, repeat_rows
 from reachmill.plans.links import links_per_source
 from reachmill.settings import Settings
@@ -66,7 +67,7 @@ def click_fact(
     """
     pairs = campaign_links.select("campaign_id", "shorturl_id").distinct()
     texts = campaign_links.drop("transaction_id")
-    rows = link_clicks(deliveries, pairs, clicks, hot_campaigns, hot_users)
+    rows = link_clicks(spread(deliveries, "temp_id"), pairs, clicks, hot_campaigns, hot_users)
     fact = join_skewed(rows, texts, pairs.columns, hot=hot_campaigns, by="temp_id")
     return repeat_rows(fact, "listings").select(*stage_columns("click_fact"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reachmill.operators.hot_keys import Hot, key_sizes, largest_keys
 from reachmill.operators.joins import join_skewed
+from reachmill.operators.parallel import side_by_side
 from reachmill.operators.rows import first_per_key, repeat_rows
 from reachmill.period import Month, MonthLike
 from reachmill.plans import campaigns, clicks, content, links, messages, reports, transactions
@@ -110,6 +112,10 @@ class MonthPlan:
     def hot_users(self) -> Hot:
         return self.sources.hot_keys("notification_logs", "uid")
 
+    @property
+    def hot_links(self) -> Hot:
+        return self.sources.hot_keys("short_url_visits", "short_url_id")
+
     @cached_property
     def resolve_messages(self) -> DataFrame:
         return self.messages_of(self.listed_transactions)[0]
@@ -188,9 +194,11 @@ class MonthPlan:
     @cached_property
     def report_base(self) -> DataFrame:
         scope = self.reported_campaigns
-        deliveries = self.deliveries_of(self.owned_by(scope))
-        pairs, hot = materialize(self.links_of(scope)), (self.hot_campaigns, self.hot_users)
-        rows = clicks.link_clicks(deliveries, pairs, self.last_clicks_on(pairs), *hot)
+        deliveries, pairs, visits = self._fact_inputs(
+            self.owned_by(scope), lambda: self.links_of(scope)
+        )
+        hot = self.hot_campaigns, self.hot_users
+        rows = clicks.link_clicks(deliveries, pairs, visits, *hot)
         fact = repeat_rows(rows.withColumn("copies", F.expr("copies * listings")), "copies")
         return reports.report_base(scope, fact, self.audience, *hot)
 
@@ -210,17 +218,26 @@ class MonthPlan:
         scope = self.reported_campaigns
         return reports.template_report(scope, self.reported_exposure, self.hot_campaigns)
 
+    def together(self, *steps: Callable[[], object]) -> list:
+        """The results of steps that do not need each other, worked out at the same time."""
+        return side_by_side(self.sources.spark, *steps)
+
     def scope(self, some_campaigns: DataFrame, *columns: str) -> DataFrame:
         """Saves those of the campaigns that have links, with their link counts and ``columns``.
 
         A report consults its campaigns at several points. As a small table they are worked out
-        once, and Spark knows that they are few.
+        once, and Spark knows that they are few. The report's hot keys are looked for meanwhile.
         """
         kept = some_campaigns.select(
             *("campaign_id", "campaign_utmsource", "service_name", "campaign_content_id"),
             *("channel_name", "final_datetime", *columns),
         )
-        return materialize(clicks.with_link_counts(kept, self.distinct_links))
+        saved, *_ = self.together(
+            lambda: materialize(clicks.with_link_counts(kept, self.distinct_links)),
+            lambda: self.hot_campaigns,
+            lambda: self.hot_links,
+        )
+        return saved
 
     def owned_by(self, some_campaigns: DataFrame) -> DataFrame:
         """The transactions that these campaigns own among all campaigns of the window."""
@@ -257,9 +274,8 @@ class MonthPlan:
 
     def fact_of(self, owned: DataFrame) -> DataFrame:
         """The rows of the click fact that stem from these transactions."""
-        linked, hot = materialize(self.campaign_links), (self.hot_campaigns, self.hot_users)
-        deliveries, visits = self.deliveries_of(owned), self.last_clicks_on(linked)
-        return clicks.click_fact(linked, deliveries, visits, *hot)
+        deliveries, linked, visits = self._fact_inputs(owned, lambda: self.campaign_links)
+        return clicks.click_fact(linked, deliveries, visits, self.hot_campaigns, self.hot_users)
 
     def exposure_of(self, scope: DataFrame, owned: DataFrame | None = None) -> DataFrame:
         """What the fact rows of a ``scope`` add up to, per campaign and user.
@@ -284,6 +300,20 @@ class MonthPlan:
         """The message outcomes of these campaigns only."""
         return self._outcomes(self.sent_by(some_campaigns), some_campaigns)
 
+    def _fact_inputs(
+        self, owned: DataFrame, make_links: Callable[[], DataFrame]
+    ) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The deliveries, the saved links and the last clicks on them."""
+
+        def links_and_clicks() -> tuple[DataFrame, DataFrame]:
+            saved = materialize(make_links())
+            return saved, self.last_clicks_on(saved)
+
+        deliveries, (saved_links, visits), _ = self.together(
+            lambda: self.deliveries_of(owned), links_and_clicks, lambda: self.hot_users
+        )
+        return deliveries, saved_links, visits
+
     def _sent(self, owned: DataFrame) -> DataFrame:
         linked = clicks.with_link_counts(self.named_campaigns, self.distinct_links).selectExpr(
             *("campaign_id", "final_datetime AS sent_at", "channel_name", "service_name"),
@@ -313,5 +343,4 @@ class MonthPlan:
         its_links = join_skewed(self.distinct_links, senders, "campaign_utmsource", "left_semi")
         ids = its_links.selectExpr("shorturl_id AS short_url_id")
         visits = self.sources.covering("short_url_visits", ids)
-        hot_links = self.sources.hot_keys("short_url_visits", "short_url_id")
-        return clicks.with_clicked_rows(sent, its_links, visits, hot_links, hot_users)
+        return clicks.with_clicked_rows(sent, its_links, visits, self.hot_links, hot_users)

@@ -1,11 +1,14 @@
 """Properties of the physical plans that decide how jobs behave on a cluster."""
 
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
 from reachmill import MonthPlan, Sources, analytics, jobs
 from reachmill.operators.hot_keys import has_hot_key
 from reachmill.operators.joins import join_skewed
+from reachmill.operators.parallel import side_by_side
 from reachmill.plans import clicks, links
 from tests.support import rows, write_sources
 from tests.test_monthly_rules import campaign, message
@@ -87,6 +90,25 @@ def test_unknown_recipients_and_a_shared_source_give_even_tasks(spark, sample, c
     assert largest_share(clicks.link_clicks(sent, pairs, plan.last_clicks, *hot)) < 1 / 6
 
 
+def test_fact_is_built_by_several_tasks_although_its_inputs_are_small(spark, sample, configure):
+    configure("spark.sql.adaptive.enabled", True)
+    configure("spark.sql.shuffle.partitions", 8)
+    assert largest_share(MonthPlan(spark, sample, "2024-06").click_fact) < 1 / 4
+
+
+def test_independent_steps_run_at_once_and_all_end_before_a_failure_is_raised(spark):
+    both_running, ended = Barrier(2, timeout=30), []
+
+    def count(size: int) -> int:
+        both_running.wait()
+        return spark.range(size).count()
+
+    assert side_by_side(spark, lambda: count(3), lambda: count(5)) == [3, 5]
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: ended.append(spark.range(2).count()))
+    assert ended == [2]
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, sample, explain):
     plan = explain(analytics.top_content_by_speciality(spark, sample))
     assert "row_number(), 10, Partial" in plan
