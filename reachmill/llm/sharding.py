@@ -18,7 +18,7 @@ from reachmill.llm.corpus import doc_id
 from reachmill.llm.prefix_sums import with_prefix_sum
 from reachmill.operators.hot_keys import Hot, has_hot_key
 from reachmill.operators.joins import join_skewed
-from reachmill.sources.workspace import materialize
+from reachmill.sources.workspace import Steps, materialize
 
 log = logging.getLogger(__name__)
 
@@ -82,18 +82,19 @@ def _propagate(
     placed: DataFrame, arcs: DataFrame, capacity: Column, tolerance: float, seed: int
 ) -> DataFrame:
     hubs, little, slow_passes = has_hot_key(arcs, "neighbour"), tolerance * arcs.count() / 2, 0
+    placements, drafts = Steps(), Steps()
     for number in itertools.count(1):
         sizes = placed.groupBy("shard").count()
         rooms = F.broadcast(sizes.select("shard", capacity - F.col("count")).toDF("target", "room"))
-        wishes = materialize(_wishes(placed, arcs, hubs, rooms, _lot(seed, f"pass {number}")))
+        wishes = drafts.save(_wishes(placed, arcs, hubs, rooms, _lot(seed, f"pass {number}")))
         if wishes.isEmpty():
             return placed
-        moves = materialize(_within_quotas(materialize(_unopposed(wishes, arcs, hubs))))
+        moves = drafts.save(_within_quotas(drafts.save(_unopposed(wishes, arcs, hubs))))
         (joined,) = moves.selectExpr("coalesce(sum(gain), 0)").first()
         log.info("pass %d joined %d links", number, joined)
-        moved = placed.join(moves, "doc_id", "left")
         if joined:
-            placed = materialize(moved.selectExpr("doc_id", "coalesce(target, shard) AS shard"))
+            shard = F.coalesce("target", "shard").alias("shard")
+            placed = placements.save(placed.join(moves, "doc_id", "left").select("doc_id", shard))
         slow_passes = slow_passes + 1 if joined < little else 0
         if not joined or slow_passes == 2:
             return placed
