@@ -2,17 +2,20 @@
 
 Texts are first restored (see ``deobfuscation``). The classifier then knows no word list: it
 learns *cues*, whole words and word beginnings that are far commoner in toxic examples, and weighs
-their counts against the text's length in a sparse logistic regression.
+their density in a sparse logistic regression. Density is taken over the whole text and over a
+window that slides along all of it, so chance cues do not add up in a long clean text, and a toxic
+passage is not drowned by its surroundings.
 """
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import ahocorasick
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, Interaction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +26,8 @@ from reachmill.operators.rows import stack
 from reachmill.sources.workspace import materialize
 
 _STEM_LENGTHS = range(3, 9)
-# A cue's occurrences in one text count up to this number.
-_MOST_OCCURRENCES = 4
+# A density is the occurrences in this many characters. A shorter text counts as one window.
+_WINDOW = 1_000
 # The strength of the penalty on the weights, in examples.
 _PENALTY = 0.5
 _EXAMPLES_PER_TASK = 5_000
@@ -35,7 +38,6 @@ class ToxicityModel:
     """A cue is written with the space before it, and a whole word also with the one after it."""
 
     weights: dict[str, float]
-    length_weight: float
     intercept: float
 
 
@@ -56,60 +58,94 @@ def learn_toxicity(
     toxic, clean = examples.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
     cues = _telling_cues(examples, toxic, clean, most_cues) if toxic and clean else []
     if not cues:
-        return ToxicityModel({}, 0.0, -math.inf)
+        return ToxicityModel({}, -math.inf)
     finder = _CueFinder(cues)
-
-    def describe(texts: list[str]) -> Columns:
-        return [list(finder.count(text).elements()) for text in texts], list(map(_length, texts))
-
-    described = map_texts(examples, describe, "cues array<string>, length double")
-    counted = CountVectorizerModel.from_vocabulary(cues, "cues", "counts").transform(described)
-    rows = VectorAssembler(inputCols=["counts", "length"], outputCol="features").transform(counted)
-    # Both classes weigh the same, so the scores do not depend on how far either was sampled.
-    weight = F.when(F.col("toxic") == 1, clean).otherwise(toxic) / (toxic + clean)
-    balanced = rows.withColumn("weight", weight)
-    fitted = LogisticRegression(
-        labelCol="toxic",
-        weightCol="weight",
-        regParam=_PENALTY / (toxic + clean),
-        elasticNetParam=0.7,
-        standardization=False,
-        maxIter=50,
-    ).fit(balanced.coalesce(math.ceil((toxic + clean) / _EXAMPLES_PER_TASK)))
-    *weights, length_weight = fitted.coefficients.toArray().tolist()
-    learned = {cue: weight for cue, weight in zip(cues, weights) if weight}
-    return ToxicityModel(learned, length_weight, fitted.intercept)
+    # Which window is the densest depends on the weights, so whole texts give the first ones.
+    rough, _ = _fit(examples, toxic, clean, cues, lambda t: (finder.find(t)[1], _share(t)))
+    weights, intercept = _fit(
+        examples, toxic, clean, cues, lambda t: (_densest_window(*finder.find(t), rough), 1.0)
+    )
+    learned = {cue: weight for cue, weight in zip(cues, weights.tolist()) if weight}
+    return ToxicityModel(learned, intercept)
 
 
 def score_toxicity(docs: DataFrame, restorer: Restorer, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and a ``score`` from 0 to 1 for every row, repeated or without an id or not.
 
-    The score depends on the whole text and on nothing else. An empty text has no cue and scores
-    like any short clean one.
+    The score depends on the whole text and on nothing else: it is that of the overall density or
+    of the densest window, whichever is higher. An empty text has no cue and scores like any clean
+    one.
     """
-    finder = _CueFinder(model.weights)
+    finder, weights = _CueFinder(list(model.weights)), np.array(list(model.weights.values()))
 
     def score(text: str) -> float:
         restored = restorer.restore(text)
-        evidence = sum(model.weights[cue] * times for cue, times in finder.count(restored).items())
-        log_odds = model.intercept + model.length_weight * _length(restored) + evidence
-        return (1 + math.tanh(log_odds / 2)) / 2
+        starts, found = finder.find(restored)
+        overall = weights[found].sum() * _share(restored)
+        densest = weights[_densest_window(starts, found, weights)].sum()
+        return (1 + math.tanh((model.intercept + max(overall, densest)) / 2)) / 2
 
     texts = docs.select(doc_id(), whole_text())
     return map_texts(texts, lambda batch: [list(map(score, batch))], "score double")
 
 
 class _CueFinder:
-    def __init__(self, cues: Iterable[str]):
+    def __init__(self, cues: list[str]):
         self._automaton = ahocorasick.Automaton()
-        for cue in cues:
-            self._automaton.add_word(cue, cue)
+        for number, cue in enumerate(cues):
+            self._automaton.add_word(cue, (number, len(cue)))
         self._automaton.make_automaton()
 
-    def count(self, restored: str) -> Counter:
+    def find(self, restored: str) -> tuple[np.ndarray, np.ndarray]:
+        """Where each occurrence of a cue starts, in rising order, and the number of its cue."""
         matches = self._automaton.iter(f" {restored} ") if len(self._automaton) else ()
-        found = Counter(cue for _, cue in matches)
-        return Counter({cue: min(times, _MOST_OCCURRENCES) for cue, times in found.items()})
+        found = sorted((end + 1 - length, number) for end, (number, length) in matches)
+        return tuple(np.array(found, np.int64).reshape(-1, 2).T)
+
+
+def _share(restored: str) -> float:
+    """What one occurrence adds to the density of the whole text."""
+    return _WINDOW / max(len(restored), _WINDOW)
+
+
+def _densest_window(starts: np.ndarray, found: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The cues of the window in which they weigh most. A window opens at every occurrence."""
+    if not len(found):
+        return found
+    totals = np.concatenate(([0.0], np.cumsum(weights[found])))
+    firsts, ends = np.searchsorted(starts, starts), np.searchsorted(starts, starts + _WINDOW)
+    densest = np.argmax(totals[ends] - totals[firsts])
+    return found[firsts[densest] : ends[densest]]
+
+
+def _fit(
+    examples: DataFrame,
+    toxic: int,
+    clean: int,
+    cues: list[str],
+    occurrences: Callable[[str], tuple[np.ndarray, float]],
+) -> tuple[np.ndarray, float]:
+    """Weights and intercept. ``occurrences`` gives a text's cue numbers and what each counts."""
+
+    def describe(texts: list[str]) -> Columns:
+        found = list(map(occurrences, texts))
+        return [[cues[n] for n in numbers] for numbers, _ in found], [share for _, share in found]
+
+    described = map_texts(examples, describe, "cues array<string>, share double")
+    counted = CountVectorizerModel.from_vocabulary(cues, "cues", "counts").transform(described)
+    rows = Interaction(inputCols=["counts", "share"], outputCol="features").transform(counted)
+    # Both classes weigh the same, so the scores do not depend on how far either was sampled.
+    weight = F.when(F.col("toxic") == 1, clean).otherwise(toxic) / (toxic + clean)
+    balanced = rows.withColumn("weight", weight)
+    fitted = LogisticRegression(
+        labelCol="toxic",
+        weightCol="weight",
+        regParam=_PENALTY / (toxic + clean),
+        elasticNetParam=0.7,
+        standardization=False,
+        maxIter=50,
+    ).fit(balanced.coalesce(math.ceil((toxic + clean) / _EXAMPLES_PER_TASK)))
+    return fitted.coefficients.toArray(), fitted.intercept
 
 
 def _examples(docs: DataFrame, labels: DataFrame, restorer: Restorer, per_class: int) -> DataFrame:
@@ -150,7 +186,3 @@ def _telling_cues(examples: DataFrame, toxic: int, clean: int, most: int) -> lis
 def _possible_cues(restored: str) -> set[str]:
     words = {f" {word} " for word in set(restored.split())}
     return words.union(word[: length + 1] for length in _STEM_LENGTHS for word in words)
-
-
-def _length(restored: str) -> float:
-    return math.log1p(len(restored) / 2_000)

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reachmill.llm import queries
-from reachmill.llm.corpus import read_table
+from reachmill.llm.corpus import in_fold, read_table
 from reachmill.llm.deobfuscation import CharacterModel, Restorer, lattice, restore_texts, viterbi
 from reachmill.llm.toxicity import learn_toxicity, score_toxicity
 from reachmill.operators.rows import small_table
@@ -46,6 +46,12 @@ def model(spark, restorer):
     return learn_toxicity(documents(spark, texts), labelled, restorer)
 
 
+@pytest.fixture(scope="module")
+def sample_model(spark, sample, restorer):
+    docs, labels = (read_table(spark, sample, name) for name in ("documents", "labels"))
+    return learn_toxicity(docs, labels.where(~in_fold(1, folds=3)), restorer)
+
+
 @pytest.mark.parametrize("context", ["", " ", "st", "zz"])
 def test_probabilities_add_up_to_one(context):
     chars = {*TRAINING, "z"}
@@ -77,6 +83,31 @@ def test_disguised_insults_score_like_plain_ones(spark, restorer, model):
     assert clean < 0.3 and plain > 0.7 and disguised == [plain] * 3
 
 
+@pytest.mark.parametrize("lang", ["de", "en", "es", "fr"])
+def test_long_texts_are_judged_by_density(spark, sample, restorer, sample_model, lang):
+    texts, langs = (column(sample, "documents", name) for name in ("text", "lang"))
+    truth = column(sample, "labels", "toxic")
+
+    def joined(label, length):
+        text = " ".join(texts[n] for n in sorted(truth) if (langs[n], truth[n]) == (lang, label))
+        return " ".join([text] * (length // len(text) + 1))[:length]
+
+    clean, passage = joined(0, 128_000), joined(1, 2_000)
+    mixed = [f"{clean[:at]} {passage} {clean[at:]}" for at in (0, 64_500, len(clean))]
+    docs = documents(spark, enumerate([clean, joined(1, 128_000), *mixed]))
+    low, *high = (score for _, score in rows(score_toxicity(docs, restorer, sample_model)))
+    assert low < 0.7 <= min(high)
+
+
+def test_many_insults_outweigh_a_few_scattered_ones(spark, restorer, model):
+    def text(every):
+        return " ".join(prose(n, 20) + " idiot" * (n % every == 0) for n in range(1_000))
+
+    docs = documents(spark, enumerate([text(every=200), text(every=1)]))
+    scattered, dense = (score for _, score in rows(score_toxicity(docs, restorer, model)))
+    assert scattered < 0.7 < dense
+
+
 def test_every_odd_row_gets_a_clean_score(docs, records, restorer, model):
     scores = score_toxicity(docs, restorer, model).where("score BETWEEN 0 AND 0.3")
     assert rows(scores, "doc_id") == in_order(record[:1] for record in records)
