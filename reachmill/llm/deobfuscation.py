@@ -4,6 +4,9 @@ What was written is taken to be plain text that passed through a channel, which
 for a look-alike, put separators between letters, or repeat a letter. The possible originals of
 each written character form a lattice. Viterbi's algorithm finds the path that is likeliest under
 the channel and a character trigram model of the corpus. Costs are negative natural logarithms.
+
+A text is decoded in two passes, so that what recurs is decoded once: first each word or run of
+spaced characters, and then every gap between the readings, as any of them may split a word.
 """
 
 import math
@@ -46,8 +49,20 @@ _SWAP_COST, _MASK_COST, _SEPARATOR_COST = 1.0, 5.0, 1.0
 _DOUBLING_COST, _STRETCH_COST = 6.0, 4.0
 # Reading a character as a mere boundary: a space, a symbol that ends a word, or any other.
 _SPACE_COST, _CLOSING_COST, _SYMBOL_COST = 6.0, 4.0, 8.0
-
-_SPACED_OUT = re.compile(r"(?<!\S)([\w@$!](?: [\w@$!](?!\w)){2,})")
+# Splitting a word that is not spelled out letter by letter. It is high, so few plain words merge.
+_SPLIT_COST = 8.0
+# Each character of a number, of which the trigram model knows nothing.
+_DIGIT_COST = math.log(10)
+
+# Three or more lone characters, with any white space or punctuation around them. The run does not
+# start inside a word such as "it's" or "st.u.p.i.d", and takes along the rest of its last word.
+_LONE = r"(?:[^\W_]|[@$]|(?<![\w!])!)(?![^\W_]|[@$])"
+_SPACED_OUT = re.compile(
+    rf"(?<![^\W_])(?<![@$!])(?<!\w[-.'’*+|_])({_LONE}(?:[\W_]+?{_LONE}){{2,}}(?:\S*[^\W_])?)"
+)
+_SEPARATOR = re.compile(r"([^\w@$!]+)")
+# The space between two restored words, together with any one-letter words in it.
+_GAP = re.compile(r"( (?:\S )*)")
 # One word between punctuation, without a letter three times in a row. It is taken as written,
 # unless it doubles a letter that the language hardly ever doubles.
 _PLAIN_WORD = re.compile(r"[^\w@$!]*+(?!.*([^\W\d_])\1\1)([^\W\d_]++)[^\w@$]*+")
@@ -83,9 +98,14 @@ class CharacterModel:
 
 def lattice(written: str) -> list[list[Arc]]:
     """For each run of one character, what it may stand for and the channel's cost of that."""
-    runs = [(char, len(list(run))) for char, run in groupby(written)]
+    pieces = _SEPARATOR.split(written)
+    runs = [(char, len(list(run)), piece) for piece in pieces for char, run in groupby(piece)]
+    separators = Counter(pieces[1::2])
+    commonest = max(separators.values(), default=0)
+    # A word of nothing but symbols, such as "@$$", is not closed by the ones it is written in.
+    spelling = "" if any(map(str.isalnum, written)) else "@$"
     steps = []
-    for place, (char, length) in enumerate(runs, 1):
+    for place, (char, length, piece) in enumerate(runs, 1):
         readings = char if char.isalpha() else LOOK_ALIKES.get(char, "")
         swap = 0.0 if char.isalpha() else _MASK_COST if char == "*" else _SWAP_COST
         repeat = _DOUBLING_COST if length == 2 else _STRETCH_COST
@@ -95,8 +115,11 @@ def lattice(written: str) -> list[list[Arc]]:
             for kept in range(1, min(length, 3) + 1)
         ]
         if not char.isalpha():
-            closing = place == len(runs) and not char.isdigit()
-            boundary = _SPACE_COST if char == " " else _CLOSING_COST if closing else _SYMBOL_COST
+            closing = place == len(runs) and not char.isdigit() and char not in spelling
+            boundary = _CLOSING_COST if closing else _SYMBOL_COST
+            if char.isspace():
+                # Spaced words are set apart by a separator unlike that between their letters.
+                boundary = _SPACE_COST if 2 * separators[piece] > commonest else 0.0
             arcs.append((" ", boundary))
             if not char.isdigit() and char not in "@$!":
                 arcs.append(("", _SEPARATOR_COST))
@@ -104,6 +127,11 @@ def lattice(written: str) -> list[list[Arc]]:
     return steps
 
 
+def gap_lattice(words: str) -> list[list[Arc]]:
+    """The lattice of restored words, in which each space is a boundary or splits a word."""
+    return [[(" ", 0.0), ("", _SPLIT_COST)] if char == " " else [(char, 0.0)] for char in words]
+
+
 def viterbi(steps: list[list[Arc]], model: CharacterModel) -> tuple[str, float]:
     """The cheapest reading of a lattice between two word boundaries, and its cost."""
     # A state is the last two characters. Paths are linked lists, so long lattices stay linear.
@@ -146,23 +174,43 @@ class Restorer:
         spans = []
         for place, part in enumerate(_SPACED_OUT.split(text.lower())):
             spans += [part] if place % 2 else part.split()
-        return " ".join(filter(None, map(self._readings.__getitem__, spans)))
+        parts = _GAP.split(" ".join(filter(None, map(self._readings.__getitem__, spans))))
+        # Trigrams reach two letters to either side, so nothing further off bears on a gap.
+        gaps, around = self._gaps, zip(parts[::2], parts[1::2], parts[2::2])
+        parts[1::2] = [gaps[before[-2:], gap, after[:2]] for before, gap, after in around]
+        return "".join(parts)
+
+    @cached_property
+    def _model(self) -> CharacterModel:
+        return CharacterModel(self._trigrams.value)
+
+    @cached_property
+    def _gaps(self) -> Memo:
+        model = self._model
+
+        def read(context: tuple[str, str, str]) -> str:
+            before, _, after = context
+            return viterbi(gap_lattice("".join(context)), model)[0][len(before) : -len(after)]
+
+        return Memo(read, capacity=200_000)
 
     @cached_property
     def _readings(self) -> Memo:
-        model = CharacterModel(self._trigrams.value)
+        model = self._model
         odd_double = re.compile(rf"([ {''.join(model.rarely_doubled())}])\1")
 
         def read(span: str) -> str:
             if (plain := _PLAIN_WORD.fullmatch(span)) and not odd_double.search(span):
                 return plain[2]
-            return viterbi(lattice(span), model)[0] if any(map(str.isalpha, span)) else ""
+            reading, cost = viterbi(lattice(span), model)
+            as_number = _SYMBOL_COST + _DIGIT_COST * len(span)
+            return reading if cost < as_number or any(map(str.isalpha, span)) else ""
 
         return Memo(read, capacity=400_000)
 
 
 def restore_texts(docs: DataFrame, restorer: Restorer) -> DataFrame:
-    """``doc_id`` and the ``restored`` words of every row; a text without letters has none."""
+    """``doc_id`` and the ``restored`` words of every row; an empty or null text has none."""
 
     def restore(texts: list[str]) -> list[list[str]]:
         return [list(map(restorer.restore, texts))]

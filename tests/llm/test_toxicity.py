@@ -7,12 +7,19 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import assume, given, settings
 from hypothesis import strategies as st
 
 from reachmill.llm import queries
 from reachmill.llm.corpus import in_fold, read_table
-from reachmill.llm.deobfuscation import CharacterModel, Restorer, lattice, restore_texts, viterbi
+from reachmill.llm.deobfuscation import (
+    CharacterModel,
+    Restorer,
+    gap_lattice,
+    lattice,
+    restore_texts,
+    viterbi,
+)
 from reachmill.llm.toxicity import learn_toxicity, score_toxicity
 from reachmill.operators.rows import small_table
 from tests.llm.corpora import column, documents, prose
@@ -76,6 +83,40 @@ def test_disguises_are_undone(spark, restorer):
     assert rows(restored) == list(enumerate(DISGUISES.values()))
 
 
+@pytest.mark.parametrize(
+    "written, plain",
+    [
+        *((gap.join("idiot"), "idiot") for gap in ("  ", "\t", "\n", "\r\n", ". ", " - ")),
+        ("i d  i\to t", "idiot"),
+        ("the (i d i o t) was", "the idiot was"),
+        ('a "l o s e r"', "a loser"),
+        ("you,i d i o t!!!", "you idiot"),
+        ("the st up id one", "the stupid one"),
+        ("stu pid and id iot", "stupid and idiot"),
+    ],
+)
+def test_any_spacing_is_undone(restorer, written, plain):
+    assert restorer.restore(written) == plain
+
+
+def test_separate_words_stay_apart(restorer):
+    assert restorer.restore("t h e  i d i o t is a m.o.r.o.n") == "the idiot is a moron"
+    assert restorer.restore("it is as pathetic, he was to") == "it is as pathetic he was to"
+
+
+@settings(deadline=None)
+@given(st.lists(st.sampled_from(["a", "st", "up", "id", "the", "iot", "scu", "m"]), max_size=8))
+def test_gaps_are_decoded_as_in_the_whole_text(restorer, words):
+    text = " ".join(words)
+    assume(not re.search(r"\b\w \w \w\b", text))
+    assert restorer.restore(text) == viterbi(gap_lattice(text), restorer._model)[0]
+
+
+def test_words_of_look_alikes_only_are_decoded(spark):
+    restorer = Restorer(documents(spark, [(1, "the ass ate his toast and a pie " * 50)]))
+    assert restorer.restore("the @$$ 473 his 70457 2024 | 455") == "the ass ate his toast ass"
+
+
 def test_disguised_insults_score_like_plain_ones(spark, restorer, model):
     endings = ["", "idiot moron", "1d10t m0r0n", "i d i o t  m.o.r.o.n", "idiiiiot mooooron"]
     docs = documents(spark, enumerate(f"{prose(500, 40)} {ending}" for ending in endings))
