@@ -13,7 +13,8 @@ from reachmill.operators.rows import small_table
 # Names that the operators use for their own working and result columns.
 CLASHING = (
     "row identity score count fingerprint text_sha256 keep_id shard slot before total slice lot "
-    "start length ids words spans kind n_tokens label tokens"
+    "start length ids words spans kind n_tokens label tokens rank range weight buckets n_words "
+    "quality traits line runs collapsed"
 ).split()
 
 
