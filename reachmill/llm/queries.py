@@ -1,8 +1,8 @@
 """The corpus operators as jobs over a folder of Parquet tables, with their production settings.
 
-The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic), ``benchmark``
-(item_id, text) and ``conversations`` (conv_id, turn, role, text). The jobs on documents report
-on every one, with digests in place of bulky results.
+The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic),
+``benchmark`` (item_id, text) and ``conversations`` (conv_id, turn, role, text). The jobs on
+documents report on every one, with digests in place of bulky results.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +15,10 @@ from reachmill.llm.deobfuscation import Restorer
 from reachmill.llm.exact_copies import exact_copies
 from reachmill.llm.language import identify_language, learn_languages
 from reachmill.llm.packing import pack_documents
+from reachmill.llm.periodic_runs import RunRule, find_periodic_runs
 from reachmill.llm.personal_data import BASE_KINDS, find_personal_data
+from reachmill.llm.quality import learn_quality, score_quality
+from reachmill.llm.resampling import HashedNgrams, draw, importance_weights
 from reachmill.llm.sharding import assign_shards, group_links
 from reachmill.llm.simhash import near_copies
 from reachmill.llm.token_counts import count_tokens
@@ -146,3 +149,34 @@ def personal_data_spans(spark: SparkSession, folder: Folder) -> DataFrame:
         F.sha2(listed(F.filter("spans", lambda s: s.base)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def benchmark_like_sample(spark: SparkSession, folder: Folder, percent: int = 25) -> DataFrame:
+    """Every document's weight and score for resembling the benchmark, and its rank if drawn.
+
+    A quarter of the documents of at least 20 words is drawn, by their words and word pairs.
+    """
+    docs, target = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    weights = importance_weights(docs, target, HashedNgrams(longest=2, buckets=10_000))
+    drawn = draw(weights, percent, min_words=20, seed=7)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def quality_scores(spark: SparkSession, folder: Folder, threshold: float = 0.5) -> DataFrame:
+    """Every document's expected share of good lines. The labels of a third are ``held_out``."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(1, folds=3)
+    model = learn_quality(docs, read_table(spark, folder, "labels").where(~held_out))
+    return score_quality(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+        "n_lines",
+        "n_bad_lines",
+    )
+
+
+def collapsed_repetitions(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Every document's runs of four or more repeats of some words, and its text without them."""
+    docs = read_table(spark, folder, "documents")
+    return find_periodic_runs(docs, RunRule(min_words=6, min_repeats=4))
