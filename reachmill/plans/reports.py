@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reachmill.functions.codes import decode
 from reachmill.functions.rates import percent
 from reachmill.functions.times import lenient_timestamp, month_start, months_apart, within
+from reachmill.operators.bitmaps import with_new_members
 from reachmill.operators.hot_keys import Hot
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.rows import complete
@@ -152,9 +153,10 @@ def _report_date() -> Column:
 
 
 def _engagement(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(
+    reached = with_new_members(rows, keys, "campaign_id", "uid", ["fact_rows", "clicks"])
+    return reached.groupBy(*keys).agg(
         F.expr("sum(fact_rows) AS count_uid"),
-        F.expr("count(DISTINCT uid) AS distinct_uid"),
+        F.expr("sum(new_members) AS distinct_uid"),
         F.expr("sum(clicks) AS count_user_clicked"),
         F.expr("count(DISTINCT campaign_id) AS unique_campaign_id"),
     )
