@@ -1,6 +1,6 @@
 """Choosing, repeating and stacking rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from reachmill.functions import ColumnOrName
 from reachmill.operators import Names, as_names
+from reachmill.operators.ranks import Domain, PackedRank
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -36,13 +37,19 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     return rows.withColumn(times, copies).drop(times)
 
 
-def first_per_key(rows: DataFrame, keys: Names, order: Sequence[str]) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, keys: Names, order: Sequence[str], domains: Mapping[str, Domain] | None = None
+) -> DataFrame:
     """Each key's lowest row by ``order``; the remaining columns settle any tie.
 
-    This is an aggregation, so every task passes on one row per key, however hot the key.
+    This is an aggregation, so every task passes on one row per key, however hot the key. Given
+    the ``domains`` of all columns but the keys, it sorts nothing if they fit into one number.
     """
     keys = as_names(keys)
     compared = [column for column in dict.fromkeys([*order, *rows.columns]) if column not in keys]
+    if domains and (rank := PackedRank.of(compared, domains)):
+        lowest = rows.groupBy(*keys).agg(F.min(rank.pack()).alias("_lowest"))
+        return lowest.select(*keys, *rank.unpack("_lowest", dict(rows.dtypes)))
     lowest = F.expr(f"min(struct({', '.join(compared)})) AS _lowest")
     return rows.groupBy(*keys).agg(lowest).select(*keys, "_lowest.*")
 
