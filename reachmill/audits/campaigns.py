@@ -8,7 +8,7 @@ from reachmill.operators.graphs import connected_components
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.rows import stack
 from reachmill.period import MonthLike
-from reachmill.plans import campaigns, clicks, messages, transactions
+from reachmill.plans import campaigns, clicks, transactions
 from reachmill.plans.month import MonthPlan
 from reachmill.settings import DEFAULTS, Settings
 from reachmill.sources.tables import SourceLike, Sources
@@ -28,8 +28,8 @@ def campaign_drop_reasons(
     in_month = within("final_datetime", *plan.month.bounds)
     covered = plan.window.where(in_month)
     owned = plan.owned_by(covered)
-    stored = messages.stored_messages(plan.sources["notification_temp"], plan.hot_transactions)
-    filled = stored.select("transaction_id").distinct()
+    listed = transactions.listed(covered)
+    filled = plan.messages_of(listed)[0].select("transaction_id").distinct()
 
     def having_messages(listing: DataFrame) -> DataFrame:
         return join_skewed(listing, filled, "transaction_id", "left_semi")
@@ -37,7 +37,6 @@ def campaign_drop_reasons(
     sent = plan.all_campaigns.where(in_month)
     finalised = campaigns.finalised_this_year(plan.month).alias("finalised")
     linked = clicks.with_link_counts(covered, plan.distinct_links)
-    listed = transactions.listed(covered)
     evidence = stack(
         [
             sent.select("campaign_id", finalised),

@@ -18,9 +18,9 @@ from reachmill.operators.paging import page_after_key, page_by_offset
 from reachmill.period import Month, MonthLike
 from reachmill.plans.audience import PROFILE_NAMES, account_types
 from reachmill.sources.database import DatabaseQuery
-from reachmill.sources.parquet_files import write_counted
+from reachmill.sources.parquet_files import clustered, write_counted
 from reachmill.sources.tables import SourceLike, Sources
-from reachmill.sources.workspace import output_folder
+from reachmill.sources.workspace import materialize, output_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -31,20 +31,29 @@ CONTACTS_SCHEMA = "uid bigint, first_name string, last_name string, crmstatus st
 
 
 def land(
-    rows: DataFrame, path: str, schema: str | None = None, transform: BatchFunction | None = None
+    rows: DataFrame,
+    path: str,
+    schema: str | None = None,
+    transform: BatchFunction | None = None,
+    key: str | None = None,
 ) -> tuple[DataFrame, int]:
     """Replaces the Parquet table at ``path``; returns the landed rows and their number.
 
     ``schema`` declares the table, and defaults to that of ``rows``. ``transform`` may be any
     function from one pandas batch to another. It runs on the executors, and sees Arrow-backed
     columns, so a null in a batch does not turn its integers into floats.
+
+    With a ``key``, the files are clustered by that column, so that reading some keys later skips
+    most of them. The source is still read once, and ``transform`` still sees each row once.
     """
     declared = rows.schema if schema is None else StructType.fromDDL(schema)
     if transform is None:
         rows = rows.select([F.col(field.name).cast(field.dataType) for field in declared])
     else:
         rows = rows.mapInArrow(_per_batch(transform, to_arrow_schema(declared)), declared)
-    count = write_counted(rows, path)["rows"]
+    with scratch_scope():
+        laid_out = rows if key is None else clustered(materialize(rows), key)
+        count = write_counted(laid_out, path)["rows"]
     log.info("landed %d rows in %s", count, path)
     return rows.sparkSession.read.schema(declared).parquet(path), count
 
@@ -52,7 +61,7 @@ def land(
 def database_extract(
     spark: SparkSession, source: SourceLike | DatabaseQuery, out: str | None = None
 ) -> DataFrame:
-    """Lands the type of every account in ``<out>/account_types``.
+    """Lands the type of every account in ``<out>/account_types``, clustered by ``uid``.
 
     The source is the account and lookup tables, in files or databases, or else one database
     query that joins them there and returns ``uid`` and ``usertype``.
@@ -62,7 +71,8 @@ def database_extract(
     else:
         sources = Sources.of(spark, source)
         rows = account_types(sources["user_master"], sources["lookups"])
-    return land(rows, f"{output_folder(spark, out)}/account_types", ACCOUNT_TYPES_SCHEMA)[0]
+    path = f"{output_folder(spark, out)}/account_types"
+    return land(rows, path, ACCOUNT_TYPES_SCHEMA, key="uid")[0]
 
 
 def ingest_with_transform(
@@ -71,15 +81,18 @@ def ingest_with_transform(
     out: str | None = None,
     transform: BatchFunction | None = None,
     schema: str = CONTACTS_SCHEMA,
+    key: str | None = None,
 ) -> DataFrame:
     """Copies the user profiles to ``<out>/contacts`` through a function of pandas batches.
 
-    Without one, names are stripped of outer white space and the CRM status is decoded.
+    Without one, names are stripped of outer white space and the CRM status is decoded. The files
+    are clustered by ``key``, or else by the first column of the ``schema``.
     """
     users = Sources.of(spark, source)["user_data_index"].where("uid > 0")
     if transform is None:
         users, transform = users.select("uid", "first_name", "last_name", "crmstatus"), _tidier()
-    return land(users, f"{output_folder(spark, out)}/contacts", schema, transform)[0]
+    key = key or StructType.fromDDL(schema).names[0]
+    return land(users, f"{output_folder(spark, out)}/contacts", schema, transform, key)[0]
 
 
 def shortlinks_page_by_offset(

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from reachmill.errors import SettingsError
 from reachmill.jobs.deliverables import hand_over, require_reports
 from reachmill.jobs.outputs import REPORTS, save_stage
-from reachmill.operators.hot_keys import Hot, has_hot_key
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.parallel import side_by_side
+from reachmill.operators.profiles import Profiled, Watch
 from reachmill.operators.rows import stack
 from reachmill.period import MonthLike
 from reachmill.plans import audience, clicks, links, messages, reports, transactions
@@ -21,7 +21,7 @@ from reachmill.plans.month import MonthPlan
 from reachmill.settings import DEFAULTS, Settings
 from reachmill.sources.stage_store import StageStore
 from reachmill.sources.tables import SourceLike
-from reachmill.sources.workspace import materialize
+from reachmill.sources.workspace import materialize, profiled
 
 
 class RunPlan(MonthPlan):
@@ -39,13 +39,9 @@ class RunPlan(MonthPlan):
         self.store = StageStore(spark, out, self.month)
 
     @cached_property
-    def saved_exposure(self) -> DataFrame:
+    def saved_exposure(self) -> Profiled:
         sent = reports.sent_in(self.store.fact_of_month(), self.month, self.settings)
-        return materialize(reports.exposure_of_fact(sent))
-
-    @cached_property
-    def hot_in_exposure(self) -> Hot:
-        return has_hot_key(self.saved_exposure, "campaign_id")
+        return profiled(reports.exposure_of_fact(sent), Watch(keys=["campaign_id"]))
 
     @cached_property
     def saved_reported(self) -> DataFrame:
@@ -75,63 +71,74 @@ class Stage:
         return self.takes + self.shares
 
 
-def _campaign_links(plan: RunPlan, base: DataFrame) -> DataFrame:
-    return links.campaign_links(base, plan.real_links, links.hot_sources(base, plan.real_links))
+def _campaign_links(plan: RunPlan, base: Profiled) -> DataFrame:
+    return links.paired(base, profiled(plan.real_links, links.SOURCES))
 
 
-def _resolve_messages(plan: RunPlan, base: DataFrame) -> DataFrame:
+def _resolve_messages(plan: RunPlan, base: Profiled) -> DataFrame:
     if plan.settings.strict_transaction_lists:
-        transactions.require_well_formed(base)
-    return plan.messages_of(transactions.listed(base))[0]
+        transactions.require_well_formed(base.rows)
+    return plan.messages_of(transactions.listed(base.rows))[0]
 
 
-def _delivery_log(plan: RunPlan, resolved: DataFrame) -> DataFrame:
-    return messages.delivery_log(resolved, materialize(plan.receipts_of(resolved)))
+def _delivery_log(plan: RunPlan, resolved: Profiled) -> DataFrame:
+    return plan.log_of(resolved.rows, resolved)
 
 
-def _last_clicks(plan: RunPlan, campaign_links: DataFrame) -> DataFrame:
+def _last_clicks(plan: RunPlan, campaign_links: Profiled) -> DataFrame:
     return plan.last_clicks_on(campaign_links)
 
 
-def _message_keys(plan: RunPlan, resolved: DataFrame) -> DataFrame:
-    return messages.message_keys(resolved)
+def _message_keys(plan: RunPlan, resolved: Profiled) -> DataFrame:
+    return messages.message_keys(resolved.rows)
 
 
-def _best_delivery(plan: RunPlan, log: DataFrame) -> DataFrame:
-    return messages.best_delivery(log, plan.settings)
+def _best_delivery(plan: RunPlan, resolved: Profiled, log: Profiled) -> DataFrame:
+    best = messages.best_of_log(log.rows, plan.settings, log.domains)
+    return messages.best_delivery(resolved.rows, best)
+
+
+def delivered(keys: Profiled, best: Profiled) -> DataFrame:
+    """Each message key with its best receipt. The keys travel to the buckets of the receipts.
+
+    A bucket cannot be split, so if one message id is hot the join is salted instead.
+    """
+    receipts, hot = best.rows.select("temp_id", "status", "uid", "channel"), keys.hot("temp_id")
+    if hot is None:
+        return keys.rows.join(receipts, "temp_id")
+    return join_skewed(keys.rows, receipts, "temp_id", hot=hot)
 
 
 def _click_fact(
     plan: RunPlan,
-    base: DataFrame,
-    campaign_links: DataFrame,
-    keys: DataFrame,
-    best: DataFrame,
-    last_clicks: DataFrame,
+    base: Profiled,
+    campaign_links: Profiled,
+    keys: Profiled,
+    best: Profiled,
+    last_clicks: Profiled,
 ) -> DataFrame:
-    listings = transactions.count_listings(transactions.listed(base))
-    hot, hot_users = plan.together(
-        lambda: has_hot_key(keys, "campaign_id"), lambda: has_hot_key(best, "uid")
-    )
-    owned = join_skewed(keys, listings, ["campaign_id", "transaction_id"], hot=hot, by="temp_id")
-    deliveries = owned.join(best.select("temp_id", "status", "uid", "channel"), "temp_id")
-    return clicks.click_fact(campaign_links, deliveries, last_clicks, hot, hot_users)
+    listings = transactions.count_listings(transactions.listed(base.rows))
+    listed, hot = ["campaign_id", "transaction_id"], keys.hot("campaign_id")
+    sent = join_skewed(delivered(keys, best), listings, listed, hot=hot, by="temp_id")
+    return clicks.click_fact(campaign_links.rows, sent, last_clicks.rows, hot, best.hot("uid"))
 
 
-def _click_rate_summary(plan: RunPlan, base: DataFrame, profiles: DataFrame) -> DataFrame:
+def _click_rate_summary(plan: RunPlan, base: Profiled, profiles: Profiled) -> DataFrame:
     accounts = audience.account_types(plan.sources["user_master"], plan.sources["lookups"])
-    users = audience.audience(profiles.withColumnRenamed("user_master_id", "uid"), accounts)
-    covered = reports.sent_in(base, plan.month, plan.settings)
-    return reports.click_rate_summary(covered, plan.saved_exposure, users, plan.settings)
+    users = audience.audience(profiles.rows.withColumnRenamed("user_master_id", "uid"), accounts)
+    covered = reports.sent_in(base.rows, plan.month, plan.settings)
+    return reports.click_rate_summary(covered, plan.saved_exposure.rows, users, plan.settings)
 
 
-def _age_report(plan: RunPlan, profiles: DataFrame) -> DataFrame:
-    users = profiles.withColumnRenamed("user_master_id", "uid")
-    return reports.age_report(plan.saved_reported, plan.saved_exposure, users, plan.hot_in_exposure)
+def _age_report(plan: RunPlan, profiles: Profiled) -> DataFrame:
+    users, exposure = profiles.rows.withColumnRenamed("user_master_id", "uid"), plan.saved_exposure
+    hot = exposure.hot("campaign_id")
+    return reports.age_report(plan.saved_reported, exposure.rows, users, hot)
 
 
 def _template_report(plan: RunPlan) -> DataFrame:
-    return reports.template_report(plan.saved_reported, plan.saved_exposure, plan.hot_in_exposure)
+    exposure = plan.saved_exposure
+    return reports.template_report(plan.saved_reported, exposure.rows, exposure.hot("campaign_id"))
 
 
 _BEHIND_REPORTS = ("campaign_base", "click_fact", "content_catalog")
@@ -145,7 +152,7 @@ STAGES = (
     Stage("user_profiles", lambda plan: plan.user_profiles),
     Stage("last_clicks", _last_clicks, ("campaign_links",)),
     Stage("message_keys", _message_keys, ("resolve_messages",)),
-    Stage("best_delivery", _best_delivery, ("delivery_log",)),
+    Stage("best_delivery", _best_delivery, ("resolve_messages", "delivery_log")),
     Stage(
         "click_fact",
         _click_fact,
@@ -193,7 +200,7 @@ def monthly_run(
 
     def run(stage: Stage) -> None:
         with sharing if stage.shares else nullcontext():
-            rows = stage.build(plan, *map(store.read, stage.takes))
+            rows = stage.build(plan, *map(store.profiled, stage.takes))
         save_stage(store, stage.name, rows, settings)
 
     for wave in _waves(stages):

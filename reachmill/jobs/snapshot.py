@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reachmill.errors import SettingsError
 from reachmill.jobs.extracts import land
+from reachmill.operators.narrowing import Keys
 from reachmill.operators.rows import small_table
 from reachmill.period import Month, MonthLike
 from reachmill.plans.month import MonthPlan
@@ -26,7 +27,8 @@ def source_snapshot(
 
     A run that takes that folder as its sources gives the same results, asks each database only
     once, and can be repeated after the live tables have moved on. Of messages, receipts and
-    visits, only those that the month's campaigns lead to are copied.
+    visits, only those that the month's campaigns lead to are copied, and they are clustered by the
+    key that reports look them up by.
     """
     live, month = Sources.of(spark, source), Month.parse(month)
     folder = f"{output_folder(spark, out)}/{month}/sources"
@@ -36,8 +38,9 @@ def source_snapshot(
     counts = []
 
     def copy(name: str, keys: DataFrame | None = None) -> DataFrame:
-        wanted = live[name] if keys is None else live.matching(name, materialize(keys))
-        rows, count = land(wanted, f"{folder}/{name}.parquet")
+        wanted = live[name] if keys is None else live.matching(name, Keys(materialize(keys)))
+        key = None if keys is None else keys.columns[0]
+        rows, count = land(wanted, f"{folder}/{name}.parquet", key=key)
         counts.append((name, count))
         return rows
 

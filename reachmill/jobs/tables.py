@@ -233,7 +233,7 @@ def content_reach(
     """The exact distinct readers and the views of each catalog item, over all time."""
     sources = Sources.of(spark, source)
     items = _catalog_keys(sources, settings)
-    return content.with_reach(items, sources["user_activities"], settings.content_types)
+    return content.with_reach(items, content.reach_of(sources, settings.content_types))
 
 
 def catalog_new_content_type(

@@ -3,7 +3,9 @@
 What is found here only chooses how a key is processed. It never changes a result.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmill.functions import ColumnOrName
@@ -28,25 +30,23 @@ _SAMPLED_PER_HOT_KEY = 100
 def has_hot_key(rows: DataFrame, keys: Names) -> Hot:
     """The hot keys to salt in a join.
 
-    The search is one more pass over ``rows``, so they should be a table or a filter of one.
+    The search is one more pass over ``rows``, so they should be a table or a filter of one. A table
+    that is about to be saved needs no search; see ``profiles``.
     """
-    return largest_keys(key_sizes(rows, keys), keys)
-
-
-def key_sizes(rows: DataFrame, keys: Names) -> DataFrame:
-    """The keys of a sample, with their estimated number of ``rows`` in the whole table."""
-    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / _hot_key_rows(rows))
-    sample = rows.select(*as_names(keys)).sample(fraction, seed=0)
-    return sample.groupBy(*as_names(keys)).agg((F.count("*") / fraction).alias("rows"))
+    keys, enough = as_names(keys), _hot_key_rows(rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / enough)
+    sample = rows.select(*keys).sample(fraction, seed=0)
+    sizes = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("rows"))
+    largest = sizes.where(F.col("rows") >= enough).orderBy(F.desc("rows"), *keys)
+    found = largest.selectExpr(_digest(keys), "rows").take(_MOST_HOT_KEYS)
+    return hot_among(rows.sparkSession, dict(found), keys)
 
 
-def largest_keys(sizes: DataFrame, keys: Names) -> Hot:
-    """The hot ones among distinct keys that have a number of ``rows``; the lowest win a tie."""
-    keys = as_names(keys)
-    hot = sizes.where(F.col("rows") >= _hot_key_rows(sizes)).orderBy(F.desc("rows"), *keys)
-    digest = f"xxhash64({', '.join(keys)})"
-    found = [f"{value}L" for (value,) in hot.selectExpr(digest).take(_MOST_HOT_KEYS)]
-    return F.expr(f"{digest} IN ({', '.join(found)})") if found else None
+def hot_among(spark: SparkSession, sizes: Mapping[int, float], keys: Names) -> Hot:
+    """The hot ones of some keys, given the rows of each under its ``xxhash64``."""
+    enough = _hot_key_rows(spark)
+    found = [f"{digest}L" for digest, rows in sizes.items() if rows >= enough]
+    return F.expr(f"{_digest(keys)} IN ({', '.join(found)})") if found else None
 
 
 def salt(hot: Hot, *by: ColumnOrName) -> Column:
@@ -71,5 +71,9 @@ def without_hot_copies(rows: DataFrame, keys: Names) -> DataFrame:
     return ordinary if hot is None else ordinary.unionByName(hot.distinct())
 
 
-def _hot_key_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+def _digest(keys: Names) -> str:
+    return f"xxhash64({', '.join(as_names(keys))})"
+
+
+def _hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))

@@ -4,7 +4,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from reachmill.operators import Names, as_names
 from reachmill.operators.hot_keys import SALTS, Hot, salt
@@ -40,18 +39,10 @@ def join_skewed(
     return detached(detached(many).join(detached(few), on, how))
 
 
-def restrict(rows: DataFrame, keys: DataFrame, hot: Hot = None) -> DataFrame:
-    """The rows that match one of ``keys``, a saved table of distinct values of some columns.
-
-    The range of an integer first column goes into the scan. Ids rise with time, so files and row
-    groups of other periods are skipped unread. As the keys are saved, Spark knows their size, and
-    shuffles no rows at all if they are few.
-    """
-    first = keys.schema[0]
-    if isinstance(first.dataType, IntegralType):
-        low, high = keys.agg(F.min(first.name), F.max(first.name)).first()
-        rows = rows.where(F.col(first.name).between(low, high))
-    return join_skewed(rows, keys, keys.columns, "left_semi", hot).select(*rows.columns)
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within the session's broadcast limit."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
 def lookup_names(lookups: DataFrame, kind: str, id_column: str, name_column: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Runs independent steps that each start Spark jobs, and returns their results in order.
 
-    The jobs keep the caller's group and tags. All steps end before the first failure is raised.
+    The steps keep the caller's context, and their jobs its group and tags. All steps end before
+    the first failure is raised.
     """
+    inheriting = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        outcomes = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        outcomes = [pool.submit(copy_context().run, step) for step in inheriting]
     return [outcome.result() for outcome in outcomes]
 
 

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from reachmill.functions.times import time_of_day, to_local
 from reachmill.operators.hot_keys import Hot
 from reachmill.operators.joins import join_skewed
-from reachmill.operators.parallel import spread
 from reachmill.operators.rows import complete, repeat_rows
 from reachmill.plans.links import links_per_source
 from reachmill.settings import Settings
 from reachmill.sources.schemas import stage_columns
+from reachmill.sources.summaries import Measure, Summary
+
+# Each user's last visit to each link. It is all that the monthly run needs of the visits.
+LAST_VISITS = Summary(["short_url_id", "uid"], {"last_visit": Measure("MAX", "visited_at")})
 
 
 def user_visits(visits: DataFrame) -> DataFrame:
@@ -23,16 +26,14 @@ def user_visits(visits: DataFrame) -> DataFrame:
     return known.select("short_url_id", "uid", "visited_at").distinct()
 
 
-def latest_visits(visits: DataFrame, settings: Settings) -> DataFrame:
-    """Each user's last visit to each link, as local date and time."""
-    latest = visits.groupBy("short_url_id", "uid").agg(
-        to_local(F.max("visited_at"), settings.utc_offset_minutes).alias("clicked_at")
-    )
-    return latest.select(
+def last_clicks(last_visits: DataFrame, settings: Settings) -> DataFrame:
+    """The last visits as local date and time."""
+    clicked_at = to_local("last_visit", settings.utc_offset_minutes)
+    return last_visits.select(
         "short_url_id",
         "uid",
-        F.to_date("clicked_at").alias("click_date"),
-        time_of_day("clicked_at").alias("click_time"),
+        F.to_date(clicked_at).alias("click_date"),
+        time_of_day(clicked_at).alias("click_time"),
     )
 
 
@@ -67,7 +68,7 @@ def click_fact(
     """
     pairs = campaign_links.select("campaign_id", "shorturl_id").distinct()
     texts = campaign_links.drop("transaction_id")
-    rows = link_clicks(spread(deliveries, "temp_id"), pairs, clicks, hot_campaigns, hot_users)
+    rows = link_clicks(deliveries, pairs, clicks, hot_campaigns, hot_users)
     fact = join_skewed(rows, texts, pairs.columns, hot=hot_campaigns, by="temp_id")
     return repeat_rows(fact, "listings").select(*stage_columns("click_fact"))
 
@@ -77,26 +78,19 @@ def with_link_counts(campaigns: DataFrame, links: DataFrame) -> DataFrame:
     return join_skewed(campaigns, links_per_source(links), "campaign_utmsource")
 
 
-def with_clicked_rows(
-    messages: DataFrame,
-    links: DataFrame,
-    visits: DataFrame,
-    hot_links: Hot = None,
-    hot_users: Hot = None,
-) -> DataFrame:
-    """Adds ``clicked_rows``: how many link rows of the message's UTM source its user visited.
+def clicked_rows(links: DataFrame, last_visits: DataFrame, hot_links: Hot = None) -> DataFrame:
+    """Per user and UTM source, the ``clicked_rows``: how many of its link rows the user visited.
 
     Together with ``link_rows``, that is all that sums over the click fact need. It is counted
     per source, so neither messages nor campaigns are ever multiplied by links.
     """
-    visited = complete(visits, "short_url_id", "uid", "visited_at")
-    visitors = visited.select("short_url_id", "uid")
+    visitors = complete(last_visits, "uid", "last_visit").select("short_url_id", "uid")
     sources = links.withColumnRenamed("shorturl_id", "short_url_id")
-    clicked = (
-        join_skewed(visitors, sources, "short_url_id", hot=hot_links, by="uid")
-        .distinct()
-        .groupBy("uid", "campaign_utmsource")
-        .agg(F.expr("sum(copies) AS clicked_rows"))
-    )
+    visited = join_skewed(visitors, sources, "short_url_id", hot=hot_links, by="uid")
+    return visited.groupBy("uid", "campaign_utmsource").agg(F.expr("sum(copies) AS clicked_rows"))
+
+
+def with_clicked_rows(messages: DataFrame, clicked: DataFrame, hot_users: Hot = None) -> DataFrame:
+    """Adds the ``clicked_rows`` of each message's user and UTM source, 0 if there are none."""
     counted = join_skewed(messages, clicked, ["uid", "campaign_utmsource"], "left", hot_users)
     return counted.withColumn("clicked_rows", F.expr("coalesce(clicked_rows, 0)"))

@@ -15,8 +15,11 @@ from reachmill.functions.times import timestamp_text
 from reachmill.operators import Names
 from reachmill.operators.hot_keys import Hot, has_hot_key
 from reachmill.operators.joins import join_skewed, lookup_names
+from reachmill.operators.narrowing import Keys
 from reachmill.operators.rows import complete
 from reachmill.sources.schemas import stage_columns
+from reachmill.sources.summaries import Measure, Summary
+from reachmill.sources.tables import Sources
 
 ITEM = ["content_type", "content_id"]
 
@@ -24,6 +27,11 @@ PRIMARY_TAG, SECONDARY_TAG = 1, 2
 LIST_SEPARATOR = ", "
 DESCRIPTION_LENGTH = 200
 
+_REACH = {
+    "reach": Measure("COUNT", "user_data_id", distinct=True),
+    "popularity": Measure("COUNT", "*"),
+}
+
 Types = Sequence[ContentType]
 
 
@@ -124,23 +132,39 @@ def with_tags(items: DataFrame, terms: DataFrame, lookups: DataFrame) -> DataFra
     return items.join(lists, ITEM, "left")
 
 
-def with_reach(items: DataFrame, activities: DataFrame, types: Types) -> DataFrame:
-    """Adds each item's exact distinct readers, ``reach``, and views, ``popularity``."""
-    counts = (
-        page_views(activities, types)
-        .groupBy(*ITEM)
-        .agg(F.expr("count(DISTINCT uid) AS reach"), F.expr("count(*) AS popularity"))
+def reach_of(sources: Sources, types: Types) -> DataFrame:
+    """Per viewed content page, its exact distinct readers, ``reach``, and views, ``popularity``.
+
+    An event store counts them itself, for the ids that the items have, and sends no view.
+    """
+    codes = {entry.activity_type: entry.code for entry in types}
+    summary = Summary(
+        ["activity_page_id", "activity_service_type_id"],
+        _REACH,
+        f"user_data_id <> 0 AND activity_service_type_id IN ({', '.join(map(str, codes))})",
     )
-    return items.join(counts, ITEM, "left").fillna({"reach": 0, "popularity": 0})
+    pages = None
+    if sources.in_database("user_activities"):
+        pages = Keys(sources["content_items"].selectExpr("content_id AS activity_page_id"))
+    return sources.summarised("user_activities", summary, pages).select(
+        translate("activity_service_type_id", codes).cast("bigint").alias("content_type"),
+        F.expr("activity_page_id AS content_id"),
+        *_REACH,
+    )
+
+
+def with_reach(items: DataFrame, reach: DataFrame) -> DataFrame:
+    """Adds each item's ``reach`` and ``popularity``, which are 0 without views."""
+    return items.join(reach, ITEM, "left").fillna(0, list(_REACH))
 
 
 def catalog(
-    items: DataFrame, terms: DataFrame, activities: DataFrame, lookups: DataFrame, types: Types
+    items: DataFrame, terms: DataFrame, lookups: DataFrame, reach: DataFrame, types: Types
 ) -> DataFrame:
     """One row per item of the given types, ready to be shown."""
     described = _describe(catalog_items(items, types), lookups, types)
     tagged = with_tags(with_specialities(described, terms, lookups, types), terms, lookups)
-    rows = with_reach(tagged, activities, types).select(*stage_columns("content_catalog"))
+    rows = with_reach(tagged, reach).select(*stage_columns("content_catalog"))
     return rows.fillna(NOT_FOUND)
 
 

@@ -5,17 +5,20 @@ from pyspark.sql import functions as F
 
 from reachmill.functions.text import remove_suffix
 from reachmill.functions.times import midnight
-from reachmill.operators.hot_keys import Hot, largest_keys
+from reachmill.operators.hot_keys import Hot, hot_among
 from reachmill.operators.joins import join_skewed
+from reachmill.operators.profiles import Profiled, Watch
 from reachmill.operators.rows import complete
 from reachmill.period import Month
 from reachmill.settings import Settings
-from reachmill.sources.schemas import stage_columns
 
 # LIKE patterns for the links of self-tests and A/B tests, and the suffix of a released link.
 TEST_PATTERNS = ("%_self", "%_ab")
 RELEASE_SUFFIX = "_final"
 
+SOURCE = "campaign_utmsource"
+SOURCES = Watch(keys=[SOURCE])
+
 
 def real_links(
     dictionary: DataFrame, short_urls: DataFrame, month: Month, settings: Settings
@@ -33,17 +36,15 @@ def real_links(
     return join_skewed(entries, urls, "url_key")
 
 
-def hot_sources(campaigns: DataFrame, links: DataFrame) -> Hot:
-    """The UTM sources whose campaigns times links are many, although neither need be."""
-    left, right = (rows.groupBy("campaign_utmsource").count() for rows in (campaigns, links))
-    pairs = left.join(right.withColumnRenamed("count", "links"), "campaign_utmsource")
-    return largest_keys(pairs.withColumn("rows", F.expr("count * links")), "campaign_utmsource")
-
+def paired(campaigns: Profiled, links: Profiled) -> DataFrame:
+    """One row per campaign and link of its source; campaigns without a link drop out.
 
-def campaign_links(campaign_base: DataFrame, links: DataFrame, hot: Hot = None) -> DataFrame:
-    """One row per campaign and link of its source; campaigns without a link drop out."""
-    linked = join_skewed(campaign_base, links, "campaign_utmsource", hot=hot, by="campaign_id")
-    return linked.select(*stage_columns("campaign_links"))
+    A source is hot if its campaigns times its links are many, although neither need be.
+    """
+    left, right = campaigns.sizes(SOURCE), links.sizes(SOURCE)
+    pairs = {source: left.get(source, 1) * right.get(source, 1) for source in left | right}
+    hot = hot_among(campaigns.rows.sparkSession, pairs, SOURCE)
+    return join_skewed(campaigns.rows, links.rows, SOURCE, hot=hot, by="campaign_id")
 
 
 def distinct_links(links: DataFrame) -> DataFrame:

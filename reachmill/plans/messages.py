@@ -3,6 +3,8 @@
 Both are kept in two stores. A message's ``id`` is called ``temp_id`` everywhere else.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,12 +13,13 @@ from reachmill.functions.codes import (
     DELIVERY_STATUSES,
     REJECTED,
     SEEN,
+    STATUS_PRIORITY,
     decode,
     status_priority,
 )
-from reachmill.operators import Names
-from reachmill.operators.hot_keys import Hot, has_hot_key
+from reachmill.operators.hot_keys import Hot
 from reachmill.operators.joins import join_skewed
+from reachmill.operators.ranks import Domain
 from reachmill.operators.rows import complete, first_per_key
 from reachmill.operators.tiers import FALLBACK, PRIMARY, prefer_primary
 from reachmill.settings import Settings
@@ -31,6 +34,10 @@ _RECEIPT = ("temp_id", "status", "uid", "channel", "store")
 _FALLBACK_PENALTY = 100
 _INCOMPLETE_PENALTY = 10
 
+# The order of a message's receipts, best first.
+RANKING = ("standing", "uid", "channel", "status")
+Domains = Mapping[str, Domain] | None
+
 
 def stored_messages(message_rows: DataFrame, hot_transactions: Hot = None) -> DataFrame:
     """The dated messages of every transaction.
@@ -49,14 +56,13 @@ def of_transactions(
     return join_skewed(message_rows, transactions, "transaction_id", hot=hot_transactions, by="id")
 
 
-def delivery_log(messages: DataFrame, logs: DataFrame) -> DataFrame:
+def delivery_log(messages: DataFrame, logs: DataFrame, hot: Hot = None) -> DataFrame:
     """One row per message row and complete receipt.
 
     The fallback store speaks only for messages of which the primary has no row at all, so an
     incomplete primary row hides it too. ``logs`` is read several times, so it should be narrowed
     to the messages and saved.
     """
-    hot = has_hot_key(logs, "temp_id")
     chosen = prefer_primary(complete(logs, "temp_id").select(*_RECEIPT), "temp_id", hot=hot)
     receipts = complete(chosen, "status", "uid", "channel")
     keyed = messages.drop("store").withColumn("temp_id", F.col("id"))
@@ -72,13 +78,23 @@ def message_keys(messages: DataFrame) -> DataFrame:
     )
 
 
-def best_delivery(log: DataFrame, settings: Settings) -> DataFrame:
-    """The row of the delivery log that shows how far each message got."""
-    columns = stage_columns("best_delivery")
-    ranked = log.select(*columns, (-status_priority("status")).alias("standing"))
-    order = ["standing", "uid", "channel", "status", "campaign_id", "transaction_id", "created_at"]
-    keys = ["id", "uid"] if settings.receipt_per_recipient else ["id"]
-    return first_per_key(ranked, keys, order).select(*columns)
+def best_delivery(messages: DataFrame, best: DataFrame) -> DataFrame:
+    """Each best receipt with the first row of its message.
+
+    The delivery log pairs every row of a message with every receipt, so its first row is made of
+    the first of either kind. Ranking them apart keeps the wide rows out of the larger ranking.
+    """
+    rows = messages.select(*stage_columns("resolve_messages")).withColumnRenamed("id", "temp_id")
+    firsts = first_per_key(rows, "temp_id", ["campaign_id", "transaction_id", "created_at"])
+    both = firsts.join(best, "temp_id").withColumn("id", F.col("temp_id"))
+    return both.select(*stage_columns("best_delivery"))
+
+
+def best_of_log(log: DataFrame, settings: Settings, domains: Domains = None) -> DataFrame:
+    """The best receipts in a delivery log, where store and completeness are settled already."""
+    ranked = log.withColumn("standing", -status_priority("status")).select("temp_id", *RANKING)
+    standings = range(-max(STATUS_PRIORITY.values()), 1)
+    return best_receipts(ranked, settings, {**(domains or {}), "standing": standings})
 
 
 def ranked_receipts(logs: DataFrame) -> DataFrame:
@@ -98,9 +114,18 @@ def ranked_receipts(logs: DataFrame) -> DataFrame:
     )
 
 
-def leading_receipts(ranked: DataFrame, keys: Names = "temp_id") -> DataFrame:
-    """Each message's first receipt by standing; incomplete if its store has no complete one."""
-    return first_per_key(ranked, keys, ["standing", "uid", "channel", "status"])
+def contenders(logs: DataFrame, settings: Settings) -> DataFrame:
+    """The ranked receipts that ``best_receipts`` chooses from, straight from the source."""
+    if settings.receipt_per_recipient:
+        # The store is still chosen per message, which a recipient's own rows cannot do.
+        logs = prefer_primary(logs, "temp_id")
+    return ranked_receipts(logs).drop("store")
+
+
+def best_receipts(ranked: DataFrame, settings: Settings, domains: Domains = None) -> DataFrame:
+    """Status, recipient and channel of each message. With their ``domains``, none is sorted."""
+    keys = ["temp_id", "uid"] if settings.receipt_per_recipient else ["temp_id"]
+    return usable(first_per_key(ranked, keys, RANKING, domains))
 
 
 def usable(leading: DataFrame) -> DataFrame:
@@ -108,15 +133,6 @@ def usable(leading: DataFrame) -> DataFrame:
     return complete(leading, "status", "uid", "channel").drop("standing")
 
 
-def best_receipts(logs: DataFrame, settings: Settings) -> DataFrame:
-    """Status, recipient and channel of each message, straight from the receipts."""
-    keys = ["temp_id"]
-    if settings.receipt_per_recipient:
-        # The store is still chosen per message, which a recipient's own rows cannot do.
-        logs, keys = prefer_primary(logs, "temp_id"), ["temp_id", "uid"]
-    return usable(leading_receipts(ranked_receipts(logs).drop("store"), keys))
-
-
 def attempts(logs: DataFrame) -> DataFrame:
     """One row per message, known recipient and channel in either store, with its first time.
 

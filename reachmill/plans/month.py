@@ -8,17 +8,23 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachmill.operators.hot_keys import Hot, key_sizes, largest_keys
-from reachmill.operators.joins import join_skewed
-from reachmill.operators.parallel import side_by_side
-from reachmill.operators.rows import first_per_key, repeat_rows
+from reachmill.operators.hot_keys import Hot
+from reachmill.operators.joins import fits_broadcast, join_skewed
+from reachmill.operators.narrowing import Keys
+from reachmill.operators.parallel import side_by_side, spread
+from reachmill.operators.profiles import Profiled, Watch
+from reachmill.operators.rows import repeat_rows
 from reachmill.period import Month, MonthLike
 from reachmill.plans import campaigns, clicks, content, links, messages, reports, transactions
 from reachmill.plans.audience import audience_of, profiles_of, resolve_profiles
 from reachmill.settings import DEFAULTS, Settings
 from reachmill.sources.schemas import stage_columns
 from reachmill.sources.tables import SourceLike, Sources
-from reachmill.sources.workspace import materialize
+from reachmill.sources.workspace import materialize, profiled
+
+_MESSAGES = Watch(keys=["transaction_id", "campaign_id"], domains=["id"])
+_LINKS = Watch(domains=["shorturl_id"])
+_RECEIPTS = Watch(keys=["uid"], domains=messages.RANKING)
 
 
 class MonthPlan:
@@ -29,8 +35,8 @@ class MonthPlan:
 
     * Ownership is settled per transaction, before any message is read. A report then narrows to
       its month's campaigns, which would be wrong any earlier.
-    * Messages, receipts and visits are narrowed to the keys in use before anything reduces them,
-      so the cost follows the month and not the whole history.
+    * Messages, receipts and visits are narrowed to the keys in use before anything reduces them.
+      Each is read once and saved, and its hot keys are learned from that write.
     * The best receipt of a message comes from one aggregation, without the delivery log.
     * Sums over the click fact are taken from link counts, without the fact.
     """
@@ -45,6 +51,8 @@ class MonthPlan:
         self.month = Month.parse(month)
         self.sources = Sources.of(spark, source)
         self.settings = settings
+        self._messages: Profiled | None = None
+        self._receipts: Profiled | None = None
 
     @cached_property
     def all_campaigns(self) -> DataFrame:
@@ -77,7 +85,8 @@ class MonthPlan:
 
     @cached_property
     def campaign_links(self) -> DataFrame:
-        return links.campaign_links(self.campaign_base, self.real_links, self.hot_sources)
+        pairs = self._paired(self.campaign_base, self.real_links)
+        return pairs.select(*stage_columns("campaign_links"))
 
     @cached_property
     def listed_transactions(self) -> DataFrame:
@@ -89,32 +98,19 @@ class MonthPlan:
     def owned_transactions(self) -> DataFrame:
         return transactions.owners(self.listed_transactions)
 
-    @cached_property
-    def hot_sources(self) -> Hot:
-        return links.hot_sources(self.window, self.real_links)
-
     @property
-    def hot_transactions(self) -> Hot:
-        return self.sources.hot_keys("notification_temp", "transaction_id")
-
-    @cached_property
     def hot_campaigns(self) -> Hot:
-        """The campaigns with the most messages, where any transaction is hot."""
-        if self.hot_transactions is None:
-            return None
-        this_year = self.all_campaigns.where(campaigns.finalised_this_year(self.month))
-        sizes = key_sizes(self.sources["notification_temp"], "transaction_id")
-        listed = join_skewed(transactions.listed(this_year).distinct(), sizes, "transaction_id")
-        totals = listed.groupBy("campaign_id").agg(F.sum("rows").alias("rows"))
-        return largest_keys(totals, "campaign_id")
+        """The hot campaigns of the messages that were last asked for, or else of the window's."""
+        if self._messages is None:
+            self.messages_of(self.owned_transactions)
+        return self._messages.hot("campaign_id")
 
     @property
     def hot_users(self) -> Hot:
-        return self.sources.hot_keys("notification_logs", "uid")
-
-    @property
-    def hot_links(self) -> Hot:
-        return self.sources.hot_keys("short_url_visits", "short_url_id")
+        """The hot recipients of the deliveries that were last asked for, or else the window's."""
+        if self._receipts is None:
+            self.deliveries_of(self.owned_transactions)
+        return self._receipts.hot("uid")
 
     @cached_property
     def resolve_messages(self) -> DataFrame:
@@ -122,8 +118,7 @@ class MonthPlan:
 
     @cached_property
     def delivery_log(self) -> DataFrame:
-        resolved, stored = self.messages_of(self.listed_transactions)
-        return messages.delivery_log(resolved, materialize(self.receipts_of(stored)))
+        return self.log_of(*self.messages_of(self.listed_transactions))
 
     @cached_property
     def message_keys(self) -> DataFrame:
@@ -132,10 +127,7 @@ class MonthPlan:
     @cached_property
     def best_delivery(self) -> DataFrame:
         resolved, stored = self.messages_of(self.owned_transactions)
-        rows = resolved.select(*stage_columns("resolve_messages"))
-        firsts = first_per_key(rows, "id", ["campaign_id", "transaction_id", "created_at"])
-        best = firsts.join(self._best_receipts(stored), F.expr("id = temp_id"))
-        return best.select(*stage_columns("best_delivery"))
+        return messages.best_delivery(resolved, self._best_receipts(stored))
 
     @cached_property
     def used_links(self) -> DataFrame:
@@ -145,7 +137,7 @@ class MonthPlan:
 
     @cached_property
     def last_clicks(self) -> DataFrame:
-        return self.last_clicks_on(materialize(self.used_links.select("shorturl_id")))
+        return self.last_clicks_on(profiled(self.used_links.select("shorturl_id"), _LINKS))
 
     @cached_property
     def click_fact(self) -> DataFrame:
@@ -159,12 +151,13 @@ class MonthPlan:
     @cached_property
     def message_outcomes(self) -> DataFrame:
         """The click fact reduced to one row per campaign and message."""
-        return self._outcomes(self.sent_messages, self.window)
+        return self._outcomes(lambda: self.sent_messages, self.window)
 
     @cached_property
     def content_catalog(self) -> DataFrame:
-        tables = ("content_items", "content_terms", "user_activities", "lookups")
-        return content.catalog(*(self.sources[t] for t in tables), self.settings.content_types)
+        tables = (self.sources[name] for name in ("content_items", "content_terms", "lookups"))
+        types = self.settings.content_types
+        return content.catalog(*tables, content.reach_of(self.sources, types), types)
 
     @cached_property
     def user_profiles(self) -> DataFrame:
@@ -226,18 +219,13 @@ class MonthPlan:
         """Saves those of the campaigns that have links, with their link counts and ``columns``.
 
         A report consults its campaigns at several points. As a small table they are worked out
-        once, and Spark knows that they are few. The report's hot keys are looked for meanwhile.
+        once, and Spark knows that they are few.
         """
         kept = some_campaigns.select(
             *("campaign_id", "campaign_utmsource", "service_name", "campaign_content_id"),
             *("channel_name", "final_datetime", *columns),
         )
-        saved, *_ = self.together(
-            lambda: materialize(clicks.with_link_counts(kept, self.distinct_links)),
-            lambda: self.hot_campaigns,
-            lambda: self.hot_links,
-        )
-        return saved
+        return materialize(clicks.with_link_counts(kept, self.distinct_links))
 
     def owned_by(self, some_campaigns: DataFrame) -> DataFrame:
         """The transactions that these campaigns own among all campaigns of the window."""
@@ -246,27 +234,28 @@ class MonthPlan:
 
     def links_of(self, some_campaigns: DataFrame) -> DataFrame:
         """One row per campaign and link, with the link's ``copies``."""
-        pairs = join_skewed(
-            some_campaigns, self.distinct_links, "campaign_utmsource", hot=self.hot_sources
-        )
+        senders = some_campaigns.select("campaign_id", "campaign_utmsource")
+        pairs = self._paired(senders, self.distinct_links)
         return pairs.select("campaign_id", "shorturl_id", "copies")
 
-    def messages_of(self, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def messages_of(self, listed: DataFrame) -> tuple[DataFrame, Profiled]:
         """The messages of each listed transaction, and the saved source rows behind them."""
-        rows = self.sources.covering("notification_temp", listed.select("transaction_id"))
-        stored = materialize(messages.of_transactions(listed, rows, self.hot_transactions))
-        return messages.stored_messages(stored, self.hot_transactions), stored
+        stored = self._messages = profiled(self._with_messages(listed), _MESSAGES)
+        return messages.stored_messages(stored.rows, stored.hot("transaction_id")), stored
 
-    def receipts_of(self, saved_messages: DataFrame) -> DataFrame:
-        ids = saved_messages.selectExpr("id AS temp_id")
-        return self.sources.matching("notification_logs", ids).drop("logged_at", "loaded_on")
+    def receipts_of(self, saved_messages: Profiled) -> DataFrame:
+        """The receipts of these messages, and perhaps a few of others."""
+        ids = Keys.of(saved_messages, "id", "temp_id")
+        logs = self.sources.matching("notification_logs", ids, exact=False)
+        return logs.drop("logged_at", "loaded_on")
 
-    def visits_to(self, saved_links: DataFrame) -> DataFrame:
-        ids = saved_links.selectExpr("shorturl_id AS short_url_id")
-        return self.sources.matching("short_url_visits", ids)
+    def log_of(self, resolved: DataFrame, saved_messages: Profiled) -> DataFrame:
+        """The delivery log of some messages, given a saved table that has all their ids."""
+        logs = profiled(self.receipts_of(saved_messages), Watch(keys=["temp_id"]))
+        return messages.delivery_log(resolved, logs.rows, logs.hot("temp_id"))
 
-    def last_clicks_on(self, saved_links: DataFrame) -> DataFrame:
-        return clicks.latest_visits(self.visits_to(saved_links), self.settings)
+    def last_clicks_on(self, saved_links: Profiled) -> DataFrame:
+        return clicks.last_clicks(self._last_visits(saved_links), self.settings)
 
     def deliveries_of(self, owned: DataFrame) -> DataFrame:
         """One row per owned transaction and message with a usable receipt."""
@@ -275,17 +264,21 @@ class MonthPlan:
     def fact_of(self, owned: DataFrame) -> DataFrame:
         """The rows of the click fact that stem from these transactions."""
         deliveries, linked, visits = self._fact_inputs(owned, lambda: self.campaign_links)
-        return clicks.click_fact(linked, deliveries, visits, self.hot_campaigns, self.hot_users)
+        sent = spread(deliveries, "temp_id")
+        return clicks.click_fact(linked, sent, visits, self.hot_campaigns, self.hot_users)
 
     def exposure_of(self, scope: DataFrame, owned: DataFrame | None = None) -> DataFrame:
         """What the fact rows of a ``scope`` add up to, per campaign and user.
 
         ``owned`` gives the scope's transactions where this month's window does not decide them.
         """
-        deliveries = self.deliveries_of(self.owned_by(scope) if owned is None else owned)
+        deliveries, clicked = self.together(
+            lambda: self.deliveries_of(self.owned_by(scope) if owned is None else owned),
+            lambda: self._clicked_rows(scope),
+        )
         per_user = deliveries.groupBy("campaign_id", "uid").agg(F.expr("sum(listings) AS listings"))
         sent = join_skewed(per_user, scope, "campaign_id", hot=self.hot_campaigns, by="uid")
-        return self._with_clicked_rows(sent, scope).selectExpr(
+        return clicks.with_clicked_rows(sent, clicked).selectExpr(
             "campaign_id",
             "uid",
             "listings * link_rows AS fact_rows",
@@ -298,7 +291,7 @@ class MonthPlan:
 
     def outcomes_of(self, some_campaigns: DataFrame) -> DataFrame:
         """The message outcomes of these campaigns only."""
-        return self._outcomes(self.sent_by(some_campaigns), some_campaigns)
+        return self._outcomes(lambda: self.sent_by(some_campaigns), some_campaigns)
 
     def _fact_inputs(
         self, owned: DataFrame, make_links: Callable[[], DataFrame]
@@ -306,13 +299,30 @@ class MonthPlan:
         """The deliveries, the saved links and the last clicks on them."""
 
         def links_and_clicks() -> tuple[DataFrame, DataFrame]:
-            saved = materialize(make_links())
-            return saved, self.last_clicks_on(saved)
+            saved = profiled(make_links(), _LINKS)
+            return saved.rows, self.last_clicks_on(saved)
+
+        deliveries, others = self.together(lambda: self.deliveries_of(owned), links_and_clicks)
+        return deliveries, *others
 
-        deliveries, (saved_links, visits), _ = self.together(
-            lambda: self.deliveries_of(owned), links_and_clicks, lambda: self.hot_users
+    def _paired(self, some_campaigns: DataFrame, some_links: DataFrame) -> DataFrame:
+        sides = self.together(
+            lambda: profiled(some_campaigns, links.SOURCES),
+            lambda: profiled(some_links, links.SOURCES),
         )
-        return deliveries, saved_links, visits
+        return links.paired(*sides)
+
+    def _with_messages(self, listed: DataFrame) -> DataFrame:
+        """If this join must shuffle, the messages are sieved and saved first, to be salted."""
+        name, key = "notification_temp", "transaction_id"
+        if self.sources.is_small(name):
+            return messages.of_transactions(listed, self.sources[name])
+        listed = materialize(listed)
+        rows = self.sources.matching(name, Keys(listed.select(key)), exact=False)
+        if fits_broadcast(listed):
+            return messages.of_transactions(listed, rows)
+        sieved = profiled(rows, Watch(keys=[key]))
+        return messages.of_transactions(listed, sieved.rows, sieved.hot(key))
 
     def _sent(self, owned: DataFrame) -> DataFrame:
         linked = clicks.with_link_counts(self.named_campaigns, self.distinct_links).selectExpr(
@@ -322,8 +332,9 @@ class MonthPlan:
         received = self._received(owned)
         return join_skewed(received, linked, "campaign_id", hot=self.hot_campaigns, by="temp_id")
 
-    def _outcomes(self, sent: DataFrame, senders: DataFrame) -> DataFrame:
-        return self._with_clicked_rows(sent, senders, self.hot_users).selectExpr(
+    def _outcomes(self, make_sent: Callable[[], DataFrame], senders: DataFrame) -> DataFrame:
+        sent, clicked = self.together(make_sent, lambda: self._clicked_rows(senders))
+        return clicks.with_clicked_rows(sent, clicked, self.hot_users).selectExpr(
             *("campaign_id", "temp_id", "uid", "sent_at", "channel_name", "service_name"),
             *("campaign_content_id", "status", "links"),
             "CAST(clicked_rows > 0 AS bigint) AS clicked",
@@ -334,13 +345,19 @@ class MonthPlan:
         keys = resolved.selectExpr("campaign_id", *carried, "id AS temp_id").distinct()
         return keys.join(self._best_receipts(stored), "temp_id")
 
-    def _best_receipts(self, saved_messages: DataFrame) -> DataFrame:
-        return messages.best_receipts(self.receipts_of(saved_messages), self.settings)
-
-    def _with_clicked_rows(
-        self, sent: DataFrame, senders: DataFrame, hot_users: Hot = None
-    ) -> DataFrame:
-        its_links = join_skewed(self.distinct_links, senders, "campaign_utmsource", "left_semi")
-        ids = its_links.selectExpr("shorturl_id AS short_url_id")
-        visits = self.sources.covering("short_url_visits", ids)
-        return clicks.with_clicked_rows(sent, its_links, visits, self.hot_links, hot_users)
+    def _best_receipts(self, saved_messages: Profiled) -> DataFrame:
+        logs = self.receipts_of(saved_messages)
+        if self.settings.receipt_per_recipient:
+            logs = materialize(logs)
+        ranked = self._receipts = profiled(messages.contenders(logs, self.settings), _RECEIPTS)
+        return messages.best_receipts(ranked.rows, self.settings, ranked.domains)
+
+    def _last_visits(self, saved_links: Profiled) -> DataFrame:
+        ids = Keys.of(saved_links, "shorturl_id", "short_url_id")
+        return self.sources.summarised("short_url_visits", clicks.LAST_VISITS, ids)
+
+    def _clicked_rows(self, senders: DataFrame) -> DataFrame:
+        theirs = join_skewed(self.distinct_links, senders, "campaign_utmsource", "left_semi")
+        saved = profiled(theirs, _LINKS)
+        visits = profiled(self._last_visits(saved), Watch(keys=["short_url_id"]))
+        return clicks.clicked_rows(saved.rows, visits.rows, visits.hot("short_url_id"))

@@ -4,18 +4,26 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import pairwise
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
+from reachmill.operators.key_ranges import KeyRange, key_ranges
 from reachmill.operators.rows import small_table
+from reachmill.sources.summaries import Summary
 
+_ALWAYS = "1 = 1"
 _KEYS_PER_QUERY = 1_000
-# The characters that mean the same inside a text literal in every SQL dialect.
-_UNSAFE = re.compile(r"[^A-Za-z0-9 .,:_-]")
+_RANGES_PER_QUERY = 256
+# Control characters, the backslash, and the currency signs that some character sets turn into it:
+# no spelling of these in a text literal means the same in every SQL dialect.
+_UNSAFE = re.compile(r"[\x00-\x1f\\¥₩]")
+# What has a meaning of its own in a LIKE pattern, other than standing for one character.
+_WILD = re.compile(r"[%\[]")
 
 
 @dataclass(frozen=True)
@@ -64,22 +72,38 @@ class DatabaseQuery:
         """The result, each row exactly once however the keys are spread.
 
         ``wanted`` has distinct values of one of its columns, and the database is asked only for
-        those. If there are too many to list, it is asked for the range of integers, and for all
-        texts. So the caller still joins with them.
+        those. If there are too many to list, it is asked for the ranges in which integers lie, or
+        for the beginnings that texts have. So the caller still joins with them.
         """
-        in_range = "1 = 1"
-        if wanted is not None:
-            (column,) = wanted.schema
-            values = [value for (value,) in wanted.dropna().take(self.most_listed + 1)]
-            if len(values) <= self.most_listed:
-                return self._read_listed(spark, column, sorted(set(values)))
-            if isinstance(column.dataType, IntegralType):
-                low, high = wanted.agg(F.min(column.name), F.max(column.name)).first()
-                in_range = f"{column.name} BETWEEN {low} AND {high}"
-        cuts = [] if self.key is None else self._cuts(spark, in_range)
-        parts = [f"{in_range} AND ({part})" for part in self._parts(cuts)]
+        if wanted is None:
+            return self._read_where(spark, _ALWAYS)
+        (column,) = wanted.schema
+        values = [value for (value,) in wanted.dropna().take(self.most_listed + 1)]
+        if len(values) <= self.most_listed:
+            return self._read_listed(spark, column, sorted(set(values)))
+        ranges = key_ranges(wanted, _RANGES_PER_QUERY)
+        condition = f"({' OR '.join(_within(column.name, part) for part in ranges)})"
+        if not isinstance(column.dataType, IntegralType):
+            return self._read_where(spark, condition)
+        # Each task asks for as many of the wanted keys, so the database is not probed for cuts.
+        shares = [part / self.partitions for part in range(self.partitions)]
+        (cuts,) = wanted.agg(F.percentile_approx(column.name, shares)).first()
+        parts = _parts(condition, column.name, sorted(set(cuts))[1:])
         return self.database.load(spark, self.sql, parts)
 
+    def summarised(self, summary: Summary) -> DatabaseQuery:
+        """The query that has the database aggregate this one's rows.
+
+        Tasks divide it by grouping columns only, so each group is whole. ClickHouse, PostgreSQL
+        and MySQL from 8.0.22 apply such conditions before they aggregate.
+        """
+        key = self.key if self.key in summary.by else None
+        return replace(self, sql=summary.sql(self.sql), key=key)
+
+    def _read_where(self, spark: SparkSession, condition: str) -> DataFrame:
+        cuts = [] if self.key is None else self._cuts(spark, condition)
+        return self.database.load(spark, self.sql, _parts(condition, self.key, cuts))
+
     def _read_listed(self, spark: SparkSession, column: StructField, values: list) -> DataFrame:
         """Asks for the values in lists, and keeps of each answer the rows of its own list.
 
@@ -121,18 +145,36 @@ class DatabaseQuery:
         keys = [key for (key,) in self.database.load(spark, seeks).collect()]
         return None if None in keys else (int(min(keys)), int(max(keys)))
 
-    def _parts(self, cuts: list[int]) -> list[str]:
-        """Conditions of which every row meets exactly one, even a row added meanwhile."""
-        if not cuts:
-            return ["1 = 1"]
-        inner = [f"{self.key} >= {low} AND {self.key} < {high}" for low, high in pairwise(cuts)]
-        first, last = f"{self.key} < {cuts[0]} OR {self.key} IS NULL", f"{self.key} >= {cuts[-1]}"
-        return [first, *inner, last]
+
+def _parts(condition: str, key: str | None, cuts: list[int]) -> list[str]:
+    """Conditions of which each wanted row meets exactly one, even a row added meanwhile."""
+    if not cuts:
+        return [condition]
+    inner = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
+    first, last = f"{key} < {cuts[0]} OR {key} IS NULL", f"{key} >= {cuts[-1]}"
+    return [f"{condition} AND ({part})" for part in (first, *inner, last)]
+
+
+def _within(column: str, keys: KeyRange) -> str:
+    """Databases order texts in different ways, but all agree on what a text begins with."""
+    if keys.low == keys.high:
+        return _one_of(column, [keys.low])
+    if isinstance(keys.low, str):
+        return _like(column, commonprefix([keys.low, keys.high]), "%")
+    return f"{column} BETWEEN {keys.low} AND {keys.high}"
 
 
 def _one_of(column: str, values: list[int] | list[str]) -> str:
-    """A condition that at least these values meet. Unsafe characters become wildcards."""
-    patterns = {value: _UNSAFE.sub("%", str(value)) for value in values}
-    plain = [repr(value) for value, pattern in patterns.items() if "%" not in pattern]
-    tests = [f"{column} LIKE '{pattern}'" for pattern in patterns.values() if "%" in pattern]
+    """A condition that at least these values meet."""
+    plain = [_literal(value) for value in values if not _UNSAFE.search(str(value))]
+    tests = [_like(column, value) for value in values if _UNSAFE.search(str(value))]
     return " OR ".join([f"{column} IN ({', '.join(plain)})", *tests] if plain else tests)
+
+
+def _like(column: str, text: str, ending: str = "") -> str:
+    """A character that cannot be spelled safely stands for any one character."""
+    return f"{column} LIKE {_literal(_WILD.sub('_', _UNSAFE.sub('_', text)) + ending)}"
+
+
+def _literal(value: int | str) -> str:
+    return "'{}'".format(value.replace("'", "''")) if isinstance(value, str) else str(value)

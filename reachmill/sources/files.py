@@ -18,6 +18,10 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def qualified(self) -> str:
+        """The absolute path, with its file system."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

@@ -1,8 +1,11 @@
 """Reading and writing Parquet tables."""
 
 import logging
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import lru_cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +16,13 @@ from reachmill.sources.files import Location
 log = logging.getLogger(__name__)
 
 
+class Buckets(NamedTuple):
+    """Files that are divided by the hash of a column as a shuffle would, and sorted by it."""
+
+    column: str
+    count: int
+
+
 def read_parquet(spark: SparkSession, table: Location) -> DataFrame:
     """The table in its own schema. Finding that takes a job, so it is done once per change."""
     if not (modified_at := table.modified_at()):
@@ -31,6 +41,7 @@ def write_counted(
     columns: Sequence[str] | None = None,
     tallies: Mapping[str, Column] | None = None,
     partitions: Mapping[str, Column] | None = None,
+    buckets: Buckets | None = None,
 ) -> dict[str, int]:
     """Replaces a Parquet table and counts its rows in the same pass.
 
@@ -38,15 +49,59 @@ def write_counted(
     condition. A condition may use columns that ``columns`` leaves out of the table.
     ``partitions`` gives further columns, by which the table is divided into folders.
     """
+    if buckets:
+        # Spark skips this shuffle if the step before has divided the rows in the same way.
+        frame = frame.repartition(buckets.count, buckets.column)
     counts = [F.count_if(condition).alias(name) for name, condition in (tallies or {}).items()]
     observation = Observation()
     observed = frame.observe(observation, F.expr("count(*) AS rows"), *counts)
     table = observed.select(*(columns or frame.columns)).withColumns(dict(partitions or {}))
     writer = table.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partitions or ()))
+    writer.format("parquet").partitionBy(list(partitions or ()))
+    if buckets:
+        with _table_name(frame.sparkSession) as name:
+            writer.bucketBy(buckets.count, buckets.column).sortBy(buckets.column)
+            writer.saveAsTable(name, path=Location(frame.sparkSession, path).qualified())
+    else:
+        writer.save(path)
     return observation.get
 
 
+def read_bucketed(spark: SparkSession, path: str, schema: str, buckets: Buckets) -> DataFrame:
+    """A table that was written in these buckets. Joins on their column do not shuffle it."""
+    # The folder goes into SQL text, where a quote or a backslash must be escaped.
+    folder = Location(spark, path).qualified().replace("\\", "\\\\").replace("'", "\\'")
+    with _table_name(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({schema}) USING parquet CLUSTERED BY ({buckets.column}) "
+            f"SORTED BY ({buckets.column}) INTO {buckets.count} BUCKETS LOCATION '{folder}'"
+        )
+        return spark.table(name)
+
+
+@contextmanager
+def _table_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows buckets only of tables in its catalog, so one is entered there for a moment.
+
+    The table is external: taking the entry away leaves its files, and plans that read them work.
+    """
+    name = f"reachmill_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def clustered(saved: DataFrame, key: str) -> DataFrame:
+    """The rows in the order of a key, so that each file written from them has a narrow range of it.
+
+    Parquet records these ranges, and a read by key skips the other files. A key that is too large
+    for one file fills several. Sorting samples its input first, which is why that must be saved.
+    """
+    numbered = saved.withColumn("_row", F.monotonically_increasing_id())
+    return numbered.orderBy(key, "_row").drop("_row")
+
+
 def replace_table(frame: DataFrame, path: str) -> DataFrame:
     """Replaces a Parquet table, logs its row count and returns the saved rows."""
     log.info("wrote %d rows to %s", write_counted(frame, path)["rows"], path)

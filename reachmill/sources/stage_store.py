@@ -2,19 +2,33 @@
 
 import logging
 from collections.abc import Mapping
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from reachmill.errors import OutputError
 from reachmill.functions.times import month_text
+from reachmill.operators.profiles import Profile, Profiled, Watch, watched
 from reachmill.period import Month
 from reachmill.sources.files import Location
-from reachmill.sources.parquet_files import write_counted
+from reachmill.sources.parquet_files import Buckets, read_bucketed, write_counted
 from reachmill.sources.schemas import STAGE_SCHEMAS, stage_columns
 from reachmill.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
+# What later stages want to know of a stage without reading it.
+_WATCHES = {
+    "campaign_base": Watch(keys=["campaign_utmsource"]),
+    "campaign_links": Watch(domains=["shorturl_id"]),
+    "resolve_messages": Watch(domains=["id"]),
+    "delivery_log": Watch(domains=["uid", "channel", "status"]),
+    "message_keys": Watch(keys=["campaign_id", "temp_id"]),
+    "best_delivery": Watch(keys=["uid"]),
+}
+# The stages that are kept in buckets, and the column that later stages join them on.
+_BUCKETED_BY = {"best_delivery": "temp_id"}
+
 
 class StageStore:
     """The folders ``<out>/<YYYY-MM>/stages/<stage>`` and ``<out>/<YYYY-MM>/reports/<name>``.
@@ -22,6 +36,7 @@ class StageStore:
     A stage is finished once its folder holds a seal that names stage, month and row count.
     Replacing a stage drops the seal first and writes it last, so a stopped run leaves nothing
     that could be taken for a result. The click fact is divided into folders by ``send_month``.
+    The seal also holds the stage's profile and buckets, so a resumed run plans as a whole one does.
     """
 
     def __init__(self, spark: SparkSession, out: str | None, month: Month):
@@ -40,8 +55,15 @@ class StageStore:
     ) -> DataFrame:
         """Replaces the stage, logs its row count and any tallies, and returns the saved rows."""
         folders = {"send_month": month_text("final_datetime")} if stage == "click_fact" else None
-        counts = write_counted(rows, self.stage_path(stage), stage_columns(stage), tallies, folders)
-        self._seal(stage).publish_json({"stage": stage, "month": str(self.month), **counts})
+        buckets = None
+        if stage in _BUCKETED_BY:
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            buckets = Buckets(_BUCKETED_BY[stage], tasks)
+        rows, profile = watched(rows, _WATCHES.get(stage, Watch()))
+        path, columns = self.stage_path(stage), stage_columns(stage)
+        counts = write_counted(rows, path, columns, tallies, folders, buckets)
+        facts = {**counts, "buckets": buckets, "profile": asdict(profile())}
+        self._seal(stage).publish_json({"stage": stage, "month": str(self.month), **facts})
         summary = ", ".join(f"{count} {name}" for name, count in counts.items())
         log.info("%s %s: %s", self.month, stage, summary)
         return self._rows(stage)
@@ -50,6 +72,15 @@ class StageStore:
         self.require(stage)
         return self._rows(stage)
 
+    def profiled(self, stage: str) -> Profiled:
+        """The stage as the input of another: with its profile, and in its buckets if it has any."""
+        sealed, path = self._sealed(stage), self.stage_path(stage)
+        if buckets := sealed.get("buckets"):
+            rows = read_bucketed(self.spark, path, STAGE_SCHEMAS[stage], Buckets(*buckets))
+        else:
+            rows = self._rows(stage)
+        return Profiled(rows, Profile(**sealed.get("profile", {})))
+
     def fact_of_month(self) -> DataFrame:
         """The rows of the click fact that were sent in the month, without reading the others."""
         self.require("click_fact")
@@ -59,6 +90,9 @@ class StageStore:
 
     def require(self, stage: str) -> int:
         """Fails unless the stage is finished for this month; returns its row count."""
+        return self._sealed(stage)["rows"]
+
+    def _sealed(self, stage: str) -> dict:
         path, seal = self.stage_path(stage), self._seal(stage)
         if not seal.exists():
             state = "unfinished" if Location(self.spark, path).exists() else "missing"
@@ -68,7 +102,7 @@ class StageStore:
             raise OutputError(
                 f"{path} holds {sealed['stage']} of {sealed['month']}, not {stage} of {self.month}"
             )
-        return sealed["rows"]
+        return sealed
 
     def _rows(self, stage: str) -> DataFrame:
         rows = self.spark.read.schema(STAGE_SCHEMAS[stage]).parquet(self.stage_path(stage))

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from reachmill.errors import SettingsError, SourceError
 from reachmill.functions.text import lenient_long
-from reachmill.operators.hot_keys import Hot, has_hot_key
-from reachmill.operators.joins import restrict
+from reachmill.operators.joins import fits_broadcast
+from reachmill.operators.narrowing import Keys, restrict, semi_join
 from reachmill.operators.rows import stack
 from reachmill.sources.database import DatabaseQuery
 from reachmill.sources.files import Location
 from reachmill.sources.parquet_files import read_parquet
 from reachmill.sources.schemas import OPTIONAL_IN_PARTS, SOURCE_SCHEMAS, column_types, empty_table
+from reachmill.sources.summaries import Summary
 from reachmill.sources.workspace import materialize
 
 Part = DataFrame | DatabaseQuery
@@ -45,7 +46,6 @@ class Sources:
         self.folder = None if folder is None else str(folder).rstrip("/")
         self._bound = dict(bound or {})
         self._opened: dict[str, DataFrame] = {}
-        self._hot: dict[tuple[str, str], Hot] = {}
         if unknown := sorted(self._bound.keys() - SOURCE_SCHEMAS.keys()):
             raise SettingsError(f"unknown source tables: {', '.join(unknown)}")
 
@@ -65,28 +65,47 @@ class Sources:
     def replacing(self, **tables: Part) -> Sources:
         return Sources(self.spark, self.folder, self._bound | tables)
 
-    def matching(self, name: str, keys: DataFrame) -> DataFrame:
-        """The table's rows whose value is in ``keys``, which has one of its columns.
+    def in_database(self, name: str) -> bool:
+        return any(isinstance(part, DatabaseQuery) for part in self._bound_parts(name))
 
-        The keys are read more than once, so they should be saved.
-        """
-        return restrict(self.covering(name, keys), keys.distinct())
+    def is_small(self, name: str) -> bool:
+        """Whether reading the whole table costs less than working out which rows to leave out."""
+        return not self.in_database(name) and fits_broadcast(self[name])
 
-    def covering(self, name: str, keys: DataFrame) -> DataFrame:
-        """At least the rows that ``matching`` gives, for a caller that joins with the keys anyway.
+    def matching(self, name: str, keys: Keys, exact: bool = True) -> DataFrame:
+        """The table's rows whose value is in ``keys``, which have one of its columns.
 
-        A database is asked for just those rows, and once.
+        A database is asked for just those rows, each time the result is computed. See ``restrict``
+        for ``exact``.
         """
-        if not self._in_database(name):
-            return self[name]
-        parts = self._parts(name, materialize(keys.distinct()))
-        return materialize(stack(conform(part, name) for part in parts))
+        if not self.in_database(name):
+            return restrict(self[name], keys, exact)
+        wanted = materialize(keys.rows.distinct())
+        answers = stack(conform(part, name) for part in self._parts(name, wanted))
+        return semi_join(answers, wanted, wanted.count(), exact)
+
+    def summarised(self, name: str, summary: Summary, keys: Keys | None = None) -> DataFrame:
+        """The summary of the table, or of the rows ``matching`` the keys of a grouping column.
 
-    def hot_keys(self, name: str, column: str) -> Hot:
-        """The hot values of a column. A database is not read just to find them."""
-        if (name, column) not in self._hot and not self._in_database(name):
-            self._hot[name, column] = has_hot_key(self[name], column)
-        return self._hot.get((name, column))
+        A database computes it itself. If the table has several parts, each reduces its own rows as
+        far as it can, and Spark merges the answers.
+        """
+        if not self.in_database(name):
+            return summary.of(self[name] if keys is None else self.matching(name, keys))
+        parts = self._bound_parts(name)
+        wanted = None if keys is None else materialize(keys.rows.distinct())
+        in_store, merging = summary.in_two_steps() if len(parts) > 1 else (summary, None)
+        declared = in_store.of(empty_table(self.spark, SOURCE_SCHEMAS[name])).schema
+
+        def answer(part: Part) -> DataFrame:
+            if not isinstance(part, DatabaseQuery):
+                return in_store.of(conform(part, name))
+            rows = part.summarised(in_store).read(self.spark, wanted)
+            return rows.select([F.col(c.name).cast(c.dataType).alias(c.name) for c in declared])
+
+        answers = stack(map(answer, parts))
+        found = answers if keys is None else semi_join(answers, wanted, wanted.count())
+        return found if merging is None else merging.of(found)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream: those that are there, then those that arrive."""
@@ -117,9 +136,6 @@ class Sources:
         bound = self._bound.get(name, [])
         return bound if isinstance(bound, Sequence) else [bound]
 
-    def _in_database(self, name: str) -> bool:
-        return any(isinstance(part, DatabaseQuery) for part in self._bound_parts(name))
-
     def _parts(self, name: str, keys: DataFrame | None = None) -> list[DataFrame]:
         if name in self._bound:
             parts = self._bound_parts(name)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmill.errors import OutputError
-from reachmill.operators.joins import restrict
+from reachmill.operators.narrowing import Keys, restrict
 from reachmill.sources.files import Location
 from reachmill.sources.schemas import column_types, empty_table
 
@@ -95,7 +95,7 @@ class VersionedTable:
     def matching(self, keys: DataFrame) -> DataFrame:
         """The rows with one of these keys, which are saved and include the partition column."""
         touched = self.touched_by(keys)
-        return restrict(self.read(touched), keys) if touched else self.read([])
+        return restrict(self.read(touched), Keys(keys)) if touched else self.read([])
 
     def append(self, version: int, rows: DataFrame, notes: dict | None = None) -> None:
         """Adds ``rows`` in files of even size."""

@@ -5,17 +5,37 @@ Nothing is kept on an executor's own disk, so losing an executor costs only its
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reachmill.errors import SettingsError
+from reachmill.operators.profiles import Profiled, Watch, watched
 from reachmill.sources.files import Location
 
+_made_in_scope: ContextVar[list[Location]] = ContextVar("scratch folders")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Removes the scratch folders that are made inside the block when it ends, however it ends."""
+    made: list[Location] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove_temporary_folder()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder that all executors can reach and that lasts as long as the application."""
+    """A new folder that all executors can reach. It lasts as its scope or the application does."""
     folder = Location(spark, f"{_shared_root(spark)}/reachmill-{purpose}-{uuid.uuid4().hex}")
     folder.create_temporary_folder()
+    _made_in_scope.get([]).append(folder)
     return folder.path
 
 
@@ -33,6 +53,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _saved_in(scratch_folder(frame.sparkSession, "table"), frame)
 
 
+def profiled(frame: DataFrame, watch: Watch) -> Profiled:
+    """Materializes a result, and learns its hot keys and domains from the rows as they pass."""
+    rows, profile = watched(frame, watch)
+    return Profiled(materialize(rows), profile())
+
+
 class Steps:
     """Materializes the steps of an iteration, and removes all but the latest two."""
 

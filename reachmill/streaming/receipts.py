@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reachmill.functions.codes import DELIVERED, REJECTED, SEEN, SENT
 from reachmill.functions.times import hour_start, interval, month_start
-from reachmill.operators.rows import complete, stack
+from reachmill.operators.rows import complete, first_per_key, stack
 from reachmill.operators.tiers import FALLBACK, PRIMARY
 from reachmill.plans import messages
 from reachmill.sources.ledger import Ledger
@@ -41,7 +41,7 @@ def stream_best_status(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         ranked = messages.ranked_receipts(batch).withColumn("bucket", id_bucket("temp_id"))
-        table.merge(batch_id, ranked, "temp_id", messages.leading_receipts)
+        table.merge(batch_id, ranked, "temp_id", lambda rows: first_per_key(rows, "temp_id", messages.RANKING))
 
     stream = Sources.of(spark, source).stream("notification_logs", pace.files_per_batch)
     run(stream, folder, apply, pace)

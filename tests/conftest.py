@@ -91,6 +91,21 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def explain(capsys):
+    def plan_text(frame, mode: str = "formatted") -> str:
+        frame.explain(mode)
+        return capsys.readouterr().out
+
+    return plan_text
+
+
+@pytest.fixture
+def no_broadcasts(configure):
+    """Makes small tables take the plans of large ones."""
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
 @pytest.fixture
 def small_hot_keys(configure):
     """Treats keys of 40 rows as hot, so that small tables take both paths of an operator."""

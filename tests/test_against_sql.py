@@ -116,3 +116,11 @@ def test_job_gets_ties_and_limits_right(spark, dense, job):
 def test_job_matches_its_sql_under_adaptive_execution(spark, untidy, configure, job):
     configure("spark.sql.adaptive.enabled", True)
     assert assert_matches_sql(job(spark, untidy), untidy, statement(job.__name__)) > 0
+
+
+@pytest.mark.usefixtures("small_hot_keys", "no_broadcasts")
+@pytest.mark.parametrize(
+    "job", [jobs.monthly_run, jobs.report_base, jobs.age_report], ids=lambda job: job.__name__
+)
+def test_job_matches_its_sql_when_no_table_is_small(spark, untidy, job):
+    assert assert_matches_sql(job(spark, untidy), untidy, statement(job.__name__)) > 0

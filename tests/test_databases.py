@@ -58,7 +58,7 @@ def test_awkward_text_keys_are_found_once_each(spark):
     query = store(table(spark, "k string", zip([*keys, "unwanted"])), "awkward")
     assert rows(query.read(spark, table(spark, "k string", zip(keys)))) == sorted(zip(keys))
     unlisted = replace(query, most_listed=2).read(spark, table(spark, "k string", zip(awkward)))
-    assert unlisted.count() == len(keys) + 1
+    assert rows(unlisted) == sorted(zip(awkward))
 
 
 def test_unreadable_ids_drop_only_their_campaigns(spark, tmp_path, caplog):

@@ -175,8 +175,11 @@ def test_best_receipt_is_the_same_by_either_way(spark, sources, per_recipient):
     plan = MonthPlan(spark, folder, "2024-06", Settings(receipt_per_recipient=per_recipient))
     expected = [(1, "Sent", 1), (3, "Seen", 1), (4, "Seen", 3), (5, "12", 1)]
     expected = sorted(expected + [(4, "Seen", 7)] * per_recipient)
-    staged = messages.best_delivery(plan.delivery_log, plan.settings)
-    for best in (plan.best_delivery, messages.best_delivery(staged, plan.settings)):
+
+    def consolidated(log):
+        return messages.best_delivery(log, messages.best_of_log(log, plan.settings))
+
+    for best in (plan.best_delivery, consolidated(consolidated(plan.delivery_log))):
         assert rows(best, "id", "status", "uid") == expected
 
 

@@ -13,7 +13,7 @@ from reachmill import Month, MonthPlan, jobs
 from reachmill.cli import main
 from reachmill.errors import OutputError, SettingsError
 from reachmill.jobs.deliverables import hand_over
-from reachmill.jobs.monthly import STAGES
+from reachmill.jobs.monthly import STAGES, delivered
 from reachmill.sources.stage_store import StageStore
 from reachmill.sqlspec import statement
 from tests.support import assert_matches_sql, assert_same_rows, query, rows, write_sources
@@ -99,6 +99,20 @@ def test_stage_from_saved_inputs_is_the_same_when_salted(spark, copy_of_run, unt
     assert_matches_sql(StageStore(spark, out, JUNE).read(stage), untidy, statement(stage))
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("adaptive", [False, True])
+def test_best_deliveries_are_joined_in_their_buckets(spark, finished, configure, explain, adaptive):
+    configure("spark.sql.adaptive.enabled", adaptive)
+    store = StageStore(spark, finished[0], JUNE)
+    joined = delivered(store.profiled("message_keys"), store.profiled("best_delivery"))
+    plan = explain(joined, "simple")
+    keys_side, receipts_side = plan.split("FileScan", 1)
+    assert keys_side.count("Exchange") == 1 and "Exchange" not in receipts_side
+    assert "Bucketed: true" in receipts_side and not spark.catalog.listTables()
+    plain = store.read("message_keys").join(store.read("best_delivery"), "temp_id")
+    assert joined.count() == plain.count() > 0
+
+
 def test_single_stage_leaves_all_else_alone(spark, copy_of_run, untidy, caplog):
     out = copy_of_run()
     before = files(out)

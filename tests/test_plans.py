@@ -10,30 +10,24 @@ from reachmill.operators.hot_keys import has_hot_key
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.parallel import side_by_side
 from reachmill.plans import clicks, links
+from reachmill.sources.workspace import profiled
 from tests.support import rows, write_sources
 from tests.test_monthly_rules import campaign, message
 
 
-@pytest.fixture
-def explain(capsys):
-    def plan_text(frame) -> str:
-        frame.explain("formatted")
-        return capsys.readouterr().out
-
-    return plan_text
-
-
 def largest_share(frame) -> float:
     sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
 
 
 @pytest.mark.parametrize("name", ["click_fact", "message_outcomes", "content_catalog"])
-def test_dataflow_stays_in_the_jvm_and_forces_no_broadcast(spark, sample, configure, explain, name):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    plan = explain(getattr(MonthPlan(spark, sample, "2024-06"), name))
-    for unwanted in ("Python", "Cartesian", "Broadcast", "SinglePartition", "Window"):
+@pytest.mark.usefixtures("no_broadcasts")
+def test_dataflow_stays_in_the_jvm_and_broadcasts_only_bloom_filters(spark, sample, explain, name):
+    plan = explain(getattr(MonthPlan(spark, sample, "2024-06"), name), "simple")
+    for unwanted in ("Python", "Cartesian", "SinglePartition", "Window"):
         assert unwanted not in plan
+    joins = [step for step in plan.splitlines() if "Broadcast" in step and "Join" in step]
+    assert all("_block" in step for step in joins)
 
 
 def test_filters_and_columns_reach_the_scan(spark, sample, explain):
@@ -54,10 +48,9 @@ def test_unrelated_history_is_cut_off_at_the_scan(spark, sample, explain, tmp_pa
 
     def ranked_receipts(plan: MonthPlan) -> int:
         owned = plan.owned_by(plan.month_campaigns)
-        steps = explain(plan.deliveries_of(owned))
-        assert "GreaterThanOrEqual(temp_id," in steps
-        assert steps.rindex("LeftSemi", 0, steps.index("(1) ")) > steps.index("SortAggregate")
-        return plan.receipts_of(plan.messages_of(owned)[1]).count()
+        receipts = plan.receipts_of(plan.messages_of(owned)[1])
+        assert "GreaterThanOrEqual(temp_id," in explain(receipts)
+        return receipts.count()
 
     needed = ranked_receipts(MonthPlan(spark, sources, "2024-06"))
     assert ranked_receipts(MonthPlan(spark, longer, "2024-06")) == needed
@@ -80,8 +73,8 @@ def test_unknown_recipients_and_a_shared_source_give_even_tasks(spark, sample, c
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     plan, shared = MonthPlan(spark, sample, "2024-06"), F.expr("left(campaign_utmsource, 0)")
     tables = plan.campaign_base, plan.real_links
-    base, real = (table.withColumn("campaign_utmsource", shared) for table in tables)
-    assert largest_share(links.campaign_links(base, real, links.hot_sources(base, real))) < 1 / 6
+    sides = (profiled(table.withColumn(links.SOURCE, shared), links.SOURCES) for table in tables)
+    assert largest_share(links.paired(*sides)) < 1 / 6
 
     mostly_unknown = "id div 3900 * id AS uid"
     sent = spark.range(4_000).selectExpr("id % 1 AS campaign_id", "id AS temp_id", mostly_unknown)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reachmill import Database, DatabaseQuery, Sources, jobs
 from reachmill.errors import OutputError, SettingsError, SourceError
 from reachmill.jobs.extracts import land
+from reachmill.operators.narrowing import Keys
 from reachmill.operators.paging import page_by_offset
 from reachmill.sources.csv_files import read_csv, write_csv
 from reachmill.sources.ledger import Ledger
@@ -82,11 +83,11 @@ def test_bound_parts_are_stacked_and_key_ranges_reach_the_database(spark, databa
     assert rows(sources["user_master"]) == in_order([*ACCOUNTS, (3, 4), (5, 4)])
 
     keys = table(spark, "user_master_id bigint", [(1,), (3,), (3,), (None,)])
-    matching = sources.matching("user_master", keys)
+    matching = sources.matching("user_master", Keys(keys))
     assert rows(matching) == [(1, 1), (3, 4), (3, 9)]
     assert [row[0] for row in rows(parts[0].read(spark, keys))] == [1, 3]
-    assert [row[0] for row in rows(replace(parts[0], most_listed=1).read(spark, keys))] == [1, 2, 3]
-    assert sources.matching("user_master", keys.limit(0)).isEmpty()
+    assert [row[0] for row in rows(replace(parts[0], most_listed=1).read(spark, keys))] == [1, 3]
+    assert sources.matching("user_master", Keys(keys.limit(0))).isEmpty()
 
 
 def test_content_tables_of_different_shapes_are_stacked(spark):
