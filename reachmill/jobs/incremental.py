@@ -1,42 +1,60 @@
 """Tables that follow the event stores load by load, without reading earlier loads again.
 
-A load is the rows of one calendar month of ``loaded_on``. Each table records how many rows of
-each load day it has seen. A day that is new or has grown is applied, whatever its month, so a
-month may come in parts and out of order. To find those days, only ``loaded_on`` is read. A day
-must be offered whole or not at all; one that has shrunk counts as applied.
+A load is the rows of one calendar month of ``loaded_on``. Each job records in its table ``loads`` a
+digest of every load day that it has applied, and applies any day that is offered with another. So
+a day may be offered again, grown, shrunk or in further parts, and days may come in any order. Of
+equal rows, as many count as any one offer had.
+
+A load is one batch of the job's tables, and counts once it is recorded. A stop before that leaves
+the earlier batches as they were, and the next run overwrites the unfinished one.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable
+from datetime import date
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmill.functions.times import month_start, to_local
-from reachmill.operators.rows import complete, stack
+from reachmill.operators.changes import latest
+from reachmill.operators.rows import complete, small_table, stack
 from reachmill.period import Month
 from reachmill.settings import DEFAULTS, Settings
-from reachmill.sources.ledger import Ledger
+from reachmill.sources.batches import BatchTable, id_bucket
+from reachmill.sources.schemas import SOURCE_SCHEMAS
 from reachmill.sources.tables import SourceLike, Sources
-from reachmill.sources.versioned import VersionedTable, id_bucket
-from reachmill.sources.workspace import materialize, output_folder
+from reachmill.sources.upserts import upsert
+from reachmill.sources.workspace import materialize, output_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
+_PAIR = ["short_url_id", "uid"]
 _LAST_CLICKS = """
     short_url_id bigint, uid bigint, last_clicked_at timestamp_ntz, changed_in date, bucket int"""
 
 _PAGE = ["activity_page_id", "activity_service_type_id"]
 _READER = [*_PAGE, "user_data_id", "bucket"]
 _PAGE_COLUMNS = "activity_page_id bigint, activity_service_type_id bigint"
+_VIEWS = f"{SOURCE_SCHEMAS['user_activities']}, views bigint"
 _READERS = f"{_PAGE_COLUMNS}, user_data_id bigint, first_day date, replaces date, bucket int"
-_GAINS = f"{_PAGE_COLUMNS}, loaded_on date, new_readers bigint, views bigint, load_month date"
+_GAINS = f"{_PAGE_COLUMNS}, load_month date, new_readers bigint, views bigint"
 
 # Links and pages have many users each, so few of them fill a partition.
 _IDS_PER_BUCKET = 4_096
 
 
+class Load(NamedTuple):
+    """The rows of some ``days`` of one month, and the earlier batches that had any of them."""
+
+    batch: int
+    rows: DataFrame
+    days: list[date]
+    overlapping: list[int]
+
+
 def last_clicks_upsert(
     spark: SparkSession,
     source: SourceLike,
@@ -49,19 +67,20 @@ def last_clicks_upsert(
     A pair's time only moves forward, and ``changed_in`` is the load that last moved it. Only the
     pairs that change are written. ``through`` names the last load month to apply.
     """
-    visits = Sources.of(spark, source)["short_url_visits"]
-    table = Ledger(spark, f"{output_folder(spark, out)}/last_clicks", _LAST_CLICKS, "bucket")
-    for load, days in _pending_loads(visits, table.entries, through):
-        clicks = complete(load, "short_url_id", "uid", "visited_at").select(
-            "short_url_id",
-            "uid",
+    folder = f"{output_folder(spark, out)}/last_clicks"
+    table = BatchTable(spark, f"{folder}/clicks", _LAST_CLICKS, "bucket")
+
+    def apply(load: Load) -> None:
+        clicks = complete(load.rows, *_PAIR, "visited_at").select(
+            *_PAIR,
             to_local("visited_at", settings.utc_offset_minutes).alias("last_clicked_at"),
             month_start("loaded_on").alias("changed_in"),
             id_bucket("short_url_id", _IDS_PER_BUCKET).alias("bucket"),
         )
-        version = table.entries.next_version
-        table.merge(version, clicks, ["short_url_id", "uid"], _latest_click, days)
-    return table.read().drop("bucket")
+        upsert(table, load.batch, clicks, _PAIR, _latest_click)
+
+    applied = _apply_loads(Sources.of(spark, source), "short_url_visits", folder, through, apply)
+    return latest(table.read(before=applied), _PAIR).drop("bucket")
 
 
 def content_reach_incremental(
@@ -69,75 +88,93 @@ def content_reach_incremental(
 ) -> DataFrame:
     """Keeps each page's all-time reach and popularity current, in ``<out>/page_reach``.
 
-    That table holds what each load day added to a page; the result has the running totals for
-    every load in which the page was viewed. Reach is exact, because the pages' known readers are
-    kept beside it. Both tables only ever grow. ``through`` names the last load month to apply.
+    Its table ``gains`` holds what each load added to a page; the result has the running totals for
+    every load in which the page was viewed. Both are exact, because the pages' known readers and
+    the counted views are kept beside it. ``through`` names the last load month to apply.
     """
-    activities = Sources.of(spark, source)["user_activities"]
-    out = output_folder(spark, out)
-    readers = VersionedTable(spark, f"{out}/page_readers", _READERS, "bucket")
-    gains = VersionedTable(spark, f"{out}/page_reach", _GAINS, "load_month")
-    for load, days in _pending_loads(activities, gains, through):
-        views = complete(load, *_PAGE).where("user_data_id != 0")
-        readers.append(readers.next_version, _first_reads(views, readers))
-        # After a stop, the readers may be several versions ahead of the gains.
-        added = _gains(views, readers.read(since=gains.next_version), gains, list(days))
-        gains.append(readers.version, added, days)
-
+    folder = f"{output_folder(spark, out)}/page_reach"
+    views = BatchTable(spark, f"{folder}/views", _VIEWS)
+    readers = BatchTable(spark, f"{folder}/readers", _READERS, "bucket")
+    gains = BatchTable(spark, f"{folder}/gains", _GAINS)
+
+    def apply(load: Load) -> None:
+        this_batch = F.col("batch") == load.batch
+        views.write(load.batch, _uncounted_views(load, views))
+        new_views = views.read().where(this_batch)
+        readers.write(load.batch, _first_reads(new_views, readers, load.batch))
+        gains.write(load.batch, _gains(new_views, readers.read().where(this_batch)))
+
+    applied = _apply_loads(Sources.of(spark, source), "user_activities", folder, through, apply)
     so_far = f"OVER (PARTITION BY {', '.join(_PAGE)} ORDER BY load_month)"
-    monthly = gains.read().groupBy(*_PAGE, "load_month").sum("new_readers", "views")
-    return monthly.toDF(*_PAGE, "load_month", "new_readers", "views").selectExpr(
+    return _summed(gains.read(before=applied)).selectExpr(
         *("activity_service_type_id", "activity_page_id", "load_month", "new_readers"),
         f"sum(new_readers) {so_far} AS reach",
         f"sum(views) {so_far} AS popularity",
     )
 
 
-def _pending_loads(
-    events: DataFrame, table: VersionedTable, through: str | None
-) -> Iterator[tuple[DataFrame, dict[str, int]]]:
-    """Month by month, the rows of the days that the table has not seen whole, and their counts."""
-    if through is not None:
-        events = events.where(f"loaded_on < DATE '{Month.parse(through).end}'")
-    sizes = sorted(complete(events, "loaded_on").groupBy("loaded_on").count().collect())
-    pending = [(day, rows) for day, rows in sizes if rows > table.notes.get(str(day), 0)]
-    for month, entries in groupby(pending, key=lambda entry: Month.of(entry[0])):
-        days = dict(entries)
-        load = events.where(F.col("loaded_on").isin(list(days)))
-        yield load, {str(day): rows for day, rows in days.items()}
-        log.info("applied %d load days of %s to %s", len(days), month, table.path)
+def _apply_loads(
+    sources: Sources, name: str, folder: str, through: str | None, apply: Callable[[Load], None]
+) -> int:
+    """Applies the days that are not recorded as they are now; returns the number of batches."""
+    record = BatchTable(sources.spark, f"{folder}/loads", "loaded_on date, digest string")
+    # Both lists have one row per load day and offer.
+    recorded, offered = record.read().collect(), sources.load_digests(name)
+    known = {(day, digest) for day, digest, _ in recorded}
+    end = date.max if through is None else Month.parse(through).end
+    pending = sorted(day for day, _ in offered.items() - known if day < end)
+
+    batch = 1 + max((entry.batch for entry in recorded), default=-1)
+    for month, of_month in groupby(pending, key=Month.of):
+        days = list(of_month)
+        overlapping = sorted({entry.batch for entry in recorded if entry.loaded_on in days})
+        rows = sources[name].where(F.col("loaded_on").isin(days))
+        with scratch_scope():
+            apply(Load(batch, rows, days, overlapping))
+        entries = small_table(sources.spark, [(day, offered[day]) for day in days], record.schema)
+        # A single file appears whole or not at all.
+        record.write(batch, entries.coalesce(1))
+        log.info("applied %d load days of %s to %s", len(days), month, folder)
+        batch += 1
+    return batch
 
 
 def _latest_click(clicks: DataFrame) -> DataFrame:
     # Of equal times the earlier load wins, so a repeated visit is no change.
-    latest = "max(struct(last_clicked_at, -unix_date(changed_in), changed_in)) AS latest"
-    pairs = clicks.groupBy("short_url_id", "uid", "bucket").agg(F.expr(latest))
-    return pairs.select("*", "latest.last_clicked_at", "latest.changed_in")
+    last = "max(struct(last_clicked_at, -unix_date(changed_in), changed_in)) AS last"
+    pairs = clicks.groupBy(*_PAIR, "bucket").agg(F.expr(last))
+    return pairs.select(*_PAIR, "last.last_clicked_at", "last.changed_in", "bucket")
 
 
-def _first_reads(views: DataFrame, readers: VersionedTable) -> DataFrame:
+def _uncounted_views(load: Load, counted: BatchTable) -> DataFrame:
+    """The load's views that no earlier offer of their day had, with their number as ``views``."""
+    offered = complete(load.rows, *_PAGE).where("user_data_id != 0").selectExpr("*", "1L AS views")
+    if not load.overlapping:
+        return offered
+    before = F.col("batch").isin(load.overlapping) & F.col("loaded_on").isin(load.days)
+    both = stack([offered, counted.read().where(before).withColumn("views", -F.col("views"))])
+    return both.groupBy(*load.rows.columns).agg(F.sum("views").alias("views")).where("views > 0")
+
+
+def _first_reads(views: DataFrame, readers: BatchTable, batch: int) -> DataFrame:
     """The readers that are new to a page, or came earlier than the day that this ``replaces``."""
     bucketed = views.withColumn("bucket", id_bucket("activity_page_id", _IDS_PER_BUCKET))
     offered = materialize(bucketed.groupBy(*_READER).agg(F.min("loaded_on").alias("first_day")))
-    saved = readers.matching(offered.select(*_READER))
+    saved = readers.matching(offered.select(*_READER), before=batch)
     known = saved.groupBy(*_READER).agg(F.min("first_day").alias("replaces"))
     return offered.join(known, _READER, "left").where("replaces IS NULL OR first_day < replaces")
 
 
-def _gains(
-    views: DataFrame, first_reads: DataFrame, gains: VersionedTable, days: list[str]
-) -> DataFrame:
-    """What to add per page and day. Views that an earlier part of a day gave are taken off."""
-    counted = gains.read({f"{day[:7]}-01" for day in days}).where(F.col("loaded_on").isin(days))
-    moves = "stack(2, first_day, 1, replaces, -1) AS (loaded_on, new_readers)"
+def _gains(views: DataFrame, first_reads: DataFrame) -> DataFrame:
+    """What to add per page and month. A reader who came earlier moves to the earlier month."""
+    moves = "stack(2, first_day, 1L, replaces, -1L) AS (loaded_on, new_readers)"
     parts = [
-        views.selectExpr(*_PAGE, "loaded_on", "0 AS new_readers", "1 AS views"),
-        counted.selectExpr(*_PAGE, "loaded_on", "0 AS new_readers", "-views AS views"),
-        complete(first_reads.selectExpr(*_PAGE, moves, "0 AS views"), "loaded_on"),
+        views.selectExpr(*_PAGE, "loaded_on", "0L AS new_readers", "views"),
+        complete(first_reads.selectExpr(*_PAGE, moves, "0L AS views"), "loaded_on"),
     ]
-    return (
-        stack(parts)
-        .groupBy(*_PAGE, "loaded_on", month_start("loaded_on").alias("load_month"))
-        .agg(F.sum("new_readers").alias("new_readers"), F.sum("views").alias("views"))
-        .where("new_readers != 0 OR views != 0")
-    )
+    return _summed(stack(parts).withColumn("load_month", month_start("loaded_on")))
+
+
+def _summed(gains: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("new_readers", "views"))
+    return gains.groupBy(*_PAGE, "load_month").agg(*totals)

@@ -14,7 +14,7 @@ from reachmill.errors import SettingsError, SourceError
 from reachmill.functions.text import lenient_long
 from reachmill.operators.joins import fits_broadcast
 from reachmill.operators.narrowing import Keys, restrict, semi_join
-from reachmill.operators.rows import stack
+from reachmill.operators.rows import complete, stack
 from reachmill.sources.database import DatabaseQuery
 from reachmill.sources.files import Location
 from reachmill.sources.parquet_files import read_parquet
@@ -25,6 +25,7 @@ from reachmill.sources.workspace import materialize
 Part = DataFrame | DatabaseQuery
 
 _CAMPAIGN_IDS = ("id", "campaign_content_id")
+_FILE_FACTS = ("file_path", "file_size", "file_modification_time")
 
 
 class Sources:
@@ -107,6 +108,19 @@ class Sources:
         found = answers if keys is None else semi_join(answers, wanted, wanted.count())
         return found if merging is None else merging.of(found)
 
+    def load_digests(self, name: str) -> dict[date, str]:
+        """For each load day of an event table, a text that changes whenever the day's rows do.
+
+        Of files only ``loaded_on`` is read: their names, sizes and times stand for their rows.
+        """
+        rows = self[name]
+        if name not in self._bound and rows.inputFiles():
+            facts = rows.select("loaded_on", *(f"_metadata.{fact}" for fact in _FILE_FACTS))
+            rows = facts.groupBy(*facts.columns).count()
+        digest = "string(sum(CAST(xxhash64(string(struct(*))) AS decimal(38))))"
+        days = complete(rows, "loaded_on").groupBy("loaded_on")
+        return dict(days.agg(F.expr(digest)).collect())
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream: those that are there, then those that arrive."""
         if name in self._bound:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmill.functions.times import interval, to_local, week_start
+from reachmill.operators.changes import changes, latest
 from reachmill.operators.hot_keys import has_hot_key, without_hot_copies
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.ordered import asof_join
@@ -14,9 +15,8 @@ from reachmill.operators.rows import complete, small_table, stack, top_per_group
 from reachmill.operators.sessions import sessionize
 from reachmill.plans import content
 from reachmill.settings import DEFAULTS, Settings
-from reachmill.sources.ledger import Ledger
+from reachmill.sources.batches import BatchTable
 from reachmill.sources.tables import SourceLike, Sources
-from reachmill.sources.versioned import VersionedTable
 from reachmill.sources.workspace import materialize, output_folder
 from reachmill.streaming.runner import CATCH_UP, Pace, days_around, on_time, run
 
@@ -33,9 +33,15 @@ _CLICKS = "short_url_id bigint, uid bigint, clicked_at timestamp_ntz, day date"
 _MATCHES = f"{_CLICKS}, viewed_at timestamp_ntz, {_PAGE_COLUMNS}"
 _SESSIONS = """
     uid bigint, started_at timestamp_ntz, ended_at timestamp_ntz, views bigint,
-    distinct_pages bigint, day date"""
+    distinct_pages bigint, deleted boolean, day date"""
 _DAILY = "day date, content_type bigint, content_id bigint, views bigint, late bigint"
-_TRENDING = "window_start date, content_type bigint, content_id bigint, views bigint"
+_TRENDING = """
+    window_start date, content_type bigint, content_id bigint, views bigint, deleted boolean"""
+
+# The keys of the tables whose rows change.
+_LISTING = ["window_start", *content.ITEM]
+_SESSION = ["uid", "started_at", "ended_at"]
+_CLICK = ["short_url_id", "uid", "clicked_at"]
 
 
 def stream_trending_content(
@@ -54,8 +60,8 @@ def stream_trending_content(
     """
     sources = Sources.of(spark, source)
     folder = f"{output_folder(spark, out)}/trending"
-    daily = VersionedTable(spark, f"{folder}/daily_views", _DAILY, "day")
-    trending = Ledger(spark, f"{folder}/top", _TRENDING, "window_start")
+    daily = BatchTable(spark, f"{folder}/daily_views", _DAILY, "day")
+    trending = BatchTable(spark, f"{folder}/top", _TRENDING)
     items = sources["content_items"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -68,20 +74,23 @@ def stream_trending_content(
             F.count_if(timely).alias("views"), F.count_if(~timely).alias("late")
         )
         counts = materialize(content.of_known_items(per_day, items))
-        daily.append(batch_id, counts)
+        daily.write(batch_id, counts)
         late_by_day = dict(counts.groupBy(F.col("day").cast("string")).sum("late").collect())
         log.info("batch %d: %d reads came too late to count", batch_id, sum(late_by_day.values()))
 
         starts = days_around(late_by_day, before=6)
         viewed = materialize(counts.select(*content.ITEM).distinct())
-        history = daily.read(days_around(starts, after=6)).join(viewed, content.ITEM, "left_semi")
-        rising = rank_windows(materialize(history), size).where(F.col("window_start").isin(starts))
-        listed = trending.standing(trending.entries.read(starts))
-        best = stack([listed, rising]).groupBy("window_start", *content.ITEM)
-        trending.revise(batch_id, listed, _top(best.agg(F.max("views").alias("views")), size))
+        nearby = daily.read().where(F.col("day").isin(days_around(starts, after=6)))
+        history = materialize(nearby.join(viewed, content.ITEM, "left_semi"))
+        reopened = F.col("window_start").isin(starts)
+        rising = rank_windows(history, size).where(reopened)
+        listed = latest(trending.read(before=batch_id).where(reopened), _LISTING)
+        best = stack([listed, rising]).groupBy(*_LISTING).agg(F.max("views").alias("views"))
+        trending.write(batch_id, changes(listed, _top(best, size), _LISTING))
 
     run(sources.stream("user_activities", pace.files_per_batch), folder, apply, pace)
-    return _top(trending.read(), size).select(*_WINDOW, "place", "content_id", "views")
+    standing = latest(trending.read(), _LISTING)
+    return _top(standing, size).select(*_WINDOW, "place", "content_id", "views")
 
 
 def rank_windows(daily_views: DataFrame, size: int) -> DataFrame:
@@ -136,16 +145,16 @@ def stream_reading_sessions(
     sessions near their new views are formed again from the views that are kept.
     """
     folder = f"{output_folder(spark, out)}/reading"
-    views = VersionedTable(spark, f"{folder}/views", _VIEWS, "day")
-    sessions = Ledger(spark, f"{folder}/sessions", _SESSIONS, "day")
+    views = BatchTable(spark, f"{folder}/views", _VIEWS, "day")
+    sessions = BatchTable(spark, f"{folder}/sessions", _SESSIONS, "day")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        views.append(batch_id, batch)
+        views.write(batch_id, batch)
         _form_again(sessions, batch_id, views, batch)
 
     stream = Sources.of(spark, source).stream("user_activities", pace.files_per_batch)
     run(_timely_views(stream), folder, apply, pace)
-    return sessions.read().drop("day")
+    return latest(sessions.read(), _SESSION).drop("day")
 
 
 def form_sessions(views: DataFrame) -> DataFrame:
@@ -158,7 +167,7 @@ def form_sessions(views: DataFrame) -> DataFrame:
     )
 
 
-def _form_again(sessions: Ledger, version: int, views: VersionedTable, new: DataFrame) -> None:
+def _form_again(sessions: BatchTable, batch_id: int, views: BatchTable, new: DataFrame) -> None:
     """Replaces each user's sessions that come within a gap of the time that their new views span.
 
     Those may run on for any time in both directions, so views are read as far as they reach.
@@ -174,18 +183,18 @@ def _form_again(sessions: Ledger, version: int, views: VersionedTable, new: Data
     users, first, _ = spans(moments)
     if first is None:
         return
-    gap, eve = interval(SESSION_GAP), str(first - timedelta(days=1))
+    gap, eve = interval(SESSION_GAP), first - timedelta(days=1)
     starts_in_time = F.col("started_at") - gap <= F.col("latest")
     near = starts_in_time & (F.col("ended_at") + gap >= F.col("earliest"))
-    recent = sessions.entries.read(day for day in sessions.entries.partitions() if day >= eve)
-    reopened = sessions.standing(recent.join(users, "uid").where(near))
+    recent = sessions.read(before=batch_id).where(F.col("day") >= eve)
+    reopened = latest(recent.join(users, "uid").where(near).select(*recent.columns), _SESSION)
 
     users, first, last = spans(stack([moments, reopened]))
-    kept = views.read(day for day in views.partitions() if str(first) <= day <= str(last))
+    kept = views.read().where(F.col("day").between(first, last))
     theirs = join_skewed(kept, users, "uid", hot=has_hot_key(new, "uid"), by="viewed_at")
     in_reach = theirs.where("viewed_at BETWEEN earliest AND latest")[["uid", "viewed_at", *_PAGE]]
     formed = form_sessions(materialize(in_reach)).withColumn("day", F.to_date("ended_at"))
-    sessions.revise(version, reopened, formed)
+    sessions.write(batch_id, changes(reopened, formed, _SESSION))
 
 
 def stream_click_to_read(
@@ -203,29 +212,31 @@ def stream_click_to_read(
     """
     sources = Sources.of(spark, source)
     folder = f"{output_folder(spark, out)}/click_to_read"
-    clicks = VersionedTable(spark, f"{folder}/clicks", _CLICKS, "day")
-    views = VersionedTable(spark, f"{folder}/views", _VIEWS, "day")
-    matches = Ledger(spark, f"{folder}/matches", _MATCHES, "day")
+    clicks = BatchTable(spark, f"{folder}/clicks", _CLICKS, "day")
+    views = BatchTable(spark, f"{folder}/views", _VIEWS, "day")
+    matches = BatchTable(spark, f"{folder}/matches", _MATCHES, "day")
 
     def user_days(rows: DataFrame, reach: Column) -> DataFrame:
         days = F.explode(F.array_compact(F.array("day", F.to_date(reach))))
         return materialize(rows.select("uid", days.alias("day")).distinct())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        clicks.append(batch_id, complete(batch, "clicked_at"))
-        views.append(batch_id, complete(batch, "viewed_at"))
+        clicks.write(batch_id, complete(batch, "clicked_at"))
+        views.write(batch_id, complete(batch, "viewed_at"))
         touched = user_days(batch, F.col("viewed_at") - interval(VIEW_WITHIN))
-        asked = materialize(clicks.matching(touched).distinct())
-        later = views.matching(user_days(asked, F.col("clicked_at") + interval(VIEW_WITHIN)))
-        offered = without_hot_copies(materialize(later.drop("day")), "uid")
+        asked = materialize(clicks.matching(touched, before=batch_id + 1).drop("batch").distinct())
+        ahead = user_days(asked, F.col("clicked_at") + interval(VIEW_WITHIN))
+        later = views.matching(ahead, before=batch_id + 1).drop("day", "batch")
+        offered = without_hot_copies(materialize(later), "uid")
         times = ("clicked_at", "viewed_at")
         matched = asof_join(asked, offered, "uid", *times, VIEW_WITHIN, forward=True)
-        matches.revise(batch_id, matches.matching(touched), matched)
+        saved = latest(matches.matching(touched, before=batch_id), _CLICK)
+        matches.write(batch_id, changes(saved, matched, _CLICK))
 
     visits = _timely_clicks(sources.stream("short_url_visits", pace.files_per_batch), settings)
     activity = _timely_views(sources.stream("user_activities", pace.files_per_batch))
     run(stack([visits, activity]), folder, apply, pace)
-    return matches.read().drop("day")
+    return latest(matches.read(), _CLICK).drop("day")
 
 
 def _timely_views(activities: DataFrame) -> DataFrame:

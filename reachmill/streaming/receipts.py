@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmill.functions.codes import DELIVERED, REJECTED, SEEN, SENT
-from reachmill.functions.times import hour_start, interval, month_start
+from reachmill.functions.times import hour_start, interval
+from reachmill.operators.changes import changes, latest
 from reachmill.operators.rows import complete, first_per_key, stack
 from reachmill.operators.tiers import FALLBACK, PRIMARY
 from reachmill.plans import messages
-from reachmill.sources.ledger import Ledger
+from reachmill.sources.batches import BatchTable, id_bucket
 from reachmill.sources.tables import SourceLike, Sources
-from reachmill.sources.versioned import VersionedTable, id_bucket
+from reachmill.sources.upserts import upsert
 from reachmill.sources.workspace import materialize, output_folder
 from reachmill.streaming.runner import CATCH_UP, Pace, on_time, run
 
@@ -23,8 +24,9 @@ _STATUS = """
     bucket int"""
 _TIMES = "temp_id bigint, sent_at timestamp_ntz, answered_at timestamp_ntz, bucket int"
 _DEADLINES = "temp_id bigint, due_at timestamp_ntz, day date"
-_ALERTS = "temp_id bigint, sent_at timestamp_ntz, due_at timestamp_ntz, bucket int"
-_HOURS = "hour_start timestamp_ntz, primary_receipts bigint, fallback_receipts bigint, month date"
+_ALERTS = "temp_id bigint, sent_at timestamp_ntz, due_at timestamp_ntz, deleted boolean, bucket int"
+_ALERT = ["temp_id", "sent_at"]
+_HOURS = "hour_start timestamp_ntz, primary_receipts bigint, fallback_receipts bigint"
 
 
 def stream_best_status(
@@ -37,15 +39,15 @@ def stream_best_status(
     to hold off the fallback.
     """
     folder = f"{output_folder(spark, out)}/best_status"
-    table = Ledger(spark, f"{folder}/status", _STATUS, "bucket")
+    table = BatchTable(spark, f"{folder}/status", _STATUS, "bucket")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         ranked = messages.ranked_receipts(batch).withColumn("bucket", id_bucket("temp_id"))
-        table.merge(batch_id, ranked, "temp_id", lambda rows: first_per_key(rows, "temp_id", messages.RANKING))
+        upsert(table, batch_id, ranked, "temp_id", _leading_receipts)
 
     stream = Sources.of(spark, source).stream("notification_logs", pace.files_per_batch)
     run(stream, folder, apply, pace)
-    return messages.usable(table.read()).drop("bucket")
+    return messages.usable(latest(table.read(), "temp_id")).drop("bucket")
 
 
 def stream_undelivered_alerts(
@@ -55,13 +57,14 @@ def stream_undelivered_alerts(
 
     The clock is the latest receipt time seen, so a stalled feed raises no false alarm. An alert
     is written to ``<out>/undelivered/alerts`` once, when it falls due. If a receipt that is loaded
-    afterwards lifts or moves it, its withdrawal is written once too, as a record of its own.
+    afterwards lifts or moves it, its withdrawal is written once too, as a ``deleted`` record.
     Receipts count if they are loaded within seven days.
     """
     folder = f"{output_folder(spark, out)}/undelivered"
-    times = Ledger(spark, f"{folder}/messages", _TIMES, "bucket")
-    deadlines = VersionedTable(spark, f"{folder}/deadlines", _DEADLINES, "day")
-    alerts = Ledger(spark, f"{folder}/alerts", _ALERTS, "bucket", fold_after=None)
+    times = BatchTable(spark, f"{folder}/messages", _TIMES, "bucket")
+    deadlines = BatchTable(spark, f"{folder}/deadlines", _DEADLINES, "day")
+    alerts = BatchTable(spark, f"{folder}/alerts", _ALERTS, "bucket")
+    clocks = BatchTable(spark, f"{folder}/clock", "logged_at timestamp_ntz")
     due_at = F.col("sent_at") + interval(ANSWER_WITHIN)
     bucket = id_bucket("temp_id").alias("bucket")
 
@@ -69,6 +72,11 @@ def stream_undelivered_alerts(
         dated = complete(known, "sent_at").withColumn("due_at", due_at)
         return dated.where("answered_at IS NULL OR answered_at > due_at")
 
+    def clock_before(batch_id: int) -> str:
+        """As text, which no time zone can shift on its way through Python."""
+        (time,) = clocks.read(before=batch_id).selectExpr("string(max(logged_at))").first()
+        return time or "0001-01-01"
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         counting = complete(batch, "temp_id", "status").where(on_time("logged_at"))
         receipts = counting.select(
@@ -77,22 +85,23 @@ def stream_undelivered_alerts(
             F.expr(f"IF(status IN {DELIVERED, REJECTED, SEEN}, logged_at, NULL) AS answered_at"),
             bucket,
         )
-        times.merge(batch_id, receipts, "temp_id", _message_times)
+        upsert(times, batch_id, receipts, "temp_id", _message_times)
         waiting = unanswered(_message_times(receipts)).withColumn("day", F.to_date("due_at"))
-        deadlines.append(batch_id, waiting)
+        deadlines.write(batch_id, waiting)
+        clocks.write(batch_id, counting.selectExpr("max(logged_at) AS logged_at"))
 
-        # The notes are JSON, so the clock is kept as text, which sorts as times do.
-        before = alerts.entries.notes.get("clock", "0001-01-01")
-        clock = max(before, counting.selectExpr("CAST(max(logged_at) AS string)").first()[0] or "")
-        days = [day for day in deadlines.partitions() if before[:10] <= day <= clock]
-        fell_due = deadlines.read(days).where(F.col("due_at").between(before, clock))
+        before, clock = clock_before(batch_id), clock_before(batch_id + 1)
+        recent = deadlines.read(before=batch_id).where(F.col("day").between(before, clock))
+        fell_due = recent.where(F.col("due_at").between(before, clock))
         ids = materialize(stack([receipts, fell_due]).select("temp_id", bucket).distinct())
-        overdue = unanswered(times.matching(ids)).where(F.col("due_at") <= clock)
-        alerts.revise(batch_id, alerts.matching(ids), overdue, {"clock": clock})
+        known = latest(times.matching(ids, before=batch_id + 1), "temp_id")
+        overdue = unanswered(known).where(F.col("due_at") <= clock)
+        raised = latest(alerts.matching(ids, before=batch_id), _ALERT)
+        alerts.write(batch_id, changes(raised, overdue, _ALERT))
 
     stream = Sources.of(spark, source).stream("notification_logs", pace.files_per_batch)
     run(stream, folder, apply, pace)
-    return alerts.read().drop("bucket")
+    return latest(alerts.read(), _ALERT).drop("bucket")
 
 
 def stream_store_outages(
@@ -108,22 +117,25 @@ def stream_store_outages(
     Every receipt that has a time counts, however late and in whatever order it is loaded.
     """
     folder = f"{output_folder(spark, out)}/store_outages"
-    hours = Ledger(spark, f"{folder}/hours", _HOURS, "month")
+    hours = BatchTable(spark, f"{folder}/hours", _HOURS)
     tallies = {f"{name}_receipts": F.col("store").eqNullSafe(name) for name in (PRIMARY, FALLBACK)}
 
     def add_up(counts: DataFrame) -> DataFrame:
         sums = (F.sum(F.col(name).cast("bigint")).alias(name) for name in tallies)
-        return counts.groupBy("hour_start", "month").agg(*sums)
+        return counts.groupBy("hour_start").agg(*sums)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        when = {"hour_start": hour_start("logged_at"), "month": month_start("logged_at")}
-        receipts = complete(batch, "logged_at").withColumns(when | tallies)
-        hours.merge(batch_id, receipts, "hour_start", add_up)
+        receipts = complete(batch, "logged_at").withColumn("hour_start", hour_start("logged_at"))
+        hours.write(batch_id, add_up(receipts.withColumns(tallies)))
 
     stream = Sources.of(spark, source).stream("notification_logs", pace.files_per_batch)
     run(stream, folder, apply, pace)
     outage = F.expr(f"primary_receipts = 0 AND fallback_receipts >= {min_receipts}")
-    return hours.read().drop("month").withColumn("outage", outage)
+    return add_up(hours.read()).withColumn("outage", outage)
+
+
+def _leading_receipts(ranked: DataFrame) -> DataFrame:
+    return first_per_key(ranked, "temp_id", messages.RANKING)
 
 
 def _message_times(receipts: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """What the streaming jobs share.
 
 Rows arrive days or weeks late, and readers want open windows and sessions as well as closed
-ones. So the state lives in versioned tables rather than behind a watermark: each batch works out
+ones. So the state lives in Parquet tables rather than behind a watermark: each batch works out
 anew only the keys that it touches, and writes what changed under its batch id. After a stop,
-Spark offers the same batch again, and the tables that already have it skip it.
+Spark offers the same batch again, which then overwrites what it had written.
 """
 
 from collections.abc import Callable, Iterable
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachmill.functions import ColumnOrName
+from reachmill.sources.workspace import scratch_scope
 
 # A row that is loaded more than this many days after it happened is too late for live tables.
 LATE_AFTER_DAYS = 7
@@ -39,10 +40,13 @@ CATCH_UP = Pace()
 def run(
     stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], pace: Pace
 ) -> None:
-    """Hands each batch and its id to ``apply``, saving progress in ``<folder>/progress``."""
+    """Hands each batch and its id to ``apply``, saving progress in ``<folder>/progress``.
+
+    The intermediate tables of a batch are removed when it ends.
+    """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
-        stream.writeStream.foreachBatch(apply)
+        stream.writeStream.foreachBatch(scratch_scope()(apply))
         .option("checkpointLocation", f"{folder}/progress")
         .trigger(**trigger)
         .start()

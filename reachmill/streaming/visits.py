@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmill.functions.times import hour_start, time_of_day, to_local
-from reachmill.operators.hot_keys import has_hot_key
+from reachmill.operators.changes import changes, latest
 from reachmill.operators.joins import join_skewed
+from reachmill.operators.profiles import Watch
 from reachmill.operators.rows import complete
 from reachmill.period import MonthLike
 from reachmill.plans.month import MonthPlan
 from reachmill.settings import DEFAULTS, Settings
-from reachmill.sources.ledger import Ledger
+from reachmill.sources.batches import BatchTable
 from reachmill.sources.tables import SourceLike, Sources
-from reachmill.sources.versioned import VersionedTable
-from reachmill.sources.workspace import materialize, output_folder
+from reachmill.sources.workspace import materialize, output_folder, profiled
 from reachmill.streaming.runner import CATCH_UP, Pace, run
 
 _VISIT = ("short_url_id", "uid", "visited_at")
@@ -38,7 +38,7 @@ def stream_visit_landing(
     null go to ``quarantine`` beside the table, with the reason.
     """
     folder = f"{output_folder(spark, out)}/visit_landing"
-    landed = VersionedTable(spark, f"{folder}/visits", LANDED_SCHEMA, "click_date")
+    landed = BatchTable(spark, f"{folder}/visits", LANDED_SCHEMA, "click_date")
     writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
     faults = ", ".join(f"IF({name} IS NULL, 'no {name}', NULL)" for name in _VISIT)
     clicked_at = to_local("visited_at", settings.utc_offset_minutes)
@@ -50,14 +50,15 @@ def stream_visit_landing(
         visits = complete(batch, *_VISIT).withColumns(
             {"click_date": F.to_date(clicked_at), "click_time": time_of_day(clicked_at)}
         )
-        held = landed.read(landed.touched_by(visits))
-        fresh = visits.select(*landed.columns).distinct().join(held, landed.columns, "left_anti")
+        held = landed.near(visits, before=batch_id)
+        fresh = visits.drop("loaded_on").distinct().join(held, list(_VISIT), "left_anti")
         # Each task gets one stretch of time, so files are few and a busy day is shared out.
-        landed.append_as_divided(batch_id, fresh.repartitionByRange(writers, "visited_at", "uid"))
+        in_order = fresh.repartitionByRange(writers, "visited_at", "uid")
+        landed.write(batch_id, in_order, rebalance=False)
 
     stream = Sources.of(spark, source).stream("short_url_visits", pace.files_per_batch)
     run(stream, folder, apply, pace)
-    return landed.read()
+    return landed.read().drop("batch")
 
 
 def stream_campaign_clicks_hourly(
@@ -75,8 +76,8 @@ def stream_campaign_clicks_hourly(
     """
     plan = MonthPlan(spark, source, month, settings)
     folder = f"{output_folder(spark, out)}/{plan.month}/campaign_clicks"
-    seen = VersionedTable(spark, f"{folder}/visits", _SEEN, "day")
-    hourly = Ledger(spark, f"{folder}/hourly", _HOURLY, "day")
+    seen = BatchTable(spark, f"{folder}/visits", _SEEN, "day")
+    hourly = BatchTable(spark, f"{folder}/hourly", _HOURLY, "day")
     links = materialize(plan.distinct_links.withColumnRenamed("shorturl_id", "short_url_id"))
     clicked_at = to_local("visited_at", settings.utc_offset_minutes)
     hour = {"hour_start": hour_start(clicked_at), "day": F.to_date(clicked_at)}
@@ -84,20 +85,22 @@ def stream_campaign_clicks_hourly(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         visits = complete(batch, "short_url_id", "visited_at").withColumns(hour)
-        seen.append(batch_id, visits)
+        seen.write(batch_id, visits)
         link_hours = visits.select("short_url_id", *hour).distinct()
         visited = join_skewed(link_hours, links, "short_url_id")
         cells = materialize(visited.select(*cell).distinct())
         their_links = materialize(join_skewed(links, cells, "campaign_utmsource"))
-        kept = materialize(seen.matching(their_links.select("short_url_id", *hour)).distinct())
-        hot = has_hot_key(kept, "short_url_id")
+        theirs = seen.matching(their_links.select("short_url_id", *hour), before=batch_id + 1)
+        kept = profiled(theirs.drop("batch").distinct(), Watch(keys=["short_url_id"]))
+        hot = kept.hot("short_url_id")
         counted = (
-            join_skewed(kept, links, "short_url_id", hot=hot, by="visited_at")
+            join_skewed(kept.rows, links, "short_url_id", hot=hot, by="visited_at")
             .groupBy(*cell)
             .agg(F.expr("count(*) AS visits"), F.expr("count(DISTINCT nullif(uid, 0)) AS visitors"))
         )
-        hourly.revise(batch_id, hourly.matching(cells), counted)
+        saved = latest(hourly.matching(cells, before=batch_id), cell)
+        hourly.write(batch_id, changes(saved, counted, cell))
 
     run(plan.sources.stream("short_url_visits", pace.files_per_batch), folder, apply, pace)
-    per_campaign = join_skewed(hourly.read(), plan.window, "campaign_utmsource")
+    per_campaign = join_skewed(latest(hourly.read(), cell), plan.window, "campaign_utmsource")
     return per_campaign.select("campaign_id", "hour_start", "visits", "visitors")

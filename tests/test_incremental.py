@@ -1,13 +1,14 @@
 """Loads and streams give the batch result however their input is cut, ordered or interrupted."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from reachmill import jobs, streaming
-from reachmill.sources.files import Location
+from reachmill import Sources, jobs, streaming
+from reachmill.sources.batches import BatchTable
 from reachmill.sqlspec import statement
 from reachmill.streaming import Pace
 from tests.support import add_file, assert_matches_sql, at, rows, write_sources
@@ -37,18 +38,18 @@ def rows_written(folder) -> int:
 
 @pytest.fixture
 def stop_at_commit(monkeypatch):
-    """Makes the next commit to a table fail after its files are written."""
+    """Makes the next batch of a table fail after its files are written, and before it counts."""
 
     def arm(table: str) -> None:
-        publish = Location.publish_json
+        write = BatchTable.write
 
-        def failing(location, value):
-            if f"/{table}/commits/" in location.path:
-                monkeypatch.setattr(Location, "publish_json", publish)
+        def failing(saved, *arguments, **options):
+            write(saved, *arguments, **options)
+            if saved.path.endswith(f"/{table}"):
+                monkeypatch.setattr(BatchTable, "write", write)
                 raise RuntimeError("stopped")
-            publish(location, value)
 
-        monkeypatch.setattr(Location, "publish_json", failing)
+        monkeypatch.setattr(BatchTable, "write", failing)
 
     return arm
 
@@ -153,8 +154,48 @@ def test_alerts_fall_due_without_news_and_are_written_and_withdrawn_once(spark,
     too_late = receipt(1, 2, "2024-06-04")
     assert alerts_after(too_late, receipt(2, 1, "2024-06-04")) == [(1,), (10**7,)]
     assert alerts_after(receipt(1, 2, "2024-06-02")) == [(10**7,)]
-    written = spark.read.parquet(f"{tmp_path}/out/undelivered/alerts/data")
-    assert rows(written, "version", "temp_id", "change") == [(1, 1, 1), (2, 10**7, 1), (3, 1, -1)]
+    sent_earlier = receipt(10**7, 1, "2024-06-01")
+    assert alerts_after(sent_earlier) == [(10**7,)]
+    written = spark.read.parquet(f"{tmp_path}/out/undelivered/alerts")
+    records = [(1, 1, False), (2, 10**7, False), (3, 1, True), (4, 10**7, False), (4, 10**7, True)]
+    assert rows(written, "batch", "temp_id", "deleted") == records
+
+
+def test_twenty_batches_leave_no_scratch_tables(spark, tmp_path):
+    for number in range(20):
+        receipt = {"temp_id": number % 7, "status": number % 5, "uid": 1, "channel": "sms"}
+        add_file(tmp_path, "notification_logs", [receipt | {"store": "primary"}])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*"))
+    best = streaming.stream_best_status(spark, tmp_path, tmp_path, Pace(files_per_batch=1))
+    assert assert_matches_sql(best, tmp_path, statement("best_receipts")) == 7
+    assert len(list(tmp_path.glob("best_status/status/batch=*"))) == 20
+    assert set(shared.glob("*")) == before
+
+
+@pytest.mark.parametrize("from_files", [True, False])
+@pytest.mark.parametrize(
+    "name, events",
+    [("last_clicks_upsert", "short_url_visits"), ("content_reach_incremental", "user_activities")],
+)
+def test_further_deliveries_of_a_day_are_applied(spark, tmp_path, name, events, from_files):
+    def records(*users: int) -> list[dict]:
+        visit = {"short_url_id": 1, "visited_at": "2024-06-01", "loaded_on": "2024-06-01"}
+        view = {"activity_page_id": 1, "activity_service_type_id": 2, "loaded_on": "2024-06-01"}
+        row, user = (visit, "uid") if events == "short_url_visits" else (view, "user_data_id")
+        return [row | {user: number} for number in users]
+
+    for number, users in enumerate([(1, 1, 2), (4, 5), (1, 6), (4, 5)]):
+        add_file(tmp_path / str(number), events, records(*users))
+        files = Sources(spark, tmp_path / str(number))
+        source = files if from_files else Sources(spark, bound={events: files[events]})
+        result = getattr(jobs, name)(spark, source, tmp_path / "out")
+    add_file(tmp_path / "all", events, records(1, 1, 2, 4, 5, 6))
+    assert_matches_sql(result, tmp_path / "all", statement(name))
+
+    written = set(tmp_path.rglob("*"))
+    getattr(jobs, name)(spark, source, tmp_path / "out")
+    assert set(tmp_path.rglob("*")) == written
 
 
 @pytest.mark.parametrize(
@@ -175,8 +216,8 @@ def test_loads_may_come_in_parts_and_out_of_order(spark, untidy_tables, tmp_path
 @pytest.mark.parametrize(
     "name, events, table",
     [
-        ("last_clicks_upsert", "short_url_visits", "last_clicks"),
-        ("content_reach_incremental", "user_activities", "page_reach"),
+        ("last_clicks_upsert", "short_url_visits", "clicks"),
+        ("content_reach_incremental", "user_activities", "gains"),
     ],
 )
 def test_loads_apply_once(spark, untidy_tables, tmp_path, stop_at_commit, name, events, table):

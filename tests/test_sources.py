@@ -1,4 +1,4 @@
-"""Reading and writing: files, databases, CSV, versioned tables and the shared folder."""
+"""Reading and writing: files, databases, CSV, tables of batches and the shared folder."""
 
 from dataclasses import replace
 from types import SimpleNamespace
@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from reachmill import Database, DatabaseQuery, Sources, jobs
 from reachmill.errors import OutputError, SettingsError, SourceError
 from reachmill.jobs.extracts import land
+from reachmill.operators.changes import changes, latest
 from reachmill.operators.narrowing import Keys
 from reachmill.operators.paging import page_by_offset
+from reachmill.operators.parallel import side_by_side
+from reachmill.sources.batches import BatchTable
 from reachmill.sources.csv_files import read_csv, write_csv
-from reachmill.sources.ledger import Ledger
-from reachmill.sources.versioned import VersionedTable
-from reachmill.sources.workspace import Steps, materialize, scratch_folder
+from reachmill.sources.upserts import upsert
+from reachmill.sources.workspace import Steps, materialize, scratch_folder, scratch_scope
 from reachmill.sqlspec import statement
 from tests.support import add_file, assert_matches_sql, at, in_order, rows, table, write_sources
 
@@ -86,7 +88,7 @@ def test_bound_parts_are_stacked_and_key_ranges_reach_the_database(spark, databa
     matching = sources.matching("user_master", Keys(keys))
     assert rows(matching) == [(1, 1), (3, 4), (3, 9)]
     assert [row[0] for row in rows(parts[0].read(spark, keys))] == [1, 3]
-    assert [row[0] for row in rows(replace(parts[0], most_listed=1).read(spark, keys))] == [1, 3]
+    assert [row[0] for row in rows(replace(parts[0], most_listed=1).read(spark, keys))] == [1, 2, 3]
     assert sources.matching("user_master", Keys(keys.limit(0))).isEmpty()
 
 
@@ -164,43 +166,58 @@ def test_reloading_an_edited_catalog(spark, tmp_path):
         jobs.reload_catalog(spark, tmp_path / "renamed.csv")
 
 
-def test_versioned_table_survives_failures_and_replays(spark, tmp_path):
+def test_batches_survive_failures_and_replays(spark, tmp_path):
     schema = "n bigint, part int"
-
-    def opened():
-        return VersionedTable(spark, str(tmp_path), schema, "part")
-
-    assert opened().read().isEmpty()
-    opened().append(0, table(spark, schema, [(1, 1), (2, 2)]))
+    saved = BatchTable(spark, str(tmp_path / "numbers"), schema, "part")
+    assert saved.read().isEmpty()
+    saved.write(0, table(spark, schema, [(1, 1), (2, 2)]))
     failing = spark.range(4).selectExpr("IF(id = 3, raise_error('stop'), id) AS n", "1 AS part")
     with pytest.raises(Exception, match="stop"):
-        opened().append(1, failing)
-    assert rows(opened().read()) == [(1, 1), (2, 2)]
+        saved.write(1, failing, rebalance=False)
+    assert rows(saved.read()) == [(1, 1, 0), (2, 2, 0)]
 
-    opened().replace(1, table(spark, schema, [(5, 1)]), [1])
-    opened().append(1, table(spark, schema, [(5, 1)]))
-    assert rows(opened().read()) == [(2, 2), (5, 1)] and rows(opened().read(since=1)) == [(5, 1)]
-    opened().replace(2, table(spark, schema, []), [2], notes={"emptied": 2})
-    assert rows(opened().read()) == [(5, 1)] and opened().notes == {"emptied": 2}
-    with pytest.raises(OutputError, match="ahead of 0"):
-        opened().append(0, table(spark, schema, [(7, 1)]))
+    saved.write(1, table(spark, schema, [(6, 3)]))
+    saved.write(1, table(spark, schema, [(5, 1)]))
+    saved.write(2, table(spark, schema, []))
+    assert rows(spark.read.parquet(saved.path), "n", "batch") == [(1, 0), (2, 0), (5, 1)]
+    assert rows(saved.read(before=1), "n") == [(1,), (2,)]
+    with pytest.raises(OutputError, match="ahead of batch 0"):
+        saved.write(0, table(spark, schema, [(7, 1)]))
 
 
-def test_ledger_writes_only_changes_and_folds_old_ones(spark, tmp_path):
+def test_an_upsert_writes_only_what_changes(spark, tmp_path):
     schema = "key bigint, part int, n bigint"
-    ledger = Ledger(spark, str(tmp_path), schema, "part", fold_after=2)
+    saved = BatchTable(spark, str(tmp_path), schema, "part")
 
-    def entries_after(version, *records):
+    def written_by(batch, *records):
         def highest(both):
             return both.groupBy("key", "part").agg(F.max("n").alias("n"))
 
-        ledger.merge(version, table(spark, schema, records), "key", highest)
-        return rows(ledger.entries.read(since=version), "key", "n", "change")
+        upsert(saved, batch, table(spark, schema, records), "key", highest)
+        return rows(saved.read().where(F.col("batch") == batch), "key", "n")
+
+    assert written_by(0, (1, 0, 5), (2, 0, None), (3, 1, None)) == [(1, 5), (2, None), (3, None)]
+    for _ in range(2):
+        assert written_by(1, (1, 0, 4), (2, 0, 7), (3, 1, None)) == [(2, 7)]
+    assert rows(latest(saved.read(), "key")) == [(1, 0, 5), (2, 0, 7), (3, 1, None)]
+
 
-    assert entries_after(0, (1, 0, 5), (2, 0, None)) == [(1, 5, 1), (2, None, 1)]
-    assert entries_after(1, (1, 0, 4), (2, 0, 7)) == [(2, None, -1), (2, 7, 1)]
-    assert entries_after(2, (1, 0, 6)) == [(1, 6, 1), (2, 7, 1)]
-    assert rows(ledger.read()) == [(1, 0, 6), (2, 0, 7)] and ledger.entries.read().count() == 2
+def test_changes_lead_from_the_old_rows_to_the_new(spark):
+    old = table(spark, "key bigint, n bigint", [(1, 1), (2, 2), (3, 3), (4, None)])
+    new = table(spark, "key bigint, n bigint", [(1, 1), (2, None), (4, None), (5, 5)])
+    changed = changes(old, new, "key")
+    assert rows(changed) == [(2, None, False), (3, 3, True), (5, 5, False)]
+    history = old.selectExpr("*", "false AS deleted", "0 AS batch")
+    assert rows(latest(history.union(changed.selectExpr("*", "1")), "key")) == rows(new)
+
+
+def test_a_scope_removes_its_own_tables_even_if_it_fails(spark, configure, tmp_path):
+    configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    configure("spark.checkpoint.dir", str(tmp_path))
+    outside = materialize(spark.range(1))
+    with pytest.raises(ZeroDivisionError), scratch_scope():
+        side_by_side(spark, lambda: materialize(outside), lambda: 1 / 0)
+    assert rows(outside) == [(0,)] and len(list(tmp_path.iterdir())) == 1
 
 
 def test_an_iteration_keeps_only_its_latest_steps(spark, configure, tmp_path):
