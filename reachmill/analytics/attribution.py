@@ -137,33 +137,43 @@ def holdout_lift(
     item within a week of the send, is the campaign's own effect. A listed user who was messaged
     anyway is a recipient. Campaigns without recipients or without controls are left out.
     """
-    plan, types = MonthPlan(spark, source, month, settings), settings.all_types
-    listed = plan.sources["campaign_holdouts"].where("uid != 0").distinct()
-    keyed = content.with_item_key(plan.named_campaigns, types)
-    tested = keyed.join(listed.select("campaign_id").distinct(), "campaign_id")
-    sent = plan.sent_by(content.of_known_items(tested, plan.sources["content_items"]))
-    send, member = ["campaign_id", "sent_at", *content.ITEM], ["campaign_id", "uid"]
-    known = content.with_item_key(sent, types).where("uid != 0")
-    recipients = materialize(known.select(*send, "uid").distinct())
-
-    spared = listed.join(recipients, member, "left_anti").withColumn("held_back", F.lit(True))
-    controls = join_skewed(spared, recipients.select(*send).distinct(), "campaign_id")
-    arms = materialize(stack([recipients.withColumn("held_back", F.lit(False)), controls]))
-    around = reads_around(arms, content.page_views(plan.sources["user_activities"], types))
+    plan = MonthPlan(spark, source, month, settings)
+    listing = plan.sources["campaign_holdouts"].select("campaign_id").distinct()
     return (
-        arms.join(around, member, "left")
+        campaign_groups(plan, plan.named_campaigns.join(listing, "campaign_id"))
         .groupBy("campaign_id")
         .agg(
-            F.expr("count_if(NOT held_back) AS recipients"),
-            F.expr("count_if(NOT held_back AND after > 0) AS recipient_readers"),
-            F.expr("count_if(held_back) AS controls"),
-            F.expr("count_if(held_back AND after > 0) AS control_readers"),
+            F.expr("sum(treated) AS recipients"),
+            F.expr("sum(treated * has_read) AS recipient_readers"),
+            F.expr("sum(1 - treated) AS controls"),
+            F.expr("sum((1 - treated) * has_read) AS control_readers"),
         )
         .where("controls > 0")
         .withColumn("lift", F.expr("recipient_readers / recipients - control_readers / controls"))
     )
 
 
+def campaign_groups(plan: MonthPlan, campaigns: DataFrame) -> DataFrame:
+    """For those of the campaigns that sent an item, each recipient and each user held back.
+
+    ``treated`` is 1 for a recipient, and ``has_read`` if the user read the item within a week.
+    """
+    types, sources = plan.settings.all_types, plan.sources
+    keyed = content.with_item_key(campaigns, types)
+    sent = plan.sent_by(content.of_known_items(keyed, sources["content_items"]))
+    send, member = ["campaign_id", "sent_at", *content.ITEM], ["campaign_id", "uid"]
+    known = content.with_item_key(sent, types).where("uid != 0")
+    recipients = materialize(known.selectExpr(*send, "uid", "1L AS treated").distinct())
+
+    listed = sources["campaign_holdouts"].where("uid != 0").distinct()
+    spared = listed.join(recipients, member, "left_anti").selectExpr("*", "0L AS treated")
+    controls = join_skewed(spared, recipients.select(*send).distinct(), "campaign_id")
+    groups = materialize(stack([recipients, controls]))
+    around = reads_around(groups, content.page_views(sources["user_activities"], types))
+    outcomes = groups.join(around, member, "left")
+    return outcomes.selectExpr(*member, "sent_at", "treated", "IF(after > 0, 1L, 0L) AS has_read")
+
+
 def reads_around(recipients: DataFrame, views: DataFrame) -> DataFrame:
     """Per campaign and recipient who ever read its item, the reads ``before`` and ``after``.
 

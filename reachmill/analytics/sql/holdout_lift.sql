@@ -1,33 +1,11 @@
 -- Readers of a campaign's item in the week after the send, among recipients and held-back users.
--- uses: message_outcomes, content_types, item_reads
-WITH sent AS (
-    SELECT DISTINCT campaign_id, uid, sent_at, content_type, content_id
-    FROM message_outcomes
-    JOIN content_types USING (service_name)
-    JOIN content_items USING (content_type)
-    WHERE content_id = campaign_content_id AND content_id <> 0 AND uid <> 0
-), arms AS (
-    SELECT *, false AS held_back FROM sent
-    UNION
-    SELECT campaign_id, h.uid, sent_at, content_type, content_id, true
-    FROM campaign_holdouts h
-    ANTI JOIN sent USING (campaign_id, uid)
-    JOIN (SELECT DISTINCT * EXCLUDE (uid) FROM sent) USING (campaign_id)
-    WHERE h.uid <> 0
-), outcomes AS (
-    SELECT campaign_id, held_back, EXISTS (
-        SELECT 1 FROM item_reads r
-        WHERE (r.uid, r.content_type, r.content_id) = (a.uid, a.content_type, a.content_id)
-            AND occurred_at >= sent_at AND occurred_at < sent_at + INTERVAL 7 DAY
-    ) AS has_read
-    FROM arms a
-)
+-- uses: campaign_groups
 SELECT campaign_id,
-    count(*) FILTER (NOT held_back) AS recipients,
-    count(*) FILTER (NOT held_back AND has_read) AS recipient_readers,
-    count(*) FILTER (held_back) AS controls,
-    count(*) FILTER (held_back AND has_read) AS control_readers,
+    count(*) FILTER (treated = 1) AS recipients,
+    count(*) FILTER (treated = 1 AND has_read = 1) AS recipient_readers,
+    count(*) FILTER (treated = 0) AS controls,
+    count(*) FILTER (treated = 0 AND has_read = 1) AS control_readers,
     recipient_readers / recipients - control_readers / controls AS lift
-FROM outcomes
+FROM campaign_groups
 GROUP BY campaign_id
 HAVING controls > 0

@@ -4,12 +4,13 @@ Each keeps what it saves under ``<out>/<job>``: its ``model``, its scored table,
 on held-out rows in ``quality.json``.
 """
 
-from reachmill.models.effects import campaign_uplift, content_age_effect
+from reachmill.models.effects import content_age_effect
 from reachmill.models.forecast import daily_reads_forecast
 from reachmill.models.recommendations import content_recommendations
 from reachmill.models.response import click_propensity, rejection_risk
 from reachmill.models.segments import reader_segments
 from reachmill.models.specialities import content_speciality_suggest, speciality_inference
+from reachmill.models.uplift import campaign_uplift
 
 __all__ = [
     "campaign_uplift",

@@ -1,4 +1,4 @@
-"""What difference it makes to send fresher content, or to send a message at all."""
+"""What difference it makes to send fresher content."""
 
 from itertools import groupby
 
@@ -6,26 +6,15 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachmill.analytics.attribution import RESPONSE_SPAN, reads_around
-from reachmill.functions.text import NOT_FOUND
-from reachmill.functions.times import interval, midnight, within
-from reachmill.models.training import report_quality
-from reachmill.operators.joins import join_skewed
 from reachmill.operators.rows import small_table
 from reachmill.period import MonthLike
-from reachmill.plans import content, reports
-from reachmill.plans.messages import NOT_REJECTED
+from reachmill.plans import reports
 from reachmill.plans.month import MonthPlan
 from reachmill.settings import DEFAULTS, Settings
-from reachmill.sources.parquet_files import replace_table
 from reachmill.sources.tables import SourceLike
-from reachmill.sources.workspace import materialize, output_folder
 
 MAX_AGE_MONTHS = 12
 
-# A user's own messages outweigh the average of similar users once there are this many.
-PRIOR_MESSAGES = 10
-
 _EFFECT_SCHEMA = """
     channel_name string, observations bigint, clicked bigint, intercept double, slope double"""
 
@@ -85,100 +74,3 @@ def fit_logistic(
         if np.abs(step).max() < 1e-12:
             break
     return float(fitted[0]), float(fitted[1])
-
-
-def campaign_uplift(
-    spark: SparkSession,
-    source: SourceLike,
-    month: MonthLike = None,
-    out: str | None = None,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
-    """Per profiled user, how much a message raises the chance of reading its item within a week.
-
-    Campaigns have no control group, so each recipient is their own: the week before a send shows
-    what they do without it. Only items that were out for that whole week count. Anything else
-    that promotes an item on its send day is credited to the message.
-
-    ``worth_sending`` marks an uplift above the average. It is learned from weeks that ended
-    before the month, and checked on the month's own messages.
-    """
-    plan = MonthPlan(spark, source, month, settings)
-    folder = f"{output_folder(spark, out)}/campaign_uplift/{plan.month}"
-    views = content.page_views(plan.sources["user_activities"], settings.all_types)
-    trials = materialize(_trials(plan, views))
-    start = midnight(plan.month.start)
-    estimates = estimate_uplift(
-        plan.audience,
-        trials.where(F.col("sent_at") + interval(RESPONSE_SPAN) <= start),
-        views.where(F.col("occurred_at") < start),
-    )
-    saved = replace_table(estimates, f"{folder}/users")
-
-    held_out = join_skewed(trials.where(within("sent_at", *plan.month.bounds)), saved, "uid")
-    observed = held_out.selectExpr(
-        "count(*) AS messages",
-        "avg(read_after - read_before) FILTER (WHERE worth_sending) AS uplift_of_chosen",
-        "avg(read_after - read_before) FILTER (WHERE NOT worth_sending) AS uplift_of_others",
-    )
-    report_quality(spark, folder, observed.first().asDict())
-    return saved
-
-
-def estimate_uplift(users: DataFrame, trials: DataFrame, views: DataFrame) -> DataFrame:
-    """Draws each user's read rates towards those of their peers, and theirs towards everyone's.
-
-    Peers have the same account type and read about as much.
-    """
-    overall_before, overall_after = trials.selectExpr(
-        "coalesce(avg(read_before), 0)", "coalesce(avg(read_after), 0)"
-    ).first()
-    own = trials.groupBy("uid").agg(
-        F.expr("count(*) AS messages"),
-        F.expr("sum(read_before) AS before"),
-        F.expr("sum(read_after) AS after"),
-    )
-    activity = views.groupBy("uid").agg(F.expr("1 + floor(log(3, count(*))) AS activity"))
-    described = materialize(
-        users.join(own, "uid", "left")
-        .join(activity, "uid", "left")
-        .fillna(0, ["messages", "before", "after", "activity"])
-        .withColumn("peers", F.expr(f"concat(activity, ' ', coalesce(usertype, '{NOT_FOUND}'))"))
-    )
-
-    def rate(reads: str, messages: str, prior: object) -> str:
-        return f"({reads} + {PRIOR_MESSAGES} * double({prior})) / ({messages} + {PRIOR_MESSAGES})"
-
-    peers = described.groupBy("peers").agg(
-        F.expr(rate("sum(before)", "sum(messages)", overall_before)).alias("peers_before"),
-        F.expr(rate("sum(after)", "sum(messages)", overall_after)).alias("peers_after"),
-    )
-    return (
-        join_skewed(described, peers, "peers")
-        .selectExpr(
-            *("uid", "speciality", "usertype", "messages"),
-            f"{rate('before', 'messages', 'peers_before')} AS chance_without",
-            f"{rate('after', 'messages', 'peers_after')} AS chance_with",
-        )
-        .withColumn("uplift", F.expr("chance_with - chance_without"))
-        .withColumn("worth_sending", F.col("uplift") > max(overall_after - overall_before, 0.0))
-    )
-
-
-def _trials(plan: MonthPlan, views: DataFrame) -> DataFrame:
-    """Per campaign and reached user, whether they read its item before and after the send."""
-    dates = plan.sources["content_items"].select(*content.ITEM, "published_at")
-    types = plan.settings.all_types
-    dated = join_skewed(content.with_item_key(plan.named_campaigns, types), dates, content.ITEM)
-    was_out = F.col("published_at") + interval(RESPONSE_SPAN) <= F.col("final_datetime")
-    arrived = plan.sent_by(dated.where(was_out)).where(f"uid != 0 AND {NOT_REJECTED}")
-    keyed = content.with_item_key(arrived, types)
-    addressed = keyed.select("campaign_id", "uid", "sent_at", *content.ITEM)
-    recipients = materialize(addressed.distinct())
-    around = reads_around(recipients, views)
-    return recipients.join(around, ["campaign_id", "uid"], "left").selectExpr(
-        "uid",
-        "sent_at",
-        "IF(before > 0, 1, 0) AS read_before",
-        "IF(after > 0, 1, 0) AS read_after",
-    )
