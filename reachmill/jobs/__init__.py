@@ -1,5 +1,6 @@
 """The monthly run, its single tables, and the jobs that load or maintain saved data."""
 
+from reachmill.jobs.audience_history import audience_as_of, audience_versions, record_audience
 from reachmill.jobs.backfill import backfill_months
 from reachmill.jobs.calendar import reporting_calendar
 from reachmill.jobs.deliverables import reload_catalog, report_bundle
@@ -43,6 +44,8 @@ __all__ = [
     "age_report",
     "age_report_corrected",
     "audience",
+    "audience_as_of",
+    "audience_versions",
     "backfill_months",
     "best_delivery",
     "campaign_base",
@@ -66,6 +69,7 @@ __all__ = [
     "message_keys",
     "monthly_run",
     "publish_click_fact",
+    "record_audience",
     "refresh_click_fact_month",
     "reload_catalog",
     "report_base",
