@@ -22,6 +22,8 @@ from reachmill.llm.corpus import boxed, doc_id, whole_text
 UNDETERMINED = "und"
 MOST_LANGUAGES = 1_000
 _TRIGRAMS_PER_TILE = 1_024
+# A text of this many different trigrams must reach half the score that a long one must.
+_HALF_EVIDENCE = 20
 
 
 @dataclass(frozen=True)
@@ -111,24 +113,22 @@ def identify_language(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
 
     The score is the cosine, or 0 if that is negative. Of equally near languages the first in
     sorted order wins. A text without a letter is ``und`` with score 0, as is every text if no
-    language was learned.
+    language was learned. No rows give no rows.
     """
-    return _identified(docs.select(doc_id(), whole_text()), prototypes)
+    return _identified(docs.select(doc_id(), whole_text()), prototypes).drop("trigrams")
 
 
-def drop_unidentified(
-    docs: DataFrame, prototypes: Prototypes, min_score: float = 0.1, min_chars: int = 200
-) -> DataFrame:
+def drop_unidentified(docs: DataFrame, prototypes: Prototypes, min_score: float = 0.1) -> DataFrame:
     """The rows, with all their columns, that have a letter and resemble a learned language.
 
-    A few words score low in any language, so ``min_score`` applies from ``min_chars`` on. If no
-    language was learned, there is nothing to compare with and only texts without a letter go.
+    A few words score low in any language, so the score that a text must reach rises smoothly
+    towards ``min_score`` with its number of different trigrams. If no language was learned, there
+    is nothing to compare with and only texts without a letter go.
     """
     if not prototypes.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))
-    short = (F.length(whole_text()) < min_chars).alias("short")
-    judged = _identified(boxed(docs, short, whole_text()), prototypes)
-    resembles = F.col("short") | (F.col("score") >= min_score)
+    judged = _identified(boxed(docs, whole_text()), prototypes)
+    resembles = F.col("score") >= min_score * F.expr(f"trigrams / (trigrams + {_HALF_EVIDENCE})")
     return judged.where((F.col("lang_pred") != UNDETERMINED) & resembles).select("row.*")
 
 
@@ -144,14 +144,16 @@ def _identified(rows: DataFrame, prototypes: Prototypes) -> DataFrame:
         return languages[cosines.argmax()], float(cosines.max().clip(0, 1).round(9))
 
     def predict(texts: list[str]) -> Columns:
-        found = []
+        found, sizes = [], []
         for block in letters.blocks(texts):
             profiles = np.zeros((len(block), dimensions), np.float32)
-            space.bundle(profiles, *letters.trigram_counts(block))
+            trigrams, owners, *entries = letters.trigram_counts(block)
+            space.bundle(profiles, trigrams, owners, *entries)
             found += map(nearest, _unit(profiles.astype(float)))
-        return [language for language, _ in found], [score for _, score in found]
+            sizes += np.bincount(owners, minlength=len(block)).tolist()
+        return [language for language, _ in found], [score for _, score in found], sizes
 
-    return map_texts(rows, predict, "lang_pred string, score double")
+    return map_texts(rows, predict, "lang_pred string, score double, trigrams long")
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -66,10 +66,32 @@ def test_only_texts_without_a_letter_are_undetermined(docs, records, prototypes)
     assert rows(kept, "doc_id", "score") == in_order((own, "score") for own, has in lettered if has)
 
 
-def test_a_long_text_in_no_learned_language_is_dropped(spark, prototypes):
-    texts = [prose(1, 100, SYLLABLES["open"]), prose(1, 100, "κα νε ρι σο λυ"), "κα"]
-    kept = drop_unidentified(documents(spark, enumerate(texts)), prototypes)
-    assert rows(kept, "doc_id") == [(0,), (2,)]
+def test_a_text_in_no_learned_language_is_dropped_however_it_is_padded(spark, prototypes):
+    def texts(syllables: str) -> list[str]:
+        bare = (prose(seed, words, syllables) for seed in range(5) for words in (8, 28, 100))
+        return [text.ljust(length) for text in bare for length in (0, 199, 200)]
+
+    known = [*texts(SYLLABLES["open"]), "tane"]
+    docs = documents(spark, enumerate(known + texts("κα νε ρι σο λυ")))
+    assert rows(drop_unidentified(docs, prototypes), "doc_id", "text") == list(enumerate(known))
+
+
+def test_scores_equal_the_cosines_of_plainly_bundled_profiles(spark, prototypes):
+    def letter(char: str) -> np.ndarray:
+        return np.random.default_rng([0, ord(char)]).integers(0, 2, 2_048, np.int8) * 2.0 - 1
+
+    def profile(text: str) -> np.ndarray:
+        total, spaced = np.zeros(2_048), f" {text} "
+        for (a, b, c), count in Counter(zip(spaced, spaced[1:], spaced[2:])).items():
+            bound = np.roll(letter(a), 2) * np.roll(letter(b), 1) * letter(c)
+            total += round(8 * count**0.5) * bound
+        return total / np.linalg.norm(total)
+
+    learned = {lang: profile(prose(0, 500, syllables)) for lang, syllables in SYLLABLES.items()}
+    texts = [prose(seed, 1 + seed, " ".join(SYLLABLES.values())) for seed in range(12)]
+    for own, lang, score in rows(identify_language(documents(spark, enumerate(texts)), prototypes)):
+        cosines = {name: vector @ profile(texts[own]) for name, vector in learned.items()}
+        assert lang == max(cosines, key=cosines.get) and score == pytest.approx(cosines[lang])
 
 
 def test_nothing_is_identified_without_training_text(docs, records):
