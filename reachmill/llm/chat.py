@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reachmill.errors import SettingsError
 from reachmill.llm.corpus import whole_text
 from reachmill.llm.prefix_sums import with_prefix_sum
+from reachmill.llm.ranking import with_rank
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.rows import stack
 from reachmill.sources.workspace import materialize
@@ -19,11 +20,10 @@ from reachmill.sources.workspace import materialize
 _OPEN, _BODY, _CLOSE = "<turn>", "<text>", "</turn>\n"
 # What follows the "<" of a control string, or of one that is already escaped.
 _CONTROL_AHEAD = r"(?=\\*+(?:/?turn|text)>)"
-_MARKER_TOKENS = 4
-_BYTES_PER_TOKEN = 4
+_MARKER_TOKENS = 10
 _TURN_ORDER = ("turn", "role", "text", "tokens")
 
-# A long conversation is summed in slices of turn numbers, and cut in segments of tokens.
+# A long conversation is summed in slices of turns, and cut in segments of tokens.
 _TURNS_PER_SLICE = 1_024
 _BUDGETS_PER_SEGMENT = 16
 
@@ -37,33 +37,49 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"<\\{_CONTROL_AHEAD}", "<")
 
 
+def estimated_tokens(text: Column) -> Column:
+    """A count of byte-level BPE tokens that errs high, also for rare words and other scripts.
+
+    A space or a letter from a to z counts half, and every other byte one.
+    """
+    others = F.octet_length(F.regexp_replace(text, "[a-z ]+", ""))
+    return F.ceil((F.octet_length(text).cast("long") + others) / 2)
+
+
 def chat_windows(
     turns: DataFrame, budget: int = 1_024, history: int = 256, tokens: Column | None = None
 ) -> DataFrame:
     """Formats the rows ``conv_id``, ``turn``, ``role`` and ``text``; returns one row per window.
 
     Its columns are ``conv_id``, ``first_token`` (where its new turns begin in the conversation),
-    ``text``, ``n_tokens``, ``repeated_turns`` (how many of its first turns came before) and
-    ``loss_spans`` (code points, end exclusive). ``tokens`` may give each turn's exact count;
-    otherwise it is estimated from the bytes.
+    ``text``, ``n_tokens``, ``repeated_turns`` (how many of its first turns came before),
+    ``loss_spans`` (code points, end exclusive) and ``spread`` (whether its conversation was too
+    long for one task). ``tokens`` may give each turn's exact count, in place of
+    ``estimated_tokens``. Windows are filled greedily, but one always begins at the first turn
+    after every 16 budgets of tokens, so that these stretches can be cut independently.
 
     A window repeats at most ``history`` tokens beside the system turn. Turns are never cut, so it
     exceeds the budget only if one turn and the system turn do. A null role or text is empty, null
     ids are one conversation, and null turn numbers come last. Rows of one turn number are all
-    kept, in the order of role and text.
+    kept, in the order of role and text. No rows give no rows.
     """
     if not 0 <= history < budget:
         raise SettingsError("the history must be smaller than the budget")
-    estimate = _MARKER_TOKENS + F.ceil(F.octet_length(whole_text()) / _BYTES_PER_TOKEN)
+    role = F.coalesce("role", F.lit("")).alias("role")
+    estimate = _MARKER_TOKENS + estimated_tokens(F.concat(role, whole_text()))
     rows = turns.select(
         "conv_id",
         "turn",
-        F.coalesce("role", F.lit("")).alias("role"),
+        role,
         whole_text(),
         F.greatest(estimate if tokens is None else tokens, F.lit(1)).cast("long").alias("tokens"),
     )
-    segments = stack(_segments(summed, budget, history) for summed in _with_token_sums(rows))
-    return _rendered(_spans(segments, budget, history))
+
+    def windows(spread: bool, summed: DataFrame) -> DataFrame:
+        spans = _spans(_segments(summed, budget, history), budget, history)
+        return _rendered(spans).withColumn("spread", F.lit(spread))
+
+    return stack(map(windows, (False, True), _with_token_sums(rows)))
 
 
 def read_back(windows: DataFrame) -> DataFrame:
@@ -87,7 +103,12 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     """Counts and SHA-256 digests of what the windows hold, to check them against their source.
 
     Unlike the formatting, a digest of a whole conversation needs that conversation in one task.
+    Those that are in one already are digested apart, which spares shuffling them again.
     """
+    return stack(_digests(windows.where(part)) for part in ("NOT spread", "spread"))
+
+
+def _digests(windows: DataFrame) -> DataFrame:
     lines = r"array_join(transform(new_turns, t -> concat(t.role, '\n', t.text, '\n')), '')"
     part = F.expr(f"struct(first_token, {lines} AS turns, array_join(targets, '') AS loss)")
     return (
@@ -122,8 +143,10 @@ def _with_token_sums(rows: DataFrame) -> list[DataFrame]:
         return [_summed_whole(rows)]
     short = join_skewed(keyed, long_ones, "conversation", "left_anti")
     long = join_skewed(keyed, long_ones, "conversation", "left_semi")
-    slice_of = F.struct(F.isnull("turn"), F.floor(F.col("turn") / _TURNS_PER_SLICE))
-    sliced = with_prefix_sum(long, ["conversation"], slice_of, _TURN_ORDER, F.col("tokens"))
+    # Turn numbers may be null or equal, so it is the turns' places that are sliced.
+    ranked, _ = with_rank(materialize(long), *map(F.asc_nulls_last, ("conv_id", *_TURN_ORDER)))
+    slice_of = F.expr(f"rank DIV {_TURNS_PER_SLICE}")
+    sliced = with_prefix_sum(ranked, ["conversation"], slice_of, ["rank"], F.col("tokens"))
     return [_summed_whole(short), sliced]
 
 
@@ -173,10 +196,9 @@ def _spans(segments: DataFrame, budget: int, history: int) -> DataFrame:
     end = "coalesce(get(starts, i + 1), last_token)"
     history_start = f"least(s, greatest(s - {history}, {end} - {budget} + system_tokens))"
     shown = f"filter(turns, t -> t.pinned OR t.before >= {history_start} AND t.before < {end})"
-    return segments.withColumn("starts", F.expr(starts)).selectExpr(
-        "conv_id",
-        f"inline(transform(starts, (s, i) -> struct(s AS first_token, {shown} AS shown)))",
-    )
+    span = f"explode(transform(starts, (s, i) -> struct(s AS first_token, {shown} AS shown)))"
+    spans = segments.withColumn("starts", F.expr(starts)).withColumn("span", F.expr(span))
+    return spans.select("conv_id", "span.*")
 
 
 def _rendered(spans: DataFrame) -> DataFrame:

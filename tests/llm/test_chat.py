@@ -3,12 +3,15 @@
 import random
 from collections import defaultdict
 from hashlib import sha256
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from reachmill.llm.chat import chat_windows, conversation_digests, escape, read_back, unescape
 from reachmill.llm.corpus import read_table
+from reachmill.llm.vocabulary import tokenizer_file
 from reachmill.operators.rows import small_table
 from tests.llm.corpora import CLASHING, prose
 from tests.support import in_order, rows
@@ -82,6 +85,52 @@ def test_long_conversation_stays_in_budget_across_slices_and_segments(spark):
         assert 0 < repeated - len(records[0][3]) <= 10
 
 
+def plain_windows(sizes: list[int], system: int, budget: int, history: int):
+    """First token, tokens and repeated turns of each window, found turn by turn."""
+    before, starts = list(accumulate(sizes, initial=0)), [0]
+    for turn in range(1, len(sizes)):
+        first = before[starts[-1]]
+        room = budget - history - system if first else budget
+        fits = before[turn + 1] - first <= room or before[turn] == system
+        if not fits or before[turn] // (16 * budget) > first // (16 * budget):
+            starts.append(turn)
+    for start, end in pairwise([*starts, len(sizes)]):
+        pinned, repeated = int(system > 0 and start > 0), []
+        tokens = before[end] - before[start] + pinned * system
+        for size in reversed(sizes[pinned:start]):
+            if sum(repeated) + size > min(history, budget - tokens):
+                break
+            repeated.append(size)
+        yield before[start], tokens + sum(repeated), pinned + len(repeated)
+
+
+def test_windows_are_those_that_a_plain_loop_chooses(spark):
+    draw, records, expected = random.Random(3), [], []
+    for conv_id, length in enumerate([1, 2, 5, 9, 30, 200, 200, 1_500]):
+        sizes = draw.choices([1, 2, 5, 9, 25, 45], [9, 9, 9, 9, 2, 1], k=length)
+        roles = ["system" if conv_id % 2 else "user"] + ["user"] * (length - 1)
+        records += [(conv_id, n, roles[n], "x" * size) for n, size in enumerate(sizes)]
+        expected += [(conv_id, *w) for w in plain_windows(sizes, conv_id % 2 * sizes[0], 40, 10)]
+    windows = chat_windows(turns(spark, records), 40, 10, tokens=F.length("text"))
+    assert rows(windows, "conv_id", "first_token", "n_tokens", "repeated_turns") == expected
+
+
+def test_the_budget_holds_in_real_tokens(spark, sample):
+    tokenizer = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json")))
+    windows = chat_windows(read_table(spark, sample.with_name("sf0.1"), "conversations"))
+    texts = [text for (text,) in rows(read_back(windows).where("size(new_turns) > 1"), "text")]
+    over = sum(len(encoded) > 1_024 for encoded in tokenizer.encode_batch(texts))
+    assert len(texts) > 500 and over < len(texts) / 100
+
+
+def test_a_long_conversation_does_not_reshuffle_the_short_ones(spark, explain):
+    records = [(1, None, "user", str(n)) for n in range(1_100)] + [(2, 0, "user", "short")]
+    windows = chat_windows(turns(spark, records))
+    assert_round_trip(windows, records)
+    of_short_ones = explain(conversation_digests(windows), "simple").split("LeftAnti")[0]
+    assert of_short_ones.count("Exchange") == 1
+
+
 def test_short_conversations_are_shuffled_once(spark, sample, capsys):
     conversation_digests(chat_windows(read_table(spark, sample, "conversations"))).explain()
     assert capsys.readouterr().out.count("Exchange") == 1
