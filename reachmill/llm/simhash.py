@@ -25,6 +25,7 @@ from reachmill.llm.corpus import identity, keep_once, whole_text
 from reachmill.operators.graphs import linked_components
 from reachmill.operators.hot_keys import has_hot_key
 from reachmill.operators.joins import join_skewed
+from reachmill.operators.parallel import spread
 from reachmill.sources.workspace import materialize
 
 _SEED = 42
@@ -95,7 +96,7 @@ def near_copies(
 
     That is the smallest id that can be reached through fingerprints at most ``radius`` bits
     apart. A repeated row is returned again. A row without an id is linked like any other but
-    names no component, so the id of a component with no other rows is null.
+    names no component, so the id of a component with no other rows is null. No rows give no rows.
     """
     rows = _grouped(docs, shingle_words, radius, tree_size)
     return rows.selectExpr("identity.doc_id", "fingerprint", "first.doc_id AS component_id")
@@ -194,7 +195,10 @@ def _shard_trees(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFr
 
 
 def _tree_links(trees: DataFrame, radius: int, broadcast: bool) -> DataFrame:
-    """A tree's fingerprints search their own tree and those before it in the same shard."""
+    """A tree's fingerprints search their own tree and those before it in the same shard.
+
+    A search is few bytes but much work, so the searches are dealt over all cores.
+    """
     probes = trees.selectExpr(
         "mask", "bits", "nodes AS probes", "explode(sequence(0, part)) AS part"
     )
@@ -210,8 +214,9 @@ def _tree_links(trees: DataFrame, radius: int, broadcast: bool) -> DataFrame:
                         groups.unite(probe, near)
             yield groups.stars()
 
-    found = searches.select("probes", "nodes", "parents")
-    return map_batches(found, search, "high long, low long")
+    pair = F.expr("xxhash64(mask, probes[0], nodes[0])")
+    found = spread(searches.select("probes", "nodes", "parents", pair.alias("pair")), "pair")
+    return map_batches(found.drop("pair"), search, "high long, low long")
 
 
 def _midpoint_links(fingerprints: DataFrame, radius: int) -> DataFrame:

@@ -72,6 +72,14 @@ def test_chains_and_crowded_shards_lose_no_link(spark, radius, broadcast_nodes,
     assert rows(linked_components(links)) == sorted(expected)
 
 
+@pytest.mark.parametrize("broadcast_nodes", [0, 10**6])
+def test_a_tight_family_is_searched_on_all_cores(spark, broadcast_nodes):
+    family = spark.range(0, 4_000, numPartitions=1).selectExpr("shiftleft(id, 20) AS fingerprint")
+    links = near_links(family, radius=1, broadcast_nodes=broadcast_nodes)
+    tasks = links.selectExpr("spark_partition_id()").distinct().count()
+    assert tasks >= min(spark.sparkContext.defaultParallelism, 8)
+
+
 @given(st.lists(st.integers(-300, 300), min_size=1, unique=True), st.integers(-300, 300))
 def test_tree_search_equals_a_scan(values, probe):
     built = BKTree.of(values)
