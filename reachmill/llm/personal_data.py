@@ -6,39 +6,47 @@ that decides (``weak_labels``). *Base* spans, the e-mail addresses and the valid
 card numbers and international phone numbers, are reported whatever it says.
 """
 
-import logging
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachmill.llm.corpus import doc_id, row_number, whole_text
-from reachmill.llm.span_kinds import KINDS, Kind, digit_count, labelers, passes_check
-from reachmill.llm.weak_labels import train_on_votes
+from reachmill.llm.span_kinds import (
+    GIVEN_NAMES,
+    KINDS,
+    SURNAMES,
+    Kind,
+    digit_count,
+    labelers,
+    passes_check,
+    span_features,
+)
+from reachmill.llm.weak_labels import classify
 from reachmill.sources.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 BASE_KINDS = [kind.name for kind in KINDS if kind.base]
 _CONTEXT_CHARS = 32
 _SHORTEST_CARD = 13
 
 
-def find_personal_data(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, threshold: float = 0.75, common_words: Iterable[str] = ()
+) -> DataFrame:
     """``doc_id`` and the ``spans`` of every row, repeated or without an id or not.
 
     A span has ``kind``, ``start`` and ``end`` (code points, end exclusive), ``base`` and the
     classifier's ``probability``. Base spans are each kind's leftmost matches that do not overlap
     and pass its check. Another span is added from the probability ``threshold`` on, unless it
     overlaps a base span; a match that failed its check then has a kind such as ``card_like``.
-    Spans are ordered by kind, base kinds first, and start. An empty text has none.
+    Spans are ordered by kind, base kinds first, and start. An empty text has none, and no rows give
+    no rows. ``common_words``, in lower case, tell names from ordinary words that are capitalised.
     """
     matches = materialize(_matches(docs))
     votes = labelers()
-    size = F.least(F.floor(F.log2(F.length("span"))), F.lit(6))
-    voted = _candidates(matches).withColumns(votes | {"size": size})
-    candidates = materialize(voted.drop("span", "left", "right"))
-    classifier = train_on_votes(candidates, list(votes), ["kind", "size"])
-    log.info("estimated accuracies: %s", classifier.accuracies)
+    proposed = _with_ordinary_words(_candidates(matches), common_words)
+    voted = proposed.withColumns(votes | {"features": span_features()})
+    candidates = materialize(voted.drop("span", "left", "right", "ordinary"))
 
     names = [kind.name for kind in KINDS] + [f"{name}_like" for name in BASE_KINDS]
     failed = F.col("kind").isin(BASE_KINDS) & ~F.col("base")
@@ -46,7 +54,8 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
     place = F.array_position(F.lit(names), F.col("kind"))
     in_order = F.sort_array(F.collect_list(F.struct(place, span)))
     found = (
-        candidates.withColumns({"probability": classifier.probability(), "covered": _meets_base()})
+        classify(candidates, ["row", "kind", "start"], list(votes))
+        .withColumn("covered", _meets_base())
         .where(F.col("base") | (F.col("probability") >= threshold) & ~F.col("covered"))
         .withColumn("kind", F.concat("kind", F.when(failed, "_like").otherwise("")))
         .groupBy("row")
@@ -75,7 +84,7 @@ def _matches(docs: DataFrame) -> DataFrame:
                 span.alias("span"),
                 F.length(gaps[place]).alias("gap"),
                 F.right(gaps[place], F.lit(_CONTEXT_CHARS)).alias("left"),
-                F.left(gaps[place + 1], F.lit(1)).alias("right"),
+                F.left(gaps[place + 1], F.lit(_CONTEXT_CHARS)).alias("right"),
             ),
         )
 
@@ -103,6 +112,31 @@ def _candidates(matches: DataFrame) -> DataFrame:
     )
 
 
+def _with_ordinary_words(candidates: DataFrame, common_words: Iterable[str]) -> DataFrame:
+    """Marks which words of a name are ``ordinary``. Of three, such a first word is cut off."""
+    words = " ".join(sorted(set(common_words) - {*GIVEN_NAMES.split(), *SURNAMES.split()}))
+    lexicon = candidates.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.split(F.lit(words), " ")), F.lit("1")
+    )
+    split = F.when(F.col("kind") == "name", F.split(F.lower("span"), " "))
+    marked, marks = candidates, []
+    for at in range(3):
+        word, mark = f"word_{at}", f"mark_{at}"
+        marked = marked.withColumn(word, F.get(split, at))
+        marked = marked.join(lexicon.toDF(word, mark), word, "left")
+        marks.append(F.when(F.isnotnull(word), F.coalesce(mark, F.lit("0"))))
+    ordinary = F.concat_ws("", *marks)
+    opened = ordinary.rlike("^10.")
+    cut = F.when(opened, F.instr("span", " ")).otherwise(0)
+    changes = {
+        "span": F.substr("span", cut + 1),
+        "left": F.concat("left", F.left("span", cut)),
+        "start": F.col("start") + cut,
+        "ordinary": F.substr(ordinary, opened.cast("int") + 1),
+    }
+    return marked.withColumns(changes).select(*candidates.columns, "ordinary")
+
+
 def _meets_base() -> Column:
     """Whether a base span overlaps this one, from running extremes rather than from pairs."""
     rising, falling = (Window.partitionBy("row").orderBy(way("start")) for way in (F.asc, F.desc))

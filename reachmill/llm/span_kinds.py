@@ -49,7 +49,6 @@ class Kind:
     usual_shape: str | None = None
     known_start: str | None = None
     known_end: str | None = None
-    needs_cue: bool = False
 
 
 def _one_of(words: str) -> str:
@@ -129,7 +128,7 @@ KINDS = [
     ),
     Kind(
         "local_phone",
-        r"(?:\(\d{3}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+        r"(?:(?:\(\d{3}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]|(?<!\d)\d{5}[ -]?\d)\d{4}(?!\d)",
         hint="[0-9]",
         cues=_PHONE_CUES,
         usual_shape=r"^(\(\d{3}\) ?|\d{3}-)\d{3}-",
@@ -162,7 +161,6 @@ KINDS = [
         cues=f"{_SALUTATIONS} name patient regards signed sincerely",
         known_start=_one_of(GIVEN_NAMES),
         known_end=_one_of(SURNAMES),
-        needs_cue=True,
     ),
 ]
 
@@ -173,17 +171,20 @@ def passes_check() -> Column:
 
 
 def labelers() -> dict[str, Column]:
-    """Votes of 1, -1 or 0 on a ``span`` of some ``kind``, given the text ``left`` and ``right``."""
+    """Votes of 1, -1 or 0 on a ``span`` of some ``kind``, given the text ``left`` and ``right``.
+
+    ``ordinary`` has a 1 for each word of a name that is a common word, and a 0 for each other.
+    """
     span, left = F.lower("span"), F.lower("left")
 
     def matches(pattern: Callable[[Kind], str | None]) -> Column:
         return _by_kind(lambda kind: pattern(kind) and span.rlike(pattern(kind)))
 
-    filler = _digits(span).rlike(r"(\d)\1{7}|123456789")
+    filler = _digits(span).rlike(r"(\d)\1{7}|123456789") | span.rlike(r"^(\p{L}+) \1( |$)")
     glued = left.rlike(r"[\p{L}\d]\z") | F.col("right").rlike(r"^[\p{L}\d]")
     impersonal = left.rlike(_one_of(IMPERSONAL_CUES) + r"\W*((no|number)\W*)?\z")
     cued = _by_kind(lambda kind: left.rlike(_one_of(kind.cues)))
-    needs_cue = F.col("kind").isin([kind.name for kind in KINDS if kind.needs_cue])
+    ordinary = F.col("ordinary").rlike("^1+$")
     return {
         "regex_check": _vote(passes_check(), ~passes_check()),
         "regex_shape": _vote(matches(lambda kind: kind.usual_shape) & ~filler, filler),
@@ -192,11 +193,31 @@ def labelers() -> dict[str, Column]:
             matches(lambda kind: kind.known_end and f"{kind.known_end}$"),
             span.rlike(_one_of(INSTITUTION_WORDS)),
         ),
-        "context_cue": _vote(cued, needs_cue),
+        "gazetteer_common": -_vote(ordinary),
+        "context_cue": _vote(cued & ~ordinary),
         "context_against": -_vote(glued | impersonal),
     }
 
 
+def span_features() -> Column:
+    """Hashes of how a candidate is spelled and of the words around it, for the classifier.
+
+    Ordinary words turn up in any context, so they are kept from speaking against it for names.
+    """
+    span, left = F.lower("span"), F.lower("left")
+    shape = F.regexp_replace(F.regexp_replace(span, r"\p{L}+", "a"), "[0-9]", "9")
+    traits = [
+        F.regexp_extract(span, r"^\P{Z}+", 0),
+        F.substring_index(span, " ", -1),
+        shape,
+        F.regexp_extract(left, r"\p{L}*\P{L}*\z", 0),
+        F.regexp_extract(left, r"(\p{L}++\P{L}*+){0,2}\z", 0),
+        F.regexp_extract(F.lower("right"), r"^\P{L}*\p{L}*", 0),
+    ]
+    numbered = enumerate(traits)
+    return F.array(*(F.xxhash64("kind", "ordinary", F.lit(at), trait) for at, trait in numbered))
+
+
 def _by_kind(test: Callable[[Kind], Column | None]) -> Column:
     tests = {kind.name: test(kind) for kind in KINDS}
     cases = (F.when(F.col("kind") == name, met) for name, met in tests.items() if met is not None)

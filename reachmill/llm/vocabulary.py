@@ -94,6 +94,14 @@ class Vocabulary:
         return self._library.model.tokenize
 
 
+def lower_case_words(path: str | os.PathLike) -> list[str]:
+    """The lower-case words that are common enough to be one token of a byte-level tokenizer."""
+    with open(path, encoding="utf-8") as file:
+        tokens = json.load(file)["model"]["vocab"]
+    # Such a vocabulary spells the space before a word as a G with a dot.
+    return [token[1:] for token in tokens if re.fullmatch("Ġ[a-z]{3,}", token)]
+
+
 def load_vocabulary(spark: SparkSession, path: str | os.PathLike) -> Vocabulary:
     """Reads a tokenizer's JSON file where the job is submitted; executors need not have it."""
     definition = Path(path).read_text(encoding="utf-8")

@@ -1,66 +1,68 @@
 """Learning from labelers of unknown reliability (Dawid and Skene, 1979; Ratner et al., 2016).
 
-Spark counts the candidates with each combination of votes and traits. These counts are all that
-the estimates depend on, and their number is bounded by the labelers and not by the data. The
-classifier that results is a column expression.
+Spark counts the candidates with each combination of votes. These counts are all that EM needs to
+estimate the labelers, and their number is bounded by the labelers and not by the data. The labels
+that follow train a naive Bayes classifier on hashed features of all candidates. It carries what the
+votes say of some candidates over to those that look alike, or stand in the same context.
 """
 
+import logging
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reachmill.operators.joins import join_skewed
+from reachmill.operators.profiles import Watch
+from reachmill.sources.workspace import materialize, profiled
+
+log = logging.getLogger(__name__)
+
 # Before any evidence a labeler counts as right this often, with the weight of so many votes.
 _PRIOR_ACCURACY, _PRIOR_VOTES = 0.8, 20
 # Labelers are taken to be better than chance, and none to be infallible.
 _ACCURACY_RANGE = 0.55, 0.99
-_RIDGE = 0.01
 _PRECISION = 1e-7
+# An undecided candidate counts this much for both classes, so that a feature says little if the
+# votes are silent on most that have it.
+_UNDECIDED = 0.1
+# Features overlap, so each counts this much of what it would if they were independent.
+_FEATURE_WEIGHT = 0.5
 
 
-@dataclass(frozen=True)
-class SpanClassifier:
-    """Each labeler's estimated accuracy, and a weight for each value of each vote and trait."""
-
-    accuracies: dict[str, float]
-    weights: dict[tuple[str, object], float]
-
-    def probability(self) -> Column:
-        """The chance that a candidate is real. A value that training never saw weighs nothing."""
-        by_column: dict[str, Column] = {}
-        for (name, value), weight in self.weights.items():
-            by_column[name] = by_column.get(name, F).when(F.col(name) == value, weight)
-        log_odds = sum((cases.otherwise(0.0) for cases in by_column.values()), F.lit(0.0))
-        return 1 / (1 + F.exp(-log_odds))
-
-
-def train_on_votes(
-    candidates: DataFrame, labelers: Sequence[str], traits: Sequence[str]
-) -> SpanClassifier:
-    """Estimates the labelers by EM, and fits a logistic regression to the labels that follow.
+def classify(candidates: DataFrame, key: Sequence[str], labelers: Sequence[str]) -> DataFrame:
+    """Replaces the ``features`` of saved candidates by the ``probability`` that they are real.
 
-    A labeler's column holds 1 (real), -1 (not real) or 0 (no vote). A trait is a column with a
-    few non-null values; it lets the classifier carry over what the votes say of similar spans.
+    A labeler's column holds 1 (real), -1 (not real) or 0 (no vote). ``features`` is an array of at
+    least one hash, and ``key`` tells the candidates apart. A candidate's odds are those of its
+    votes times those that the other candidates give its features.
     """
-    names = [*labelers, *traits]
-    cells = sorted(candidates.groupBy(*names).count().collect())
-    counts = np.array([cell["count"] for cell in cells], float)
-    votes = np.array([cell[: len(labelers)] for cell in cells], float).reshape(-1, len(labelers))
-    accuracies, soft_labels = estimate_accuracies(votes, counts)
-
-    features = sorted({(name, cell[name]) for cell in cells for name in names})
-    design = np.array([[cell[name] == value for name, value in features] for cell in cells], float)
-    weights = _logistic_regression(design, soft_labels, counts).tolist() if cells else []
-    return SpanClassifier(dict(zip(labelers, accuracies.tolist())), dict(zip(features, weights)))
+    labelled = candidates.withColumn("log_odds", _log_odds_of_votes(candidates, labelers))
+    lean = F.tanh(F.col("log_odds") / 2)
+    shares = {
+        "real": F.greatest(lean, F.lit(0)) + _UNDECIDED * (1 - F.abs(lean)),
+        "unreal": F.greatest(-lean, F.lit(0)) + _UNDECIDED * (1 - F.abs(lean)),
+    }
+    each = labelled.withColumns(shares).selectExpr(*key, *shares, "explode(features) AS feature")
+    seen = profiled(each, Watch(keys=["feature"]))
+    totals = seen.rows.groupBy("feature").agg(*(F.sum(s).alias(f"all_{s}") for s in shares))
+    evidence = (
+        join_skewed(seen.rows, materialize(totals), "feature", hot=seen.hot("feature"), by=key)
+        .groupBy(*key)
+        .agg(F.expr("sum(ln((1 + all_real - real) / (1 + all_unreal - unreal))) AS evidence"))
+    )
+    odds_against = F.exp(-F.col("log_odds") - _FEATURE_WEIGHT * F.col("evidence"))
+    judged = labelled.join(evidence, list(key)).withColumn("probability", 1 / (1 + odds_against))
+    return judged.drop("features", "log_odds", "evidence")
 
 
 def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each labeler's accuracy, and for each row of votes the chance that its span is real."""
     accuracies = np.full(votes.shape[1], _PRIOR_ACCURACY)
     while True:
-        real = _sigmoid(votes @ np.log(accuracies / (1 - accuracies)))
+        real = (1 + np.tanh(votes @ np.log(accuracies / (1 - accuracies)) / 2)) / 2
         right = (counts * real) @ (votes > 0) + (counts * (1 - real)) @ (votes < 0)
         shares = (right + _PRIOR_ACCURACY * _PRIOR_VOTES) / (counts @ (votes != 0) + _PRIOR_VOTES)
         accuracies, before = shares.clip(*_ACCURACY_RANGE), accuracies
@@ -68,26 +70,9 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarr
             return accuracies, real
 
 
-def _logistic_regression(design: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Newton's method, with a step that is halved until the loss falls."""
-
-    def loss(weights: np.ndarray) -> float:
-        log_odds = design @ weights
-        surprise = np.logaddexp(0, log_odds) - labels * log_odds
-        return counts @ surprise + _RIDGE * weights @ weights / 2
-
-    weights = np.zeros(design.shape[1])
-    while True:
-        fitted = _sigmoid(design @ weights)
-        gradient = design.T @ (counts * (fitted - labels)) + _RIDGE * weights
-        curvature = (design.T * (counts * fitted * (1 - fitted))) @ design
-        step = np.linalg.solve(curvature + _RIDGE * np.eye(len(weights)), gradient)
-        while loss(weights - step) >= loss(weights):
-            step /= 2
-            if np.abs(step).max() < _PRECISION:
-                return weights
-        weights -= step
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(log_odds / 2)) / 2
+def _log_odds_of_votes(candidates: DataFrame, labelers: Sequence[str]) -> Column:
+    cells = np.array(sorted(candidates.groupBy(*labelers).count().collect()), float)
+    cells = cells.reshape(-1, len(labelers) + 1)
+    accuracies = dict(zip(labelers, estimate_accuracies(cells[:, :-1], cells[:, -1])[0].tolist()))
+    log.info("estimated accuracies: %s", accuracies)
+    return sum(F.col(name) * math.log(right / (1 - right)) for name, right in accuracies.items())

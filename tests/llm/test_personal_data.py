@@ -5,12 +5,15 @@ import re
 from hashlib import sha256
 
 import numpy as np
+import pytest
 
 from reachmill.llm import queries
 from reachmill.llm.personal_data import find_personal_data
-from reachmill.llm.weak_labels import estimate_accuracies
-from tests.llm.corpora import column, documents
-from tests.support import in_order
+from reachmill.llm.vocabulary import lower_case_words, tokenizer_file
+from reachmill.llm.weak_labels import classify, estimate_accuracies
+from reachmill.operators.rows import small_table
+from tests.llm.corpora import column, documents, prose
+from tests.support import in_order, rows
 
 
 def digits(span: str) -> list[int]:
@@ -83,6 +86,51 @@ def test_votes_add_spans_and_leave_look_alikes_alone(spark):
         assert [(s.kind, texts[own][s.start : s.end]) for s in spans] == added[texts[own]]
 
 
+def added_spans(spark, texts: list[str]) -> set[tuple[int, str]]:
+    words = lower_case_words(tokenizer_file("byte_bpe_50k.json"))
+    found = find_personal_data(documents(spark, enumerate(texts)), common_words=words).collect()
+    return {(own, texts[own][span.start : span.end]) for own, spans in found for span in spans}
+
+
+def test_common_words_are_no_part_of_a_name(spark):
+    texts = ["Yesterday John Smith moved house", "the nurse saw Maria Okafor", "phone 98765 43210"]
+    found = added_spans(spark, [*texts, "contact Customer Support", "call Main Function"])
+    assert found == {(0, "John Smith"), (1, "Maria Okafor"), (2, "98765 43210")}
+
+
+def test_names_that_no_gazetteer_has_are_found_where_no_labeler_votes(spark):
+    draw = random.Random(4)
+    names = [prose(seed, 2).title() for seed in range(60)]
+    things = ["Customer Support", "Main Function", "Annual Report", "Help Desk", "Green Tea"]
+    cued = ["Dear {}, hello.", "please contact {} today", "signed {} at noon", "then call {} again"]
+    plain = ["the nurse saw {} twice", "we met {} there", "a note from {} came"]
+    texts, planted = [], set()
+    for number in range(900):
+        said = draw.choice(things if number % 3 == 0 else names)
+        texts.append(draw.choice(cued + plain).format(said))
+        if said in names:
+            planted.add((number, said))
+    texts += [f"near {prose(seed, 2, 'ab ek il om').title()} it rains" for seed in range(300)]
+    found = added_spans(spark, texts)
+    assert len(found & planted) >= 0.9 * max(len(found), len(planted))
+
+
+def test_probabilities_equal_a_plain_count_over_the_other_candidates(spark):
+    draw = random.Random(5)
+    records = [(n, *draw.choices([-1, 0, 1], k=2), draw.sample(range(9), 2)) for n in range(60)]
+    _, real = estimate_accuracies(np.array([record[1:3] for record in records]), np.ones(60))
+    expected = []
+    for own, _, _, features in records:
+        odds = real[own] / (1 - real[own])
+        for feature in features:
+            leans = 2 * real[[n for n, *_, its in records if n != own and feature in its]] - 1
+            both = 1 + 0.1 * (1 - abs(leans)).sum()
+            odds *= ((both + leans[leans > 0].sum()) / (both - leans[leans < 0].sum())) ** 0.5
+        expected.append((own, pytest.approx(odds / (1 + odds), abs=1e-5)))
+    candidates = small_table(spark, records, "n long, a int, b int, features array<long>")
+    assert rows(classify(candidates, ["n"], ["a", "b"]), "n", "probability") == expected
+
+
 def test_reliabilities_are_recovered_without_labels():
     draw, accuracies = np.random.default_rng(1), np.array([0.95, 0.85, 0.7, 0.6])
     truth = draw.choice([-1, 1], (20_000, 1))
