@@ -19,12 +19,11 @@ from reachmill.llm.periodic_runs import RunRule, find_periodic_runs
 from reachmill.llm.personal_data import BASE_KINDS, find_personal_data
 from reachmill.llm.quality import learn_quality, score_quality
 from reachmill.llm.resampling import HashedNgrams, draw, importance_weights
-from reachmill.llm.sharding import assign_shards, group_links
+from reachmill.llm.sharding import shard_rows
 from reachmill.llm.simhash import near_copies
 from reachmill.llm.token_counts import count_tokens
 from reachmill.llm.toxicity import learn_toxicity, score_toxicity
-from reachmill.llm.vocabulary import tokenizer_file
-from reachmill.sources.workspace import materialize
+from reachmill.llm.vocabulary import lower_case_words, tokenizer_file
 
 
 def toxicity_scores(spark: SparkSession, folder: Folder, threshold: float = 0.7) -> DataFrame:
@@ -113,16 +112,13 @@ def document_shards(spark: SparkSession, folder: Folder, shards: int = 40) -> Da
     ``grown_shard`` is null, as one more shard would mean sharding anew.
     """
     text = whole_text()
-    docs = materialize(
-        read_table(spark, folder, "documents").select(
-            doc_id(),
-            (F.octet_length(text).cast("long") + 16).alias("size"),
-            F.crc32(text).alias("text_crc32"),
-            F.unhex(F.sha2(text, 256)).alias("digest"),
-        )
+    docs = read_table(spark, folder, "documents").select(
+        doc_id(),
+        (F.octet_length(text).cast("long") + 16).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.unhex(F.sha2(text, 256)).alias("digest"),
     )
-    places = assign_shards(docs, group_links(docs, "digest"), shards).toDF("id", "shard", "slot")
-    return docs.join(places, F.expr("doc_id <=> id")).selectExpr(
+    return shard_rows(docs, "digest", shards).selectExpr(
         "doc_id",
         "size",
         "text_crc32",
@@ -133,7 +129,9 @@ def document_shards(spark: SparkSession, folder: Folder, shards: int = 40) -> Da
     )
 
 
-def personal_data_spans(spark: SparkSession, folder: Folder) -> DataFrame:
+def personal_data_spans(
+    spark: SparkSession, folder: Folder, tokenizers: str | None = None
+) -> DataFrame:
     """Every document's counts and digest of base spans, and all its spans as ``kind:start:end``."""
 
     def listed(spans: Column) -> Column:
@@ -143,7 +141,8 @@ def personal_data_spans(spark: SparkSession, folder: Folder) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    return find_personal_data(read_table(spark, folder, "documents")).select(
+    words = lower_case_words(tokenizer_file("byte_bpe_50k.json", tokenizers))
+    return find_personal_data(read_table(spark, folder, "documents"), common_words=words).select(
         "doc_id",
         *map(count, BASE_KINDS),
         F.sha2(listed(F.filter("spans", lambda s: s.base)), 256).alias("base_sha256"),

@@ -3,19 +3,23 @@
 Linked documents start in random shards. In each pass every document finds the shard that holds
 most of its neighbours. Of two neighbours that want to move only the more eager may, so that every
 move lowers the number of cut links. Quotas then admit as many moves between two shards as go the
-other way, and more while the target has room. Documents without links fill the room that is left.
+other way, and more while the target has room.
+
+Full shards would stall the passes, so they may overflow for a while. Afterwards each hands on its
+surplus, neighbours together, and documents without links fill the room that is left.
 """
 
 import itertools
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachmill.errors import SettingsError
-from reachmill.llm.corpus import doc_id
+from reachmill.llm.corpus import boxed, doc_id
 from reachmill.llm.prefix_sums import with_prefix_sum
+from reachmill.llm.ranking import with_rank
 from reachmill.operators.hot_keys import Hot, has_hot_key
 from reachmill.operators.joins import join_skewed
 from reachmill.sources.workspace import Steps, materialize
@@ -36,35 +40,55 @@ def group_links(rows: DataFrame, group: str) -> DataFrame:
     return linked.where("doc_id != neighbour").drop("group")
 
 
+def shard_rows(rows: DataFrame, group: str, shards: int, seed: int = 0) -> DataFrame:
+    """Every row with a ``shard`` and a ``slot`` of its own, also a repeated one or one without id.
+
+    Rows with the same value in the column ``group`` are linked; null is no group. The rows are
+    sorted and saved on the way, so they should be narrow. See ``assign_shards`` for the rest.
+    """
+    saved = materialize(boxed(rows.drop("shard", "slot"), F.col(group).alias("group")))
+    numbered, _ = with_rank(saved, F.xxhash64(F.col("row").cast("string")))
+    nodes = numbered.withColumnRenamed("rank", "doc_id")
+    places = assign_shards(nodes, group_links(nodes, "group"), shards, seed=seed)
+    return nodes.join(places, "doc_id").select("row.*", "shard", "slot")
+
+
 def assign_shards(
-    docs: DataFrame, links: DataFrame, shards: int, tolerance: float = 0.001, seed: int = 0
+    docs: DataFrame,
+    links: DataFrame,
+    shards: int,
+    tolerance: float = 0.001,
+    slack: float = 1.0,
+    seed: int = 0,
 ) -> DataFrame:
     """Gives each distinct ``doc_id`` a ``shard`` and a ``slot`` in it, both counted from 0.
 
     The shards' numbers of documents are at most one apart, and slots are in random order. A
     repeated id is one document, and so is null. ``links`` has ``doc_id`` and ``neighbour``; their
     direction and repeats do not matter, and those to unknown documents are ignored. A group that
-    is larger than a shard fills one and is cut. Ties are settled by the seed.
+    is larger than a shard fills one and is cut. Ties are settled by the seed. No rows give
+    no rows.
 
     Propagation ends when no document can move, or when two passes in a row each join less than
-    the share ``tolerance`` of the links.
+    the share ``tolerance`` of the links. Meanwhile a shard may exceed its size by the share
+    ``slack``.
     """
     if not 1 <= shards <= MOST_SHARDS:
         raise SettingsError(f"the number of shards must be from 1 to {MOST_SHARDS}")
     nodes = materialize(docs.select(doc_id()).distinct())
     arcs = materialize(_both_ways(links, nodes))
     each, larger = divmod(nodes.count(), shards)
-    capacity = F.lit(each).cast("long") + (F.col("shard") < larger).cast("long")
+    sizes = [each + (shard < larger) for shard in range(shards)]
 
     linked = _ranked(arcs.select("doc_id").distinct(), [], _lot(seed, "start"))
     placed = materialize(linked.selectExpr("doc_id", f"CAST(before % {shards} AS int) AS shard"))
-    placed = _propagate(placed, arcs, capacity, tolerance, seed)
+    hubs, capacity = has_hot_key(arcs, "neighbour"), F.lit(int(sizes[0] * (1 + slack)))
+    placed = _propagate(placed, arcs, hubs, capacity, tolerance, seed)
+    placed = _rebalanced(placed, arcs, hubs, sizes, seed)
 
-    taken = dict(placed.groupBy("shard").count().collect())
-    rooms = (each + (shard < larger) - taken.get(shard, 0) for shard in range(shards))
     unlinked = _ranked(nodes.join(placed, "doc_id", "left_anti"), [], _lot(seed, "fill"))
-    shard = _bisect(list(itertools.accumulate(rooms)), F.col("before")).alias("shard")
-    everything = materialize(placed.unionByName(unlinked.select("doc_id", shard)))
+    shard = _with_room(sizes, _counts(placed, shards), F.col("before"))
+    everything = materialize(placed.unionByName(unlinked.select("doc_id", shard.alias("shard"))))
     slots = _ranked(everything, ["shard"], _lot(seed, "slot"))
     return slots.selectExpr("doc_id", "shard", "before AS slot")
 
@@ -79,9 +103,9 @@ def _both_ways(links: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _propagate(
-    placed: DataFrame, arcs: DataFrame, capacity: Column, tolerance: float, seed: int
+    placed: DataFrame, arcs: DataFrame, hubs: Hot, capacity: Column, tolerance: float, seed: int
 ) -> DataFrame:
-    hubs, little, slow_passes = has_hot_key(arcs, "neighbour"), tolerance * arcs.count() / 2, 0
+    little, slow_passes = tolerance * arcs.count() / 2, 0
     placements, drafts = Steps(), Steps()
     for number in itertools.count(1):
         sizes = placed.groupBy("shard").count()
@@ -100,6 +124,49 @@ def _propagate(
             return placed
 
 
+def _rebalanced(
+    placed: DataFrame, arcs: DataFrame, hubs: Hot, sizes: list[int], seed: int
+) -> DataFrame:
+    """Moves what each shard has beyond its size into the room of the others.
+
+    Documents without a neighbour in their shard leave first. The others leave in the order of their
+    *anchor*, the lowest id among themselves and those neighbours, and take the free places in that
+    order. So at most one group is parted for each shard.
+    """
+    counts = _counts(placed, len(sizes))
+    if all(map(int.__le__, counts, sizes)):
+        return placed
+    neighbours = join_skewed(arcs, placed.toDF("neighbour", "shard"), "neighbour", hot=hubs)
+    lowest = neighbours.groupBy("doc_id", "shard").agg(F.min("neighbour").alias("neighbour"))
+    anchored = materialize(placed.join(lowest, ["doc_id", "shard"], "left"))
+    anchor = F.xxhash64(F.lit(seed), F.least("doc_id", "neighbour"))
+    ranked, _ = with_rank(anchored, F.col("shard"), F.isnull("neighbour"), anchor, F.col("doc_id"))
+
+    def of_shard(values: Iterable[int]) -> Column:
+        return F.get(_array(values), "shard")
+
+    surpluses = (max(count - size, 0) for count, size in zip(counts, sizes))
+    beyond = F.col("rank") - of_shard(itertools.accumulate(counts, initial=1)) - of_shard(sizes)
+    place = beyond + of_shard(itertools.accumulate(surpluses, initial=0))
+    shard = F.when(beyond < 0, F.col("shard")).otherwise(_with_room(sizes, counts, place))
+    return materialize(ranked.select("doc_id", shard.alias("shard")))
+
+
+def _counts(placed: DataFrame, shards: int) -> list[int]:
+    taken = dict(placed.groupBy("shard").count().collect())
+    return [taken.get(shard, 0) for shard in range(shards)]
+
+
+def _with_room(sizes: list[int], counts: list[int], place: Column) -> Column:
+    """The shard that has this one of all the free places, which are numbered from 0."""
+    rooms = (max(size - count, 0) for size, count in zip(sizes, counts))
+    return _bisect(list(itertools.accumulate(rooms)), place)
+
+
+def _array(values: Iterable[int]) -> Column:
+    return F.from_json(F.lit(str(list(values))), "array<bigint>")
+
+
 def _wishes(
     placed: DataFrame, arcs: DataFrame, hubs: Hot, rooms: DataFrame, lot: Column
 ) -> DataFrame:
@@ -148,7 +215,7 @@ def _within_quotas(wishes: DataFrame) -> DataFrame:
 
 def _bisect(ends: list[int], value: Column) -> Column:
     """How many of the rising ``ends`` are at most the value, by binary search."""
-    listed = F.from_json(F.lit(str(ends)), "array<bigint>")
+    listed = _array(ends)
     strides = F.lit([2**power for power in reversed(range(len(ends).bit_length()))])
 
     def advance(count: Column, stride: Column) -> Column:

@@ -1,9 +1,10 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 from reachmill.llm import queries
-from reachmill.llm.sharding import assign_shards, group_links
+from reachmill.llm.sharding import assign_shards, group_links, shard_rows
 from reachmill.operators.rows import small_table
 from tests.llm.corpora import column, documents
 from tests.support import in_order, rows
@@ -11,11 +12,11 @@ from tests.support import in_order, rows
 
 def even_shards(places, shards: int) -> dict:
     """Checks sizes and slots; returns each document's shard."""
-    places, slots = set(rows(places, "doc_id", "shard", "slot")), defaultdict(list)
+    places, slots = rows(places, "doc_id", "shard", "slot"), defaultdict(list)
     for _, shard, slot in places:
         slots[shard].append(slot)
     sizes = [len(slots[shard]) for shard in range(shards)]
-    assert max(sizes) - min(sizes) <= 1 and sum(sizes) == len({own for own, _, _ in places})
+    assert max(sizes) - min(sizes) <= 1 and sum(sizes) == len(places)
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
     return {own: shard for own, shard, _ in places}
 
@@ -39,11 +40,30 @@ def test_full_shards_improve_by_swaps_alone(spark):
     draw = random.Random(1)
     pairs = [(n, n ^ 1) for n in range(400)] + [(n, draw.randrange(400)) for n in range(40)]
     links = small_table(spark, [*pairs, (1, 1), (1, None), (2, 999)], "doc_id long, neighbour long")
-    places = assign_shards(spark.range(400).toDF("doc_id"), links, 4, tolerance=0.1)
+    places = assign_shards(spark.range(400).toDF("doc_id"), links, 4, tolerance=0.1, slack=0)
     shard_of = even_shards(places, 4)
     assert sum(shard_of[one] != shard_of[other] for one, other in pairs) < 0.25 * len(pairs)
 
 
+def test_a_corpus_of_nothing_but_groups_keeps_most_of_them_whole(spark):
+    docs = documents(spark, [(n // 2, str(n // 10)) for n in range(4_000)])
+    places = shard_rows(docs, "text", 40)
+    even_shards(places, 40)
+    used = Counter(text for text, _ in set(rows(places, "text", "shard")))
+    assert len(used) == 400 and sum(shards > 1 for shards in used.values()) <= 40
+
+
+def test_a_small_graph_is_cut_as_little_as_any_even_division_cuts_it(spark):
+    triangles = [(a, b) for a, b in combinations(range(15), 2) if a // 3 == b // 3]
+    links = small_table(spark, triangles, "doc_id long, neighbour long")
+
+    def cut(shard_of: dict) -> int:
+        return sum(shard_of[one] != shard_of[other] for one, other in triangles)
+
+    optimum = min(cut({n: n in half for n in range(15)}) for half in combinations(range(15), 7))
+    assert cut(even_shards(assign_shards(spark.range(15).toDF("doc_id"), links, 2), 2)) == optimum
+
+
 def test_job_keeps_equal_texts_together(spark, sample):
     shard_of, shards = even_shards(queries.document_shards(spark, sample), 40), defaultdict(set)
     for own, text in column(sample, "documents", "text").items():
