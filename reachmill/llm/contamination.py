@@ -43,6 +43,8 @@ def find_contamination(
 ) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_hit``, ``item_ids`` and ``contaminated`` for every row.
 
+    No rows give no rows, and an empty benchmark hits no word.
+
     A window occurs where a stretch of its size holds the share ``containment`` of its shingles
     in their places; by default that is an exact copy. Words inside any occurrence are hit, and a
     document is contaminated if some are, and at least ``min_hit_percent`` of all. ``item_ids``

@@ -34,7 +34,7 @@ def count_tokens(
 
     Counts are those of the ``tokenizers`` library for the whole text, without added special
     tokens; an empty text has none. ``most_common`` bounds the broadcast table. It decides in
-    which part of the join a pre-token is met and never the result.
+    which part of the join a pre-token is met and never the result. No rows give no rows.
     """
     spark = docs.sparkSession
     vocabulary = load_vocabulary(spark, tokenizer)

@@ -74,7 +74,7 @@ def score_toxicity(docs: DataFrame, restorer: Restorer, model: ToxicityModel) ->
 
     The score depends on the whole text and on nothing else: it is that of the overall density or
     of the densest window, whichever is higher. An empty text has no cue and scores like any clean
-    one.
+    one. No rows give no rows.
     """
     finder, weights = _CueFinder(list(model.weights)), np.array(list(model.weights.values()))
 

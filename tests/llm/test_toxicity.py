@@ -20,7 +20,7 @@ from reachmill.llm.deobfuscation import (
     restore_texts,
     viterbi,
 )
-from reachmill.llm.toxicity import learn_toxicity, score_toxicity
+from reachmill.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 from reachmill.operators.rows import small_table
 from tests.llm.corpora import column, documents, prose
 from tests.support import in_order, rows
@@ -169,3 +169,16 @@ def test_job_is_accurate_on_held_out_labels(spark, sample):
         for label in (0, 1)
     )
     assert np.mean(clean) < 0.02 and np.mean(toxic) > 0.8
+
+
+def test_score_is_that_of_the_plainly_summed_density_or_densest_window(spark, restorer):
+    model = ToxicityModel({" idiot ": 0.9, " mor": 0.5, " moron ": 0.2, " tane": -0.3}, -2.0)
+    gaps = [[5], [3, 300, 2, 1], [400, 90, 90, 90], [], [1] * 9]
+    texts = [" idiot moron ".join(prose(words, words) for words in between) for between in gaps]
+    for own, score in rows(score_toxicity(documents(spark, enumerate(texts)), restorer, model)):
+        restored = restorer.restore(texts[own])
+        cues, spaced = model.weights.items(), f" {restored} "
+        hits = [(m.start(), w) for cue, w in cues for m in re.finditer(f"(?={cue})", spaced)]
+        windows = [sum(w for at, w in hits if start <= at < start + 1_000) for start, _ in hits]
+        overall = sum(w for _, w in hits) * 1_000 / max(len(restored), 1_000)
+        assert score == pytest.approx(1 / (1 + math.exp(2.0 - max([overall, *windows]))))
