@@ -5,13 +5,13 @@ Misra-Gries summaries nominate the frequent digests, and an exact count verifies
 their winners. That short list is broadcast, so the largest groups are settled where their rows
 lie. Only the other digests are shuffled, and none of them holds a large share of the rows.
 
-Of equal texts the largest ``doc_id`` stays. A null id loses to any other.
+Of equal texts the largest ``doc_id`` stays. A null id loses to any other. No rows give no rows.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachmill.llm.corpus import boxed, doc_id, first_row_per, lower_ascii, whole_text
+from reachmill.llm.corpus import boxed, doc_id, identity, keep_once, lower_ascii, whole_text
 from reachmill.operators.joins import join_skewed
 from reachmill.sources.workspace import materialize
 
@@ -39,15 +39,22 @@ def exact_copies(docs: DataFrame, counters: int = 4_096) -> DataFrame:
 def drop_exact_copies(docs: DataFrame, counters: int = 4_096) -> DataFrame:
     """One row of each text, with all its columns; a repeated winner stays once.
 
-    The losers of frequent texts are removed before the shuffle.
+    The losers of frequent texts are removed where they lie. Of the others only the identities are
+    joined back, so no text is shuffled while they are few.
     """
-    heavy = heavy_groups(materialize(docs.select(doc_id(), _digest())), counters)
-    contenders = (
-        boxed(docs, doc_id(), _digest())
-        .join(F.broadcast(heavy), "text_sha256", "left")
-        .where("group_size IS NULL OR doc_id <=> keep_id")
-    )
-    return first_row_per(contenders, "text_sha256", F.desc_nulls_last("doc_id")).select("row.*")
+    # Rows may share an id, so their identity, which is ordered by id first, stands in for it.
+    marks = identity().alias("doc_id"), _digest()
+    digests = materialize(docs.select(*marks))
+    heavy = F.broadcast(heavy_groups(digests, counters))
+
+    def contending(rows: DataFrame) -> DataFrame:
+        judged = rows.join(heavy, "text_sha256", "left")
+        return judged.where("group_size IS NULL OR doc_id <=> keep_id").select(*rows.columns)
+
+    contenders = contending(digests)
+    grouped = join_skewed(contenders, _groups(contenders), "text_sha256")
+    verdicts = grouped.selectExpr("doc_id AS identity", "doc_id <=> keep_id AS stays")
+    return keep_once(contending(boxed(docs, *marks)).select("row.*"), verdicts)
 
 
 def heavy_groups(digests: DataFrame, counters: int) -> DataFrame:

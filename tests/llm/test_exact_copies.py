@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reachmill.llm import queries
+from reachmill.llm.corpus import read_table
 from reachmill.llm.exact_copies import drop_exact_copies, exact_copies, heavy_groups
 from reachmill.sqlspec import statement
 from tests.llm.corpora import documents
@@ -37,6 +38,13 @@ def test_result_does_not_depend_on_which_groups_are_broadcast(spark, counters):
     assert rows(drop_exact_copies(docs, counters), "doc_id") == [r[:1] for r in expected if r[3]]
 
 
+def test_no_text_is_shuffled_while_the_losers_are_few(spark, sample, explain):
+    kept = drop_exact_copies(read_table(spark, sample, "documents"), counters=4)
+    assert "hashpartitioning" not in explain(kept)
+    expected = queries.exact_copy_groups(spark, sample).where("kept")
+    assert rows(kept, "doc_id") == rows(expected, "doc_id")
+
+
 def test_small_summary_finds_the_heavy_group_and_counts_it_exactly(spark):
     digest = F.expr("CAST(IF(id % 3 = 0, -1, id) AS string) AS text_sha256")
     digests = spark.range(30_000).select(F.col("id").alias("doc_id"), digest)
