@@ -24,6 +24,7 @@ from reachmill.llm.vocabulary import Vocabulary, load_vocabulary
 _PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long"
 _ID_BYTES = 4
 _REMEMBERED_WORDS = 600_000
+_DOCUMENTS_PER_TASK = 65_536
 # A sequence's id is its group's number, shifted by these bits, plus its number in the group.
 _SEQUENCE_BITS = 32
 
@@ -69,14 +70,18 @@ def pack_documents(
     ``ids`` (little-endian unsigned 32-bit integers), ``doc_tokens``, ``sequence_id`` and
     ``offset``. Every row is packed, repeated or without an id or not. Pieces of equal length are
     placed in the order of their ids. ``group_size`` is the mean number of documents in a group.
+    No rows give no rows.
     """
     if capacity < 1 or group_size < 1:
         raise SettingsError("the capacity and the group size must be positive")
-    groups = max(1, round(docs.count() / group_size))
+    count = docs.count()
+    groups = max(1, round(count / group_size))
+    fewest_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(count // _DOCUMENTS_PER_TASK, fewest_tasks)
     pieces = _cut(docs, load_vocabulary(docs.sparkSession, tokenizer), end_id, capacity, seed)
     in_order = (
         pieces.withColumn("lot", F.pmod("lot", F.lit(groups)))
-        .repartition("lot")
+        .repartition(tasks, "lot")
         .sortWithinPartitions("lot", F.desc("length"), "doc_id", "start", "ids")
     )
 
