@@ -33,7 +33,7 @@ def has_hot_key(rows: DataFrame, keys: Names) -> Hot:
     The search is one more pass over ``rows``, so they should be a table or a filter of one. A table
     that is about to be saved needs no search; see ``profiles``.
     """
-    keys, enough = as_names(keys), _hot_key_rows(rows.sparkSession)
+    keys, enough = as_names(keys), hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / enough)
     sample = rows.select(*keys).sample(fraction, seed=0)
     sizes = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("rows"))
@@ -44,7 +44,7 @@ def has_hot_key(rows: DataFrame, keys: Names) -> Hot:
 
 def hot_among(spark: SparkSession, sizes: Mapping[int, float], keys: Names) -> Hot:
     """The hot ones of some keys, given the rows of each under its ``xxhash64``."""
-    enough = _hot_key_rows(spark)
+    enough = hot_key_rows(spark)
     found = [f"{digest}L" for digest, rows in sizes.items() if rows >= enough]
     return F.expr(f"{_digest(keys)} IN ({', '.join(found)})") if found else None
 
@@ -75,5 +75,5 @@ def _digest(keys: Names) -> str:
     return f"xxhash64({', '.join(as_names(keys))})"
 
 
-def _hot_key_rows(spark: SparkSession) -> int:
+def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))

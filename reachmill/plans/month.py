@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachmill.operators.hot_keys import Hot
+from reachmill.operators.hot_keys import Hot, hot_key_rows
 from reachmill.operators.joins import fits_broadcast, join_skewed
 from reachmill.operators.narrowing import Keys
 from reachmill.operators.parallel import side_by_side, spread
@@ -36,7 +36,7 @@ class MonthPlan:
     * Ownership is settled per transaction, before any message is read. A report then narrows to
       its month's campaigns, which would be wrong any earlier.
     * Messages, receipts and visits are narrowed to the keys in use before anything reduces them.
-      Each is read once and saved, and its hot keys are learned from that write.
+      Each is read once, and unless it is small saved; its hot keys are learned from that write.
     * The best receipt of a message comes from one aggregation, without the delivery log.
     * Sums over the click fact are taken from link counts, without the fact.
     """
@@ -216,7 +216,7 @@ class MonthPlan:
         return side_by_side(self.sources.spark, *steps)
 
     def scope(self, some_campaigns: DataFrame, *columns: str) -> DataFrame:
-        """Saves those of the campaigns that have links, with their link counts and ``columns``.
+        """Saves some campaigns, with what all reports need of them and with further ``columns``.
 
         A report consults its campaigns at several points. As a small table they are worked out
         once, and Spark knows that they are few.
@@ -225,7 +225,7 @@ class MonthPlan:
             *("campaign_id", "campaign_utmsource", "service_name", "campaign_content_id"),
             *("channel_name", "final_datetime", *columns),
         )
-        return materialize(clicks.with_link_counts(kept, self.distinct_links))
+        return materialize(kept)
 
     def owned_by(self, some_campaigns: DataFrame) -> DataFrame:
         """The transactions that these campaigns own among all campaigns of the window."""
@@ -272,12 +272,13 @@ class MonthPlan:
 
         ``owned`` gives the scope's transactions where this month's window does not decide them.
         """
-        deliveries, clicked = self.together(
+        deliveries, (its_links, clicked) = self.together(
             lambda: self.deliveries_of(self.owned_by(scope) if owned is None else owned),
             lambda: self._clicked_rows(scope),
         )
         per_user = deliveries.groupBy("campaign_id", "uid").agg(F.expr("sum(listings) AS listings"))
-        sent = join_skewed(per_user, scope, "campaign_id", hot=self.hot_campaigns, by="uid")
+        linked = clicks.with_link_counts(scope.select("campaign_id", links.SOURCE), its_links)
+        sent = join_skewed(per_user, linked, "campaign_id", hot=self.hot_campaigns, by="uid")
         return clicks.with_clicked_rows(sent, clicked).selectExpr(
             "campaign_id",
             "uid",
@@ -306,9 +307,10 @@ class MonthPlan:
         return deliveries, *others
 
     def _paired(self, some_campaigns: DataFrame, some_links: DataFrame) -> DataFrame:
+        small = all(map(self.sources.is_small, ("campaigns", "shortlink_dictionaries")))
         sides = self.together(
-            lambda: profiled(some_campaigns, links.SOURCES),
-            lambda: profiled(some_links, links.SOURCES),
+            lambda: profiled(some_campaigns, links.SOURCES, unless=small),
+            lambda: profiled(some_links, links.SOURCES, unless=small),
         )
         return links.paired(*sides)
 
@@ -333,7 +335,7 @@ class MonthPlan:
         return join_skewed(received, linked, "campaign_id", hot=self.hot_campaigns, by="temp_id")
 
     def _outcomes(self, make_sent: Callable[[], DataFrame], senders: DataFrame) -> DataFrame:
-        sent, clicked = self.together(make_sent, lambda: self._clicked_rows(senders))
+        sent, (_, clicked) = self.together(make_sent, lambda: self._clicked_rows(senders))
         return clicks.with_clicked_rows(sent, clicked, self.hot_users).selectExpr(
             *("campaign_id", "temp_id", "uid", "sent_at", "channel_name", "service_name"),
             *("campaign_content_id", "status", "links"),
@@ -343,21 +345,24 @@ class MonthPlan:
     def _received(self, owned: DataFrame, *carried: str) -> DataFrame:
         resolved, stored = self.messages_of(owned)
         keys = resolved.selectExpr("campaign_id", *carried, "id AS temp_id").distinct()
-        return keys.join(self._best_receipts(stored), "temp_id")
+        none_can_be_hot = stored.profile.rows < hot_key_rows(self.sources.spark)
+        return keys.join(self._best_receipts(stored, few=none_can_be_hot), "temp_id")
 
-    def _best_receipts(self, saved_messages: Profiled) -> DataFrame:
+    def _best_receipts(self, saved_messages: Profiled, few: bool = False) -> DataFrame:
         logs = self.receipts_of(saved_messages)
         if self.settings.receipt_per_recipient:
             logs = materialize(logs)
-        ranked = self._receipts = profiled(messages.contenders(logs, self.settings), _RECEIPTS)
+        contenders = messages.contenders(logs, self.settings)
+        ranked = self._receipts = profiled(contenders, _RECEIPTS, unless=few)
         return messages.best_receipts(ranked.rows, self.settings, ranked.domains)
 
     def _last_visits(self, saved_links: Profiled) -> DataFrame:
         ids = Keys.of(saved_links, "shorturl_id", "short_url_id")
         return self.sources.summarised("short_url_visits", clicks.LAST_VISITS, ids)
 
-    def _clicked_rows(self, senders: DataFrame) -> DataFrame:
+    def _clicked_rows(self, senders: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The saved links of these campaigns' sources, and how many of them each user visited."""
         theirs = join_skewed(self.distinct_links, senders, "campaign_utmsource", "left_semi")
-        saved = profiled(theirs, _LINKS)
-        visits = profiled(self._last_visits(saved), Watch(keys=["short_url_id"]))
-        return clicks.clicked_rows(saved.rows, visits.rows, visits.hot("short_url_id"))
+        saved, small = profiled(theirs, _LINKS), self.sources.is_small("short_url_visits")
+        visits = profiled(self._last_visits(saved), Watch(keys=["short_url_id"]), unless=small)
+        return saved.rows, clicks.clicked_rows(saved.rows, visits.rows, visits.hot("short_url_id"))

@@ -12,7 +12,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from reachmill.errors import SettingsError
-from reachmill.operators.profiles import Profiled, Watch, watched
+from reachmill.operators.profiles import Profile, Profiled, Watch, watched
 from reachmill.sources.files import Location
 
 _made_in_scope: ContextVar[list[Location]] = ContextVar("scratch folders")
@@ -53,8 +53,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _saved_in(scratch_folder(frame.sparkSession, "table"), frame)
 
 
-def profiled(frame: DataFrame, watch: Watch) -> Profiled:
-    """Materializes a result, and learns its hot keys and domains from the rows as they pass."""
+def profiled(frame: DataFrame, watch: Watch, unless: bool = False) -> Profiled:
+    """Materializes a result, and learns its hot keys and domains from the rows as they pass.
+
+    ``unless`` is for a result that is read once and may be too small for its profile to matter.
+    It is then passed on as it is, with an empty profile.
+    """
+    if unless:
+        return Profiled(frame, Profile())
     rows, profile = watched(frame, watch)
     return Profiled(materialize(rows), profile())
 
