@@ -19,10 +19,12 @@ def with_new_members(
     in one aggregation, where two distinct counts would make three rows of each. The columns
     ``sums`` keep their totals. Rows are divided by word, so a key of any size is spread evenly.
     """
-    cell = [*keys, "_word"]
+    # A sort is quick where its first column tells the rows apart, which a hash does best.
+    cell = ["_hash", *keys, "_word"]
     bitmaps = (
         rows.withColumn("_word", F.shiftright(member, 6))
-        .repartition(*cell)
+        .withColumn("_hash", F.hash(*keys, "_word"))
+        .repartition("_hash")
         .groupBy(*cell, part)
         .agg(
             F.expr(f"bit_or(shiftleft(1L, int({member} & 63))) AS _members"),
