@@ -34,6 +34,8 @@ def map_batches(
             arrays = [_as_array(values, field.type) for values, field in zip(columns, fields)]
             if arrays:
                 yield pa.RecordBatch.from_arrays(arrays, schema=fields)
+        # The worker lives on for later tasks, and would keep all that Arrow has ever allocated.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, declared)
 

@@ -25,6 +25,8 @@ _PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long"
 _ID_BYTES = 4
 _REMEMBERED_WORDS = 600_000
 _DOCUMENTS_PER_TASK = 65_536
+# Pre-tokens take thirty times the memory of their text, so only a few texts are cut at once.
+_TEXTS_AT_ONCE = 48
 # A sequence's id is its group's number, shifted by these bits, plus its number in the group.
 _SEQUENCE_BITS = 32
 
@@ -147,10 +149,12 @@ def _cut(
     return map_batches(docs.select(doc_id(), whole_text(), lot), cut, f"{_PIECE}, lot long")
 
 
-def _encode(texts: list[str], vocabulary: Vocabulary, known: Memo) -> list[bytes]:
+def _encode(texts: list[str], vocabulary: Vocabulary, known: Memo) -> Iterator[bytes]:
     """The ids of each text. Only the distinct pre-tokens are looked up in Python."""
-    words = pa.array(list(map(vocabulary.pre_tokens, texts)), pa.list_(pa.string()))
-    coded = words.values.dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    ids = pa.array(list(map(known.__getitem__, distinct)), pa.binary()).take(coded.indices)
-    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+    for start in range(0, len(texts), _TEXTS_AT_ONCE):
+        cut = list(map(vocabulary.pre_tokens, texts[start : start + _TEXTS_AT_ONCE]))
+        words = pa.array(cut, pa.list_(pa.string()))
+        coded = words.values.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(known.__getitem__, distinct)), pa.binary()).take(coded.indices)
+        yield from pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
