@@ -26,7 +26,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
         assert kept.dtypes == docs.dtypes and kept.exceptAll(docs).isEmpty()
         removed[name], docs = [own for (own,) in rows(docs.exceptAll(kept), "doc_id")], kept
     assert removed == {
-        "language_id": [3, 4, 5, 10],
+        # Of these, 6, 7 and 11 have letters, but are nothing like the one learned language.
+        "language_id": [3, 4, 5, 6, 7, 10, 11],
         "exact_dedup": [None, 1, 1],
         "simhash_near_dedup": [21],
         "benchmark_decontamination": [22],
