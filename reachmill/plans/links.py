@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reachmill.functions.text import remove_suffix
 from reachmill.functions.times import midnight
-from reachmill.operators.hot_keys import Hot, hot_among
+from reachmill.operators.hot_keys import hot_among
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.profiles import Profiled, Watch
 from reachmill.operators.rows import complete
