@@ -13,6 +13,7 @@ Columns = Sequence
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _TEXT_BATCH_BYTES = "2m"
+_CHARS_PER_PLACE = 32
 
 
 def map_batches(
@@ -56,20 +57,25 @@ def map_texts(rows: DataFrame, function: Callable[[list[str]], Columns], added:
 
 
 class Memo(dict):
-    """At most ``capacity`` results of a function, by argument.
+    """The results of a function by argument, in at most ``capacity`` places.
 
-    When it is full it forgets the newer half, as common arguments tend to have come first.
+    A text takes a further place for every 32 characters, so long texts cannot swell the cache. When
+    it is full it forgets the newer half, as common arguments tend to have come first.
     """
 
     def __init__(self, function: Callable, capacity: int):
         super().__init__()
-        self._function, self._capacity = function, capacity
+        self._function, self._capacity, self._taken = function, capacity, 0
 
     def __missing__(self, argument):
-        if len(self) >= self._capacity:
-            while len(self) > self._capacity // 2:
-                self.popitem()
-        result = self[argument] = self._function(argument)
+        result, places, half = self._function(argument), _places(argument), self._capacity // 2
+        if places > half:
+            return result
+        if self._taken + places > self._capacity:
+            while self._taken > half:
+                self._taken -= _places(self.popitem()[0])
+        self[argument] = result
+        self._taken += places
         return result
 
 
@@ -88,5 +94,11 @@ def per_worker(spark: SparkSession, make: Callable[[], Memo]) -> Callable[[], Me
     return cache
 
 
+def _places(argument: object) -> int:
+    if isinstance(argument, str):
+        return 1 + len(argument) // _CHARS_PER_PLACE
+    return max(map(_places, argument)) if isinstance(argument, tuple) else 1
+
+
 def _as_array(values: Sequence, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
