@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from reachmill.errors import SettingsError
 from reachmill.llm.batches import Batches, Columns, Memo, map_batches, per_worker
 from reachmill.llm.corpus import doc_id, whole_text
-from reachmill.llm.vocabulary import Vocabulary, load_vocabulary
+from reachmill.llm.segments import words_of
+from reachmill.llm.vocabulary import WORD_END, Vocabulary, load_vocabulary
 
 _PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long"
 _ID_BYTES = 4
@@ -27,6 +28,9 @@ _REMEMBERED_WORDS = 600_000
 _DOCUMENTS_PER_TASK = 65_536
 # Pre-tokens take thirty times the memory of their text, so only a few texts are cut at once.
 _TEXTS_AT_ONCE = 48
+_WORDS_AT_ONCE = 8_192
+# No id has 0xFF as its last byte, so these bytes are found only where they were put between ids.
+_AFTER_WORD = b"\xff" * _ID_BYTES
 # A sequence's id is its group's number, shifted by these bits, plus its number in the group.
 _SEQUENCE_BITS = 32
 
@@ -130,14 +134,18 @@ def _cut(
     docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int, seed: int
 ) -> DataFrame:
     def as_bytes(pre_token: str) -> bytes:
+        if vocabulary.by_words and pre_token == WORD_END:
+            return _AFTER_WORD
         return array("I", vocabulary.ids(pre_token)).tobytes()
 
+    encode = _encode_by_words if vocabulary.by_words else _encode
     known = per_worker(docs.sparkSession, lambda: Memo(as_bytes, _REMEMBERED_WORDS))
 
     def cut(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            pieces, (documents, texts, lots) = [], batch.to_pydict().values()
-            for document, ids, lot in zip(documents, _encode(texts, vocabulary, known()), lots):
+            pieces, encoded = [], encode(batch["text"], vocabulary, known())
+            documents, lots = batch["doc_id"].to_pylist(), batch["lot"].to_pylist()
+            for document, ids, lot in zip(documents, encoded, lots):
                 ids += end_id.to_bytes(_ID_BYTES, "little")
                 total = len(ids) // _ID_BYTES
                 for start in range(0, total, capacity):
@@ -149,10 +157,22 @@ def _cut(
     return map_batches(docs.select(doc_id(), whole_text(), lot), cut, f"{_PIECE}, lot long")
 
 
-def _encode(texts: list[str], vocabulary: Vocabulary, known: Memo) -> Iterator[bytes]:
+def _encode_by_words(texts: pa.Array, vocabulary: Vocabulary, known: Memo) -> Iterator[bytes]:
+    """The ids of each text. Only the distinct words are cut into pre-tokens."""
+    words, ids = words_of(texts), []
+    coded = words.parts.dictionary_encode()
+    for start in range(0, len(coded.dictionary), _WORDS_AT_ONCE):
+        some = coded.dictionary[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False)
+        in_a_row = b"".join(map(known.__getitem__, vocabulary.word_pre_tokens(some)))
+        ids += in_a_row.split(_AFTER_WORD)[:-1]
+    encoded = words._replace(parts=pa.array(ids, pa.binary()).take(coded.indices))
+    yield from encoded.joined(b"").to_pylist()
+
+
+def _encode(texts: pa.Array, vocabulary: Vocabulary, known: Memo) -> Iterator[bytes]:
     """The ids of each text. Only the distinct pre-tokens are looked up in Python."""
     for start in range(0, len(texts), _TEXTS_AT_ONCE):
-        cut = list(map(vocabulary.pre_tokens, texts[start : start + _TEXTS_AT_ONCE]))
+        cut = list(map(vocabulary.pre_tokens, texts[start : start + _TEXTS_AT_ONCE].to_pylist()))
         words = pa.array(cut, pa.list_(pa.string()))
         coded = words.values.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)

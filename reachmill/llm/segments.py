@@ -29,7 +29,7 @@ class Segments(NamedTuple):
     def where(self, wanted: np.ndarray) -> "Segments":
         return Segments(self.parts.filter(wanted), self.owners[wanted], self.texts)
 
-    def joined(self, separator: str) -> pa.Array:
+    def joined(self, separator: str | bytes) -> pa.Array:
         """Each text put together from its parts."""
         offsets = np.concatenate(([0], np.cumsum(self.sizes))).astype(np.int32)
         lists = pa.ListArray.from_arrays(offsets, self.parts)

@@ -10,7 +10,7 @@ import os
 import re
 import unicodedata
 from codecs import charmap_decode
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -31,6 +31,11 @@ _NOT_PLAIN = re.compile(f"[^{re.escape(''.join(map(chr, _PLAIN)))}]")
 _COMPOSE, _LOWER_CASE = {"type": "NFC"}, {"type": "Lowercase"}
 _COLLAPSE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
+# Matches the patterns that can neither take nor look at white space: alternatives of literal text,
+# classes of letters and numbers, and classes that leave white space out.
+_WITHIN_WORDS = re.compile(r"(\[\^\\s[^\]]*\]|\[?(\\p\{[LN]\})+\]?|\\\||[\w'<>|+])*+")
+WORD_END = "\n"
+
 # Byte-level vocabularies spell the bytes that do not print with the characters from U+0100 on.
 _UNPRINTED = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _SPELLING = "".join(chr(0x100 + _UNPRINTED.index(b) if b in _UNPRINTED else b) for b in range(256))
@@ -52,6 +57,8 @@ class Vocabulary:
     # Cuts plain texts, unless the tokenizer normalises in a way that only the library knows.
     plain_pattern: re.Pattern | None
     lower_case: bool
+    # Whether a text has just the pre-tokens that its words have on their own.
+    by_words: bool
 
     def pre_tokens(self, text: str) -> list[str]:
         found = []
@@ -59,6 +66,19 @@ class Vocabulary:
             found += [part] if place % 2 else self._cut(part)
         return found
 
+    def word_pre_tokens(self, words: Iterable[str]) -> list[str]:
+        """The pre-tokens of each word and then ``WORD_END``, if the tokenizer cuts ``by_words``.
+
+        All plain words between two others are cut by one search.
+        """
+        text, found, start = WORD_END.join([*words, ""]), [], 0
+        while unusual := self._unusual.search(text, start):
+            begin = text.rfind(WORD_END, 0, unusual.start()) + 1
+            found += self._word_pattern.findall(self._cased(text[start:begin]))
+            start = text.index(WORD_END, begin)
+            found += self.pre_tokens(text[begin:start])
+        return found + self._word_pattern.findall(self._cased(text[start:]))
+
     def ids(self, pre_token: str) -> list[int]:
         if pre_token in self.special_ids:
             return [self.special_ids[pre_token]]
@@ -67,9 +87,12 @@ class Vocabulary:
     def piece_count(self, pre_token: str) -> int:
         return 1 if pre_token in self.special_ids else len(self._pieces(pre_token))
 
+    def _cased(self, plain: str) -> str:
+        return plain.lower() if self.lower_case else plain
+
     def _cut(self, text: str) -> list[str]:
         if self.plain_pattern and not _NOT_PLAIN.search(text):
-            return self.plain_pattern.findall(text.lower() if self.lower_case else text)
+            return self.plain_pattern.findall(self._cased(text))
         if self._library.normalizer is not None:
             text = self._library.normalizer.normalize_str(text)
         spans = self._library.pre_tokenizer.pre_tokenize_str(text)
@@ -85,6 +108,16 @@ class Vocabulary:
         longest_first = map(re.escape, sorted(self.special_ids, key=len, reverse=True))
         return re.compile(f"({'|'.join(longest_first) or '(?!)'})")
 
+    @cached_property
+    def _unusual(self) -> re.Pattern:
+        """A character that is not plain, or that begins a special token."""
+        usual = set(map(chr, _PLAIN)) - {token[0] for token in self.special_ids}
+        return re.compile(f"[^{re.escape(''.join(usual))}]")
+
+    @cached_property
+    def _word_pattern(self) -> re.Pattern:
+        return re.compile(f"{WORD_END}|{self.plain_pattern.pattern}")
+
     @cached_property
     def _library(self) -> Tokenizer:
         return Tokenizer.from_str(self.definition.value)
@@ -106,14 +139,17 @@ def load_vocabulary(spark: SparkSession, path: str | os.PathLike) -> Vocabulary:
     """Reads a tokenizer's JSON file where the job is submitted; executors need not have it."""
     definition = Path(path).read_text(encoding="utf-8")
     parts = json.loads(definition)
-    pattern = _for_plain_text(_split_pattern(parts["pre_tokenizer"]))
-    steps = _steps(parts["normalizer"], "normalizers")
+    split, special_ids = _split_pattern(parts["pre_tokenizer"]), _special_ids(parts["added_tokens"])
+    pattern, steps = _for_plain_text(split), _steps(parts["normalizer"], "normalizers")
     harmless = [_COMPOSE, _LOWER_CASE] + ([] if pattern.search(" ") else [_COLLAPSE_SPACES])
+    plain = all(step in harmless for step in steps)
+    spans_words = not _WITHIN_WORDS.fullmatch(split) or re.search(r"\s", "".join(special_ids))
     return Vocabulary(
         spark.sparkContext.broadcast(definition),
-        _special_ids(parts["added_tokens"]),
-        pattern if all(step in harmless for step in steps) else None,
-        _LOWER_CASE in steps,
+        special_ids,
+        plain_pattern=pattern if plain else None,
+        lower_case=_LOWER_CASE in steps,
+        by_words=plain and not spans_words,
     )
 
 

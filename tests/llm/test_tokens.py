@@ -1,5 +1,7 @@
 """Token counts and packing against the tokenizer library's own output."""
 
+import json
+import random
 import struct
 import zlib
 from collections import Counter, defaultdict
@@ -12,7 +14,7 @@ from tokenizers import Tokenizer
 from reachmill.llm import queries
 from reachmill.llm.packing import FirstFit, assemble_sequences, pack_documents
 from reachmill.llm.token_counts import count_tokens
-from reachmill.llm.vocabulary import load_vocabulary, tokenizer_file
+from reachmill.llm.vocabulary import WORD_END, load_vocabulary, tokenizer_file
 from tests.llm.corpora import column, documents
 from tests.support import in_order, rows
 
@@ -51,6 +53,44 @@ def test_two_steps_give_the_ids_of_the_library(spark, name, last_code_point):
     agree()
 
 
+@pytest.mark.parametrize("last_code_point", [0x24F, 0x10FFFF])
+def test_words_cut_together_equal_words_cut_alone(spark, last_code_point):
+    vocabulary = load_vocabulary(spark, tokenizer_file(WORD_BPE))
+    chars = st.characters(codec="utf-8", max_codepoint=last_code_point)
+
+    @settings(max_examples=500, deadline=None)
+    @given(st.lists(FRAGMENTS | chars).map("".join))
+    def agree(text):
+        words = [word.decode() for word in text.encode().split()]
+        alone = [part for word in words for part in (*vocabulary.pre_tokens(word), WORD_END)]
+        assert vocabulary.word_pre_tokens(words) == alone
+        assert [part for part in alone if part != WORD_END] == vocabulary.pre_tokens(text)
+
+    agree()
+
+
+@pytest.mark.parametrize(
+    "pattern, by_words",
+    [(r"'s|\p{L}+|[^\s\p{L}]", True), (r"\p{L}+ \p{L}+", False), ("a.b", False), ("^a", False)],
+)
+def test_only_patterns_blind_to_white_space_are_cut_by_words(spark, tmp_path, pattern, by_words):
+    parts = json.loads(tokenizer_file(WORD_BPE).read_text(encoding="utf-8"))
+    parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] = pattern
+    (tmp_path / "tokenizer.json").write_text(json.dumps(parts))
+    assert load_vocabulary(spark, tmp_path / "tokenizer.json").by_words is by_words
+
+
+@pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
+def test_many_distinct_and_odd_words_are_packed_as_the_library_encodes_them(spark, name):
+    # Made up for the test: random mixtures of scripts, marks, white space and special tokens.
+    odd = ["\t", "\n", "\x0b", "\x1c", "\x85", "\xa0", "\u0301", "İ", "Σ", "語", "<|endoftext|>"]
+    draw, parts = random.Random(1), [*"abcdefghijklmnopqrstuvwxyzAÉ9.<      ", "'s", *odd]
+    texts = ["".join(draw.choices(parts, k=size)) for size in (0, 1, 5, 300, 150_000)]
+    pieces = pack_documents(documents(spark, enumerate(texts)), tokenizer_file(name), 2, 1 << 20)
+    found = [list(struct.unpack(f"<{p.length}I", p.ids)) for p in sorted(pieces.collect())]
+    assert found == [[*ids, 2] for ids in library_ids(name, texts)]
+
+
 @pytest.mark.parametrize("most_common", [3, 250_000])
 def test_counts_equal_those_of_the_library(docs, records, most_common):
     encoded = zip(records, library_ids(BYTE_BPE, (text for _, text in records)))
