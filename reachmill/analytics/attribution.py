@@ -7,10 +7,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachmill.functions.times import interval, time_slice, to_local, whole_seconds
+from reachmill.functions.times import interval, to_local, whole_seconds
 from reachmill.operators.hot_keys import has_hot_key
 from reachmill.operators.joins import join_skewed
-from reachmill.operators.ordered import SLICE_WIDTH, asof_join, previous_value, running_sum
+from reachmill.operators.ordered import asof_join, previous_value, running_sum
 from reachmill.operators.rows import complete, first_per_key, small_table, stack
 from reachmill.period import MonthLike
 from reachmill.plans import clicks, content
@@ -192,8 +192,8 @@ def reads_around(recipients: DataFrame, views: DataFrame) -> DataFrame:
         "campaign_id", *reader, marks.alias("mark", "occurred_at"), F.expr("0 AS reads")
     )
     timeline = materialize(stack([probes, reads.withColumn("reads", F.lit(1))]))
-    slices = time_slice("occurred_at", SLICE_WIDTH)
-    counted = complete(running_sum(timeline, reader, "occurred_at", slices, "reads"), "mark")
+    summed = running_sum(timeline, reader, "occurred_at", slice_of=None, value="reads")
+    counted = complete(summed, "mark")
     start, send, end = (f"max(sum_before) FILTER (WHERE mark = {mark})" for mark in range(3))
     return counted.groupBy("campaign_id", "uid").agg(
         F.expr(f"{send} - {start} AS before"), F.expr(f"{end} - {send} AS after")

@@ -4,7 +4,7 @@ A window partitioned by user puts a crawler's whole history on one executor. The
 partition such a key by *slices* of the order too, and give each slice what it needs of the
 others in one of two ways. Where only nearby rows matter, it gets copies of those beyond its
 border. Otherwise it gets a summary of the earlier slices; that takes two more shuffles, so it is
-done for hot keys only. Successions and as-of joins also cut a burst, a hot slice, into seconds.
+done for hot keys only. A burst, which is a slice of time that is hot itself, is cut further.
 """
 
 from collections.abc import Sequence
@@ -13,23 +13,25 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reachmill.functions.times import elapsed, interval, interval_sql, slice_number, time_slice
+from reachmill.functions.times import elapsed, interval, interval_sql, slice_number
 from reachmill.operators import Names, as_names
-from reachmill.operators.hot_keys import split_hot
+from reachmill.operators.hot_keys import has_hot_key, split_hot
 from reachmill.operators.rows import stack
 
 SLICE_WIDTH = timedelta(hours=6)
 _BURST_WIDTH = timedelta(seconds=1)
+# Each divides the width before it into a few hundred, so that a key's slices stay few.
+_FINER_WIDTHS = (timedelta(minutes=1), timedelta(milliseconds=250), timedelta(milliseconds=1))
 
 
 def running_sum(
-    rows: DataFrame, keys: Names, order: Names, slice_of: Column, value: str
+    rows: DataFrame, keys: Names, order: Names, slice_of: Column | None, value: str
 ) -> DataFrame:
     """Adds sums of ``value`` over the rows of the same key, which must not be null.
 
     ``sum_before`` covers the rows that come strictly earlier in ``order``, ``sum_through`` also
     the row and its ties, and ``sum_total`` all rows. ``slice_of`` must never fall as the order
-    rises.
+    rises. Without it, the first column of ``order`` is a timestamp, and is sliced as needed.
     """
     keys, order = as_names(keys), as_names(order)
     ordinary, hot = split_hot(rows, keys)
@@ -62,7 +64,7 @@ def trailing_sum(
         # Each row enters one running sum at its time, and leaves it a span later.
         enters, leaves = f"{time}, {value}, true", f"{time} + {interval_sql(span)}, -{value}, false"
         changes = hot.selectExpr("*", f"stack(2, {enters}, {leaves}) AS (_at, _change, _enters)")
-        summed = _add_sliced_sums(changes, keys, ["_at"], time_slice("_at", SLICE_WIDTH), "_change")
+        summed = _add_sliced_sums(changes, keys, ["_at"], slice_of=None, value="_change")
         result = "sum_through" if own_time else "sum_before"
         parts.append(summed.where("_enters").selectExpr(*rows.columns, f"{result} AS in_span"))
     return stack(parts)
@@ -81,7 +83,7 @@ def previous_value(rows: DataFrame, keys: Names, order: Sequence[str], value: Co
 
     parts = [ordinary.withColumn("previous", before(*keys))]
     if hot is not None:
-        sliced = hot.withColumn("_slice", time_slice(order[0], SLICE_WIDTH))
+        sliced = _with_time_slices(hot, keys, order[0])
         ends = sliced.groupBy(*keys, "_slice").agg(F.max_by(value, F.struct(*order)).alias("_end"))
         carried = ends.withColumn("_end", F.expr(f"lag(_end) OVER ({_window(keys, ['_slice'])})"))
         previous = F.coalesce(before(*keys, "_slice"), "_end").alias("previous")
@@ -188,9 +190,13 @@ def _add_sums(rows: DataFrame, partition: list[str], order: list[str], value: st
 
 
 def _add_sliced_sums(
-    rows: DataFrame, keys: list[str], order: list[str], slice_of: Column, value: str
+    rows: DataFrame, keys: list[str], order: list[str], slice_of: Column | None, value: str
 ) -> DataFrame:
-    sliced, partition = rows.withColumn("_slice", slice_of), [*keys, "_slice"]
+    partition = [*keys, "_slice"]
+    if slice_of is None:
+        sliced = _with_time_slices(rows, keys, order[0])
+    else:
+        sliced = rows.withColumn("_slice", slice_of)
     subtotals = sliced.groupBy(*partition).agg(F.sum(value).alias("_subtotal"))
     carried = subtotals.selectExpr(
         *partition,
@@ -200,6 +206,23 @@ def _add_sliced_sums(
     return _add_sums(sliced.join(carried, partition), partition, order, value)
 
 
+def _with_time_slices(rows: DataFrame, keys: list[str], time: str) -> DataFrame:
+    """Adds ``_slice``: the millisecond in which the row's slice of time begins.
+
+    Slices are cut again for as long as they are hot. The finest holds a thousand different times.
+    """
+
+    def start(width: timedelta) -> Column:
+        return slice_number(elapsed(time), width) * (width // _FINER_WIDTHS[-1])
+
+    sliced = rows.withColumn("_slice", start(SLICE_WIDTH))
+    for width in _FINER_WIDTHS:
+        if (burst := has_hot_key(sliced, [*keys, "_slice"])) is None:
+            break
+        sliced = sliced.withColumn("_slice", F.when(burst, start(width)).otherwise(F.col("_slice")))
+    return sliced
+
+
 def _window(partition: Sequence[str], order: Sequence[str] = ()) -> str:
     ordering = f" ORDER BY {', '.join(order)}" if order else ""
     return f"PARTITION BY {', '.join(partition)}{ordering}"

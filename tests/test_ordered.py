@@ -145,6 +145,29 @@ def test_asof_join_in_a_burst_reaches_across_seconds_without_events(spark, forwa
     assert_same_rows(joined.collect(), expected)
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("step", [timedelta(seconds=10), timedelta(microseconds=500)])
+def test_sums_and_previous_values_in_a_burst_are_exact_and_spread(spark, configure, step):
+    configure("spark.sql.shuffle.partitions", 16)
+    draw, start, span = random.Random(3), at("2024-03-09") + HALF_HOUR, 30 * step
+    times = [start + draw.randrange(200) * step for _ in range(300)]
+    times += [start + away * HALF_HOUR / 2 for away in (-99, -1, 9, 99)]
+    events = sorted((0, time, n) for n, time in enumerate(times))
+    burst = table(spark, "key bigint, time timestamp_ntz, n bigint", events)
+
+    def check(found, column: str, expected: list) -> None:
+        placed = rows(found.select("time", "n", column, F.spark_partition_id()))
+        assert [row[2] for row in placed] == expected
+        assert max(Counter(row[3] for row in placed).values()) < len(placed) / 4
+
+    earlier = [sum(n for _, t, n in events if t < time) for _, time, _ in events]
+    check(ordered.running_sum(burst, "key", "time", None, "n"), "sum_before", earlier)
+    recent = [sum(n for _, t, n in events if time - span < t <= time) for _, time, _ in events]
+    check(ordered.trailing_sum(burst, "key", "time", "n", span), "in_span", recent)
+    before = [None, *(n for _, _, n in events[:-1])]
+    check(ordered.previous_value(burst, "key", ["time", "n"], F.col("n")), "previous", before)
+
+
 def test_sessions_ignore_copies(events):
     expected, before = [], (None, None)
     for row in sorted(EVENTS):
