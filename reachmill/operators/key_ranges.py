@@ -24,6 +24,11 @@ class KeyRange(NamedTuple):
     high: object
     rows: int
 
+    @property
+    def dense(self) -> bool:
+        """Whether the keys are integers that fill half of the range."""
+        return isinstance(self.low, int) and self.high - self.low < 2 * self.rows
+
 
 def key_ranges(keys: DataFrame, most: int, span: KeyRange | None = None) -> list[KeyRange]:
     """At most ``most`` disjoint, rising ranges around the non-null values of the first column.

@@ -42,9 +42,14 @@ def restrict(rows: DataFrame, keys: Keys, exact: bool = True) -> DataFrame:
 
     Keys may repeat, and null matches nothing. A caller that joins with the keys later anyway needs
     no ``exact`` result; it then gets a few rows too many instead of a shuffle.
+
+    If the ranges are dense and the rows few enough to broadcast, such a caller gets all rows in the
+    ranges: passing on the extra ones costs less than building a finer filter.
     """
     ranges, first = key_ranges(keys.rows, _RANGES_IN_SCAN, keys.span), F.col(keys.rows.columns[0])
     inside = reduce(operator.or_, (first.between(*part[:2]) for part in ranges), F.lit(False))
+    if not exact and all(part.dense for part in ranges) and fits_broadcast(rows):
+        return rows.where(inside)
     return semi_join(rows.where(inside), keys.rows, sum(part.rows for part in ranges), exact)
 
 

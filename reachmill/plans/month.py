@@ -244,14 +244,17 @@ class MonthPlan:
         return messages.stored_messages(stored.rows, stored.hot("transaction_id")), stored
 
     def receipts_of(self, saved_messages: Profiled) -> DataFrame:
-        """The receipts of these messages, and perhaps a few of others."""
+        """The receipts of these messages, and perhaps some of others."""
         ids = Keys.of(saved_messages, "id", "temp_id")
         logs = self.sources.matching("notification_logs", ids, exact=False)
         return logs.drop("logged_at", "loaded_on")
 
     def log_of(self, resolved: DataFrame, saved_messages: Profiled) -> DataFrame:
         """The delivery log of some messages, given a saved table that has all their ids."""
-        logs = profiled(self.receipts_of(saved_messages), Watch(keys=["temp_id"]))
+        # One range of a small table is read again for less than it takes to save it.
+        span = saved_messages.span("id")
+        cheap = span is not None and span.dense and self.sources.is_small("notification_logs")
+        logs = profiled(self.receipts_of(saved_messages), Watch(keys=["temp_id"]), unless=cheap)
         return messages.delivery_log(resolved, logs.rows, logs.hot("temp_id"))
 
     def last_clicks_on(self, saved_links: Profiled) -> DataFrame:

@@ -85,6 +85,15 @@ def test_keys_of_any_number_and_another_type_match_exactly(spark, monkeypatch, m
     assert rows(restrict(events, Keys(keys))) == rows(events.join(keys, ["a", "b"], "left_semi"))
 
 
+def test_few_rows_are_cut_to_a_dense_span_without_reading_the_keys(spark):
+    events, span = spark.range(100).toDF("k"), KeyRange(10, 60, 26)
+    unreadable = spark.range(2).selectExpr("bigint(raise_error('read')) AS k")
+    assert rows(restrict(events, Keys(unreadable, span), exact=False)) == list(zip(range(10, 61)))
+    even, ends = (spark.range(10, 61, step).toDF("k") for step in (2, 50))
+    assert rows(restrict(events, Keys(even, span))) == rows(even)
+    assert rows(restrict(events, Keys(ends, KeyRange(10, 60, 2)), exact=False)) == rows(ends)
+
+
 @pytest.mark.parametrize("key", ["id", "format_string('tx-%05d', id)"])
 def test_a_key_read_skips_most_files_of_a_landed_table(spark, configure, tmp_path, key):
     configure("spark.sql.shuffle.partitions", 20)
