@@ -7,6 +7,7 @@ from functools import cached_property, partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reachmill.errors import SettingsError
 from reachmill.jobs.deliverables import hand_over, require_reports
@@ -14,7 +15,7 @@ from reachmill.jobs.outputs import REPORTS, save_stage
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.parallel import side_by_side
 from reachmill.operators.profiles import Profiled, Watch
-from reachmill.operators.rows import stack
+from reachmill.operators.rows import small_table, stack
 from reachmill.period import MonthLike
 from reachmill.plans import audience, clicks, links, messages, reports, transactions
 from reachmill.plans.month import MonthPlan
@@ -206,10 +207,11 @@ def monthly_run(
     for wave in _waves(stages):
         side_by_side(spark, *(partial(run, stage) for stage in wave))
 
+    closing = [partial(_control_figures, store, stages)]
     if only_stage is None and to_stage is None:
         require_reports(store, REPORTS)
-        hand_over(store)
-    return stack(_measure(store, stage) for stage in stages)
+        closing.append(partial(hand_over, store))
+    return side_by_side(spark, *closing)[0]
 
 
 def choose_stages(first: str | None, last: str | None, only: str | None) -> tuple[Stage, ...]:
@@ -237,11 +239,20 @@ def _waves(stages: Sequence[Stage]) -> Iterator[list[Stage]]:
     yield wave
 
 
-def _measure(store: StageStore, stage: Stage) -> DataFrame:
-    total = f"coalesce(sum({stage.total}), 0)" if stage.total else "CAST(NULL AS bigint)"
-    return store.read(stage.name).selectExpr(
-        f"'{stage.name}' AS output_name",
-        f"'{store.month}' AS target_month",
-        "count(*) AS row_count",
-        f"{total} AS total",
+def _control_figures(store: StageStore, stages: Sequence[Stage]) -> DataFrame:
+    """One aggregation over all the stages' files. A row of zeros stands in for an empty stage."""
+
+    def counted(stage: Stage) -> DataFrame:
+        return store.read(stage.name).selectExpr(
+            f"'{stage.name}' AS output_name",
+            "1L AS row_count",
+            f"CAST({stage.total or 'NULL'} AS bigint) AS total",
+        )
+
+    zeros = [(stage.name, 0, 0 if stage.total else None) for stage in stages]
+    start = small_table(store.spark, zeros, "output_name string, row_count bigint, total bigint")
+    return (
+        stack([start, *map(counted, stages)])
+        .groupBy("output_name", F.lit(str(store.month)).alias("target_month"))
+        .agg(F.expr("sum(row_count) AS row_count"), F.expr("sum(total) AS total"))
     )
