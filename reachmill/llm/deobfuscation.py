@@ -16,12 +16,16 @@ from collections.abc import Mapping
 from functools import cached_property
 from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachmill.llm import letters
 from reachmill.llm.batches import Memo, map_texts
 from reachmill.llm.corpus import doc_id, whole_text
+from reachmill.llm.segments import numbered
 
 # The letters that each character can stand for.
 LOOK_ALIKES = {
@@ -60,9 +64,10 @@ _LONE = r"(?:[^\W_]|[@$]|(?<![\w!])!)(?![^\W_]|[@$])"
 _SPACED_OUT = re.compile(
     rf"(?<![^\W_])(?<![@$!])(?<!\w[-.'’*+|_])({_LONE}(?:[\W_]+?{_LONE}){{2,}}(?:\S*[^\W_])?)"
 )
+# Every text with such a run matches this looser pattern, which Arrow tests far more quickly.
+_APART, _SINGLE = "[^a-z0-9ß-öø-ÿ]", "[[:alnum:][:^ascii:]@$!]"
+_MAYBE_SPACED_OUT = f"(^|{_APART})({_SINGLE}{_APART}+){{2}}{_SINGLE}({_APART}|$)"
 _SEPARATOR = re.compile(r"([^\w@$!]+)")
-# The space between two restored words, together with any one-letter words in it.
-_GAP = re.compile(r"( (?:\S )*)")
 # One word between punctuation, without a letter three times in a row. It is taken as written,
 # unless it doubles a letter that the language hardly ever doubles.
 _PLAIN_WORD = re.compile(r"[^\w@$!]*+(?!.*([^\W\d_])\1\1)([^\W\d_]++)[^\w@$]*+")
@@ -171,14 +176,36 @@ class Restorer:
         self._trigrams = docs.sparkSession.sparkContext.broadcast(trigrams)
 
     def restore(self, text: str) -> str:
+        return self.restore_all([text])[0]
+
+    def restore_all(self, texts: list[str]) -> list[str]:
+        """Each text restored on its own. Together they share the work on gaps that are alike."""
+        lowered = [text.lower() for text in texts]
+        spaced = pc.match_substring_regex(pa.array(lowered, pa.string()), _MAYBE_SPACED_OUT)
+        words = map(self._read_words, lowered, spaced.to_pylist())
+        return self._read_gaps("\n\n".join(["", *words, ""])).split("\n\n")[1:-1]
+
+    def _read_words(self, text: str, maybe_spaced_out: bool) -> str:
         spans = []
-        for place, part in enumerate(_SPACED_OUT.split(text.lower())):
+        for place, part in enumerate(_SPACED_OUT.split(text) if maybe_spaced_out else [text]):
             spans += [part] if place % 2 else part.split()
-        parts = _GAP.split(" ".join(filter(None, map(self._readings.__getitem__, spans))))
-        # Trigrams reach two letters to either side, so nothing further off bears on a gap.
-        gaps, around = self._gaps, zip(parts[::2], parts[1::2], parts[2::2])
-        parts[1::2] = [gaps[before[-2:], gap, after[:2]] for before, gap, after in around]
-        return "".join(parts)
+        return " ".join(filter(None, map(self._readings.__getitem__, spans)))
+
+    def _read_gaps(self, texts: str) -> str:
+        """Decodes one gap of each kind, and rewrites the gaps of the kinds that split a word."""
+        starts, ends, kinds = _find_gaps(texts)
+        examples, changed = np.zeros(kinds.max(initial=-1) + 1, np.int64), {}
+        examples[kinds] = np.arange(len(kinds))
+        places = zip(starts[examples].tolist(), ends[examples].tolist())
+        for kind, (start, end) in enumerate(places):
+            before, after = texts[start - 2 : start].lstrip(), texts[end : end + 2].rstrip()
+            if len(reading := self._gaps[before, texts[start:end], after]) < end - start:
+                changed[kind] = reading
+        parts, done = [], 0
+        for gap in np.flatnonzero(np.isin(kinds, list(changed))):
+            parts += texts[done : starts[gap]], changed[kinds[gap]]
+            done = ends[gap]
+        return "".join(parts) + texts[done:]
 
     @cached_property
     def _model(self) -> CharacterModel:
@@ -211,8 +238,24 @@ class Restorer:
 
 def restore_texts(docs: DataFrame, restorer: Restorer) -> DataFrame:
     """``doc_id`` and the ``restored`` words of every row; an empty or null text has none."""
+    texts = docs.select(doc_id(), whole_text())
+    return map_texts(texts, lambda batch: [restorer.restore_all(batch)], "restored string")
 
-    def restore(texts: list[str]) -> list[list[str]]:
-        return [list(map(restorer.restore, texts))]
 
-    return map_texts(docs.select(doc_id(), whole_text()), restore, "restored string")
+def _find_gaps(texts: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and kind of each gap in restored texts that have two line feeds on either side.
+
+    A gap is the space between two words, together with any one-letter words in it. Trigrams reach
+    two letters to either side, so gaps that agree that far are of one kind. A gap with several
+    one-letter words is a kind of its own.
+    """
+    points = np.frombuffer(texts.encode("utf-32-le"), "<i4")
+    blank = points == ord(" ")
+    spaces = np.flatnonzero(blank)
+    starts, ends = spaces[~blank[spaces - 2]], spaces[~blank[spaces + 2]] + 1
+    widths = ends - starts
+    kinds = numbered(np.select([widths == 1, widths == 3], [0, points[starts + 1]], -starts))
+    for side in (starts - 2, ends):
+        pairs = numbered(points[side].astype(np.int64) << 32 | points[side + 1])
+        kinds = numbered(kinds * len(starts) + pairs)
+    return starts, ends, kinds

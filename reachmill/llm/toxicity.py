@@ -78,15 +78,16 @@ def score_toxicity(docs: DataFrame, restorer: Restorer, model: ToxicityModel) ->
     """
     finder, weights = _CueFinder(list(model.weights)), np.array(list(model.weights.values()))
 
-    def score(text: str) -> float:
-        restored = restorer.restore(text)
+    def score(restored: str) -> float:
         starts, found = finder.find(restored)
         overall = weights[found].sum() * _share(restored)
         densest = weights[_densest_window(starts, found, weights)].sum()
         return (1 + math.tanh((model.intercept + max(overall, densest)) / 2)) / 2
 
-    texts = docs.select(doc_id(), whole_text())
-    return map_texts(texts, lambda batch: [list(map(score, batch))], "score double")
+    def score_all(texts: list[str]) -> Columns:
+        return [list(map(score, restorer.restore_all(texts)))]
+
+    return map_texts(docs.select(doc_id(), whole_text()), score_all, "score double")
 
 
 class _CueFinder:

@@ -117,6 +117,19 @@ def test_words_of_look_alikes_only_are_decoded(spark):
     assert restorer.restore("the @$$ 473 his 70457 2024 | 455") == "the ass ate his toast ass"
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.sampled_from([*"aiÉя1@$!_.×  \n", "st", "up", "id"])).map("".join)))
+def test_texts_restored_together_read_as_their_whole_lattices_do(restorer, texts):
+    words = [restorer._read_words(text.lower(), maybe_spaced_out=True) for text in texts]
+    whole = [viterbi(gap_lattice(text), restorer._model)[0] for text in words]
+    for restored, reading in zip(restorer.restore_all(texts), whole, strict=True):
+        # Readings may tie, so they are compared by their letters, words and cost.
+        assert restored.replace(" ", "") == reading.replace(" ", "")
+        assert len(restored) == len(reading)
+        costs = [viterbi([[(text, 0.0)]], restorer._model)[1] for text in (restored, reading)]
+        assert costs[0] == pytest.approx(costs[1])
+
+
 def test_disguised_insults_score_like_plain_ones(spark, restorer, model):
     endings = ["", "idiot moron", "1d10t m0r0n", "i d i o t  m.o.r.o.n", "idiiiiot mooooron"]
     docs = documents(spark, enumerate(f"{prose(500, 40)} {ending}" for ending in endings))
