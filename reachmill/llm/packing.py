@@ -24,11 +24,13 @@ from reachmill.llm.vocabulary import WORD_END, Vocabulary, load_vocabulary
 
 _PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long"
 _ID_BYTES = 4
-_REMEMBERED_WORDS = 600_000
+# With a few more entries, a dictionary would double its table.
+_REMEMBERED_WORDS = 340_000
 _DOCUMENTS_PER_TASK = 65_536
 # Pre-tokens take thirty times the memory of their text, so only a few texts are cut at once.
 _TEXTS_AT_ONCE = 48
-_WORDS_AT_ONCE = 8_192
+# Words stay in Arrow's memory, where they take far less. Only distinct ones are cut.
+_TEXTS_SPLIT_AT_ONCE, _WORDS_AT_ONCE = 400, 8_192
 # No id has 0xFF as its last byte, so these bytes are found only where they were put between ids.
 _AFTER_WORD = b"\xff" * _ID_BYTES
 # A sequence's id is its group's number, shifted by these bits, plus its number in the group.
@@ -159,14 +161,20 @@ def _cut(
 
 def _encode_by_words(texts: pa.Array, vocabulary: Vocabulary, known: Memo) -> Iterator[bytes]:
     """The ids of each text. Only the distinct words are cut into pre-tokens."""
-    words, ids = words_of(texts), []
-    coded = words.parts.dictionary_encode()
-    for start in range(0, len(coded.dictionary), _WORDS_AT_ONCE):
-        some = coded.dictionary[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False)
+    for start in range(0, len(texts), _TEXTS_SPLIT_AT_ONCE):
+        words = words_of(texts[start : start + _TEXTS_SPLIT_AT_ONCE])
+        coded = words.parts.dictionary_encode()
+        ids = _word_ids(coded.dictionary, vocabulary, known).take(coded.indices)
+        yield from words._replace(parts=ids).joined(b"").to_pylist()
+
+
+def _word_ids(words: pa.Array, vocabulary: Vocabulary, known: Memo) -> pa.Array:
+    ids = []
+    for start in range(0, len(words), _WORDS_AT_ONCE):
+        some = words[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False)
         in_a_row = b"".join(map(known.__getitem__, vocabulary.word_pre_tokens(some)))
         ids += in_a_row.split(_AFTER_WORD)[:-1]
-    encoded = words._replace(parts=pa.array(ids, pa.binary()).take(coded.indices))
-    yield from encoded.joined(b"").to_pylist()
+    return pa.array(ids, pa.binary())
 
 
 def _encode(texts: pa.Array, vocabulary: Vocabulary, known: Memo) -> Iterator[bytes]:
