@@ -1,6 +1,7 @@
 """What a line looks like, as numbers that need no word list and hold in any language."""
 
 import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +15,44 @@ _STOPS = ".!?…。！？।"
 _PAUSES = ",;:'\"()-‘’“”«»–—、，"
 
 TRAITS = _KINDS + 9
+# A line takes over a kilobyte while its features are made, however short it is.
+_LINES_AT_ONCE = 16_384
 
 
 def line_traits(lines: Segments) -> np.ndarray:
     """One row of ``TRAITS`` numbers for each line, most of them from 0 to 1."""
-    lengths, words = pc.utf8_length(lines.parts).to_numpy(), words_of(lines.parts)
-    kinds, owners = _character_kinds(lines.parts), np.repeat(np.arange(len(lengths)), lengths)
+    traits = np.empty((len(lines.parts), TRAITS), np.float32)
+    repeated = _seen_before(lines.names())
+    for block in _blocks(len(traits)):
+        traits[block] = _traits(lines.parts[block], repeated[block])
+    return traits
+
+
+def feature_blocks(traits: np.ndarray, places: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The rows of ``with_neighbours`` in blocks of bounded size, each with the lines it covers."""
+    for block in _blocks(len(traits)):
+        around = slice(max(block.start - 1, 0), block.stop + 1)
+        features = with_neighbours(traits[around], places[around])
+        yield block, features[block.start - around.start : block.stop - around.start]
+
+
+def with_neighbours(traits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A constant, each line's traits, and how those of the lines before and after it differ.
+
+    ``places`` numbers the lines of each chain from 0. A missing neighbour does not differ.
+    """
+    own = traits.astype(float)
+    steps = np.diff(own, axis=0, prepend=own[:1]) * (places > 0)[:, None]
+    return np.column_stack([np.ones(len(own)), own, -steps, np.roll(steps, -1, axis=0)])
+
+
+def _blocks(lines: int) -> Iterator[slice]:
+    return (slice(start, start + _LINES_AT_ONCE) for start in range(0, lines, _LINES_AT_ONCE))
+
+
+def _traits(lines: pa.Array, repeated: np.ndarray) -> np.ndarray:
+    lengths, words = pc.utf8_length(lines).to_numpy(), words_of(lines)
+    kinds, owners = _character_kinds(lines), np.repeat(np.arange(len(lengths)), lengths)
     counts = np.bincount(owners * _KINDS + kinds, minlength=len(lengths) * _KINDS)
     shares = counts.reshape(-1, _KINDS) / np.maximum(lengths, 1)[:, None]
     first, last = _outer_kinds(kinds, owners, len(lengths))
@@ -35,19 +68,9 @@ def line_traits(lines: Segments) -> np.ndarray:
             last == _STOP,
             words.total(_seen_before(names)) / n_words,
             words.total(np.diff(names, prepend=-1) == 0) / n_words,
-            _seen_before(lines.names()) & (words.sizes > 0),
+            repeated & (words.sizes > 0),
         ]
-    ).astype(np.float32)
-
-
-def with_neighbours(traits: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """A constant, each line's traits, and how those of the lines before and after it differ.
-
-    ``places`` numbers the lines of each chain from 0. A missing neighbour does not differ.
-    """
-    own = traits.astype(float)
-    steps = np.diff(own, axis=0, prepend=own[:1]) * (places > 0)[:, None]
-    return np.column_stack([np.ones(len(own)), own, -steps, np.roll(steps, -1, axis=0)])
+    )
 
 
 def _character_kinds(lines: pa.Array) -> np.ndarray:

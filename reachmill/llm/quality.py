@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from reachmill.llm.batches import Batches, Columns, map_batches
 from reachmill.llm.chain_field import Posterior, chain_places, minimise
 from reachmill.llm.corpus import doc_id, whole_text
-from reachmill.llm.line_traits import TRAITS, line_traits, with_neighbours
+from reachmill.llm.line_traits import TRAITS, feature_blocks, line_traits
 from reachmill.llm.segments import Segments, lines_of
 from reachmill.sources.workspace import materialize
 
@@ -44,10 +44,14 @@ class QualityModel:
     def of(cls, parameters: np.ndarray) -> "QualityModel":
         return cls(parameters[:FEATURES], parameters[FEATURES:].reshape(2, 2))
 
+    def evidence(self, traits: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """What its own traits and those of its neighbours say for each line being good."""
+        blocks = feature_blocks(traits, places)
+        return np.concatenate([(features * self.weights).sum(axis=1) for _, features in blocks])
+
     def chances(self, lines: Segments) -> np.ndarray:
         """Each line's chance of being good, given its whole text."""
-        features = with_neighbours(line_traits(lines), chain_places(lines.sizes))
-        evidence = (features * self.weights).sum(axis=1)
+        evidence = self.evidence(line_traits(lines), chain_places(lines.sizes))
         return Posterior(evidence, self.transitions, lines.sizes).marginals()
 
 
@@ -122,15 +126,16 @@ def chain_loss(chains: pa.RecordBatch, model: QualityModel) -> tuple[float, np.n
     lines = pc.list_value_length(traits).to_numpy() // TRAITS
     sizes = np.add.reduceat(lines, np.cumsum(documents) - documents)
     labels, places = np.repeat(chains["quality"].flatten().to_numpy(), lines), chain_places(sizes)
-    features = with_neighbours(traits.flatten().to_numpy().reshape(-1, TRAITS), places)
+    by_line = traits.flatten().to_numpy().reshape(-1, TRAITS)
 
-    evidence, later = features @ model.weights, np.flatnonzero(places)
+    evidence, later = model.evidence(by_line, places), np.flatnonzero(places)
     posterior, share = Posterior(evidence, model.transitions, sizes), documents / sizes
     counts = np.repeat(share, sizes)
     seen = np.bincount(2 * labels[later - 1] + labels[later], counts[later], minlength=4)
     expected = counts[later] @ posterior.pair_marginals().reshape(-1, 4)
     labelled_score = (counts * labels) @ evidence + seen @ model.transitions.ravel()
-    by_weight = (counts * (posterior.marginals() - labels)) @ features
+    errors = counts * (posterior.marginals() - labels)
+    by_weight = sum(errors[block] @ features for block, features in feature_blocks(by_line, places))
     return share @ posterior.log_totals - labelled_score, np.append(by_weight, expected - seen)
 
 

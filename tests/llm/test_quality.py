@@ -1,3 +1,4 @@
+import tracemalloc
 from itertools import pairwise, product
 
 import numpy as np
@@ -139,6 +140,25 @@ def test_every_line_of_a_very_long_text_counts(spark, model):
     assert row.score == pytest.approx(len(good) / len(good + bad), abs=0.02)
 
 
+def test_features_do_not_depend_on_where_blocks_of_lines_end(monkeypatch):
+    lines = lines_of(pa.array([f"{sentence(1)}\n{junk(2)}\n\n" * 4, "", f"{junk(3)}\nEnd."]))
+    chains = pa.record_batch({"quality": [[1]], "traits": [[line_traits(lines).ravel()]]})
+    chances, fit = RANDOM_MODEL.chances(lines), np.append(*chain_loss(chains, RANDOM_MODEL))
+    for size in (1, 2, 5, 13):
+        monkeypatch.setattr("reachmill.llm.line_traits._LINES_AT_ONCE", size)
+        assert RANDOM_MODEL.chances(lines).tolist() == chances.tolist()
+        assert np.append(*chain_loss(chains, RANDOM_MODEL)) == pytest.approx(fit)
+
+
+def test_a_text_of_very_many_short_lines_takes_little_memory():
+    lines = lines_of(pa.array(["a\n" * 200_000]))
+    tracemalloc.start()
+    RANDOM_MODEL.chances(lines)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 400 * 200_000
+
+
 def test_without_examples_every_line_has_an_even_chance(spark, records, docs):
     untaught = learn_quality(docs, table(spark, LABELS, []))
     assert rows(score_quality(documents(spark, [(1, "text")]), untaught), "score") == [(0.5,)]
