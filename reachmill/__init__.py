@@ -8,6 +8,16 @@ from reachmill.period import Month
 from reachmill.plans.month import MonthPlan
 from reachmill.settings import Settings
 from reachmill.sources.database import Database, DatabaseQuery
+from reachmill.sources.key_lookup import Client
 from reachmill.sources.tables import Sources
 
-__all__ = ["ContentType", "Database", "DatabaseQuery", "Month", "MonthPlan", "Settings", "Sources"]
+__all__ = [
+    "Client",
+    "ContentType",
+    "Database",
+    "DatabaseQuery",
+    "Month",
+    "MonthPlan",
+    "Settings",
+    "Sources",
+]

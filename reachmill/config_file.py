@@ -9,6 +9,7 @@ from reachmill.content_types import ContentType, OwnTable
 from reachmill.errors import SettingsError
 from reachmill.settings import Settings
 from reachmill.sources.database import Database, DatabaseQuery
+from reachmill.sources.key_lookup import Client
 
 _SECTIONS = ("settings", "content_types", "databases", "tables")
 
@@ -52,9 +53,15 @@ def _database(password_variable: str | None = None, **connection) -> Database:
     if password_variable is not None and password_variable not in os.environ:
         raise SettingsError(f"the environment variable {password_variable} is not set")
     password = None if password_variable is None else os.environ[password_variable]
+    if "client" in connection:
+        connection["client"] = _client(**connection["client"])
     return Database(password=password, **connection)
 
 
+def _client(module: str, **arguments) -> Client:
+    return Client(module, arguments)
+
+
 def _query(databases: dict[str, Database], database: str, **query) -> DatabaseQuery:
     if database not in databases:
         raise SettingsError(f"a table is read from the database {database}, which is not defined")

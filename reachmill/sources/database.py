@@ -14,6 +14,7 @@ from pyspark.sql.types import IntegralType, StructField
 
 from reachmill.operators.key_ranges import KeyRange, key_ranges
 from reachmill.operators.rows import small_table
+from reachmill.sources.key_lookup import Client, KeyLookup
 from reachmill.sources.summaries import Summary
 
 _ALWAYS = "1 = 1"
@@ -30,7 +31,8 @@ _WILD = re.compile(r"[%\[]")
 class Database:
     """A connection. Whatever may hold a secret stays out of its ``repr``, and so out of logs.
 
-    ``options`` are further options of Spark's JDBC source, such as TLS settings.
+    ``options`` are further options of Spark's JDBC source, such as TLS settings. With a ``client``,
+    the executors look up keys that are too many to list and too scattered for ranges.
     """
 
     url: str = field(repr=False)
@@ -38,6 +40,7 @@ class Database:
     password: str | None = field(default=None, repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     fetch_size: int = 50_000
+    client: Client | None = None
 
     def load(self, spark: SparkSession, sql: str, parts: list[str] | None = None) -> DataFrame:
         """The result of a query, read by one task per condition in ``parts``, or by one task."""
@@ -73,7 +76,8 @@ class DatabaseQuery:
 
         ``wanted`` has distinct values of one of its columns, and the database is asked only for
         those. If there are too many to list, it is asked for the ranges in which integers lie, or
-        for the beginnings that texts have. So the caller still joins with them.
+        for the beginnings that texts have. So the caller still joins with them. If the database
+        has a client, that asks for the very values instead, unless they fill their ranges.
         """
         if wanted is None:
             return self._read_where(spark, _ALWAYS)
@@ -81,9 +85,14 @@ class DatabaseQuery:
         values = [value for (value,) in wanted.dropna().take(self.most_listed + 1)]
         if len(values) <= self.most_listed:
             return self._read_listed(spark, column, sorted(set(values)))
+        integers = isinstance(column.dataType, IntegralType)
+        if self.database.client and not integers:
+            return self._lookup(spark).read(wanted)
         ranges = key_ranges(wanted, _RANGES_PER_QUERY)
+        if self.database.client and not all(part.dense for part in ranges):
+            return self._lookup(spark).read(wanted)
         condition = f"({' OR '.join(_within(column.name, part) for part in ranges)})"
-        if not isinstance(column.dataType, IntegralType):
+        if not integers:
             return self._read_where(spark, condition)
         # Each task asks for as many of the wanted keys, so the database is not probed for cuts.
         shares = [part / self.partitions for part in range(self.partitions)]
@@ -100,6 +109,14 @@ class DatabaseQuery:
         key = self.key if self.key in summary.by else None
         return replace(self, sql=summary.sql(self.sql), key=key)
 
+    def _lookup(self, spark: SparkSession) -> KeyLookup:
+        database = self.database
+        login = {"user": database.user, "password": database.password}
+        given = {name: value for name, value in login.items() if value is not None}
+        client = replace(database.client, arguments={**given, **database.client.arguments})
+        schema = database.load(spark, self.sql, ["1 = 0"]).schema
+        return KeyLookup(client, self.sql, schema, self.key, self.partitions, database.fetch_size)
+
     def _read_where(self, spark: SparkSession, condition: str) -> DataFrame:
         cuts = [] if self.key is None else self._cuts(spark, condition)
         return self.database.load(spark, self.sql, _parts(condition, self.key, cuts))

@@ -1,5 +1,6 @@
 import pytest
 
+from reachmill import Client
 from reachmill.cli import JOBS, build_parser, main
 from reachmill.config_file import load_configuration
 from reachmill.errors import SettingsError
@@ -21,6 +22,7 @@ activity_type = 21
 url = "jdbc:mysql://crm.example.org/crm"
 user = "reports"
 password_variable = "EXAMPLE_PASSWORD"
+client = { module = "pymysql", host = "crm.example.org" }
 
 [[tables.user_master]]
 database = "crm"
@@ -48,6 +50,7 @@ def test_configuration_file(config_file):
     assert configuration.settings.content_types[-1].label == "Quiz"
     (accounts,) = configuration.tables["user_master"]
     assert (accounts.key, accounts.database.password) == ("user_master_id", "made up for the test")
+    assert accounts.database.client == Client("pymysql", {"host": "crm.example.org"})
 
 
 @pytest.mark.parametrize(

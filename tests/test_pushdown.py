@@ -1,32 +1,14 @@
 """The SQL that event stores are sent. A stub records it, and answers it from local files."""
 
-from dataclasses import dataclass, field
-
 import pyarrow as pa
 import pytest
 
-from reachmill import Database, DatabaseQuery, Sources, jobs
+from reachmill import DatabaseQuery, Sources, jobs
 from reachmill.operators.narrowing import Keys
-from reachmill.operators.rows import stack
 from reachmill.sources.summaries import Measure, Summary
 from reachmill.sqlspec import statement
-from tests.support import add_file, assert_matches_sql, assert_same_rows, connect, query, rows, table
-
-
-@dataclass(frozen=True)
-class Recorder(Database):
-    """Its ``url`` is a folder. Like the JDBC source, it gives one partition for each condition."""
-
-    sent: list[str] = field(default_factory=list)
-    answers: list[int] = field(default_factory=list)
-
-    def load(self, spark, sql, parts=None):
-        statements = [f"SELECT * FROM ({sql}) source_rows WHERE {p}" for p in parts or ["1 = 1"]]
-        with connect(self.url) as connection:
-            tables = [pa.table(connection.sql(text)) for text in statements]
-        self.sent.extend(statements)
-        self.answers.extend(map(len, tables))
-        return stack(spark.createDataFrame(answer).coalesce(1) for answer in tables)
+from tests.recorder import Recorder
+from tests.support import add_file, assert_matches_sql, assert_same_rows, query, rows, table
 
 
 @pytest.fixture(autouse=True)
