@@ -4,7 +4,8 @@ from reachmill.llm.__main__ import JOBS, main
 
 
 def test_each_operator_is_a_command_that_never_overwrites(spark, sample, tmp_path):
-    assert len(JOBS) == 10
+    assert len(JOBS) == 13
+    assert {"benchmark_like_sample", "quality_scores", "collapsed_repetitions"} < JOBS.keys()
     command = f"training_windows --tables {sample} --save {tmp_path}/windows".split()
     main(command)
     assert spark.read.parquet(f"{tmp_path}/windows").first().text.startswith("<turn>")
