@@ -32,8 +32,9 @@ _COMPOSE, _LOWER_CASE = {"type": "NFC"}, {"type": "Lowercase"}
 _COLLAPSE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
 # Matches the patterns that can neither take nor look at white space: alternatives of literal text,
-# classes of letters and numbers, and classes that leave white space out.
-_WITHIN_WORDS = re.compile(r"(\[\^\\s[^\]]*\]|\[?(\\p\{[LN]\})+\]?|\\\||[\w'<>|+])*+")
+# classes of letters and numbers, and classes that leave white space out. No group may capture:
+# inside a possessive repeat, that makes some versions of ``re`` raise a ``SystemError``.
+_WITHIN_WORDS = re.compile(r"(?:\[\^\\s[^\]]*\]|\[?(?:\\p\{[LN]\})+\]?|\\\||[\w'<>|+])*+")
 WORD_END = "\n"
 
 # Byte-level vocabularies spell the bytes that do not print with the characters from U+0100 on.

@@ -80,6 +80,16 @@ def test_only_patterns_blind_to_white_space_are_cut_by_words(spark, tmp_path, pa
     assert load_vocabulary(spark, tmp_path / "tokenizer.json").by_words is by_words
 
 
+@pytest.mark.parametrize("letters", [r"\p{L}+|\p{N}", r"[\p{L}]+|[\p{N}]", r"[\p{L}\p{N}]+"])
+def test_a_pattern_may_go_on_after_its_unicode_classes(spark, tmp_path, letters):
+    parts = json.loads(tokenizer_file(WORD_BPE).read_text(encoding="utf-8"))
+    parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] = letters + r"|[^\s\p{L}\p{N}]+"
+    (tmp_path / "tokenizer.json").write_text(json.dumps(parts))
+    vocabulary = load_vocabulary(spark, tmp_path / "tokenizer.json")
+    assert vocabulary.by_words
+    assert vocabulary.word_pre_tokens(["Ab!", "7"]) == ["ab", "!", WORD_END, "7", WORD_END]
+
+
 @pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
 def test_many_distinct_and_odd_words_are_packed_as_the_library_encodes_them(spark, name):
     # Made up for the test: random mixtures of scripts, marks, white space and special tokens.
