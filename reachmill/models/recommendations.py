@@ -5,17 +5,24 @@ quadratic too. Instead, readers gather in *circles*: one around each of the few
 read last. A circle lists what its members have read, lately above all, and a reader is offered
 what the lists of their circles agree on. Every step is linear in the reads, the circles multiply
 with the catalog, and all sums are whole numbers, so the result does not depend on the cluster.
+
+A read goes to each circle of its reader, and a list to each of its members. Both travel as arrays
+of item numbers, once, and become rows again only in the task that sums and ranks them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachmill.functions.times import midnight
 from reachmill.models.training import report_quality
-from reachmill.operators.hot_keys import has_hot_key
+from reachmill.operators.hot_keys import has_hot_key, hot_key_rows, salt
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.ordered import running_sum
-from reachmill.operators.rows import complete, top_per_group
+from reachmill.operators.parallel import tasks_for
+from reachmill.operators.ranks import PackedRank
+from reachmill.operators.rows import complete, stack, top_per_group
 from reachmill.period import Month, MonthLike
 from reachmill.plans.content import ITEM, of_known_items, page_views
 from reachmill.settings import DEFAULTS, Settings
@@ -31,7 +38,9 @@ SILENT_MEMBERS = 10
 # The circle that all readers form. Its list settles ties and completes lists that run short.
 EVERYONE = "everyone"
 
-_RANKS_PER_PAGE = 16
+_LIST_ORDER = ["behind", "lot", *ITEM]
+# A page is one row, so that most readers need just one of each list.
+_RANKS_PER_PAGE = 128
 
 
 def content_recommendations(
@@ -75,26 +84,45 @@ def circles(history: DataFrame) -> DataFrame:
 
 
 def reading_lists(history: DataFrame, members: DataFrame) -> DataFrame:
-    """Every item that a circle has read, with its ``points`` per member and its ``rank`` from 1."""
+    """Every item that a circle has read, with its ``points`` per member and its ``rank`` from 1.
+
+    ``most_items`` is the largest number of items that one of the circle's members has read.
+    """
+    spark, (item, type_and_id) = history.sparkSession, _item_number(history)
     members = _with_everyone(members)
-    sizes = members.groupBy("circle").agg(F.expr("count(*) AS members"))
-    points = F.expr(f"sum(ceil(16 * pow(0.5, days_ago / {HALF_LIFE_DAYS}))) AS points")
-    totals = materialize(
-        join_skewed(history, members, "uid", hot=has_hot_key(history, "uid"), by=ITEM)
-        .groupBy("circle", *ITEM)
-        .agg(points)
-    )
-    ordered = totals.selectExpr("*", "-points AS behind", "hash(content_type, content_id) AS lot")
+    measures = "count(*) AS members", "sum(items) AS reads", "max(items) AS most_items"
+    sizes = materialize(members.groupBy("circle").agg(*map(F.expr, measures)))
+    large = materialize(sizes.where(F.col("reads") >= hot_key_rows(spark)))
+    reads = history.count()
+    tasks, circle_tasks = tasks_for(spark, reads), tasks_for(spark, reads * CIRCLES_PER_READER)
+    shelves = materialize(_shelves(history.withColumn("item", item), tasks))
+
+    def brought_by(some: DataFrame) -> DataFrame:
+        return join_skewed(shelves, some.select("uid", "circle"), "uid", tasks=tasks).drop("uid")
+
+    def totals_of(brought: DataFrame, *keys: str) -> DataFrame:
+        entries = brought.selectExpr(*keys, "inline(arrays_zip(item, points))")
+        totals = entries.groupBy(*keys, "item").agg(F.expr("sum(points) AS points"))
+        order = {"behind": -F.col("points"), "lot": F.hash(*ITEM)}
+        return totals.select(*keys, *type_and_id, "points").withColumns(order)
+
+    # A small circle is summed and ranked in the one task that its members' shelves go to.
+    sides = brought_by(members.join(large, "circle", "left_anti")), sizes.drop("reads")
+    brought, sized = (side.repartition(circle_tasks, "circle") for side in sides)
+    rank = F.row_number().over(Window.partitionBy("circle").orderBy(*_LIST_ORDER))
+    short = totals_of(brought.join(sized, "circle"), *sized.columns).withColumn("rank", rank)
+
+    totals = totals_of(brought_by(members.join(large, "circle", "left_semi")), "circle")
+    counted = materialize(totals).withColumn("one", F.lit(1))
     slices = F.expr("struct(behind, shiftright(lot, 26))")
-    ranked = running_sum(
-        ordered.withColumn("one", F.lit(1)), "circle", ["behind", "lot", *ITEM], slices, "one"
-    )
-    large = has_hot_key(totals, "circle")
-    return join_skewed(ranked, sizes, "circle", hot=large, by=ITEM).selectExpr(
+    ranked = running_sum(counted, "circle", _LIST_ORDER, slices, "one")
+    long = join_skewed(ranked.withColumnRenamed("sum_through", "rank"), large, "circle")
+    return stack([short, long]).selectExpr(
         "circle",
         *ITEM,
         f"1 + 1000000 * points div (members + {SILENT_MEMBERS}) AS points",
-        "sum_through AS rank",
+        "rank",
+        "most_items",
     )
 
 
@@ -103,24 +131,70 @@ def recommend(members: DataFrame, lists: DataFrame, history: DataFrame, size: in
 
     A reader of n items finds enough among a list's first n + ``size``, so only those are read.
     """
-    pages = (
-        _with_everyone(members)
-        .withColumn("depth", F.col("items") + size)
-        .withColumn("page", F.expr(f"explode(sequence(0, depth div {_RANKS_PER_PAGE}))"))
-    )
-    paged = lists.withColumn("page", F.expr(f"rank div {_RANKS_PER_PAGE}"))
-    page = ["circle", "page"]
-    own, general = (f"sum(IF(circle {test} '{EVERYONE}', points, 0))" for test in ("!=", "="))
+    spark, heads = history.sparkSession, lists.where(f"rank <= most_items + {size}")
+    item, type_and_id = _item_number(stack([heads[ITEM], history[ITEM]]))
+    entries = members.selectExpr(f"sum(items + {size})").first()[0] or 0
+    depths = _with_everyone(members).selectExpr("uid", "circle", f"items + {size} AS depth")
+    offers = _offers(depths, heads.withColumn("item", item), tasks_for(spark, history.count()))
+    own, general = (f"sum(IF({test}, points, 0))" for test in ("NOT general", "general"))
     unread = (
-        join_skewed(pages, paged, page, hot=has_hot_key(pages, page), by="uid")
-        .where("rank <= depth")
-        .groupBy("uid", *ITEM)
+        stack([offers, history.select("uid", item.alias("read"))])
+        .repartition(tasks_for(spark, entries), "uid")
+        .selectExpr("*", "posexplode(coalesce(item, array(read))) AS (line, listed)")
+        .selectExpr("uid", "general", "read", "listed AS item", "points[line] AS points")
+        .groupBy("uid", "item")
         # The share of everyone's list stays below 1, and so below any point of an own circle.
-        .agg(F.expr(f"{own} + {general} / ({general} + 1) AS score"))
-        .join(history, ["uid", *ITEM], "left_anti")
+        .agg(F.expr(f"{own} + {general} / ({general} + 1) AS score"), F.count("read").alias("read"))
+        .where("read = 0")
+    )
+    top = top_per_group(unread, "uid", [F.desc("score"), "item"], size)
+    return top.select("uid", "place", *type_and_id, "score")
+
+
+def _item_number(rows: DataFrame) -> tuple[Column, list[Column]]:
+    """The narrowest value that sorts as these rows' items do, and the way back from ``item``."""
+    ends = rows.select(*(F.array(F.min(name), F.max(name)) for name in ITEM)).first()
+    domains = {name: range(low or 0, (high or 0) + 1) for name, (low, high) in zip(ITEM, ends)}
+    if (number := PackedRank.of(ITEM, domains)) is None:
+        return F.struct(*ITEM), [F.col(f"item.{name}") for name in ITEM]
+    kind = "int" if math.prod(len(ids) + 1 for ids in domains.values()) < 2**31 else "bigint"
+    return number.pack().cast(kind), number.unpack("item", dict(rows.dtypes))
+
+
+def _shelves(history: DataFrame, tasks: int) -> DataFrame:
+    """Each reader's ``item`` and ``points`` as arrays, in several rows if the reader is hot."""
+    points = f"tinyint(ceil(16 * pow(0.5, days_ago / {HALF_LIFE_DAYS}))) AS points"
+    hot = has_hot_key(history, "uid")
+    shelf = ["uid"] if hot is None else ["uid", "part"]
+    return (
+        history.selectExpr("uid", "item", points)
+        .withColumn("part", salt(hot, "item"))
+        .repartition(tasks, *shelf)
+        .groupBy(*shelf)
+        .agg(F.expr("collect_list(struct(item, points)) AS shelf"))
+        .select("uid", "shelf.item", "shelf.points")
+    )
+
+
+def _offers(depths: DataFrame, lists: DataFrame, tasks: int) -> DataFrame:
+    """The arrays ``item`` and ``points`` of each reader's lists down to ``depth``, page by page."""
+    page, last_page = ["circle", "page"], f"(depth - 1) div {_RANKS_PER_PAGE}"
+    pages = depths.withColumn("page", F.expr(f"explode(sequence(0, {last_page}))"))
+    # Plain arrays take a fraction of the bytes of one array of structs. None has a null to skip.
+    fields = {"line": "int(rank)", "item": "item", "points": "int(points)"}
+    paged = (
+        lists.groupBy("circle", F.expr(f"(rank - 1) div {_RANKS_PER_PAGE} AS page"))
+        .agg(*(F.expr(f"collect_list({value}) AS {name}") for name, value in fields.items()))
+        .withColumn("lines", F.sort_array(F.arrays_zip(*fields)))
+        .select(*page, "lines.item", "lines.points")
+    )
+    needed = f"int(depth - page * {_RANKS_PER_PAGE})"
+    offers = join_skewed(pages, paged, page, hot=has_hot_key(pages, page), by="uid", tasks=tasks)
+    return offers.selectExpr(
+        "uid",
+        f"circle = '{EVERYONE}' AS general",
+        *(f"slice({name}, 1, {needed}) AS {name}" for name in ("item", "points")),
     )
-    top = top_per_group(unread, "uid", [F.desc("score"), *ITEM], size)
-    return top.select("uid", "place", *ITEM, "score")
 
 
 def _with_everyone(members: DataFrame) -> DataFrame:

@@ -10,7 +10,13 @@ from reachmill.operators.hot_keys import SALTS, Hot, salt
 
 
 def join_skewed(
-    many: DataFrame, few: DataFrame, on: Names, how: str = "inner", hot: Hot = None, by: Names = ()
+    many: DataFrame,
+    few: DataFrame,
+    on: Names,
+    how: str = "inner",
+    hot: Hot = None,
+    by: Names = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which one key may hold much of ``many``.
 
@@ -21,22 +27,31 @@ def join_skewed(
     come straight from a shuffle of their own and nothing after the join counts on its
     partitioning, which an aggregation on the same key silently rules out. So the key is computed
     anew around the join. A side that is small enough is still broadcast, at no extra cost.
+
+    With ``tasks``, a join that must shuffle runs in that many. Adaptive execution then neither
+    merges nor splits them, so the hot keys should have been looked for.
     """
     on = as_names(on)
+
+    def joined(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        if tasks is not None and not fits_broadcast(right):
+            left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+        return left.join(right, keys, how)
+
     # A hot key is recognised by its hash, which depends on its type.
     if hot is not None and all(many.schema[c].dataType == few.schema[c].dataType for c in on):
         # The partition number spreads exact copies too, and is the same when a task is retried.
         spread_by = [*as_names(by or many.columns), F.spark_partition_id()]
         every_part = F.explode(F.sequence(F.lit(0), F.when(hot, SALTS - 1).otherwise(0)))
         spread = many.withColumn("_salt", salt(hot, *spread_by))
-        return spread.join(few.withColumn("_salt", every_part), [*on, "_salt"], how).drop("_salt")
+        return joined(spread, few.withColumn("_salt", every_part), [*on, "_salt"]).drop("_salt")
 
     same_value = F.expr(f"coalesce(`{on[0]}`, `{on[0]}`)")
 
     def detached(frame: DataFrame) -> DataFrame:
         return frame.withColumn(on[0], same_value)
 
-    return detached(detached(many).join(detached(few), on, how))
+    return detached(joined(detached(many), detached(few), on))
 
 
 def fits_broadcast(frame: DataFrame) -> bool:

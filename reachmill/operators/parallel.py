@@ -1,4 +1,4 @@
-"""Keeping the cluster busy where Spark would leave most of it idle."""
+"""Keeping the cluster busy, and its tasks small, where Spark would start too few of them."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -8,6 +8,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The session setting for the rows that one task should sort or aggregate, and its default.
+TASK_ROWS = "spark.reachmill.taskRows"
+_DEFAULT_TASK_ROWS = 500_000
+
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Runs independent steps that each start Spark jobs, and returns their results in order.
@@ -21,6 +25,16 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     return [outcome.result() for outcome in outcomes]
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The tasks for a step that holds this many rows in memory; at least one for each core.
+
+    Spark sizes tasks by compressed bytes, which says little about narrow rows or those that the
+    step multiplies, and never starts more than the session's shuffle partitions.
+    """
+    per_task = int(spark.conf.get(TASK_ROWS, str(_DEFAULT_TASK_ROWS)))
+    return max(-(-rows // per_task), spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deals narrow rows over all cores by a nearly unique key, before a join multiplies them.
 
