@@ -1,5 +1,6 @@
 """Sessions: runs of a user's events in which no pause is longer than a gap."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -7,27 +8,39 @@ from pyspark.sql import functions as F
 
 from reachmill.functions.times import interval, time_slice
 from reachmill.operators.hot_keys import split_hot
+from reachmill.operators.parallel import tasks_for
 
 
-def sessionize(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
+def sessionize(
+    events: DataFrame,
+    key: str,
+    time: str,
+    gap: timedelta,
+    summarise: Callable[[DataFrame], DataFrame] = lambda placed: placed,
+) -> DataFrame:
     """The distinct events, each with ``started_at``: the time of its session's first event.
 
     A hot key's time is cut into slots as long as the gap, so that a slot's events are all in
     one session. Only its slots are put in order, and the calendar bounds their number.
+
+    ``summarise`` is applied to ordinary and hot keys apart, so that it can aggregate the ordinary
+    ones in the tasks that sorted them. Those multiply with the events, which should be saved.
     """
     ordinary, hot = split_hot(events, key)
+    ordinary = ordinary.repartition(tasks_for(events.sparkSession, events.count()), key)
     order = [time, *(column for column in events.columns if column not in (key, time))]
     by_event = Window.partitionBy(key).orderBy(*order)
     is_copy = F.row_number().over(by_event) > F.rank().over(by_event)
     marked = ordinary.withColumn("_is_copy", is_copy)
     placed = _with_start(marked, by_event, time, time, gap).where("NOT _is_copy").drop("_is_copy")
     if hot is None:
-        return placed
+        return summarise(placed)
 
     slotted = hot.distinct().withColumn("_slot", time_slice(time, gap))
     slots = slotted.groupBy(key, "_slot").agg(F.min(time).alias("_from"), F.max(time).alias("_to"))
     starts = _with_start(slots, Window.partitionBy(key).orderBy("_slot"), "_from", "_to", gap)
-    return placed.unionByName(slotted.join(starts, [key, "_slot"]).select(*placed.columns))
+    placed_hot = slotted.join(starts, [key, "_slot"]).select(*placed.columns)
+    return summarise(placed).unionByName(summarise(placed_hot))
 
 
 def _with_start(

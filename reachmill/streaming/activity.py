@@ -11,6 +11,7 @@ from reachmill.operators.changes import changes, latest
 from reachmill.operators.hot_keys import has_hot_key, without_hot_copies
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.ordered import asof_join
+from reachmill.operators.parallel import tasks_for
 from reachmill.operators.rows import complete, small_table, stack, top_per_group
 from reachmill.operators.sessions import sessionize
 from reachmill.plans import content
@@ -159,12 +160,15 @@ def stream_reading_sessions(
 
 def form_sessions(views: DataFrame) -> DataFrame:
     """One row per session. Equal views count once."""
-    placed = sessionize(views, "uid", "viewed_at", SESSION_GAP)
-    return placed.groupBy("uid", "started_at").agg(
-        F.expr("max(viewed_at) AS ended_at"),
-        F.expr("count(*) AS views"),
-        F.count_distinct(*_PAGE).alias("distinct_pages"),
-    )
+
+    def summarise(placed: DataFrame) -> DataFrame:
+        return placed.groupBy("uid", "started_at").agg(
+            F.expr("max(viewed_at) AS ended_at"),
+            F.expr("count(*) AS views"),
+            F.count_distinct(*_PAGE).alias("distinct_pages"),
+        )
+
+    return sessionize(views, "uid", "viewed_at", SESSION_GAP, summarise)
 
 
 def _form_again(sessions: BatchTable, batch_id: int, views: BatchTable, new: DataFrame) -> None:
@@ -191,7 +195,8 @@ def _form_again(sessions: BatchTable, batch_id: int, views: BatchTable, new: Dat
 
     users, first, last = spans(stack([moments, reopened]))
     kept = views.read().where(F.col("day").between(first, last))
-    theirs = join_skewed(kept, users, "uid", hot=has_hot_key(new, "uid"), by="viewed_at")
+    hot, tasks = has_hot_key(kept, "uid"), tasks_for(kept.sparkSession, kept.count())
+    theirs = join_skewed(kept, users, "uid", hot=hot, by="viewed_at", tasks=tasks)
     in_reach = theirs.where("viewed_at BETWEEN earliest AND latest")[["uid", "viewed_at", *_PAGE]]
     formed = form_sessions(materialize(in_reach)).withColumn("day", F.to_date("ended_at"))
     sessions.write(batch_id, changes(reopened, formed, _SESSION))
