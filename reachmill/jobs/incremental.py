@@ -27,7 +27,7 @@ from reachmill.sources.batches import BatchTable, id_bucket
 from reachmill.sources.schemas import SOURCE_SCHEMAS
 from reachmill.sources.tables import SourceLike, Sources
 from reachmill.sources.upserts import upsert
-from reachmill.sources.workspace import materialize, output_folder, scratch_scope
+from reachmill.sources.workspace import output_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +68,7 @@ def last_clicks_upsert(
     pairs that change are written. ``through`` names the last load month to apply.
     """
     folder = f"{output_folder(spark, out)}/last_clicks"
-    table = BatchTable(spark, f"{folder}/clicks", _LAST_CLICKS, "bucket")
+    table = BatchTable(spark, f"{folder}/clicks", _LAST_CLICKS, "bucket", lanes=1)
 
     def apply(load: Load) -> None:
         clicks = complete(load.rows, *_PAIR, "visited_at").select(
@@ -94,15 +94,19 @@ def content_reach_incremental(
     """
     folder = f"{output_folder(spark, out)}/page_reach"
     views = BatchTable(spark, f"{folder}/views", _VIEWS)
-    readers = BatchTable(spark, f"{folder}/readers", _READERS, "bucket")
+    readers = BatchTable(spark, f"{folder}/readers", _READERS, "bucket", lanes=1)
     gains = BatchTable(spark, f"{folder}/gains", _GAINS)
+    # Listing takes a task for each bucket, so a batch is opened once and not again for every load.
+    opened: list[DataFrame] = []
 
     def apply(load: Load) -> None:
-        this_batch = F.col("batch") == load.batch
         views.write(load.batch, _uncounted_views(load, views))
-        new_views = views.read().where(this_batch)
-        readers.write(load.batch, _first_reads(new_views, readers, load.batch))
-        gains.write(load.batch, _gains(new_views, readers.read().where(this_batch)))
+        new_views = views.read_batch(load.batch)
+        if not opened:
+            opened.append(readers.read(before=load.batch).drop("batch"))
+        readers.write(load.batch, _first_reads(new_views, readers, load.batch, stack(opened)))
+        opened.append(readers.read_batch(load.batch))
+        gains.write(load.batch, _gains(new_views, opened[-1]))
 
     applied = _apply_loads(Sources.of(spark, source), "user_activities", folder, through, apply)
     so_far = f"OVER (PARTITION BY {', '.join(_PAGE)} ORDER BY load_month)"
@@ -156,13 +160,18 @@ def _uncounted_views(load: Load, counted: BatchTable) -> DataFrame:
     return both.groupBy(*load.rows.columns).agg(F.sum("views").alias("views")).where("views > 0")
 
 
-def _first_reads(views: DataFrame, readers: BatchTable, batch: int) -> DataFrame:
-    """The readers that are new to a page, or came earlier than the day that this ``replaces``."""
+def _first_reads(views: DataFrame, readers: BatchTable, batch: int, known: DataFrame) -> DataFrame:
+    """The readers that are new to a page, or came earlier than the day that this ``replaces``.
+
+    New and saved readers meet in one aggregation, where saved ones that did not return drop out.
+    """
     bucketed = views.withColumn("bucket", id_bucket("activity_page_id", _IDS_PER_BUCKET))
-    offered = materialize(bucketed.groupBy(*_READER).agg(F.min("loaded_on").alias("first_day")))
-    saved = readers.matching(offered.select(*_READER), before=batch)
-    known = saved.groupBy(*_READER).agg(F.min("first_day").alias("replaces"))
-    return offered.join(known, _READER, "left").where("replaces IS NULL OR first_day < replaces")
+    offered = bucketed.selectExpr(*_READER, "loaded_on AS first_day")
+    saved = readers.matching(offered.select(*_READER), before=batch, exact=False, listed=known)
+    both = stack([offered, saved.selectExpr(*_READER, "first_day AS replaces")])
+    firsts = (F.min(name).alias(name) for name in ("first_day", "replaces"))
+    met = both.groupBy(*_READER).agg(*firsts)
+    return met.where("replaces IS NULL OR first_day < replaces")
 
 
 def _gains(views: DataFrame, first_reads: DataFrame) -> DataFrame:

@@ -24,13 +24,15 @@ class BatchTable:
     """The folders ``<path>/batch=<n>``, each perhaps ``divided_by`` a day or a bucket.
 
     Batches count from 0. A batch reads only those before it and overwrites its own folder, so
-    doing it again after a stop gives the same table.
+    doing it again after a stop gives the same table. Each of a partition's ``lanes`` may become a
+    file, so a table whose batches touch many partitions should have one.
     """
 
     spark: SparkSession
     path: str
     schema: str
     divided_by: str | None = None
+    lanes: int = _LANES
 
     def write(self, batch: int, rows: DataFrame, rebalance: bool = True) -> None:
         """Replaces the batch's rows. Without ``rebalance``, each task writes the rows it has."""
@@ -38,7 +40,7 @@ class BatchTable:
             raise OutputError(f"{self.path} is ahead of batch {batch}, so progress has been lost")
         columns = list(column_types(self.schema))
         if self.divided_by and rebalance:
-            lane = F.pmod(F.hash(*columns), F.lit(_LANES))
+            lane = F.pmod(F.hash(*columns), F.lit(self.lanes))
             rows = rows.withColumn("_lane", lane).hint("rebalance", self.divided_by, "_lane")
         writer = rows.select(*columns).write.option("partitionOverwriteMode", "static")
         writer.parquet(f"{self.path}/batch={batch}", "overwrite", self.divided_by)
@@ -51,13 +53,28 @@ class BatchTable:
         rows = self.spark.read.schema(schema).parquet(self.path).select(*column_types(schema))
         return rows if before is None else rows.where(F.col("batch") < before)
 
-    def near(self, others: DataFrame, before: int) -> DataFrame:
-        """The rows of the days or buckets that these other rows fall in."""
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows of one written batch. The files of the others are not even listed."""
+        rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/batch={batch}")
+        return rows.select(*column_types(self.schema))
+
+    def near(self, others: DataFrame, before: int, listed: DataFrame | None = None) -> DataFrame:
+        """The rows of the days or buckets that these other rows fall in.
+
+        A caller that has opened the earlier batches already can pass them as ``listed``.
+        """
         if before == 0:
             return self.read(before)
         touched = [value for (value,) in others.select(self.divided_by).distinct().collect()]
-        return self.read(before).where(F.col(self.divided_by).isin(touched))
+        earlier = self.read(before) if listed is None else listed
+        return earlier.where(F.col(self.divided_by).isin(touched))
+
+    def matching(
+        self, keys: DataFrame, before: int, exact: bool = True, listed: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows with one of these keys, which are saved and include the day or bucket.
 
-    def matching(self, keys: DataFrame, before: int) -> DataFrame:
-        """The rows with one of these keys, which are saved and include the day or bucket."""
-        return restrict(self.near(keys, before), Keys(keys)) if before else self.read(before)
+        See ``restrict`` for ``exact``, and ``near`` for ``listed``.
+        """
+        rows = self.near(keys, before, listed)
+        return restrict(rows, Keys(keys), exact) if before else rows

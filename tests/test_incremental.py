@@ -234,3 +234,18 @@ def test_loads_apply_once(spark, untidy_tables, tmp_path, stop_at_commit, name,
     assert rows(job(spark, sources, out, through="2023-12")) == before
     job(spark, newer, out)
     assert assert_matches_sql(job(spark, sources, out), sources, statement(name)) > len(before)
+
+
+def test_a_load_adds_one_file_to_each_bucket_of_readers(spark, tmp_path):
+    view = {"activity_service_type_id": 2}
+    views = [
+        view | {"activity_page_id": page, "user_data_id": uid, "loaded_on": f"2024-0{month}-01"}
+        for month in (1, 2, 3)
+        for page in (1, 10_000)
+        for uid in range(1, 1 + 50 * month)
+    ]
+    sources = write_sources(tmp_path / "in", user_activities=views)
+    result = jobs.content_reach_incremental(spark, sources, tmp_path)
+    assert assert_matches_sql(result, sources, statement("content_reach_incremental")) == 6
+    buckets = tmp_path.glob("page_reach/readers/batch=*/bucket=*")
+    assert [len(list(bucket.glob("part-*"))) for bucket in buckets] == [1] * 6
