@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmill.operators.graphs import communities
-from reachmill.operators.hot_keys import has_hot_key
+from reachmill.operators.hot_keys import has_hot_key, salt
 from reachmill.operators.joins import join_skewed, lookup_names
+from reachmill.operators.parallel import tasks_for
 from reachmill.plans.content import ITEM, of_known_items, page_views, tag_links
 from reachmill.settings import DEFAULTS, Settings
 from reachmill.sources.tables import SourceLike, Sources
@@ -15,34 +16,50 @@ from reachmill.sources.workspace import materialize
 def tag_reach(spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS) -> DataFrame:
     """The exact distinct readers and the views of each tag, over all items that carry it.
 
-    Readers travel as bits, 64 neighbouring users to a row, which shrinks a much-read item
-    before its rows are copied to each of its tags.
+    Readers are counted as bits, in blocks of 64 neighbouring users. A view goes to its block's task
+    with its item's tags as one array, which the lookups bound, and is copied to each tag only there.
     """
     sources = Sources.of(spark, source)
-    carried = tag_links(sources["content_terms"]).select(*ITEM, "term_id").distinct()
+    names = lookup_names(sources["lookups"], "mesh", "term_id", "tag_name")
+    links = tag_links(sources["content_terms"]).join(names, "term_id", "left_semi")
+    carried = links.groupBy(*ITEM).agg(F.expr("collect_set(term_id) AS terms"))
     tags = materialize(of_known_items(carried, sources["content_items"]))
-    views = page_views(sources["user_activities"], settings.all_types)
-    blocks = views.groupBy(*ITEM, F.expr("shiftright(uid, 6) AS block")).agg(
-        F.expr("bit_or(shiftleft(1L, CAST(uid & 63 AS int))) AS users"),
-        F.expr("count(*) AS views"),
-    )
-    reached = (
-        join_skewed(blocks, tags, ITEM, hot=has_hot_key(views, ITEM), by="block")
-        .groupBy("term_id", "block")
-        .agg(F.expr("bit_or(users) AS users"), F.expr("sum(views) AS views"))
-        .groupBy("term_id")
-        .agg(F.expr("sum(bit_count(users)) AS readers"), F.expr("sum(views) AS views"))
-    )
+    reached = reach_by_tag(page_views(sources["user_activities"], settings.all_types), tags)
     return (
-        tags.groupBy("term_id")
+        tags.selectExpr("explode(terms) AS term_id")
+        .groupBy("term_id")
         .agg(F.expr("count(*) AS tagged_items"))
-        .join(lookup_names(sources["lookups"], "mesh", "term_id", "tag_name"), "term_id")
+        .join(names, "term_id")
         .join(reached, "term_id", "left")
         .fillna(0, ["readers", "views"])
         .select("term_id", "tag_name", "tagged_items", "readers", "views")
     )
 
 
+def reach_by_tag(views: DataFrame, tags: DataFrame) -> DataFrame:
+    """``readers`` and ``views`` per ``term_id``, given each item's distinct ``terms``, saved."""
+    spark, count = views.sparkSession, views.count()
+    tags_per_item = tags.selectExpr("ceil(avg(size(terms)))").first()[0] or 0
+    block = F.shiftright("uid", 6)
+    hot_items = has_hot_key(views, ITEM)
+    hot_blocks = has_hot_key(views.withColumn("block", block), "block")
+    tagged = join_skewed(views, tags, ITEM, hot=hot_items, by="uid", tasks=tasks_for(spark, count))
+    # The parts of a hot block meet in a further shuffle, with one row per tag.
+    parts = [] if hot_blocks is None else [salt(hot_blocks, *ITEM, "occurred_at")]
+    return (
+        tagged.withColumn("block", block)
+        .repartition(tasks_for(spark, count * tags_per_item), "block", *parts)
+        .withColumn("term_id", F.explode("terms"))
+        .groupBy("term_id", "block")
+        .agg(
+            F.expr("bit_or(shiftleft(1L, CAST(uid & 63 AS int))) AS users"),
+            F.expr("count(*) AS views"),
+        )
+        .groupBy("term_id")
+        .agg(F.expr("sum(bit_count(users)) AS readers"), F.expr("sum(views) AS views"))
+    )
+
+
 def tag_communities(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Groups tags into themes by how often they are put on the same item.
 
