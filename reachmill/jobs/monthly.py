@@ -121,7 +121,8 @@ def _click_fact(
     listings = transactions.count_listings(transactions.listed(base.rows))
     listed, hot = ["campaign_id", "transaction_id"], keys.hot("campaign_id")
     sent = join_skewed(delivered(keys, best), listings, listed, hot=hot, by="temp_id")
-    return clicks.click_fact(campaign_links.rows, sent, last_clicks.rows, hot, best.hot("uid"))
+    linked, tasks = campaign_links.rows, clicks.fact_tasks(campaign_links.rows, keys.rows)
+    return clicks.click_fact(linked, sent, last_clicks.rows, hot, best.hot("uid"), tasks)
 
 
 def _click_rate_summary(plan: RunPlan, base: Profiled, profiles: Profiled) -> DataFrame:

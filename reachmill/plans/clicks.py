@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from reachmill.functions.times import time_of_day, to_local
 from reachmill.operators.hot_keys import Hot
-from reachmill.operators.joins import join_skewed
+from reachmill.operators.joins import fits_broadcast, join_skewed
+from reachmill.operators.parallel import tasks_for
 from reachmill.operators.rows import complete, repeat_rows
 from reachmill.plans.links import links_per_source
 from reachmill.settings import Settings
@@ -19,6 +20,9 @@ from reachmill.sources.summaries import Measure, Summary
 # Each user's last visit to each link. It is all that the monthly run needs of the visits.
 LAST_VISITS = Summary(["short_url_id", "uid"], {"last_visit": Measure("MAX", "visited_at")})
 
+# With its names and template text, a fact row counts as this many rows of ids in a task's memory.
+_FACT_ROW_WEIGHT = 4
+
 
 def user_visits(visits: DataFrame) -> DataFrame:
     """The dated visits of known users, each once however often it was loaded."""
@@ -60,19 +64,34 @@ def click_fact(
     clicks: DataFrame,
     hot_campaigns: Hot = None,
     hot_users: Hot = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Every link row of a campaign with every message it owns, once per listing.
 
     Clicks are matched on ids alone. Names and template texts join last, so they never pass
     through a shuffle once per fact row. ``campaign_links`` is read twice and should be saved.
+    The wide rows are made in so many ``tasks``; see ``fact_tasks``.
     """
     pairs = campaign_links.select("campaign_id", "shorturl_id").distinct()
     texts = campaign_links.drop("transaction_id")
     rows = link_clicks(deliveries, pairs, clicks, hot_campaigns, hot_users)
-    fact = join_skewed(rows, texts, pairs.columns, hot=hot_campaigns, by="temp_id")
+    if tasks is not None and fits_broadcast(texts):
+        rows = rows.repartition(tasks, "temp_id", "shorturl_id")
+    fact = join_skewed(rows, texts, pairs.columns, hot=hot_campaigns, by="temp_id", tasks=tasks)
     return repeat_rows(fact, "listings").select(*stage_columns("click_fact"))
 
 
+def fact_tasks(campaign_links: DataFrame, messages: DataFrame) -> int:
+    """The tasks for the fact of these saved links and messages, which both name their campaign.
+
+    A task that writes the fact divided by month first sorts all its rows, texts included.
+    """
+    links = campaign_links.groupBy("campaign_id").agg(F.expr("count(*) AS links"))
+    sent = messages.groupBy("campaign_id").agg(F.expr("count(*) AS messages"))
+    rows = links.join(sent, "campaign_id").selectExpr("sum(links * messages)").first()[0] or 0
+    return tasks_for(messages.sparkSession, rows * _FACT_ROW_WEIGHT)
+
+
 def with_link_counts(campaigns: DataFrame, links: DataFrame) -> DataFrame:
     """The campaigns that have a link, with their ``links`` and ``link_rows``."""
     return join_skewed(campaigns, links_per_source(links), "campaign_utmsource")

@@ -268,7 +268,8 @@ class MonthPlan:
         """The rows of the click fact that stem from these transactions."""
         deliveries, linked, visits = self._fact_inputs(owned, lambda: self.campaign_links)
         sent = spread(deliveries, "temp_id")
-        return clicks.click_fact(linked, sent, visits, self.hot_campaigns, self.hot_users)
+        tasks = clicks.fact_tasks(linked, self._messages.rows)
+        return clicks.click_fact(linked, sent, visits, self.hot_campaigns, self.hot_users, tasks)
 
     def exposure_of(self, scope: DataFrame, owned: DataFrame | None = None) -> DataFrame:
         """What the fact rows of a ``scope`` add up to, per campaign and user.

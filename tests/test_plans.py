@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reachmill import MonthPlan, Sources, analytics, jobs
 from reachmill.operators.hot_keys import has_hot_key
 from reachmill.operators.joins import join_skewed
-from reachmill.operators.parallel import side_by_side
+from reachmill.operators.parallel import TASK_ROWS, side_by_side
 from reachmill.plans import clicks, links
 from reachmill.sources.workspace import profiled
 from tests.support import rows, write_sources
@@ -89,6 +89,22 @@ def test_fact_is_built_by_several_tasks_although_its_inputs_are_small(spark, sam
     assert largest_share(MonthPlan(spark, sample, "2024-06").click_fact) < 1 / 4
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_tasks_of_the_fact_multiply_with_its_rows(spark, tmp_path, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    configure(TASK_ROWS, 400)
+    plan = MonthPlan(spark, write_sources(tmp_path), "2024-06")
+    ids = spark.range(200).selectExpr("id % 50 AS campaign_id", "id AS shorturl_id")
+    linked = ids.unionByName(plan.campaign_links.limit(0), allowMissingColumns=True)
+    texts = (f"'' AS {name}" for name in ("status", "channel", "transaction_id"))
+    sent = spark.range(500).selectExpr(
+        "id % 50 AS campaign_id", "id AS temp_id", "id AS uid", "1L AS listings", *texts
+    )
+    tasks = clicks.fact_tasks(linked, sent)
+    fact = clicks.click_fact(linked, sent, plan.last_clicks.limit(0), tasks=tasks)
+    assert fact.count() == 2_000 and largest_share(fact) < 1 / 8
+
+
 def test_independent_steps_run_at_once_and_all_end_before_a_failure_is_raised(spark):
     both_running, ended = Barrier(2, timeout=30), []
 
