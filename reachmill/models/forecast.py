@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmill.models.training import report_quality
+from reachmill.operators.hot_keys import has_hot_key
 from reachmill.operators.joins import join_skewed
+from reachmill.operators.parallel import tasks_for
 from reachmill.operators.rows import complete
 from reachmill.period import Month, MonthLike
 from reachmill.plans import audience, content
 from reachmill.settings import DEFAULTS, Settings
 from reachmill.sources.parquet_files import replace_table
 from reachmill.sources.tables import SourceLike, Sources
-from reachmill.sources.workspace import output_folder
+from reachmill.sources.workspace import materialize, output_folder
 
 # Each week further back counts this much of the week after it.
 WEEKLY_DECAY = 0.7
@@ -34,15 +36,7 @@ def daily_reads_forecast(
     """
     sources, month = Sources.of(spark, source), Month.parse(month)
     folder = f"{output_folder(spark, out)}/daily_reads_forecast/{month}"
-    reads = content.reads(sources["user_activities"], sources["content_items"], settings.all_types)
-    specialists = complete(audience.profiles_of(sources, "speciality"), "speciality")
-    day = F.to_date("occurred_at").alias("day")
-    per_user = complete(reads, "occurred_at").groupBy("uid", "content_type", day).count()
-    daily = (
-        join_skewed(per_user, specialists, "uid")
-        .groupBy("speciality", "content_type", "day")
-        .agg(F.expr("sum(count) AS reads"))
-    )
+    daily = daily_reads(sources, settings)
     saved = replace_table(forecast(daily, month.end, days), f"{folder}/forecast")
     errors = saved.selectExpr(
         "sum(actual) AS reads",
@@ -53,6 +47,26 @@ def daily_reads_forecast(
     return saved.drop("last_week")
 
 
+def daily_reads(sources: Sources, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ``reads`` per speciality, content type and day.
+
+    Reads get their speciality before they are counted. The lookups and the calendar then bound a
+    task's groups, whereas groups per reader would be nearly as many as the reads.
+    """
+    activities, types = sources["user_activities"], settings.all_types
+    tasks = tasks_for(sources.spark, activities.count())
+    reads = content.reads(activities, sources["content_items"], types, tasks)
+    day = F.to_date("occurred_at").alias("day")
+    dated = complete(reads, "occurred_at").select("uid", "content_type", day)
+    specialists = complete(audience.profiles_of(sources, "speciality"), "speciality")
+    hot = has_hot_key(content.page_views(activities, types), "uid")
+    return (
+        join_skewed(dated, materialize(specialists), "uid", hot=hot, tasks=tasks)
+        .groupBy("speciality", "content_type", "day")
+        .agg(F.expr("count(*) AS reads"))
+    )
+
+
 def forecast(daily: DataFrame, start: date, days: int) -> DataFrame:
     """A series' smoothed weekly total, spread over the weekdays as its content type's reads are.
 

@@ -81,15 +81,19 @@ def page_views(activities: DataFrame, types: Types, carried: Sequence[str] = ())
     )
 
 
-def of_known_items(rows: DataFrame, items: DataFrame, hot: Hot = None, by: Names = ()) -> DataFrame:
+def of_known_items(
+    rows: DataFrame, items: DataFrame, hot: Hot = None, by: Names = (), tasks: int | None = None
+) -> DataFrame:
     """The rows whose content type and id name an existing item."""
-    return join_skewed(rows, items.select(*ITEM), ITEM, "left_semi", hot, by)
+    return join_skewed(rows, items.select(*ITEM), ITEM, "left_semi", hot, by, tasks)
 
 
-def reads(activities: DataFrame, items: DataFrame, types: Types) -> DataFrame:
+def reads(
+    activities: DataFrame, items: DataFrame, types: Types, tasks: int | None = None
+) -> DataFrame:
     """The page views of items that exist."""
     views = page_views(activities, types)
-    return of_known_items(views, items, has_hot_key(views, ITEM), by=["uid", "occurred_at"])
+    return of_known_items(views, items, has_hot_key(views, ITEM), ["uid", "occurred_at"], tasks)
 
 
 def with_item_key(campaigns: DataFrame, types: Types) -> DataFrame:
