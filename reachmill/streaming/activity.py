@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reachmill.functions.times import interval, to_local, week_start
 from reachmill.operators.changes import changes, latest
-from reachmill.operators.hot_keys import has_hot_key, without_hot_copies
+from reachmill.operators.hot_keys import has_hot_key, split_hot, without_hot_copies
 from reachmill.operators.joins import join_skewed
 from reachmill.operators.ordered import asof_join
 from reachmill.operators.parallel import tasks_for
@@ -68,13 +68,8 @@ def stream_trending_content(
     def apply(batch: DataFrame, batch_id: int) -> None:
         reads = content.page_views(batch, settings.all_types, ["loaded_on"])
         views = complete(reads, "occurred_at")
-        timely = on_time("occurred_at")
-        # Late reads are filed under their load day, so that they do not reopen old windows.
-        day = F.when(timely, F.to_date("occurred_at")).otherwise(F.col("loaded_on"))
-        per_day = views.groupBy(day.alias("day"), *content.ITEM).agg(
-            F.count_if(timely).alias("views"), F.count_if(~timely).alias("late")
-        )
-        counts = materialize(content.of_known_items(per_day, items))
+        tasks = tasks_for(spark, views.count())
+        counts = materialize(content.of_known_items(_per_day(views, tasks), items, tasks=tasks))
         daily.write(batch_id, counts)
         late_by_day = dict(counts.groupBy(F.col("day").cast("string")).sum("late").collect())
         log.info("batch %d: %d reads came too late to count", batch_id, sum(late_by_day.values()))
@@ -98,12 +93,15 @@ def rank_windows(daily_views: DataFrame, size: int) -> DataFrame:
     """The ``size`` most viewed items per content type and run of seven days.
 
     The seven windows that start in one week are summed side by side, so a day's count is
-    shuffled twice rather than seven times. Totals that cannot make the list are not sorted.
+    shuffled once, by item; the calendar bounds an item's days. Totals that cannot make the list are
+    not sorted.
     """
     counted = daily_views.where("views > 0").withColumn("week", week_start("day"))
     sums = [f"sum(IF(datediff(day, monday) BETWEEN {n} AND {n + 6}, views, 0))" for n in range(7)]
+    tasks = tasks_for(daily_views.sparkSession, 2 * daily_views.count())
     totals = (
-        counted.withColumn("monday", F.expr("explode(array(week, week - 7))"))
+        counted.repartition(tasks, *content.ITEM)
+        .withColumn("monday", F.expr("explode(array(week, week - 7))"))
         .groupBy("monday", *content.ITEM)
         .agg(F.expr(f"array({', '.join(sums)}) AS windows"))
         .selectExpr("*", "posexplode(windows) AS (start, views)")
@@ -113,6 +111,24 @@ def rank_windows(daily_views: DataFrame, size: int) -> DataFrame:
     return _top(totals.join(levels, _WINDOW).where("views >= entry_level"), size)
 
 
+def _per_day(reads: DataFrame, tasks: int) -> DataFrame:
+    """Each item's timely ``views`` and ``late`` reads per day.
+
+    Most items have few reads on a day, so only the hot ones are counted before the shuffle.
+    """
+    timely, keys = on_time("occurred_at"), ["day", *content.ITEM]
+    # Late reads are filed under their load day, so that they do not reopen old windows.
+    day = F.when(timely, F.to_date("occurred_at")).otherwise(F.col("loaded_on"))
+    ones = {"views": F.when(timely, 1).otherwise(0), "late": F.when(~timely, 1).otherwise(0)}
+
+    def summed(part: DataFrame) -> DataFrame:
+        return part.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ones))
+
+    ordinary, hot = split_hot(reads.withColumns({"day": day, **ones}).select(*keys, *ones), keys)
+    parts = [ordinary] if hot is None else [ordinary, summed(hot)]
+    return summed(stack(parts).repartition(tasks, *keys))
+
+
 def _top(totals: DataFrame, size: int) -> DataFrame:
     return top_per_group(totals, _WINDOW, [F.desc("views"), "content_id"], size)
 
