@@ -236,7 +236,10 @@ def test_loads_apply_once(spark, untidy_tables, tmp_path, stop_at_commit, name,
     assert assert_matches_sql(job(spark, sources, out), sources, statement(name)) > len(before)
 
 
-def test_a_load_adds_one_file_to_each_bucket_of_readers(spark, tmp_path):
+def test_a_load_adds_one_file_to_each_bucket_of_readers(spark, tmp_path, configure):
+    # Spark rebalances only under adaptive execution, and would merge partitions as small as these.
+    configure("spark.sql.adaptive.enabled", True)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     view = {"activity_service_type_id": 2}
     views = [
         view | {"activity_page_id": page, "user_data_id": uid, "loaded_on": f"2024-0{month}-01"}
