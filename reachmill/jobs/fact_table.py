@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reachmill.errors import OutputError
 from reachmill.functions.times import month_text, within
+from reachmill.operators.parallel import key_by_key
 from reachmill.period import MonthLike
 from reachmill.plans.month import MonthPlan
 from reachmill.settings import DEFAULTS, Settings
@@ -68,11 +69,22 @@ def read_click_fact(spark: SparkSession, out: str) -> DataFrame:
 
 
 def totals_by_campaign(fact: DataFrame) -> DataFrame:
-    """Control figures of the published fact, per send month and campaign."""
-    return fact.groupBy("send_month", "campaign_id").agg(
-        F.expr("count(*) AS fact_rows"),
-        F.expr("count(DISTINCT temp_id) AS messages"),
-        F.expr("sum(user_clicked) AS clicked"),
+    """Control figures of the published fact, per send month and campaign.
+
+    ``fact`` is read several times, so it should be the saved table.
+    """
+    campaign = ["send_month", "campaign_id"]
+
+    def per_message(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*campaign, "temp_id").agg(
+            F.expr("count(*) AS fact_rows"), F.expr("sum(user_clicked) AS clicked")
+        )
+
+    messages = key_by_key(per_message, [fact], fact.select("temp_id"), fact.count())
+    return messages.groupBy(*campaign).agg(
+        F.expr("sum(fact_rows) AS fact_rows"),
+        F.expr("count(temp_id) AS messages"),
+        F.expr("sum(clicked) AS clicked"),
     )
 
 

@@ -1,6 +1,6 @@
 """Keeping the cluster busy, and its tasks small, where Spark would start too few of them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
@@ -8,6 +8,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reachmill.operators.hot_keys import has_hot_key
+
 # The session setting for the rows that one task should sort or aggregate, and its default.
 TASK_ROWS = "spark.reachmill.taskRows"
 _DEFAULT_TASK_ROWS = 500_000
@@ -31,8 +33,24 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     Spark sizes tasks by compressed bytes, which says little about narrow rows or those that the
     step multiplies, and never starts more than the session's shuffle partitions.
     """
-    per_task = int(spark.conf.get(TASK_ROWS, str(_DEFAULT_TASK_ROWS)))
-    return max(-(-rows // per_task), spark.sparkContext.defaultParallelism)
+    return max(-(-rows // _task_rows(spark)), spark.sparkContext.defaultParallelism)
+
+
+def key_by_key(
+    step: Callable[..., DataFrame], tables: Sequence[DataFrame], keys: DataFrame, count: int
+) -> DataFrame:
+    """``step(*tables)`` in tasks that multiply with the rows, for a step that never mixes keys.
+
+    ``keys`` is the key column of the ``count`` saved rows behind the tables. The rows of hot keys
+    take the step apart from the others and are not dealt, so they are reduced before any shuffle.
+    """
+    spark, (key,) = keys.sparkSession, keys.columns
+    if count <= _task_rows(spark):
+        return step(*tables)
+    hot, tasks = has_hot_key(keys, key), tasks_for(spark, count)
+    ordinary = tables if hot is None else [rows.where(~hot) for rows in tables]
+    done = step(*(rows.repartition(tasks, key) for rows in ordinary))
+    return done if hot is None else done.unionByName(step(*(rows.where(hot) for rows in tables)))
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
@@ -45,3 +63,7 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(shuffle_partitions, spark.sparkContext.defaultParallelism)
     return rows.repartition(tasks, F.xxhash64(key))
+
+
+def _task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS, str(_DEFAULT_TASK_ROWS)))

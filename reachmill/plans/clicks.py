@@ -4,6 +4,8 @@ A *delivery* is a message with its owning campaign and best receipt. Its ``listi
 often the campaign lists its transaction.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,14 +49,17 @@ def link_clicks(
     clicks: DataFrame,
     hot_campaigns: Hot = None,
     hot_users: Hot = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Each delivery with each link of its campaign and the recipient's last click on it.
 
-    ``pairs`` has one row per campaign and link. A click counts whenever it happened.
+    ``pairs`` has one row per campaign and link. A click counts whenever it happened. A join that
+    must shuffle runs in so many ``tasks``.
     """
-    sent = join_skewed(deliveries, pairs, "campaign_id", hot=hot_campaigns, by="temp_id")
+    join = partial(join_skewed, by="temp_id", tasks=tasks)
+    sent = join(deliveries, pairs, "campaign_id", hot=hot_campaigns)
     clicks = clicks.withColumnRenamed("short_url_id", "shorturl_id")
-    matched = join_skewed(sent, clicks, ["shorturl_id", "uid"], "left", hot_users, by="temp_id")
+    matched = join(sent, clicks, ["shorturl_id", "uid"], "left", hot_users)
     return matched.withColumn("user_clicked", F.expr("CAST(click_date IS NOT NULL AS bigint)"))
 
 
@@ -74,7 +79,7 @@ def click_fact(
     """
     pairs = campaign_links.select("campaign_id", "shorturl_id").distinct()
     texts = campaign_links.drop("transaction_id")
-    rows = link_clicks(deliveries, pairs, clicks, hot_campaigns, hot_users)
+    rows = link_clicks(deliveries, pairs, clicks, hot_campaigns, hot_users, tasks)
     if tasks is not None and fits_broadcast(texts):
         rows = rows.repartition(tasks, "temp_id", "shorturl_id")
     fact = join_skewed(rows, texts, pairs.columns, hot=hot_campaigns, by="temp_id", tasks=tasks)

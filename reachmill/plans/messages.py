@@ -50,10 +50,15 @@ def stored_messages(message_rows: DataFrame, hot_transactions: Hot = None) -> Da
 
 
 def of_transactions(
-    transactions: DataFrame, message_rows: DataFrame, hot_transactions: Hot = None
+    transactions: DataFrame,
+    message_rows: DataFrame,
+    hot_transactions: Hot = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """One row per row of ``transactions`` and row of that transaction in either store."""
-    return join_skewed(message_rows, transactions, "transaction_id", hot=hot_transactions, by="id")
+    return join_skewed(
+        message_rows, transactions, "transaction_id", hot=hot_transactions, by="id", tasks=tasks
+    )
 
 
 def delivery_log(messages: DataFrame, logs: DataFrame, hot: Hot = None) -> DataFrame:

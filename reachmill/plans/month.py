@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reachmill.operators.hot_keys import Hot, hot_key_rows
 from reachmill.operators.joins import fits_broadcast, join_skewed
 from reachmill.operators.narrowing import Keys
-from reachmill.operators.parallel import side_by_side, spread
+from reachmill.operators.parallel import key_by_key, side_by_side, spread, tasks_for
 from reachmill.operators.profiles import Profiled, Watch
 from reachmill.operators.rows import repeat_rows
 from reachmill.period import Month, MonthLike
@@ -126,8 +126,7 @@ class MonthPlan:
 
     @cached_property
     def best_delivery(self) -> DataFrame:
-        resolved, stored = self.messages_of(self.owned_transactions)
-        return messages.best_delivery(resolved, self._best_receipts(stored))
+        return self._with_best_receipts(self.owned_transactions, messages.best_delivery)
 
     @cached_property
     def used_links(self) -> DataFrame:
@@ -328,7 +327,8 @@ class MonthPlan:
         if fits_broadcast(listed):
             return messages.of_transactions(listed, rows)
         sieved = profiled(rows, Watch(keys=[key]))
-        return messages.of_transactions(listed, sieved.rows, sieved.hot(key))
+        tasks = tasks_for(self.sources.spark, sieved.profile.rows)
+        return messages.of_transactions(listed, sieved.rows, sieved.hot(key), tasks)
 
     def _sent(self, owned: DataFrame) -> DataFrame:
         linked = clicks.with_link_counts(self.named_campaigns, self.distinct_links).selectExpr(
@@ -347,18 +347,41 @@ class MonthPlan:
         )
 
     def _received(self, owned: DataFrame, *carried: str) -> DataFrame:
+        def match(resolved: DataFrame, best: DataFrame) -> DataFrame:
+            keys = resolved.selectExpr("campaign_id", *carried, "id AS temp_id").distinct()
+            return keys.join(best, "temp_id")
+
+        return self._with_best_receipts(owned, match, saved_from=hot_key_rows(self.sources.spark))
+
+    def _with_best_receipts(
+        self,
+        owned: DataFrame,
+        match: Callable[[DataFrame, DataFrame], DataFrame],
+        saved_from: int = 0,
+    ) -> DataFrame:
+        """What ``match`` makes of these transactions' messages and their best receipts.
+
+        Both are reduced and matched in the same tasks. The receipts are saved and profiled first,
+        unless there are fewer messages than ``saved_from``.
+        """
         resolved, stored = self.messages_of(owned)
-        keys = resolved.selectExpr("campaign_id", *carried, "id AS temp_id").distinct()
-        none_can_be_hot = stored.profile.rows < hot_key_rows(self.sources.spark)
-        return keys.join(self._best_receipts(stored, few=none_can_be_hot), "temp_id")
+        ranked = self._contenders(stored, few=stored.profile.rows < saved_from)
+
+        def matched(rows: DataFrame, receipts: DataFrame) -> DataFrame:
+            best = messages.best_receipts(receipts, self.settings, ranked.domains)
+            return match(rows.withColumnRenamed("temp_id", "id"), best)
+
+        tables = resolved.withColumnRenamed("id", "temp_id"), ranked.rows
+        ids = ranked.rows.select("temp_id").union(stored.rows.select("id"))
+        return key_by_key(matched, tables, ids, ranked.profile.rows + stored.profile.rows)
 
-    def _best_receipts(self, saved_messages: Profiled, few: bool = False) -> DataFrame:
+    def _contenders(self, saved_messages: Profiled, few: bool) -> Profiled:
         logs = self.receipts_of(saved_messages)
         if self.settings.receipt_per_recipient:
             logs = materialize(logs)
         contenders = messages.contenders(logs, self.settings)
         ranked = self._receipts = profiled(contenders, _RECEIPTS, unless=few)
-        return messages.best_receipts(ranked.rows, self.settings, ranked.domains)
+        return ranked
 
     def _last_visits(self, saved_links: Profiled) -> DataFrame:
         ids = Keys.of(saved_links, "shorturl_id", "short_url_id")
